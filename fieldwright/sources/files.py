@@ -1,0 +1,74 @@
+"""Small-file and folder operations on whatever file system a path names."""
+
+from __future__ import annotations
+
+from uuid import uuid4
+
+from py4j.java_gateway import JavaObject
+from pyspark.sql import SparkSession
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    fs, located = _locate(spark, path)
+    return fs.exists(located)
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    fs, located = _locate(spark, path)
+    fs.mkdirs(located)
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names in a folder; none if the folder is absent."""
+    fs, located = _locate(spark, folder)
+    if not fs.exists(located):
+        return []
+    return sorted(status.getPath().getName() for status in fs.listStatus(located))
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    fs, located = _locate(spark, path)
+    stream = fs.open(located)
+    try:
+        return bytes(stream.readAllBytes()).decode("utf-8")
+    finally:
+        stream.close()
+
+
+def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a file that readers see whole or not at all. It must not exist yet."""
+    folder, name = path.rsplit("/", 1)
+    draft = f"{folder}/_{name}.{uuid4().hex}"
+    fs, located = _locate(spark, draft)
+    stream = fs.create(located, False)
+    try:
+        stream.write(text.encode("utf-8"))
+    finally:
+        stream.close()
+    move(spark, draft, path)
+
+
+def move(spark: SparkSession, source: str, destination: str) -> None:
+    """Rename a file or folder, never replacing an existing one."""
+    fs, located = _locate(spark, destination)
+    if fs.exists(located):
+        raise FileExistsError(destination)
+    if not fs.rename(_locate(spark, source)[1], located):
+        raise OSError(f"could not rename {source} to {destination}")
+
+
+class OwnFolder:
+    """A folder created under a fresh name. It is the only thing this library ever removes."""
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        self.path = f"{parent}/{uuid4().hex}"
+        self._fs, self._located = _locate(spark, self.path)
+        self._fs.mkdirs(self._located)
+
+    def remove(self) -> None:
+        self._fs.delete(self._located, True)
+
+
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    located = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return located.getFileSystem(spark._jsc.hadoopConfiguration()), located

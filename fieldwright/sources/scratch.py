@@ -1,0 +1,60 @@
+"""Intermediate results in the cluster's shared checkpoint folder, where they outlive executors."""
+
+from __future__ import annotations
+
+import re
+import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+
+from fieldwright.sources.files import OwnFolder
+
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+
+
+def runs_in_one_process(spark: SparkSession) -> bool:
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
+
+
+def scratch_path(spark: SparkSession, label: str) -> str:
+    """A path that nothing uses yet, inside the innermost `scratch_scope` if there is one."""
+    return f"{_scope.get() or _shared_folder(spark)}/{label}-{uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch data made inside the block when it ends."""
+    folder = OwnFolder(spark, _shared_folder(spark))
+    token = _scope.set(folder.path)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        folder.remove()
+
+
+def materialize(rows: DataFrame, session: SparkSession | None = None) -> DataFrame:
+    """Compute rows once into a scratch table and read them from there, optionally in `session`.
+
+    Unlike a checkpoint, a Parquet table lets each consumer read only its own columns and tells
+    the planner its true size.
+    """
+    spark = session or rows.sparkSession
+    path = scratch_path(spark, "rows")
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def _shared_folder(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if folder is None:
+        if not runs_in_one_process(spark):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="fieldwright-"))
+        folder = context.getCheckpointDir()
+    return f"{folder.rstrip('/')}/fieldwright-{context.applicationId}"
