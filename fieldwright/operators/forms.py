@@ -17,7 +17,7 @@ from fieldwright.functions.payloads import (
     slot_text,
     slot_value,
 )
-from fieldwright.operators.keyed import first_per_key, lookup, narrow_to
+from fieldwright.operators.keyed import first_per_key, lookup
 from fieldwright.settings import USAGE
 
 # Positions of the answers that the sync reads. Slot 3 means something else on a usage report.
@@ -54,9 +54,9 @@ def first_payloads(payloads: DataFrame) -> DataFrame:
     return first_per_key(payloads, ["guid"], "fetch_id")
 
 
-def first_details(payloads: DataFrame, guids: DataFrame) -> DataFrame:
-    """The `guid`, `fetch_id` and `payload` of the first fetches of at least the given guids."""
-    return first_payloads(narrow_to(payloads.select("guid", "fetch_id", "payload"), guids))
+def first_details(payloads: DataFrame) -> DataFrame:
+    """Only the `guid`, `fetch_id` and `payload` of each guid's earliest fetch."""
+    return first_payloads(payloads.select("guid", "fetch_id", "payload"))
 
 
 def attach_details(listings: DataFrame, details: DataFrame) -> DataFrame:
@@ -128,14 +128,12 @@ def judge_listings(
     listings: DataFrame, payloads: DataFrame, forms: DataFrame, locations: DataFrame
 ) -> DataFrame:
     """Judge listings, one per guid, on their first payloads."""
-    details = first_details(payloads, listings.select("guid"))
-    return judge_activities(attach_details(listings, details), forms, locations)
+    return judge_activities(attach_details(listings, first_details(payloads)), forms, locations)
 
 
 def valid_reports(listings: DataFrame, payloads: DataFrame, forms: DataFrame) -> DataFrame:
     """The listings that are valid usage reports, with their `parent_folio` and `lines`."""
-    details = first_details(payloads, listings.select("guid"))
-    checked = _check_payloads(attach_details(listings, details), forms)
+    checked = _check_payloads(attach_details(listings, first_details(payloads)), forms)
     is_valid_report = (F.col("kind") == USAGE) & F.col("reason").isNull()
     return checked.where(is_valid_report).select(*listings.columns, "parent_folio", "lines")
 

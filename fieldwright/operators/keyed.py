@@ -3,19 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldwright.sources.scratch import materialize
-
-# Session setting: tables estimated below this many bytes are joined without narrowing them first.
-NARROW_FROM_SETTING = "spark.fieldwright.narrowFromBytes"
-NARROW_FROM_BYTES = 32 * 1024**2
-# The largest set of keys, measured as a written table, that narrowing will broadcast.
-MAX_BROADCAST_KEY_BYTES = 16 * 1024**2
-
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: str, *totals: Column) -> DataFrame:
     """Each key's row with the lowest `order`, plus any named aggregates over all its rows."""
@@ -29,21 +21,24 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], order: str, *totals: Colu
 
 def union_by_name(frames: Sequence[DataFrame]) -> DataFrame:
     """Stack facts of several shapes, so that one aggregation replaces a chain of outer joins."""
-    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), frames)
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Equi-join on columns of the same name, in a form whose hot keys Spark can always split.
+    """Equi-join on columns of the same name, in a form whose hot keys Spark can split.
 
     Adaptive execution only splits a skewed join if both sides come straight out of a shuffle and
-    nothing after it reuses the partitioning. A lookup table that was just aggregated by its key
-    breaks that. A null-safe comparison partitions on different expressions than the aggregate
-    does, which gives the join shuffles of its own. Null keys still match nothing.
+    nothing after it relies on the partitioning. A table that was just aggregated by the key breaks
+    that, as does a second join or an aggregate on the key. So the keys of the table and of the
+    result pass through `least(key, key)`, which hides how they are partitioned.
     """
-    renamed = {key: f"_lookup_{key}" for key in keys}
-    table = table.where(" AND ".join(f"`{key}` IS NOT NULL" for key in keys))
-    same_key = F.expr(" AND ".join(f"`{left}` <=> `{right}`" for left, right in renamed.items()))
-    return rows.join(table.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
+    hidden = {key: f"least(`{key}`, `{key}`)" for key in keys}
+    adds_columns = how not in ("left_semi", "left_anti")
+    added = [f"`{column}`" for column in table.columns if adds_columns and column not in keys]
+    table = table.selectExpr(*(f"{hidden[key]} AS `_lookup_{key}`" for key in keys), *added)
+    same_key = F.expr(" AND ".join(f"`{key}` = `_lookup_{key}`" for key in keys))
+    own = [f"{hidden[c]} AS `{c}`" if c in keys else f"`{c}`" for c in rows.columns]
+    return rows.join(table, same_key, how).selectExpr(*own, *added)
 
 
 def having_key_in(rows: DataFrame, keys: DataFrame) -> DataFrame:
@@ -52,39 +47,18 @@ def having_key_in(rows: DataFrame, keys: DataFrame) -> DataFrame:
 
 
 def without_key_in(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows whose values in the columns of `keys` do not occur there."""
-    candidates = narrow_to(keys, rows.select(*keys.columns))
-    return lookup(rows, candidates.distinct(), keys.columns, "left_anti")
-
-
-def stored_rows_for(table: DataFrame, keys: DataFrame) -> DataFrame:
-    """`having_key_in` for a stored table that may be far larger than the set of keys."""
-    return having_key_in(narrow_to(table, keys), keys)
+    """Of rows with distinct keys, those whose values in the columns of `keys` do not occur there."""
+    return rows.join(keys.distinct(), keys.columns, "left_anti")
 
 
 def add_to_totals(counts: DataFrame, totals: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add the stored totals of the same names to new counts. Both have one row per key."""
     measures = [column for column in counts.columns if column not in keys]
-    stored = narrow_to(totals, counts.select(*keys)).select(*keys, F.struct(*measures).alias("_old"))
+    stored = totals.select(*keys, F.struct(*measures).alias("_old"))
     sums = (f"`{measure}` + coalesce(_old.`{measure}`, 0) AS `{measure}`" for measure in measures)
     return counts.join(stored, list(keys), "left").selectExpr(*keys, *sums)
 
 
-def narrow_to(table: DataFrame, keys: DataFrame) -> DataFrame:
-    """Spare a large table the shuffle when only a few of its keys are wanted.
-
-    If the table is large and the keys prove small, they are broadcast to filter the scan.
-    Otherwise the table comes back whole, so the join that follows must still select the keys.
-    """
-    threshold = table.sparkSession.conf.get(NARROW_FROM_SETTING, str(NARROW_FROM_BYTES))
-    if _size_in_bytes(table) <= int(threshold):
-        return table
-    keys = materialize(keys.distinct())
-    if _size_in_bytes(keys) > MAX_BROADCAST_KEY_BYTES:
-        return table
-    return lookup(table, F.broadcast(keys), keys.columns, "left_semi")
-
-
 def _pick_per_key(
     rows: DataFrame,
     keys: Sequence[str],
@@ -94,9 +68,4 @@ def _pick_per_key(
 ) -> DataFrame:
     others = [column for column in rows.columns if column not in keys]
     picked = rows.groupBy(*keys).agg(pick(F.struct(*others), order).alias("_row"), *totals)
-    return picked.select(*keys, "_row.*", *picked.columns[len(keys) + 1 :])
-
-
-def _size_in_bytes(rows: DataFrame) -> int:
-    """The planner's size estimate, which for a plain scan is the size of its files."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return picked.selectExpr(*keys, "_row.*", *picked.columns[len(keys) + 1 :])

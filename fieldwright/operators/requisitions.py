@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from fieldwright.functions.columns import or_zero
 from fieldwright.functions.payloads import flag_emergency
 from fieldwright.functions.times import wall_clock
-from fieldwright.operators.keyed import lookup, narrow_to, without_key_in
+from fieldwright.operators.keyed import lookup, without_key_in
 from fieldwright.operators.ordered import assign_ids
 from fieldwright.settings import ERP_CODES, ErpCodes
 from fieldwright.tables import DOCUMENT_EXT, DOCUMENT_FISCAL, DOCUMENTS, ITEMS, PRODUCTS, Table
@@ -46,21 +46,18 @@ def build_products(
     start_after: int,
     codes: ErpCodes = ERP_CODES,
 ) -> DataFrame:
-    """Unpriced catalog rows for the unknown names, numbered in the order of their first lines."""
+    """Unpriced catalog rows for the unknown names, with and numbered by their first `order`."""
     unknown = find_new_products(lines, products, order)
     numbered = assign_ids(unknown, order, "product_id", start_after)
-    return _fill(PRODUCTS, numbered, codes, unit_sale=F.col("unit"), price_list=F.lit(None))
+    unpriced = {"unit_sale": F.col("unit"), "price_list": F.lit(None)}
+    return numbered.withColumns(_fixed_values(PRODUCTS, codes) | unpriced)
 
 
 def lookup_product(lines: DataFrame, products: DataFrame) -> DataFrame:
     """Add the lowest `catalog_product_id` that has the line's name, and that `price_list`."""
-    lowest = (
-        narrow_to(products, lines.select("product_name"))
-        .groupBy("product_name")
-        .agg(
-            F.min("product_id").alias("catalog_product_id"),
-            F.min_by("price_list", "product_id").alias("price_list"),
-        )
+    lowest = products.groupBy("product_name").agg(
+        F.min("product_id").alias("catalog_product_id"),
+        F.min_by("price_list", "product_id").alias("price_list"),
     )
     return lookup(lines, lowest, ["product_name"])
 
@@ -106,5 +103,8 @@ def build_items(lines: DataFrame, products: DataFrame, codes: ErpCodes = ERP_COD
 
 
 def _fill(table: Table, rows: DataFrame, codes: ErpCodes, **columns: Column) -> DataFrame:
-    fixed = {name: F.lit(value) for name, value in codes[table.name].items()}
-    return table.conform(rows.withColumns(fixed | columns))
+    return table.conform(rows.withColumns(_fixed_values(table, codes) | columns))
+
+
+def _fixed_values(table: Table, codes: ErpCodes) -> dict[str, Column]:
+    return {name: F.lit(value) for name, value in codes[table.name].items()}

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from fieldwright.functions.columns import or_zero
 from fieldwright.functions.times import interval, wall_clock
 from fieldwright.operators.forms import explode_lines
-from fieldwright.operators.keyed import having_key_in, last_per_key, lookup, narrow_to
+from fieldwright.operators.keyed import having_key_in, last_per_key, lookup
 
 
 def lookup_parent(reports: DataFrame, documents: DataFrame) -> DataFrame:
@@ -22,11 +22,8 @@ def lookup_parent(reports: DataFrame, documents: DataFrame) -> DataFrame:
 
     `candidates` counts the documents with that folio. An orphan has none, and a null parent.
     """
-    folios = documents.selectExpr("folio AS parent_folio", "document_id")
-    parents = (
-        narrow_to(folios, reports.select("parent_folio"))
-        .groupBy("parent_folio")
-        .agg(F.min("document_id").alias("document_id"), F.count("*").alias("candidates"))
+    parents = documents.groupBy(F.col("folio").alias("parent_folio")).agg(
+        F.min("document_id").alias("document_id"), F.count("*").alias("candidates")
     )
     return lookup(reports, parents, ["parent_folio"]).fillna({"candidates": 0})
 
@@ -44,7 +41,7 @@ def mark_current(reports: DataFrame) -> DataFrame:
 
 def latest_reports(reports: DataFrame, applied_before: DataFrame) -> DataFrame:
     """Each parent's last report, unless an even later one was applied in an earlier run."""
-    earlier = narrow_to(applied_before.select("document_id", "seq"), reports.select("document_id"))
+    earlier = applied_before.select("document_id", "seq")
     contenders = reports.unionByName(earlier, allowMissingColumns=True)
     return last_per_key(contenders, ["document_id"], "seq").where(F.col("guid").isNotNull())
 
@@ -60,8 +57,7 @@ def reported_quantities(reports: DataFrame, *columns: str) -> DataFrame:
 
 def keep_catalog_lines(lines: DataFrame, products: DataFrame) -> DataFrame:
     """Leave out the lines whose product is not in the catalog; a report never registers one."""
-    names = narrow_to(products.select("product_name"), lines.select("product_name"))
-    return having_key_in(lines, names)
+    return having_key_in(lines, products.select("product_name"))
 
 
 def apply_used_quantities(items: DataFrame, quantities: DataFrame, report_key: str) -> DataFrame:
@@ -77,8 +73,7 @@ def apply_used_quantities(items: DataFrame, quantities: DataFrame, report_key: s
 def stamp_children(documents: DataFrame, reports: DataFrame) -> DataFrame:
     """The direct children of the reports' parents, with their report's guid; one report each."""
     stamps = reports.selectExpr("document_id AS source_document_id", "guid AS activity_guid")
-    children = narrow_to(documents, stamps.select("source_document_id")).drop("activity_guid")
-    return lookup(children, stamps, ["source_document_id"], "inner")
+    return lookup(documents.drop("activity_guid"), stamps, ["source_document_id"], "inner")
 
 
 def retry_pending(held: DataFrame, earliest_arrival: datetime, lookback: timedelta) -> DataFrame:

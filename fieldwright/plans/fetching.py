@@ -17,7 +17,8 @@ from fieldwright.operators.forms import (
     first_details,
     parse_activities,
 )
-from fieldwright.operators.keyed import last_per_key, narrow_to, without_key_in
+from fieldwright.operators.keyed import last_per_key, without_key_in
+from fieldwright.operators.narrowing import narrow_to
 from fieldwright.operators.requisitions import highest_id
 from fieldwright.sources.changes import append_rows, replace_rows, upsert_rows
 from fieldwright.sources.responses import ResponseSource
@@ -65,8 +66,8 @@ def request_details(guids: DataFrame, source: ResponseSource, landing: Store) ->
 
     A request is not repeatable, so the responses are written down before anything reads them.
     """
-    wanted = without_key_in(guids, landing.read_or_empty(PAYLOADS).select("guid"))
-    return materialize(source.activity_details(wanted))
+    landed = narrow_to(landing.read_or_empty(PAYLOADS).select("guid"), guids)
+    return materialize(source.activity_details(without_key_in(guids, landed)))
 
 
 def as_fetches(responses: DataFrame, landing: Store, now: datetime) -> DataFrame:
@@ -97,7 +98,7 @@ def fetch_unregistered(
         .when(F.col("readable"), "ok")
         .otherwise("unreadable")
     )
-    landed = first_details(landing.read(PAYLOADS), guids)
+    landed = first_details(narrow_to(landing.read(PAYLOADS), guids))
     return parse_activities(attach_details(asked, landed)).select(
         "guid",
         "seq",

@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 
 from fieldwright.functions.times import in_range, wall_clock
 from fieldwright.operators.feed import listed_guids, weeks_of
-from fieldwright.operators.keyed import narrow_to, union_by_name
+from fieldwright.operators.keyed import union_by_name
+from fieldwright.operators.narrowing import narrow_to
 from fieldwright.plans.sync import SyncRun
 from fieldwright.settings import REQUISITION
 from fieldwright.sources.changes import append_rows
 from fieldwright.sources.scratch import scratch_scope
 from fieldwright.sources.store import Store
-from fieldwright.tables import DOCUMENTS, FEED, TIME, Table
+from fieldwright.tables import DOCUMENTS, FEED, PRODUCTS, TIME, Table
 
 RUN_LOG = Table(
     "sync_runs",
@@ -76,16 +77,16 @@ def _summarize(run: SyncRun) -> DataFrame:
     facts = [
         listed.join(loaded.withColumn("loaded", F.lit(True)), "guid", "left"),
         run.requisitions.selectExpr("document_id", "size(lines) AS new_lines"),
-        run.new_products.selectExpr("product_id AS new_product_id"),
+        run.new_products.selectExpr("product_id", "true AS is_new_product"),
         documents.select("document_id"),
-        run.products.select("product_id"),
+        run.erp.read(PRODUCTS).select("product_id"),
     ]
     return union_by_name(facts).selectExpr(
         "count(guid) AS listed",
         "count(loaded) AS already_loaded",
         "count(new_lines) AS documents_added",
         "coalesce(sum(new_lines), 0) AS items_added",
-        "count(new_product_id) AS products_added",
+        "count(is_new_product) AS products_added",
         "max(document_id) AS last_document_id",
         "max(product_id) AS last_product_id",
     )

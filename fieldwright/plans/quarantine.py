@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from fieldwright.operators.feed import listed_guids
 from fieldwright.operators.forms import attach_details, judge_activities, judge_listings
-from fieldwright.operators.keyed import having_key_in, last_per_key, narrow_to, without_key_in
+from fieldwright.operators.keyed import having_key_in, last_per_key, without_key_in
+from fieldwright.operators.narrowing import narrow_to
 from fieldwright.plans.sync import QUARANTINE, SyncRun
 from fieldwright.sources.changes import append_rows, replace_rows, upsert_rows
 from fieldwright.sources.scratch import materialize, scratch_scope

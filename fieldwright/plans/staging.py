@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from fieldwright.operators.feed import created_between
 from fieldwright.operators.forms import first_payloads
 from fieldwright.operators.keyed import without_key_in
+from fieldwright.operators.narrowing import narrow_to
 from fieldwright.operators.staging import STAGING_COLUMNS, judge_for_staging, sort_staging
 from fieldwright.sources.changes import Change, append_rows, replace_rows
 from fieldwright.sources.scratch import materialize, scratch_scope
@@ -71,4 +72,5 @@ def split_rejects(judged: DataFrame, wanted: Column) -> tuple[DataFrame, DataFra
 
 def append_new(target: Store, table: Table, rows: DataFrame) -> Change:
     """Append the rows whose guid the table does not hold yet."""
-    return append_rows(table, without_key_in(rows, target.read(table).select("guid")))
+    held = narrow_to(target.read(table).select("guid"), rows.select("guid"))
+    return append_rows(table, without_key_in(rows, held))

@@ -15,12 +15,15 @@ from fieldwright.operators import requisitions as build
 from fieldwright.operators import usage
 from fieldwright.operators.feed import first_listings
 from fieldwright.operators.forms import (
+    REQUISITION_SLOTS,
+    USAGE_SLOTS,
     attach_details,
     explode_lines,
     first_details,
     judge_activities,
 )
-from fieldwright.operators.keyed import narrow_to, stored_rows_for
+from fieldwright.operators.keyed import lookup
+from fieldwright.operators.narrowing import KeyFilter, narrow_to
 from fieldwright.operators.ordered import assign_ids
 from fieldwright.session import run_together
 from fieldwright.settings import (
@@ -124,14 +127,14 @@ class SyncRun:
         """Everything the run writes; nothing if it finds no work."""
         if self.is_idle():
             return []
-        changes = []
+        steps = [self.bookkeeping_changes]
         if REQUISITION in self.kinds:
-            run_together(self.spark, [lambda: self.requisitions, lambda: self.new_products])
-            changes += self.header_changes()
-            changes += [append_rows(PRODUCTS, self.new_products), append_rows(ITEMS, self.new_items)]
-        if USAGE in self.kinds:
-            changes += [self.quantity_change(), self.stamp_change()]
-        return changes + self.bookkeeping_changes()
+            steps += [self.header_changes, self.product_changes, self.item_changes]
+            # The outcomes need document ids and parents, which do not depend on product ids.
+            run_together(self.spark, [lambda: self.outcomes, lambda: self.new_products])
+        if USAGE in self.kinds and not self.applied_reports.isEmpty():
+            steps += [self.quantity_changes, self.stamp_changes]
+        return [change for step in steps for change in step()]
 
     def is_idle(self) -> bool:
         return self.activities.isEmpty()
@@ -143,24 +146,25 @@ class SyncRun:
     @cached_property
     def activities(self) -> DataFrame:
         """The activities this run handles, each parsed and judged once."""
-        guids = self.feed.select("guid")
-        settled = self.erp.read(LEDGER).where(~F.col("status").isin(*self.revisit)).select("guid")
+        listed = KeyFilter(self.feed.select("guid"))
+        settled = self.erp.read(LEDGER).where(~F.col("status").isin(*self.revisit))
         # A stamp overwrites a delivery's guid, which must still count as registered afterwards.
         carriers = self.erp.read_all_versions(DOCUMENTS)
         registered = (
-            narrow_to(carriers.selectExpr("activity_guid AS guid", "document_id"), guids)
+            listed.narrow(carriers.selectExpr("activity_guid AS guid", "document_id"))
             .groupBy("guid")
             .agg(F.min("document_id").alias("registered_as"))
         )
         listings = (
             first_listings(self.feed, "polled_at", "consecutive")
-            .join(narrow_to(settled, guids), "guid", "left_anti")
+            .join(listed.narrow(settled.select("guid")), "guid", "left_anti")
             .join(registered, "guid", "left")
         )
-        unregistered_payloads = attach_details(
-            listings, first_details(self.payloads, guids)
-        ).withColumn("payload", F.expr("if(registered_as IS NULL, payload, NULL)"))
-        judged = judge_activities(unregistered_payloads, self.forms, self.locations)
+        fetched = attach_details(listings, first_details(listed.narrow(self.payloads)))
+        worth_parsing = F.expr("if(registered_as IS NULL, payload, NULL)")
+        judged = judge_activities(
+            fetched.withColumn("payload", worth_parsing), self.forms, self.locations
+        )
         return materialize(
             judged.where(F.col("kind").isNull() | F.col("kind").isin(*self.kinds)).selectExpr(
                 "guid",
@@ -174,18 +178,15 @@ class SyncRun:
                 "if(status = 'rejected', payload, NULL) AS payload",
                 "kind",
                 "has_pay_type",
-                "technician",
-                "service_type",
-                "ticket",
-                "comments",
                 "cost_center",
-                "parent_folio",
                 "lines",
+                *REQUISITION_SLOTS,
+                *USAGE_SLOTS,
             )
         )
 
     def valid(self, kind: str) -> DataFrame:
-        return self.activities.where((F.col("status") == "valid") & (F.col("kind") == kind))
+        return self.activities.where(f"status = 'valid' AND kind = '{kind}'")
 
     @cached_property
     def requisitions(self) -> DataFrame:
@@ -197,18 +198,27 @@ class SyncRun:
         last_id = build.highest_id("document_id", *tables)
         return assign_ids(self.valid(REQUISITION), ["seq"], "document_id", last_id)
 
+    @cached_property
+    def stored_products(self) -> DataFrame:
+        """The stored catalog, as far as the forms of this run name it."""
+        return narrow_to(self.erp.read(PRODUCTS), self.product_names())
+
+    def product_names(self) -> DataFrame:
+        return explode_lines(self.activities).select("product_name")
+
     @cached_property
     def new_products(self) -> DataFrame:
+        """The catalog rows to add, each with the `seq` of the requisition that names it first."""
         last_id = build.highest_id("product_id", self.erp.read_all_versions(PRODUCTS))
-        lines = explode_lines(self.valid(REQUISITION), "seq")
-        catalog = self.erp.read(PRODUCTS)
-        return build.build_products(lines, catalog, ["seq", "line_number"], last_id, self.codes)
+        lines, order = explode_lines(self.valid(REQUISITION), "seq"), ["seq", "line_number"]
+        return build.build_products(lines, self.stored_products, order, last_id, self.codes)
 
     @cached_property
     def products(self) -> DataFrame:
-        """The catalog as this run leaves it."""
-        catalog = self.erp.read(PRODUCTS)
-        return catalog.union(self.new_products) if REQUISITION in self.kinds else catalog
+        """The stored and the new products. `seq` is null on the stored ones."""
+        if REQUISITION not in self.kinds:
+            return self.stored_products
+        return self.stored_products.unionByName(self.new_products, allowMissingColumns=True)
 
     @cached_property
     def new_items(self) -> DataFrame:
@@ -225,9 +235,16 @@ class SyncRun:
             append_rows(DOCUMENT_FISCAL, build.build_document_fiscal(requisitions, self.codes)),
         ]
 
+    def product_changes(self) -> list[Change]:
+        return [append_rows(PRODUCTS, self.new_products)]
+
+    def item_changes(self) -> list[Change]:
+        return [append_rows(ITEMS, self.new_items)]
+
     def find_parents(self, reports: DataFrame) -> DataFrame:
         """Add each report's parent among the stored documents and those of this run."""
-        folios = self.erp.read(DOCUMENTS).select("folio", "document_id")
+        stored = self.erp.read(DOCUMENTS).select("folio", "document_id")
+        folios = narrow_to(stored, reports.selectExpr("parent_folio AS folio"))
         if REQUISITION in self.kinds:
             folios = folios.union(self.requisitions.select("consecutive", "document_id"))
         return usage.lookup_parent(reports, folios)
@@ -243,35 +260,41 @@ class SyncRun:
     def applied_reports(self) -> DataFrame:
         return self.reports.where("status = 'applied'")
 
+    @cached_property
+    def parents(self) -> KeyFilter:
+        return KeyFilter(self.applied_reports.select("document_id"))
+
     @cached_property
     def reports_applied_before(self) -> DataFrame:
-        return self.erp.read(LEDGER).where(f"status = 'applied' AND kind = '{USAGE}'")
+        applied = self.erp.read(LEDGER).where(f"status = 'applied' AND kind = '{USAGE}'")
+        return self.parents.narrow(applied.select("document_id", "seq", "line_count"))
 
     def used_quantities(self, reports: DataFrame) -> DataFrame:
         """The quantities that count, from one report per document."""
         quantities = usage.reported_quantities(reports, "document_id")
         return usage.keep_catalog_lines(quantities, self.products)
 
-    def quantity_change(self) -> Change:
+    def quantity_changes(self) -> list[Change]:
         """The used quantities of every reported document."""
-        items = self.erp.read(ITEMS)
+        items = self.parents.narrow(self.erp.read(ITEMS))
         if REQUISITION in self.kinds:
             items = items.union(self.new_items)
         counting = usage.latest_reports(self.applied_reports, self.reports_applied_before)
-        reported = stored_rows_for(items, counting.select("document_id"))
+        reported = lookup(items, counting, ["document_id"], "left_semi")
         quantities = self.used_quantities(counting)
         corrected = usage.apply_used_quantities(reported, quantities, "document_id")
-        return update_rows(ITEMS, corrected, ["quantity", "qty_used"])
+        return [update_rows(ITEMS, corrected, ["quantity", "qty_used"])]
 
-    def stamp_change(self) -> Change:
+    def stamp_changes(self) -> list[Change]:
         """The guid of each parent's last report with lines, on the parent's children."""
         stamping = usage.latest_reports(
             self.applied_reports.where("size(lines) > 0").select("document_id", "seq", "guid"),
             self.reports_applied_before.where("line_count > 0"),
         )
-        stamped = usage.stamp_children(self.erp.read(DOCUMENTS), stamping)
-        return update_rows(DOCUMENTS, stamped, ["activity_guid"])
+        children = self.parents.narrow(self.erp.read(DOCUMENTS), "source_document_id")
+        return [update_rows(DOCUMENTS, usage.stamp_children(children, stamping), ["activity_guid"])]
 
+    @cached_property
     def outcomes(self) -> DataFrame:
         """The ledger rows of this run, one per activity."""
         decided = self.activities.where("status != 'valid'").withColumns(
@@ -292,7 +315,7 @@ class SyncRun:
         changes = []
         if self.revisit:
             changes += [delete_rows(table, self.activities) for table in BOOKKEEPING_TABLES]
-        changes.append(append_rows(LEDGER, self.outcomes()))
+        changes.append(append_rows(LEDGER, self.outcomes))
         changes.append(append_rows(QUARANTINE, self.activities.where("status = 'rejected'")))
         if USAGE in self.kinds:
             unmatched = self.reports.where("status != 'applied'")

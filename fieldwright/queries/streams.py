@@ -12,7 +12,7 @@ from fieldwright.plans.staging import STAGING
 from fieldwright.queries.sync import synced_items
 from fieldwright.queries.trial import PROCESSING_TIME
 from fieldwright.sources.store import Store
-from fieldwright.streaming import feed, payloads, staging, usage
+from fieldwright.streaming import feed, payloads, staging, stamps, usage, waits
 from fieldwright.streaming.runner import History, replay
 from fieldwright.streaming.sync import start_sync
 from fieldwright.tables import DOCUMENTS, FEED, LIST_RESPONSES, PAYLOADS, Table
@@ -72,7 +72,7 @@ def stream_site_visits(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_pending_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each usage report as ready, retried, pending or expired, by when its parent arrived."""
     listings = _feed(spark, data_dir, "polled_at", "consecutive")
-    return replay(usage.start_report_waits, data_dir, listings).read(usage.REPORT_WAITS).drop("seq")
+    return replay(waits.start_report_waits, data_dir, listings).read(waits.REPORT_WAITS).drop("seq")
 
 
 def stream_late_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,9 +83,9 @@ def stream_late_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
         order=whole_units_between(wall_clock(EPOCH), "created_on", SECOND),
     )
     listings = _feed(spark, data_dir, "polled_at")
-    target = replay(usage.start_delivery_stamps, data_dir, listings, documents)
-    parents = target.read(usage.STAMPING_REPORTS).select("source_document_id")
-    return having_key_in(target.read(usage.CHILD_STAMPS), parents).drop("created_on", "unstamped_guid")
+    target = replay(stamps.start_delivery_stamps, data_dir, listings, documents)
+    parents = target.read(stamps.STAMPING_REPORTS).select("source_document_id")
+    return having_key_in(target.read(stamps.CHILD_STAMPS), parents).drop("created_on", "activity_guid")
 
 
 def stream_current_usage(spark: SparkSession, data_dir: str) -> DataFrame:

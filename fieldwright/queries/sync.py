@@ -25,7 +25,7 @@ from fieldwright.queries.trial import PROCESSING_TIME, trial_folder, trial_targe
 from fieldwright.reports.usage import ITEM_HISTORY, item_versions
 from fieldwright.settings import ERP_CODES, REQUISITION, USAGE, Form
 from fieldwright.sources import files
-from fieldwright.sources.changes import Change, Target, append_rows, replace_rows
+from fieldwright.sources.changes import Change, Target, replace_rows
 from fieldwright.sources.database import DatabaseTarget
 from fieldwright.sources.embedded import copy_tables, embedded_database
 from fieldwright.sources.scratch import materialize, scratch_path
@@ -181,8 +181,7 @@ def requisition_headers(spark: SparkSession, data_dir: str) -> DataFrame:
 def register_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register only the unknown products of new requisitions, and return the whole catalog."""
     erp = trial_target(spark, data_dir)
-    run = SyncRun.over(erp, erp, PROCESSING_TIME, kinds=[REQUISITION])
-    erp.commit([append_rows(PRODUCTS, run.new_products)])
+    erp.commit(SyncRun.over(erp, erp, PROCESSING_TIME, kinds=[REQUISITION]).product_changes())
     added = erp.read_appended(PRODUCTS).selectExpr("product_id", "true AS is_new")
     return erp.read(PRODUCTS).join(added, "product_id", "left").fillna({"is_new": False})
 
@@ -191,7 +190,7 @@ def stamp_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write only the report guids on child documents, and return every child before and after."""
     erp = trial_target(spark, data_dir)
     before = erp.read(DOCUMENTS).selectExpr("document_id", "activity_guid AS previous_guid")
-    erp.commit([SyncRun.over(erp, erp, PROCESSING_TIME, kinds=[USAGE]).stamp_change()])
+    erp.commit(SyncRun.over(erp, erp, PROCESSING_TIME, kinds=[USAGE]).stamp_changes())
     children = erp.read(DOCUMENTS).where("source_document_id IS NOT NULL")
     return children.join(before, "document_id").selectExpr(
         "document_id",
@@ -205,7 +204,7 @@ def stamp_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 def sync_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """The one outcome that the sync gives each listed activity, without changing the ERP."""
     erp = trial_target(spark, data_dir)
-    erp.commit([replace_rows(LEDGER_PREVIEW, SyncRun.over(erp, erp, PROCESSING_TIME).outcomes())])
+    erp.commit([replace_rows(LEDGER_PREVIEW, SyncRun.over(erp, erp, PROCESSING_TIME).outcomes)])
     return erp.read(LEDGER_PREVIEW).drop("kind", "line_count")
 
 
@@ -247,4 +246,5 @@ def _added_lines(erp: Store, after_version: int = 0) -> DataFrame:
     documents, extensions, items = (
         erp.read_appended(table, after_version) for table in (DOCUMENTS, DOCUMENT_EXT, ITEMS)
     )
-    return lookup(items, documents.join(extensions, "document_id"), ["document_id"], "inner")
+    headers = documents.select("document_id", "activity_guid", "folio", "contact_id")
+    return lookup(items, headers.join(extensions, "document_id"), ["document_id"], "inner")

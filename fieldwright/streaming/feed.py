@@ -10,7 +10,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fieldwright.functions.times import MILLISECOND, duration_text, interval, whole_units_between
 from fieldwright.operators.feed import judge_lateness
-from fieldwright.operators.keyed import add_to_totals, lookup, narrow_to, stored_rows_for
+from fieldwright.operators.keyed import add_to_totals, lookup
+from fieldwright.operators.narrowing import KeyFilter, narrow_to
 from fieldwright.operators.windows import merge_sessions
 from fieldwright.settings import LOOKBACK, POLL_PERIOD
 from fieldwright.sources.changes import Change, append_rows, delete_rows, upsert_rows
@@ -130,11 +131,11 @@ def start_fetch_matching(
     """
 
     def match_batch(batch: DataFrame, target: Store) -> list[Change]:
-        guids = batch.select("guid")
+        touched = KeyFilter(batch.select("guid"))
         new_fetches = FETCH_TIMES.conform(batch.where("fetch_id IS NOT NULL"))
-        fetches = stored_rows_for(target.read(FETCH_TIMES), guids).union(new_fetches)
+        fetches = touched.select(target.read(FETCH_TIMES)).union(new_fetches)
         listed_before = target.read(FETCH_MATCHES).select("guid", "listed_at")
-        listings = stored_rows_for(listed_before, guids).union(
+        listings = touched.select(listed_before).union(
             batch.where("seq IS NOT NULL").select("guid", "polled_at")
         )
         listed_at = F.col("listed_at")

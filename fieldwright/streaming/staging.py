@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from fieldwright.operators.feed import explode_entries, listed_guids, parse_lists
 from fieldwright.operators.forms import attach_details, first_details
 from fieldwright.operators.keyed import add_to_totals, having_key_in, lookup, without_key_in
+from fieldwright.operators.narrowing import KeyFilter
 from fieldwright.operators.staging import judge_for_staging
 from fieldwright.plans.staging import STAGING, STAGING_QUARANTINE, append_new, split_rejects
 from fieldwright.sources.changes import Change, append_rows, upsert_rows
@@ -45,8 +46,10 @@ def start_staging(responses: DataFrame, job: StreamJob) -> StreamingQuery:
     """
 
     def stage_batch(entries: DataFrame, target: Store) -> list[Change]:
-        unstaged = without_key_in(listed_guids(entries), target.read(STAGING).select("guid"))
-        details = first_details(target.read(PAYLOADS), entries.select("guid"))
+        listed = KeyFilter(entries.select("guid"))
+        staged = listed.narrow(target.read(STAGING).select("guid"))
+        unstaged = without_key_in(listed_guids(entries), staged)
+        details = first_details(listed.narrow(target.read(PAYLOADS)))
         judged = judge_for_staging(attach_details(unstaged, details))
         sound, rejected = split_rejects(judged, F.lit(True))
         in_window = lookup(entries, sound.select("guid", "created_on"), ["guid"], "inner").where(

@@ -14,14 +14,12 @@ from pyspark.sql.streaming import StreamingQuery
 from fieldwright.operators import usage
 from fieldwright.operators.forms import explode_lines
 from fieldwright.operators.keyed import lookup
-from fieldwright.operators.requisitions import find_new_products
 from fieldwright.plans.sync import LEDGER, REPORT_COLUMNS, UNMATCHED_REPORTS, SyncRun
-from fieldwright.settings import LOOKBACK, REQUISITION, USAGE
+from fieldwright.settings import LOOKBACK, USAGE
 from fieldwright.sources.changes import Change, delete_rows
 from fieldwright.sources.scratch import materialize
 from fieldwright.sources.store import Store
 from fieldwright.streaming.runner import StreamJob
-from fieldwright.tables import PRODUCTS
 
 
 @dataclass
@@ -42,18 +40,21 @@ class SyncBatch(SyncRun):
     @cached_property
     def waiting(self) -> DataFrame:
         """The reports that earlier batches could not match and that may still be."""
-        held = self.erp.read(UNMATCHED_REPORTS)
+        lines = F.from_json("lines_json", self.activities.schema["lines"].dataType)
+        held = self.erp.read(UNMATCHED_REPORTS).withColumn("lines", lines)
         return usage.retry_pending(held, self.poll_times[0], self.lookback)
 
     def is_idle(self) -> bool:
         return self.poll_times[0] is None or (super().is_idle() and self.waiting.isEmpty())
 
+    def product_names(self) -> DataFrame:
+        return super().product_names().union(explode_lines(self.waiting).select("product_name"))
+
     @cached_property
     def reports(self) -> DataFrame:
         """New and waiting reports: applied if their parent is there in time, else held."""
         incoming = self.valid(USAGE).select(*REPORT_COLUMNS, "status")
-        lines = F.from_json("lines_json", incoming.schema["lines"].dataType)
-        retried = self.waiting.withColumn("lines", lines).select(*REPORT_COLUMNS, "status")
+        retried = self.waiting.select(*REPORT_COLUMNS, "status")
         new_parents = self.requisitions.selectExpr(
             "document_id", "seq AS parent_seq", "arrived_at AS parent_arrived_at"
         )
@@ -72,13 +73,9 @@ class SyncBatch(SyncRun):
         """A product counts only if it was registered by the time the report took effect."""
         timed = reports.withColumn("effective_seq", F.greatest("seq", "parent_seq"))
         quantities = usage.reported_quantities(timed, "document_id", "effective_seq")
-        lines = explode_lines(self.valid(REQUISITION), "seq")
-        registrations = find_new_products(lines, self.erp.read(PRODUCTS), ["seq"]).selectExpr(
-            "product_name", "seq AS registered_seq"
-        )
-        in_catalog = usage.keep_catalog_lines(quantities, self.products)
-        return lookup(in_catalog, registrations, ["product_name"]).where(
-            "registered_seq IS NULL OR registered_seq <= effective_seq"
+        registrations = self.products.groupBy("product_name").agg(F.min("seq").alias("known_from"))
+        return lookup(quantities, registrations, ["product_name"], "inner").where(
+            "known_from IS NULL OR known_from <= effective_seq"
         )
 
     def bookkeeping_changes(self) -> list[Change]:

@@ -1,78 +1,20 @@
-"""Continuous jobs on usage reports: waiting for parents, waiting for deliveries, current usage."""
+"""A live table of the quantities that each folio's latest usage report gives."""
 
 from __future__ import annotations
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fieldwright.functions.times import interval
-from fieldwright.operators import usage
-from fieldwright.operators.feed import drop_registered
-from fieldwright.operators.forms import judge_listings, valid_reports
-from fieldwright.operators.keyed import (
-    first_per_key,
-    last_per_key,
-    lookup,
-    narrow_to,
-    stored_rows_for,
-    without_key_in,
-)
-from fieldwright.operators.ordered import with_preceding
-from fieldwright.settings import LOOKBACK, REQUISITION, USAGE
-from fieldwright.sources.changes import (
-    Change,
-    append_rows,
-    delete_rows,
-    replace_rows,
-    update_rows,
-    upsert_rows,
-)
+from fieldwright.operators.forms import valid_reports
+from fieldwright.operators.keyed import last_per_key
+from fieldwright.operators.narrowing import narrow_to
+from fieldwright.operators.usage import reported_quantities
+from fieldwright.sources.changes import Change, append_rows, delete_rows
 from fieldwright.sources.scratch import materialize
 from fieldwright.sources.store import Store
-from fieldwright.streaming.dedup import new_activities, track_firsts
+from fieldwright.streaming.dedup import new_activities
 from fieldwright.streaming.runner import StreamJob
-from fieldwright.tables import DECIMAL, DOCUMENTS, FORMS, LOCATIONS, PAYLOADS, TIME, Table
-
-_WAIT = {
-    "guid": "string",
-    "parent_folio": "string",
-    "arrived_at": TIME,
-    "status": "string",
-    "matched_at": TIME,
-    "seq": "bigint",
-}
-REPORT_WAITS = Table("report_waits", key=("guid",), columns=_WAIT)
-EXPIRED_REPORTS = Table("expired_reports", key=("guid",), columns=_WAIT)
-
-# The first requisition that arrived under each folio.
-ARRIVED_FOLIOS = Table(
-    "arrived_folios",
-    key=("parent_folio",),
-    columns={"parent_folio": "string", "parent_seq": "bigint", "parent_arrived_at": TIME},
-)
-
-FEED_CLOCK = Table("feed_clock", key=(), columns={"last_polled_at": TIME})
-
-STAMPING_REPORTS = Table(
-    "stamping_reports",
-    key=("guid",),
-    columns={"source_document_id": "bigint", "guid": "string", "seq": "bigint", "arrived_at": TIME},
-)
-
-_CHILD = {
-    "document_id": "bigint",
-    "source_document_id": "bigint",
-    "created_on": TIME,
-    "unstamped_guid": "string",
-}
-CHILD_STAMPS = Table(
-    "child_stamps",
-    key=("document_id",),
-    columns=_CHILD | {"report_guid": "string", "stamped_at": TIME},
-)
+from fieldwright.tables import DECIMAL, FORMS, PAYLOADS, Table
 
 # A folio's rows are replaced together, so the folio alone is the key.
 CURRENT_USAGE = Table(
@@ -88,155 +30,15 @@ CURRENT_USAGE = Table(
 )
 
 
-def start_report_waits(
-    feed: DataFrame, job: StreamJob, lookback: timedelta = LOOKBACK
-) -> StreamingQuery:
-    """Track whether each report's parent was ready, came in time, is still awaited or never came.
-
-    Time is that of the feed's latest poll, so replaying history gives the result of a live run.
-    """
-
-    def match_batch(batch: DataFrame, target: Store) -> list[Change]:
-        times = batch.selectExpr("if(is_new, arrived_at, NULL) AS arrived_at", "last_polled_at")
-        clock = times.unionByName(target.read(FEED_CLOCK), allowMissingColumns=True).agg(
-            F.min("arrived_at").alias("first_arrival"),
-            F.max("last_polled_at").alias("last_polled_at"),
-        )
-        first_arrival, now = clock.first()
-        if now is None:
-            return []
-
-        documents = target.read(DOCUMENTS)
-        listings = drop_registered(batch.where("is_new AND guid IS NOT NULL"), documents)
-        valid = materialize(
-            judge_listings(listings, *map(target.read, (PAYLOADS, FORMS, LOCATIONS)))
-            .where("status = 'valid'")
-            .select("guid", "seq", "arrived_at", "parent_folio", "kind", "consecutive")
-        )
-        arrivals = valid.where(F.col("kind") == REQUISITION).selectExpr(
-            "consecutive AS parent_folio", "seq AS parent_seq", "arrived_at AS parent_arrived_at"
-        )
-        known_folios = target.read(ARRIVED_FOLIOS)
-        new_folios = without_key_in(
-            first_per_key(arrivals.dropna(), ["parent_folio"], "parent_seq"),
-            known_folios.select("parent_folio"),
-        )
-
-        columns = ["guid", "seq", "arrived_at", "parent_folio"]
-        waiting = usage.retry_pending(target.read(REPORT_WAITS), first_arrival or now, lookback)
-        reports = valid.where(F.col("kind") == USAGE).select(columns).union(waiting.select(columns))
-        folios = narrow_to(known_folios, reports.select("parent_folio")).union(new_folios)
-        matched = lookup(usage.lookup_parent(reports, documents), folios, ["parent_folio"])
-        ready = F.col("document_id").isNotNull() | (F.col("parent_seq") < F.col("seq"))
-        retried = usage.parent_in_time(lookback)
-        status = F.when(ready, "ready").when(retried, "retried")
-        matched_at = F.when(ready, F.col("arrived_at")).when(retried, F.col("parent_arrived_at"))
-        waits = materialize(
-            matched.select(
-                *columns,
-                status.otherwise(usage.wait_status(now, lookback)).alias("status"),
-                matched_at.alias("matched_at"),
-            )
-        )
-        return [
-            replace_rows(FEED_CLOCK, clock),
-            append_rows(ARRIVED_FOLIOS, new_folios),
-            delete_rows(REPORT_WAITS, waiting),
-            append_rows(REPORT_WAITS, waits),
-            delete_rows(EXPIRED_REPORTS, waiting),
-            append_rows(EXPIRED_REPORTS, waits.where("status = 'expired'")),
-        ]
-
-    listed = feed.selectExpr("guid", "seq", "polled_at AS arrived_at", "consecutive")
-    last_poll = F.max("arrived_at").alias("last_polled_at")
-    return job.start(track_firsts(listed, ["guid"], "seq", last_poll), match_batch)
-
-
-def start_delivery_stamps(
-    feed: DataFrame, documents: DataFrame, job: StreamJob, lookback: timedelta = LOOKBACK
-) -> StreamingQuery:
-    """Stamp child documents as they and the reports on their parents arrive.
-
-    Whenever either stream touches a parent, its stamps are worked out again from all that has
-    arrived, so it does not matter how the two interleave.
-    """
-
-    def stamp_batch(batch: DataFrame, target: Store) -> list[Change]:
-        headers = target.read(DOCUMENTS)
-        listings = batch.where("seq IS NOT NULL").selectExpr("guid", "seq", "polled_at AS arrived_at")
-        unregistered = drop_registered(listings, target.read_all_versions(DOCUMENTS))
-        valid = valid_reports(unregistered, target.read(PAYLOADS), target.read(FORMS))
-        matched = usage.lookup_parent(valid.where("size(lines) > 0").drop("lines"), headers)
-        new_reports = materialize(
-            STAMPING_REPORTS.conform(
-                matched.withColumnRenamed("document_id", "source_document_id")
-            ).dropna()
-        )
-        new_children = batch.where("document_id IS NOT NULL").select(*_CHILD)
-
-        parents = new_reports.select("source_document_id").union(
-            new_children.select("source_document_id")
-        )
-        reports = stored_rows_for(target.read(STAMPING_REPORTS), parents).union(new_reports)
-        children = stored_rows_for(target.read(CHILD_STAMPS).select(*_CHILD), parents)
-        stamps = materialize(_stamps(children.union(new_children), reports, lookback))
-
-        guids = stamps.selectExpr("document_id", "coalesce(report_guid, unstamped_guid) AS stamp")
-        restamped = (
-            narrow_to(headers, stamps.select("document_id"))
-            .join(guids, "document_id")
-            .where("NOT (activity_guid <=> stamp)")
-            .withColumn("activity_guid", F.col("stamp"))
-        )
-        return [
-            append_rows(STAMPING_REPORTS, new_reports),
-            upsert_rows(CHILD_STAMPS, stamps),
-            update_rows(DOCUMENTS, restamped, ["activity_guid"]),
-        ]
-
-    children = documents.where("source_document_id IS NOT NULL").withColumnRenamed(
-        "activity_guid", "unstamped_guid"
-    )
-    events = new_activities(feed, "polled_at").unionByName(
-        children.select(*_CHILD), allowMissingColumns=True
-    )
-    return job.start(events, stamp_batch)
-
-
-def _stamps(children: DataFrame, reports: DataFrame, lookback: timedelta) -> DataFrame:
-    """Give each child the last of the reports that acted once it had appeared.
-
-    A report acts on arrival, or when its parent's first child appears within the lookback. Going
-    backwards in time, the reports before a child are then exactly those that stamp it.
-    """
-    first_children = children.groupBy("source_document_id").agg(
-        F.min("created_on").alias("first_child_at")
-    )
-    acts = (
-        lookup(reports, first_children, ["source_document_id"], "inner")
-        .where(F.col("first_child_at") <= F.col("arrived_at") + interval(lookback))
-        .withColumn("moment", F.greatest("arrived_at", "first_child_at"))
-        .selectExpr("source_document_id", "moment", "seq", "struct(seq, guid, moment) AS act")
-    )
-    timeline = children.withColumn("moment", F.col("created_on")).unionByName(
-        acts, allowMissingColumns=True
-    )
-    backwards = [F.desc("moment"), F.asc_nulls_first("document_id"), F.col("seq")]
-    return (
-        with_preceding(timeline, ["source_document_id"], backwards, maxima={"last": "act"})
-        .where("document_id IS NOT NULL")
-        .selectExpr(*_CHILD, "last.guid AS report_guid", "last.moment AS stamped_at")
-    )
-
-
 def start_current_usage(feed: DataFrame, job: StreamJob) -> StreamingQuery:
     """Keep the used quantities per folio; each new report replaces all rows of its folio."""
+    return job.start(new_activities(feed), _replace_folios)
 
-    def replace_batch(listings: DataFrame, target: Store) -> list[Change]:
-        reports = valid_reports(listings, target.read(PAYLOADS), target.read(FORMS))
-        latest = materialize(last_per_key(reports, ["parent_folio"], "seq"))
-        quantities = usage.reported_quantities(latest, "parent_folio", "guid", "seq")
-        rows = quantities.withColumnsRenamed({"guid": "report_guid", "quantity": "qty_used"})
-        return [delete_rows(CURRENT_USAGE, latest), append_rows(CURRENT_USAGE, rows)]
 
-    return job.start(new_activities(feed), replace_batch)
+def _replace_folios(listings: DataFrame, target: Store) -> list[Change]:
+    payloads = narrow_to(target.read(PAYLOADS), listings.select("guid"))
+    reports = valid_reports(listings, payloads, target.read(FORMS))
+    latest = materialize(last_per_key(reports, ["parent_folio"], "seq"))
+    quantities = reported_quantities(latest, "parent_folio", "guid", "seq")
+    rows = quantities.withColumnsRenamed({"guid": "report_guid", "quantity": "qty_used"})
+    return [delete_rows(CURRENT_USAGE, latest), append_rows(CURRENT_USAGE, rows)]

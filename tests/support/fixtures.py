@@ -6,7 +6,7 @@ from contextlib import contextmanager
 import pytest
 from pyspark.sql import SparkSession
 
-from fieldwright.operators.keyed import NARROW_FROM_SETTING
+from fieldwright.operators.narrowing import NARROW_FROM_SETTING
 from fieldwright.session import SESSION_SETTINGS
 from tests.support.messy import messy_world
 

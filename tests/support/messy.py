@@ -10,7 +10,7 @@ from datetime import datetime, timedelta
 from decimal import Decimal
 
 from fieldwright import tables
-from tests.support.world import START, World, at, form, line, requisition
+from tests.support.world import World, at, form, line, requisition
 
 NAMES = [
     *["Válvula 1/2"] * 8,

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from fieldwright.operators import baskets, graphs, keyed, ordered, spelling, windows
+from fieldwright.operators import baskets, graphs, keyed, narrowing, ordered, spelling, windows
 from fieldwright.sources.scratch import materialize
 from tests.support.brute_force import components, edit_distance, walk
 from tests.support.compare import values
@@ -54,7 +54,7 @@ def test_null_keys_match_nothing(spark):
     assert values(keyed.without_key_in(rows, table.select("key")), "key") == [None, "", "b"]
 
 
-def test_spark_splits_the_hot_key_of_a_lookup_on_an_aggregate(spark):
+def test_spark_splits_the_hot_key_of_lookups_between_aggregates(spark):
     rows = spark.range(0, 60_000, 1, 8).selectExpr("if(id % 3 > 0, 0, id) AS key", "id")
     table = spark.range(60_000).groupBy(F.col("id").alias("key")).count()
     small_partitions = {
@@ -62,17 +62,17 @@ def test_spark_splits_the_hot_key_of_a_lookup_on_an_aggregate(spark):
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
     }
     with configured(spark, small_partitions):
-        totals = keyed.lookup(rows, table, ["key"]).groupBy("key").sum("id", "count")
-        assert "skew=true" in final_plan(totals)
+        twice = keyed.lookup(keyed.lookup(rows, table, ["key"]), table.toDF("key", "more"), ["key"])
+        assert final_plan(twice.groupBy("key").sum("id", "count", "more")).count("skew=true") == 2
 
 
 def test_narrowing_broadcasts_only_keys_that_prove_small(spark, skewed_rows, monkeypatch):
     keys = frame(spark, "key string", [("b",), ("b",)])
-    narrowed = keyed.narrow_to(materialize(skewed_rows), keys)
+    narrowed = narrowing.narrow_to(materialize(skewed_rows), keys)
     assert set(values(narrowed, "key")) == {"b"}
     assert "Exchange hashpartitioning" not in final_plan(narrowed)
-    monkeypatch.setattr(keyed, "MAX_BROADCAST_KEY_BYTES", 1)
-    assert keyed.narrow_to(skewed_rows, keys) is skewed_rows
+    monkeypatch.setattr(narrowing, "MAX_BROADCAST_BYTES", 1)
+    assert narrowing.narrow_to(skewed_rows, keys) is skewed_rows
 
 
 def test_ids_follow_the_order_without_gaps(skewed, skewed_rows):

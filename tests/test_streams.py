@@ -12,7 +12,7 @@ from fieldwright.duckdb_sql import sql_for
 from fieldwright.plans.staging import STAGING, STAGING_QUARANTINE
 from fieldwright.plans.sync import LEDGER, UNMATCHED_REPORTS
 from fieldwright.sources.store import Store
-from fieldwright.streaming import feed, staging, usage
+from fieldwright.streaming import feed, staging, stamps, usage, waits
 from fieldwright.streaming.runner import History, StreamJob, replay, watch_folder
 from fieldwright.streaming.sync import start_sync
 from fieldwright.tables import DOCUMENTS, FEED, ITEMS, LIST_RESPONSES, PAYLOADS
@@ -67,10 +67,10 @@ def test_reports_wait_in_the_ledger_across_restarts(feeder, early_reports):
 
 
 def test_expired_reports_get_an_output_of_their_own(feeder, early_reports):
-    stream = feeder(early_reports, start=usage.start_report_waits)
-    assert stream.send(3).read(usage.EXPIRED_REPORTS).isEmpty()
-    assert values(stream.send(2).read(usage.EXPIRED_REPORTS), "guid") == ["too early"]
-    assert values(stream.send(1).read(usage.EXPIRED_REPORTS), "guid") == ["alone", "too early"]
+    stream = feeder(early_reports, start=waits.start_report_waits)
+    assert stream.send(3).read(waits.EXPIRED_REPORTS).isEmpty()
+    assert values(stream.send(2).read(waits.EXPIRED_REPORTS), "guid") == ["too early"]
+    assert values(stream.send(1).read(waits.EXPIRED_REPORTS), "guid") == ["alone", "too early"]
 
 
 @pytest.mark.parametrize("dies", ["before its commit", "after its commit"])
@@ -155,12 +155,12 @@ def test_fetches_may_arrive_long_before_or_after_their_listing(spark, messy_dir)
 
 def test_stamps_reach_the_documents_however_the_streams_interleave(spark, messy, messy_dir):
     streams = history(spark, messy_dir, FEED), history(spark, messy_dir, DOCUMENTS, backwards=True)
-    target = replay(usage.start_delivery_stamps, messy_dir, *streams)
+    target = replay(stamps.start_delivery_stamps, messy_dir, *streams)
     children = run_sql(messy_dir, sql_for("stream_late_deliveries"))
-    stamps = {child["document_id"]: child["report_guid"] for child in children}
+    guids = {child["document_id"]: child["report_guid"] for child in children}
     expected = [
-        row | {"activity_guid": stamps.get(row["document_id"]) or row["activity_guid"]}
+        row | {"activity_guid": guids.get(row["document_id"]) or row["activity_guid"]}
         for row in messy.rows[DOCUMENTS]
     ]
-    assert any(stamps.values())
+    assert any(guids.values())
     assert_same_rows(target.read(DOCUMENTS), expected)
