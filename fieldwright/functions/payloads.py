@@ -59,9 +59,17 @@ def slot_text(answers: ColumnOrName, slot: int) -> Column:
     return F.try_variant_get(answers, f"$[{slot}].Value", "string")
 
 
-def slot_value(answers: ColumnOrName, slot: ColumnOrName) -> Column:
-    """One answer as a VARIANT, at a position that may differ from row to row."""
-    return F.try_variant_get(answers, F.concat(F.lit("$["), slot, F.lit("].Value")), "variant")
+def has_slot(answers: ColumnOrName, slot: ColumnOrName) -> Column:
+    """Whether there is an answer at a position that differs from row to row. This is slow."""
+    path = F.concat(F.lit("$["), slot, F.lit("].Value"))
+    return F.try_variant_get(answers, path, "string").isNotNull()
+
+
+def slot_lines(answers: ColumnOrName, slot: ColumnOrName) -> Column:
+    """The raw lines at a position that differs from row to row; null if that answer is no list."""
+    # Casting every answer is several times faster than having Spark parse a path for each row.
+    lists = F.try_variant_get(answers, "$", f"ARRAY<STRUCT<Value: {LINES_SCHEMA}>>")
+    return F.get(lists, slot)["Value"]
 
 
 def answer_list(answers: ColumnOrName) -> Column:
@@ -78,8 +86,13 @@ def is_list(value: ColumnOrName) -> Column:
     return F.try_variant_get(value, "$", "array<variant>").isNotNull()
 
 
-def product_lines(value: ColumnOrName) -> Column:
-    """An answer's lines as (product_name, quantity_text, quantity, unit); null if it is no list."""
+def value_lines(value: ColumnOrName) -> Column:
+    """An answer's value as raw lines, like `slot_lines`."""
+    return F.try_variant_get(value, "$", LINES_SCHEMA)
+
+
+def product_lines(raw_lines: Column) -> Column:
+    """Raw lines as (product_name, quantity_text, quantity, unit)."""
 
     def name_cells(line: Column) -> Column:
         cells = line["Value"]["Value"]
@@ -91,7 +104,7 @@ def product_lines(value: ColumnOrName) -> Column:
             F.get(cells, UNIT_CELL).alias("unit"),
         )
 
-    return F.transform(F.try_variant_get(value, "$", LINES_SCHEMA), name_cells)
+    return F.transform(raw_lines, name_cells)
 
 
 def flag_emergency(service_type: ColumnOrName) -> Column:

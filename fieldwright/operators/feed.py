@@ -25,7 +25,14 @@ from fieldwright.tables import TIME
 def first_listings(feed: DataFrame, *columns: str) -> DataFrame:
     """One row per listed guid: `seq` and `columns` of its first listing, and its `listings`."""
     listed = feed.where(F.col("guid").isNotNull()).select("guid", "seq", *columns)
-    return first_per_key(listed, ["guid"], "seq", F.count("*").alias("listings"))
+    texts = [name for name, sql_type in listed.dtypes if sql_type == "string"]
+    if texts == ["guid"]:
+        return first_per_key(listed, texts, "seq", F.count("*").alias("listings"))
+    # Picking a text makes Spark sort. Repeats nearly always carry the same texts, so grouping by
+    # those first removes them by hashing, and leaves a twentieth of the rows to sort.
+    variants = first_per_key(listed, texts, "seq", F.count("*").alias("repeats"))
+    firsts = first_per_key(variants, ["guid"], "seq", F.sum("repeats").alias("listings"))
+    return firsts.drop("repeats")
 
 
 def listed_guids(feed: DataFrame) -> DataFrame:

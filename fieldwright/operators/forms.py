@@ -11,11 +11,12 @@ from fieldwright.functions.columns import evaluated_once
 from fieldwright.functions.payloads import (
     ACTIVITY_SCHEMA,
     answer_list,
+    has_slot,
     location_cost_center,
     parse_payload,
     product_lines,
+    slot_lines,
     slot_text,
-    slot_value,
 )
 from fieldwright.operators.keyed import first_per_key, lookup
 from fieldwright.settings import USAGE
@@ -98,12 +99,8 @@ def route_forms(activities: DataFrame, forms: DataFrame) -> DataFrame:
 
     `kind` is null for a form outside the catalog.
     """
-    value = slot_value("answers", "items_slot")
-    return lookup(activities, forms, ["form_guid"]).select(
-        "*",
-        (value.isNotNull() & ~F.is_variant_null(value)).alias("has_lines_slot"),
-        evaluated_once(product_lines(value)).alias("lines"),
-    )
+    lines = evaluated_once(product_lines(slot_lines("answers", "items_slot")))
+    return lookup(activities, forms, ["form_guid"]).select("*", lines.alias("lines"))
 
 
 def lookup_cost_center(activities: DataFrame, locations: DataFrame) -> DataFrame:
@@ -154,5 +151,9 @@ def explode_answers(activities: DataFrame, *columns: str) -> DataFrame:
 
 def _check_payloads(payloads: DataFrame, forms: DataFrame) -> DataFrame:
     routed = route_forms(parse_activities(payloads), forms)
-    answered = extract_slots(routed, REQUISITION_SLOTS | USAGE_SLOTS)
-    return answered.withColumn("reason", F.expr(_PAYLOAD_REASON)).drop("answers")
+    has_lines_slot = F.col("lines").isNotNull() | has_slot("answers", "items_slot")
+    return (
+        extract_slots(routed, REQUISITION_SLOTS | USAGE_SLOTS)
+        .withColumn("has_lines_slot", has_lines_slot)
+        .withColumn("reason", F.expr(_PAYLOAD_REASON))
+    )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -10,13 +10,16 @@ from pyspark.sql import functions as F
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: str, *totals: Column) -> DataFrame:
-    """Each key's row with the lowest `order`, plus any named aggregates over all its rows."""
-    return _pick_per_key(rows, keys, F.min_by, order, totals)
+    """Each key's row with the lowest `order`, plus any named aggregates over all its rows.
+
+    Rows of a key that tie on `order` must be equal.
+    """
+    return _pick_per_key(rows, keys, "min", order, totals)
 
 
 def last_per_key(rows: DataFrame, keys: Sequence[str], order: str, *totals: Column) -> DataFrame:
-    """Each key's row with the highest `order`, plus any named aggregates over all its rows."""
-    return _pick_per_key(rows, keys, F.max_by, order, totals)
+    """Like `first_per_key`, for the highest `order`."""
+    return _pick_per_key(rows, keys, "max", order, totals)
 
 
 def union_by_name(frames: Sequence[DataFrame]) -> DataFrame:
@@ -60,12 +63,12 @@ def add_to_totals(counts: DataFrame, totals: DataFrame, keys: Sequence[str]) ->
 
 
 def _pick_per_key(
-    rows: DataFrame,
-    keys: Sequence[str],
-    pick: Callable[[Column, str], Column],
-    order: str,
-    totals: Sequence[Column],
+    rows: DataFrame, keys: Sequence[str], extreme: str, order: str, totals: Sequence[Column]
 ) -> DataFrame:
-    others = [column for column in rows.columns if column not in keys]
-    picked = rows.groupBy(*keys).agg(pick(F.struct(*others), order).alias("_row"), *totals)
-    return picked.selectExpr(*keys, "_row.*", *picked.columns[len(keys) + 1 :])
+    """Columns are picked one by one, so that Spark can prune those that nothing reads."""
+    picked = [
+        F.expr(f"{extreme}_by(`{column}`, `{order}`) AS `{column}`")
+        for column in rows.columns
+        if column not in keys
+    ]
+    return rows.groupBy(*keys).agg(*picked, *totals)

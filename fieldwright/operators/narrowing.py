@@ -1,7 +1,8 @@
-"""Sparing a large stored table the shuffle when an increment wants only a few of its keys."""
+"""Sparing a large stored table the shuffle when an increment wants only some of its keys."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -13,15 +14,16 @@ from fieldwright.sources.scratch import materialize
 # Session setting: tables estimated at no more bytes than this are not worth narrowing.
 NARROW_FROM_SETTING = "spark.fieldwright.narrowFromBytes"
 NARROW_FROM_BYTES = 32 * 1024**2
-# The largest set of keys, measured as a written table, that is ever broadcast.
-MAX_BROADCAST_BYTES = 8 * 1024**2
+
+# A filter has at most this many rows of two integers, however many keys it stands for. With 25
+# million keys it still drops nine in ten unwanted rows; with more it lets more through.
+FILTER_WORDS = 1 << 21
 
 
 class KeyFilter:
-    """The keys of one run or batch, as a filter for the scans of the tables it consults.
+    """The keys of one run or batch, as a Bloom filter on the scans of the tables it consults.
 
-    When the first large table comes along, the distinct keys are written down and measured. If
-    they prove small they are broadcast. If not, tables stay whole and are joined by shuffling.
+    The filter is built when the first large table comes along, and is reused for the others.
     """
 
     def __init__(self, keys: DataFrame) -> None:
@@ -30,20 +32,28 @@ class KeyFilter:
     def narrow(self, table: DataFrame, *columns: str) -> DataFrame:
         """At least the rows that have one of the keys in `columns`, by default the keys' own."""
         threshold = table.sparkSession.conf.get(NARROW_FROM_SETTING, str(NARROW_FROM_BYTES))
-        if _size_in_bytes(table) <= int(threshold) or self._small_keys is None:
+        if _estimated_bytes(table) <= int(threshold):
             return table
-        keys = self._small_keys.toDF(*(columns or self._keys.columns))
-        return table.join(F.broadcast(keys), keys.columns, "left_semi").select(*table.columns)
+        word, bits = self._place(columns or self._keys.columns)
+        is_set = F.expr(f"_word = {word} AND _bits & {bits} = {bits}")
+        return table.join(F.broadcast(self._words), is_set, "left_semi")
 
     def select(self, table: DataFrame) -> DataFrame:
         """Exactly the rows that have one of the keys."""
-        narrowed = self.narrow(table)
-        return having_key_in(table, self._keys) if narrowed is table else narrowed
+        return having_key_in(self.narrow(table), self._keys)
 
     @cached_property
-    def _small_keys(self) -> DataFrame | None:
-        keys = materialize(self._keys.distinct())
-        return keys if _size_in_bytes(keys) <= MAX_BROADCAST_BYTES else None
+    def _words(self) -> DataFrame:
+        word, bits = self._place(self._keys.columns)
+        by_word = self._keys.groupBy(F.expr(f"{word} AS _word"))
+        return materialize(by_word.agg(F.expr(f"bit_or({bits}) AS _bits")))
+
+    def _place(self, columns: Sequence[str]) -> tuple[str, str]:
+        """SQL for the 64-bit word that a key falls into, and for the three bits it sets there."""
+        typed = (f"CAST(`{c}` AS {sql_type})" for c, (_, sql_type) in zip(columns, self._keys.dtypes))
+        digest = f"xxhash64({', '.join(typed)})"
+        bits = (f"shiftleft(1L, int(shiftright({digest}, {offset}) & 63))" for offset in (40, 46, 52))
+        return f"pmod({digest}, {FILTER_WORDS})", f"({' | '.join(bits)})"
 
 
 def narrow_to(table: DataFrame, keys: DataFrame) -> DataFrame:
@@ -51,6 +61,5 @@ def narrow_to(table: DataFrame, keys: DataFrame) -> DataFrame:
     return KeyFilter(keys).narrow(table)
 
 
-def _size_in_bytes(rows: DataFrame) -> int:
-    """The planner's size estimate, which for a plain scan is the size of its files."""
+def _estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

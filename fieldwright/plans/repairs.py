@@ -111,7 +111,7 @@ def insert_missing_items(target: Store) -> DataFrame:
     catalog = target.read(PRODUCTS)
     last_id = highest_id("product_id", target.read_all_versions(PRODUCTS))
     products = build_products(missing, catalog, ITEMS.key, last_id)
-    items = build_items(missing, catalog.union(products))
+    items = build_items(missing, catalog.union(PRODUCTS.conform(products)))
     target.commit([append_rows(PRODUCTS, products), append_rows(ITEMS, items)])
     return target.read(ITEMS).join(missing, list(ITEMS.key), "left_semi")
 

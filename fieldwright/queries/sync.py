@@ -77,10 +77,10 @@ class _Stopped(Exception):
 class _StoppingStore(Store):
     """A target on which a run gets its headers written and dies before its items."""
 
-    def write_part(self, change: Change) -> Part:
+    def write_part(self, change: Change, number: int) -> Part:
         if change.table not in (DOCUMENTS, DOCUMENT_EXT):
             raise _Stopped(change.table.name)
-        return super().write_part(change)
+        return super().write_part(change, number)
 
 
 def sync_restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,17 @@ def exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(located)
 
 
+def full_path(spark: SparkSession, path: str) -> str:
+    """A path with its file system, which means the same from any working directory."""
+    fs, located = _locate(spark, path)
+    return fs.makeQualified(located).toString()
+
+
+def size_of(spark: SparkSession, folder: str) -> int:
+    fs, located = _locate(spark, folder)
+    return fs.getContentSummary(located).getLength()
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     fs, located = _locate(spark, path)
     fs.mkdirs(located)

@@ -9,9 +9,11 @@ so a job that stops halfway has changed nothing.
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping, Sequence
+from collections import Counter
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
-from functools import partial, reduce
+from functools import partial
+from itertools import count
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,8 +24,8 @@ from fieldwright.sources import files
 from fieldwright.sources.changes import Change, append_rows, delete_rows, replace_rows
 from fieldwright.tables import Table
 
-# A table's changes are rewritten as one once they are spread over more folders than this.
-MAX_PARTS = 48
+# A table's recent changes are merged once it is spread over more folders than this.
+MAX_PARTS = 24
 
 
 class ConcurrentCommit(RuntimeError):
@@ -32,12 +34,13 @@ class ConcurrentCommit(RuntimeError):
 
 @dataclass(frozen=True)
 class Part:
-    """One written change: its action, its folder within the store, and the commit it is from."""
+    """One written change. Parts apply in the order of their `number`."""
 
     action: str
     path: str
+    number: int
     version: int
-    compacted: bool = False
+    merged: bool = False
 
     @property
     def adds_rows(self) -> bool:
@@ -56,23 +59,25 @@ class Store:
 
     def __init__(self, spark: SparkSession, folder: str, base: str | None = None) -> None:
         self.spark = spark
-        self.folder = folder.rstrip("/")
+        self.folder = files.full_path(spark, folder)
         self.version = self._latest_version()
-        commit = {"base": base and base.rstrip("/"), "parts": {}, "progress": {}}
+        base = base and files.full_path(spark, base)
+        commit = {"base": base, "parts": {}, "progress": {}}
         if self.version:
             commit = json.loads(files.read_text(spark, self._commit_file(self.version)))
-            if base is not None and base.rstrip("/") != commit["base"]:
-                raise ValueError(f"{folder} was built on {commit['base']}, not on {base}")
-        if commit["base"] == self.folder:
+        if base == self.folder:
             raise ValueError(f"{folder} cannot be both input and target")
+        if base and base != commit["base"]:
+            raise ValueError(f"{folder} was built on {commit['base']}, not on {base}")
         self._base = Store(spark, commit["base"]) if commit["base"] else None
         self._parts = {name: [Part(**p) for p in parts] for name, parts in commit["parts"].items()}
+        self._inputs: dict[Table, DataFrame | None] = {}
         self.progress: Mapping[str, int] = commit["progress"]
 
     def holds(self, table: Table) -> bool:
         if table.name in self._parts:
             return True
-        return self._base.holds(table) if self._base else files.exists(self.spark, self._file(table))
+        return self._base.holds(table) if self._base else self._input(table) is not None
 
     def read(self, table: Table) -> DataFrame:
         """The table's current rows."""
@@ -86,23 +91,26 @@ class Store:
     def read_all_versions(self, table: Table) -> DataFrame:
         """The current rows and the older ones that they hide. This needs no join."""
         parts = self._parts.get(table.name, [])
-        added = self._scan(table, [part for part in parts if part.adds_rows])
-        return self._rows_below(table, parts, all_versions=True).union(added)
+        return self._stack(table, self._rows_below(table, parts, all_versions=True), parts)
 
     def read_appended(self, table: Table, after_version: int = 0) -> DataFrame:
-        """The rows that commits after a version appended, as they were written."""
+        """The rows that the commits after a version appended, as they were written."""
         parts = [part for part in self._parts.get(table.name, []) if part.version > after_version]
-        if any(part.compacted for part in parts):
-            raise ValueError(f"commits after {after_version} of {table.name} have been compacted")
-        return self._scan(table, [part for part in parts if part.action == "append"])
+        if any(part.merged for part in parts):
+            raise ValueError(f"the commits after {after_version} to {table.name} have been merged")
+        return self._stack(table, None, [part for part in parts if part.action == "append"])
 
     def commit(self, changes: Sequence[Change], progress: Mapping[str, int] | None = None) -> None:
         """Apply the changes in order, all or none, and record a stream's `progress` with them."""
-        written = run_together(self.spark, [partial(self.write_part, c) for c in changes])
+        numbers = count(max((parts[-1].number for parts in self._parts.values()), default=0) + 1)
+        writes = [partial(self.write_part, change, next(numbers)) for change in changes]
         parts = dict(self._parts)
-        for change, part in zip(changes, written):
+        for change, part in zip(changes, run_together(self.spark, writes)):
             earlier = [] if change.action == "replace" else parts.get(change.table.name, [])
-            parts[change.table.name] = self._compact(change.table, [*earlier, part])
+            parts[change.table.name] = [*earlier, part]
+        for table in {change.table for change in changes}:
+            parts[table.name] = self._merge_recent(table, parts[table.name], numbers)
+
         progress = {**self.progress, **(progress or {})}
         commit = {
             "base": self._base and self._base.folder,
@@ -115,67 +123,87 @@ class Store:
             raise ConcurrentCommit(f"{self.folder} has moved past commit {self.version}") from error
         self.version, self._parts, self.progress = self.version + 1, parts, progress
 
-    def write_part(self, change: Change) -> Part:
+    def write_part(self, change: Change, number: int) -> Part:
         """Write a change's rows, which stay invisible until a commit lists them."""
-        version = self.version + 1
-        path = f"{change.table.name}/{version:08d}-{uuid4().hex[:12]}"
+        path = f"{change.table.name}/part={number}/attempt={uuid4().hex[:12]}"
         change.rows.write.parquet(f"{self.folder}/{path}")
-        return Part(change.action, path, version)
+        return Part(change.action, path, number, self.version + 1)
+
+    def _input(self, table: Table) -> DataFrame | None:
+        if table not in self._inputs:
+            path = f"{self.folder}/{table.name}.parquet"
+            present = files.exists(self.spark, path)
+            self._inputs[table] = self.spark.read.schema(table.ddl).parquet(path) if present else None
+        return self._inputs[table]
 
-    def _rows_below(self, table: Table, parts: list[Part], all_versions: bool) -> DataFrame:
+    def _rows_below(self, table: Table, parts: list[Part], all_versions: bool) -> DataFrame | None:
         if parts and parts[0].action == "replace":
-            return table.empty(self.spark)
-        if self._base and self._base.holds(table):
-            return self._base.read_all_versions(table) if all_versions else self._base.read(table)
-        if not self._base and files.exists(self.spark, self._file(table)):
-            return self.spark.read.schema(table.ddl).parquet(self._file(table))
-        if table.supplied and not parts:
+            return None
+        if table.supplied and not self.holds(table):
             raise FileNotFoundError(f"no table {table.name} in {(self._base or self).folder}")
-        return table.empty(self.spark)
+        if self._base is None:
+            return self._input(table)
+        if not self._base.holds(table):
+            return None
+        return self._base.read_all_versions(table) if all_versions else self._base.read(table)
 
-    def _apply(self, table: Table, below: DataFrame, parts: list[Part]) -> DataFrame:
+    def _apply(self, table: Table, below: DataFrame | None, parts: list[Part]) -> DataFrame:
         """Stack the parts on `below`, leaving out each row whose key a later part hides."""
-        if not parts:
+        hiding = [part for part in parts if part.hides_older_rows]
+        cut = parts.index(hiding[-1]) if hiding else 0
+        exposed = [part for part in parts[:cut] if part.adds_rows]
+        if not hiding or (below is None and not exposed):
+            return self._stack(table, below, parts)
+        older = self._scan(table, exposed)
+        if below is not None:
+            older = below.selectExpr("*", "0L AS part").union(older)
+        same_key = " AND ".join(f"older.`{column}` <=> later.`{column}`" for column in table.key)
+        is_hidden = F.expr(f"{same_key} AND older.part < later.part")
+        later = self._scan(table, hiding).alias("later")
+        kept = older.alias("older").join(later, is_hidden, "left_anti").drop("part")
+        return self._stack(table, kept, parts[cut:])
+
+    def _stack(self, table: Table, below: DataFrame | None, parts: list[Part]) -> DataFrame:
+        adding = [part for part in parts if part.adds_rows]
+        if below is not None and not adding:
             return below
-        layers: list[list[Part]] = [[]]
-        for part in parts:
-            if part.hides_older_rows:
-                layers.append([])
-            layers[-1].append(part)
-        rows = [self._scan(table, [part for part in layer if part.adds_rows]) for layer in layers]
-        rows[0] = below.union(rows[0])
-        if len(layers) == 1:
-            return rows[0]
-        older = _union([r.withColumn("_layer", F.lit(n)) for n, r in enumerate(rows[:-1])])
-        hidden = _union(
-            [
-                self._scan(table, layer[:1]).select(*table.key, F.lit(n).alias("_layer"))
-                for n, layer in enumerate(layers[1:], start=1)
-            ]
-        )
-        same_key = " AND ".join(f"older.`{column}` <=> hidden.`{column}`" for column in table.key)
-        is_hidden = F.expr(f"{same_key} AND older._layer < hidden._layer")
-        kept = older.alias("older").join(hidden.alias("hidden"), is_hidden, "left_anti")
-        return kept.drop("_layer").union(rows[-1])
-
-    def _compact(self, table: Table, parts: list[Part]) -> list[Part]:
-        """Rewrite a long list of parts as at most two. The base's rows are never rewritten."""
+        added = self._scan(table, adding).drop("part")
+        return added if below is None else below.union(added)
+
+    def _scan(self, table: Table, parts: list[Part]) -> DataFrame:
+        """The rows of the parts, each with the number of its `part`."""
+        if not parts:
+            return table.empty(self.spark).selectExpr("*", "0L AS part")
+        reader = self.spark.read.schema(f"{table.ddl}, part bigint, attempt string")
+        paths = [f"{self.folder}/{part.path}" for part in parts]
+        return reader.option("basePath", f"{self.folder}/{table.name}").parquet(*paths).drop("attempt")
+
+    def _merge_recent(self, table: Table, parts: list[Part], numbers: Iterator[int]) -> list[Part]:
+        """Rewrite the end of a long list of parts as at most two.
+
+        A commit is left alone while it outweighs all later ones together. A row is therefore
+        rewritten only when the data around it has doubled, and the base's rows never are.
+        """
         if len(parts) <= MAX_PARTS:
             return parts
-        rows = self._apply(table, table.empty(self.spark), parts).hint("rebalance")
+        sizes: Counter[int] = Counter()
+        for part in parts:
+            sizes[part.version] += files.size_of(self.spark, f"{self.folder}/{part.path}")
+        while sizes and 2 * sizes[min(sizes)] > sizes.total():
+            del sizes[min(sizes)]
+        recent = [part for part in parts if part.version in sizes]
+        if not recent:
+            return parts
+
+        rows = self._apply(table, None, recent).hint("rebalance")
         changes = [append_rows(table, rows)]
-        if parts[0].action == "replace":
+        if recent[0].action == "replace":
             changes = [replace_rows(table, rows)]
-        elif hiding := [part for part in parts if part.hides_older_rows]:
+        elif hiding := [part for part in recent if part.hides_older_rows]:
             keys = self._scan(table, hiding).select(*table.key).distinct()
             changes.insert(0, delete_rows(table, keys))
-        return [replace(self.write_part(change), compacted=True) for change in changes]
-
-    def _scan(self, table: Table, parts: list[Part]) -> DataFrame:
-        if not parts:
-            return table.empty(self.spark)
-        paths = [f"{self.folder}/{part.path}" for part in parts]
-        return self.spark.read.schema(table.ddl).parquet(*paths)
+        merged = [replace(self.write_part(change, next(numbers)), merged=True) for change in changes]
+        return parts[: -len(recent)] + merged
 
     def _latest_version(self) -> int:
         """Commits are numbered without gaps, so a few probes find the last without a listing."""
@@ -189,10 +217,3 @@ class Store:
 
     def _commit_file(self, version: int) -> str:
         return f"{self.folder}/_commits/{version:08d}.json"
-
-    def _file(self, table: Table) -> str:
-        return f"{self.folder}/{table.name}.parquet"
-
-
-def _union(frames: Sequence[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.union, frames)

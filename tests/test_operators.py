@@ -66,13 +66,19 @@ def test_spark_splits_the_hot_key_of_lookups_between_aggregates(spark):
         assert final_plan(twice.groupBy("key").sum("id", "count", "more")).count("skew=true") == 2
 
 
-def test_narrowing_broadcasts_only_keys_that_prove_small(spark, skewed_rows, monkeypatch):
+def test_narrowing_filters_the_scan_without_a_shuffle(spark, skewed_rows):
     keys = frame(spark, "key string", [("b",), ("b",)])
     narrowed = narrowing.narrow_to(materialize(skewed_rows), keys)
     assert set(values(narrowed, "key")) == {"b"}
     assert "Exchange hashpartitioning" not in final_plan(narrowed)
-    monkeypatch.setattr(narrowing, "MAX_BROADCAST_BYTES", 1)
-    assert narrowing.narrow_to(skewed_rows, keys) is skewed_rows
+
+
+def test_an_overfull_filter_loses_no_wanted_row(spark, skewed, skewed_rows, monkeypatch):
+    monkeypatch.setattr(narrowing, "FILTER_WORDS", 4)
+    wanted = sorted(row_id for _, row_id, _ in skewed[:100])
+    keys = narrowing.KeyFilter(frame(spark, "id int", zip(wanted)))
+    assert set(wanted) < set(values(keys.narrow(skewed_rows), "id"))
+    assert values(keys.select(skewed_rows), "id") == wanted
 
 
 def test_ids_follow_the_order_without_gaps(skewed, skewed_rows):

@@ -34,7 +34,7 @@ def content(store):
     return values(store.read(STOCK), "id", "amount")
 
 
-def test_changes_apply_in_order_through_compactions(spark, stock, input_dir, target_dir, monkeypatch):
+def test_changes_apply_in_order_through_merges(spark, stock, input_dir, target_dir, monkeypatch):
     monkeypatch.setattr(store_module, "MAX_PARTS", 4)
     rng, expected = random.Random(3), dict.fromkeys(range(4), 0)
     for step in range(1, 9):
@@ -51,6 +51,18 @@ def test_changes_apply_in_order_through_compactions(spark, stock, input_dir, tar
     assert content(Store(spark, input_dir)) == [(n, 0) for n in range(4)]
 
 
+def test_merging_small_commits_leaves_a_large_one_alone(spark, stock, target_dir, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_PARTS", 3)
+    store = Store(spark, target_dir)
+    store.commit([append_rows(STOCK, spark.range(100_000).withColumn("amount", F.lit(0)))])
+    large_files = set(store.read(STOCK).inputFiles())
+    for step in range(8):
+        store.commit([upsert_rows(STOCK, stock({step: 1}))])
+    assert large_files < set(store.read(STOCK).inputFiles())
+    assert len(store.read(STOCK).inputFiles()) <= len(large_files) + 5
+    assert values(store.read(STOCK).groupBy("amount").count(), "count") == [8, 99_992]
+
+
 def test_a_failing_change_leaves_all_tables_as_they_were(spark, stock, input_dir, target_dir):
     failing = stock({9: 9}).repartition(2).withColumn("amount", F.raise_error("stop"))
     with pytest.raises(Exception, match="stop"):
