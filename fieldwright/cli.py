@@ -13,7 +13,7 @@ from pyspark.sql import SparkSession
 from fieldwright.catalog import all_queries
 from fieldwright.plans.increments import load_range
 from fieldwright.plans.quarantine import recheck_quarantine, sync_released
-from fieldwright.plans.staging import clear_staging, stage_window
+from fieldwright.plans.staging import clear_staging, stage_into
 from fieldwright.plans.sync import (
     LEDGER,
     onboard_form,
@@ -26,7 +26,8 @@ from fieldwright.session import build_session
 from fieldwright.settings import LOOKBACK, POLL_PERIOD, REQUISITION, USAGE, Form
 from fieldwright.sources import files
 from fieldwright.sources.changes import Target
-from fieldwright.sources.database import Database, DatabaseTarget
+from fieldwright.sources.database import Database
+from fieldwright.sources.database_target import DatabaseTarget
 from fieldwright.sources.polling import PollSchedule, poll_lists
 from fieldwright.sources.responses import LiveResponses
 from fieldwright.sources.scratch import scratch_scope
@@ -36,7 +37,7 @@ from fieldwright.streaming.landing import start_landing, start_live_sync
 from fieldwright.streaming.runner import StreamJob, watch_folder
 from fieldwright.streaming.staging import start_staging
 from fieldwright.streaming.sync import start_sync
-from fieldwright.tables import FEED, LIST_RESPONSES, SERVICE_EVENTS
+from fieldwright.tables import FEED, LIST_RESPONSES, PAYLOADS, SERVICE_EVENTS
 
 Arguments = argparse.Namespace
 
@@ -83,12 +84,14 @@ def build_parser() -> argparse.ArgumentParser:
 
     follow = add(_follow_feed, "source", "input", "target", "checkpoint")
     poll = add(_poll, "service", "target", "checkpoint", times=["start"])
-    poll.add_argument("--input", metavar="PATH", help="ERP tables to keep in step while polling")
+    poll.add_argument("--input", metavar="PATH", help="also sync, with this folder's form catalog")
     for stream in (follow, poll, add(_follow_lists, "source", "input", "target", "checkpoint")):
         stream.add_argument("--period", type=_seconds, default=POLL_PERIOD, metavar="SECONDS")
         stream.add_argument("--once", action="store_true", help="stop after catching up")
     for stream in (follow, poll):
         stream.add_argument("--lookback", type=_seconds, default=LOOKBACK, metavar="SECONDS")
+    for command in (stage, follow, poll):
+        command.add_argument("--connection", metavar="PATH", help="write to this database instead")
 
     query = add(_query, "input")
     query.add_argument("name", choices=sorted(all_queries()), metavar="NAME")
@@ -114,7 +117,7 @@ def _sync_range(spark: SparkSession, args: Arguments) -> None:
 
 def _sync_database(spark: SparkSession, args: Arguments) -> None:
     """Sync into the database whose JDBC url and properties are in a JSON file."""
-    erp = DatabaseTarget(Database(spark, **json.loads(files.read_text(spark, args.connection))))
+    erp = _database(spark, args)
     sync_into(Store(spark, args.input), erp, args.now)
     _show_ledger(erp)
 
@@ -134,9 +137,11 @@ def _onboard(spark: SparkSession, args: Arguments) -> None:
 
 def _stage(spark: SparkSession, args: Arguments) -> None:
     """Flatten the activities created from the start to the end into the staging table."""
+    inputs = Store(spark, args.target, base=args.input)
+    target = _database(spark, args) or inputs
     if args.clear:
-        clear_staging(Store(spark, args.target, base=args.input))
-    stage_window(spark, args.input, args.target, args.start, args.end)
+        clear_staging(target)
+    stage_into(inputs.read(PAYLOADS), target, args.start, args.end)
 
 
 def _report_events(spark: SparkSession, args: Arguments) -> None:
@@ -148,7 +153,7 @@ def _report_events(spark: SparkSession, args: Arguments) -> None:
 def _follow_feed(spark: SparkSession, args: Arguments) -> None:
     """Sync continuously from feed files that arrive in the source folder."""
     feed = watch_folder(spark, args.source, FEED.ddl)
-    start_sync(feed, _stream_job(args), args.lookback).awaitTermination()
+    start_sync(feed, _stream_job(args), args.lookback, _database(spark, args)).awaitTermination()
 
 
 def _follow_lists(spark: SparkSession, args: Arguments) -> None:
@@ -162,10 +167,12 @@ def _poll(spark: SparkSession, args: Arguments) -> None:
     service = HttpFormService(**json.loads(files.read_text(spark, args.service)))
     schedule = PollSchedule(args.start, period=args.period, lookback=args.lookback)
     lists, source = poll_lists(spark, service, schedule), LiveResponses(service)
+    job = _stream_job(args)
     if args.input:
-        start_live_sync(lists, _stream_job(args), source, args.lookback).awaitTermination()
+        query = start_live_sync(lists, job, source, args.lookback, _database(spark, args))
     else:
-        start_landing(lists, _stream_job(args), source).awaitTermination()
+        query = start_landing(lists, job, source)
+    query.awaitTermination()
 
 
 def _query(spark: SparkSession, args: Arguments) -> None:
@@ -184,6 +191,12 @@ def _queries(spark: SparkSession, args: Arguments) -> None:
         print(f"{name}: {inspect.getdoc(function).splitlines()[0]}")
 
 
+def _database(spark: SparkSession, args: Arguments) -> DatabaseTarget | None:
+    if args.connection is None:
+        return None
+    return DatabaseTarget(Database(spark, **json.loads(files.read_text(spark, args.connection))))
+
+
 def _stream_job(args: Arguments) -> StreamJob:
     return StreamJob(args.input, args.target, args.checkpoint, None if args.once else args.period)
 

@@ -23,6 +23,11 @@ def cast_number(text: ColumnOrName, sql_type: str = DECIMAL, shape: str = PLAIN_
     return F.when(text.rlike(shape), text.try_cast(sql_type))
 
 
+def folio_number(folio: ColumnOrName) -> Column:
+    """A folio's digits without outer spaces, a letter prefix or leading zeros; else null."""
+    return F.nullif(F.regexp_extract(folio, r"\A *[A-Za-z]?-?0*([0-9]+) *\z", 1), F.lit(""))
+
+
 def format_line(columns: Sequence[ColumnOrName], separator: str) -> Column:
     """Join values into one line, writing a null as 'null' so that the others keep their place."""
     return F.array_join(F.array(*(as_column(c).cast("string") for c in columns)), separator, "null")

@@ -1,31 +1,8 @@
--- Each listed activity with its form, its answers and the verdict on its first payload.
-WITH line_checks AS (
-    SELECT guid, count(*) AS line_count,
-        bool_or(product_name IS NULL OR quantity_text IS NULL
-            OR (kind = 'requisition' AND unit IS NULL)) AS lacks_cell,
-        bool_or(quantity IS NULL) AS lacks_quantity
-    FROM explode_form_lines
-    GROUP BY guid
+-- Each listed activity with the verdict on its first payload.
+WITH verdicts AS (
+    SELECT * FROM judged_payloads QUALIFY fetch_id = min(fetch_id) OVER (PARTITION BY guid)
 )
 SELECT guid, seq, polled_at, consecutive, listings, kind, has_pay_type, slots, cost_center,
-    coalesce(line_count, 0)::INTEGER AS line_count,
-    CASE
-        WHEN p.form_guid IS NOT NULL AND kind IS NULL THEN NULL
-        WHEN body IS NULL THEN 'malformed_json'
-        WHEN p.form_guid IS NULL OR NOT has_values
-            OR (kind = 'requisition' AND p.location_guid IS NULL)
-            OR (kind = 'usage' AND payload_guid IS NULL) THEN 'missing_field'
-        WHEN slots[4] IS NULL OR slots[items_slot + 1] IS NULL
-            OR (kind = 'requisition' AND (slots[5] || slots[6] || slots[9]) IS NULL)
-            THEN 'missing_slot'
-        WHEN json_type(answers[items_slot + 1], '$.Value') <> 'ARRAY' OR lacks_cell THEN 'bad_lines'
-        WHEN lacks_quantity THEN 'bad_quantity'
-        WHEN kind = 'requisition' AND cost_center IS NULL THEN 'missing_location'
-    END AS reason,
-    CASE WHEN reason IS NOT NULL THEN 'rejected' WHEN kind IS NULL THEN 'ignored' ELSE 'valid' END
-        AS status
-FROM first_listings
-LEFT JOIN first_payloads p USING (guid)
-LEFT JOIN line_checks USING (guid)
-LEFT JOIN form_catalog f ON f.form_guid = p.form_guid
-LEFT JOIN site_cost_centers s ON s.location_guid = p.location_guid
+    line_count, if(fetch_id IS NULL, 'malformed_json', reason) AS reason,
+    coalesce(status, 'rejected') AS status
+FROM first_listings LEFT JOIN verdicts USING (guid)

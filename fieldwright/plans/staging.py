@@ -12,7 +12,7 @@ from fieldwright.operators.forms import first_payloads
 from fieldwright.operators.keyed import without_key_in
 from fieldwright.operators.narrowing import narrow_to
 from fieldwright.operators.staging import STAGING_COLUMNS, judge_for_staging, sort_staging
-from fieldwright.sources.changes import Change, append_rows, replace_rows
+from fieldwright.sources.changes import Change, Target, append_rows, replace_rows
 from fieldwright.sources.scratch import materialize, scratch_scope
 from fieldwright.sources.store import Store
 from fieldwright.tables import PAYLOADS, Table
@@ -29,15 +29,20 @@ STAGING_QUARANTINE = Table(
 def stage_window(
     spark: SparkSession, input_dir: str, target_dir: str, start: datetime, end: datetime
 ) -> Store:
-    """Stage the activities created from `start` to `end`, both included, that are not yet staged."""
+    """Stage a time window of the activities of `input_dir` into `target_dir`."""
     target = Store(spark, target_dir, base=input_dir)
-    with scratch_scope(spark):
-        judged = judge_for_staging(first_payloads(target.read(PAYLOADS)))
+    stage_into(target.read(PAYLOADS), target, start, end)
+    return target
+
+
+def stage_into(payloads: DataFrame, target: Target, start: datetime, end: datetime) -> None:
+    """Stage the unstaged activities created from `start` to `end`, and quarantine bad payloads."""
+    with scratch_scope(payloads.sparkSession):
+        judged = judge_for_staging(first_payloads(payloads))
         sound, rejected = split_rejects(judged, created_between(start, end))
         target.commit(
             [append_new(target, STAGING, sound), append_new(target, STAGING_QUARANTINE, rejected)]
         )
-    return target
 
 
 def quarantine_unstageable(spark: SparkSession, input_dir: str, target_dir: str) -> Store:
@@ -49,9 +54,9 @@ def quarantine_unstageable(spark: SparkSession, input_dir: str, target_dir: str)
     return target
 
 
-def clear_staging(target: Store) -> None:
+def clear_staging(target: Target) -> None:
     """Empty the staging table. It stays readable, with all its columns."""
-    target.commit([replace_rows(STAGING, STAGING.empty(target.spark))])
+    target.commit([replace_rows(STAGING, target.read(STAGING).limit(0))])
 
 
 def export_in_order(staging: DataFrame, folder: str) -> DataFrame:
@@ -70,7 +75,7 @@ def split_rejects(judged: DataFrame, wanted: Column) -> tuple[DataFrame, DataFra
     return rows.where(~is_rejected), rows.where(is_rejected)
 
 
-def append_new(target: Store, table: Table, rows: DataFrame) -> Change:
+def append_new(target: Target, table: Table, rows: DataFrame) -> Change:
     """Append the rows whose guid the table does not hold yet."""
     held = narrow_to(target.read(table).select("guid"), rows.select("guid"))
     return append_rows(table, without_key_in(rows, held))

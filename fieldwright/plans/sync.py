@@ -162,9 +162,8 @@ class SyncRun:
         )
         fetched = attach_details(listings, first_details(listed.narrow(self.payloads)))
         worth_parsing = F.expr("if(registered_as IS NULL, payload, NULL)")
-        judged = judge_activities(
-            fetched.withColumn("payload", worth_parsing), self.forms, self.locations
-        )
+        sites = self.locations if REQUISITION in self.kinds else LOCATIONS.empty(self.spark)
+        judged = judge_activities(fetched.withColumn("payload", worth_parsing), self.forms, sites)
         return materialize(
             judged.where(F.col("kind").isNull() | F.col("kind").isin(*self.kinds)).selectExpr(
                 "guid",

@@ -11,9 +11,8 @@ from pyspark.sql import functions as F
 
 from fieldwright.operators.keyed import lookup, union_by_name
 from fieldwright.plans.increments import RUN_LOG, catch_up_weekly
-from fieldwright.plans.quarantine import recheck_quarantine, validate_feed
+from fieldwright.plans.quarantine import recheck_quarantine, sync_released, validate_feed
 from fieldwright.plans.sync import (
-    BOOKKEEPING_TABLES,
     LEDGER,
     SyncRun,
     onboard_form,
@@ -26,7 +25,7 @@ from fieldwright.reports.usage import ITEM_HISTORY, item_versions
 from fieldwright.settings import ERP_CODES, REQUISITION, USAGE, Form
 from fieldwright.sources import files
 from fieldwright.sources.changes import Change, Target, replace_rows
-from fieldwright.sources.database import DatabaseTarget
+from fieldwright.sources.database_target import DatabaseTarget
 from fieldwright.sources.embedded import copy_tables, embedded_database
 from fieldwright.sources.scratch import materialize, scratch_path
 from fieldwright.sources.store import Part, Store
@@ -121,7 +120,7 @@ def sync_into_database(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     inputs = Store(spark, data_dir)
     with embedded_database(spark) as database:
-        copy_tables(inputs, database, [*ERP_TABLES, *BOOKKEEPING_TABLES])
+        copy_tables(inputs, database, ERP_TABLES)
         erp = DatabaseTarget(database)
         sync_into(inputs, erp, PROCESSING_TIME)
 
@@ -161,6 +160,15 @@ def replay_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return recheck_quarantine(target)
 
 
+def sync_released_activities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """After a sync, load the rejected activities that a later fetch mended, and list their fate."""
+    folder = trial_folder(spark)
+    verdicts = recheck_quarantine(run_sync(spark, data_dir, folder, PROCESSING_TIME))
+    released = verdicts.where("status = 'released'").select("guid", "first_reason")
+    ledger = sync_released(spark, data_dir, folder, PROCESSING_TIME).read(LEDGER)
+    return released.join(ledger.select("guid", "kind", "status", "document_id"), "guid")
+
+
 def requisition_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write only the header, extension and fiscal rows of new requisitions, and return them."""
     erp = trial_target(spark, data_dir)

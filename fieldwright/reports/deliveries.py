@@ -9,6 +9,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fieldwright.functions.columns import or_zero
 from fieldwright.functions.text import format_line
 from fieldwright.functions.times import (
     HOUR,
@@ -22,7 +23,7 @@ from fieldwright.operators.keyed import lookup
 from fieldwright.operators.ordered import exact_quantiles, with_preceding
 from fieldwright.sources.erp import NO_COST_CENTER, extended_requisitions, requisitions
 from fieldwright.sources.store import Store
-from fieldwright.tables import DELIVERY_TYPE, DOCUMENTS, SERVICE_EVENTS
+from fieldwright.tables import DELIVERY_TYPE, DOCUMENTS, ITEMS, SERVICE_EVENTS
 
 BACKLOG_DAYS = (date(2019, 3, 1), date(2019, 9, 30))
 
@@ -77,6 +78,37 @@ def open_requisition_backlog(
     )
 
 
+def delivery_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The products of which a requisition's deliveries bring less or more than it asked for.
+
+    Only requisitions that have a delivery are judged.
+    """
+    erp = Store(spark, data_dir)
+    deliveries = lookup(
+        erp.read(DOCUMENTS).where(F.col("document_type_id") == DELIVERY_TYPE),
+        requisitions(erp).selectExpr("document_id AS source_document_id"),
+        ["source_document_id"],
+        "left_semi",
+    )
+    # Both a delivery's items and its requisition's are booked on the requisition.
+    accounts = deliveries.selectExpr(
+        "explode(array(document_id, source_document_id)) AS document_id",
+        "source_document_id AS account",
+    ).distinct()
+    is_request = F.col("document_id") == F.col("account")
+    return (
+        lookup(erp.read(ITEMS).where("description IS NOT NULL"), accounts, ["document_id"], "inner")
+        .groupBy("account", "description")
+        .agg(
+            or_zero(F.sum(F.when(is_request, F.col("qty_requested")))).alias("requested"),
+            or_zero(F.sum(F.when(~is_request, F.col("quantity")))).alias("delivered"),
+        )
+        .where("requested != delivered")
+        .withColumnRenamed("account", "document_id")
+        .withColumn("difference", F.expr("if(delivered < requested, 'short', 'over')"))
+    )
+
+
 def service_event_last_emergency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each service event with its cost centre's latest emergency requisition up to that time."""
     erp = Store(spark, data_dir)

@@ -9,6 +9,7 @@ from fieldwright.functions.text import RUNNING_NUMBER, cast_number, format_line
 from fieldwright.functions.times import (
     MILLISECOND,
     SECOND,
+    ceil_to_tick,
     day_of,
     floor_to_tick,
     format_clock,
@@ -21,10 +22,12 @@ from fieldwright.functions.times import (
 from fieldwright.operators.feed import first_listings, parse_lists
 from fieldwright.operators.keyed import lookup, union_by_name
 from fieldwright.operators.ordered import with_next
-from fieldwright.settings import LOOKBACK
+from fieldwright.operators.windows import merge_sessions
+from fieldwright.settings import LOOKBACK, POLL_PERIOD
 from fieldwright.sources.store import Store
 from fieldwright.tables import DOCUMENTS, FEED, LIST_RESPONSES, PAYLOADS
 
+CANDIDATE_LOOKBACK_MINUTES = (1, 2, 5, 10, 20, 30, 60, 120)
 DELAY_PERCENTILES = (50, 90, 95, 99)
 # A percentile's rank is off by at most the number of values divided by this.
 PERCENTILE_ACCURACY = 2000
@@ -89,6 +92,40 @@ def poll_silences(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repoll_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The time ranges to ask for again, because every response to their windows failed.
+
+    Failed windows of one day that are at most a lookback apart are covered by a single request.
+    """
+    failed = (
+        parse_lists(Store(spark, data_dir).read(LIST_RESPONSES))
+        .groupBy(F.col("window_from").alias("range_from"), F.col("window_to").alias("range_to"))
+        .agg(F.count("entries").alias("answers"))
+        .where("answers = 0")
+        .withColumns({"day": day_of("range_from"), "failed_windows": F.lit(1)})
+    )
+    ranges = merge_sessions(failed, "day", "range_from", "range_to", "failed_windows", LOOKBACK)
+    return ranges.drop("day")
+
+
+def lookback_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For several lookbacks: the activities that no poll would see, and the listings received."""
+    activities = first_listings(Store(spark, data_dir).read(FEED), "created_on", "visible_at")
+    first_poll = ceil_to_tick(F.greatest("created_on", "visible_at"), POLL_PERIOD)
+    reach = F.col("created_on") + F.make_dt_interval(mins="lookback_minutes")
+    polls = whole_units_between(first_poll, floor_to_tick(reach, POLL_PERIOD), POLL_PERIOD) + 1
+    return (
+        activities.dropna()
+        .withColumn("lookback_minutes", F.explode(F.lit(list(CANDIDATE_LOOKBACK_MINUTES))))
+        .groupBy("lookback_minutes")
+        .agg(
+            F.count("*").alias("activities"),
+            F.count_if(polls <= 0).alias("missed"),
+            F.sum(F.greatest(polls, F.lit(0))).alias("listings"),
+        )
+    )
+
+
 def source_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each activity was seen: by either poller, as a payload, and on how many documents."""
     tables = Store(spark, data_dir)

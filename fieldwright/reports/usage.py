@@ -42,7 +42,7 @@ ITEM_HISTORY = Table(
 
 def match_usage_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The document each report refers to, and whether it is current, superseded or an orphan."""
-    return usage.mark_current(_matched_reports(Store(spark, data_dir))).selectExpr(
+    return usage.mark_current(matched_reports(Store(spark, data_dir))).selectExpr(
         "guid",
         "seq",
         "parent_folio",
@@ -56,7 +56,7 @@ def match_usage_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 def unapplied_usage_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reported usage that never reaches the ERP, each line with the first cause that applies."""
     tables = Store(spark, data_dir)
-    reports = _matched_reports(tables)
+    reports = matched_reports(tables)
     lines = explode_lines(usage.mark_current(reports), "guid", "document_id", "status")
     last_lines = (
         explode_lines(reports, "guid")
@@ -87,7 +87,7 @@ def unapplied_usage_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def item_versions(tables: Store) -> DataFrame:
     """Every version of each reported item: 0 as stored, then one per report in arrival order."""
-    reports = _matched_reports(tables).where("document_id IS NOT NULL")
+    reports = matched_reports(tables).where("document_id IS NOT NULL")
     arrivals = reports.select("document_id", "seq", "guid", "polled_at")
     # Each report opens its own version and closes the one before.
     bounds = with_preceding(arrivals, ["document_id"], ["seq"], sums={"earlier": F.lit(1)}).selectExpr(
@@ -113,7 +113,8 @@ def item_versions(tables: Store) -> DataFrame:
     return ITEM_HISTORY.conform(history.withColumns(first_as_stored))
 
 
-def _matched_reports(tables: Store) -> DataFrame:
+def matched_reports(tables: Store) -> DataFrame:
+    """The valid usage reports whose guid is on no document, each with its parent."""
     documents = tables.read(DOCUMENTS)
     listings = drop_registered(first_listings(tables.read(FEED), "polled_at"), documents)
     reports = valid_reports(listings, tables.read(PAYLOADS), tables.read(FORMS))

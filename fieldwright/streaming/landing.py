@@ -14,13 +14,13 @@ from fieldwright.operators.forms import parse_activities
 from fieldwright.operators.keyed import without_key_in
 from fieldwright.plans.fetching import as_fetches, request_details
 from fieldwright.settings import LOOKBACK
-from fieldwright.sources.changes import Change, append_rows
+from fieldwright.sources.changes import Change, Target, append_rows
 from fieldwright.sources.responses import ResponseSource
 from fieldwright.sources.scratch import materialize
 from fieldwright.sources.service import ServiceError
 from fieldwright.sources.store import Store
 from fieldwright.streaming.runner import StreamJob
-from fieldwright.streaming.sync import SyncBatch
+from fieldwright.streaming.sync import sync_batch
 from fieldwright.tables import FEED, LIST_RESPONSES, LOCATIONS, PAYLOADS, Table
 
 # `seq` is the response id followed by this many bits for the place in the list.
@@ -50,25 +50,26 @@ def start_live_sync(
     job: StreamJob,
     source: ResponseSource,
     lookback: timedelta = LOOKBACK,
+    erp: Target | None = None,
     clock: Callable[[], datetime] = datetime.now,
 ) -> StreamingQuery:
-    """Land each batch of polls as `start_landing` does, and sync it in the same commit."""
+    """Land each batch of polls as `start_landing` does, and sync it as `start_sync` does."""
 
-    def sync_batch(batch: DataFrame, target: Store) -> list[Change]:
+    def land_and_sync(batch: DataFrame, target: Store) -> list[Change]:
         now = clock()
         landed = _collect(batch, source, target, now)
-        run = SyncBatch.over(
-            target,
+        synced = sync_batch(
             target,
+            erp,
             now,
             feed=landed[FEED],
             payloads=target.read_or_empty(PAYLOADS).union(landed[PAYLOADS]),
             locations=target.read_or_empty(LOCATIONS).union(landed[LOCATIONS]),
             lookback=lookback,
         )
-        return _appended(landed) + run.changes()
+        return [*_appended(landed), *synced]
 
-    return job.start(lists, sync_batch)
+    return job.start(lists, land_and_sync)
 
 
 def _collect(

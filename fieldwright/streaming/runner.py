@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 from fieldwright.functions.columns import ColumnOrName, as_column
 from fieldwright.functions.times import duration_text
 from fieldwright.session import run_together
+from fieldwright.settings import POLL_PERIOD
 from fieldwright.sources import files
 from fieldwright.sources.changes import Change
 from fieldwright.sources.scratch import materialize, scratch_path, scratch_scope
@@ -35,13 +36,13 @@ _STATE_SETTINGS = {
 class StreamJob:
     """Where a stream finds its other tables, writes its own and keeps its place.
 
-    With a `period` it runs until stopped; without one it stops once it has caught up.
+    It looks for new rows every `period` until stopped, or with None stops once it has caught up.
     """
 
     input_dir: str | None
     target_dir: str
     checkpoint_dir: str
-    period: timedelta | None = None
+    period: timedelta | None = POLL_PERIOD
 
     def open_target(self, spark: SparkSession) -> Store:
         return Store(spark, self.target_dir, base=self.input_dir)
@@ -99,7 +100,7 @@ def replay(
     """
     spark = histories[0].rows.sparkSession
     folder = scratch_path(spark, "replay")
-    job = StreamJob(input_dir, f"{folder}/target", f"{folder}/checkpoint")
+    job = StreamJob(input_dir, f"{folder}/target", f"{folder}/checkpoint", period=None)
     sources = {f"{folder}/source-{n}": history for n, history in enumerate(histories)}
     run_together(spark, [partial(_slice, h, path, batches) for path, h in sources.items()])
     streams = [watch_folder(spark, f"{path}/inbox", h.rows.schema) for path, h in sources.items()]

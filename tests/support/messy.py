@@ -165,7 +165,7 @@ def _payload(rng, number, created):
     slots = {
         0: rng.choice(["2019-09-05", "05/09/2019", "", "Ñ", "😀", "￮"]),
         2: rng.choice(["Andén", " ANDÉN", "Taller", ""]),
-        3: str(folio) if slot == 6 else rng.choice(TECHNICIANS),
+        3: rng.choice([""] * 9 + ["F0", " "]) + str(folio) if slot == 6 else rng.choice(TECHNICIANS),
         4: rng.choice(["Emergencia"] * 3 + ["emergencia", "Emergencia ", "Rutina"]),
         5: rng.choice(["P1", "P2", "P4", "p1", 17]),
         8: _maybe(rng, rng.choice(["", "línea\nnueva", "x" * 5000]), 0.97),

@@ -81,7 +81,7 @@ def test_a_schedule_with_holes_is_refused():
 
 @pytest.mark.parametrize("broken", [at(7), "req"])
 def test_polling_never_advances_past_a_failed_call(spark, service, tmp_path, target_dir, broken):
-    job = StreamJob(None, target_dir, str(tmp_path / "checkpoint"))
+    job = StreamJob(None, target_dir, f"{tmp_path}/checkpoint", period=None)
 
     def poll_until(minute):
         lists = poll_lists(spark, service, PollSchedule(at(0), at(minute), connections=2))
@@ -107,7 +107,8 @@ def test_live_sync_holds_a_report_until_its_requisition_is_polled(spark, service
     world = World()
     for table in (FEED, PAYLOADS, LOCATIONS, LIST_RESPONSES):
         del world.rows[table]
-    job = StreamJob(world.save(tmp_path / "in"), f"{tmp_path}/target", f"{tmp_path}/checkpoint")
+    input_dir = world.save(tmp_path / "in")
+    job = StreamJob(input_dir, f"{tmp_path}/target", f"{tmp_path}/checkpoint", period=None)
     for minute, statuses in [(5, ["pending"]), (8, ["applied", "applied"])]:
         lists = poll_lists(spark, service, PollSchedule(at(0), at(minute), connections=2))
         start_live_sync(lists, job, LiveResponses(service, connections=2)).awaitTermination()

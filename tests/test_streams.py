@@ -25,7 +25,8 @@ class Feeder:
 
     def __init__(self, spark, world, folder, start):
         self.spark, self.start, self.inbox = spark, start, f"{folder}/inbox"
-        self.job = StreamJob(world.save(folder / "in"), f"{folder}/target", f"{folder}/checkpoint")
+        input_dir = world.save(folder / "in")
+        self.job = StreamJob(input_dir, f"{folder}/target", f"{folder}/checkpoint", period=None)
         self.unsent = list(world.rows[FEED])
 
     def send(self, count):
