@@ -11,6 +11,8 @@ from datetime import datetime, timedelta
 from pyspark.sql import SparkSession
 
 from fieldwright.catalog import all_queries
+from fieldwright.functions.times import day_of
+from fieldwright.plans import repairs
 from fieldwright.plans.increments import load_range
 from fieldwright.plans.quarantine import recheck_quarantine, sync_released
 from fieldwright.plans.staging import clear_staging, stage_into
@@ -25,8 +27,9 @@ from fieldwright.reports.deliveries import write_event_report
 from fieldwright.session import build_session
 from fieldwright.settings import LOOKBACK, POLL_PERIOD, REQUISITION, USAGE, Form
 from fieldwright.sources import files
+from fieldwright.sources.archive import archive_payloads
 from fieldwright.sources.changes import Target
-from fieldwright.sources.database import Database
+from fieldwright.sources.database import Database, extract_by_month
 from fieldwright.sources.database_target import DatabaseTarget
 from fieldwright.sources.polling import PollSchedule, poll_lists
 from fieldwright.sources.responses import LiveResponses
@@ -41,6 +44,13 @@ from fieldwright.tables import FEED, LIST_RESPONSES, PAYLOADS, SERVICE_EVENTS
 
 Arguments = argparse.Namespace
 
+REPAIRS = {
+    "surplus-documents": repairs.remove_surplus_requisitions,
+    "missing-items": repairs.insert_missing_items,
+    "missing-costs": repairs.reprice_items,
+    "twin-products": repairs.merge_products,
+}
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     arguments = build_parser().parse_args(argv)
@@ -76,6 +86,14 @@ def build_parser() -> argparse.ArgumentParser:
     onboard.add_argument("--items-slot", required=True, type=int)
     onboard.add_argument("--has-pay-type", action="store_true")
 
+    add(_repair, "input", "target").add_argument("problem", choices=REPAIRS)
+    add(_archive, "input", "output", times=["start", "end"])
+
+    extract = add(_extract, "connection", "output")
+    for option in ("--table", "--split-on", "--time-column"):
+        extract.add_argument(option, required=True)
+    extract.add_argument("--equal-to", type=json.loads, default={}, help="JSON object of values")
+
     stage = add(_stage, "input", "target", times=["start", "end"])
     stage.add_argument("--clear", action="store_true", help="empty the table first")
 
@@ -135,6 +153,25 @@ def _onboard(spark: SparkSession, args: Arguments) -> None:
     _show_ledger(onboard_form(spark, args.input, args.target, form, args.now))
 
 
+def _repair(spark: SparkSession, args: Arguments) -> None:
+    """Mend one kind of problem in the ERP tables, and show what was changed."""
+    with scratch_scope(spark):
+        REPAIRS[args.problem](Store(spark, args.target, base=args.input)).show()
+
+
+def _archive(spark: SparkSession, args: Arguments) -> None:
+    """Archive the payloads of the days from the start to the end, replacing those days."""
+    days = day_of("fetched_at").between(args.start.date(), args.end.date())
+    archive_payloads(Store(spark, args.input).read(PAYLOADS).where(days), args.output)
+
+
+def _extract(spark: SparkSession, args: Arguments) -> None:
+    """Copy the matching rows of a database table into one folder per month."""
+    source = _database(spark, args).database
+    columns = (args.split_on, args.time_column)
+    extract_by_month(source, args.table, args.equal_to, args.output, *columns)
+
+
 def _stage(spark: SparkSession, args: Arguments) -> None:
     """Flatten the activities created from the start to the end into the staging table."""
     inputs = Store(spark, args.target, base=args.input)

@@ -17,6 +17,7 @@ from fieldwright.sources.erp import extended_requisitions
 from fieldwright.sources.scratch import materialize
 from fieldwright.sources.store import Store
 
+WORD = r"[\p{L}\p{M}\p{N}]+"
 # Words are hashed into this many features, which fixes the model's size whatever the vocabulary.
 WORD_FEATURES = 1 << 15
 
@@ -35,7 +36,7 @@ def classify_emergencies(
         "document_id",
         "created_on",
         F.when(flag.isin(0, 1), flag).alias("label"),
-        F.array_distinct(F.regexp_extract_all(text, F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)).alias("words"),
+        F.array_distinct(F.regexp_extract_all(text, F.lit(WORD), 0)).alias("words"),
     )
     is_training = F.col("label").isNotNull() & (F.col("created_on") < wall_clock(training_end))
     # Stock phrases repeat, so equal examples are merged into one with a weight.

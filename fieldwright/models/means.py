@@ -48,7 +48,8 @@ def shrunken_means(rows: DataFrame, label: Column, levels: Sequence[Level], name
     )
     for group, level in zip(groups, levels):
         by_group = examples.where("_label IS NOT NULL").groupBy(group).agg(*totals)
-        moved = (others_sum + level.prior_weight * F.col(name)) / (others_count + level.prior_weight)
+        prior = level.prior_weight
+        moved = (others_sum + prior * F.col(name)) / (others_count + prior)
         predicted = lookup(predicted.drop("_sum", "_count"), by_group, [group]).withColumn(
             name, F.when(F.col("_count").isNull(), F.col(name)).otherwise(moved)
         )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,36 +33,11 @@ def segment_cost_centers(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     shares = materialize(_type_shares(Store(spark, data_dir)))
     members = materialize(_cluster(shares))
-    placed = lookup(shares.drop("lines"), members, ["cost_center"])
-
-    sizes = members.groupBy("segment").agg(F.count("*").alias("members"))
-    means = (
-        placed.groupBy("segment", "product_type_id")
-        .agg(F.sum("share").alias("total"))
-        .join(sizes, "segment")
-        .selectExpr("segment", "product_type_id", "total / members AS mean")
-    )
-    norms = means.groupBy("segment").agg(F.sum(F.pow("mean", 2)).alias("mean_norm"), F.count("*").alias("types"))
-    # A profile lists only its own types. The segment's other types each add their squared mean.
-    return (
-        lookup(placed, means, ["segment", "product_type_id"])
-        .groupBy("cost_center", "lines", "segment")
-        .agg(
-            F.sum(F.pow(F.col("share") - F.col("mean"), 2)).alias("own"),
-            F.sum(F.pow("mean", 2)).alias("covered"),
-            F.count("*").alias("own_types"),
-        )
-        .join(norms, "segment")
-        .selectExpr(
-            "cost_center",
-            "lines",
-            "segment",
-            "sqrt(own + if(own_types = types, 0, greatest(mean_norm - covered, 0))) AS distance",
-        )
-    )
+    return _distances(lookup(shares, members, ["cost_center"]), members)
 
 
 def _type_shares(erp: Store) -> DataFrame:
+    """The profiles, as one row per cost centre and product type that it requests."""
     types = erp.read(PRODUCTS).selectExpr("product_id AS catalog_product_id", "product_type_id")
     counts = (
         lookup(requisition_items(erp, "cost_center"), types, ["catalog_product_id"], "inner")
@@ -71,27 +46,54 @@ def _type_shares(erp: Store) -> DataFrame:
         .count()
     )
     totals = counts.groupBy("cost_center").agg(F.sum("count").alias("lines"))
-    return lookup(counts, totals.where(F.col("lines") >= MIN_LINES), ["cost_center"], "inner").selectExpr(
-        "cost_center", "lines", "product_type_id", "count / lines AS share"
-    )
+    profiled = lookup(counts, totals.where(F.col("lines") >= MIN_LINES), ["cost_center"], "inner")
+    return profiled.selectExpr("cost_center", "lines", "product_type_id", "count / lines AS share")
 
 
 def _cluster(shares: DataFrame) -> DataFrame:
-    """Each cost centre with its `lines` and `segment`."""
+    """Each cost centre with its `segment`."""
     types = assign_ids(shares.select("product_type_id").distinct(), ["product_type_id"], "number")
     dimensions = min(types.count(), MAX_DIMENSIONS)
     if not dimensions:
-        return shares.select("cost_center", "lines", F.lit(0).alias("segment"))
-    dense = F.expr(f"transform(sequence(0, {dimensions - 1}), d -> coalesce(by_dimension[d], 0))")
+        return shares.select("cost_center", F.lit(0).alias("segment"))
+    dense = f"transform(sequence(0, {dimensions - 1}), d -> coalesce(by_dimension[d], 0))"
     profiles = materialize(
         lookup(shares, types, ["product_type_id"])
-        .groupBy("cost_center", "lines", (F.col("number") % dimensions).alias("dimension"))
+        .groupBy("cost_center", (F.col("number") % dimensions).alias("dimension"))
         .agg(F.sum("share").alias("share"))
-        .groupBy("cost_center", "lines")
-        .agg(F.map_from_entries(F.collect_list(F.struct("dimension", "share"))).alias("by_dimension"))
-        .select("cost_center", "lines", dense.alias("profile"))
+        .groupBy("cost_center")
+        .agg(F.expr("map_from_entries(collect_list(struct(dimension, share))) AS by_dimension"))
+        .selectExpr("cost_center", f"{dense} AS profile")
     ).withColumn("features", array_to_vector("profile"))
-    starts = [KMeans(k=SEGMENTS, seed=seed, maxIter=100, predictionCol="segment") for seed in range(STARTS)]
-    models = run_together(shares.sparkSession, [partial(start.fit, profiles) for start in starts])
+
+    def fit(seed: int) -> KMeansModel:
+        return KMeans(k=SEGMENTS, seed=seed, maxIter=100, predictionCol="segment").fit(profiles)
+
+    models = run_together(shares.sparkSession, [partial(fit, seed) for seed in range(STARTS)])
     best = min(models, key=lambda model: model.summary.trainingCost)
-    return best.transform(profiles).select("cost_center", "lines", "segment")
+    return best.transform(profiles).select("cost_center", "segment")
+
+
+def _distances(shares: DataFrame, members: DataFrame) -> DataFrame:
+    """A profile lists only its own types; each other type adds the square of the segment's mean.
+
+    The two broadcast tables have one row per segment.
+    """
+    sizes = members.groupBy("segment").agg(F.count("*").alias("members"))
+    means = materialize(
+        shares.groupBy("segment", "product_type_id")
+        .agg(F.sum("share").alias("total"))
+        .join(F.broadcast(sizes), "segment")
+        .selectExpr("segment", "product_type_id", "total / members AS mean")
+    )
+    # Summed as decimals, the squares cancel exactly when a profile has all its segment's types.
+    squared_means = F.sum(F.pow("mean", 2).cast("decimal(28,20)"))
+    norms = means.groupBy("segment").agg(squared_means.alias("all_types"))
+    return (
+        lookup(shares, means, ["segment", "product_type_id"])
+        .groupBy("cost_center", "lines", "segment")
+        .agg(F.expr("sum(pow(share - mean, 2)) AS own"), squared_means.alias("own_types"))
+        .join(F.broadcast(norms), "segment")
+        .withColumn("distance", F.expr("sqrt(own + (all_types - own_types))"))
+        .select("cost_center", "lines", "segment", "distance")
+    )

@@ -66,5 +66,7 @@ def _pairs_by_block(members: DataFrame) -> DataFrame:
     left = members.selectExpr(
         "basket", "item AS item_a", f"explode(sequence(0, {blocks} - 1)) AS block"
     )
-    right = members.selectExpr("basket", "item AS item_b", f"pmod(xxhash64(item), {blocks}) AS block")
+    right = members.selectExpr(
+        "basket", "item AS item_b", f"pmod(xxhash64(item), {blocks}) AS block"
+    )
     return left.join(right, ["basket", "block"]).where("item_a < item_b")

@@ -105,7 +105,8 @@ def route_forms(activities: DataFrame, forms: DataFrame) -> DataFrame:
 
 def lookup_cost_center(activities: DataFrame, locations: DataFrame) -> DataFrame:
     """Add the cost centre of each activity's site, null if the site is unknown or unreadable."""
-    centers = locations.select("location_guid", location_cost_center("payload").alias("cost_center"))
+    cost_center = location_cost_center("payload").alias("cost_center")
+    centers = locations.select("location_guid", cost_center)
     return lookup(activities, centers, ["location_guid"])
 
 

@@ -50,7 +50,7 @@ def having_key_in(rows: DataFrame, keys: DataFrame) -> DataFrame:
 
 
 def without_key_in(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """Of rows with distinct keys, those whose values in the columns of `keys` do not occur there."""
+    """Of rows with distinct keys, those whose key does not occur in `keys`."""
     return rows.join(keys.distinct(), keys.columns, "left_anti")
 
 

@@ -50,9 +50,9 @@ class KeyFilter:
 
     def _place(self, columns: Sequence[str]) -> tuple[str, str]:
         """SQL for the 64-bit word that a key falls into, and for the three bits it sets there."""
-        typed = (f"CAST(`{c}` AS {sql_type})" for c, (_, sql_type) in zip(columns, self._keys.dtypes))
+        typed = (f"CAST(`{c}` AS {kind})" for c, (_, kind) in zip(columns, self._keys.dtypes))
         digest = f"xxhash64({', '.join(typed)})"
-        bits = (f"shiftleft(1L, int(shiftright({digest}, {offset}) & 63))" for offset in (40, 46, 52))
+        bits = (f"shiftleft(1L, int(shiftright({digest}, {skip}) & 63))" for skip in (40, 46, 52))
         return f"pmod({digest}, {FILTER_WORDS})", f"({' | '.join(bits)})"
 
 

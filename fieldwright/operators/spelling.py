@@ -74,7 +74,8 @@ def _two_gap_patterns(names: DataFrame, growths: list[tuple[int, int]]) -> DataF
         return f"CAST(size * ({segment}) div {_SEGMENTS} AS INT)"
 
     before = f"left(name, {start('gap_a')})"
-    between = f"substr(name, {start('gap_a + 1')} + shift + 1, {start('gap_b')} - {start('gap_a + 1')})"
+    resume = start("gap_a + 1")
+    between = f"substr(name, {resume} + shift + 1, {start('gap_b')} - {resume})"
     after = f"right(name, size - {start('gap_b + 1')})"
     return (
         names.selectExpr("*", f"inline(array({variants})) AS (gap_a, gap_b, shift, growth)")

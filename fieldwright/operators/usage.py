@@ -94,4 +94,5 @@ def parent_in_time(lookback: timedelta) -> Column:
 
 def wait_status(clock: datetime, lookback: timedelta) -> Column:
     """The status of a report without a parent: pending within the lookback, then expired."""
-    return F.when(F.col("arrived_at") < wall_clock(clock - lookback), "expired").otherwise("pending")
+    gave_up = F.col("arrived_at") < wall_clock(clock - lookback)
+    return F.when(gave_up, "expired").otherwise("pending")

@@ -43,7 +43,9 @@ def reload_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = trial_folder(spark)
     clear_staging(stage_window(spark, data_dir, folder, *REPORTING_WEEK))
     staged = stage_window(spark, data_dir, folder, *RELOAD_WINDOW).read(STAGING)
-    return staged.select("guid", "fecha", "hora", "area", "technician", "maintenance_type", "priority")
+    return staged.select(
+        "guid", "fecha", "hora", "area", "technician", "maintenance_type", "priority"
+    )
 
 
 def export_sorted_staging(spark: SparkSession, data_dir: str) -> DataFrame:

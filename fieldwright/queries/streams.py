@@ -85,7 +85,8 @@ def stream_late_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     listings = _feed(spark, data_dir, "polled_at")
     target = replay(stamps.start_delivery_stamps, data_dir, listings, documents)
     parents = target.read(stamps.STAMPING_REPORTS).select("source_document_id")
-    return having_key_in(target.read(stamps.CHILD_STAMPS), parents).drop("created_on", "activity_guid")
+    children = having_key_in(target.read(stamps.CHILD_STAMPS), parents)
+    return children.drop("created_on", "activity_guid")
 
 
 def stream_current_usage(spark: SparkSession, data_dir: str) -> DataFrame:

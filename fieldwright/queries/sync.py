@@ -83,7 +83,7 @@ class _StoppingStore(Store):
 
 
 def sync_restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A recovery drill: stop a sync between table writes, run it again, and count what is stored."""
+    """A recovery drill: stop a sync between table writes, rerun it, and count what is stored."""
     folder = trial_folder(spark)
     with suppress(_Stopped):
         doomed = _StoppingStore(spark, folder, base=data_dir)
@@ -145,7 +145,8 @@ def onboard_form_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = trial_folder(spark)
     first_load = run_sync(spark, data_dir, folder, PROCESSING_TIME, kinds=[REQUISITION])
     erp = onboard_form(spark, data_dir, folder, TRIAL_FORM, PROCESSING_TIME)
-    return _added_lines(erp, first_load.version).select(*ITEMS.key, "activity_guid", "folio", *_LINE)
+    lines = _added_lines(erp, after_version=first_load.version)
+    return lines.select(*ITEMS.key, "activity_guid", "folio", *_LINE)
 
 
 def validate_activities(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -227,7 +228,10 @@ def synced_items(erp: Store) -> DataFrame:
     """All items with their folio, and whether the sync added them."""
     folios = erp.read(DOCUMENTS).select("document_id", "folio")
     return lookup(_traced_items(erp), folios, ["document_id"]).select(
-        *ITEMS.key, "folio", "description", "catalog_product_id", "cost_price", *_QUANTITIES, "is_new"
+        *ITEMS.key,
+        *("folio", "description", "catalog_product_id", "cost_price"),
+        *_QUANTITIES,
+        "is_new",
     )
 
 

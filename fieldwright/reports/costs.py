@@ -124,7 +124,7 @@ def technician_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     placed = assign_ids(scores, [F.desc("requested_cost"), "contact_id"], "place")
     ranks = placed.groupBy("requested_cost").agg(F.min("place").alias("cost_rank"))
-    names = erp.read(CONTACTS).groupBy("contact_id").agg(F.min("contact_name").alias("contact_name"))
+    names = erp.read(CONTACTS).distinct()
     return (
         lookup(placed, ranks, ["requested_cost"])
         .join(names, "contact_id", "left")

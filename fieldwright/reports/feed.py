@@ -37,9 +37,10 @@ def poll_request_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The poll log: the range each poll asked for, and how many of its entries were new."""
     feed = Store(spark, data_dir).read(FEED)
     start, end = window_bounds("polled_at", LOOKBACK)
+    is_outside = ~floor_to_tick("created_on", SECOND).between(start, end)
     polls = feed.groupBy("polled_at").agg(
         F.count("*").alias("entries"),
-        F.count_if(~floor_to_tick("created_on", SECOND).between(start, end)).alias("outside_window"),
+        F.count_if(is_outside).alias("outside_window"),
     )
     news = first_listings(feed, "polled_at").groupBy("polled_at").count()
     return polls.join(news, "polled_at", "left").select(

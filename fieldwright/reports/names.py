@@ -22,10 +22,11 @@ def loose_name_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The technician and product lookups that change if case and trailing spaces are ignored."""
     tables = Store(spark, data_dir)
     technician = slot_text("answers", REQUISITION_SLOTS["technician"])
+    names = F.array_prepend(F.coalesce("lines.product_name", F.array()), technician)
     mentions = (
         route_forms(first_activities(tables.read(PAYLOADS)), tables.read(FORMS))
         .where(F.col("kind") == REQUISITION)
-        .select(F.posexplode(F.array_prepend(F.coalesce("lines.product_name", F.array()), technician)))
+        .select(F.posexplode(names))
         .selectExpr("if(pos = 0, 'contact', 'product') AS lookup", "col AS name")
         .groupBy("lookup", "name")
         .agg(F.count("*").alias("mentions"))
@@ -38,8 +39,9 @@ def loose_name_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     loose = known.groupBy("lookup", collated_name("name").alias("collated")).agg(
         F.min("id").alias("loose_id")
     )
+    matched = mentions.join(exact, ["lookup", "name"], "left")
     return (
-        lookup(mentions.join(exact, ["lookup", "name"], "left"), loose, ["lookup", "collated"], "inner")
+        lookup(matched, loose, ["lookup", "collated"], "inner")
         .where("NOT (loose_id <=> exact_id)")
         .drop("collated")
     )
@@ -75,7 +77,7 @@ def suggest_catalog_matches(spark: SparkSession, data_dir: str) -> DataFrame:
         .join(products.select("product_name").distinct(), "product_name", "left_anti")
         .withColumn("name", folded_name("product_name"))
     )
-    catalog = products.select(F.col("product_id").alias("id"), folded_name("product_name").alias("name"))
+    catalog = products.select("product_id", folded_name("product_name")).toDF("id", "name")
     return lookup(unknown, nearest_names(unknown, catalog), ["name"]).selectExpr(
         "product_name AS typed_name", "mentions", "id AS product_id", "distance"
     )

@@ -12,7 +12,8 @@ WITH versions AS (
     FROM (SELECT *, unnest(range(greatest(len(olds), len(news)))) AS slot FROM versions)
 )
 SELECT guid, slot::INTEGER AS slot, old_fetch_id, new_fetch_id,
-    CASE WHEN old_value IS NULL THEN 'added' WHEN new_value IS NULL THEN 'removed' ELSE 'changed' END
+    CASE WHEN old_value IS NULL THEN 'added'
+        WHEN new_value IS NULL THEN 'removed' ELSE 'changed' END
         AS change,
     if(was_list, NULL, old_value) AS old_text, if(is_list, NULL, new_value) AS new_text
 FROM pairs

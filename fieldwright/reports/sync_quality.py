@@ -56,7 +56,8 @@ def header_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     expected = (
         lookup_contact(forms, tables.read(CONTACTS))
-        .withColumns({"folio": F.col("consecutive"), "is_emergency": flag_emergency("service_type")})
+        .withColumnRenamed("consecutive", "folio")
+        .withColumn("is_emergency", flag_emergency("service_type"))
         .select("guid", F.struct(*_HEADER_FIELDS).alias("form"))
     )
     pairs = ", ".join(f"'{name}', string({name}), string(form.{name})" for name in _HEADER_FIELDS)
@@ -78,13 +79,15 @@ def suggest_report_parents(spark: SparkSession, data_dir: str) -> DataFrame:
     counts how many of the report's `products` that requisition asked for.
     """
     tables = Store(spark, data_dir)
-    numbered = requisitions(tables).select(folio_number("folio").alias("number"), "document_id", "folio")
+    folios = requisitions(tables).select("document_id", "folio")
+    numbered = folios.withColumn("number", folio_number("folio"))
+    candidates = first_per_key(numbered, ["number"], "document_id")
     orphans = (
         matched_reports(tables)
         .where("document_id IS NULL")
         .select("guid", "parent_folio", "lines", folio_number("parent_folio").alias("number"))
     )
-    suggested = lookup(orphans, first_per_key(numbered, ["number"], "document_id"), ["number"], "inner")
+    suggested = lookup(orphans, candidates, ["number"], "inner")
     requested = tables.read(ITEMS).selectExpr("document_id", "description AS product_name")
     evidence = (
         having_key_in(explode_lines(suggested, "guid", "document_id"), requested)

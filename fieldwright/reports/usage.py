@@ -89,8 +89,9 @@ def item_versions(tables: Store) -> DataFrame:
     """Every version of each reported item: 0 as stored, then one per report in arrival order."""
     reports = matched_reports(tables).where("document_id IS NOT NULL")
     arrivals = reports.select("document_id", "seq", "guid", "polled_at")
+    numbered = with_preceding(arrivals, ["document_id"], ["seq"], sums={"earlier": F.lit(1)})
     # Each report opens its own version and closes the one before.
-    bounds = with_preceding(arrivals, ["document_id"], ["seq"], sums={"earlier": F.lit(1)}).selectExpr(
+    bounds = numbered.selectExpr(
         "document_id",
         """stack(2, earlier + 1, guid, polled_at, NULL, earlier, NULL, NULL, polled_at)
            AS (version, report_guid, valid_from, valid_to)""",
@@ -101,7 +102,7 @@ def item_versions(tables: Store) -> DataFrame:
     items = tables.read(ITEMS).selectExpr(
         "document_id", "line_number", "description", "struct(quantity, qty_used) AS stored"
     )
-    quantities = usage.reported_quantities(reports.withColumnRenamed("guid", "report_guid"), "report_guid")
+    quantities = usage.reported_quantities(reports, "guid").withColumnRenamed("guid", "report_guid")
     history = usage.apply_used_quantities(
         lookup(items, versions, ["document_id"], "inner"),
         usage.keep_catalog_lines(quantities, tables.read(PRODUCTS)),

@@ -45,4 +45,5 @@ def read_archive(spark: SparkSession, folder: str) -> DataFrame:
     if not paths:
         return ARCHIVE.empty(spark)
     reader = spark.read.schema(f"{ARCHIVE.ddl}, landing int")
-    return reader.options(basePath=folder, mode="FAILFAST", **_JSON_OPTIONS).json(paths).drop("landing")
+    rows = reader.options(basePath=folder, mode="FAILFAST", **_JSON_OPTIONS).json(paths)
+    return rows.drop("landing")

@@ -27,4 +27,5 @@ def requisition_items(erp: Store, *columns: str) -> DataFrame:
     """The items of all requisitions, with the given header or extension columns."""
     extended = any(column in DOCUMENT_EXT.columns for column in columns)
     headers = extended_requisitions(erp) if extended else requisitions(erp)
-    return lookup(erp.read(ITEMS), headers.select("document_id", *columns), ["document_id"], "inner")
+    wanted = headers.select("document_id", *columns)
+    return lookup(erp.read(ITEMS), wanted, ["document_id"], "inner")

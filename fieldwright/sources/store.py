@@ -133,7 +133,8 @@ class Store:
         if table not in self._inputs:
             path = f"{self.folder}/{table.name}.parquet"
             present = files.exists(self.spark, path)
-            self._inputs[table] = self.spark.read.schema(table.ddl).parquet(path) if present else None
+            reader = self.spark.read.schema(table.ddl)
+            self._inputs[table] = reader.parquet(path) if present else None
         return self._inputs[table]
 
     def _rows_below(self, table: Table, parts: list[Part], all_versions: bool) -> DataFrame | None:
@@ -176,7 +177,8 @@ class Store:
             return table.empty(self.spark).selectExpr("*", "0L AS part")
         reader = self.spark.read.schema(f"{table.ddl}, part bigint, attempt string")
         paths = [f"{self.folder}/{part.path}" for part in parts]
-        return reader.option("basePath", f"{self.folder}/{table.name}").parquet(*paths).drop("attempt")
+        rows = reader.option("basePath", f"{self.folder}/{table.name}").parquet(*paths)
+        return rows.drop("attempt")
 
     def _merge_recent(self, table: Table, parts: list[Part], numbers: Iterator[int]) -> list[Part]:
         """Rewrite the end of a long list of parts as at most two.
@@ -202,7 +204,7 @@ class Store:
         elif hiding := [part for part in recent if part.hides_older_rows]:
             keys = self._scan(table, hiding).select(*table.key).distinct()
             changes.insert(0, delete_rows(table, keys))
-        merged = [replace(self.write_part(change, next(numbers)), merged=True) for change in changes]
+        merged = [replace(self.write_part(c, next(numbers)), merged=True) for c in changes]
         return parts[: -len(recent)] + merged
 
     def _latest_version(self) -> int:

@@ -143,7 +143,10 @@ def start_fetch_matching(
             lookup(fetches, listings, ["guid"], "inner")
             .where(F.col("fetched_at").between(listed_at, listed_at + interval(lookback)))
             .groupBy("guid")
-            .agg(F.count("*").alias("count"), F.min(F.struct("fetched_at", "fetch_id")).alias("first"))
+            .agg(
+                F.count("*").alias("count"),
+                F.min(F.struct("fetched_at", "fetch_id")).alias("first"),
+            )
         )
         matches = listings.join(timely, "guid", "left").withColumns(
             {
@@ -161,7 +164,9 @@ def start_fetch_matching(
     return job.start(events, match_batch)
 
 
-def start_site_visits(feed: DataFrame, job: StreamJob, gap: timedelta = VISIT_GAP) -> StreamingQuery:
+def start_site_visits(
+    feed: DataFrame, job: StreamJob, gap: timedelta = VISIT_GAP
+) -> StreamingQuery:
     """Group each site's activities into visits, which a pause of more than `gap` separates.
 
     A late activity extends or joins the stored visits next to it; the others stay untouched.
@@ -169,7 +174,10 @@ def start_site_visits(feed: DataFrame, job: StreamJob, gap: timedelta = VISIT_GA
 
     def merge_batch(batch: DataFrame, target: Store) -> list[Change]:
         arrivals = batch.dropna(subset=["location_guid", "created_on"]).selectExpr(
-            "location_guid", "created_on AS visit_start", "created_on AS visit_end", "1L AS activities"
+            "location_guid",
+            "created_on AS visit_start",
+            "created_on AS visit_end",
+            "1L AS activities",
         )
         reach = arrivals.groupBy("location_guid").agg(
             (F.min("visit_start") - interval(gap)).alias("reach_start"),

@@ -20,6 +20,7 @@ NAMES = [
 ]
 GOOD_QUANTITIES = ["1", "2", "0", "-1", "+3", " 0.75 ", "007", "99999999999999.9999"]
 BAD_QUANTITIES = ["1,5", "1/2", "NaN", "", "1e3", "1.", ".5", "0.00001", "1\n", "٣", "9" * 15, None]
+FOLIO_PREFIXES = [""] * 9 + ["F0", " "]
 TECHNICIANS = ["Ana", "Ana", "ANA ", "Beto", "Íñigo", "Nadie"]
 SITES = ["site"] * 12 + ["north", "south", "blank"] * 3 + ["cut", "bare", "nowhere", "", None]
 COST_CENTERS = ["CC-1"] * 4 + ["CC-2", "cc-2", "", "*", "(none)", None]
@@ -38,7 +39,8 @@ def messy_world(seed):
     _add_catalogs(world, rng)
     _add_documents(world, rng)
     # Many documents carry this guid, so it is a sound form that was loaded again and again.
-    world.submit("g7", requisition(line("Tubo"), line("Nuevo"), line("Otro", unit="m"), line("Nuevo")))
+    lines = [line("Tubo"), line("Nuevo"), line("Otro", unit="m"), line("Nuevo")]
+    world.submit("g7", requisition(*lines))
     _add_activities(world, rng)
     for rows in world.rows.values():
         rng.shuffle(rows)
@@ -64,7 +66,8 @@ def _add_catalogs(world, rng):
     for name in rng.sample(NAMES, 16) + ["TUBO", "Cable fino ", "Cable  fino", None, None]:
         world.add_product(name, _amount(rng))
         world.rows[tables.PRODUCTS][-1]["product_type_id"] = _maybe(rng, rng.randint(1, 4))
-    for contact_id, name in [(5, "Ana"), (5, "Ana"), (3, "ANA "), (9, "Ana"), (7, "íñigo"), (8, None)]:
+    contacts = [(5, "Ana"), (5, "Ana"), (3, "ANA "), (9, "Ana"), (7, "íñigo"), (8, None)]
+    for contact_id, name in contacts:
         world.add(tables.CONTACTS, contact_id=contact_id, contact_name=name)
     for event_id in range(60):
         delivery = rng.choice([_moment(rng), _moment(rng), datetime(2019, 9, 3, 16, 35, 31), None])
@@ -124,7 +127,8 @@ def _add_activities(world, rng):
         minute += 5000 if number in (200, 230) else rng.choice([0, 0, 0.5, 5, 5, 10, 10, -10])
         guid = f"g{number}"
         created = at(minute - rng.choice([0, 0.5, 5, 10, 10.5, 30, -1]))
-        for listed in [guid] * rng.randint(0, 5) + [rng.choice([None, f"g{rng.randint(0, number)}"])]:
+        repeats = [guid] * rng.randint(0, 5)
+        for listed in [*repeats, rng.choice([None, f"g{rng.randint(0, number)}"])]:
             world.add_listing(
                 listed,
                 minute,
@@ -133,7 +137,8 @@ def _add_activities(world, rng):
                 created_on=_maybe(rng, created + timedelta(microseconds=rng.choice([0, 0, 1500]))),
                 visible_at=_maybe(rng, at(minute) - timedelta(milliseconds=rng.choice([0, 1, -1]))),
             )
-        for fetched in [guid] * (rng.random() < 0.97) + [f"g{rng.randint(0, number)}"] * (number % 2):
+        first_fetch = [guid] if rng.random() < 0.97 else []
+        for fetched in first_fetch + [f"g{rng.randint(0, number)}"] * (number % 2):
             delay = rng.choice([0, 0, 0.25, 10, 10.01, -1, 1440])
             world.add_fetch(fetched, _payload(rng, number, created), minute + delay)
         _add_list_response(world, rng, guid, created)
@@ -165,7 +170,7 @@ def _payload(rng, number, created):
     slots = {
         0: rng.choice(["2019-09-05", "05/09/2019", "", "Ñ", "😀", "￮"]),
         2: rng.choice(["Andén", " ANDÉN", "Taller", ""]),
-        3: rng.choice([""] * 9 + ["F0", " "]) + str(folio) if slot == 6 else rng.choice(TECHNICIANS),
+        3: f"{rng.choice(FOLIO_PREFIXES)}{folio}" if slot == 6 else rng.choice(TECHNICIANS),
         4: rng.choice(["Emergencia"] * 3 + ["emergencia", "Emergencia ", "Rutina"]),
         5: rng.choice(["P1", "P2", "P4", "p1", 17]),
         8: _maybe(rng, rng.choice(["", "línea\nnueva", "x" * 5000]), 0.97),

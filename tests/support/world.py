@@ -117,7 +117,8 @@ class World:
         header = {"document_type_id": 40, "created_on": START, "folio": folio} | values
         for number, (name, quantity) in enumerate(items, start=1):
             amounts = dict.fromkeys(["quantity", "qty_requested"], Decimal(quantity))
-            self.add(ITEMS, document_id=document_id, line_number=number, description=name, **amounts)
+            key = {"document_id": document_id, "line_number": number}
+            self.add(ITEMS, **key, description=name, **amounts)
         return self.add(DOCUMENTS, document_id=document_id, **header)
 
     def add_listing(self, guid, minute=0, folio=None, **values):

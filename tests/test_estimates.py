@@ -54,7 +54,8 @@ def test_delay_percentiles(spark, folder):
     for row in rows:
         delays = sorted(scopes[row.scope])
         assert (row.activities, row.over_lookback) == (len(delays), sum(d > 600 for d in delays))
-        ranks = range(bisect_left(delays, row.delay_seconds), bisect_right(delays, row.delay_seconds))
+        delay = row.delay_seconds
+        ranks = range(bisect_left(delays, delay), bisect_right(delays, delay))
         wanted = row.percentile / 100 * len(delays)
         assert min(abs(rank + 1 - wanted) for rank in ranks) <= 0.005 * len(delays) + 1
 

@@ -63,7 +63,8 @@ def test_emergency_word_is_matched_exactly(check):
 
 
 def test_only_plain_decimals_are_numbers(check):
-    numbers = {"2": 2, " -1 ": -1, "+0.75": Decimal("0.75"), "0" * 50 + "7": 7, "9" * 14: 10**14 - 1}
+    numbers = {"2": 2, " -1 ": -1, "+0.75": Decimal("0.75")}
+    numbers |= {"0" * 50 + "7": 7, "9" * 14: 10**14 - 1}
     others = ["1,5", "1/2", "NaN", "", "1e3", "1.", ".5", "0.00001", "\t1", "1\n", "٣", "9" * 15]
     check(text.cast_number, numbers | dict.fromkeys(others))
 
@@ -90,7 +91,8 @@ def test_ticks(check):
     period, tick = timedelta(seconds=30), datetime(1969, 12, 31, 23, 59, 30)
     late = tick + timedelta(microseconds=1)
     check(lambda x: times.floor_to_tick(x, period), {tick: tick, late: tick}, "timestamp_ntz")
-    check(lambda x: times.ceil_to_tick(x, period), {tick: tick, late: tick + period}, "timestamp_ntz")
+    rounded_up = {tick: tick, late: tick + period}
+    check(lambda x: times.ceil_to_tick(x, period), rounded_up, "timestamp_ntz")
 
 
 def test_times_in_a_daylight_saving_gap_do_not_move(spark, check):

@@ -62,7 +62,7 @@ def test_exported_files_in_name_order_follow_the_positions(target, tmp_path, as_
 def test_validation_quarantines_each_reject_once(target):
     for _ in range(2):
         rejected = validate_feed(target).where("status = 'rejected'")
-        assert values(target.read(QUARANTINE), "guid", "reason") == values(rejected, "guid", "reason")
+        assert_same_rows(target.read(QUARANTINE).drop("payload"), records(rejected))
 
 
 def test_failed_lists_are_kept_whole(messy, target):
@@ -108,7 +108,7 @@ def test_repricing_changes_nothing_but_the_cost(messy, target):
     repriced = values(repairs.reprice_items(target), "document_id", "line_number", "cost_price")
     prices = {(document_id, number): price for document_id, number, price in repriced}
     expected = [
-        row | {"cost_price": prices.get((row["document_id"], row["line_number"]), row["cost_price"])}
+        row | {"cost_price": prices.get(tuple(row[key] for key in ITEMS.key), row["cost_price"])}
         for row in messy.rows[ITEMS]
     ]
     assert_same_rows(target.read(ITEMS), expected)

@@ -57,7 +57,7 @@ def test_forecast_beats_last_week_and_zero(spark, tables_at):
     history = run_sql(
         tables_at("sf0.1"),
         f"""SELECT description,
-                coalesce(sum(qty_requested) FILTER (created_on >= '2019-07-29'), 0)::DOUBLE AS last_week
+                sum(if(created_on >= '2019-07-29', qty_requested, 0))::DOUBLE AS last_week
             FROM {REQUISITION_ITEMS}
             WHERE qty_requested > 0 AND created_on >= '2019-03-04' AND created_on < '2019-08-05'
             GROUP BY description HAVING count(DISTINCT date_trunc('week', created_on)) >= 16""",
@@ -75,7 +75,8 @@ def test_forecast_is_the_median_training_week(spark, tmp_path):
         created_on = datetime(2019, 3, 4) + pd.Timedelta(weeks=week, days=6, hours=23)
         items = [("Tubo", quantity), ("Tubo", -1), ("Nuevo", int(week == 4))]
         world.add_document(week, items=items, created_on=created_on)
-    forecast = forecast_product_demand(spark, world.save(tmp_path), training_weeks=4, forecast_weeks=2)
+    folder = world.save(tmp_path)
+    forecast = forecast_product_demand(spark, folder, training_weeks=4, forecast_weeks=2)
     assert values(forecast, "description", "actual", "forecast") == [("Tubo", 0, 5), ("Tubo", 7, 5)]
 
 
@@ -110,7 +111,8 @@ def test_emergencies_score_higher(spark, tables_at, scale):
 
 def test_emergency_scores_depend_on_the_comments_alone(spark, messy, messy_dir, tmp_path):
     scores = dict(values(classify_emergencies(spark, messy_dir), "document_id", "score"))
-    comments = {row["document_id"]: (row["comments"] or "").lower() for row in messy.rows[DOCUMENTS]}
+    documents = messy.rows[DOCUMENTS]
+    comments = {row["document_id"]: (row["comments"] or "").lower() for row in documents}
     assert len({(comments[key], score) for key, score in scores.items()}) == 3
     altered = altered_from(messy, TRAINING_END, DOCUMENT_EXT, tmp_path, is_emergency=1)
     rescored = dict(values(classify_emergencies(spark, altered), "document_id", "score"))
@@ -128,7 +130,8 @@ def test_segments_are_tight_and_distances_true(spark, tables_at, scale):
         run_sql(
             tables_at(scale),
             f"""SELECT cost_center, product_type_id
-                FROM {REQUISITION_ITEMS} JOIN erp_products p ON p.product_id = catalog_product_id""",
+                FROM {REQUISITION_ITEMS}
+                JOIN erp_products p ON p.product_id = catalog_product_id""",
         )
     )
     counts = pd.crosstab(items.cost_center, items.product_type_id)

@@ -28,7 +28,8 @@ def rng():
 @pytest.fixture
 def skewed(rng):
     """(key, id, value) rows in which one key holds most."""
-    return [(rng.choice("aaaaaaabcd"), n, rng.randint(-20, 20)) for n in rng.sample(range(999), 400)]
+    ids = rng.sample(range(999), 400)
+    return [(rng.choice("aaaaaaabcd"), row_id, rng.randint(-20, 20)) for row_id in ids]
 
 
 @pytest.fixture
@@ -105,7 +106,7 @@ def test_running_aggregates_carry_across_ranges(skewed, skewed_rows):
 
 
 def test_exact_quantiles(skewed, skewed_rows):
-    shares = {"low": Decimal(0), "median": Decimal("0.5"), "p93": Decimal("0.93"), "top": Decimal(1)}
+    shares = {f"p{percent}": Decimal(percent) / 100 for percent in (0, 50, 93, 100)}
     rows = ordered.exact_quantiles(skewed_rows, ["key"], "value", **shares).collect()
     assert len(rows) == 4
     for row in rows:
@@ -182,14 +183,14 @@ def test_no_single_edit_link_is_missed(spark, rng, names):
 
 
 def test_the_nearest_name_is_always_found(spark, rng, names):
-    typed = sorted({misspell(rng, name, edits) for name in names for edits in (0, 1, 2, 2, 2, 3, 5)})
+    typed = {misspell(rng, name, edits) for name in names for edits in (0, 1, 2, 2, 2, 3, 5)}
     nearest = spelling.nearest_names(
         frame(spark, "name string", zip(typed)),
         frame(spark, "id bigint, name string", enumerate(names)),
     )
     best = {a: min((edit_distance(a, b, limit=2), n) for n, b in enumerate(names)) for a in typed}
     expected = [(name, *match) for name, match in best.items() if match[0] <= 2]
-    assert values(nearest, "name", "distance", "id") == expected
+    assert values(nearest, "name", "distance", "id") == sorted(expected)
 
 
 @pytest.mark.parametrize("min_baskets", [2, 3])
@@ -199,7 +200,9 @@ def test_frequent_pairs(spark, rng, min_baskets):
     members = [(basket, item) for basket, items in enumerate(contents) for item in items]
     support = Counter(item for _, item in members)
     together = Counter(pair for items in contents for pair in combinations(sorted(items), 2))
-    expected = [(a, b, n, support[a], support[b]) for (a, b), n in together.items() if n >= min_baskets]
+    expected = [
+        (a, b, n, support[a], support[b]) for (a, b), n in together.items() if n >= min_baskets
+    ]
     pairs = baskets.frequent_pairs(frame(spark, "basket bigint, item bigint", members), min_baskets)
     assert values(pairs, *pairs.columns) == sorted(expected)
 

@@ -43,7 +43,7 @@ def test_changes_apply_in_order_through_merges(spark, stock, input_dir, target_d
         added = {min(gone): -step}
         expected |= added | changed
         changes = [delete_rows, append_rows, upsert_rows]
-        changes = [change(STOCK, stock(rows)) for change, rows in zip(changes, (gone, added, changed))]
+        changes = [make(STOCK, stock(rows)) for make, rows in zip(changes, (gone, added, changed))]
         if step == 5:
             changes, expected = [replace_rows(STOCK, stock({1: 1}))], {1: 1}
         Store(spark, target_dir, base=input_dir).commit(changes)
@@ -115,7 +115,8 @@ def test_scratch_data_goes_to_the_shared_checkpoint_folder(spark):
 
 def test_landing_a_day_again_replaces_only_that_day(spark, target_dir):
     ddl = "fetch_id bigint, guid string, fetched_at timestamp_ntz, payload string"
-    kept = [(1, "a", at(1e-6 / 60), ""), (2, "a", at(0), None), (3, "b", at(0), 'ñ\n"\\u0041\u2028')]
+    moment = at(0).replace(microsecond=1)
+    kept = [(1, "a", moment, ""), (2, "a", moment, None), (3, "b", moment, 'ñ\n"\\u0041\u2028')]
     landed_again = [(5, "d", at(1440), "{}")]
     assert read_archive(spark, target_dir).isEmpty()
     archive_payloads(frame(spark, ddl, [*kept, (4, "c", at(1440), "{")]), target_dir)

@@ -60,7 +60,8 @@ def test_reports_wait_in_the_ledger_across_restarts(feeder, early_reports):
         return dict(values(erp.read(LEDGER).where("kind = 'usage'"), "guid", "status"))
 
     assert set(statuses(stream.send(3)).values()) == {"pending"}
-    assert statuses(stream.send(2)) == {"too early": "expired", "early": "applied", "alone": "pending"}
+    expected = {"too early": "expired", "early": "applied", "alone": "pending"}
+    assert statuses(stream.send(2)) == expected
     erp = stream.send(1)
     assert statuses(erp) == {"too early": "expired", "early": "applied", "alone": "expired"}
     assert values(erp.read(UNMATCHED_REPORTS), "guid") == ["alone", "too early"]

@@ -203,7 +203,8 @@ def test_settings_replace_forms_and_codes(spark, tmp_path, input_dir, target_dir
         {"froms": [FORM]},
     ],
 )
-def test_bad_settings_are_refused_before_any_write(spark, tmp_path, input_dir, target_dir, settings):
+def test_bad_settings_are_refused_before_writing(spark, tmp_path, input_dir, target_dir, settings):
+    path = settings_file(tmp_path, input_dir, target_dir, **settings)
     with pytest.raises(SettingsError):
-        run_sync_with_settings(spark, settings_file(tmp_path, input_dir, target_dir, **settings), NOW)
+        run_sync_with_settings(spark, path, NOW)
     assert not os.path.exists(target_dir)
