@@ -15,12 +15,18 @@ Query = Callable[[SparkSession, str], DataFrame]
 
 
 def all_queries() -> dict[str, Query]:
-    """Every public function of the query, report and model modules that takes a data folder."""
-    found = {}
-    for package in (queries, reports, models):
-        for info in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            for name, function in inspect.getmembers(import_module(info.name), inspect.isfunction):
-                parameters = list(inspect.signature(function).parameters)
-                if not name.startswith("_") and parameters[:2] == ["spark", "data_dir"]:
-                    found[name] = function
-    return found
+    """Every function of the query, report and model modules from a data folder to a DataFrame."""
+    return {
+        name: function
+        for package in (queries, reports, models)
+        for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}.")
+        for name, function in inspect.getmembers(import_module(module.name), _is_query)
+    }
+
+
+def _is_query(member: object) -> bool:
+    if not inspect.isfunction(member):
+        return False
+    signature = inspect.signature(member, eval_str=True)
+    takes_folder = list(signature.parameters)[:2] == ["spark", "data_dir"]
+    return takes_folder and signature.return_annotation is DataFrame

@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldwright.operators.keyed import having_key_in
+from fieldwright.session import shared_property
 from fieldwright.sources.scratch import materialize
 
 # Session setting: tables estimated at no more bytes than this are not worth narrowing.
@@ -42,7 +42,7 @@ class KeyFilter:
         """Exactly the rows that have one of the keys."""
         return having_key_in(self.narrow(table), self._keys)
 
-    @cached_property
+    @shared_property
     def _words(self) -> DataFrame:
         word, bits = self._place(self._keys.columns)
         by_word = self._keys.groupBy(F.expr(f"{word} AS _word"))

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,12 +17,6 @@ from fieldwright.settings import ERP_CODES, ErpCodes
 from fieldwright.tables import DOCUMENT_EXT, DOCUMENT_FISCAL, DOCUMENTS, ITEMS, PRODUCTS, Table
 
 
-def highest_id(column: str, *tables: DataFrame) -> int:
-    """The highest value of an id column in any of the tables, 0 if they are empty."""
-    ids = reduce(DataFrame.union, (table.select(column) for table in tables))
-    return ids.agg(F.max(column)).first()[0] or 0
-
-
 def lookup_contact(requisitions: DataFrame, contacts: DataFrame) -> DataFrame:
     """Add the lowest `contact_id` that has the technician's name, 0 if there is none."""
     lowest = contacts.groupBy(F.col("contact_name").alias("technician")).agg(

@@ -19,7 +19,6 @@ from fieldwright.operators.forms import (
 )
 from fieldwright.operators.keyed import last_per_key, without_key_in
 from fieldwright.operators.narrowing import narrow_to
-from fieldwright.operators.requisitions import highest_id
 from fieldwright.sources.changes import append_rows, replace_rows, upsert_rows
 from fieldwright.sources.responses import ResponseSource
 from fieldwright.sources.scratch import materialize, scratch_scope
@@ -72,7 +71,7 @@ def request_details(guids: DataFrame, source: ResponseSource, landing: Store) ->
 
 def as_fetches(responses: DataFrame, landing: Store, now: datetime) -> DataFrame:
     """The answered requests as payload rows whose ids, with gaps, follow the landed ones."""
-    last_id = highest_id("fetch_id", landing.read_or_empty(PAYLOADS))
+    last_id = landing.highest_id("fetch_id", PAYLOADS)
     return responses.where(F.col("error").isNull()).withColumns(
         {"fetch_id": F.monotonically_increasing_id() + (last_id + 1), "fetched_at": wall_clock(now)}
     )

@@ -9,7 +9,7 @@ from fieldwright.functions.text import clean_name
 from fieldwright.operators.feed import listed_guids
 from fieldwright.operators.forms import explode_lines, judge_listings
 from fieldwright.operators.keyed import having_key_in, lookup
-from fieldwright.operators.requisitions import build_items, build_products, highest_id
+from fieldwright.operators.requisitions import build_items, build_products
 from fieldwright.settings import REQUISITION
 from fieldwright.sources.changes import append_rows, delete_rows, update_rows
 from fieldwright.sources.erp import requisition_items, requisitions
@@ -109,7 +109,7 @@ def insert_missing_items(target: Store) -> DataFrame:
         return ITEMS.empty(target.spark)
 
     catalog = target.read(PRODUCTS)
-    last_id = highest_id("product_id", target.read_all_versions(PRODUCTS))
+    last_id = target.highest_id("product_id", PRODUCTS)
     products = build_products(missing, catalog, ITEMS.key, last_id)
     items = build_items(missing, catalog.union(PRODUCTS.conform(products)))
     target.commit([append_rows(PRODUCTS, products), append_rows(ITEMS, items)])

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 from datetime import datetime
-from functools import cached_property
+from itertools import chain
 from typing import Any, Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +25,7 @@ from fieldwright.operators.forms import (
 from fieldwright.operators.keyed import lookup
 from fieldwright.operators.narrowing import KeyFilter, narrow_to
 from fieldwright.operators.ordered import assign_ids
-from fieldwright.session import run_together
+from fieldwright.session import run_together, shared_property
 from fieldwright.settings import (
     ERP_CODES,
     REQUISITION,
@@ -130,11 +130,9 @@ class SyncRun:
         steps = [self.bookkeeping_changes]
         if REQUISITION in self.kinds:
             steps += [self.header_changes, self.product_changes, self.item_changes]
-            # The outcomes need document ids and parents, which do not depend on product ids.
-            run_together(self.spark, [lambda: self.outcomes, lambda: self.new_products])
-        if USAGE in self.kinds and not self.applied_reports.isEmpty():
+        if USAGE in self.kinds:
             steps += [self.quantity_changes, self.stamp_changes]
-        return [change for step in steps for change in step()]
+        return list(chain.from_iterable(run_together(self.spark, steps)))
 
     def is_idle(self) -> bool:
         return self.activities.isEmpty()
@@ -143,7 +141,7 @@ class SyncRun:
     def spark(self) -> SparkSession:
         return self.feed.sparkSession
 
-    @cached_property
+    @shared_property
     def activities(self) -> DataFrame:
         """The activities this run handles, each parsed and judged once."""
         listed = KeyFilter(self.feed.select("guid"))
@@ -187,17 +185,16 @@ class SyncRun:
     def valid(self, kind: str) -> DataFrame:
         return self.activities.where(f"status = 'valid' AND kind = '{kind}'")
 
-    @cached_property
+    @shared_property
     def requisitions(self) -> DataFrame:
         """The valid requisitions, with document ids in arrival order.
 
         Dependent rows can outlive their header, so ids continue after the highest in any table.
         """
-        tables = (self.erp.read_all_versions(table) for table in DOCUMENT_TABLES)
-        last_id = build.highest_id("document_id", *tables)
+        last_id = self.erp.highest_id("document_id", *DOCUMENT_TABLES)
         return assign_ids(self.valid(REQUISITION), ["seq"], "document_id", last_id)
 
-    @cached_property
+    @shared_property
     def stored_products(self) -> DataFrame:
         """The stored catalog, as far as the forms of this run name it."""
         return narrow_to(self.erp.read(PRODUCTS), self.product_names())
@@ -205,21 +202,21 @@ class SyncRun:
     def product_names(self) -> DataFrame:
         return explode_lines(self.activities).select("product_name")
 
-    @cached_property
+    @shared_property
     def new_products(self) -> DataFrame:
         """The catalog rows to add, each with the `seq` of the requisition that names it first."""
-        last_id = build.highest_id("product_id", self.erp.read_all_versions(PRODUCTS))
+        last_id = self.erp.highest_id("product_id", PRODUCTS)
         lines, order = explode_lines(self.valid(REQUISITION), "seq"), ["seq", "line_number"]
         return build.build_products(lines, self.stored_products, order, last_id, self.codes)
 
-    @cached_property
+    @shared_property
     def products(self) -> DataFrame:
         """The stored and the new products. `seq` is null on the stored ones."""
         if REQUISITION not in self.kinds:
             return self.stored_products
         return self.stored_products.unionByName(self.new_products, allowMissingColumns=True)
 
-    @cached_property
+    @shared_property
     def new_items(self) -> DataFrame:
         lines = explode_lines(self.requisitions, "document_id", "has_pay_type")
         return build.build_items(lines, self.products, self.codes)
@@ -248,22 +245,22 @@ class SyncRun:
             folios = folios.union(self.requisitions.select("consecutive", "document_id"))
         return usage.lookup_parent(reports, folios)
 
-    @cached_property
+    @shared_property
     def reports(self) -> DataFrame:
         """The valid usage reports with their `status` and, if applied, their `document_id`."""
         matched = self.find_parents(self.valid(USAGE).select(*REPORT_COLUMNS))
         status = F.expr("if(document_id IS NULL, 'orphan', 'applied')")
         return materialize(matched.withColumn("status", status))
 
-    @cached_property
+    @shared_property
     def applied_reports(self) -> DataFrame:
         return self.reports.where("status = 'applied'")
 
-    @cached_property
+    @shared_property
     def parents(self) -> KeyFilter:
         return KeyFilter(self.applied_reports.select("document_id"))
 
-    @cached_property
+    @shared_property
     def reports_applied_before(self) -> DataFrame:
         applied = self.erp.read(LEDGER).where(f"status = 'applied' AND kind = '{USAGE}'")
         return self.parents.narrow(applied.select("document_id", "seq", "line_count"))
@@ -293,7 +290,7 @@ class SyncRun:
         children = self.parents.narrow(self.erp.read(DOCUMENTS), "source_document_id")
         return [update_rows(DOCUMENTS, usage.stamp_children(children, stamping), ["activity_guid"])]
 
-    @cached_property
+    @shared_property
     def outcomes(self) -> DataFrame:
         """The ledger rows of this run, one per activity."""
         decided = self.activities.where("status != 'valid'").withColumns(

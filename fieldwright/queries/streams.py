@@ -97,13 +97,13 @@ def stream_current_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_emergency_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One alert per emergency requisition, escalated at a cost centre's third within a day."""
-    target = replay(payloads.start_emergency_alerts, data_dir, _history(spark, data_dir, PAYLOADS))
+    target = replay(payloads.start_emergency_alerts, data_dir, _payloads(spark, data_dir))
     return target.read(payloads.EMERGENCY_ALERTS).drop("fetch_id")
 
 
 def approx_frequent_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product names that dominate incoming forms, found in one pass with bounded state."""
-    target = replay(payloads.start_frequent_products, data_dir, _history(spark, data_dir, PAYLOADS))
+    target = replay(payloads.start_frequent_products, data_dir, _payloads(spark, data_dir))
     return target.read(payloads.FREQUENT_PRODUCTS)
 
 
@@ -113,5 +113,10 @@ def _history(spark: SparkSession, data_dir: str, table: Table, *columns: str) ->
     return History(Store(spark, data_dir).read(table).select(*(columns or table.columns)), key)
 
 
+def _payloads(spark: SparkSession, data_dir: str) -> History:
+    """A batch is parsed by one task per file, so each is spread over several."""
+    return History(Store(spark, data_dir).read(PAYLOADS).repartition("fetch_id"), "fetch_id")
+
+
 def _feed(spark: SparkSession, data_dir: str, *columns: str) -> History:
     return _history(spark, data_dir, FEED, "seq", "guid", *columns)

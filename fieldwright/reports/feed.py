@@ -30,7 +30,7 @@ from fieldwright.tables import DOCUMENTS, FEED, LIST_RESPONSES, PAYLOADS
 CANDIDATE_LOOKBACK_MINUTES = (1, 2, 5, 10, 20, 30, 60, 120)
 DELAY_PERCENTILES = (50, 90, 95, 99)
 # A percentile's rank is off by at most the number of values divided by this.
-PERCENTILE_ACCURACY = 2000
+PERCENTILE_ACCURACY = 1000
 
 
 def poll_request_windows(spark: SparkSession, data_dir: str) -> DataFrame:

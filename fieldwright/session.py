@@ -5,7 +5,8 @@ from __future__ import annotations
 import contextvars
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from threading import Lock
+from typing import Any, TypeVar
 
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -39,6 +40,20 @@ def run_together(spark: SparkSession, actions: Sequence[Callable[[], T]]) -> lis
         return [future.result() for future in futures]
 
 
+def shared_property(compute: Callable[[Any], T]) -> property:
+    """A cached property for actions that run together: one computes it while the others wait."""
+    name = compute.__name__
+
+    def get(instance: Any) -> T:
+        state = vars(instance)
+        with state.setdefault(f"_{name}_lock", Lock()):
+            if name not in state:
+                state[name] = compute(instance)
+        return state[name]
+
+    return property(get, doc=compute.__doc__)
+
+
 def ship_code_with_tasks() -> None:
     """Send this package's task functions by value, so that executors need not install it."""
     cloudpickle.register_pickle_by_value(fieldwright)

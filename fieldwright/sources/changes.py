@@ -28,6 +28,9 @@ class Target(Protocol):
     def read_all_versions(self, table: Table) -> DataFrame:
         """The current rows, and the replaced or deleted ones that the target still has."""
 
+    def highest_id(self, column: str, *tables: Table) -> int:
+        """The highest value that an id column has had in any of the tables, 0 if none."""
+
     def commit(self, changes: Sequence[Change]) -> None:
         """Apply the changes in order, all or none."""
 

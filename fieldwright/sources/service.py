@@ -33,7 +33,10 @@ class FormService(Protocol):
 
 @dataclass
 class HttpFormService:
-    """Form-encoded POST requests with an access token, which is renewed after any failure."""
+    """Form-encoded POST requests with an access token, which is renewed after any failure.
+
+    The field names are those that the service's protocol prescribes.
+    """
 
     login_url: str
     list_url: str

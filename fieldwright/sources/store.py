@@ -19,6 +19,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldwright.operators.keyed import union_by_name
 from fieldwright.session import run_together
 from fieldwright.sources import files
 from fieldwright.sources.changes import Change, append_rows, delete_rows, replace_rows
@@ -100,6 +101,12 @@ class Store:
             raise ValueError(f"the commits after {after_version} to {table.name} have been merged")
         return self._stack(table, None, [part for part in parts if part.action == "append"])
 
+    def highest_id(self, column: str, *tables: Table) -> int:
+        """The highest value that an id column has had in any of the tables, 0 if none."""
+        ids = [self.read_all_versions(t).select(column) for t in tables if self.holds(t)]
+        highest = union_by_name(ids).agg(F.max(column)).first()[0] if ids else None
+        return highest or 0
+
     def commit(self, changes: Sequence[Change], progress: Mapping[str, int] | None = None) -> None:
         """Apply the changes in order, all or none, and record a stream's `progress` with them."""
         numbers = count(max((parts[-1].number for parts in self._parts.values()), default=0) + 1)

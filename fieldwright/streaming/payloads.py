@@ -40,6 +40,17 @@ EMERGENCY_ALERTS = Table(
     },
 )
 
+SKETCH_SHARDS = 64
+MENTION_SHARDS = Table(
+    "mention_shards",
+    key=("shard",),
+    columns={
+        "shard": "int",
+        "mentions": "bigint",
+        "top": "array<struct<item: string, count: bigint>>",
+    },
+)
+
 FREQUENT_PRODUCTS = Table(
     "frequent_products",
     key=("product_name",),
@@ -92,27 +103,36 @@ def start_frequent_products(
 ) -> StreamingQuery:
     """Keep the product names that have at least `min_share` of all mentions, in bounded state.
 
-    The state is one frequent-items sketch, sized so that a count is off by less than a quarter of
-    `min_share`. Every name above that share is therefore found, and none below half of it.
+    The state is a fixed number of frequent-items sketches, each fed by its own share of the input
+    partitions. They are sized so that a summed count is off by less than a quarter of `min_share`.
+    Every name above that share is therefore found, and none below half of it.
     """
-    reported_share = 0.75 * min_share
-    # A sketch that tracks n items is off by at most 3.5 / n of all mentions.
-    tracked = math.ceil(3.5 / (0.25 * min_share))
-    most_names = math.ceil(1 / (0.5 * min_share))
+    error = min_share / 4
+    # A sketch of n items overstates a count by at most 3.5 / n of its mentions, and omits only
+    # names below twice that. Cutting its list to k names loses counts of at most 1 / k.
+    tracked, listed = math.ceil(7 / error), math.ceil(1 / error)
 
-    def publish_batch(summary: DataFrame, _: Store) -> list[Change]:
-        names = summary.selectExpr("inline(top) AS (product_name, mentions)", "total_mentions")
-        frequent = names.where(F.col("mentions") >= reported_share * F.col("total_mentions"))
-        return [replace_rows(FREQUENT_PRODUCTS, frequent)]
+    def publish_batch(changed: DataFrame, target: Store) -> list[Change]:
+        shards = target.read(MENTION_SHARDS).join(changed, "shard", "left_anti").union(changed)
+        total = shards.agg(F.sum("mentions")).first()[0] or 0
+        frequent = (
+            shards.selectExpr("inline(top) AS (product_name, mentions)")
+            .groupBy("product_name")
+            .agg(F.sum("mentions").alias("mentions"), F.lit(total).alias("total_mentions"))
+            .where(F.col("mentions") >= (min_share - error) * total)
+        )
+        return [replace_rows(MENTION_SHARDS, shards), replace_rows(FREQUENT_PRODUCTS, frequent)]
 
     forms = job.open_target(payloads.sparkSession).read(FORMS)
-    summary = (
+    sketches = (
         route_forms(parse_activities(payloads), forms)
         .select(F.explode("lines.product_name").alias("product_name"))
         .dropna()
-        .selectExpr(
-            f"approx_top_k(product_name, {most_names}, {tracked}) AS top",
-            "count(*) AS total_mentions",
+        .withColumn("shard", F.spark_partition_id() % SKETCH_SHARDS)
+        .groupBy("shard")
+        .agg(
+            F.count("*").alias("mentions"),
+            F.expr(f"approx_top_k(product_name, {listed}, {tracked}) AS top"),
         )
     )
-    return job.start(summary, publish_batch)
+    return job.start(sketches, publish_batch)

@@ -74,7 +74,9 @@ class StreamJob:
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=duration_text(self.period))
-        with _unless_configured(spark, _STATE_SETTINGS):
+        # State keeps its first number of partitions for good, so that should fit the cluster.
+        partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+        with _unless_configured(spark, _STATE_SETTINGS | partitions):
             return writer.option("checkpointLocation", self.checkpoint_dir).start()
 
 

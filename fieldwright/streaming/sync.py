@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
-from functools import cached_property
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -16,6 +15,7 @@ from fieldwright.operators import usage
 from fieldwright.operators.forms import explode_lines
 from fieldwright.operators.keyed import lookup
 from fieldwright.plans.sync import LEDGER, REPORT_COLUMNS, UNMATCHED_REPORTS, SyncRun
+from fieldwright.session import shared_property
 from fieldwright.settings import LOOKBACK, USAGE
 from fieldwright.sources.changes import Change, Target, delete_rows
 from fieldwright.sources.scratch import materialize
@@ -33,12 +33,12 @@ class SyncBatch(SyncRun):
 
     lookback: timedelta = LOOKBACK
 
-    @cached_property
+    @shared_property
     def poll_times(self) -> tuple[datetime | None, datetime | None]:
         """The times of the batch's first and last poll."""
         return tuple(self.feed.agg(F.min("polled_at"), F.max("polled_at")).first())
 
-    @cached_property
+    @shared_property
     def waiting(self) -> DataFrame:
         """The reports that earlier batches could not match and that may still be."""
         lines = F.from_json("lines_json", self.activities.schema["lines"].dataType)
@@ -51,7 +51,7 @@ class SyncBatch(SyncRun):
     def product_names(self) -> DataFrame:
         return super().product_names().union(explode_lines(self.waiting).select("product_name"))
 
-    @cached_property
+    @shared_property
     def reports(self) -> DataFrame:
         """New and waiting reports: applied if their parent is there in time, else held."""
         incoming = self.valid(USAGE).select(*REPORT_COLUMNS, "status")
