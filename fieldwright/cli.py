@@ -10,33 +10,27 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import SparkSession
 
+from fieldwright import files
 from fieldwright.catalog import all_queries
 from fieldwright.functions.times import day_of
 from fieldwright.plans import repairs
+from fieldwright.plans.event_report import write_event_report
 from fieldwright.plans.increments import load_range
 from fieldwright.plans.quarantine import recheck_quarantine, sync_released
 from fieldwright.plans.staging import clear_staging, stage_into
-from fieldwright.plans.sync import (
-    LEDGER,
-    onboard_form,
-    run_sync,
-    run_sync_with_settings,
-    sync_into,
-)
-from fieldwright.reports.deliveries import write_event_report
+from fieldwright.plans.sync import LEDGER, onboard_form, run_sync, run_sync_with_settings, sync_into
+from fieldwright.scratch import scratch_scope
 from fieldwright.session import build_session
 from fieldwright.settings import LOOKBACK, POLL_PERIOD, REQUISITION, USAGE, Form
-from fieldwright.sources import files
 from fieldwright.sources.archive import archive_payloads
 from fieldwright.sources.changes import Target
 from fieldwright.sources.database import Database, extract_by_month
 from fieldwright.sources.database_target import DatabaseTarget
 from fieldwright.sources.polling import PollSchedule, poll_lists
 from fieldwright.sources.responses import LiveResponses
-from fieldwright.sources.scratch import scratch_scope
 from fieldwright.sources.service import HttpFormService
 from fieldwright.sources.store import Store
-from fieldwright.streaming.landing import start_landing, start_live_sync
+from fieldwright.streaming.landing import start_landing, start_live_staging, start_live_sync
 from fieldwright.streaming.runner import StreamJob, watch_folder
 from fieldwright.streaming.staging import start_staging
 from fieldwright.streaming.sync import start_sync
@@ -75,6 +69,7 @@ def build_parser() -> argparse.ArgumentParser:
     kinds = [REQUISITION, USAGE]
     sync = add(_sync, "input", "target", times=["now"])
     sync.add_argument("--kinds", nargs="+", choices=kinds, default=kinds)
+    sync.add_argument("--revisit", nargs="+", choices=["ignored", "orphan", "expired"], default=[])
     add(_sync_with_settings, "settings", times=["now"])
     add(_sync_range, "input", "target", times=["start", "end", "now"])
     add(_sync_database, "input", "connection", times=["now"])
@@ -102,13 +97,15 @@ def build_parser() -> argparse.ArgumentParser:
 
     follow = add(_follow_feed, "source", "input", "target", "checkpoint")
     poll = add(_poll, "service", "target", "checkpoint", times=["start"])
-    poll.add_argument("--input", metavar="PATH", help="also sync, with this folder's form catalog")
-    for stream in (follow, poll, add(_follow_lists, "source", "input", "target", "checkpoint")):
+    poll.add_argument("--then", choices=["sync", "stage"], help="what to do with each landed batch")
+    poll.add_argument("--input", metavar="PATH", help="the form catalog and ERP tables, to sync")
+    lists = add(_follow_lists, "source", "input", "target", "checkpoint")
+    for stream in (follow, poll, lists):
         stream.add_argument("--period", type=_seconds, default=POLL_PERIOD, metavar="SECONDS")
         stream.add_argument("--once", action="store_true", help="stop after catching up")
     for stream in (follow, poll):
         stream.add_argument("--lookback", type=_seconds, default=LOOKBACK, metavar="SECONDS")
-    for command in (stage, follow, poll):
+    for command in (stage, follow, poll, lists):
         command.add_argument("--connection", metavar="PATH", help="write to this database instead")
 
     query = add(_query, "input")
@@ -120,7 +117,8 @@ def build_parser() -> argparse.ArgumentParser:
 
 def _sync(spark: SparkSession, args: Arguments) -> None:
     """Load new requisitions and apply usage reports."""
-    _show_ledger(run_sync(spark, args.input, args.target, args.now, kinds=args.kinds))
+    options = {"kinds": args.kinds, "revisit": args.revisit}
+    _show_ledger(run_sync(spark, args.input, args.target, args.now, **options))
 
 
 def _sync_with_settings(spark: SparkSession, args: Arguments) -> None:
@@ -196,7 +194,7 @@ def _follow_feed(spark: SparkSession, args: Arguments) -> None:
 def _follow_lists(spark: SparkSession, args: Arguments) -> None:
     """Stage continuously from list responses that arrive in the source folder."""
     responses = watch_folder(spark, args.source, LIST_RESPONSES.ddl)
-    start_staging(responses, _stream_job(args)).awaitTermination()
+    start_staging(responses, _stream_job(args), _database(spark, args)).awaitTermination()
 
 
 def _poll(spark: SparkSession, args: Arguments) -> None:
@@ -205,8 +203,10 @@ def _poll(spark: SparkSession, args: Arguments) -> None:
     schedule = PollSchedule(args.start, period=args.period, lookback=args.lookback)
     lists, source = poll_lists(spark, service, schedule), LiveResponses(service)
     job = _stream_job(args)
-    if args.input:
+    if args.then == "sync":
         query = start_live_sync(lists, job, source, args.lookback, _database(spark, args))
+    elif args.then == "stage":
+        query = start_live_staging(lists, job, source, _database(spark, args))
     else:
         query = start_landing(lists, job, source)
     query.awaitTermination()

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from fieldwright.functions.times import wall_clock
 from fieldwright.models.quantities import TRAINING_END
+from fieldwright.scratch import materialize
 from fieldwright.sources.erp import extended_requisitions
-from fieldwright.sources.scratch import materialize
 from fieldwright.sources.store import Store
 
 WORD = r"[\p{L}\p{M}\p{N}]+"

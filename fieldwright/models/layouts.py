@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fieldwright.functions.payloads import product_lines, value_lines, value_text
 from fieldwright.operators.forms import REQUISITION_SLOTS, explode_answers, first_activities
 from fieldwright.operators.keyed import lookup, union_by_name
-from fieldwright.sources.scratch import materialize
+from fieldwright.scratch import materialize
 from fieldwright.sources.store import Store
 from fieldwright.tables import CONTACTS, DOCUMENTS, FORMS, PAYLOADS, PRODUCTS
 

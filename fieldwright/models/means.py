@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from fieldwright.functions.columns import ColumnOrName, or_zero
 from fieldwright.functions.text import clean_name
 from fieldwright.operators.keyed import lookup
-from fieldwright.sources.scratch import materialize
+from fieldwright.scratch import materialize
 
 
 @dataclass(frozen=True)

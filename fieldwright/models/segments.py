@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from fieldwright.operators.keyed import lookup
 from fieldwright.operators.ordered import assign_ids
+from fieldwright.scratch import materialize
 from fieldwright.session import run_together
 from fieldwright.sources.erp import requisition_items
-from fieldwright.sources.scratch import materialize
 from fieldwright.sources.store import Store
 from fieldwright.tables import PRODUCTS
 
@@ -67,7 +67,9 @@ def _cluster(shares: DataFrame) -> DataFrame:
     ).withColumn("features", array_to_vector("profile"))
 
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=SEGMENTS, seed=seed, maxIter=100, predictionCol="segment").fit(profiles)
+        # The default solver fails when there are fewer distinct profiles than segments.
+        means = KMeans(k=SEGMENTS, seed=seed, maxIter=100, solver="row", predictionCol="segment")
+        return means.fit(profiles)
 
     models = run_together(shares.sparkSession, [partial(fit, seed) for seed in range(STARTS)])
     best = min(models, key=lambda model: model.summary.trainingCost)

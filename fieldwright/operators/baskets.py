@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldwright.operators.keyed import lookup
-from fieldwright.sources.scratch import materialize
+from fieldwright.scratch import materialize
 
-# A basket's candidates are formed in blocks of about this many items, each under its own key.
-_BLOCK_ITEMS = 256
+# A basket is large beyond this many items, and is then handled in blocks of about this size.
+_BLOCK_ITEMS = 64
 
 
 def frequent_pairs(members: DataFrame, min_baskets: int) -> DataFrame:
@@ -18,55 +18,75 @@ def frequent_pairs(members: DataFrame, min_baskets: int) -> DataFrame:
     Returns `item_a` < `item_b`, their shared baskets `together`, and `baskets_a` and `baskets_b`.
 
     This is prefix filtering (Chaudhuri, Ganti and Kaushik, 2006). A pair that shares n baskets
-    shares one that is not among the n - 1 largest of either item. Those largest baskets are
-    therefore only probed for pairs found elsewhere, and a huge basket is never paired up.
+    shares one that is not among the n - 1 largest of either item. So each item sets those aside if
+    they are large, and they are only probed for the pairs that were found elsewhere.
     """
-    if min_baskets < 2:
-        raise ValueError("pairs must be asked to share at least two baskets")
     members = members.toDF("basket", "item")
     support = members.groupBy("item").agg(F.count("*").alias("baskets"))
     frequent = lookup(members, support.where(F.col("baskets") >= min_baskets), ["item"], "inner")
     sizes = members.groupBy("basket").agg(F.count("*").alias("size"))
     sized = materialize(lookup(frequent, sizes, ["basket"], "inner"))
+    sized = sized.withColumn("weight", F.struct("size", "basket"))
 
-    # Spark applies a row number limit in every task before the shuffle, so hot items stay small.
-    weight = F.struct("size", "basket")
-    place = F.row_number().over(Window.partitionBy("item").orderBy(weight.desc()))
-    items = materialize(
-        sized.withColumn("place", place)
-        .where(F.col("place") < min_baskets)
-        .groupBy("item", "baskets")
-        .agg(F.collect_list("basket").alias("largest"), F.min(weight).alias("cut"))
+    set_aside = _largest_baskets(sized, min_baskets - 1)
+    paired = lookup(sized, set_aside, ["item"]).where("cut IS NULL OR weight < cut")
+    pair = ["item_a", "item_b", "baskets_a", "baskets_b"]
+    candidates = (
+        _pairs_by_block(paired)
+        .groupBy(*pair)
+        .agg(F.count("*").alias("found"), F.min(F.least("aside_a", "aside_b")).alias("possible"))
+        .where(F.col("found") + F.col("possible") >= min_baskets)
     )
-    smaller = lookup(sized, items.select("item", "cut"), ["item"]).where(weight < F.col("cut"))
-
-    candidates = _pairs_by_block(smaller).groupBy("item_a", "item_b").count()
     for side in "ab":
-        named = items.toDF(*(f"{column}_{side}" for column in items.columns))
+        named = set_aside.toDF(*(f"{column}_{side}" for column in set_aside.columns))
         candidates = lookup(candidates, named, [f"item_{side}"])
-    # Every shared basket not yet counted is among the largest of the item with the lower cut.
-    pair = ["item_a", "item_b", "baskets_a", "baskets_b", "count"]
+    # Every shared basket not yet counted was set aside by the item with the lower cut.
     probes = candidates.selectExpr(
         *pair,
+        "found",
         "if(cut_a <= cut_b, item_b, item_a) AS item",
-        "explode(if(cut_a <= cut_b, largest_a, largest_b)) AS basket",
+        "explode_outer(if(cut_a <= cut_b, largest_a, largest_b)) AS basket",
     )
+    large = sized.where(F.col("size") > _BLOCK_ITEMS).select("basket", "item", "size")
     return (
-        lookup(probes, sized.select("basket", "item", "size"), ["basket", "item"])
-        .where(F.col("size").isNotNull() | (F.col("count") >= min_baskets))
-        .groupBy(*pair)
-        .agg((F.col("count") + F.count("size")).alias("together"))
+        lookup(probes, large, ["basket", "item"])
+        .groupBy(*pair, "found")
+        .agg((F.col("found") + F.count("size")).alias("together"))
         .where(F.col("together") >= min_baskets)
         .select("item_a", "item_b", "together", "baskets_a", "baskets_b")
     )
 
 
+def _largest_baskets(members: DataFrame, at_most: int) -> DataFrame:
+    """Per item with large baskets: the `largest`, their number, and the weight of the least."""
+    # Spark applies a row number limit in every task before the shuffle, so hot items stay small.
+    place = F.row_number().over(Window.partitionBy("item").orderBy(F.desc("weight")))
+    return (
+        members.where(F.col("size") > _BLOCK_ITEMS)
+        .withColumn("place", place)
+        .where(F.col("place") <= at_most)
+        .groupBy("item")
+        .agg(
+            F.collect_list("basket").alias("largest"),
+            F.count("*").alias("aside"),
+            F.min("weight").alias("cut"),
+        )
+    )
+
+
 def _pairs_by_block(members: DataFrame) -> DataFrame:
+    """A large basket that is left gets one join key per block, so that many tasks share it."""
     blocks = f"(size div {_BLOCK_ITEMS} + 1)"
-    left = members.selectExpr(
-        "basket", "item AS item_a", f"explode(sequence(0, {blocks} - 1)) AS block"
-    )
-    right = members.selectExpr(
-        "basket", "item AS item_b", f"pmod(xxhash64(item), {blocks}) AS block"
-    )
-    return left.join(right, ["basket", "block"]).where("item_a < item_b")
+
+    def side(name: str, block: str) -> DataFrame:
+        return members.selectExpr(
+            "basket",
+            f"{block} AS block",
+            f"item AS item_{name}",
+            f"baskets AS baskets_{name}",
+            f"zeroifnull(aside) AS aside_{name}",
+        )
+
+    every_block = side("a", f"explode(sequence(0, {blocks} - 1))")
+    own_block = side("b", f"pmod(xxhash64(item), {blocks})")
+    return every_block.join(own_block, ["basket", "block"]).where("item_a < item_b")

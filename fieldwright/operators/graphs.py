@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldwright.operators.keyed import lookup
+from fieldwright.scratch import materialize
 from fieldwright.session import ship_code_with_tasks
-from fieldwright.sources.scratch import materialize
 
 # How many Arrow batches of links a task merges at a time, which bounds its memory.
 _BATCHES_PER_MERGE = 200

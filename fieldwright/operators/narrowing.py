@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldwright.operators.keyed import having_key_in
+from fieldwright.scratch import materialize
 from fieldwright.session import shared_property
-from fieldwright.sources.scratch import materialize
 
 # Session setting: tables estimated at no more bytes than this are not worth narrowing.
 NARROW_FROM_SETTING = "spark.fieldwright.narrowFromBytes"

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from fieldwright.functions.columns import ColumnOrName, or_zero
 from fieldwright.operators.keyed import lookup
-from fieldwright.sources.scratch import materialize
+from fieldwright.scratch import materialize
 
 # `monotonically_increasing_id` counts a partition's rows in its lowest 33 bits.
 _ROW_IN_PARTITION = (1 << 33) - 1

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from fieldwright.functions.times import floor_to_tick, interval
 from fieldwright.operators.keyed import having_key_in
 from fieldwright.operators.ordered import with_preceding
-from fieldwright.sources.scratch import materialize
+from fieldwright.scratch import materialize
 
 
 def merge_sessions(

@@ -19,9 +19,9 @@ from fieldwright.operators.forms import (
 )
 from fieldwright.operators.keyed import last_per_key, without_key_in
 from fieldwright.operators.narrowing import narrow_to
+from fieldwright.scratch import materialize, scratch_scope
 from fieldwright.sources.changes import append_rows, replace_rows, upsert_rows
 from fieldwright.sources.responses import ResponseSource
-from fieldwright.sources.scratch import materialize, scratch_scope
 from fieldwright.sources.store import Store
 from fieldwright.tables import LIST_RESPONSES, PAYLOADS, TIME, Table
 

@@ -12,9 +12,9 @@ from fieldwright.operators.feed import listed_guids, weeks_of
 from fieldwright.operators.keyed import union_by_name
 from fieldwright.operators.narrowing import narrow_to
 from fieldwright.plans.sync import SyncRun
+from fieldwright.scratch import scratch_scope
 from fieldwright.settings import REQUISITION
 from fieldwright.sources.changes import append_rows
-from fieldwright.sources.scratch import scratch_scope
 from fieldwright.sources.store import Store
 from fieldwright.tables import DOCUMENTS, FEED, PRODUCTS, TIME, Table
 

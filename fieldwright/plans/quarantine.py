@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldwright.operators.feed import listed_guids
-from fieldwright.operators.forms import attach_details, judge_activities, judge_listings
+from fieldwright.operators.forms import attach_details, judge_activities
 from fieldwright.operators.keyed import having_key_in, last_per_key, without_key_in
 from fieldwright.operators.narrowing import narrow_to
 from fieldwright.plans.sync import QUARANTINE, SyncRun
+from fieldwright.scratch import materialize, scratch_scope
+from fieldwright.sources.activities import judged_activities
 from fieldwright.sources.changes import append_rows, replace_rows, upsert_rows
-from fieldwright.sources.scratch import materialize, scratch_scope
 from fieldwright.sources.store import Store
 from fieldwright.tables import FEED, FORMS, LOCATIONS, PAYLOADS, Table
 
@@ -30,8 +31,7 @@ def validate_feed(target: Store) -> DataFrame:
 
     Returns each guid's `kind`, `status` and `reason`.
     """
-    guids = listed_guids(target.read(FEED))
-    judged = judge_listings(guids, *map(target.read, (PAYLOADS, FORMS, LOCATIONS)))
+    judged = judged_activities(target, listed_guids(target.read(FEED)))
     verdicts = materialize(
         judged.selectExpr(
             "guid", "kind", "status", "reason", "if(status = 'rejected', payload, NULL) AS payload"

@@ -7,25 +7,15 @@ from pyspark.sql import functions as F
 
 from fieldwright.functions.text import clean_name
 from fieldwright.operators.feed import listed_guids
-from fieldwright.operators.forms import explode_lines, judge_listings
+from fieldwright.operators.forms import explode_lines
 from fieldwright.operators.keyed import having_key_in, lookup
 from fieldwright.operators.requisitions import build_items, build_products
-from fieldwright.settings import REQUISITION
+from fieldwright.scratch import materialize
+from fieldwright.sources.activities import valid_requisitions
 from fieldwright.sources.changes import append_rows, delete_rows, update_rows
 from fieldwright.sources.erp import requisition_items, requisitions
-from fieldwright.sources.scratch import materialize
 from fieldwright.sources.store import Store
-from fieldwright.tables import (
-    DOCUMENT_TABLES,
-    DOCUMENTS,
-    FEED,
-    FORMS,
-    ITEMS,
-    LOCATIONS,
-    PAYLOADS,
-    PRODUCTS,
-    Table,
-)
+from fieldwright.tables import DOCUMENT_TABLES, DOCUMENTS, FEED, ITEMS, PRODUCTS, Table
 
 
 def removed_from(table: Table) -> Table:
@@ -96,11 +86,7 @@ def insert_missing_items(target: Store) -> DataFrame:
     """
     documents = requisitions(target).selectExpr("document_id", "activity_guid AS guid")
     guids = listed_guids(target.read(FEED)).join(listed_guids(documents), "guid")
-    forms = (
-        judge_listings(guids, *map(target.read, (PAYLOADS, FORMS, LOCATIONS)))
-        .where((F.col("status") == "valid") & (F.col("kind") == REQUISITION))
-        .select("guid", "has_pay_type", "lines")
-    )
+    forms = valid_requisitions(target, guids).select("guid", "has_pay_type", "lines")
     expected = explode_lines(
         lookup(documents, forms, ["guid"], "inner"), "document_id", "has_pay_type"
     )

@@ -12,8 +12,8 @@ from fieldwright.operators.forms import first_payloads
 from fieldwright.operators.keyed import without_key_in
 from fieldwright.operators.narrowing import narrow_to
 from fieldwright.operators.staging import STAGING_COLUMNS, judge_for_staging, sort_staging
+from fieldwright.scratch import materialize, scratch_scope
 from fieldwright.sources.changes import Change, Target, append_rows, replace_rows
-from fieldwright.sources.scratch import materialize, scratch_scope
 from fieldwright.sources.store import Store
 from fieldwright.tables import PAYLOADS, Table
 

@@ -11,8 +11,9 @@ from typing import Any, Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldwright.operators import requisitions as build
+from fieldwright import files
 from fieldwright.operators import usage
+from fieldwright.operators import requisitions as build
 from fieldwright.operators.feed import first_listings
 from fieldwright.operators.forms import (
     REQUISITION_SLOTS,
@@ -25,6 +26,7 @@ from fieldwright.operators.forms import (
 from fieldwright.operators.keyed import lookup
 from fieldwright.operators.narrowing import KeyFilter, narrow_to
 from fieldwright.operators.ordered import assign_ids
+from fieldwright.scratch import materialize, scratch_scope
 from fieldwright.session import run_together, shared_property
 from fieldwright.settings import (
     ERP_CODES,
@@ -35,9 +37,7 @@ from fieldwright.settings import (
     SyncSettings,
     form_catalog,
 )
-from fieldwright.sources import files
 from fieldwright.sources.changes import Change, Target, append_rows, delete_rows, update_rows
-from fieldwright.sources.scratch import materialize, scratch_scope
 from fieldwright.sources.store import Store
 from fieldwright.tables import (
     CONTACTS,

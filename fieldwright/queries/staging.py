@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fieldwright.operators.forms import first_payloads
 from fieldwright.operators.staging import build_staging_rows
+from fieldwright.plans.event_report import write_event_report
 from fieldwright.plans.staging import (
     STAGING,
     STAGING_QUARANTINE,
@@ -17,7 +18,6 @@ from fieldwright.plans.staging import (
     stage_window,
 )
 from fieldwright.queries.trial import REPORTING_WEEK, trial_folder
-from fieldwright.reports.deliveries import write_event_report
 from fieldwright.sources.store import Store
 from fieldwright.tables import PAYLOADS, SERVICE_EVENTS
 

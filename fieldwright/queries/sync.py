@@ -9,7 +9,9 @@ from dataclasses import asdict, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldwright import files
 from fieldwright.operators.keyed import lookup, union_by_name
+from fieldwright.plans.history import ITEM_HISTORY, write_item_history
 from fieldwright.plans.increments import RUN_LOG, catch_up_weekly
 from fieldwright.plans.quarantine import recheck_quarantine, sync_released, validate_feed
 from fieldwright.plans.sync import (
@@ -21,13 +23,11 @@ from fieldwright.plans.sync import (
     sync_into,
 )
 from fieldwright.queries.trial import PROCESSING_TIME, trial_folder, trial_target
-from fieldwright.reports.usage import ITEM_HISTORY, item_versions
+from fieldwright.scratch import materialize, scratch_path
 from fieldwright.settings import ERP_CODES, REQUISITION, USAGE, Form
-from fieldwright.sources import files
 from fieldwright.sources.changes import Change, Target, replace_rows
 from fieldwright.sources.database_target import DatabaseTarget
 from fieldwright.sources.embedded import copy_tables, embedded_database
-from fieldwright.sources.scratch import materialize, scratch_path
 from fieldwright.sources.store import Part, Store
 from fieldwright.tables import DOCUMENT_EXT, DOCUMENT_FISCAL, DOCUMENTS, ERP_TABLES, ITEMS, PRODUCTS
 
@@ -220,7 +220,7 @@ def sync_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 def item_quantity_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every version of an item that reports overwrite, with the time each was valid."""
     target = trial_target(spark, data_dir)
-    target.commit([replace_rows(ITEM_HISTORY, item_versions(target))])
+    write_item_history(target)
     return target.read(ITEM_HISTORY)
 
 

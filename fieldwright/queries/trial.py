@@ -6,7 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import SparkSession
 
-from fieldwright.sources.scratch import scratch_path
+from fieldwright.scratch import scratch_path
 from fieldwright.sources.store import Store
 
 # A fixed processing time makes a run repeatable.

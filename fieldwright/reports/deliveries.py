@@ -2,21 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from datetime import date, datetime, timedelta
+from datetime import date, timedelta
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fieldwright.functions.columns import or_zero
-from fieldwright.functions.text import format_line
 from fieldwright.functions.times import (
     HOUR,
     MICROSECOND,
     day_of,
     units_between,
-    wall_clock,
     whole_units_between,
 )
 from fieldwright.operators.keyed import lookup
@@ -137,26 +134,6 @@ def service_event_last_emergency(spark: SparkSession, data_dir: str) -> DataFram
     )
 
 
-def events_delivered_at(events: DataFrame, moment: datetime, ordinals: Sequence[int]) -> DataFrame:
-    """The events delivered at one instant: the columns at the 1-based positions, and a `line`."""
-    if not all(1 <= ordinal <= len(events.columns) for ordinal in ordinals):
-        raise ValueError(f"column positions must lie from 1 to {len(events.columns)}")
-    texts = {f"col_{n}": F.col(events.columns[n - 1]).cast("string") for n in ordinals}
-    return events.where(F.col("date_doc_delivery") == wall_clock(moment)).select(
-        *(text.alias(name) for name, text in texts.items()),
-        format_line(list(texts.values()), " - ").alias("line"),
-    )
-
-
-def write_event_report(
-    events: DataFrame, moment: datetime, ordinals: Sequence[int], folder: str
-) -> DataFrame:
-    """Write the lines of `events_delivered_at` to a new folder of UTF-8 text files."""
-    report = events_delivered_at(events, moment, ordinals)
-    report.select("line").write.text(folder)
-    return report
-
-
 def _first_deliveries(erp: Store) -> DataFrame:
     """Each requisition with the time of its first delivery; backdated ones are disregarded."""
     deliveries = (

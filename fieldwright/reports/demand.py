@@ -12,8 +12,8 @@ from fieldwright.functions.times import HOUR, day_of, interval, units_between
 from fieldwright.operators.baskets import frequent_pairs
 from fieldwright.operators.keyed import first_per_key, lookup
 from fieldwright.operators.ordered import exact_quantiles, scan_ranges, split_into_ranges
+from fieldwright.scratch import materialize
 from fieldwright.sources.erp import extended_requisitions, requisition_items
-from fieldwright.sources.scratch import materialize
 from fieldwright.sources.store import Store
 from fieldwright.tables import ITEMS
 

@@ -13,13 +13,13 @@ from fieldwright.operators.forms import (
     first_activities,
     first_payloads,
     parse_activities,
-    route_forms,
 )
 from fieldwright.operators.keyed import lookup
 from fieldwright.operators.staging import build_staging_rows
-from fieldwright.sources.scratch import materialize
+from fieldwright.scratch import materialize
+from fieldwright.sources.activities import routed_activities
 from fieldwright.sources.store import Store
-from fieldwright.tables import FORMS, PAYLOADS
+from fieldwright.tables import PAYLOADS
 
 # The answers worth listing: the first fifteen without the photos.
 LISTED_SLOTS = (*range(6), *range(7, 15))
@@ -39,9 +39,7 @@ def list_answers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def explode_form_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product lines of all catalogued forms; an unreadable quantity keeps its text."""
-    tables = Store(spark, data_dir)
-    routed = route_forms(first_activities(tables.read(PAYLOADS)), tables.read(FORMS))
-    return explode_lines(routed, "guid", "kind").select(
+    return explode_lines(routed_activities(Store(spark, data_dir)), "guid", "kind").select(
         "guid", "line_number", "kind", "product_name", "quantity_text", "quantity", "unit"
     )
 

@@ -7,15 +7,16 @@ from pyspark.sql import functions as F
 
 from fieldwright.functions.payloads import slot_text
 from fieldwright.functions.text import clean_name, collated_name, folded_name
-from fieldwright.operators.forms import REQUISITION_SLOTS, first_activities, route_forms
+from fieldwright.operators.forms import REQUISITION_SLOTS
 from fieldwright.operators.graphs import connected_components
 from fieldwright.operators.keyed import lookup
 from fieldwright.operators.spelling import nearest_names, single_edit_links
 from fieldwright.reports.forms import explode_form_lines
+from fieldwright.scratch import materialize
 from fieldwright.settings import REQUISITION
-from fieldwright.sources.scratch import materialize
+from fieldwright.sources.activities import routed_activities
 from fieldwright.sources.store import Store
-from fieldwright.tables import CONTACTS, FORMS, PAYLOADS, PRODUCTS
+from fieldwright.tables import CONTACTS, PRODUCTS
 
 
 def loose_name_matches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,7 +25,7 @@ def loose_name_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     technician = slot_text("answers", REQUISITION_SLOTS["technician"])
     names = F.array_prepend(F.coalesce("lines.product_name", F.array()), technician)
     mentions = (
-        route_forms(first_activities(tables.read(PAYLOADS)), tables.read(FORMS))
+        routed_activities(tables)
         .where(F.col("kind") == REQUISITION)
         .select(F.posexplode(names))
         .selectExpr("if(pos = 0, 'contact', 'product') AS lookup", "col AS name")

@@ -8,14 +8,13 @@ from pyspark.sql import functions as F
 from fieldwright.functions.payloads import flag_emergency
 from fieldwright.functions.text import folio_number
 from fieldwright.operators.feed import first_listings, listed_guids
-from fieldwright.operators.forms import explode_lines, judge_listings
+from fieldwright.operators.forms import explode_lines
 from fieldwright.operators.keyed import first_per_key, having_key_in, lookup
 from fieldwright.operators.requisitions import lookup_contact
-from fieldwright.reports.usage import matched_reports
-from fieldwright.settings import REQUISITION
+from fieldwright.sources.activities import judged_activities, matched_reports, valid_requisitions
 from fieldwright.sources.erp import extended_requisitions, requisitions
 from fieldwright.sources.store import Store
-from fieldwright.tables import CONTACTS, FEED, FORMS, ITEMS, LOCATIONS, PAYLOADS
+from fieldwright.tables import CONTACTS, FEED, ITEMS
 
 REJECTION_REASONS = (
     "malformed_json",
@@ -34,9 +33,8 @@ def form_rejection_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     Activities whose payload names no form are counted under a null `form_guid`.
     """
     tables = Store(spark, data_dir)
-    guids = listed_guids(tables.read(FEED))
     return (
-        judge_listings(guids, *map(tables.read, (PAYLOADS, FORMS, LOCATIONS)))
+        judged_activities(tables, listed_guids(tables.read(FEED)))
         .groupBy("form_guid", "kind")
         .agg(
             F.count("*").alias("activities"),
@@ -51,11 +49,8 @@ def header_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Store(spark, data_dir)
     stored = extended_requisitions(tables).withColumnRenamed("activity_guid", "guid")
     listings = first_listings(tables.read(FEED), "consecutive").join(listed_guids(stored), "guid")
-    forms = judge_listings(listings, *map(tables.read, (PAYLOADS, FORMS, LOCATIONS))).where(
-        f"status = 'valid' AND kind = '{REQUISITION}'"
-    )
     expected = (
-        lookup_contact(forms, tables.read(CONTACTS))
+        lookup_contact(valid_requisitions(tables, listings), tables.read(CONTACTS))
         .withColumnRenamed("consecutive", "folio")
         .withColumn("is_emergency", flag_emergency("service_type"))
         .select("guid", F.struct(*_HEADER_FIELDS).alias("form"))

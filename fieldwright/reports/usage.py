@@ -6,38 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldwright.operators import usage
-from fieldwright.operators.feed import drop_registered, first_listings
-from fieldwright.operators.forms import explode_lines, valid_reports
+from fieldwright.operators.forms import explode_lines
 from fieldwright.operators.keyed import lookup
-from fieldwright.operators.ordered import with_preceding
-from fieldwright.sources.scratch import materialize
+from fieldwright.sources.activities import matched_reports
 from fieldwright.sources.store import Store
-from fieldwright.tables import (
-    DECIMAL,
-    DOCUMENTS,
-    FEED,
-    FORMS,
-    ITEMS,
-    PAYLOADS,
-    PRODUCTS,
-    TIME,
-    Table,
-)
-
-ITEM_HISTORY = Table(
-    "item_history",
-    key=("document_id", "line_number", "version"),
-    columns={
-        "document_id": "bigint",
-        "line_number": "int",
-        "version": "int",
-        "report_guid": "string",
-        "quantity": DECIMAL,
-        "qty_used": DECIMAL,
-        "valid_from": TIME,
-        "valid_to": TIME,
-    },
-)
+from fieldwright.tables import ITEMS, PRODUCTS
 
 
 def match_usage_reports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,40 +56,3 @@ def unapplied_usage_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return lines.selectExpr(
         "guid", "line_number", "document_id", "product_name", "quantity", cause
     ).where("cause IS NOT NULL")
-
-
-def item_versions(tables: Store) -> DataFrame:
-    """Every version of each reported item: 0 as stored, then one per report in arrival order."""
-    reports = matched_reports(tables).where("document_id IS NOT NULL")
-    arrivals = reports.select("document_id", "seq", "guid", "polled_at")
-    numbered = with_preceding(arrivals, ["document_id"], ["seq"], sums={"earlier": F.lit(1)})
-    # Each report opens its own version and closes the one before.
-    bounds = numbered.selectExpr(
-        "document_id",
-        """stack(2, earlier + 1, guid, polled_at, NULL, earlier, NULL, NULL, polled_at)
-           AS (version, report_guid, valid_from, valid_to)""",
-    )
-    versions = bounds.groupBy("document_id", "version").agg(
-        *(F.max(name).alias(name) for name in ("report_guid", "valid_from", "valid_to"))
-    )
-    items = tables.read(ITEMS).selectExpr(
-        "document_id", "line_number", "description", "struct(quantity, qty_used) AS stored"
-    )
-    quantities = usage.reported_quantities(reports, "guid").withColumnRenamed("guid", "report_guid")
-    history = usage.apply_used_quantities(
-        lookup(items, versions, ["document_id"], "inner"),
-        usage.keep_catalog_lines(quantities, tables.read(PRODUCTS)),
-        "report_guid",
-    )
-    first_as_stored = {
-        name: F.expr(f"if(version = 0, stored.{name}, {name})") for name in ("quantity", "qty_used")
-    }
-    return ITEM_HISTORY.conform(history.withColumns(first_as_stored))
-
-
-def matched_reports(tables: Store) -> DataFrame:
-    """The valid usage reports whose guid is on no document, each with its parent."""
-    documents = tables.read(DOCUMENTS)
-    listings = drop_registered(first_listings(tables.read(FEED), "polled_at"), documents)
-    reports = valid_reports(listings, tables.read(PAYLOADS), tables.read(FORMS))
-    return usage.lookup_parent(materialize(reports), documents)

@@ -11,7 +11,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fieldwright.sources.files import OwnFolder
+from fieldwright.files import OwnFolder
 
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 

@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldwright import files
 from fieldwright.functions.times import day_of
-from fieldwright.sources import files
 from fieldwright.tables import PAYLOADS, Table
 
 ARCHIVE = Table("payload_archive", PAYLOADS.key, {**PAYLOADS.columns, "fetch_day": "date"})

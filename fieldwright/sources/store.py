@@ -19,9 +19,9 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldwright import files
 from fieldwright.operators.keyed import union_by_name
 from fieldwright.session import run_together
-from fieldwright.sources import files
 from fieldwright.sources.changes import Change, append_rows, delete_rows, replace_rows
 from fieldwright.tables import Table
 

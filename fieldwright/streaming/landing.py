@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Mapping
+from dataclasses import dataclass
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
@@ -13,36 +14,45 @@ from fieldwright.operators.feed import explode_entries, listed_guids, parse_list
 from fieldwright.operators.forms import parse_activities
 from fieldwright.operators.keyed import without_key_in
 from fieldwright.plans.fetching import as_fetches, request_details
+from fieldwright.scratch import materialize
 from fieldwright.settings import LOOKBACK
 from fieldwright.sources.changes import Change, Target, append_rows
 from fieldwright.sources.responses import ResponseSource
-from fieldwright.sources.scratch import materialize
 from fieldwright.sources.service import ServiceError
 from fieldwright.sources.store import Store
-from fieldwright.streaming.runner import StreamJob
-from fieldwright.streaming.sync import sync_batch
+from fieldwright.streaming.runner import Clock, StreamJob, divert
+from fieldwright.streaming.staging import stage_listed
+from fieldwright.streaming.sync import SyncBatch
 from fieldwright.tables import FEED, LIST_RESPONSES, LOCATIONS, PAYLOADS, Table
 
 # `seq` is the response id followed by this many bits for the place in the list.
 _POSITION_BITS = 30
 
 
+@dataclass(frozen=True)
+class _Polled:
+    """What one batch of polls brought: its list entries, and the rows to land in each table."""
+
+    target: Store
+    entries: DataFrame
+    rows: Mapping[Table, DataFrame]
+
+    def changes(self) -> list[Change]:
+        return [append_rows(table, rows) for table, rows in self.rows.items()]
+
+    def with_landed(self, table: Table) -> DataFrame:
+        return self.target.read_or_empty(table).union(table.conform(self.rows[table]))
+
+
 def start_landing(
-    lists: DataFrame,
-    job: StreamJob,
-    source: ResponseSource,
-    clock: Callable[[], datetime] = datetime.now,
+    lists: DataFrame, job: StreamJob, source: ResponseSource, clock: Clock = datetime.now
 ) -> StreamingQuery:
     """Land a stream of list responses, with the detail and site of every new activity.
 
     A failed call fails its batch before anything is committed, and the restarted job repeats it.
     The target can serve as the input folder of every other job.
     """
-
-    def land_batch(batch: DataFrame, target: Store) -> list[Change]:
-        return _appended(_collect(batch, source, target, clock()))
-
-    return job.start(lists, land_batch)
+    return job.start(lists, lambda batch, target: _poll(batch, source, target, clock()).changes())
 
 
 def start_live_sync(
@@ -51,31 +61,46 @@ def start_live_sync(
     source: ResponseSource,
     lookback: timedelta = LOOKBACK,
     erp: Target | None = None,
-    clock: Callable[[], datetime] = datetime.now,
+    clock: Clock = datetime.now,
 ) -> StreamingQuery:
     """Land each batch of polls as `start_landing` does, and sync it as `start_sync` does."""
 
     def land_and_sync(batch: DataFrame, target: Store) -> list[Change]:
         now = clock()
-        landed = _collect(batch, source, target, now)
-        synced = sync_batch(
+        polled = _poll(batch, source, target, now)
+        run = SyncBatch.over(
             target,
-            erp,
+            erp or target,
             now,
-            feed=landed[FEED],
-            payloads=target.read_or_empty(PAYLOADS).union(landed[PAYLOADS]),
-            locations=target.read_or_empty(LOCATIONS).union(landed[LOCATIONS]),
+            feed=polled.rows[FEED],
+            payloads=polled.with_landed(PAYLOADS),
+            locations=polled.with_landed(LOCATIONS),
             lookback=lookback,
         )
-        return [*_appended(landed), *synced]
+        return [*polled.changes(), *divert(run.changes(), erp)]
 
     return job.start(lists, land_and_sync)
 
 
-def _collect(
-    responses: DataFrame, source: ResponseSource, target: Store, now: datetime
-) -> dict[Table, DataFrame]:
-    """Make the requests that a batch of list responses calls for; returns the rows to land."""
+def start_live_staging(
+    lists: DataFrame,
+    job: StreamJob,
+    source: ResponseSource,
+    database: Target | None = None,
+    clock: Clock = datetime.now,
+) -> StreamingQuery:
+    """Land each batch of polls as `start_landing` does, and stage it as `start_staging` does."""
+
+    def land_and_stage(batch: DataFrame, target: Store) -> list[Change]:
+        polled = _poll(batch, source, target, clock())
+        staged = stage_listed(polled.entries, polled.with_landed(PAYLOADS), database or target)
+        return [*polled.changes(), *divert(staged, database)]
+
+    return job.start(lists, land_and_stage)
+
+
+def _poll(responses: DataFrame, source: ResponseSource, target: Store, now: datetime) -> _Polled:
+    """Make the requests that a batch of list responses calls for."""
     entries = materialize(explode_entries(parse_lists(responses)))
     _fail_on_any(entries.where("status = 'failed'").select("window_from", "window_to"), "list")
     feed = entries.where("status = 'entry'").withColumns(
@@ -94,17 +119,9 @@ def _collect(
     locations = materialize(source.locations(without_key_in(sites, known_sites)))
     _fail_on_any(locations.where("error IS NOT NULL").drop("payload"), "location")
 
-    rows = {
-        LIST_RESPONSES: responses,
-        FEED: feed,
-        PAYLOADS: as_fetches(details, target, now),
-        LOCATIONS: locations,
-    }
-    return {table: table.conform(landed) for table, landed in rows.items()}
-
-
-def _appended(landed: dict[Table, DataFrame]) -> list[Change]:
-    return [append_rows(table, rows) for table, rows in landed.items()]
+    fetches = as_fetches(details, target, now)
+    rows = {LIST_RESPONSES: responses, FEED: feed, PAYLOADS: fetches, LOCATIONS: locations}
+    return _Polled(target, entries, rows)
 
 
 def _fail_on_any(failures: DataFrame, call: str) -> None:

@@ -19,9 +19,9 @@ from fieldwright.operators.forms import (
 )
 from fieldwright.operators.keyed import lookup
 from fieldwright.operators.windows import count_trailing
+from fieldwright.scratch import materialize
 from fieldwright.settings import REQUISITION
 from fieldwright.sources.changes import Change, append_rows, replace_rows
-from fieldwright.sources.scratch import materialize
 from fieldwright.sources.store import Store
 from fieldwright.streaming.dedup import dedup_stream
 from fieldwright.streaming.runner import StreamJob

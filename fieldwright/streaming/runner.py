@@ -6,7 +6,7 @@ import json
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
-from datetime import timedelta
+from datetime import datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,15 +14,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from fieldwright import files
 from fieldwright.functions.columns import ColumnOrName, as_column
 from fieldwright.functions.times import duration_text
+from fieldwright.scratch import materialize, scratch_path, scratch_scope
 from fieldwright.session import run_together
 from fieldwright.settings import POLL_PERIOD
-from fieldwright.sources import files
-from fieldwright.sources.changes import Change
-from fieldwright.sources.scratch import materialize, scratch_path, scratch_scope
+from fieldwright.sources.changes import Change, Target
 from fieldwright.sources.store import Store
 
+Clock = Callable[[], datetime]
+
 # State that must remember every activity belongs on disk, with only its changes uploaded.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -80,6 +82,17 @@ class StreamJob:
             return writer.option("checkpointLocation", self.checkpoint_dir).start()
 
 
+def divert(changes: Sequence[Change], elsewhere: Target | None) -> Sequence[Change]:
+    """Commit a batch's changes to another target, if given; returns those left for the job's own.
+
+    That target does not learn the batch number, so the job must tolerate a repeated batch.
+    """
+    if elsewhere is None or not changes:
+        return changes
+    elsewhere.commit(changes)
+    return []
+
+
 def watch_folder(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
     """The rows of the Parquet files that arrive anywhere below a folder."""
     return spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(folder)

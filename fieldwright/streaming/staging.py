@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -12,10 +14,10 @@ from fieldwright.operators.keyed import add_to_totals, having_key_in, lookup, wi
 from fieldwright.operators.narrowing import KeyFilter
 from fieldwright.operators.staging import judge_for_staging
 from fieldwright.plans.staging import STAGING, STAGING_QUARANTINE, append_new, split_rejects
-from fieldwright.sources.changes import Change, append_rows, upsert_rows
+from fieldwright.sources.changes import Change, Target, append_rows, upsert_rows
 from fieldwright.sources.store import Store
 from fieldwright.streaming.dedup import dedup_stream
-from fieldwright.streaming.runner import StreamJob
+from fieldwright.streaming.runner import StreamJob, divert
 from fieldwright.tables import PAYLOADS, TIME, Table
 
 FAILED_POLLS = Table(
@@ -38,30 +40,36 @@ WINDOW_COVERAGE = Table(
 )
 
 
-def start_staging(responses: DataFrame, job: StreamJob) -> StreamingQuery:
-    """Stage each listed activity once, from the window it was created in.
+def start_staging(
+    responses: DataFrame, job: StreamJob, database: Target | None = None
+) -> StreamingQuery:
+    """Stage the activities of a stream of list responses, in `database` or the job's target."""
+
+    def stage_batch(entries: DataFrame, target: Store) -> Sequence[Change]:
+        return divert(stage_listed(entries, target.read(PAYLOADS), database or target), database)
+
+    return job.start(explode_entries(parse_lists(responses)), stage_batch)
+
+
+def stage_listed(entries: DataFrame, payloads: DataFrame, target: Target) -> list[Change]:
+    """The changes that stage each listed activity once, from the window it was created in.
 
     A window includes its start and not its end. Failed polls are recorded for another try, and
     missing or bad payloads are quarantined.
     """
-
-    def stage_batch(entries: DataFrame, target: Store) -> list[Change]:
-        listed = KeyFilter(entries.select("guid"))
-        staged = listed.narrow(target.read(STAGING).select("guid"))
-        unstaged = without_key_in(listed_guids(entries), staged)
-        details = first_details(listed.narrow(target.read(PAYLOADS)))
-        judged = judge_for_staging(attach_details(unstaged, details))
-        sound, rejected = split_rejects(judged, F.lit(True))
-        in_window = lookup(entries, sound.select("guid", "created_on"), ["guid"], "inner").where(
-            "created_on >= window_from AND created_on < window_to"
-        )
-        return [
-            append_rows(STAGING, having_key_in(sound, in_window.select("guid"))),
-            append_new(target, STAGING_QUARANTINE, rejected),
-            append_rows(FAILED_POLLS, entries.where("status = 'failed'")),
-        ]
-
-    return job.start(explode_entries(parse_lists(responses)), stage_batch)
+    listed = KeyFilter(entries.select("guid"))
+    staged = listed.narrow(target.read(STAGING).select("guid"))
+    unstaged = without_key_in(listed_guids(entries), staged)
+    judged = judge_for_staging(attach_details(unstaged, first_details(listed.narrow(payloads))))
+    sound, rejected = split_rejects(judged, F.lit(True))
+    in_window = lookup(entries, sound.select("guid", "created_on"), ["guid"], "inner").where(
+        "created_on >= window_from AND created_on < window_to"
+    )
+    return [
+        append_rows(STAGING, having_key_in(sound, in_window.select("guid"))),
+        append_new(target, STAGING_QUARANTINE, rejected),
+        upsert_rows(FAILED_POLLS, entries.where("status = 'failed'")),
+    ]
 
 
 def start_window_coverage(responses: DataFrame, job: StreamJob) -> StreamingQuery:

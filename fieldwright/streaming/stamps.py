@@ -16,9 +16,9 @@ from fieldwright.operators.keyed import lookup
 from fieldwright.operators.narrowing import KeyFilter, narrow_to
 from fieldwright.operators.ordered import with_preceding
 from fieldwright.operators.usage import lookup_parent
+from fieldwright.scratch import materialize
 from fieldwright.settings import LOOKBACK
 from fieldwright.sources.changes import Change, append_rows, update_rows, upsert_rows
-from fieldwright.sources.scratch import materialize
 from fieldwright.sources.store import Store
 from fieldwright.streaming.dedup import new_activities
 from fieldwright.streaming.runner import StreamJob

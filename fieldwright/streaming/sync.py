@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
-from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,12 +14,12 @@ from fieldwright.operators import usage
 from fieldwright.operators.forms import explode_lines
 from fieldwright.operators.keyed import lookup
 from fieldwright.plans.sync import LEDGER, REPORT_COLUMNS, UNMATCHED_REPORTS, SyncRun
+from fieldwright.scratch import materialize
 from fieldwright.session import shared_property
 from fieldwright.settings import LOOKBACK, USAGE
 from fieldwright.sources.changes import Change, Target, delete_rows
-from fieldwright.sources.scratch import materialize
 from fieldwright.sources.store import Store
-from fieldwright.streaming.runner import StreamJob
+from fieldwright.streaming.runner import Clock, StreamJob, divert
 
 
 @dataclass
@@ -84,32 +83,20 @@ class SyncBatch(SyncRun):
         return outdated + super().bookkeeping_changes()
 
 
-def sync_batch(
-    target: Store, erp: Target | None, now: datetime, **options: Any
-) -> Sequence[Change]:
-    """Sync one batch, and return the changes that are left to commit to the stream's target.
-
-    An `erp` elsewhere is committed to at once. Its ledger makes a repeated batch harmless.
-    """
-    changes = SyncBatch.over(target, erp or target, now, **options).changes()
-    if erp is None or not changes:
-        return changes
-    erp.commit(changes)
-    return []
-
-
 def start_sync(
     feed: DataFrame,
     job: StreamJob,
     lookback: timedelta = LOOKBACK,
     erp: Target | None = None,
-    clock: Callable[[], datetime] = datetime.now,
+    clock: Clock = datetime.now,
 ) -> StreamingQuery:
     """Keep the ERP tables, in `erp` or else the job's target, in step with a stream of feed rows.
 
     A report whose requisition has not arrived waits for `lookback`, and then expires.
     """
-    return job.start(
-        feed.select("seq", "polled_at", "guid", "consecutive"),
-        lambda batch, target: sync_batch(target, erp, clock(), feed=batch, lookback=lookback),
-    )
+
+    def sync_batch(batch: DataFrame, target: Store) -> Sequence[Change]:
+        run = SyncBatch.over(target, erp or target, clock(), feed=batch, lookback=lookback)
+        return divert(run.changes(), erp)
+
+    return job.start(feed.select("seq", "polled_at", "guid", "consecutive"), sync_batch)

@@ -9,8 +9,8 @@ from fieldwright.operators.forms import valid_reports
 from fieldwright.operators.keyed import last_per_key
 from fieldwright.operators.narrowing import narrow_to
 from fieldwright.operators.usage import reported_quantities
+from fieldwright.scratch import materialize
 from fieldwright.sources.changes import Change, append_rows, delete_rows
-from fieldwright.sources.scratch import materialize
 from fieldwright.sources.store import Store
 from fieldwright.streaming.dedup import new_activities
 from fieldwright.streaming.runner import StreamJob

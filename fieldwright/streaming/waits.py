@@ -14,9 +14,9 @@ from fieldwright.operators.feed import drop_registered
 from fieldwright.operators.forms import judge_listings
 from fieldwright.operators.keyed import first_per_key, lookup
 from fieldwright.operators.narrowing import KeyFilter
+from fieldwright.scratch import materialize
 from fieldwright.settings import LOOKBACK, REQUISITION, USAGE
 from fieldwright.sources.changes import Change, append_rows, delete_rows, replace_rows
-from fieldwright.sources.scratch import materialize
 from fieldwright.sources.store import Store
 from fieldwright.streaming.dedup import track_firsts
 from fieldwright.streaming.runner import StreamJob

@@ -119,6 +119,15 @@ def test_emergency_scores_depend_on_the_comments_alone(spark, messy, messy_dir,
     assert rescored == pytest.approx(scores)
 
 
+def test_emergency_scores_without_comments_are_the_base_rate(spark, tmp_path):
+    world = World().add_document(9, comments="Humo")
+    for number, flag in enumerate([1, 0, 0, 0]):
+        world.add_document(number, created_on=datetime(2019, 7, 1))
+        world.add(DOCUMENT_EXT, document_id=number, is_emergency=flag)
+    scores = values(classify_emergencies(spark, world.save(tmp_path)), "score")
+    assert scores == pytest.approx([0.25])
+
+
 def test_emergency_scores_without_anything_to_learn_from(spark, tmp_path):
     folder = World().add_document(1, comments="Humo").save(tmp_path)
     assert values(classify_emergencies(spark, folder), "label", "score") == [(None, 0)]
@@ -150,6 +159,19 @@ def test_segments_are_tight_and_distances_true(spark, tables_at, scale):
     assert (own**2).sum() <= 0.35 * ((profiles - profiles.mean()) ** 2).values.sum()
 
 
+@pytest.mark.parametrize("product_types", [[1], [1, 1, 2, 3]])
+def test_fewer_profiles_than_segments(spark, tmp_path, product_types):
+    world = World()
+    for number, product_type in enumerate(product_types):
+        world.add(PRODUCTS, product_id=number, product_type_id=product_type)
+        world.add_document(number).add(DOCUMENT_EXT, document_id=number, cost_center=f"CC-{number}")
+        for line_number in range(10):
+            world.add(ITEMS, document_id=number, line_number=line_number, catalog_product_id=number)
+    segments = segment_cost_centers(spark, world.save(tmp_path))
+    assert len(set(values(segments, "segment"))) == len(set(product_types))
+    assert values(segments, "distance") == [0] * len(product_types)
+
+
 def test_layouts_of_forms_held_out_of_the_catalog_are_recovered(spark, tables_at, tmp_path):
     world = World.load(tables_at("sf0.01"))
     held_out = ("frm-req-03", "frm-use-02")

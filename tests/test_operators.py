@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fieldwright.operators import baskets, graphs, keyed, narrowing, ordered, spelling, windows
-from fieldwright.sources.scratch import materialize
+from fieldwright.scratch import materialize
 from tests.support.brute_force import components, edit_distance, walk
 from tests.support.compare import values
 from tests.support.fixtures import configured
@@ -193,10 +193,10 @@ def test_the_nearest_name_is_always_found(spark, rng, names):
     assert values(nearest, "name", "distance", "id") == sorted(expected)
 
 
-@pytest.mark.parametrize("min_baskets", [2, 3])
+@pytest.mark.parametrize("min_baskets", [1, 2, 3])
 def test_frequent_pairs(spark, rng, min_baskets):
     contents = [rng.sample(range(30), rng.randint(1, 6)) for _ in range(150)]
-    contents += [rng.sample(range(900), 300) for _ in range(4)]
+    contents += [rng.sample(range(400), size) for size in (64, 65, 65, 100, 200, 300)]
     members = [(basket, item) for basket, items in enumerate(contents) for item in items]
     support = Counter(item for _, item in members)
     together = Counter(pair for items in contents for pair in combinations(sorted(items), 2))

@@ -13,13 +13,14 @@ from pyspark.errors import StreamingQueryException
 
 import tests
 from fieldwright.plans.fetching import COST_CENTERS, fetch_unregistered, refresh_cost_centers
+from fieldwright.plans.staging import STAGING
 from fieldwright.plans.sync import LEDGER
 from fieldwright.sources import service as service_module
 from fieldwright.sources.polling import PollSchedule, poll_lists, read_lists
 from fieldwright.sources.responses import LiveResponses
 from fieldwright.sources.service import HttpFormService, ServiceError
 from fieldwright.sources.store import Store
-from fieldwright.streaming.landing import start_landing, start_live_sync
+from fieldwright.streaming.landing import start_landing, start_live_staging, start_live_sync
 from fieldwright.streaming.runner import StreamJob
 from fieldwright.tables import DOCUMENTS, FEED, ITEMS, LIST_RESPONSES, LOCATIONS, PAYLOADS
 from tests.support.compare import values
@@ -116,6 +117,14 @@ def test_live_sync_holds_a_report_until_its_requisition_is_polled(spark, service
     assert values(job.open_target(spark).read(ITEMS), "qty_requested", "qty_used") == [(5, 2)]
 
 
+def test_an_activity_on_the_edge_of_two_polls_is_staged_once(spark, service, tmp_path, target_dir):
+    job = StreamJob(None, target_dir, f"{tmp_path}/checkpoint", period=None)
+    for minute, staged in [(1, []), (7, ["req", "use"])]:
+        lists = poll_lists(spark, service, PollSchedule.back_to_back(at(0), at(minute)))
+        start_live_staging(lists, job, LiveResponses(service, connections=2)).awaitTermination()
+        assert values(job.open_target(spark).read(STAGING), "guid") == staged
+
+
 def test_only_missing_details_are_requested(spark, service, tmp_path, target_dir):
     world = World().add_document(1, activity_guid="registered")
     for guid in ["req", "req", "use", "registered", "unknown", None]:

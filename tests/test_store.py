@@ -7,10 +7,10 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
+from fieldwright.scratch import materialize, scratch_path, scratch_scope
 from fieldwright.sources import store as store_module
 from fieldwright.sources.archive import archive_payloads, read_archive
 from fieldwright.sources.changes import append_rows, delete_rows, replace_rows, upsert_rows
-from fieldwright.sources.scratch import materialize, scratch_path, scratch_scope
 from fieldwright.sources.store import ConcurrentCommit, Store
 from fieldwright.tables import FEED, PAYLOADS, Table
 from tests.support.compare import values

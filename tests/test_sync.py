@@ -6,6 +6,7 @@ from decimal import Decimal
 
 import pytest
 
+from fieldwright import files
 from fieldwright.plans.increments import RUN_LOG, load_range
 from fieldwright.plans.quarantine import RELEASED, recheck_quarantine, sync_released
 from fieldwright.plans.sync import (
@@ -16,7 +17,6 @@ from fieldwright.plans.sync import (
     run_sync_with_settings,
 )
 from fieldwright.settings import REQUISITION, USAGE, SettingsError
-from fieldwright.sources import files
 from fieldwright.sources.store import Store
 from fieldwright.tables import CONTACTS, DOCUMENT_EXT, DOCUMENT_FISCAL, DOCUMENTS, ITEMS, PRODUCTS
 from tests.support.compare import records, values
@@ -170,6 +170,16 @@ def test_released_activities_are_synced_without_undoing_later_reports(spark, tmp
     assert erp.read(RELEASED).isEmpty()
 
 
+def test_an_orphan_can_be_revisited_once_its_parent_has_come(spark, tmp_path, target_dir):
+    world = World().submit("early", report("200", line("A", "2")))
+    run_sync(spark, world.save(tmp_path / "in"), target_dir, NOW, kinds=[USAGE])
+    folder = world.submit("late", requisition(line("A", "5")), folio="200").save(tmp_path / "in")
+    erp = run_sync(spark, folder, target_dir, NOW, revisit=["orphan"])
+    assert values(erp.read(LEDGER), "status") == ["applied", "applied"]
+    assert values(erp.read(ITEMS), "qty_used") == [2]
+    assert erp.read(UNMATCHED_REPORTS).isEmpty()
+
+
 def test_replaying_a_range_writes_nothing(spark, input_dir, target_dir):
     for _ in range(2):
         erp = load_range(spark, input_dir, target_dir, at(0), at(1), NOW)
