@@ -73,7 +73,8 @@ def build_parser() -> argparse.ArgumentParser:
     add(_sync_with_settings, "settings", times=["now"])
     add(_sync_range, "input", "target", times=["start", "end", "now"])
     add(_sync_database, "input", "connection", times=["now"])
-    add(_retry_rejected, "input", "target", times=["now"])
+    retry = add(_retry_rejected, "input", "target", times=["now"])
+    retry.add_argument("--service", metavar="PATH", help="fetch the activities again first")
 
     onboard = add(_onboard, "input", "target", times=["now"])
     onboard.add_argument("--form", required=True)
@@ -97,6 +98,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     follow = add(_follow_feed, "source", "input", "target", "checkpoint")
     poll = add(_poll, "service", "target", "checkpoint", times=["start"])
+    poll.add_argument("--zone", required=True, help="the service's, such as America/Mexico_City")
     poll.add_argument("--then", choices=["sync", "stage"], help="what to do with each landed batch")
     poll.add_argument("--input", metavar="PATH", help="the form catalog and ERP tables, to sync")
     lists = add(_follow_lists, "source", "input", "target", "checkpoint")
@@ -140,8 +142,11 @@ def _sync_database(spark: SparkSession, args: Arguments) -> None:
 
 def _retry_rejected(spark: SparkSession, args: Arguments) -> None:
     """Check quarantined activities on their newest payload, and sync the sound ones."""
+    target = Store(spark, args.target, base=args.input)
+    if args.service:
+        refetch_quarantine(target, LiveResponses(_service(spark, args)), args.now)
     with scratch_scope(spark):
-        recheck_quarantine(Store(spark, args.target, base=args.input))
+        recheck_quarantine(target)
     _show_ledger(sync_released(spark, args.input, args.target, args.now))
 
 
@@ -199,8 +204,8 @@ def _follow_lists(spark: SparkSession, args: Arguments) -> None:
 
 def _poll(spark: SparkSession, args: Arguments) -> None:
     """Poll the service whose addresses and login are in a JSON file, and land what it returns."""
-    service = HttpFormService(**json.loads(files.read_text(spark, args.service)))
-    schedule = PollSchedule(args.start, period=args.period, lookback=args.lookback)
+    service = _service(spark, args)
+    schedule = PollSchedule(args.start, period=args.period, lookback=args.lookback, zone=args.zone)
     lists, source = poll_lists(spark, service, schedule), LiveResponses(service)
     job = _stream_job(args)
     if args.then == "sync":
@@ -228,6 +233,10 @@ def _queries(spark: SparkSession, args: Arguments) -> None:
         print(f"{name}: {inspect.getdoc(function).splitlines()[0]}")
 
 
+def _service(spark: SparkSession, args: Arguments) -> HttpFormService:
+    return HttpFormService(**json.loads(files.read_text(spark, args.service)))
+
+
 def _database(spark: SparkSession, args: Arguments) -> DatabaseTarget | None:
     if args.connection is None:
         return None

@@ -89,4 +89,4 @@ def _pairs_by_block(members: DataFrame) -> DataFrame:
 
     every_block = side("a", f"explode(sequence(0, {blocks} - 1))")
     own_block = side("b", f"pmod(xxhash64(item), {blocks})")
-    return every_block.join(own_block, ["basket", "block"]).where("item_a < item_b")
+    return every_block.join(own_block.hint("merge"), ["basket", "block"]).where("item_a < item_b")

@@ -1,4 +1,8 @@
-"""Exact edit-distance matching of names through equi-joins on patterns."""
+"""Exact edit-distance matching of names through equi-joins on patterns.
+
+The planner takes patterns to be as small as the names they come from, so their joins carry a hint
+that keeps it from broadcasting them.
+"""
 
 from __future__ import annotations
 
@@ -23,7 +27,7 @@ def single_edit_links(names: DataFrame) -> DataFrame:
     """
     rest = "concat(left(name, step div 2), substr(name, step div 2 + step % 2 + 1))"
     patterns = (
-        names.toDF("id", "name")
+        _spread(names.toDF("id", "name"))
         .selectExpr("id", "name", "explode(sequence(0, 2 * length(name))) AS step")
         .selectExpr("id", "step div 2 AS position", f"{rest} AS rest")
         # A 128-bit digest stands for the pattern, so long names shuffle no more per pattern.
@@ -34,7 +38,7 @@ def single_edit_links(names: DataFrame) -> DataFrame:
         .agg(F.min("id").alias("lowest_id"), F.count("*").alias("names"))
         .where("names > 1")
     )
-    links = lookup(patterns, shared, ["high", "low"], "inner")
+    links = lookup(patterns, shared.hint("merge"), ["high", "low"], "inner")
     return links.where("id != lowest_id").select("lowest_id", "id")
 
 
@@ -45,15 +49,17 @@ def nearest_names(typed: DataFrame, catalog: DataFrame) -> DataFrame:
     name repeats the text before, between and after those two. Only names that agree on all three
     pieces are compared, and the number of patterns per name does not grow with its length.
     """
+    catalog = materialize(catalog.dropna().groupBy("name").agg(F.min("id").alias("id")))
     typed = typed.select("name").distinct()
-    catalog = catalog.dropna().groupBy("name").agg(F.min("id").alias("id"))
     equal = typed.join(catalog, "name").withColumn("distance", F.lit(0))
 
-    edited = typed.join(catalog, "name", "left_anti")
-    probes = _two_gap_patterns(edited, growths=list(product((-1, 0, 1), repeat=2)))
-    entries = _two_gap_patterns(catalog, growths=[(0, 0)]).withColumnRenamed("name", "known_name")
+    # Patterns travel with a number instead of their name. A collision only adds a candidate.
+    edited = typed.join(catalog, "name", "left_anti").withColumn("digest", F.xxhash64("name"))
+    probes = _two_gap_patterns(edited, "digest", growths=list(product((-1, 0, 1), repeat=2)))
+    entries = _two_gap_patterns(catalog, "id", growths=[(0, 0)])
+    pairs = lookup(probes, entries.hint("merge"), ["pattern"], "inner").drop("pattern").distinct()
     near = (
-        lookup(probes, entries, ["pattern"], "inner")
+        lookup(lookup(pairs, edited, ["digest"]), catalog.toDF("known_name", "id"), ["id"])
         .withColumn("distance", F.levenshtein("name", "known_name", MAX_EDITS))
         .where("distance >= 0")
         .groupBy("name")
@@ -62,7 +68,14 @@ def nearest_names(typed: DataFrame, catalog: DataFrame) -> DataFrame:
     return equal.unionByName(near.select("name", "best.*"))
 
 
-def _two_gap_patterns(names: DataFrame, growths: list[tuple[int, int]]) -> DataFrame:
+def _spread(names: DataFrame) -> DataFrame:
+    """Use every core, since partitions sized for the names would be too few for their patterns."""
+    spark = names.sparkSession
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return names.repartition(max(configured, spark.sparkContext.defaultParallelism), "name")
+
+
+def _two_gap_patterns(names: DataFrame, key: str, growths: list[tuple[int, int]]) -> DataFrame:
     """A `pattern` per pair of left-out segments, and per way the two edits changed the length."""
     variants = ", ".join(
         f"struct({first}, {second}, {grew_first}, {grew_first + grew_second})"
@@ -78,10 +91,9 @@ def _two_gap_patterns(names: DataFrame, growths: list[tuple[int, int]]) -> DataF
     between = f"substr(name, {resume} + shift + 1, {start('gap_b')} - {resume})"
     after = f"right(name, size - {start('gap_b + 1')})"
     return (
-        names.selectExpr("*", f"inline(array({variants})) AS (gap_a, gap_b, shift, growth)")
+        _spread(names)
+        .selectExpr("*", f"inline(array({variants})) AS (gap_a, gap_b, shift, growth)")
         .withColumn("size", F.length("name") - F.col("growth"))
         .where("size >= 0")
-        .selectExpr(
-            *names.columns, f"xxhash64(size, gap_a, gap_b, {before}, {between}, {after}) AS pattern"
-        )
+        .selectExpr(key, f"xxhash64(size, gap_a, gap_b, {before}, {between}, {after}) AS pattern")
     )

@@ -11,10 +11,12 @@ from fieldwright.operators.feed import listed_guids
 from fieldwright.operators.forms import attach_details, judge_activities
 from fieldwright.operators.keyed import having_key_in, last_per_key, without_key_in
 from fieldwright.operators.narrowing import narrow_to
+from fieldwright.plans.fetching import as_fetches
 from fieldwright.plans.sync import QUARANTINE, SyncRun
 from fieldwright.scratch import materialize, scratch_scope
 from fieldwright.sources.activities import judged_activities
 from fieldwright.sources.changes import append_rows, replace_rows, upsert_rows
+from fieldwright.sources.responses import ResponseSource
 from fieldwright.sources.store import Store
 from fieldwright.tables import FEED, FORMS, LOCATIONS, PAYLOADS, Table
 
@@ -43,6 +45,13 @@ def validate_feed(target: Store) -> DataFrame:
     return verdicts.drop("payload")
 
 
+def refetch_quarantine(target: Store, source: ResponseSource, now: datetime) -> None:
+    """Ask the service again for every quarantined activity, and land the answers."""
+    with scratch_scope(target.spark):
+        responses = materialize(source.activity_details(target.read(QUARANTINE).select("guid")))
+        target.commit([append_rows(PAYLOADS, as_fetches(responses, target, now))])
+
+
 def recheck_quarantine(target: Store) -> DataFrame:
     """Judge quarantined activities on their newest payload, and release those that are now sound.
 

@@ -7,9 +7,10 @@ missed, spread over several tasks, so that no time range is skipped.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime, timedelta
 from uuid import uuid4
+from zoneinfo import ZoneInfo
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import (
@@ -20,7 +21,7 @@ from pyspark.sql.datasource import (
 )
 from pyspark.sql.types import StructType
 
-from fieldwright.functions.times import EPOCH, SECOND
+from fieldwright.functions.times import SECOND
 from fieldwright.session import ship_code_with_tasks
 from fieldwright.settings import LOOKBACK, POLL_PERIOD
 from fieldwright.sources.service import FormService
@@ -31,13 +32,15 @@ from fieldwright.tables import LIST_RESPONSES
 class PollSchedule:
     """A poll at every multiple of `period` after `start`, until `end` or forever.
 
-    Each asks for the last `lookback`, so that an activity uploaded late is still listed.
+    Each asks for the last `lookback`, so that an activity uploaded late is still listed. Times are
+    wall-clock times in the service's `zone`.
     """
 
     start: datetime
     end: datetime | None = None
     period: timedelta = POLL_PERIOD
     lookback: timedelta = LOOKBACK
+    zone: str = "UTC"
     connections: int = 8
 
     def __post_init__(self) -> None:
@@ -46,12 +49,20 @@ class PollSchedule:
         if self.lookback < self.period:
             raise ValueError("a lookback shorter than the poll period would skip activities")
 
-    @classmethod
-    def back_to_back(
-        cls, start: datetime, end: datetime | None = None, period: timedelta = POLL_PERIOD
-    ) -> PollSchedule:
-        """A schedule whose every window starts where the last one ended."""
-        return cls(start, end, period, lookback=period)
+    def back_to_back(self) -> PollSchedule:
+        """The same polls, with each window starting where the last one ended."""
+        return replace(self, lookback=self.period)
+
+    def second_of(self, time: datetime) -> int:
+        return int(time.replace(tzinfo=ZoneInfo(self.zone)).timestamp())
+
+    def window_at(self, second: int) -> tuple[datetime, datetime]:
+        """The range that a poll asks for. It also spans an hour that the clocks skipped."""
+        start, end = (
+            datetime.fromtimestamp(second - back, ZoneInfo(self.zone)).replace(tzinfo=None)
+            for back in (self.lookback.total_seconds(), 0)
+        )
+        return min(start, end - self.lookback), end
 
 
 def read_lists(spark: SparkSession, service: FormService, schedule: PollSchedule) -> DataFrame:
@@ -71,12 +82,14 @@ class _ListPoller(DataSourceStreamReader):
         self.service, self.schedule = service, schedule
 
     def initialOffset(self) -> dict:
-        return {"second": (self.schedule.start - EPOCH) // SECOND}
+        return {"second": self.schedule.second_of(self.schedule.start)}
 
     def latestOffset(self) -> dict:
-        due = min(datetime.now(), self.schedule.end or datetime.max)
-        last_poll = due - (due - EPOCH) % self.schedule.period
-        return {"second": (max(last_poll, self.schedule.start) - EPOCH) // SECOND}
+        due = int(datetime.now().timestamp())
+        if self.schedule.end is not None:
+            due = min(due, self.schedule.second_of(self.schedule.end))
+        last_poll = due - due % (self.schedule.period // SECOND)
+        return {"second": max(last_poll, self.initialOffset()["second"])}
 
     def partitions(self, start: dict, end: dict) -> list[InputPartition]:
         step = self.schedule.period // SECOND
@@ -87,8 +100,7 @@ class _ListPoller(DataSourceStreamReader):
 
     def read(self, partition: InputPartition) -> Iterator[tuple]:
         for second in partition.value:
-            end = EPOCH + second * SECOND
-            start = end - self.schedule.lookback
+            start, end = self.schedule.window_at(second)
             yield second, start, end, self.service.list_activities(start, end)
 
 

@@ -3,7 +3,7 @@
 import io
 import json
 from dataclasses import dataclass
-from datetime import timedelta
+from datetime import datetime, timedelta
 from urllib.error import HTTPError
 from urllib.parse import parse_qsl
 
@@ -13,6 +13,7 @@ from pyspark.errors import StreamingQueryException
 
 import tests
 from fieldwright.plans.fetching import COST_CENTERS, fetch_unregistered, refresh_cost_centers
+from fieldwright.plans.quarantine import recheck_quarantine, refetch_quarantine, validate_feed
 from fieldwright.plans.staging import STAGING
 from fieldwright.plans.sync import LEDGER
 from fieldwright.sources import service as service_module
@@ -29,7 +30,10 @@ from tests.support.world import NOW, World, at, line, report, requisition
 cloudpickle.register_pickle_by_value(tests)
 
 # Each activity's minute of creation and payload.
-ACTIVITIES = {"use": (1, report("req", line("A", "2"))), "req": (6, requisition(line("A", "5")))}
+ACTIVITIES = {
+    "use": (1, report("req", line("A", "2"), CreatedOn=at(1).isoformat())),
+    "req": (6, requisition(line("A", "5"), CreatedOn=at(6).isoformat())),
+}
 
 
 @dataclass
@@ -70,11 +74,19 @@ def service(tmp_path):
 
 
 def test_back_to_back_windows_tile_the_range(spark, service):
-    lists = read_lists(spark, service, PollSchedule.back_to_back(at(0), at(10.2)))
+    schedule = PollSchedule(at(0), at(10.2), zone="Asia/Tokyo").back_to_back()
+    lists = read_lists(spark, service, schedule)
     ticks = [at(half_minutes / 2) for half_minutes in range(21)]
     assert values(lists, "window_from", "window_to") == list(zip(ticks, ticks[1:]))
 
 
+def test_a_poll_looks_back_across_a_skipped_hour():
+    after_the_jump = datetime(2019, 4, 7, 3, 2)
+    schedule = PollSchedule(after_the_jump, zone="America/Mexico_City")
+    window = schedule.window_at(schedule.second_of(after_the_jump))
+    assert window == (datetime(2019, 4, 7, 1, 52), after_the_jump)
+
+
 def test_a_schedule_with_holes_is_refused():
     with pytest.raises(ValueError, match="skip"):
         PollSchedule(at(0), period=timedelta(minutes=11))
@@ -120,7 +132,7 @@ def test_live_sync_holds_a_report_until_its_requisition_is_polled(spark, service
 def test_an_activity_on_the_edge_of_two_polls_is_staged_once(spark, service, tmp_path, target_dir):
     job = StreamJob(None, target_dir, f"{tmp_path}/checkpoint", period=None)
     for minute, staged in [(1, []), (7, ["req", "use"])]:
-        lists = poll_lists(spark, service, PollSchedule.back_to_back(at(0), at(minute)))
+        lists = poll_lists(spark, service, PollSchedule(at(0), at(minute)).back_to_back())
         start_live_staging(lists, job, LiveResponses(service, connections=2)).awaitTermination()
         assert values(job.open_target(spark).read(STAGING), "guid") == staged
 
@@ -143,6 +155,15 @@ def test_only_missing_details_are_requested(spark, service, tmp_path, target_dir
     assert service.requests() == ["req", "unknown", "unknown", "use", "use"]
 
 
+def test_a_quarantined_activity_is_released_by_a_new_fetch(spark, service, tmp_path, target_dir):
+    world = World().submit("req", "<html>busy</html>").submit("use", ACTIVITIES["use"][1])
+    target = Store(spark, target_dir, base=world.save(tmp_path / "in"))
+    validate_feed(target)
+    refetch_quarantine(target, LiveResponses(service, connections=2), NOW)
+    assert values(recheck_quarantine(target), "guid", "status") == [("req", "released")]
+    assert service.requests() == ["req"]
+
+
 def test_each_site_is_requested_once(spark, service, tmp_path, target_dir):
     world = World()
     for number, site in enumerate(["site", "site", "down", "nowhere"]):
