@@ -16,7 +16,7 @@ from fieldwright.functions.times import day_of
 from fieldwright.plans import repairs
 from fieldwright.plans.event_report import write_event_report
 from fieldwright.plans.increments import load_range
-from fieldwright.plans.quarantine import recheck_quarantine, sync_released
+from fieldwright.plans.quarantine import recheck_quarantine, refetch_quarantine, sync_released
 from fieldwright.plans.staging import clear_staging, stage_into
 from fieldwright.plans.sync import LEDGER, onboard_form, run_sync, run_sync_with_settings, sync_into
 from fieldwright.scratch import scratch_scope

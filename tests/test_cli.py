@@ -1,5 +1,7 @@
 """The command line reaches the jobs."""
 
+import json
+from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -7,10 +9,13 @@ import pytest
 
 from fieldwright.cli import main
 from fieldwright.plans.staging import STAGING
+from fieldwright.sources.archive import read_archive
+from fieldwright.sources.database_target import DatabaseTarget
+from fieldwright.sources.embedded import copy_tables, embedded_database
 from fieldwright.sources.store import Store
-from fieldwright.tables import SERVICE_EVENTS
+from fieldwright.tables import DOCUMENTS, ERP_TABLES, FEED, SERVICE_EVENTS
 from tests.support.compare import values
-from tests.support.world import START, World, line, requisition
+from tests.support.world import START, World, line, requisition, write_table
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -22,6 +27,59 @@ def input_dir(tmp_path):
     return world.save(tmp_path / "in")
 
 
+@pytest.fixture
+def service_file(tmp_path):
+    """Settings, made up for the test, of a service whose addresses are files with fixed answers."""
+    answers = {
+        "login_url": {"AccessToken": "token"},
+        "list_url": [{"GUID": "polled", "Consecutive": "7"}],
+        "activity_url": requisition(line("A", "3")),
+        "location_url": {"Values": [{"Value": "CC-1"}]},
+    }
+    settings = {"user": "ana", "password": "secret"}
+    for name, answer in answers.items():
+        (tmp_path / name).write_text(json.dumps(answer))
+        settings[name] = (tmp_path / name).as_uri()
+    (tmp_path / "service.json").write_text(json.dumps(settings))
+    return f"{tmp_path}/service.json"
+
+
+def test_from_the_service_into_a_database_and_out_again(spark, input_dir, service_file, tmp_path):
+    start = (datetime.now(UTC) - timedelta(minutes=2)).replace(tzinfo=None).isoformat()
+    with embedded_database(spark) as database:
+        copy_tables(Store(spark, input_dir), database, ERP_TABLES)
+        (tmp_path / "erp.json").write_text(json.dumps({"url": database.url, "connections": 2}))
+        main(
+            f"""poll --service {service_file} --zone UTC --start {start} --once --then sync
+                --input {input_dir} --target {tmp_path}/landed --checkpoint {tmp_path}/checkpoint
+                --connection {tmp_path}/erp.json""".split()
+        )
+        assert values(DatabaseTarget(database).read(DOCUMENTS), "activity_guid") == ["polled"]
+        main(
+            f"""extract --connection {tmp_path}/erp.json --table {DOCUMENTS.name}
+                --equal-to {{"document_type_id":40}} --split-on document_id
+                --time-column created_on --output {tmp_path}/extract""".split()
+        )
+    assert pq.read_table(tmp_path / "extract")["folio"].to_pylist() == ["7"]
+
+
+def test_a_streamed_reject_is_fetched_again_and_synced(spark, service_file, tmp_path, target_dir):
+    world = World().submit("g", None)
+    write_table(FEED, world.rows[FEED], tmp_path / "inbox" / "1.parquet")
+    folders = f"--input {world.save(tmp_path / 'in')} --target {target_dir}"
+    stream = f"--source {tmp_path}/inbox --checkpoint {tmp_path}/checkpoint --once"
+    main(f"follow-feed {folders} {stream}".split())
+    assert Store(spark, target_dir).read(DOCUMENTS).isEmpty()
+    main(f"retry-rejected {folders} --service {service_file}".split())
+    assert values(Store(spark, target_dir).read(DOCUMENTS), "activity_guid") == ["g"]
+
+
+def test_archiving_a_day(spark, input_dir, target_dir):
+    days = ["--start", "2019-09-05", "--end", "2019-09-05"]
+    main(["archive", "--input", input_dir, "--output", target_dir, *days])
+    assert values(read_archive(spark, target_dir), "guid") == ["g"]
+
+
 def test_a_report_can_read_the_target_of_a_sync(input_dir, target_dir, tmp_path, capsys):
     main(["sync", "--input", input_dir, "--target", target_dir, "--kinds", "requisition"])
     assert "applied" in capsys.readouterr().out
