@@ -23,7 +23,8 @@ FILTER_WORDS = 1 << 21
 class KeyFilter:
     """The keys of one run or batch, as a Bloom filter on the scans of the tables it consults.
 
-    The filter is built when the first large table comes along, and is reused for the others.
+    The filter is built when the first large table comes along, and is reused for the others. Ids
+    grow with time, so the range of an id key also lets the scan skip most files unread.
     """
 
     def __init__(self, keys: DataFrame) -> None:
@@ -34,7 +35,10 @@ class KeyFilter:
         threshold = table.sparkSession.conf.get(NARROW_FROM_SETTING, str(NARROW_FROM_BYTES))
         if _estimated_bytes(table) <= int(threshold):
             return table
-        word, bits = self._place(columns or self._keys.columns)
+        columns = columns or self._keys.columns
+        if self._keys.dtypes[0][1] == "bigint":
+            table = table.where(F.col(columns[0]).between(*self._id_range))
+        word, bits = self._place(columns)
         is_set = F.expr(f"_word = {word} AND _bits & {bits} = {bits}")
         return table.join(F.broadcast(self._words), is_set, "left_semi")
 
@@ -42,6 +46,11 @@ class KeyFilter:
         """Exactly the rows that have one of the keys."""
         return having_key_in(self.narrow(table), self._keys)
 
+    @shared_property
+    def _id_range(self) -> tuple[int | None, int | None]:
+        first_column = self._keys.columns[0]
+        return tuple(self._keys.agg(F.min(first_column), F.max(first_column)).first())
+
     @shared_property
     def _words(self) -> DataFrame:
         word, bits = self._place(self._keys.columns)

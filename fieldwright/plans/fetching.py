@@ -60,13 +60,13 @@ def unpack_lists(responses: DataFrame, target: Store) -> DataFrame:
     return explode_entries(lists)
 
 
-def request_details(guids: DataFrame, source: ResponseSource, landing: Store) -> DataFrame:
-    """Ask once for each of the distinct guids that has no landed payload yet.
+def request_details(guids: DataFrame, source: ResponseSource, landed: DataFrame) -> DataFrame:
+    """Ask once for each of the distinct guids that has no payload among those `landed`.
 
     A request is not repeatable, so the responses are written down before anything reads them.
     """
-    landed = narrow_to(landing.read_or_empty(PAYLOADS).select("guid"), guids)
-    return materialize(source.activity_details(without_key_in(guids, landed)))
+    answered = narrow_to(landed.select("guid"), guids)
+    return materialize(source.activity_details(without_key_in(guids, answered)))
 
 
 def as_fetches(responses: DataFrame, landing: Store, now: datetime) -> DataFrame:
@@ -86,7 +86,7 @@ def fetch_unregistered(
     """
     wanted = materialize(drop_registered(first_listings(feed, "consecutive"), documents))
     guids = wanted.select("guid")
-    responses = request_details(guids, source, landing)
+    responses = request_details(guids, source, landing.read_or_empty(PAYLOADS))
     landing.commit([append_rows(PAYLOADS, as_fetches(responses, landing, now))])
 
     failures = responses.where(F.col("error").isNotNull()).select("guid", "error")

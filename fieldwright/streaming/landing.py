@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
@@ -10,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from fieldwright.functions.times import wall_clock
 from fieldwright.operators.feed import explode_entries, listed_guids, parse_lists
 from fieldwright.operators.forms import parse_activities
 from fieldwright.operators.keyed import without_key_in
@@ -23,25 +23,23 @@ from fieldwright.sources.store import Store
 from fieldwright.streaming.runner import Clock, StreamJob, divert
 from fieldwright.streaming.staging import stage_listed
 from fieldwright.streaming.sync import SyncBatch
-from fieldwright.tables import FEED, LIST_RESPONSES, LOCATIONS, PAYLOADS, Table
+from fieldwright.tables import FEED, LIST_RESPONSES, LOCATIONS, PAYLOADS
 
 # `seq` is the response id followed by this many bits for the place in the list.
 _POSITION_BITS = 30
+# A batch reads only payloads landed this recently; an activity listed later is fetched again.
+_REUSE_PAYLOADS_FOR = timedelta(days=1)
 
 
 @dataclass(frozen=True)
 class _Polled:
-    """What one batch of polls brought: its list entries, and the rows to land in each table."""
+    """One batch of polls: the `changes` that land it, and the inputs to process it with."""
 
-    target: Store
+    changes: list[Change]
     entries: DataFrame
-    rows: Mapping[Table, DataFrame]
-
-    def changes(self) -> list[Change]:
-        return [append_rows(table, rows) for table, rows in self.rows.items()]
-
-    def with_landed(self, table: Table) -> DataFrame:
-        return self.target.read_or_empty(table).union(table.conform(self.rows[table]))
+    feed: DataFrame
+    payloads: DataFrame
+    locations: DataFrame
 
 
 def start_landing(
@@ -52,7 +50,7 @@ def start_landing(
     A failed call fails its batch before anything is committed, and the restarted job repeats it.
     The target can serve as the input folder of every other job.
     """
-    return job.start(lists, lambda batch, target: _poll(batch, source, target, clock()).changes())
+    return job.start(lists, lambda batch, target: _poll(batch, source, target, clock()).changes)
 
 
 def start_live_sync(
@@ -72,12 +70,12 @@ def start_live_sync(
             target,
             erp or target,
             now,
-            feed=polled.rows[FEED],
-            payloads=polled.with_landed(PAYLOADS),
-            locations=polled.with_landed(LOCATIONS),
+            feed=polled.feed,
+            payloads=polled.payloads,
+            locations=polled.locations,
             lookback=lookback,
         )
-        return [*polled.changes(), *divert(run.changes(), erp)]
+        return [*polled.changes, *divert(run.changes(), erp)]
 
     return job.start(lists, land_and_sync)
 
@@ -93,8 +91,8 @@ def start_live_staging(
 
     def land_and_stage(batch: DataFrame, target: Store) -> list[Change]:
         polled = _poll(batch, source, target, clock())
-        staged = stage_listed(polled.entries, polled.with_landed(PAYLOADS), database or target)
-        return [*polled.changes(), *divert(staged, database)]
+        staged = stage_listed(polled.entries, polled.payloads, database or target)
+        return [*polled.changes, *divert(staged, database)]
 
     return job.start(lists, land_and_stage)
 
@@ -111,17 +109,25 @@ def _poll(responses: DataFrame, source: ResponseSource, target: Store, now: date
         }
     )
 
-    details = request_details(listed_guids(feed), source, target)
+    is_recent = F.col("fetched_at") >= wall_clock(now - _REUSE_PAYLOADS_FOR)
+    recent = target.read_or_empty(PAYLOADS).where(is_recent)
+    details = request_details(listed_guids(feed), source, recent)
     _fail_on_any(details.where("error IS NOT NULL").select("guid", "error"), "detail")
 
     sites = parse_activities(details).select("location_guid").dropna().distinct()
-    known_sites = target.read_or_empty(LOCATIONS).select("location_guid")
-    locations = materialize(source.locations(without_key_in(sites, known_sites)))
+    known = target.read_or_empty(LOCATIONS)
+    locations = materialize(source.locations(without_key_in(sites, known.select("location_guid"))))
     _fail_on_any(locations.where("error IS NOT NULL").drop("payload"), "location")
 
-    fetches = as_fetches(details, target, now)
-    rows = {LIST_RESPONSES: responses, FEED: feed, PAYLOADS: fetches, LOCATIONS: locations}
-    return _Polled(target, entries, rows)
+    fetches = PAYLOADS.conform(as_fetches(details, target, now))
+    landed = {LIST_RESPONSES: responses, FEED: feed, PAYLOADS: fetches, LOCATIONS: locations}
+    return _Polled(
+        changes=[append_rows(table, rows) for table, rows in landed.items()],
+        entries=entries,
+        feed=feed,
+        payloads=recent.union(fetches),
+        locations=known.union(LOCATIONS.conform(locations)),
+    )
 
 
 def _fail_on_any(failures: DataFrame, call: str) -> None:

@@ -74,6 +74,13 @@ def test_narrowing_filters_the_scan_without_a_shuffle(spark, skewed_rows):
     assert "Exchange hashpartitioning" not in final_plan(narrowed)
 
 
+def test_the_range_of_wanted_ids_reaches_the_scan(spark, skewed, skewed_rows):
+    wanted = sorted(row_id for _, row_id, _ in skewed)[-5:]
+    narrowed = narrowing.narrow_to(materialize(skewed_rows), frame(spark, "id bigint", zip(wanted)))
+    assert values(narrowed, "id") == wanted
+    assert f"GreaterThanOrEqual(id,{wanted[0]})" in final_plan(narrowed)
+
+
 def test_an_overfull_filter_loses_no_wanted_row(spark, skewed, skewed_rows, monkeypatch):
     monkeypatch.setattr(narrowing, "FILTER_WORDS", 4)
     wanted = sorted(row_id for _, row_id, _ in skewed[:100])
