@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import json
+import logging
 from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta
 
@@ -48,6 +49,8 @@ REPAIRS = {
 
 def main(argv: Sequence[str] | None = None) -> None:
     arguments = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("fieldwright").setLevel(logging.INFO)
     arguments.run(SparkSession.getActiveSession() or build_session(), arguments)
 
 

@@ -55,11 +55,6 @@ def first_payloads(payloads: DataFrame) -> DataFrame:
     return first_per_key(payloads, ["guid"], "fetch_id")
 
 
-def first_details(payloads: DataFrame) -> DataFrame:
-    """Only the `guid`, `fetch_id` and `payload` of each guid's earliest fetch."""
-    return first_payloads(payloads.select("guid", "fetch_id", "payload"))
-
-
 def attach_details(listings: DataFrame, details: DataFrame) -> DataFrame:
     """Pair listings with their payloads, both one row per guid; a missing payload is null."""
     # Both sides are already sorted by guid, and payload text should never be broadcast.
@@ -126,12 +121,12 @@ def judge_listings(
     listings: DataFrame, payloads: DataFrame, forms: DataFrame, locations: DataFrame
 ) -> DataFrame:
     """Judge listings, one per guid, on their first payloads."""
-    return judge_activities(attach_details(listings, first_details(payloads)), forms, locations)
+    return judge_activities(attach_details(listings, first_payloads(payloads)), forms, locations)
 
 
 def valid_reports(listings: DataFrame, payloads: DataFrame, forms: DataFrame) -> DataFrame:
     """The listings that are valid usage reports, with their `parent_folio` and `lines`."""
-    checked = _check_payloads(attach_details(listings, first_details(payloads)), forms)
+    checked = _check_payloads(attach_details(listings, first_payloads(payloads)), forms)
     is_valid_report = (F.col("kind") == USAGE) & F.col("reason").isNull()
     return checked.where(is_valid_report).select(*listings.columns, "parent_folio", "lines")
 

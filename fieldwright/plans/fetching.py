@@ -14,7 +14,7 @@ from fieldwright.operators.forms import (
     attach_details,
     extract_slots,
     first_activities,
-    first_details,
+    first_payloads,
     parse_activities,
 )
 from fieldwright.operators.keyed import last_per_key, without_key_in
@@ -97,7 +97,7 @@ def fetch_unregistered(
         .when(F.col("readable"), "ok")
         .otherwise("unreadable")
     )
-    landed = first_details(narrow_to(landing.read(PAYLOADS), guids))
+    landed = first_payloads(narrow_to(landing.read(PAYLOADS), guids))
     return parse_activities(attach_details(asked, landed)).select(
         "guid",
         "seq",

@@ -20,7 +20,7 @@ from fieldwright.operators.forms import (
     USAGE_SLOTS,
     attach_details,
     explode_lines,
-    first_details,
+    first_payloads,
     judge_activities,
 )
 from fieldwright.operators.keyed import lookup
@@ -158,7 +158,7 @@ class SyncRun:
             .join(listed.narrow(settled.select("guid")), "guid", "left_anti")
             .join(registered, "guid", "left")
         )
-        fetched = attach_details(listings, first_details(listed.narrow(self.payloads)))
+        fetched = attach_details(listings, first_payloads(listed.narrow(self.payloads)))
         worth_parsing = F.expr("if(registered_as IS NULL, payload, NULL)")
         sites = self.locations if REQUISITION in self.kinds else LOCATIONS.empty(self.spark)
         judged = judge_activities(fetched.withColumn("payload", worth_parsing), self.forms, sites)

@@ -35,6 +35,10 @@ class Target(Protocol):
         """Apply the changes in order, all or none."""
 
 
+def describe(changes: Sequence[Change]) -> str:
+    return ", ".join(f"{change.action} {change.table.name}" for change in changes) or "no changes"
+
+
 def append_rows(table: Table, rows: DataFrame) -> Change:
     return Change(table, "append", table.conform(rows))
 

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldwright.operators.forms import first_details
+from fieldwright.operators.forms import first_payloads
 from fieldwright.operators.narrowing import narrow_to
 from fieldwright.session import ship_code_with_tasks
 from fieldwright.sources.service import FormService, ServiceError
@@ -35,7 +35,7 @@ class RecordedResponses:
     recording: Store
 
     def activity_details(self, guids: DataFrame) -> DataFrame:
-        return _answer(guids, first_details(narrow_to(self.recording.read(PAYLOADS), guids)))
+        return _answer(guids, first_payloads(narrow_to(self.recording.read(PAYLOADS), guids)))
 
     def locations(self, location_guids: DataFrame) -> DataFrame:
         return _answer(location_guids, narrow_to(self.recording.read(LOCATIONS), location_guids))

@@ -9,6 +9,7 @@ so a job that stops halfway has changed nothing.
 from __future__ import annotations
 
 import json
+import logging
 from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
@@ -22,9 +23,11 @@ from pyspark.sql import functions as F
 from fieldwright import files
 from fieldwright.operators.keyed import union_by_name
 from fieldwright.session import run_together
-from fieldwright.sources.changes import Change, append_rows, delete_rows, replace_rows
+from fieldwright.sources.changes import Change, append_rows, delete_rows, describe, replace_rows
 from fieldwright.tables import Table
 
+logger = logging.getLogger(__name__)
+
 # A table's recent changes are merged once it is spread over more folders than this.
 MAX_PARTS = 24
 
@@ -129,6 +132,7 @@ class Store:
         except FileExistsError as error:
             raise ConcurrentCommit(f"{self.folder} has moved past commit {self.version}") from error
         self.version, self._parts, self.progress = self.version + 1, parts, progress
+        logger.info("Commit %d to %s: %s", self.version, self.folder, describe(changes))
 
     def write_part(self, change: Change, number: int) -> Part:
         """Write a change's rows, which stay invisible until a commit lists them."""

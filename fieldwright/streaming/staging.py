@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fieldwright.operators.feed import explode_entries, listed_guids, parse_lists
-from fieldwright.operators.forms import attach_details, first_details
+from fieldwright.operators.forms import attach_details, first_payloads
 from fieldwright.operators.keyed import add_to_totals, having_key_in, lookup, without_key_in
 from fieldwright.operators.narrowing import KeyFilter
 from fieldwright.operators.staging import judge_for_staging
@@ -60,7 +60,7 @@ def stage_listed(entries: DataFrame, payloads: DataFrame, target: Target) -> lis
     listed = KeyFilter(entries.select("guid"))
     staged = listed.narrow(target.read(STAGING).select("guid"))
     unstaged = without_key_in(listed_guids(entries), staged)
-    judged = judge_for_staging(attach_details(unstaged, first_details(listed.narrow(payloads))))
+    judged = judge_for_staging(attach_details(unstaged, first_payloads(listed.narrow(payloads))))
     sound, rejected = split_rejects(judged, F.lit(True))
     in_window = lookup(entries, sound.select("guid", "created_on"), ["guid"], "inner").where(
         "created_on >= window_from AND created_on < window_to"
@@ -89,12 +89,8 @@ def start_window_coverage(responses: DataFrame, job: StreamJob) -> StreamingQuer
     # A response is one fact about its window, and each guid it lists is another.
     facts = (
         parse_lists(responses)
+        .withColumn("failed", F.col("entries").isNull())
         .selectExpr("*", "explode(array_append(coalesce(entries.GUID, array()), NULL)) AS guid")
-        .selectExpr(
-            *window,
-            "guid",
-            "if(guid IS NULL, response_id, NULL) AS response_id",
-            "entries IS NULL AS failed",
-        )
+        .selectExpr(*window, "guid", "if(guid IS NULL, response_id, NULL) AS response_id", "failed")
     )
     return job.start(dedup_stream(facts, [*window, "guid", "response_id"], "failed"), count_batch)

@@ -59,6 +59,8 @@ class SyncBatch(SyncRun):
             "document_id", "seq AS parent_seq", "arrived_at AS parent_arrived_at"
         )
         matched = lookup(self.find_parents(incoming.union(retried)), new_parents, ["document_id"])
+        # `parent_seq` is null unless the parent arrived in this batch. A stored parent is in time
+        # for every report but those that had given up before it came.
         in_time = (F.col("parent_seq") < F.col("seq")) | usage.parent_in_time(self.lookback)
         status = (
             F.when(in_time, "applied")
@@ -92,7 +94,8 @@ def start_sync(
 ) -> StreamingQuery:
     """Keep the ERP tables, in `erp` or else the job's target, in step with a stream of feed rows.
 
-    A report whose requisition has not arrived waits for `lookback`, and then expires.
+    Batches must come in `seq` order. A report whose requisition has not arrived waits for
+    `lookback`, and then expires.
     """
 
     def sync_batch(batch: DataFrame, target: Store) -> Sequence[Change]:
