@@ -187,6 +187,14 @@ def test_replaying_a_range_writes_nothing(spark, input_dir, target_dir):
     assert values(erp.read(RUN_LOG), "listed", "documents_added", "items_added") == [(8, 2, 3)]
 
 
+def test_a_range_with_nothing_new_is_still_logged(spark, tmp_path, target_dir):
+    folder = World().submit("g", requisition(line("A"))).add_listing("g", 1).save(tmp_path / "in")
+    for minute in (0, 1):
+        erp = load_range(spark, folder, target_dir, at(minute), at(minute + 1), NOW)
+    columns = ("already_loaded", "documents_added", "last_document_id", "last_product_id")
+    assert values(erp.read(RUN_LOG), *columns) == [(0, 1, 1, 1), (1, 0, 1, 1)]
+
+
 FORM = {"form_guid": "frm-req-01", "kind": "requisition", "items_slot": 17}
 
 
