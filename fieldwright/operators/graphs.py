@@ -82,6 +82,15 @@ def follow_chains(links: DataFrame) -> DataFrame:
     return reduce(DataFrame.union, finished).drop("finished")
 
 
+def merge_links(leader: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Given the lowest node of each node's group, the same after linking `left` to `right`."""
+    while ((left := leader[left]) != (right := leader[right])).any():
+        np.minimum.at(leader, np.maximum(left, right), np.minimum(left, right))
+        while ((further := leader[leader]) != leader).any():
+            leader = further
+    return leader
+
+
 def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     relabeled = lookup(rows, labels.toDF(column, "_label"), [column])
     return relabeled.withColumn(column, F.coalesce("_label", column)).drop("_label")
@@ -95,11 +104,5 @@ def _local_leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             np.concatenate([rank_a, rank_b]), return_index=True, return_inverse=True
         )
         nodes = np.concatenate([a, b])[first_seen]
-        left, right = np.split(ends, 2)
-        leader = np.arange(len(nodes))
-        while (left != right).any():
-            np.minimum.at(leader, np.maximum(left, right), np.minimum(left, right))
-            while ((further := leader[leader]) != leader).any():
-                leader = further
-            left, right = leader[left], leader[right]
+        leader = merge_links(np.arange(len(nodes)), *np.split(ends, 2))
         yield pa.record_batch({"node": nodes, "leader": nodes[leader], "rank": ranks[leader]})
