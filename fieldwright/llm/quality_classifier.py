@@ -107,7 +107,8 @@ def fit_quality_model(
 
     labelled = rows.dropna()
     moments = _sum_moments(labelled, fourier)
-    inverse = np.linalg.inv(moments[:-1, :-1] + ridge * np.eye(features + 1))
+    # Not `inv`: OpenBLAS's threaded LU can deadlock in a process that has forked to start Spark.
+    inverse = np.linalg.pinv(moments[:-1, :-1] + ridge * np.eye(features + 1), hermitian=True)
     weights = inverse @ moments[:-1, -1]
     bins = _bin_left_out_scores(labelled, fourier, weights, inverse)
     return QualityModel(fourier, weights, *isotonic_curve(bins or [(0.0, 1, 0.5)]))
