@@ -44,7 +44,7 @@ _VERDICT = pa.struct(
 class ToxicityModel:
     """Further insults, and the logistic curve from evidence to score. The defaults need no labels.
 
-    An insult is the start of a word, or a whole word if it ends in a space.
+    An insult is a whole word if it ends in a space, and otherwise the stem of longer words.
     """
 
     insults: tuple[str, ...] = ()
@@ -134,8 +134,9 @@ def _word_classes(words: Words, insults: Collection[str]) -> np.ndarray:
         return np.asarray(pc.is_in(candidates, pa.array(terms, vocabulary.type)))
 
     stems = [term for term in insults if not term.endswith(" ")]
+    without_ending = pc.utf8_slice_codeunits(vocabulary, 0, -2)
     for length in set(map(len, stems)):
-        classes[among(pc.utf8_slice_codeunits(vocabulary, 0, length), stems)] = INSULT
+        classes[among(pc.utf8_slice_codeunits(without_ending, 0, length), stems)] = INSULT
     classes[among(vocabulary, insults)] = INSULT
     for word_class, members in CLASS_WORDS.items():
         classes[among(vocabulary, [f"{word} " for word in members])] = word_class
@@ -157,8 +158,9 @@ def _learn_insults(examples: DataFrame, limit: int) -> tuple[str, ...]:
         .groupBy("word")
         .agg(F.count_if("toxic").alias("toxic_uses"), F.count("*").alias("uses"))
     )
-    stems = (F.left("word", F.lit(length)) for length in _STEM_LENGTHS)
-    terms = counts.withColumn("term", F.explode(F.array_distinct(F.array("word", *stems))))
+    letters = F.length("word") - 1
+    stems = (F.when(letters > length, F.left("word", F.lit(length))) for length in _STEM_LENGTHS)
+    terms = counts.withColumn("term", F.explode(F.array_compact(F.array("word", *stems))))
     telling = (
         terms.groupBy("term")
         .agg(F.sum("toxic_uses").alias("toxic_uses"), F.sum("uses").alias("uses"))
