@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -23,3 +25,8 @@ def evaluated_once(expression: Column) -> Column:
     through a generator. A `select` can hold one such column.
     """
     return F.explode(F.array(expression))
+
+
+def bind(value: Column, use: Callable[[Column], Column]) -> Column:
+    """The expression that `use` builds from a value, which is computed once however often used."""
+    return F.transform(F.array(value), use)[0]

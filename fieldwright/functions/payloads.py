@@ -1,26 +1,29 @@
 """Reading the JSON that the form service returns.
 
-An activity's answers are addressed by position ("slot"). A slot holds either text or a list of
-lines, so the answers are declared as a VARIANT: that keeps a list apart from text that merely
-looks like one, and lets one odd answer read as null without losing its neighbours.
+An activity's answers are addressed by position ("slot"), and a slot holds text or a list of lines.
+Answers stay raw values in the sense of `json_text` until one is read, so only the slot with the
+lines is ever parsed further.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from fieldwright.functions.columns import ColumnOrName, as_column
+from fieldwright.functions.columns import ColumnOrName, as_column, bind
+from fieldwright.functions.json_text import list_objects, parse_object, parse_value, value_text
 from fieldwright.functions.text import cast_number
 
-ACTIVITY_SCHEMA = (
-    "STRUCT<GUID: STRING, FormGUID: STRING, LocationGUID: STRING, CreatedOn: STRING, "
-    "Values: VARIANT>"
-)
-LOCATION_SCHEMA = "STRUCT<Values: VARIANT>"
-LIST_SCHEMA = "ARRAY<STRUCT<GUID: STRING, Consecutive: STRING>>"
-ANSWERS_SCHEMA = "ARRAY<STRUCT<apiId: STRING, Value: VARIANT>>"
-LINES_SCHEMA = "ARRAY<STRUCT<Value: ARRAY<STRUCT<Value: STRING>>>>"
+# The text fields of an activity: their names here and in the service's JSON.
+_ACTIVITY_FIELDS = {
+    "payload_guid": "GUID",
+    "form_guid": "FormGUID",
+    "location_guid": "LocationGUID",
+    "created_on_text": "CreatedOn",
+}
+_ENTRY_FIELDS = ("GUID", "Consecutive")
 
 # Cells of a product line. The unit cell doubles as the pay type.
 PRODUCT_CELL = 0
@@ -30,83 +33,85 @@ UNIT_CELL = 4
 # The service type that marks a requisition as urgent.
 EMERGENCY = "Emergencia"
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-
 
-def parse_payload(text: ColumnOrName, schema: str) -> Column:
-    """Parse text that is one complete JSON value of the schema's shape; anything else is null.
+def parse_payload(text: ColumnOrName) -> Column:
+    """An activity's text fields and `answers`, or null unless the text is a complete JSON object.
 
-    On its own `from_json` keeps the start of a cut-off text and ignores trailing garbage. Inside
-    an envelope, the closing field is only reached if the whole text is well-formed.
+    The answers are (apiId, Value) pairs of raw values, or null if they are no list. `has_answers`
+    tells whether anything stands in their place.
     """
-    envelope = F.concat(F.lit('{"body":'), text, F.lit(',"closed":true}'))
-    parsed = F.from_json(envelope, f"body {schema}, closed BOOLEAN", _STRICT_JSON)
-    return F.get(F.filter(F.array(parsed), lambda value: value["closed"]), 0)["body"]
-
-
-def list_entries(body: ColumnOrName) -> Column:
-    """The entries of a list response, or null unless the body is a complete JSON array."""
-    return F.try_variant_get(parse_payload(body, "VARIANT"), "$", LIST_SCHEMA)
 
+    def name_fields(body: Column) -> Column:
+        return _with_texts(
+            [body[field] for field in _ACTIVITY_FIELDS.values()],
+            lambda texts: F.struct(
+                *(texts[index].alias(name) for index, name in enumerate(_ACTIVITY_FIELDS)),
+                body["Values"].isNotNull().alias("has_answers"),
+                list_objects(body["Values"], ["apiId", "Value"]).alias("answers"),
+            ),
+        )
 
-def location_cost_center(payload: ColumnOrName) -> Column:
-    """The cost centre in a location response, which is its first answer."""
-    return slot_text(parse_payload(payload, LOCATION_SCHEMA)["Values"], 0)
-
+    body = parse_object(text, [*_ACTIVITY_FIELDS.values(), "Values"])
+    return bind(body, lambda parsed: F.when(parsed.isNotNull(), name_fields(parsed)))
 
-def slot_text(answers: ColumnOrName, slot: int) -> Column:
-    """One answer as text; a list reads as compact JSON, and an absent answer as null."""
-    return F.try_variant_get(answers, f"$[{slot}].Value", "string")
 
+def list_entries(body: ColumnOrName) -> Column:
+    """The entries of a list response, or null unless the body is a complete JSON array."""
 
-def has_slot(answers: ColumnOrName, slot: ColumnOrName) -> Column:
-    """Whether there is an answer at a position that differs from row to row. This is slow."""
-    path = F.concat(F.lit("$["), slot, F.lit("].Value"))
-    return F.try_variant_get(answers, path, "string").isNotNull()
-
+    def read_entry(entry: Column) -> Column:
+        return F.struct(*(value_text(entry[field]).alias(field) for field in _ENTRY_FIELDS))
 
-def slot_lines(answers: ColumnOrName, slot: ColumnOrName) -> Column:
-    """The raw lines at a position that differs from row to row; null if that answer is no list."""
-    # Casting every answer is several times faster than having Spark parse a path for each row.
-    lists = F.try_variant_get(answers, "$", f"ARRAY<STRUCT<Value: {LINES_SCHEMA}>>")
-    return F.get(lists, slot)["Value"]
+    entries = bind(parse_value(body), lambda value: list_objects(value, _ENTRY_FIELDS))
+    return F.transform(entries, read_entry)
 
 
-def answer_list(answers: ColumnOrName) -> Column:
-    """All answers as (apiId, Value) pairs, or null if they are no list."""
-    return F.try_variant_get(answers, "$", ANSWERS_SCHEMA)
+def location_cost_center(payload: ColumnOrName) -> Column:
+    """The cost centre in a location response, which is its first answer."""
+    answers = bind(parse_object(payload, ["Values"])["Values"], _inner_values)
+    return bind(F.get(answers, 0), value_text)
 
 
-def value_text(value: ColumnOrName) -> Column:
-    """An answer's value as text, like `slot_text`."""
-    return F.try_variant_get(value, "$", "string")
+def slot_value(answers: ColumnOrName, slot: ColumnOrName | int) -> Column:
+    """The raw value of one answer, null if it is absent."""
+    return F.get(answers, slot)["Value"]
 
 
-def is_list(value: ColumnOrName) -> Column:
-    return F.try_variant_get(value, "$", "array<variant>").isNotNull()
+def slot_text(answers: ColumnOrName, slot: int) -> Column:
+    """One answer as text; a list reads as compact JSON, and an absent answer as null."""
+    return value_text(slot_value(answers, slot))
 
 
-def value_lines(value: ColumnOrName) -> Column:
-    """An answer's value as raw lines, like `slot_lines`."""
-    return F.try_variant_get(value, "$", LINES_SCHEMA)
+def slot_texts(answers: ColumnOrName, slots: Sequence[int]) -> Column:
+    """The `slot_text` of several answers as an array, which makes a much smaller plan."""
+    positions = F.expr(f"array({', '.join(map(str, slots))})")
+    return F.transform(positions, lambda slot: value_text(slot_value(answers, slot)))
 
 
-def product_lines(raw_lines: Column) -> Column:
-    """Raw lines as (product_name, quantity_text, quantity, unit)."""
+def product_lines(value: ColumnOrName) -> Column:
+    """A raw list of lines as (product_name, quantity_text, quantity, unit); null if no list."""
 
-    def name_cells(line: Column) -> Column:
-        cells = line["Value"]["Value"]
-        quantity_text = F.get(cells, QUANTITY_CELL)
-        return F.struct(
-            F.get(cells, PRODUCT_CELL).alias("product_name"),
-            quantity_text.alias("quantity_text"),
-            cast_number(quantity_text).alias("quantity"),
-            F.get(cells, UNIT_CELL).alias("unit"),
+    def name_cells(cells: Column) -> Column:
+        return _with_texts(
+            [F.get(cells, cell) for cell in (PRODUCT_CELL, QUANTITY_CELL, UNIT_CELL)],
+            lambda texts: F.struct(
+                texts[0].alias("product_name"),
+                texts[1].alias("quantity_text"),
+                cast_number(texts[1]).alias("quantity"),
+                texts[2].alias("unit"),
+            ),
         )
 
-    return F.transform(raw_lines, name_cells)
+    return F.transform(F.transform(_inner_values(value), _inner_values), name_cells)
 
 
 def flag_emergency(service_type: ColumnOrName) -> Column:
     """1 if the service type is exactly the emergency word, else 0."""
     return as_column(service_type).eqNullSafe(EMERGENCY).cast("int")
+
+
+def _inner_values(value: ColumnOrName) -> Column:
+    return list_objects(value, ["Value"])["Value"]
+
+
+def _with_texts(values: Sequence[Column], use: Callable[[Column], Column]) -> Column:
+    return bind(F.transform(F.array(*values), value_text), use)

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from fieldwright.functions.payloads import product_lines, value_lines, value_text
+from fieldwright.functions.json_text import value_text
+from fieldwright.functions.payloads import product_lines
 from fieldwright.operators.forms import REQUISITION_SLOTS, explode_answers, first_activities
 from fieldwright.operators.keyed import lookup, union_by_name
 from fieldwright.scratch import materialize
@@ -78,7 +79,7 @@ def _profile_forms(tables: Store) -> DataFrame:
     activities = first_activities(tables.read(PAYLOADS)).where("form_guid IS NOT NULL")
     is_subject = F.col("slot") == _SUBJECT_SLOT
     texts = F.when(is_subject, F.array(value_text("value"))).otherwise(
-        product_lines(value_lines("value"))["product_name"]
+        product_lines("value")["product_name"]
     )
     mentions = (
         explode_answers(activities, "form_guid")

@@ -8,15 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldwright.functions.columns import evaluated_once
+from fieldwright.functions.json_text import value_text
 from fieldwright.functions.payloads import (
-    ACTIVITY_SCHEMA,
-    answer_list,
-    has_slot,
     location_cost_center,
     parse_payload,
     product_lines,
-    slot_lines,
-    slot_text,
+    slot_texts,
+    slot_value,
 )
 from fieldwright.operators.keyed import first_per_key, lookup
 from fieldwright.settings import USAGE
@@ -31,9 +29,9 @@ _PAYLOAD_REASON = """
         WHEN NOT readable THEN 'malformed_json'
         WHEN form_guid IS NULL THEN 'missing_field'
         WHEN kind IS NULL THEN NULL
-        WHEN answers IS NULL OR if(kind = 'requisition', location_guid, payload_guid) IS NULL
+        WHEN NOT has_answers OR if(kind = 'requisition', location_guid, payload_guid) IS NULL
             THEN 'missing_field'
-        WHEN NOT has_lines_slot OR (kind = 'usage' AND parent_folio IS NULL)
+        WHEN get(answers, items_slot).Value IS NULL OR (kind = 'usage' AND parent_folio IS NULL)
             OR (kind = 'requisition' AND (technician IS NULL OR service_type IS NULL
                                           OR ticket IS NULL OR comments IS NULL))
             THEN 'missing_slot'
@@ -63,20 +61,9 @@ def attach_details(listings: DataFrame, details: DataFrame) -> DataFrame:
 
 def parse_activities(payloads: DataFrame) -> DataFrame:
     """Add the fields of each `payload`. All are null unless it is `readable` as a JSON object."""
-    parsed = evaluated_once(parse_payload("payload", ACTIVITY_SCHEMA)).alias("_activity")
-    return (
-        payloads.select("*", parsed)
-        .selectExpr(
-            "*",
-            "_activity IS NOT NULL AS readable",
-            "_activity.GUID AS payload_guid",
-            "_activity.FormGUID AS form_guid",
-            "_activity.LocationGUID AS location_guid",
-            "_activity.CreatedOn AS created_on_text",
-            "if(is_variant_null(_activity.Values), NULL, _activity.Values) AS answers",
-        )
-        .drop("_activity")
-    )
+    parsed = payloads.select("*", evaluated_once(parse_payload("payload")).alias("_activity"))
+    fields = parsed.selectExpr("*", "_activity IS NOT NULL AS readable", "_activity.*")
+    return fields.drop("_activity")
 
 
 def first_activities(payloads: DataFrame) -> DataFrame:
@@ -86,7 +73,9 @@ def first_activities(payloads: DataFrame) -> DataFrame:
 
 def extract_slots(activities: DataFrame, layout: Mapping[str, int]) -> DataFrame:
     """Add positional answers as text columns, named by the layout."""
-    return activities.withColumns({name: slot_text("answers", n) for name, n in layout.items()})
+    texts = evaluated_once(slot_texts("answers", list(layout.values()))).alias("_texts")
+    named = (f"_texts[{index}] AS `{name}`" for index, name in enumerate(layout))
+    return activities.select("*", texts).selectExpr("*", *named).drop("_texts")
 
 
 def route_forms(activities: DataFrame, forms: DataFrame) -> DataFrame:
@@ -94,7 +83,7 @@ def route_forms(activities: DataFrame, forms: DataFrame) -> DataFrame:
 
     `kind` is null for a form outside the catalog.
     """
-    lines = evaluated_once(product_lines(slot_lines("answers", "items_slot")))
+    lines = evaluated_once(product_lines(slot_value("answers", "items_slot")))
     return lookup(activities, forms, ["form_guid"]).select("*", lines.alias("lines"))
 
 
@@ -138,18 +127,13 @@ def explode_lines(activities: DataFrame, *columns: str) -> DataFrame:
 
 
 def explode_answers(activities: DataFrame, *columns: str) -> DataFrame:
-    """One row per answer: the given columns, its `slot`, its label `api_id` and its `value`."""
-    answers = F.posexplode(answer_list("answers")).alias("slot", "answer")
-    return activities.select(*columns, answers).selectExpr(
-        *columns, "slot", "answer.apiId AS api_id", "answer.Value AS value"
-    )
+    """One row per answer: the given columns, its `slot`, its label `api_id` and its raw `value`."""
+    answers = activities.select(*columns, F.posexplode("answers").alias("slot", "answer"))
+    label = value_text("answer.apiId").alias("api_id")
+    return answers.select(*columns, "slot", label, F.col("answer.Value").alias("value"))
 
 
 def _check_payloads(payloads: DataFrame, forms: DataFrame) -> DataFrame:
     routed = route_forms(parse_activities(payloads), forms)
-    has_lines_slot = F.col("lines").isNotNull() | has_slot("answers", "items_slot")
-    return (
-        extract_slots(routed, REQUISITION_SLOTS | USAGE_SLOTS)
-        .withColumn("has_lines_slot", has_lines_slot)
-        .withColumn("reason", F.expr(_PAYLOAD_REASON))
-    )
+    answered = extract_slots(routed, REQUISITION_SLOTS | USAGE_SLOTS)
+    return answered.withColumn("reason", F.expr(_PAYLOAD_REASON))

@@ -26,7 +26,7 @@ STAGING_COLUMNS = ("guid", "fecha", "hora", *(name for name in STAGING_SLOTS if
 _REJECTION_REASON = f"""
     CASE
         WHEN NOT readable THEN 'malformed_json'
-        WHEN payload_guid IS NULL OR created_on_text IS NULL OR answers IS NULL THEN 'missing_field'
+        WHEN payload_guid IS NULL OR created_on_text IS NULL OR NOT has_answers THEN 'missing_field'
         WHEN {" OR ".join(f"{name} IS NULL" for name in _REQUIRED_SLOTS)} THEN 'missing_slot'
         WHEN created_on IS NULL THEN 'bad_timestamp'
     END

@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldwright.functions.payloads import answer_list, is_list, location_cost_center
+from fieldwright.functions.payloads import location_cost_center
 from fieldwright.functions.times import parse_created_on, wall_clock
 from fieldwright.operators.feed import drop_registered, explode_entries, first_listings, parse_lists
 from fieldwright.operators.forms import (
@@ -55,7 +55,8 @@ CURRENT_ACTIVITIES = Table(
 
 def unpack_lists(responses: DataFrame, target: Store) -> DataFrame:
     """The entries of list responses. Failed ones are quarantined with their window and body."""
-    lists = parse_lists(responses)
+    failed_body = F.expr("if(entries IS NULL, body, NULL)")
+    lists = materialize(parse_lists(responses).withColumn("body", failed_body))
     target.commit([upsert_rows(FAILED_LISTS, lists.where(F.col("entries").isNull()))])
     return explode_entries(lists)
 
@@ -105,7 +106,7 @@ def fetch_unregistered(
         status.alias("status"),
         F.octet_length("payload").alias("payload_bytes"),
         "form_guid",
-        F.array_size(answer_list("answers")).alias("slot_count"),
+        F.array_size("answers").alias("slot_count"),
         parse_created_on("created_on_text").alias("created_on"),
     )
 
@@ -139,7 +140,7 @@ def merge_current_activities(fetches: DataFrame, target: Store) -> None:
 
     Only a higher `fetch_id` replaces a stored version, so batches may repeat or come in any order.
     """
-    usable = parse_activities(fetches).where(is_list("answers"))
+    usable = parse_activities(fetches).where("answers IS NOT NULL")
     versions = CURRENT_ACTIVITIES.conform(extract_slots(usable, {"area": 2, "service_type": 4}))
     with scratch_scope(target.spark):
         stored = target.read(CURRENT_ACTIVITIES).selectExpr("guid", "fetch_id AS stored_id")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldwright.functions.payloads import answer_list, is_list, value_text
+from fieldwright.functions.json_text import is_list, value_text
 from fieldwright.functions.text import folded_name, format_line
 from fieldwright.operators.forms import (
     explode_answers,
@@ -98,14 +98,14 @@ def edited_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     payloads = Store(spark, data_dir).read(PAYLOADS)
     refetched = payloads.groupBy("guid").count().where("count > 1")
     values = F.transform(
-        answer_list("answers"),
+        "answers",
         lambda answer: F.struct(
             value_text(answer["Value"]).alias("text"), is_list(answer["Value"]).alias("is_list")
         ),
     )
     versions = (
         parse_activities(lookup(payloads, refetched, ["guid"], "left_semi"))
-        .where(is_list("answers"))
+        .where("answers IS NOT NULL")
         .select("guid", "fetch_id", values.alias("values"))
         .groupBy("guid")
         .agg(

@@ -20,15 +20,17 @@ def check(spark):
 
 
 def answers(column):
-    return payloads.parse_payload(column, payloads.ACTIVITY_SCHEMA)["Values"]
+    return payloads.parse_payload(column)["answers"]
 
 
 def test_only_one_complete_object_is_a_payload(check):
     complete = ["{}", ' {"GUID":"a"}\n', '{"Values":"text"}', '{"closed":false}']
     others = [None, "", "null", "[]", '[{"GUID":"a"}]', '{"GUID":"a"', '{"GUID":"a"} x', "{}{}"]
     others += ["{}}", "{'GUID':'a'}", '{"GUID":NaN}', '{"GUID":"a",}', "<html></html>"]
+    others += ['{},"x":1', '{},"closed":true}<html>', "{},{}", '{},{"_seal":""}]', '""', "7", '"{}"']
+    others += ["{1:2}", '{"a":01}', '{"a":1.}', '{"a":-}', '{"a":1 2}', '{"a":+1}', '{"a":"\x00"}']
     check(
-        lambda x: payloads.parse_payload(x, payloads.ACTIVITY_SCHEMA).isNotNull(),
+        lambda x: payloads.parse_payload(x).isNotNull(),
         dict.fromkeys(complete, True) | dict.fromkeys(others, False),
     )
 
@@ -48,7 +50,24 @@ def test_slot_text(check):
 
 
 def test_text_that_looks_like_a_list_is_no_list(check):
-    check(lambda x: payloads.is_list(answers(x)), {'{"Values":[]}': True, '{"Values":"[]"}': False})
+    texts = ['{"Values":"[]"}', '{"Values":" []"}', '{"Values":"\\u005b]"}', '{"Values":{}}']
+    check(lambda x: answers(x).isNotNull(), {'{"Values":[]}': True} | dict.fromkeys(texts, False))
+
+
+def test_numbers_and_lists_read_as_they_were_written(check):
+    unchanged = ["2.50", "2.0", "120.10", "1e3", "-0", "9" * 40, "true", '{"a":1.0}', "[]"]
+    unchanged += ['[{"z":1.50,"a":"1.50","z":null}]', r'["[","\u0000","\"\u00001","\\uD83D\n"]']
+    texts = {'"[1.0, 2]"': "[1.0, 2]", '"{"': "{", r'"\u00001"': "\x001", r'"\" 1.0,"': '" 1.0,'}
+    expected = {value: value for value in unchanged} | texts | {"[ 1.0 ,\n 2E+1 ]": "[1.0,2E+1]"}
+    check(
+        lambda x: payloads.slot_text(answers(x), 0),
+        {f'{{"Values":[{{"Value":{value}}}]}}': read for value, read in expected.items()},
+    )
+
+
+def test_a_very_long_answer_full_of_escapes_is_read_whole(check):
+    payload = '{"Values":[{"Value":"' + "a\\n" * 200_000 + '"}],"n":[' + "1," * 50_000 + "1]}"
+    check(lambda x: payloads.slot_text(answers(x), 0), {payload: "a\n" * 200_000})
 
 
 def test_an_error_object_is_no_list_of_activities(check):
@@ -56,6 +75,10 @@ def test_an_error_object_is_no_list_of_activities(check):
         lambda x: payloads.list_entries(x)["GUID"],
         {'[{"GUID":"a"},3,{}]': ["a", None, None], "[]": [], '{"GUID":"a"}': None, "[{}": None},
     )
+    check(
+        lambda x: payloads.list_entries(x)["Consecutive"],
+        {'[{"Consecutive":7.0},"{}",[]]': ["7.0", None, None], "[],[]": None, '"[]"': None},
+    )
 
 
 def test_emergency_word_is_matched_exactly(check):
