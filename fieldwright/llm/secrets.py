@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import string
 from collections import Counter
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import product
 from math import log
@@ -16,6 +16,7 @@ from math import log
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fieldwright.functions.columns import bind
 from fieldwright.llm.training import bounded_sample
 
 # The characters that the models tell apart, by class. State 0 is the start, and any other one.
@@ -165,10 +166,10 @@ def _find_spans(text: Column, rule: SecretRule, rank: int, model: RandomnessMode
         )
 
     def located(values: Column) -> Column:
-        ends = _bind(F.transform(stretches, lambda stretch: F.length(stretch)), _running_sums)
+        ends = bind(F.transform(stretches, lambda stretch: F.length(stretch)), _running_sums)
         return F.zip_with(values, F.when(F.size(values) > 0, ends).otherwise(F.array()), span)
 
-    spans = _bind(F.regexp_extract_all(text, F.lit(pattern), 1), located)
+    spans = bind(F.regexp_extract_all(text, F.lit(pattern), 1), located)
     return F.filter(spans, lambda found: found["end"] - found["start"] >= rule.min_length)
 
 
@@ -192,12 +193,7 @@ def _steps(value: Column) -> Column:
         )
 
     characters = F.split(value, "")
-    return _bind(F.transform(characters, lambda char: F.instr(F.lit(_ALPHABET), char)), pair_up)
-
-
-def _bind(value: Column, use: Callable[[Column], Column]) -> Column:
-    """Compute `value` once, however often `use` refers to it."""
-    return F.get(F.transform(F.array(value), use), 0)
+    return bind(F.transform(characters, lambda char: F.instr(F.lit(_ALPHABET), char)), pair_up)
 
 
 def _log_chances(counts: Mapping[tuple[int, int], int]) -> list[float]:
