@@ -10,6 +10,8 @@ from fieldwright.functions.payloads import product_lines
 from fieldwright.operators.forms import REQUISITION_SLOTS, explode_answers, first_activities
 from fieldwright.operators.keyed import lookup, union_by_name
 from fieldwright.scratch import materialize
+from fieldwright.settings import REQUISITION, USAGE
+from fieldwright.sources.erp import requisition_items
 from fieldwright.sources.store import Store
 from fieldwright.tables import CONTACTS, DOCUMENTS, FORMS, PAYLOADS, PRODUCTS
 
@@ -24,59 +26,59 @@ def infer_form_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Propose `kind`, `items_slot` and `has_pay_type` for each form outside the catalog.
 
     The lines slot is the one whose lines most often name catalog products. The kind is that of
-    the catalogued forms whose fourth answer is a technician, or a folio, about as often. The pay
-    type follows the catalogued forms of that kind, preferring those with the same slot. A form
+    the catalogued forms whose fourth answer is a technician, or a folio, about as often. A form
     without product lines, such as a checklist, gets no proposal. The shares are the evidence.
+
+    Nothing in a form tells whether its pay type is to be stored. So that is read from the items
+    which the ERP already holds for the form, and is null if there are none. Reports never have one.
     """
     tables = Store(spark, data_dir)
     forms = tables.read(FORMS)
-    profiles = materialize(_profile_forms(tables))
-    # One row per layout of the catalog, which is a setting of a few rows.
-    layouts = (
-        profiles.drop("items_slot")
-        .join(forms, "form_guid")
-        .groupBy("kind", "items_slot", "has_pay_type")
-        .agg(F.count("*").alias("forms"), *(F.sum(name).alias(name) for name in _FEATURES))
-        .collect()
-    )
-    proposal = F.when(F.col("items_slot").isNotNull(), _closest(layouts))
-    return profiles.join(forms, "form_guid", "left_anti").select(
-        "form_guid",
-        "activities",
-        proposal["kind"].alias("kind"),
-        "items_slot",
-        proposal["has_pay_type"].alias("has_pay_type"),
-        "catalog_share",
-        *_FEATURES,
+    activities = first_activities(tables.read(PAYLOADS)).where("form_guid IS NOT NULL")
+    activities = materialize(activities.select("guid", "form_guid", "answers"))
+    profiles = materialize(_profile_forms(activities, tables))
+    catalogued = profiles.join(forms.select("form_guid", "kind"), "form_guid")
+    kinds = catalogued.groupBy("kind").agg(*(F.avg(f).alias(f) for f in _FEATURES)).collect()
+    return (
+        profiles.join(forms, "form_guid", "left_anti")
+        .join(_stored_pay_types(activities, tables), "form_guid", "left")
+        .withColumn("kind", F.when(F.col("items_slot").isNotNull(), _nearest(kinds)))
+        .selectExpr(
+            "form_guid",
+            "activities",
+            "kind",
+            "items_slot",
+            f"""CASE kind WHEN '{USAGE}' THEN false WHEN '{REQUISITION}' THEN pay_type_share >= 0.5
+                END AS has_pay_type""",
+            "catalog_share",
+            *_FEATURES,
+        )
     )
 
 
-def _closest(layouts: list[Row]) -> Column:
-    """The layout of the nearest kind; within a kind, the same slot and then the most forms win."""
-    if not layouts:
-        return F.lit(None).cast("struct<kind: string, has_pay_type: boolean>")
-
-    def distance_to(kind: str) -> Column:
-        peers = [layout for layout in layouts if layout.kind == kind]
-        forms = sum(peer.forms for peer in peers)
-        return sum((F.col(f) - sum(peer[f] for peer in peers) / forms) ** 2 for f in _FEATURES)
-
+def _nearest(kinds: list[Row]) -> Column:
+    """The kind, of at most two, whose mean features are nearest to the row's."""
+    if not kinds:
+        return F.lit(None).cast("string")
     choices = [
-        F.struct(
-            distance_to(layout.kind).alias("distance"),
-            (F.col("items_slot") != layout.items_slot).alias("other_slot"),
-            F.lit(-layout.forms).alias("rarity"),
-            F.lit(layout.kind).alias("kind"),
-            F.lit(layout.has_pay_type).alias("has_pay_type"),
-        )
-        for layout in layouts
+        F.struct(sum((F.col(f) - kind[f]) ** 2 for f in _FEATURES), F.lit(kind.kind).alias("kind"))
+        for kind in kinds
     ]
-    return F.array_min(F.array(*choices))
+    return F.array_min(F.array(*choices))["kind"]
+
 
+def _stored_pay_types(activities: DataFrame, tables: Store) -> DataFrame:
+    """Per form that was ever loaded: the share of its items that have a pay type."""
+    items = requisition_items(tables, "activity_guid").withColumnRenamed("activity_guid", "guid")
+    return (
+        lookup(items, activities.select("guid", "form_guid"), ["guid"], "inner")
+        .groupBy("form_guid")
+        .agg(F.expr("count(pay_type) / count(*) AS pay_type_share"))
+    )
 
-def _profile_forms(tables: Store) -> DataFrame:
+
+def _profile_forms(activities: DataFrame, tables: Store) -> DataFrame:
     """Per form: its likely lines slot, and how often its fourth answer is a contact or a folio."""
-    activities = first_activities(tables.read(PAYLOADS)).where("form_guid IS NOT NULL")
     is_subject = F.col("slot") == _SUBJECT_SLOT
     texts = F.when(is_subject, F.array(value_text("value"))).otherwise(
         product_lines("value")["product_name"]

@@ -5,9 +5,10 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fieldwright.operators.keyed import lookup
 from fieldwright.operators.ordered import assign_ids
@@ -21,8 +22,6 @@ SEGMENTS = 6
 MIN_LINES = 10
 # k-means can settle in a poor optimum, so the best of several starts is kept.
 STARTS = 4
-# Beyond this many product types, several share a dimension while clustering.
-MAX_DIMENSIONS = 1024
 
 
 def segment_cost_centers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,20 +50,22 @@ def _type_shares(erp: Store) -> DataFrame:
 
 
 def _cluster(shares: DataFrame) -> DataFrame:
-    """Each cost centre with its `segment`."""
-    types = assign_ids(shares.select("product_type_id").distinct(), ["product_type_id"], "number")
-    dimensions = min(types.count(), MAX_DIMENSIONS)
+    """Each cost centre with its `segment`. Profiles are sparse, with a dimension for every type."""
+    distinct_types = shares.select("product_type_id").distinct()
+    types = assign_ids(distinct_types, ["product_type_id"], "dimension", start_after=-1)
+    dimensions = types.count()
     if not dimensions:
         return shares.select("cost_center", F.lit(0).alias("segment"))
-    dense = f"transform(sequence(0, {dimensions - 1}), d -> coalesce(by_dimension[d], 0))"
+    # No function builds a sparse vector, but `from_json` reads one from the fields it is stored as.
+    stored = f"0 AS type, {dimensions} AS size, entries.dimension AS indices, entries.share AS values"
+    as_json = F.expr(f"to_json(struct(struct({stored}) AS vector))")
+    vector = F.from_json(as_json, StructType().add("vector", VectorUDT()))["vector"]
     profiles = materialize(
         lookup(shares, types, ["product_type_id"])
-        .groupBy("cost_center", (F.col("number") % dimensions).alias("dimension"))
-        .agg(F.sum("share").alias("share"))
         .groupBy("cost_center")
-        .agg(F.expr("map_from_entries(collect_list(struct(dimension, share))) AS by_dimension"))
-        .selectExpr("cost_center", f"{dense} AS profile")
-    ).withColumn("features", array_to_vector("profile"))
+        .agg(F.expr("sort_array(collect_list(struct(dimension, share))) AS entries"))
+        .select("cost_center", vector.alias("features"))
+    )
 
     def fit(seed: int) -> KMeansModel:
         # The default solver fails when there are fewer distinct profiles than segments.

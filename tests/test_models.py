@@ -172,13 +172,30 @@ def test_fewer_profiles_than_segments(spark, tmp_path, product_types):
     assert values(segments, "distance") == [0] * len(product_types)
 
 
+def test_every_one_of_thousands_of_product_types_keeps_its_own_dimension(spark, tmp_path):
+    world = World()
+    for product_type in range(6144):
+        world.add(PRODUCTS, product_id=product_type, product_type_id=product_type)
+    for center in range(384):
+        world.add_document(center).add(DOCUMENT_EXT, document_id=center, cost_center=str(center))
+        products = [center % 6 * 1024] * 16 + [*range(16 * center, 16 * center + 16)]
+        for number, product in enumerate(products):
+            world.add(ITEMS, document_id=center, line_number=number, catalog_product_id=product)
+    rows = records(segment_cost_centers(spark, world.save(tmp_path)))
+    assert len({(int(row["cost_center"]) % 6, row["segment"]) for row in rows}) == 6
+    assert len({row["segment"] for row in rows}) == 6
+    between_groups = 384 * 0.5**2 * 5 / 6
+    assert sum(row["distance"] ** 2 for row in rows) <= 0.35 * between_groups
+
+
 def test_layouts_of_forms_held_out_of_the_catalog_are_recovered(spark, tables_at, tmp_path):
     world = World.load(tables_at("sf0.01"))
-    held_out = ("frm-req-03", "frm-use-02")
+    held_out = ("frm-req-02", "frm-req-03", "frm-use-02")
     world.rows[FORMS] = [row for row in world.rows[FORMS] if row["form_guid"] not in held_out]
     assert values(infer_form_layouts(spark, world.save(tmp_path)), *FORMS.columns) == [
         *((f"frm-chk-0{n}", None, None, None) for n in (1, 2, 3)),
+        ("frm-req-02", "requisition", 12, False),
         ("frm-req-03", "requisition", 17, True),
-        ("frm-req-10", "requisition", 17, True),
+        ("frm-req-10", "requisition", 17, None),
         ("frm-use-02", "usage", 6, False),
     ]
