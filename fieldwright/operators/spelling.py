@@ -6,17 +6,22 @@ that keeps it from broadcasting them.
 
 from __future__ import annotations
 
-from itertools import combinations, product
+from itertools import combinations, pairwise, product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldwright.operators.keyed import lookup
+from fieldwright.operators.keyed import having_key_in, lookup
 from fieldwright.scratch import materialize
 
 MAX_EDITS = 2
 # More segments make more patterns per name, and fewer names per pattern.
 _SEGMENTS = 10
+# A pattern that more catalog names share is split further. This changes no result.
+CROWDED_PATTERN = 16
+# How many wildcard keys cost as much as comparing one pair of names.
+KEYS_PER_PAIR = 8
+_GAPS = ("gap_a", "gap_b")
 
 
 def single_edit_links(names: DataFrame) -> DataFrame:
@@ -49,6 +54,9 @@ def nearest_names(typed: DataFrame, catalog: DataFrame) -> DataFrame:
     Ties go to the lowest id. Two edits touch at most two segments of a catalog name, so the typed
     name repeats the text before, between and after those two. Only names that agree on all three
     pieces are compared, and the number of patterns per name does not grow with its length.
+
+    The names of a product family may differ only inside the two segments. Such a crowded pattern is
+    split by wildcards in those segments, so that a typed name meets only names within two edits.
     """
     catalog = materialize(catalog.dropna().groupBy("name").agg(F.min("id").alias("id")))
     typed = typed.select("name").distinct()
@@ -58,7 +66,7 @@ def nearest_names(typed: DataFrame, catalog: DataFrame) -> DataFrame:
     edited = typed.join(catalog, "name", "left_anti").withColumn("digest", F.xxhash64("name"))
     probes = _two_gap_patterns(edited, "digest", growths=list(product((-1, 0, 1), repeat=2)))
     entries = _two_gap_patterns(catalog, "id", growths=[(0, 0)])
-    pairs = lookup(probes, entries.hint("merge"), ["pattern"], "inner").drop("pattern").distinct()
+    pairs = _candidate_pairs(probes, entries).distinct()
     near = (
         lookup(lookup(pairs, edited, ["digest"]), catalog.toDF("known_name", "id"), ["id"])
         .withColumn("distance", F.levenshtein("name", "known_name", MAX_EDITS))
@@ -77,24 +85,102 @@ def _spread(names: DataFrame) -> DataFrame:
 
 
 def _two_gap_patterns(names: DataFrame, key: str, growths: list[tuple[int, int]]) -> DataFrame:
-    """A `pattern` per pair of left-out segments, and per way the two edits changed the length."""
+    """A `pattern` per pair of left-out segments, and per way the two edits changed the length.
+
+    `gap_a` and `gap_b` hold what the name has in place of those segments.
+    """
     variants = ", ".join(
         f"struct({first}, {second}, {grew_first}, {grew_first + grew_second})"
         for first, second in combinations(range(_SEGMENTS), 2)
         for grew_first, grew_second in growths
     )
 
-    def start(segment: str) -> str:
-        return f"CAST(size * ({segment}) div {_SEGMENTS} AS INT)"
+    def start(segment: str, moved_by: str) -> str:
+        return f"(CAST(size * ({segment}) div {_SEGMENTS} AS INT) + {moved_by})"
 
-    before = f"left(name, {start('gap_a')})"
-    resume = start("gap_a + 1")
-    between = f"substr(name, {resume} + shift + 1, {start('gap_b')} - {resume})"
-    after = f"right(name, size - {start('gap_b + 1')})"
+    cuts = [start("a", "0"), start("a + 1", "shift"), start("b", "shift"), start("b + 1", "growth")]
+    before, gap_a, between, gap_b, after = (
+        f"substr(name, {low} + 1, {high} - {low})" for low, high in pairwise([0, *cuts, "length"])
+    )
     return (
         _spread(names)
-        .selectExpr("*", f"inline(array({variants})) AS (gap_a, gap_b, shift, growth)")
-        .withColumn("size", F.length("name") - F.col("growth"))
-        .where("size >= 0")
-        .selectExpr(key, f"xxhash64(size, gap_a, gap_b, {before}, {between}, {after}) AS pattern")
+        .withColumn("length", F.length("name"))
+        .selectExpr("*", f"inline(array({variants})) AS (a, b, shift, growth)")
+        .withColumn("size", F.col("length") - F.col("growth"))
+        .where(f"size >= 0 AND {cuts[0]} <= {cuts[1]} AND {cuts[2]} <= {cuts[3]}")
+        .selectExpr(
+            key,
+            f"xxhash64(size, a, b, {before}, {between}, {after}) AS pattern",
+            f"{gap_a} AS gap_a",
+            f"{gap_b} AS gap_b",
+        )
+    )
+
+
+def _candidate_pairs(probes: DataFrame, entries: DataFrame) -> DataFrame:
+    """The (digest, id) of typed and catalog names to compare, among them each name's nearest."""
+
+    def meet(typed: DataFrame, known: DataFrame) -> DataFrame:
+        known = known.select("pattern", "id").hint("merge")
+        return lookup(typed.select("pattern", "digest"), known, ["pattern"], "inner").drop("pattern")
+
+    counted = entries.groupBy("pattern").count()
+    crowded = materialize(counted.where(F.col("count") > CROWDED_PATTERN).select("pattern"))
+    if crowded.isEmpty():
+        return meet(probes, entries)
+    members = materialize(having_key_in(probes.unionByName(entries, True), crowded))
+    split = materialize(_worth_splitting(members))
+    keys = _wildcard_keys(lookup(members, split, ["pattern"], "inner"))
+    # All names of a key are equally near, so only its lowest id can be the nearest.
+    lowest = keys.where("id IS NOT NULL").groupBy("pattern").agg(F.min("id").alias("id"))
+    unsplit = lookup(entries, split.select("pattern"), ["pattern"], "left_anti")
+    return meet(probes, unsplit).union(meet(keys.where("digest IS NOT NULL"), lowest))
+
+
+def _worth_splitting(members: DataFrame) -> DataFrame:
+    """The patterns whose pairs cost more than their wildcard keys.
+
+    For each gap, `head` and `tail` count the characters at its ends on which all members agree.
+    """
+
+    def shared(text: str) -> str:
+        low, high = f"min({text})", f"max({text})"
+        differs = f"n -> n > length({low}) OR substr({low}, n, 1) != substr({high}, n, 1)"
+        return f"filter(sequence(1, length({low}) + 1), {differs})[0] - 1"
+
+    ends, varying = [], []
+    for gap in _GAPS:
+        head = shared(gap)
+        tail = f"least({shared(f'reverse({gap})')}, min(length({gap})) - ({head}))"
+        ends += [f"{head} AS {gap}_head", f"{tail} AS {gap}_tail"]
+        varying.append(f"max(length({gap})) - ({head}) - {tail}")
+    keys = f"2 * pow({' + '.join(varying)} + 1, 2) * count(*)"
+    is_worth = f"double(count(digest)) * count(id) * {KEYS_PER_PAIR} > {keys} AS is_worth"
+    judged = members.groupBy("pattern").agg(*map(F.expr, [is_worth, *ends]))
+    return judged.where("is_worth").drop("is_worth")
+
+
+def _wildcard_keys(members: DataFrame) -> DataFrame:
+    """A finer `pattern` for each way to put one or two wildcards into the varying parts of the gaps.
+
+    As in `single_edit_links`, an odd step replaces a character and an even one falls between two.
+    Step -2 is no wildcard, and the character at `seam` parts the two gaps.
+    """
+    core_a, core_b = (f"substr({g}, {g}_head + 1, length({g}) - {g}_head - {g}_tail)" for g in _GAPS)
+
+    def without(text: str, step: str) -> str:
+        return f"concat(left({text}, {step} div 2), substr({text}, {step} div 2 + {step} % 2 + 1))"
+
+    places = "first div 2, second div 2 - first % 2"
+    seam = "seam - if(first < 2 * seam, first % 2, 0) - if(second < 2 * seam, second % 2, 0)"
+    rest = without(without("name", "second"), "first")
+    cores = members.selectExpr(
+        "pattern", "digest", "id", f"{core_a} || ' ' || {core_b} AS name", f"length({core_a}) AS seam"
+    )
+    return (
+        _spread(cores)
+        .selectExpr("*", "explode(array_prepend(sequence(0, 2 * length(name)), -2)) AS first")
+        .selectExpr("*", "explode(sequence(greatest(first + first % 2, 0), 2 * length(name))) second")
+        .where("2 * seam + 1 NOT IN (first, second)")
+        .selectExpr("digest", "id", f"xxhash64(pattern, {places}, {seam}, {rest}) AS pattern")
     )
