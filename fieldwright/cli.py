@@ -9,12 +9,13 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from fieldwright import files
 from fieldwright.catalog import all_queries
 from fieldwright.functions.times import day_of
 from fieldwright.plans import repairs
+from fieldwright.plans.compaction import compact_target
 from fieldwright.plans.event_report import write_event_report
 from fieldwright.plans.increments import load_range
 from fieldwright.plans.quarantine import recheck_quarantine, refetch_quarantine, sync_released
@@ -25,7 +26,7 @@ from fieldwright.session import build_session
 from fieldwright.settings import LOOKBACK, POLL_PERIOD, REQUISITION, USAGE, Form
 from fieldwright.sources.archive import archive_payloads
 from fieldwright.sources.changes import Target
-from fieldwright.sources.database import Database, extract_by_month
+from fieldwright.sources.database import extract_by_month
 from fieldwright.sources.database_target import DatabaseTarget
 from fieldwright.sources.polling import PollSchedule, poll_lists
 from fieldwright.sources.responses import LiveResponses
@@ -35,7 +36,7 @@ from fieldwright.streaming.landing import start_landing, start_live_staging, sta
 from fieldwright.streaming.runner import StreamJob, watch_folder
 from fieldwright.streaming.staging import start_staging
 from fieldwright.streaming.sync import start_sync
-from fieldwright.tables import FEED, LIST_RESPONSES, PAYLOADS, SERVICE_EVENTS
+from fieldwright.tables import DOCUMENTS, FEED, LIST_RESPONSES, PAYLOADS, SERVICE_EVENTS
 
 Arguments = argparse.Namespace
 
@@ -86,6 +87,9 @@ def build_parser() -> argparse.ArgumentParser:
     onboard.add_argument("--has-pay-type", action="store_true")
 
     add(_repair, "input", "target").add_argument("problem", choices=REPAIRS)
+    compact = add(_compact, "target")
+    compact.add_argument("--input", metavar="PATH", help="needed only for a target that is new")
+    compact.add_argument("--with-inputs", action="store_true", help="lay out the input tables too")
     add(_archive, "input", "output", times=["start", "end"])
 
     extract = add(_extract, "connection", "output")
@@ -108,8 +112,10 @@ def build_parser() -> argparse.ArgumentParser:
     for stream in (follow, poll, lists):
         stream.add_argument("--period", type=_seconds, default=POLL_PERIOD, metavar="SECONDS")
         stream.add_argument("--once", action="store_true", help="stop after catching up")
+        stream.add_argument("--compact-every", type=int, metavar="BATCHES")
     for stream in (follow, poll):
         stream.add_argument("--lookback", type=_seconds, default=LOOKBACK, metavar="SECONDS")
+        stream.add_argument("--deliveries", metavar="PATH", help="where booked documents arrive")
     for command in (stage, follow, poll, lists):
         command.add_argument("--connection", metavar="PATH", help="write to this database instead")
 
@@ -165,6 +171,11 @@ def _repair(spark: SparkSession, args: Arguments) -> None:
         REPAIRS[args.problem](Store(spark, args.target, base=args.input)).show()
 
 
+def _compact(spark: SparkSession, args: Arguments) -> None:
+    """Rewrite a target's tables into few files, without changing what readers and runs see."""
+    compact_target(spark, args.target, args.input, args.with_inputs)
+
+
 def _archive(spark: SparkSession, args: Arguments) -> None:
     """Archive the payloads of the days from the start to the end, replacing those days."""
     days = day_of("fetched_at").between(args.start.date(), args.end.date())
@@ -196,7 +207,8 @@ def _report_events(spark: SparkSession, args: Arguments) -> None:
 def _follow_feed(spark: SparkSession, args: Arguments) -> None:
     """Sync continuously from feed files that arrive in the source folder."""
     feed = watch_folder(spark, args.source, FEED.ddl)
-    start_sync(feed, _stream_job(args), args.lookback, _database(spark, args)).awaitTermination()
+    options = {"erp": _database(spark, args), "deliveries": _deliveries(spark, args)}
+    start_sync(feed, _stream_job(args), args.lookback, **options).awaitTermination()
 
 
 def _follow_lists(spark: SparkSession, args: Arguments) -> None:
@@ -212,7 +224,8 @@ def _poll(spark: SparkSession, args: Arguments) -> None:
     lists, source = poll_lists(spark, service, schedule), LiveResponses(service)
     job = _stream_job(args)
     if args.then == "sync":
-        query = start_live_sync(lists, job, source, args.lookback, _database(spark, args))
+        options = {"erp": _database(spark, args), "deliveries": _deliveries(spark, args)}
+        query = start_live_sync(lists, job, source, args.lookback, **options)
     elif args.then == "stage":
         query = start_live_staging(lists, job, source, _database(spark, args))
     else:
@@ -243,11 +256,16 @@ def _service(spark: SparkSession, args: Arguments) -> HttpFormService:
 def _database(spark: SparkSession, args: Arguments) -> DatabaseTarget | None:
     if args.connection is None:
         return None
-    return DatabaseTarget(Database(spark, **json.loads(files.read_text(spark, args.connection))))
+    return DatabaseTarget.from_json(spark, files.read_text(spark, args.connection))
+
+
+def _deliveries(spark: SparkSession, args: Arguments) -> DataFrame | None:
+    return None if args.deliveries is None else watch_folder(spark, args.deliveries, DOCUMENTS.ddl)
 
 
 def _stream_job(args: Arguments) -> StreamJob:
-    return StreamJob(args.input, args.target, args.checkpoint, None if args.once else args.period)
+    period = None if args.once else args.period
+    return StreamJob(args.input, args.target, args.checkpoint, period, args.compact_every)
 
 
 def _seconds(text: str) -> timedelta:

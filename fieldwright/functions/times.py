@@ -55,6 +55,11 @@ def units_between(start: ColumnOrName, end: ColumnOrName, unit: timedelta) -> Co
     return whole_units_between(start, end, MICROSECOND) / (unit // MICROSECOND)
 
 
+def epoch_second(time: ColumnOrName) -> Column:
+    """The whole seconds that the wall clock has advanced since 1970."""
+    return whole_units_between(wall_clock(EPOCH), time, SECOND)
+
+
 def floor_to_tick(time: ColumnOrName, period: timedelta) -> Column:
     """The last multiple of the period at or before a time."""
     micros = whole_units_between(wall_clock(EPOCH), time, MICROSECOND)

@@ -94,18 +94,27 @@ def lookup_cost_center(activities: DataFrame, locations: DataFrame) -> DataFrame
     return lookup(activities, centers, ["location_guid"])
 
 
-def judge_activities(payloads: DataFrame, forms: DataFrame, locations: DataFrame) -> DataFrame:
-    """Parse, route and check one payload per activity.
+def check_payloads(payloads: DataFrame, forms: DataFrame) -> DataFrame:
+    """Parse and route one payload per activity, adding all that the sync reads and any `reason`."""
+    routed = route_forms(parse_activities(payloads), forms)
+    answered = extract_slots(routed, REQUISITION_SLOTS | USAGE_SLOTS)
+    return answered.withColumn("reason", F.expr(_PAYLOAD_REASON))
 
-    Adds everything the sync reads, a `status` of valid, ignored or rejected, and a `reason`.
-    """
+
+def check_locations(checked: DataFrame, locations: DataFrame) -> DataFrame:
+    """Complete checked payloads with a `cost_center` and a `status`: valid, ignored or rejected."""
     return (
-        lookup_cost_center(_check_payloads(payloads, forms), locations)
+        lookup_cost_center(checked, locations)
         .withColumn("reason", F.coalesce("reason", F.expr(_LOCATION_REASON)))
         .withColumn("status", F.expr(_STATUS))
     )
 
 
+def judge_activities(payloads: DataFrame, forms: DataFrame, locations: DataFrame) -> DataFrame:
+    """Check one payload per activity, and its location."""
+    return check_locations(check_payloads(payloads, forms), locations)
+
+
 def judge_listings(
     listings: DataFrame, payloads: DataFrame, forms: DataFrame, locations: DataFrame
 ) -> DataFrame:
@@ -115,7 +124,7 @@ def judge_listings(
 
 def valid_reports(listings: DataFrame, payloads: DataFrame, forms: DataFrame) -> DataFrame:
     """The listings that are valid usage reports, with their `parent_folio` and `lines`."""
-    checked = _check_payloads(attach_details(listings, first_payloads(payloads)), forms)
+    checked = check_payloads(attach_details(listings, first_payloads(payloads)), forms)
     is_valid_report = (F.col("kind") == USAGE) & F.col("reason").isNull()
     return checked.where(is_valid_report).select(*listings.columns, "parent_folio", "lines")
 
@@ -131,9 +140,3 @@ def explode_answers(activities: DataFrame, *columns: str) -> DataFrame:
     answers = activities.select(*columns, F.posexplode("answers").alias("slot", "answer"))
     label = value_text("answer.apiId").alias("api_id")
     return answers.select(*columns, "slot", label, F.col("answer.Value").alias("value"))
-
-
-def _check_payloads(payloads: DataFrame, forms: DataFrame) -> DataFrame:
-    routed = route_forms(parse_activities(payloads), forms)
-    answered = extract_slots(routed, REQUISITION_SLOTS | USAGE_SLOTS)
-    return answered.withColumn("reason", F.expr(_PAYLOAD_REASON))

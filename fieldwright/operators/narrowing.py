@@ -1,74 +1,65 @@
-"""Sparing a large stored table the shuffle when an increment wants only some of its keys."""
+"""Reading only those rows of a large stored table that the keys of one run or batch call for."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldwright.operators.keyed import having_key_in
-from fieldwright.scratch import materialize
 from fieldwright.session import shared_property
 
-# Session setting: tables estimated at no more bytes than this are not worth narrowing.
-NARROW_FROM_SETTING = "spark.fieldwright.narrowFromBytes"
-NARROW_FROM_BYTES = 32 * 1024**2
-
-# A filter has at most this many rows of two integers, however many keys it stands for. With 25
-# million keys it still drops nine in ten unwanted rows; with more it lets more through.
-FILTER_WORDS = 1 << 21
+# Session setting: how many keys may be listed in a scan's filter. It changes plans, never results.
+MAX_LISTED_SETTING = "spark.fieldwright.maxListedKeys"
+MAX_LISTED_KEYS = 1000
 
 
 class KeyFilter:
-    """The keys of one run or batch, as a Bloom filter on the scans of the tables it consults.
+    """One column of text or integer keys, as a filter on the tables that a run consults.
 
-    The filter is built when the first large table comes along, and is reused for the others. Ids
-    grow with time, so the range of an id key also lets the scan skip most files unread.
+    The few keys of a poll are listed in the scan's filter, so that Parquet's own statistics and
+    Bloom filters skip all other data unread. More keys are matched by a semi-join; ids grow with
+    time, so their range still spares the scan most files.
     """
 
-    def __init__(self, keys: DataFrame) -> None:
-        self._keys = keys
+    def __init__(self, keys: DataFrame, maybe_few: bool = True) -> None:
+        ((self.column, self._type),) = keys.dtypes
+        self.keys = keys.dropna().distinct()
+        self._maybe_few = maybe_few
 
-    def narrow(self, table: DataFrame, *columns: str) -> DataFrame:
-        """At least the rows that have one of the keys in `columns`, by default the keys' own."""
-        threshold = table.sparkSession.conf.get(NARROW_FROM_SETTING, str(NARROW_FROM_BYTES))
-        if _estimated_bytes(table) <= int(threshold):
-            return table
-        columns = columns or self._keys.columns
-        if self._keys.dtypes[0][1] == "bigint":
-            table = table.where(F.col(columns[0]).between(*self._id_range))
-        word, bits = self._place(columns)
-        is_set = F.expr(f"_word = {word} AND _bits & {bits} = {bits}")
-        return table.join(F.broadcast(self._words), is_set, "left_semi")
+    def leading_to(self, keys: DataFrame) -> KeyFilter:
+        """A filter on keys that follow from these. If these are many, those are not even counted."""
+        return KeyFilter(keys, maybe_few=self._listed is not None)
 
-    def select(self, table: DataFrame) -> DataFrame:
-        """Exactly the rows that have one of the keys."""
-        return having_key_in(self.narrow(table), self._keys)
+    def condition(self, column: str) -> Column:
+        """A condition for the scan, which at least the rows with one of the keys meet."""
+        if self._listed is not None:
+            return F.expr(f"`{column}` IN ({', '.join(self._listed)})" if self._listed else "false")
+        return F.lit(True) if self._type == "string" else F.col(column).between(*self._range)
 
-    @shared_property
-    def _id_range(self) -> tuple[int | None, int | None]:
-        first_column = self._keys.columns[0]
-        return tuple(self._keys.agg(F.min(first_column), F.max(first_column)).first())
+    def select(self, table: DataFrame, column: str | None = None) -> DataFrame:
+        """Exactly the rows that have one of the keys in `column`, by default the keys' own."""
+        column = column or self.column
+        scanned = table.where(self.condition(column))
+        return having_key_in(scanned, self.keys.toDF(column)) if self._listed is None else scanned
 
     @shared_property
-    def _words(self) -> DataFrame:
-        word, bits = self._place(self._keys.columns)
-        by_word = self._keys.groupBy(F.expr(f"{word} AS _word"))
-        return materialize(by_word.agg(F.expr(f"bit_or({bits}) AS _bits")))
+    def _listed(self) -> list[str] | None:
+        """The keys as SQL literals, or None if they are too many."""
+        if not self._maybe_few:
+            return None
+        limit = int(self.keys.sparkSession.conf.get(MAX_LISTED_SETTING, str(MAX_LISTED_KEYS)))
+        keys = [key for (key,) in self.keys.take(limit + 1)]
+        if len(keys) > limit:
+            return None
+        if self._type == "string":
+            return [f"string(X'{key.encode().hex()}')" for key in keys]
+        return [str(key) for key in keys]
 
-    def _place(self, columns: Sequence[str]) -> tuple[str, str]:
-        """SQL for the 64-bit word that a key falls into, and for the three bits it sets there."""
-        typed = (f"CAST(`{c}` AS {kind})" for c, (_, kind) in zip(columns, self._keys.dtypes))
-        digest = f"xxhash64({', '.join(typed)})"
-        bits = (f"shiftleft(1L, int(shiftright({digest}, {skip}) & 63))" for skip in (40, 46, 52))
-        return f"pmod({digest}, {FILTER_WORDS})", f"({' | '.join(bits)})"
+    @shared_property
+    def _range(self) -> tuple[int | None, int | None]:
+        return tuple(self.keys.agg(F.min(self.column), F.max(self.column)).first())
 
 
 def narrow_to(table: DataFrame, keys: DataFrame) -> DataFrame:
-    """`KeyFilter.narrow` for keys that only one table is narrowed to."""
-    return KeyFilter(keys).narrow(table)
-
-
-def _estimated_bytes(rows: DataFrame) -> int:
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    """`KeyFilter.select` for keys that only one table is narrowed to."""
+    return KeyFilter(keys).select(table)

@@ -17,17 +17,25 @@ from pyspark.sql import functions as F
 
 from fieldwright.functions.columns import ColumnOrName, or_zero
 from fieldwright.operators.keyed import lookup
-from fieldwright.scratch import materialize
+from fieldwright.scratch import checkpoint, materialize
 
 # `monotonically_increasing_id` counts a partition's rows in its lowest 33 bits.
 _ROW_IN_PARTITION = (1 << 33) - 1
 
 
 def assign_ids(
-    rows: DataFrame, order: Sequence[ColumnOrName], name: str, start_after: int = 0
+    rows: DataFrame,
+    order: Sequence[ColumnOrName],
+    name: str,
+    start_after: int = 0,
+    keep_sorted: bool = False,
 ) -> DataFrame:
-    """Number rows without gaps from `start_after + 1`, in an order that has no ties."""
-    ranged = materialize(
+    """Number rows without gaps from `start_after + 1`, in an order that has no ties.
+
+    With `keep_sorted` the result comes in that order, so writing it sorted needs no second sort.
+    """
+    store = checkpoint if keep_sorted else materialize
+    ranged = store(
         rows.repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .selectExpr(

@@ -49,5 +49,5 @@ def build_staging_rows(payloads: DataFrame) -> DataFrame:
 
 
 def sort_staging(staging: DataFrame) -> DataFrame:
-    """Add each row's `position` by date, time and guid, all compared as text."""
-    return assign_ids(staging, ["fecha", "hora", "guid"], "position")
+    """Sort rows and add their `position`, by date, time and guid, all compared as text."""
+    return assign_ids(staging, ["fecha", "hora", "guid"], "position", keep_sorted=True)

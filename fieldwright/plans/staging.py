@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from fieldwright.operators.feed import created_between
 from fieldwright.operators.forms import first_payloads
 from fieldwright.operators.keyed import without_key_in
-from fieldwright.operators.narrowing import narrow_to
+from fieldwright.operators.narrowing import KeyFilter
 from fieldwright.operators.staging import STAGING_COLUMNS, judge_for_staging, sort_staging
 from fieldwright.scratch import materialize, scratch_scope
 from fieldwright.sources.changes import Change, Target, append_rows, replace_rows
@@ -50,7 +50,8 @@ def quarantine_unstageable(spark: SparkSession, input_dir: str, target_dir: str)
     target = Store(spark, target_dir, base=input_dir)
     with scratch_scope(spark):
         judged = judge_for_staging(first_payloads(target.read(PAYLOADS)))
-        target.commit([append_new(target, STAGING_QUARANTINE, judged.where("reason IS NOT NULL"))])
+        _, rejected = split_rejects(judged, F.lit(False))
+        target.commit([append_new(target, STAGING_QUARANTINE, rejected)])
     return target
 
 
@@ -62,7 +63,7 @@ def clear_staging(target: Target) -> None:
 def export_in_order(staging: DataFrame, folder: str) -> DataFrame:
     """Write staged rows to a new folder whose files, in name order, follow `position`."""
     numbered = sort_staging(staging)
-    numbered.orderBy("position").write.parquet(folder)
+    numbered.write.parquet(folder)
     return staging.sparkSession.read.schema(numbered.schema).parquet(folder)
 
 
@@ -77,5 +78,5 @@ def split_rejects(judged: DataFrame, wanted: Column) -> tuple[DataFrame, DataFra
 
 def append_new(target: Target, table: Table, rows: DataFrame) -> Change:
     """Append the rows whose guid the table does not hold yet."""
-    held = narrow_to(target.read(table).select("guid"), rows.select("guid"))
-    return append_rows(table, without_key_in(rows, held))
+    held = target.read_matching(table, "guid", KeyFilter(rows.select("guid")))
+    return append_rows(table, without_key_in(rows, held.select("guid")))

@@ -19,12 +19,13 @@ from fieldwright.operators.forms import (
     REQUISITION_SLOTS,
     USAGE_SLOTS,
     attach_details,
+    check_locations,
+    check_payloads,
     explode_lines,
     first_payloads,
-    judge_activities,
 )
 from fieldwright.operators.keyed import lookup
-from fieldwright.operators.narrowing import KeyFilter, narrow_to
+from fieldwright.operators.narrowing import KeyFilter
 from fieldwright.operators.ordered import assign_ids
 from fieldwright.scratch import materialize, scratch_scope
 from fieldwright.session import run_together, shared_property
@@ -60,6 +61,7 @@ from fieldwright.tables import (
 LEDGER = Table(
     "sync_ledger",
     key=("guid",),
+    looked_up_by=("guid", "document_id"),
     columns={
         "guid": "string",
         "seq": "bigint",
@@ -95,6 +97,11 @@ UNMATCHED_REPORTS = Table(
 
 BOOKKEEPING_TABLES = (LEDGER, QUARANTINE, UNMATCHED_REPORTS)
 REPORT_COLUMNS = ("guid", "seq", "listings", "arrived_at", "parent_folio", "lines")
+_CONTENT_COLUMNS = (
+    *("payload", "reason", "kind", "has_pay_type", "location_guid", "lines"),
+    *REQUISITION_SLOTS,
+    *USAGE_SLOTS,
+)
 
 
 @dataclass
@@ -142,45 +149,48 @@ class SyncRun:
         return self.feed.sparkSession
 
     @shared_property
-    def activities(self) -> DataFrame:
-        """The activities this run handles, each parsed and judged once."""
-        listed = KeyFilter(self.feed.select("guid"))
-        settled = self.erp.read(LEDGER).where(~F.col("status").isin(*self.revisit))
+    def listed(self) -> KeyFilter:
+        return KeyFilter(self.feed.select("guid"))
+
+    def stored(self, table: Table, keys: DataFrame) -> DataFrame:
+        """The rows of an ERP table that have one of this run's keys in the column of that name."""
+        return self.erp.read_matching(table, *keys.columns, self.listed.leading_to(keys))
+
+    @shared_property
+    def listings(self) -> DataFrame:
+        """The first listings that are not settled yet, with the document each is `registered_as`."""
+        recorded = self.erp.read_matching(LEDGER, "guid", self.listed)
+        settled = recorded.where(~F.col("status").isin(*self.revisit))
         # A stamp overwrites a delivery's guid, which must still count as registered afterwards.
-        carriers = self.erp.read_all_versions(DOCUMENTS)
-        registered = (
-            listed.narrow(carriers.selectExpr("activity_guid AS guid", "document_id"))
-            .groupBy("guid")
-            .agg(F.min("document_id").alias("registered_as"))
+        carriers = self.erp.read_matching(DOCUMENTS, "activity_guid", self.listed, all_versions=True)
+        registered = carriers.groupBy(F.col("activity_guid").alias("guid")).agg(
+            F.min("document_id").alias("registered_as")
         )
-        listings = (
+        return materialize(
             first_listings(self.feed, "polled_at", "consecutive")
-            .join(listed.narrow(settled.select("guid")), "guid", "left_anti")
+            .join(settled.select("guid"), "guid", "left_anti")
             .join(registered, "guid", "left")
+            .withColumnRenamed("polled_at", "arrived_at")
         )
-        fetched = attach_details(listings, first_payloads(listed.narrow(self.payloads)))
-        worth_parsing = F.expr("if(registered_as IS NULL, payload, NULL)")
-        sites = self.locations if REQUISITION in self.kinds else LOCATIONS.empty(self.spark)
-        judged = judge_activities(fetched.withColumn("payload", worth_parsing), self.forms, sites)
-        return materialize(
-            judged.where(F.col("kind").isNull() | F.col("kind").isin(*self.kinds)).selectExpr(
-                "guid",
-                "seq",
-                "listings",
-                "polled_at AS arrived_at",
-                "consecutive",
-                "registered_as",
-                "if(registered_as IS NULL, status, 'registered') AS status",
-                "if(registered_as IS NULL, reason, NULL) AS reason",
-                "if(status = 'rejected', payload, NULL) AS payload",
-                "kind",
-                "has_pay_type",
-                "cost_center",
-                "lines",
-                *REQUISITION_SLOTS,
-                *USAGE_SLOTS,
-            )
+
+    @shared_property
+    def activities(self) -> DataFrame:
+        """The activities this run handles, each parsed and judged once."""
+        unregistered = self.listings.where("registered_as IS NULL").select("guid")
+        payloads = first_payloads(self.listed.leading_to(unregistered).select(self.payloads))
+        checked = materialize(
+            check_payloads(attach_details(self.listings, payloads), self.forms)
+            .where(F.col("kind").isNull() | F.col("kind").isin(*self.kinds))
+            .select(*self.listings.columns, *_CONTENT_COLUMNS)
         )
+        sites = checked.where(F.col("kind") == REQUISITION).select("location_guid")
+        judged = check_locations(checked, self.listed.leading_to(sites).select(self.locations))
+        outcome = {
+            "status": F.expr("if(registered_as IS NULL, status, 'registered')"),
+            "reason": F.expr("if(registered_as IS NULL, reason, NULL)"),
+            "payload": F.expr("if(status = 'rejected', payload, NULL)"),
+        }
+        return materialize(judged.withColumns(outcome))
 
     def valid(self, kind: str) -> DataFrame:
         return self.activities.where(f"status = 'valid' AND kind = '{kind}'")
@@ -197,7 +207,7 @@ class SyncRun:
     @shared_property
     def stored_products(self) -> DataFrame:
         """The stored catalog, as far as the forms of this run name it."""
-        return narrow_to(self.erp.read(PRODUCTS), self.product_names())
+        return self.stored(PRODUCTS, self.product_names())
 
     def product_names(self) -> DataFrame:
         return explode_lines(self.activities).select("product_name")
@@ -223,7 +233,8 @@ class SyncRun:
 
     def header_changes(self) -> list[Change]:
         """The header, extension and fiscal row of each requisition."""
-        requisitions, contacts = self.requisitions, self.erp.read(CONTACTS)
+        technicians = self.valid(REQUISITION).selectExpr("technician AS contact_name")
+        contacts, requisitions = self.stored(CONTACTS, technicians), self.requisitions
         documents = build.build_documents(requisitions, contacts, self.now, self.codes)
         return [
             append_rows(DOCUMENTS, documents),
@@ -239,8 +250,8 @@ class SyncRun:
 
     def find_parents(self, reports: DataFrame) -> DataFrame:
         """Add each report's parent among the stored documents and those of this run."""
-        stored = self.erp.read(DOCUMENTS).select("folio", "document_id")
-        folios = narrow_to(stored, reports.selectExpr("parent_folio AS folio"))
+        stored = self.stored(DOCUMENTS, reports.selectExpr("parent_folio AS folio"))
+        folios = stored.select("folio", "document_id")
         if REQUISITION in self.kinds:
             folios = folios.union(self.requisitions.select("consecutive", "document_id"))
         return usage.lookup_parent(reports, folios)
@@ -258,12 +269,13 @@ class SyncRun:
 
     @shared_property
     def parents(self) -> KeyFilter:
-        return KeyFilter(self.applied_reports.select("document_id"))
+        return self.listed.leading_to(self.applied_reports.select("document_id"))
 
     @shared_property
     def reports_applied_before(self) -> DataFrame:
-        applied = self.erp.read(LEDGER).where(f"status = 'applied' AND kind = '{USAGE}'")
-        return self.parents.narrow(applied.select("document_id", "seq", "line_count"))
+        recorded = self.erp.read_matching(LEDGER, "document_id", self.parents)
+        applied = recorded.where(f"status = 'applied' AND kind = '{USAGE}'")
+        return applied.select("document_id", "seq", "line_count")
 
     def used_quantities(self, reports: DataFrame) -> DataFrame:
         """The quantities that count, from one report per document."""
@@ -272,7 +284,7 @@ class SyncRun:
 
     def quantity_changes(self) -> list[Change]:
         """The used quantities of every reported document."""
-        items = self.parents.narrow(self.erp.read(ITEMS))
+        items = self.erp.read_matching(ITEMS, "document_id", self.parents)
         if REQUISITION in self.kinds:
             items = items.union(self.new_items)
         counting = usage.latest_reports(self.applied_reports, self.reports_applied_before)
@@ -287,7 +299,7 @@ class SyncRun:
             self.applied_reports.where("size(lines) > 0").select("document_id", "seq", "guid"),
             self.reports_applied_before.where("line_count > 0"),
         )
-        children = self.parents.narrow(self.erp.read(DOCUMENTS), "source_document_id")
+        children = self.erp.read_matching(DOCUMENTS, "source_document_id", self.parents)
         return [update_rows(DOCUMENTS, usage.stamp_children(children, stamping), ["activity_guid"])]
 
     @shared_property

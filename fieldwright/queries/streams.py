@@ -6,7 +6,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fieldwright.functions.times import EPOCH, SECOND, wall_clock, whole_units_between
+from fieldwright.functions.times import epoch_second
 from fieldwright.operators.keyed import having_key_in
 from fieldwright.plans.staging import STAGING
 from fieldwright.queries.sync import synced_items
@@ -77,12 +77,7 @@ def stream_pending_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_late_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each child of a reported document, with the report that stamped it and when."""
-    columns = ("document_id", "source_document_id", "created_on", "activity_guid")
-    documents = History(
-        Store(spark, data_dir).read(DOCUMENTS).select(*columns),
-        order=whole_units_between(wall_clock(EPOCH), "created_on", SECOND),
-    )
-    listings = _feed(spark, data_dir, "polled_at")
+    listings, documents = _feed(spark, data_dir, "polled_at"), booked_documents(spark, data_dir)
     target = replay(stamps.start_delivery_stamps, data_dir, listings, documents)
     parents = target.read(stamps.STAMPING_REPORTS).select("source_document_id")
     children = having_key_in(target.read(stamps.CHILD_STAMPS), parents)
@@ -107,6 +102,13 @@ def approx_frequent_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return target.read(payloads.FREQUENT_PRODUCTS)
 
 
+def booked_documents(spark: SparkSession, data_dir: str) -> History:
+    """The ERP's documents in the order in which they were created."""
+    columns = ("document_id", "source_document_id", "created_on", "activity_guid")
+    documents = Store(spark, data_dir).read(DOCUMENTS).select(*columns)
+    return History(documents, epoch_second("created_on"))
+
+
 def _history(spark: SparkSession, data_dir: str, table: Table, *columns: str) -> History:
     """A table, or the given columns of it, in the order of its key."""
     (key,) = table.key

@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 
 from fieldwright import files
 from fieldwright.operators.keyed import lookup, union_by_name
+from fieldwright.plans.compaction import compact_target
 from fieldwright.plans.history import ITEM_HISTORY, write_item_history
 from fieldwright.plans.increments import RUN_LOG, catch_up_weekly
 from fieldwright.plans.quarantine import recheck_quarantine, sync_released, validate_feed
+from fieldwright.plans.repairs import remove_surplus_requisitions, reprice_items
 from fieldwright.plans.sync import (
     LEDGER,
     SyncRun,
@@ -23,7 +25,7 @@ from fieldwright.plans.sync import (
     sync_into,
 )
 from fieldwright.queries.trial import PROCESSING_TIME, trial_folder, trial_target
-from fieldwright.scratch import materialize, scratch_path
+from fieldwright.scratch import materialize, scratch_path, scratch_scope
 from fieldwright.settings import ERP_CODES, REQUISITION, USAGE, Form
 from fieldwright.sources.changes import Change, Target, replace_rows
 from fieldwright.sources.database_target import DatabaseTarget
@@ -224,6 +226,52 @@ def item_quantity_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return target.read(ITEM_HISTORY)
 
 
+def compact_sync_target(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rewrite a target that weekly loads and two repairs have changed, and return its items."""
+    folder = trial_folder(spark)
+    erp = catch_up_weekly(spark, data_dir, folder, PROCESSING_TIME)
+    with scratch_scope(spark):
+        reprice_items(erp)
+        remove_surplus_requisitions(erp)
+    erp = compact_target(spark, folder)
+
+    names = erp.read(PRODUCTS).selectExpr("product_id AS catalog_product_id", "product_name")
+    items = lookup(erp.read(ITEMS), names, ["catalog_product_id"])
+    headers = {DOCUMENTS: "folio", DOCUMENT_EXT: "cost_center", DOCUMENT_FISCAL: "annex_version"}
+    for table, column in headers.items():
+        items = lookup(items, erp.read(table).select("document_id", column), ["document_id"])
+    line = ("description", "quantity", "cost_price", "catalog_product_id")
+    return items.select(*ITEMS.key, *line, *headers.values(), "product_name")
+
+
+def describe_documents(erp: Target, old_documents: DataFrame) -> DataFrame:
+    """The old documents and those that the sync added, each with the rows that carry its id.
+
+    `linked_items` counts the items whose catalog product has exactly their description as its name.
+    """
+    added = erp.read(LEDGER).where(f"status = 'applied' AND kind = '{REQUISITION}'")
+    references = added.selectExpr("guid AS document_ref", "document_id").union(
+        old_documents.selectExpr("string(document_id)", "document_id")
+    )
+    names = erp.read(PRODUCTS).selectExpr("product_id AS catalog_product_id", "product_name")
+    totals = (
+        lookup(erp.read(ITEMS), names, ["catalog_product_id"])
+        .groupBy("document_id")
+        .agg(
+            F.count("*").alias("item_rows"),
+            F.count_if(F.col("product_name") == F.col("description")).alias("linked_items"),
+            F.sum("qty_used").alias("qty_used"),
+        )
+    )
+    documents = erp.read(DOCUMENTS).join(references, "document_id")
+    for dependent in (erp.read(DOCUMENT_EXT), erp.read(DOCUMENT_FISCAL), totals):
+        documents = documents.join(dependent, "document_id", "left")
+    return documents.fillna(0, ["item_rows", "linked_items"]).select(
+        *("document_ref", "document_id", "folio", "activity_guid", "cost_center", "annex_version"),
+        *("item_rows", "linked_items", "qty_used"),
+    )
+
+
 def synced_items(erp: Store) -> DataFrame:
     """All items with their folio, and whether the sync added them."""
     folios = erp.read(DOCUMENTS).select("document_id", "folio")

@@ -16,11 +16,13 @@ import fieldwright
 T = TypeVar("T")
 
 # The jobs run on any session, and these settings suit them: a stream builds the same few hundred
-# expressions and generated classes for every batch.
+# expressions and generated classes for every batch, and looks up short lists of keys page by page.
 SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.sql.parquet.pushdown.inFilterThreshold": "100",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

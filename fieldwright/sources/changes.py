@@ -8,13 +8,14 @@ from typing import Literal, Protocol
 
 from pyspark.sql import DataFrame
 
+from fieldwright.operators.narrowing import KeyFilter
 from fieldwright.tables import Table
 
 
 @dataclass(frozen=True)
 class Change:
     table: Table
-    action: Literal["append", "upsert", "update", "delete", "replace"]
+    action: Literal["append", "upsert", "update", "delete", "replace", "rewrite"]
     rows: DataFrame
     updated_columns: tuple[str, ...] = ()
 
@@ -25,11 +26,16 @@ class Target(Protocol):
     def read(self, table: Table) -> DataFrame:
         """The table's current rows."""
 
-    def read_all_versions(self, table: Table) -> DataFrame:
-        """The current rows, and the replaced or deleted ones that the target still has."""
+    def read_matching(
+        self, table: Table, column: str, keys: KeyFilter, all_versions: bool = False
+    ) -> DataFrame:
+        """The current rows with one of the keys in `column`, read without the others.
+
+        `all_versions` adds the replaced or deleted rows that the target still has.
+        """
 
     def highest_id(self, column: str, *tables: Table) -> int:
-        """The highest value that an id column has had in any of the tables, 0 if none."""
+        """A value that the id column has never exceeded in the tables, to number new rows from."""
 
     def commit(self, changes: Sequence[Change]) -> None:
         """Apply the changes in order, all or none."""

@@ -56,8 +56,7 @@ class LiveResponses:
 
 
 def _answer(keys: DataFrame, responses: DataFrame) -> DataFrame:
-    answered = responses.join(keys, keys.columns, "left_semi")
-    return answered.select(*keys.columns, "payload", F.lit(None).cast("string").alias("error"))
+    return responses.select(*keys.columns, "payload", F.lit(None).cast("string").alias("error"))
 
 
 def _request_each(

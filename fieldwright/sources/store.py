@@ -10,26 +10,31 @@ from __future__ import annotations
 
 import json
 import logging
-from collections import Counter
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
 from functools import partial
 from itertools import count
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldwright import files
 from fieldwright.operators.keyed import union_by_name
+from fieldwright.operators.narrowing import KeyFilter
 from fieldwright.session import run_together
-from fieldwright.sources.changes import Change, append_rows, delete_rows, describe, replace_rows
+from fieldwright.sources.changes import Change, describe, replace_rows
 from fieldwright.tables import Table
 
 logger = logging.getLogger(__name__)
 
-# A table's recent changes are merged once it is spread over more folders than this.
-MAX_PARTS = 24
+# Small row groups and pages are the units that a lookup by key can skip.
+_PARQUET_LAYOUT = {
+    "parquet.block.row.count.limit": 100_000,
+    "parquet.page.row.count.limit": 1_000,
+    "parquet.bloom.filter.adaptive.enabled": True,
+}
+_BLOOM_FILTER_ERROR = 0.0001
 
 
 class ConcurrentCommit(RuntimeError):
@@ -44,7 +49,7 @@ class Part:
     path: str
     number: int
     version: int
-    merged: bool = False
+    updated_columns: Sequence[str] = ()
 
     @property
     def adds_rows(self) -> bool:
@@ -54,6 +59,14 @@ class Part:
     def hides_older_rows(self) -> bool:
         return self.action in ("upsert", "update", "delete")
 
+    @property
+    def is_whole_table(self) -> bool:
+        return self.action in ("replace", "rewrite")
+
+    def preserves(self, table: Table, column: str) -> bool:
+        """Whether its rows have the same value in a column as the older rows that they hide."""
+        return column in table.key or (self.action == "update" and column not in self.updated_columns)
+
 
 class Store:
     """The tables of a folder as of its latest commit, on top of those of a `base` folder.
@@ -68,7 +81,7 @@ class Store:
         base = base and files.full_path(spark, base)
         commit = {"base": base, "parts": {}, "progress": {}}
         if self.version:
-            commit = json.loads(files.read_text(spark, self._commit_file(self.version)))
+            commit = self._read_commit(self.version)
         if base == self.folder:
             raise ValueError(f"{folder} cannot be both input and target")
         if base and base != commit["base"]:
@@ -76,38 +89,65 @@ class Store:
         self._base = Store(spark, commit["base"]) if commit["base"] else None
         self._parts = {name: [Part(**p) for p in parts] for name, parts in commit["parts"].items()}
         self._inputs: dict[Table, DataFrame | None] = {}
+        self._highest_ids: dict[str, dict] = commit.get("highest_ids", {})
         self.progress: Mapping[str, int] = commit["progress"]
 
+    def has_written(self, table: Table) -> bool:
+        return table.name in self._parts
+
     def holds(self, table: Table) -> bool:
-        if table.name in self._parts:
+        if self.has_written(table):
             return True
         return self._base.holds(table) if self._base else self._input(table) is not None
 
     def read(self, table: Table) -> DataFrame:
         """The table's current rows."""
-        parts = self._parts.get(table.name, [])
-        return self._apply(table, self._rows_below(table, parts, all_versions=False), parts)
+        return self._current(table)
 
     def read_or_empty(self, table: Table) -> DataFrame:
         """Like `read`, for the jobs that land a supplied table and may find none yet."""
         return self.read(table) if self.holds(table) else table.empty(self.spark)
 
+    def read_matching(
+        self, table: Table, column: str, keys: KeyFilter, all_versions: bool = False
+    ) -> DataFrame:
+        """The current rows, or all versions, with one of the keys in `column`."""
+        if all_versions:
+            return keys.select(self.read_all_versions(table), column)
+        return keys.select(self._current(table, column, keys.condition(column)), column)
+
     def read_all_versions(self, table: Table) -> DataFrame:
         """The current rows and the older ones that they hide. This needs no join."""
         parts = self._parts.get(table.name, [])
-        return self._stack(table, self._rows_below(table, parts, all_versions=True), parts)
+        if parts and parts[0].action == "rewrite":
+            return self._stack(table, self.read(_superseded(table)), parts)
+        return self._stack(table, self._rows_below(table, Store.read_all_versions), parts)
 
     def read_appended(self, table: Table, after_version: int = 0) -> DataFrame:
         """The rows that the commits after a version appended, as they were written."""
-        parts = [part for part in self._parts.get(table.name, []) if part.version > after_version]
-        if any(part.merged for part in parts):
-            raise ValueError(f"the commits after {after_version} to {table.name} have been merged")
-        return self._stack(table, None, [part for part in parts if part.action == "append"])
+        parts = self._parts.get(table.name, [])
+        while parts and parts[0].action == "rewrite" and parts[0].version > after_version + 1:
+            before = self._read_commit(parts[0].version - 1)["parts"].get(table.name, [])
+            parts = [Part(**part) for part in before] + parts[1:]
+        appended = [p for p in parts if p.action == "append" and p.version > after_version]
+        return self._stack(table, None, appended)
 
     def highest_id(self, column: str, *tables: Table) -> int:
-        """The highest value that an id column has had in any of the tables, 0 if none."""
-        ids = [self.read_all_versions(t).select(column) for t in tables if self.holds(t)]
-        highest = union_by_name(ids).agg(F.max(column)).first()[0] if ids else None
+        """The highest value that an id column has had in any of the tables, 0 if none.
+
+        The next commit records the answer, so that later calls read only what was added since.
+        """
+        held = [table for table in tables if self.holds(table)]
+        name = " ".join([column, *(table.name for table in tables)])
+        state = {"version": self.version, "below": [self._state_below(table) for table in held]}
+        known = self._highest_ids.get(name, {"id": None, "below": None})
+        read_up_to = known["version"] if known["below"] == state["below"] else None
+        unread = [rows for table in held for rows in self._versions_after(table, read_up_to)]
+        ids = [known["id"]]
+        if unread:
+            ids += union_by_name([rows.select(column) for rows in unread]).agg(F.max(column)).first()
+        highest = max((value for value in ids if value is not None), default=None)
+        self._highest_ids[name] = state | {"id": highest}
         return highest or 0
 
     def commit(self, changes: Sequence[Change], progress: Mapping[str, int] | None = None) -> None:
@@ -116,15 +156,14 @@ class Store:
         writes = [partial(self.write_part, change, next(numbers)) for change in changes]
         parts = dict(self._parts)
         for change, part in zip(changes, run_together(self.spark, writes)):
-            earlier = [] if change.action == "replace" else parts.get(change.table.name, [])
+            earlier = [] if part.is_whole_table else parts.get(change.table.name, [])
             parts[change.table.name] = [*earlier, part]
-        for table in {change.table for change in changes}:
-            parts[table.name] = self._merge_recent(table, parts[table.name], numbers)
 
         progress = {**self.progress, **(progress or {})}
         commit = {
             "base": self._base and self._base.folder,
             "parts": {name: [asdict(part) for part in listed] for name, listed in parts.items()},
+            "highest_ids": self._highest_ids,
             "progress": progress,
         }
         try:
@@ -134,11 +173,31 @@ class Store:
         self.version, self._parts, self.progress = self.version + 1, parts, progress
         logger.info("Commit %d to %s: %s", self.version, self.folder, describe(changes))
 
+    def rewrite(self, tables: Sequence[Table]) -> None:
+        """Store each table anew, as its current rows in lookup order, in one commit.
+
+        No method answers differently afterwards: replaced and deleted rows move to a side table,
+        which only `read_all_versions` reads. But rows that the base gains later stay out of sight.
+        """
+        changes = []
+        for table in tables:
+            current, superseded = self.read(table), table.empty(self.spark)
+            if self._may_hide_rows(table):
+                superseded = self.read_all_versions(table).exceptAll(current)
+            order = table.lookup_columns or list(table.columns)[:1]
+            changes.append(Change(table, "rewrite", current.orderBy(*order)))
+            changes.append(replace_rows(_superseded(table), superseded.orderBy(*order)))
+        self.commit(changes)
+
     def write_part(self, change: Change, number: int) -> Part:
         """Write a change's rows, which stay invisible until a commit lists them."""
         path = f"{change.table.name}/part={number}/attempt={uuid4().hex[:12]}"
-        change.rows.write.parquet(f"{self.folder}/{path}")
-        return Part(change.action, path, number, self.version + 1)
+        layout = dict(_PARQUET_LAYOUT)
+        for column in change.table.lookup_columns:
+            layout[f"parquet.bloom.filter.enabled#{column}"] = True
+            layout[f"parquet.bloom.filter.fpp#{column}"] = _BLOOM_FILTER_ERROR
+        change.rows.write.options(**layout).parquet(f"{self.folder}/{path}")
+        return Part(change.action, path, number, self.version + 1, change.updated_columns)
 
     def _input(self, table: Table) -> DataFrame | None:
         if table not in self._inputs:
@@ -148,19 +207,51 @@ class Store:
             self._inputs[table] = reader.parquet(path) if present else None
         return self._inputs[table]
 
-    def _rows_below(self, table: Table, parts: list[Part], all_versions: bool) -> DataFrame | None:
-        if parts and parts[0].action == "replace":
+    def _versions_after(self, table: Table, version: int | None) -> list[DataFrame]:
+        """At least the rows that were written after a commit, or ever; no frame if none were."""
+        later = [part for part in self._parts.get(table.name, []) if part.version > (version or 0)]
+        if version is not None and later and later[0].action == "rewrite":
+            version, later = (version if later[0].version == version + 1 else None), later[1:]
+        if version is None:
+            return [self.read_all_versions(table)]
+        return [self._stack(table, None, later)] if later else []
+
+    def _state_below(self, table: Table) -> list[int]:
+        """Numbers that change whenever the table changes beneath this folder's own parts."""
+        if self._base is not None:
+            return [self._base.version, *self._base._state_below(table)]
+        path = f"{self.folder}/{table.name}.parquet"
+        return [files.size_of(self.spark, path) if files.exists(self.spark, path) else 0]
+
+    def _may_hide_rows(self, table: Table) -> bool:
+        parts = self._parts.get(table.name, [])
+        if any(part.hides_older_rows for part in parts):
+            return True
+        if parts and parts[0].is_whole_table:
+            return parts[0].action == "rewrite" and not self.read(_superseded(table)).isEmpty()
+        return self._base is not None and self._base._may_hide_rows(table)
+
+    def _rows_below(
+        self, table: Table, read: Callable[[Store, Table], DataFrame]
+    ) -> DataFrame | None:
+        """What lies beneath this folder's own parts, taken from the base with `read`."""
+        if self.has_written(table) and self._parts[table.name][0].is_whole_table:
             return None
         if table.supplied and not self.holds(table):
             raise FileNotFoundError(f"no table {table.name} in {(self._base or self).folder}")
         if self._base is None:
             return self._input(table)
-        if not self._base.holds(table):
-            return None
-        return self._base.read_all_versions(table) if all_versions else self._base.read(table)
+        return read(self._base, table) if self._base.holds(table) else None
 
-    def _apply(self, table: Table, below: DataFrame | None, parts: list[Part]) -> DataFrame:
-        """Stack the parts on `below`, leaving out each row whose key a later part hides."""
+    def _current(
+        self, table: Table, column: str | None = None, wanted: Column | None = None
+    ) -> DataFrame:
+        """Stack the parts on the base, leaving out each row whose key a later part hides.
+
+        Given a condition on a column, the result is right only for the rows that meet it.
+        """
+        parts = self._parts.get(table.name, [])
+        below = self._rows_below(table, partial(Store._current, column=column, wanted=wanted))
         hiding = [part for part in parts if part.hides_older_rows]
         cut = parts.index(hiding[-1]) if hiding else 0
         exposed = [part for part in parts[:cut] if part.adds_rows]
@@ -169,10 +260,13 @@ class Store:
         older = self._scan(table, exposed)
         if below is not None:
             older = below.selectExpr("*", "0L AS part").union(older)
-        same_key = " AND ".join(f"older.`{column}` <=> later.`{column}`" for column in table.key)
+        preserving = [part for part in hiding if column and part.preserves(table, column)]
+        later = self._scan(table, [part for part in hiding if part not in preserving])
+        if preserving:
+            later = later.union(self._scan(table, preserving).where(wanted))
+        same_key = " AND ".join(f"older.`{name}` <=> later.`{name}`" for name in table.key)
         is_hidden = F.expr(f"{same_key} AND older.part < later.part")
-        later = self._scan(table, hiding).alias("later")
-        kept = older.alias("older").join(later, is_hidden, "left_anti").drop("part")
+        kept = older.alias("older").join(later.alias("later"), is_hidden, "left_anti").drop("part")
         return self._stack(table, kept, parts[cut:])
 
     def _stack(self, table: Table, below: DataFrame | None, parts: list[Part]) -> DataFrame:
@@ -191,33 +285,6 @@ class Store:
         rows = reader.option("basePath", f"{self.folder}/{table.name}").parquet(*paths)
         return rows.drop("attempt")
 
-    def _merge_recent(self, table: Table, parts: list[Part], numbers: Iterator[int]) -> list[Part]:
-        """Rewrite the end of a long list of parts as at most two.
-
-        A commit is left alone while it outweighs all later ones together. A row is therefore
-        rewritten only when the data around it has doubled, and the base's rows never are.
-        """
-        if len(parts) <= MAX_PARTS:
-            return parts
-        sizes: Counter[int] = Counter()
-        for part in parts:
-            sizes[part.version] += files.size_of(self.spark, f"{self.folder}/{part.path}")
-        while sizes and 2 * sizes[min(sizes)] > sizes.total():
-            del sizes[min(sizes)]
-        recent = [part for part in parts if part.version in sizes]
-        if not recent:
-            return parts
-
-        rows = self._apply(table, None, recent).hint("rebalance")
-        changes = [append_rows(table, rows)]
-        if recent[0].action == "replace":
-            changes = [replace_rows(table, rows)]
-        elif hiding := [part for part in recent if part.hides_older_rows]:
-            keys = self._scan(table, hiding).select(*table.key).distinct()
-            changes.insert(0, delete_rows(table, keys))
-        merged = [replace(self.write_part(c, next(numbers)), merged=True) for c in changes]
-        return parts[: -len(recent)] + merged
-
     def _latest_version(self) -> int:
         """Commits are numbered without gaps, so a few probes find the last without a listing."""
         version, step = 0, 1
@@ -228,5 +295,12 @@ class Store:
                 step //= 2
         return version
 
+    def _read_commit(self, version: int) -> dict:
+        return json.loads(files.read_text(self.spark, self._commit_file(version)))
+
     def _commit_file(self, version: int) -> str:
         return f"{self.folder}/_commits/{version:08d}.json"
+
+
+def _superseded(table: Table) -> Table:
+    return replace(table, name=f"{table.name}_superseded", supplied=False)

@@ -8,10 +8,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fieldwright.functions.times import MILLISECOND, duration_text, interval, whole_units_between
+from fieldwright.functions.times import (
+    MILLISECOND,
+    duration_text,
+    interval,
+    wall_clock,
+    whole_units_between,
+)
 from fieldwright.operators.feed import judge_lateness
 from fieldwright.operators.keyed import add_to_totals, lookup
-from fieldwright.operators.narrowing import KeyFilter, narrow_to
+from fieldwright.operators.narrowing import KeyFilter
 from fieldwright.operators.windows import merge_sessions
 from fieldwright.settings import LOOKBACK, POLL_PERIOD
 from fieldwright.sources.changes import Change, append_rows, delete_rows, upsert_rows
@@ -47,6 +53,7 @@ OTHER_ACTIVITIES = Table("activities_not_late", key=("guid",), columns=_LATENESS
 FETCH_TIMES = Table(
     "fetch_times",
     key=("fetch_id",),
+    looked_up_by=("guid",),
     columns={"guid": "string", "fetch_id": "bigint", "fetched_at": TIME},
 )
 
@@ -133,9 +140,9 @@ def start_fetch_matching(
     def match_batch(batch: DataFrame, target: Store) -> list[Change]:
         touched = KeyFilter(batch.select("guid"))
         new_fetches = FETCH_TIMES.conform(batch.where("fetch_id IS NOT NULL"))
-        fetches = touched.select(target.read(FETCH_TIMES)).union(new_fetches)
-        listed_before = target.read(FETCH_MATCHES).select("guid", "listed_at")
-        listings = touched.select(listed_before).union(
+        fetches = target.read_matching(FETCH_TIMES, "guid", touched).union(new_fetches)
+        listed_before = target.read_matching(FETCH_MATCHES, "guid", touched)
+        listings = listed_before.select("guid", "listed_at").union(
             batch.where("seq IS NOT NULL").select("guid", "polled_at")
         )
         listed_at = F.col("listed_at")
@@ -183,7 +190,12 @@ def start_site_visits(
             (F.min("visit_start") - interval(gap)).alias("reach_start"),
             (F.max("visit_end") + interval(gap)).alias("reach_end"),
         )
-        stored = narrow_to(target.read(SITE_VISITS), arrivals.select("location_guid"))
+        earliest = arrivals.agg(F.min("visit_start")).first()[0]
+        if earliest is None:
+            return []
+        sites = KeyFilter(arrivals.select("location_guid"))
+        stored = target.read_matching(SITE_VISITS, "location_guid", sites)
+        stored = stored.where(F.col("visit_end") >= wall_clock(earliest - gap))
         nearby = SITE_VISITS.conform(
             lookup(stored, reach, ["location_guid"], "inner").where(
                 "visit_end >= reach_start AND visit_start <= reach_end"

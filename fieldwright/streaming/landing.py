@@ -2,44 +2,32 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fieldwright.functions.times import wall_clock
-from fieldwright.operators.feed import explode_entries, listed_guids, parse_lists
-from fieldwright.operators.forms import parse_activities
-from fieldwright.operators.keyed import without_key_in
-from fieldwright.plans.fetching import as_fetches, request_details
+from fieldwright.functions.times import parse_created_on, wall_clock
+from fieldwright.operators.feed import explode_entries, parse_lists
+from fieldwright.operators.forms import first_activities
+from fieldwright.operators.keyed import having_key_in, lookup, without_key_in
+from fieldwright.operators.narrowing import KeyFilter
+from fieldwright.plans.fetching import as_fetches
 from fieldwright.scratch import materialize
 from fieldwright.settings import LOOKBACK
 from fieldwright.sources.changes import Change, Target, append_rows
 from fieldwright.sources.responses import ResponseSource
-from fieldwright.sources.service import ServiceError
 from fieldwright.sources.store import Store
-from fieldwright.streaming.runner import Clock, StreamJob, divert
+from fieldwright.streaming.runner import BatchStopped, Clock, StreamJob, divert
 from fieldwright.streaming.staging import stage_listed
+from fieldwright.streaming.stamps import split_children, with_children
 from fieldwright.streaming.sync import SyncBatch
 from fieldwright.tables import FEED, LIST_RESPONSES, LOCATIONS, PAYLOADS
 
-# `seq` is the response id followed by this many bits for the place in the list.
-_POSITION_BITS = 30
-# A batch reads only payloads landed this recently; an activity listed later is fetched again.
-_REUSE_PAYLOADS_FOR = timedelta(days=1)
-
-
-@dataclass(frozen=True)
-class _Polled:
-    """One batch of polls: the `changes` that land it, and the inputs to process it with."""
-
-    changes: list[Change]
-    entries: DataFrame
-    feed: DataFrame
-    payloads: DataFrame
-    locations: DataFrame
+# `seq` is the response id followed by this many bits for the place in the list, which is an int.
+_POSITION_BITS = 31
 
 
 def start_landing(
@@ -47,10 +35,17 @@ def start_landing(
 ) -> StreamingQuery:
     """Land a stream of list responses, with the detail and site of every new activity.
 
-    A failed call fails its batch before anything is committed, and the restarted job repeats it.
-    The target can serve as the input folder of every other job.
+    Response ids must be positive and rise from poll to poll; the pages of one poll share its window.
+    An activity's detail is requested once, however much later it is listed again.
+
+    If a call fails, the polls before the one that needs it land and the job stops. Its checkpoint
+    has not advanced, so the restarted job goes on with that poll.
+
+    The target can serve as the input folder of every other job. In its feed, `created_on` and
+    `location_guid` come from an activity's first payload, and `visible_at` is the time of the first
+    poll that listed it, by which it had reached the service.
     """
-    return job.start(lists, lambda batch, target: _poll(batch, source, target, clock()).changes)
+    return job.start(lists, lambda batch, target: _Polls(batch, source, target, clock()).land())
 
 
 def start_live_sync(
@@ -60,24 +55,19 @@ def start_live_sync(
     lookback: timedelta = LOOKBACK,
     erp: Target | None = None,
     clock: Clock = datetime.now,
+    deliveries: DataFrame | None = None,
 ) -> StreamingQuery:
     """Land each batch of polls as `start_landing` does, and sync it as `start_sync` does."""
 
     def land_and_sync(batch: DataFrame, target: Store) -> list[Change]:
-        now = clock()
-        polled = _poll(batch, source, target, now)
-        run = SyncBatch.over(
-            target,
-            erp or target,
-            now,
-            feed=polled.feed,
-            payloads=polled.payloads,
-            locations=polled.locations,
-            lookback=lookback,
-        )
-        return [*polled.changes, *divert(run.changes(), erp)]
+        (responses, children), now = split_children(batch), clock()
+        polls = _Polls(responses, source, target, now)
+        landed = {"feed": polls.feed, "payloads": polls.payloads, "locations": polls.locations}
+        options = {"children": children, "lookback": lookback}
+        run = SyncBatch.over(target, erp or target, now, **landed, **options)
+        return polls.land(divert(run.changes(), erp))
 
-    return job.start(lists, land_and_sync)
+    return job.start(with_children(lists, deliveries), land_and_sync)
 
 
 def start_live_staging(
@@ -90,46 +80,86 @@ def start_live_staging(
     """Land each batch of polls as `start_landing` does, and stage it as `start_staging` does."""
 
     def land_and_stage(batch: DataFrame, target: Store) -> list[Change]:
-        polled = _poll(batch, source, target, clock())
-        staged = stage_listed(polled.entries, polled.payloads, database or target)
-        return [*polled.changes, *divert(staged, database)]
+        polls = _Polls(batch, source, target, clock())
+        staged = stage_listed(polls.entries, polls.payloads, database or target)
+        return polls.land(divert(staged, database))
 
     return job.start(lists, land_and_stage)
 
 
-def _poll(responses: DataFrame, source: ResponseSource, target: Store, now: datetime) -> _Polled:
-    """Make the requests that a batch of list responses calls for."""
-    entries = materialize(explode_entries(parse_lists(responses)))
-    _fail_on_any(entries.where("status = 'failed'").select("window_from", "window_to"), "list")
-    feed = entries.where("status = 'entry'").withColumns(
-        {
-            "seq": F.shiftleft("response_id", _POSITION_BITS) + F.col("position"),
-            "polled_at": F.col("window_to"),
-            **dict.fromkeys(["location_guid", "created_on", "visible_at"], F.lit(None)),
-        }
-    )
-
-    is_recent = F.col("fetched_at") >= wall_clock(now - _REUSE_PAYLOADS_FOR)
-    recent = target.read_or_empty(PAYLOADS).where(is_recent)
-    details = request_details(listed_guids(feed), source, recent)
-    _fail_on_any(details.where("error IS NOT NULL").select("guid", "error"), "detail")
-
-    sites = parse_activities(details).select("location_guid").dropna().distinct()
-    known = target.read_or_empty(LOCATIONS)
-    locations = materialize(source.locations(without_key_in(sites, known.select("location_guid"))))
-    _fail_on_any(locations.where("error IS NOT NULL").drop("payload"), "location")
-
-    fetches = PAYLOADS.conform(as_fetches(details, target, now))
-    landed = {LIST_RESPONSES: responses, FEED: feed, PAYLOADS: fetches, LOCATIONS: locations}
-    return _Polled(
-        changes=[append_rows(table, rows) for table, rows in landed.items()],
-        entries=entries,
-        feed=feed,
-        payloads=recent.union(fetches),
-        locations=known.union(LOCATIONS.conform(locations)),
-    )
-
-
-def _fail_on_any(failures: DataFrame, call: str) -> None:
-    if (example := failures.first()) is not None:
-        raise ServiceError(f"a {call} call failed: {example.asDict()}")
+class _Polls:
+    """Makes the requests that a batch of list responses calls for.
+
+    `entries` and `feed` are those of the polls that have not landed yet and precede any failed
+    call. `payloads` and `locations` are the landed and the new ones that these polls refer to.
+    """
+
+    def __init__(
+        self, responses: DataFrame, source: ResponseSource, target: Store, now: datetime
+    ) -> None:
+        self._failure: str | None = None
+        last_landed = target.highest_id("response_id", LIST_RESPONSES)
+        self._responses = responses.where(F.col("response_id") > last_landed)
+        self.entries = materialize(explode_entries(parse_lists(self._responses)))
+        self._stop_before(self.entries.where("status = 'failed'"), "list")
+
+        listed = KeyFilter(self.entries.select("guid"))
+        known = listed.select(target.read_or_empty(PAYLOADS))
+        wanted = without_key_in(listed.keys, known.select("guid"))
+        details = materialize(source.activity_details(wanted))
+        self._fetches = PAYLOADS.conform(as_fetches(details, target, now))
+        self.payloads = known.union(self._fetches)
+
+        created_on = parse_created_on("created_on_text").alias("created_on")
+        forms = first_activities(self.payloads).select("guid", "location_guid", created_on)
+        forms = materialize(forms)
+        sites = listed.leading_to(forms.select("location_guid"))
+        known = sites.select(target.read_or_empty(LOCATIONS))
+        wanted = without_key_in(sites.keys, known.select("location_guid"))
+        located = materialize(source.locations(wanted))
+        self._new_sites = LOCATIONS.conform(located.where("error IS NULL"))
+        self.locations = known.union(self._new_sites)
+
+        unlocated = having_key_in(forms, located.where("error IS NOT NULL").select("location_guid"))
+        failed = details.where("error IS NOT NULL").select("guid").union(unlocated.select("guid"))
+        self._stop_before(having_key_in(self.entries, failed), "detail or location")
+
+        self.feed = self.entries.where("status = 'entry'").selectExpr(
+            f"shiftleft(response_id, {_POSITION_BITS}) + position AS seq",
+            "window_to AS polled_at",
+            "guid",
+            "consecutive",
+        )
+        self._landed_feed = _describe(self.feed, forms, listed.select(target.read_or_empty(FEED)))
+
+    def land(self, further: Sequence[Change] = ()) -> list[Change]:
+        """The changes that land the polls, with `further` ones. After a failed call it stops."""
+        changes = [
+            append_rows(LIST_RESPONSES, self._responses),
+            append_rows(FEED, self._landed_feed),
+            append_rows(PAYLOADS, self._fetches),
+            append_rows(LOCATIONS, self._new_sites),
+            *further,
+        ]
+        if self._failure:
+            raise BatchStopped(self._failure, changes)
+        return changes
+
+    def _stop_before(self, failed_entries: DataFrame, call: str) -> None:
+        """Leave out all pages of the first poll that has one of these entries, and all later ones."""
+        (first,) = failed_entries.agg(F.min(F.struct("response_id", "window_to"))).first()
+        if first is None:
+            return
+        earlier = self.entries.where(F.col("response_id") < first.response_id)
+        other_polls = earlier.where(F.col("window_to") != wall_clock(first.window_to))
+        (last,) = other_polls.agg(F.max("response_id")).first()
+        is_kept = F.col("response_id") <= (last or 0)
+        self._responses, self.entries = self._responses.where(is_kept), self.entries.where(is_kept)
+        self._failure = f"a {call} call failed in the poll of {first.window_to}"
+
+
+def _describe(listings: DataFrame, forms: DataFrame, listed_before: DataFrame) -> DataFrame:
+    """Add to each listing what its form says, and when its activity was first listed."""
+    sightings = listings.select("guid", "polled_at").union(listed_before.select("guid", "polled_at"))
+    first_seen = sightings.groupBy("guid").agg(F.min("polled_at").alias("visible_at"))
+    return lookup(listings, first_seen.join(forms, "guid", "left"), ["guid"])

@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from datetime import datetime, timedelta
 from functools import partial
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -34,17 +35,27 @@ _STATE_SETTINGS = {
 }
 
 
+class BatchStopped(RuntimeError):
+    """A batch could not go on. Its `changes` so far are committed, and a restart repeats it."""
+
+    def __init__(self, reason: str, changes: Sequence[Change]) -> None:
+        super().__init__(reason)
+        self.changes = changes
+
+
 @dataclass(frozen=True)
 class StreamJob:
     """Where a stream finds its other tables, writes its own and keeps its place.
 
     It looks for new rows every `period` until stopped, or with None stops once it has caught up.
+    Every `compact_every` batches it rewrites the tables that it writes to into few files.
     """
 
     input_dir: str | None
     target_dir: str
     checkpoint_dir: str
     period: timedelta | None = POLL_PERIOD
+    compact_every: int | None = None
 
     def open_target(self, spark: SparkSession) -> Store:
         return Store(spark, self.target_dir, base=self.input_dir)
@@ -68,8 +79,18 @@ class StreamJob:
                 target = self.open_target(spark)
                 metadata = files.read_text(spark, f"{self.checkpoint_dir}/metadata")
                 query_id = json.loads(metadata)["id"]
-                if batch_id > target.progress.get(query_id, -1):
-                    target.commit(changes_for(rows, target), {query_id: batch_id})
+                if batch_id <= target.progress.get(query_id, -1):
+                    return
+                try:
+                    changes, stopped = changes_for(rows, target), None
+                except BatchStopped as stop:
+                    changes, stopped = stop.changes, stop
+                if stopped:
+                    target.commit(changes)
+                    raise stopped
+                target.commit(changes, {query_id: batch_id})
+                if self.compact_every and (batch_id + 1) % self.compact_every == 0:
+                    target.rewrite(list(dict.fromkeys(change.table for change in changes)))
 
         writer = stream.writeStream.outputMode("update").foreachBatch(commit_batch)
         if self.period is None:
@@ -111,7 +132,8 @@ def replay(
 ) -> Store:
     """Feed history through `start(*streams, job)` in several batches and return the target.
 
-    The job stops after each batch and resumes from its checkpoint for the next.
+    The job stops after each batch and resumes from its checkpoint for the next. It also resumes
+    after a `BatchStopped`; if that happens in the last batch, the target holds what came before.
     """
     spark = histories[0].rows.sparkSession
     folder = scratch_path(spark, "replay")
@@ -123,14 +145,18 @@ def replay(
         for path in sources:
             if files.exists(spark, waiting := f"{path}/slices/batch={batch}"):
                 files.move(spark, waiting, f"{path}/inbox/{batch}")
-        start(*streams, job).awaitTermination()
+        try:
+            start(*streams, job).awaitTermination()
+        except StreamingQueryException as error:
+            if f"{BatchStopped.__name__}: " not in str(error):
+                raise
     return job.open_target(spark)
 
 
 def _slice(history: History, folder: str, batches: int) -> None:
     order = as_column(history.order)
     low, high = (bound or 0 for bound in history.rows.agg(F.min(order), F.max(order)).first())
-    cuts = [low + (high - low) * batch // batches for batch in range(1, batches)]
+    cuts = [min(low + (high - low) * batch // batches, high - 1) for batch in range(1, batches)]
     batch = sum(((order > cut).cast("int") for cut in cuts), start=F.lit(0))
     history.rows.withColumn("batch", batch).write.partitionBy("batch").parquet(f"{folder}/slices")
     files.make_folder(history.rows.sparkSession, f"{folder}/inbox")

@@ -58,9 +58,9 @@ def stage_listed(entries: DataFrame, payloads: DataFrame, target: Target) -> lis
     missing or bad payloads are quarantined.
     """
     listed = KeyFilter(entries.select("guid"))
-    staged = listed.narrow(target.read(STAGING).select("guid"))
+    staged = target.read_matching(STAGING, "guid", listed).select("guid")
     unstaged = without_key_in(listed_guids(entries), staged)
-    judged = judge_for_staging(attach_details(unstaged, first_payloads(listed.narrow(payloads))))
+    judged = judge_for_staging(attach_details(unstaged, first_payloads(listed.select(payloads))))
     sound, rejected = split_rejects(judged, F.lit(True))
     in_window = lookup(entries, sound.select("guid", "created_on"), ["guid"], "inner").where(
         "created_on >= window_from AND created_on < window_to"

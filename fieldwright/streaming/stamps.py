@@ -13,12 +13,12 @@ from fieldwright.functions.times import interval
 from fieldwright.operators.feed import drop_registered
 from fieldwright.operators.forms import valid_reports
 from fieldwright.operators.keyed import lookup
-from fieldwright.operators.narrowing import KeyFilter, narrow_to
+from fieldwright.operators.narrowing import KeyFilter
 from fieldwright.operators.ordered import with_preceding
 from fieldwright.operators.usage import lookup_parent
 from fieldwright.scratch import materialize
 from fieldwright.settings import LOOKBACK
-from fieldwright.sources.changes import Change, append_rows, update_rows, upsert_rows
+from fieldwright.sources.changes import Change, Target, append_rows, update_rows, upsert_rows
 from fieldwright.sources.store import Store
 from fieldwright.streaming.dedup import new_activities
 from fieldwright.streaming.runner import StreamJob
@@ -26,17 +26,24 @@ from fieldwright.tables import DOCUMENTS, FORMS, PAYLOADS, TIME, Table
 
 _PARENT = "source_document_id"
 
+# A report is `ready_at` its own arrival, or at that of a parent which it waited for.
 STAMPING_REPORTS = Table(
     "stamping_reports",
-    key=("guid",),
-    columns={_PARENT: "bigint", "guid": "string", "seq": "bigint", "polled_at": TIME},
+    key=(_PARENT, "seq"),
+    columns={
+        _PARENT: "bigint",
+        "guid": "string",
+        "seq": "bigint",
+        "polled_at": TIME,
+        "ready_at": TIME,
+    },
 )
 
 # `activity_guid` is the one that the child came with.
 _CHILD = {"document_id": "bigint", _PARENT: "bigint", "created_on": TIME, "activity_guid": "string"}
 CHILD_STAMPS = Table(
     "child_stamps",
-    key=("document_id",),
+    key=(_PARENT, "document_id"),
     columns=_CHILD | {"report_guid": "string", "stamped_at": TIME},
 )
 
@@ -49,64 +56,93 @@ def start_delivery_stamps(
     Whenever either stream touches a parent, its stamps are worked out again from all that has
     arrived, so it does not matter how the two interleave.
     """
-    children = documents.where(F.col(_PARENT).isNotNull()).select(*_CHILD)
-    events = new_activities(feed, "polled_at").unionByName(children, allowMissingColumns=True)
-    return job.start(events, partial(_stamp_batch, lookback=lookback))
+    listings = new_activities(feed, "polled_at")
+    return job.start(with_children(listings, documents), partial(_stamp_batch, lookback=lookback))
 
 
-def _stamp_batch(batch: DataFrame, target: Store, lookback: timedelta) -> list[Change]:
-    listings = batch.where("seq IS NOT NULL").select("guid", "seq", "polled_at")
-    new_reports = _stamping_reports(listings, target)
-    new_children = batch.where("document_id IS NOT NULL").select(*_CHILD)
+def with_children(stream: DataFrame, documents: DataFrame | None) -> DataFrame:
+    """One stream of the given rows and of the documents, if any, that follow another."""
+    if documents is None:
+        return stream
+    children = documents.where(F.col(_PARENT).isNotNull()).select(F.struct(*_CHILD).alias("child"))
+    return stream.unionByName(children, allowMissingColumns=True)
+
+
+def split_children(batch: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """Part a batch of `with_children` again."""
+    if "child" not in batch.columns:
+        return batch, None
+    children = batch.where("child IS NOT NULL").select("child.*")
+    return batch.where("child IS NULL").drop("child"), children
+
 
+def restamp(
+    new_reports: DataFrame, new_children: DataFrame, target: Target, lookback: timedelta
+) -> tuple[list[Change], DataFrame]:
+    """Work out again the stamps below every parent that has a new report or a new child.
+
+    Returns the changes, and the `guid` of each report on those parents with the `moment` at which
+    it acted, null if it has not.
+    """
     touched = KeyFilter(new_reports.select(_PARENT).union(new_children.select(_PARENT)))
-    reports = touched.select(target.read(STAMPING_REPORTS)).union(new_reports)
-    children = touched.select(target.read(CHILD_STAMPS).select(*_CHILD)).union(new_children)
-    stamps = materialize(_last_stamps(children, reports, lookback))
+    reports = target.read_matching(STAMPING_REPORTS, _PARENT, touched).union(new_reports)
+    known_children = target.read_matching(CHILD_STAMPS, _PARENT, touched).select(*_CHILD)
+    children = materialize(known_children.union(new_children).distinct())
+    acts = materialize(_moments_of_action(reports, children, lookback))
+    stamps = materialize(_last_stamps(children, acts.where("moment IS NOT NULL")))
 
     guids = stamps.selectExpr("document_id", "coalesce(report_guid, activity_guid) AS stamp")
     restamped = (
-        narrow_to(target.read(DOCUMENTS), stamps.select("document_id"))
+        target.read_matching(DOCUMENTS, _PARENT, touched)
         .join(guids, "document_id")
         .where("NOT (activity_guid <=> stamp)")
         .withColumn("activity_guid", F.col("stamp"))
     )
-    return [
+    changes = [
         append_rows(STAMPING_REPORTS, new_reports),
         upsert_rows(CHILD_STAMPS, stamps),
         update_rows(DOCUMENTS, restamped, ["activity_guid"]),
     ]
+    return changes, acts.select("guid", "moment")
+
+
+def _stamp_batch(batch: DataFrame, target: Store, lookback: timedelta) -> list[Change]:
+    listings, children = split_children(batch)
+    changes, _ = restamp(_stamping_reports(listings, target), children, target, lookback)
+    return changes
 
 
 def _stamping_reports(listings: DataFrame, target: Store) -> DataFrame:
     """The listings that are new, valid usage reports with lines and a parent."""
     listed = KeyFilter(listings.select("guid"))
-    carriers = target.read_all_versions(DOCUMENTS).select("activity_guid")
-    unregistered = drop_registered(listings, listed.narrow(carriers, "activity_guid"))
-    valid = valid_reports(unregistered, listed.narrow(target.read(PAYLOADS)), target.read(FORMS))
+    carriers = target.read_matching(DOCUMENTS, "activity_guid", listed, all_versions=True)
+    payloads = target.read_matching(PAYLOADS, "guid", listed)
+    valid = valid_reports(drop_registered(listings, carriers), payloads, target.read(FORMS))
     reports = materialize(valid.where("size(lines) > 0").drop("lines"))
 
-    headers = target.read(DOCUMENTS).select("folio", "document_id")
-    folios = narrow_to(headers, reports.selectExpr("parent_folio AS folio"))
-    matched = lookup_parent(reports, folios).withColumnRenamed("document_id", _PARENT)
-    return materialize(STAMPING_REPORTS.conform(matched).dropna())
+    folios = listed.leading_to(reports.select("parent_folio"))
+    matched = lookup_parent(reports, target.read_matching(DOCUMENTS, "folio", folios))
+    ready = matched.withColumns({_PARENT: F.col("document_id"), "ready_at": F.col("polled_at")})
+    return materialize(STAMPING_REPORTS.conform(ready).dropna())
+
+
+def _moments_of_action(reports: DataFrame, children: DataFrame, lookback: timedelta) -> DataFrame:
+    """A report acts as soon as its parent is there and has a child, if that is in its lookback."""
+    first_children = children.groupBy(_PARENT).agg(F.min("created_on").alias("first_child_at"))
+    in_time = F.col("first_child_at") <= F.col("polled_at") + interval(lookback)
+    moment = F.when(in_time, F.greatest("ready_at", "first_child_at")).alias("moment")
+    return lookup(reports, first_children, [_PARENT]).select(_PARENT, "guid", "seq", moment)
 
 
-def _last_stamps(children: DataFrame, reports: DataFrame, lookback: timedelta) -> DataFrame:
+def _last_stamps(children: DataFrame, acts: DataFrame) -> DataFrame:
     """Give each child the last of the reports that acted once it had appeared.
 
-    A report acts on arrival, or when its parent's first child appears within the lookback. Going
-    backwards in time, the reports before a child are then exactly those that stamp it.
+    Going backwards in time, the reports before a child are exactly those that stamp it.
     """
-    first_children = children.groupBy(_PARENT).agg(F.min("created_on").alias("first_child_at"))
-    acts = (
-        lookup(reports, first_children, [_PARENT], "inner")
-        .where(F.col("first_child_at") <= F.col("polled_at") + interval(lookback))
-        .withColumn("moment", F.greatest("polled_at", "first_child_at"))
-        .selectExpr(_PARENT, "moment", "seq", "struct(seq, guid, moment) AS act")
+    timeline = children.withColumn("moment", F.col("created_on")).unionByName(
+        acts.selectExpr(_PARENT, "moment", "seq", "struct(seq, guid, moment) AS act"),
+        allowMissingColumns=True,
     )
-    appearances = children.withColumn("moment", F.col("created_on"))
-    timeline = appearances.unionByName(acts, allowMissingColumns=True)
     backwards = [F.desc("moment"), F.asc_nulls_first("document_id"), F.col("seq")]
     return (
         with_preceding(timeline, [_PARENT], backwards, maxima={"last": "act"})

@@ -1,4 +1,4 @@
-"""The sync as a continuous job, in which a usage report can wait for its requisition."""
+"""The sync as a continuous job, in which a usage report can wait for its parent and a delivery."""
 
 from __future__ import annotations
 
@@ -13,13 +13,18 @@ from pyspark.sql.streaming import StreamingQuery
 from fieldwright.operators import usage
 from fieldwright.operators.forms import explode_lines
 from fieldwright.operators.keyed import lookup
+from fieldwright.operators.narrowing import KeyFilter
 from fieldwright.plans.sync import LEDGER, REPORT_COLUMNS, UNMATCHED_REPORTS, SyncRun
 from fieldwright.scratch import materialize
 from fieldwright.session import shared_property
 from fieldwright.settings import LOOKBACK, USAGE
-from fieldwright.sources.changes import Change, Target, delete_rows
+from fieldwright.sources.changes import Change, Target, delete_rows, update_rows
 from fieldwright.sources.store import Store
 from fieldwright.streaming.runner import Clock, StreamJob, divert
+from fieldwright.streaming.stamps import STAMPING_REPORTS, restamp, split_children, with_children
+
+# The ledger's reason on an applied report that is waiting, or has waited in vain, for a child.
+NO_DELIVERY = "no_delivery"
 
 
 @dataclass
@@ -28,9 +33,19 @@ class SyncBatch(SyncRun):
 
     Every decision rests on the arrival order and times in the feed, never on what happens to
     share a batch, so the result is the same wherever the batches are cut.
+
+    `children` are the documents that appeared in this batch and follow another. With None, reports
+    stamp whatever children the ERP holds when they are applied.
     """
 
     lookback: timedelta = LOOKBACK
+    children: DataFrame | None = None
+
+    def changes(self) -> list[Change]:
+        changes = super().changes()
+        if changes or self.children is None or self.children.isEmpty():
+            return changes
+        return self._timed_stamps(STAMPING_REPORTS.empty(self.spark), LEDGER.empty(self.spark))
 
     @shared_property
     def poll_times(self) -> tuple[datetime | None, datetime | None]:
@@ -42,7 +57,7 @@ class SyncBatch(SyncRun):
         """The reports that earlier batches could not match and that may still be."""
         lines = F.from_json("lines_json", self.activities.schema["lines"].dataType)
         held = self.erp.read(UNMATCHED_REPORTS).withColumn("lines", lines)
-        return usage.retry_pending(held, self.poll_times[0], self.lookback)
+        return materialize(usage.retry_pending(held, self.poll_times[0], self.lookback))
 
     def is_idle(self) -> bool:
         return self.poll_times[0] is None or (super().is_idle() and self.waiting.isEmpty())
@@ -81,8 +96,32 @@ class SyncBatch(SyncRun):
         )
 
     def bookkeeping_changes(self) -> list[Change]:
-        outdated = [delete_rows(table, self.waiting) for table in (LEDGER, UNMATCHED_REPORTS)]
-        return outdated + super().bookkeeping_changes()
+        outdated = () if self.waiting.isEmpty() else (LEDGER, UNMATCHED_REPORTS)
+        return [*(delete_rows(t, self.waiting) for t in outdated), *super().bookkeeping_changes()]
+
+    def stamp_changes(self) -> list[Change]:
+        if self.children is None:
+            return super().stamp_changes()
+        stamping = self.applied_reports.where("size(lines) > 0").selectExpr(
+            "document_id AS source_document_id",
+            "guid",
+            "seq",
+            "arrived_at AS polled_at",
+            "greatest(arrived_at, if(parent_seq > seq, parent_arrived_at, NULL)) AS ready_at",
+        )
+        return self._timed_stamps(stamping, self.outcomes)
+
+    def _timed_stamps(self, new_reports: DataFrame, new_outcomes: DataFrame) -> list[Change]:
+        """Stamp children as they appear, and note in the ledger which reports have found none."""
+        changes, acts = restamp(new_reports, self.children, self.erp, self.lookback)
+        recorded = self.erp.read_matching(LEDGER, "guid", KeyFilter(acts.select("guid")))
+        reason = F.when(F.col("moment").isNull(), NO_DELIVERY)
+        noted = (
+            recorded.union(new_outcomes)
+            .join(acts, "guid")
+            .where((F.col("status") == "applied") & ~reason.eqNullSafe(F.col("reason")))
+        )
+        return [*changes, update_rows(LEDGER, noted.withColumn("reason", reason), ["reason"])]
 
 
 def start_sync(
@@ -91,15 +130,22 @@ def start_sync(
     lookback: timedelta = LOOKBACK,
     erp: Target | None = None,
     clock: Clock = datetime.now,
+    deliveries: DataFrame | None = None,
 ) -> StreamingQuery:
     """Keep the ERP tables, in `erp` or else the job's target, in step with a stream of feed rows.
 
     Batches must come in `seq` order. A report whose requisition has not arrived waits for
     `lookback`, and then expires.
+
+    `deliveries` is a stream of the ERP's documents as they are booked, old ones included. With it,
+    a report also waits until its requisition has a child, for `lookback` from its arrival. It stamps
+    the children that exist at that moment, however the two streams interleave.
     """
 
     def sync_batch(batch: DataFrame, target: Store) -> Sequence[Change]:
-        run = SyncBatch.over(target, erp or target, clock(), feed=batch, lookback=lookback)
-        return divert(run.changes(), erp)
+        listings, children = split_children(batch)
+        options = {"feed": listings, "children": children, "lookback": lookback}
+        return divert(SyncBatch.over(target, erp or target, clock(), **options).changes(), erp)
 
-    return job.start(feed.select("seq", "polled_at", "guid", "consecutive"), sync_batch)
+    listings = feed.select("seq", "polled_at", "guid", "consecutive")
+    return job.start(with_children(listings, deliveries), sync_batch)

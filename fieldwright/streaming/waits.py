@@ -11,7 +11,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fieldwright.operators import usage
 from fieldwright.operators.feed import drop_registered
-from fieldwright.operators.forms import judge_listings
+from fieldwright.operators.forms import (
+    attach_details,
+    check_locations,
+    check_payloads,
+    first_payloads,
+)
 from fieldwright.operators.keyed import first_per_key, lookup
 from fieldwright.operators.narrowing import KeyFilter
 from fieldwright.scratch import materialize
@@ -30,6 +35,7 @@ EXPIRED_REPORTS = Table("expired_reports", key=("guid",), columns=_WAIT)
 REQUISITION_ARRIVALS = Table(
     "requisition_arrivals",
     key=("parent_seq",),
+    looked_up_by=("parent_folio",),
     columns={"parent_folio": "string", "parent_seq": "bigint", "parent_arrived_at": TIME},
 )
 
@@ -66,8 +72,8 @@ def _track_batch(batch: DataFrame, target: Store, lookback: timedelta) -> list[C
     reports = valid.where(F.col("kind") == USAGE).select(*_REPORT).union(waiting.select(*_REPORT))
 
     folios = KeyFilter(reports.select("parent_folio"))
-    documents = folios.narrow(target.read(DOCUMENTS).select("folio", "document_id"), "folio")
-    requisitions = folios.narrow(target.read(REQUISITION_ARRIVALS)).union(arrivals)
+    documents = target.read_matching(DOCUMENTS, "folio", folios)
+    requisitions = target.read_matching(REQUISITION_ARRIVALS, "parent_folio", folios).union(arrivals)
     waits = materialize(_judge_waits(reports, documents, requisitions, now, lookback))
     return [
         replace_rows(FEED_CLOCK, clock),
@@ -81,14 +87,16 @@ def _track_batch(batch: DataFrame, target: Store, lookback: timedelta) -> list[C
 
 def _valid_activities(listings: DataFrame, target: Store) -> DataFrame:
     listed = KeyFilter(listings.select("guid"))
-    carriers = listed.narrow(target.read(DOCUMENTS).select("activity_guid"), "activity_guid")
-    judged = judge_listings(
-        drop_registered(listings, carriers),
-        listed.narrow(target.read(PAYLOADS)),
-        target.read(FORMS),
-        target.read(LOCATIONS),
+    unregistered = drop_registered(listings, target.read_matching(DOCUMENTS, "activity_guid", listed))
+    payloads = first_payloads(target.read_matching(PAYLOADS, "guid", listed))
+    checked = materialize(
+        check_payloads(attach_details(unregistered, payloads), target.read(FORMS)).select(
+            *_REPORT, "kind", "consecutive", "location_guid", "reason"
+        )
     )
-    return materialize(judged.where("status = 'valid'").select(*_REPORT, "kind", "consecutive"))
+    sites = listed.leading_to(checked.select("location_guid"))
+    judged = check_locations(checked, target.read_matching(LOCATIONS, "location_guid", sites))
+    return materialize(judged.where("status = 'valid'"))
 
 
 def _judge_waits(

@@ -23,13 +23,19 @@ class Table:
     """A table's name, the columns that updates and deletes match on, and its SQL types.
 
     Reading an absent table is an error if it is `supplied` from outside, and gives no rows if it
-    is one that a job creates.
+    is one that a job creates. Stored files are laid out for finding rows by the columns in
+    `looked_up_by`, or else by the first one of the key.
     """
 
     name: str
     key: tuple[str, ...]
     columns: Mapping[str, str]
     supplied: bool = False
+    looked_up_by: tuple[str, ...] = ()
+
+    @property
+    def lookup_columns(self) -> tuple[str, ...]:
+        return self.looked_up_by or self.key[:1]
 
     @property
     def ddl(self) -> str:
@@ -51,6 +57,7 @@ FEED = Table(
     "activity_feed",
     key=("seq",),
     supplied=True,
+    looked_up_by=("guid",),
     columns={
         "seq": "bigint",
         "polled_at": TIME,
@@ -67,6 +74,7 @@ PAYLOADS = Table(
     "activity_payloads",
     key=("fetch_id",),
     supplied=True,
+    looked_up_by=("guid",),
     columns={"fetch_id": "bigint", "guid": "string", "fetched_at": TIME, "payload": "string"},
 )
 
@@ -78,6 +86,30 @@ LIST_RESPONSES = Table(
     columns={"response_id": "bigint", "window_from": TIME, "window_to": TIME, "body": "string"},
 )
 
+# A recording of the live service: one row per page of its answer to each sliding poll.
+POLL_RESPONSES = Table(
+    "poll_responses",
+    key=("response_id",),
+    supplied=True,
+    columns={"response_id": "bigint", "polled_at": TIME, "body": "string"},
+)
+
+# One row per failed attempt in that recording. A poll's `login` or `list` call is named by its
+# `polled_at`, and a `detail` or `location` call by the guid in `subject`.
+SERVICE_FAULTS = Table(
+    "service_faults",
+    key=("fault_id",),
+    supplied=True,
+    columns={
+        "fault_id": "bigint",
+        "endpoint": "string",
+        "polled_at": TIME,
+        "subject": "string",
+        "http_status": "int",
+        "body": "string",
+    },
+)
+
 LOCATIONS = Table(
     "location_payloads",
     key=("location_guid",),
@@ -101,6 +133,7 @@ DOCUMENTS = Table(
     "erp_documents",
     key=("document_id",),
     supplied=True,
+    looked_up_by=("document_id", "activity_guid", "folio", "source_document_id"),
     columns={
         "document_id": "bigint",
         "module_id": "int",
@@ -173,6 +206,7 @@ PRODUCTS = Table(
     "erp_products",
     key=("product_id",),
     supplied=True,
+    looked_up_by=("product_name",),
     columns={
         "product_id": "bigint",
         "product_name": "string",
@@ -191,6 +225,7 @@ CONTACTS = Table(
     "erp_contacts",
     key=(),
     supplied=True,
+    looked_up_by=("contact_name",),
     columns={"contact_id": "bigint", "contact_name": "string"},
 )
 
@@ -215,3 +250,4 @@ SERVICE_EVENTS = Table(
 
 DOCUMENT_TABLES = (DOCUMENTS, DOCUMENT_EXT, DOCUMENT_FISCAL, ITEMS)
 ERP_TABLES = (*DOCUMENT_TABLES, PRODUCTS, CONTACTS)
+LANDED_TABLES = (LIST_RESPONSES, FEED, PAYLOADS, LOCATIONS)

@@ -6,7 +6,7 @@ from contextlib import contextmanager
 import pytest
 from pyspark.sql import SparkSession
 
-from fieldwright.operators.narrowing import NARROW_FROM_SETTING
+from fieldwright.operators.narrowing import MAX_LISTED_SETTING
 from fieldwright.session import SESSION_SETTINGS
 from tests.support.messy import messy_world
 
@@ -29,6 +29,8 @@ def spark():
 @pytest.fixture(scope="session")
 def tables_at():
     """The folder of the sample tables at a scale such as 'sf0.01'."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return lambda scale: os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
@@ -59,11 +61,11 @@ def configured(spark, settings):
             spark.conf.unset(name) if value is None else spark.conf.set(name, value)
 
 
-# Makes small inputs take the paths of large ones: many partitions, shuffled joins, narrowed scans.
+# Makes small inputs take the paths of large ones: many partitions and shuffled joins.
 AS_IF_LARGE = {
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
-    NARROW_FROM_SETTING: "0",
+    MAX_LISTED_SETTING: "0",
 }
 
 

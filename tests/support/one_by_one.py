@@ -3,8 +3,11 @@
 import copy
 import json
 import re
-from datetime import timedelta
+from contextlib import suppress
+from datetime import datetime, timedelta
 from decimal import Decimal
+from itertools import groupby
+from operator import itemgetter
 
 from fieldwright import tables
 
@@ -71,7 +74,7 @@ class OneByOneSync:
             for held in [r for r in waiting if r["subject"] == activity["consecutive"]]:
                 waiting.remove(held)
                 if activity["polled_at"] <= held["polled_at"] + LOOKBACK:
-                    self._apply(held)
+                    self._apply(held | {"parent_at": activity["polled_at"]})
         return self
 
     def _new_activities(self, feed, kinds):
@@ -141,7 +144,33 @@ class OneByOneSync:
             for item in items:
                 if item["description"] == name and self._product(name):
                     item.update(quantity=quantity, qty_used=quantity)
-            for document in self.documents:
-                if document["source_document_id"] == parents[0]:
-                    document["activity_guid"] = activity["guid"]
+        if activity["lines"]:
+            self._stamp(activity, [d for d in self.documents if d["source_document_id"] == parents[0]])
         return True
+
+    def _stamp(self, report, children):
+        for child in children:
+            child["activity_guid"] = report["guid"]
+
+
+class OneByOneLiveSync(OneByOneSync):
+    """Reads the recorded polls up to a broken one, and sees children only once they are booked."""
+
+    def __init__(self, world):
+        super().__init__(world)
+        self.feed = []
+        pages = sorted(world.rows[tables.POLL_RESPONSES], key=itemgetter("polled_at", "response_id"))
+        with suppress(ValueError):
+            for polled_at, poll in groupby(pages, itemgetter("polled_at")):
+                self.feed += [
+                    {"polled_at": polled_at, "guid": e.get("GUID"), "consecutive": e.get("Consecutive")}
+                    for page in poll
+                    for e in json.loads(page["body"])
+                ]
+
+    def _stamp(self, report, children):
+        first_child = min((child["created_on"] for child in children), default=datetime.max)
+        moment = max(report["polled_at"], report.get("parent_at", datetime.min), first_child)
+        for child in children:
+            if child["created_on"] <= moment <= report["polled_at"] + LOOKBACK:
+                child.update(activity_guid=report["guid"], stamped_at=moment)

@@ -67,11 +67,13 @@ def test_spark_splits_the_hot_key_of_lookups_between_aggregates(spark):
         assert final_plan(twice.groupBy("key").sum("id", "count", "more")).count("skew=true") == 2
 
 
-def test_narrowing_filters_the_scan_without_a_shuffle(spark, skewed_rows):
-    keys = frame(spark, "key string", [("b",), ("b",)])
-    narrowed = narrowing.narrow_to(materialize(skewed_rows), keys)
+def test_a_few_keys_filter_the_scan_without_a_shuffle(spark, skewed_rows):
+    keys = frame(spark, "key string", [("b",), ("b",), (None,), ("it's \\ ${a}",)])
+    with configured(spark, {narrowing.MAX_LISTED_SETTING: "2"}):
+        narrowed = narrowing.narrow_to(materialize(skewed_rows), keys)
     assert set(values(narrowed, "key")) == {"b"}
-    assert "Exchange hashpartitioning" not in final_plan(narrowed)
+    plan = final_plan(narrowed)
+    assert "PushedFilters: [In(key" in plan and "Exchange" not in plan
 
 
 def test_the_range_of_wanted_ids_reaches_the_scan(spark, skewed, skewed_rows):
@@ -81,12 +83,12 @@ def test_the_range_of_wanted_ids_reaches_the_scan(spark, skewed, skewed_rows):
     assert f"GreaterThanOrEqual(id,{wanted[0]})" in final_plan(narrowed)
 
 
-def test_an_overfull_filter_loses_no_wanted_row(spark, skewed, skewed_rows, monkeypatch):
-    monkeypatch.setattr(narrowing, "FILTER_WORDS", 4)
-    wanted = sorted(row_id for _, row_id, _ in skewed[:100])
-    keys = narrowing.KeyFilter(frame(spark, "id int", zip(wanted)))
-    assert set(wanted) < set(values(keys.narrow(skewed_rows), "id"))
-    assert values(keys.select(skewed_rows), "id") == wanted
+@pytest.mark.parametrize("count", [0, 99, 100, 101])
+def test_listed_or_joined_keys_select_the_same_rows(spark, skewed, skewed_rows, count):
+    wanted = sorted(row_id for _, row_id, _ in skewed[:count])
+    with configured(spark, {narrowing.MAX_LISTED_SETTING: "100"}):
+        selected = narrowing.KeyFilter(frame(spark, "id int", zip(wanted))).select(skewed_rows)
+    assert values(selected, "id") == wanted
 
 
 def test_ids_follow_the_order_without_gaps(skewed, skewed_rows):
@@ -189,7 +191,11 @@ def test_no_single_edit_link_is_missed(spark, rng, names):
     assert components(links.collect()) == components(expected)
 
 
-def test_the_nearest_name_is_always_found(spark, rng, names):
+@pytest.mark.parametrize("split_every_pattern", [False, True])
+def test_the_nearest_name_is_always_found(spark, rng, names, monkeypatch, split_every_pattern):
+    if split_every_pattern:
+        monkeypatch.setattr(spelling, "CROWDED_PATTERN", 0)
+        monkeypatch.setattr(spelling, "KEYS_PER_PAIR", 10**9)
     typed = {misspell(rng, name, edits) for name in names for edits in (0, 1, 2, 2, 2, 3, 5)}
     nearest = spelling.nearest_names(
         frame(spark, "name string", zip(typed)),
@@ -200,6 +206,26 @@ def test_the_nearest_name_is_always_found(spark, rng, names):
     assert values(nearest, "name", "distance", "id") == sorted(expected)
 
 
+def test_the_names_of_a_family_are_not_all_compared(spark, rng, monkeypatch):
+    numbers = [f"{number:05}" for number in rng.sample(range(100_000), 800)]
+    family = [f"rodamiento rígido de bolas de acero inoxidable sellado {n}" for n in numbers]
+    find_pairs, compared = spelling._candidate_pairs, []
+
+    def noted_pairs(*sides):
+        compared.append(materialize(find_pairs(*sides)))
+        return compared[0]
+
+    monkeypatch.setattr(spelling, "_candidate_pairs", noted_pairs)
+    nearest = spelling.nearest_names(
+        frame(spark, "name string", zip(family[400:])),
+        frame(spark, "id bigint, name string", enumerate(family[:400])),
+    )
+    near = [[(edit_distance(a, b, 2), n) for n, b in enumerate(numbers[:400])] for a in numbers[400:]]
+    expected = [(name, *min(each)) for name, each in zip(family[400:], near) if min(each)[0] <= 2]
+    assert values(nearest, "name", "distance", "id") == sorted(expected)
+    assert compared[0].distinct().count() <= sum(d <= 2 for each in near for d, _ in each)
+
+
 @pytest.mark.parametrize("min_baskets", [1, 2, 3])
 def test_frequent_pairs(spark, rng, min_baskets):
     contents = [rng.sample(range(30), rng.randint(1, 6)) for _ in range(150)]

@@ -4,6 +4,7 @@ import io
 import json
 from dataclasses import dataclass
 from datetime import datetime, timedelta
+from functools import partial
 from urllib.error import HTTPError
 from urllib.parse import parse_qsl
 
@@ -16,16 +17,27 @@ from fieldwright.plans.fetching import COST_CENTERS, fetch_unregistered, refresh
 from fieldwright.plans.quarantine import recheck_quarantine, refetch_quarantine, validate_feed
 from fieldwright.plans.staging import STAGING
 from fieldwright.plans.sync import LEDGER
+from fieldwright.queries.ingestion import list_activity_window
 from fieldwright.sources import service as service_module
 from fieldwright.sources.polling import PollSchedule, poll_lists, read_lists
-from fieldwright.sources.responses import LiveResponses
+from fieldwright.sources.recording import RecordedService, recorded_pages
+from fieldwright.sources.responses import LiveResponses, RecordedResponses
 from fieldwright.sources.service import HttpFormService, ServiceError
 from fieldwright.sources.store import Store
 from fieldwright.streaming.landing import start_landing, start_live_staging, start_live_sync
-from fieldwright.streaming.runner import StreamJob
-from fieldwright.tables import DOCUMENTS, FEED, ITEMS, LIST_RESPONSES, LOCATIONS, PAYLOADS
+from fieldwright.streaming.runner import StreamJob, watch_folder
+from fieldwright.tables import (
+    DOCUMENTS,
+    FEED,
+    ITEMS,
+    LIST_RESPONSES,
+    LOCATIONS,
+    PAYLOADS,
+    POLL_RESPONSES,
+    SERVICE_FAULTS,
+)
 from tests.support.compare import values
-from tests.support.world import NOW, World, at, line, report, requisition
+from tests.support.world import NOW, World, at, frame, line, report, requisition, write_table
 
 cloudpickle.register_pickle_by_value(tests)
 
@@ -92,9 +104,9 @@ def test_a_schedule_with_holes_is_refused():
         PollSchedule(at(0), period=timedelta(minutes=11))
 
 
-@pytest.mark.parametrize("broken", [at(7), "req"])
-def test_polling_never_advances_past_a_failed_call(spark, service, tmp_path, target_dir, broken):
-    job = StreamJob(None, target_dir, f"{tmp_path}/checkpoint", period=None)
+@pytest.mark.parametrize("broken, minute", [(at(7), 7), ("req", 6)])
+def test_polling_never_advances_past_a_failed_call(spark, service, tmp_path, broken, minute):
+    job = StreamJob(None, f"{tmp_path}/target", f"{tmp_path}/checkpoint", period=None)
 
     def poll_until(minute):
         lists = poll_lists(spark, service, PollSchedule(at(0), at(minute), connections=2))
@@ -104,7 +116,9 @@ def test_polling_never_advances_past_a_failed_call(spark, service, tmp_path, tar
     service.broken = (broken,)
     with pytest.raises(StreamingQueryException, match="call failed"):
         poll_until(20)
-    assert job.open_target(spark).read(LIST_RESPONSES).count() == 10
+    polls_before = [at(half_minutes / 2) for half_minutes in range(1, 2 * minute)]
+    assert values(job.open_target(spark).read(LIST_RESPONSES), "window_to") == polls_before
+    assert sorted(path.name for path in tmp_path.glob("checkpoint/commits/[0-9]*")) == ["0"]
 
     service.broken = ()
     poll_until(20)
@@ -116,6 +130,34 @@ def test_polling_never_advances_past_a_failed_call(spark, service, tmp_path, tar
     assert [key for key in service.requests() if key != "req"] == ["site", "use"]
 
 
+def test_an_activity_listed_again_days_later_keeps_its_first_payload(spark, tmp_path, target_dir):
+    job = StreamJob(None, target_dir, f"{tmp_path}/checkpoint", period=None)
+    for poll, (minute, technician) in enumerate([(2, "Ana"), (3 * 1440, "Edited")], start=1):
+        world = World().add_fetch("g", requisition(technician=technician))
+        source = RecordedResponses(Store(spark, world.save(tmp_path / technician)))
+        page = {"response_id": poll, "window_to": at(minute), "body": '[{"GUID":"g"}]'}
+        write_table(LIST_RESPONSES, [page], tmp_path / "inbox" / f"{poll}.parquet")
+        lists = watch_folder(spark, f"{tmp_path}/inbox", LIST_RESPONSES.ddl)
+        start_landing(lists, job, source, clock=partial(at, minute)).awaitTermination()
+
+    landed = job.open_target(spark)
+    assert values(landed.read(PAYLOADS), "payload") == [json.dumps(requisition(technician="Ana"))]
+    described = values(landed.read(FEED), "location_guid", "created_on", "visible_at")
+    assert described == [("site", at(0), at(2))] * 2
+    assert values(list_activity_window(spark, target_dir), "guid", "listings") == [("g", 2)]
+
+
+@pytest.mark.parametrize("attempts, fails", [(2, True), (3, False), (None, False)])
+def test_a_recorded_call_fails_until_its_faults_are_used_up(spark, tmp_path, attempts, fails):
+    world = World().add_fetch("g", "{}").add(POLL_RESPONSES, response_id=9, polled_at=at(0), body="[]")
+    for endpoint in ["login", "list", "detail", "detail"]:
+        world.add(SERVICE_FAULTS, endpoint=endpoint, polled_at=at(0), subject="g", body="[]")
+    service = RecordedService(Store(spark, world.save(tmp_path)), attempts)
+    assert values(service.lists(recorded_pages(service.recording)), "body") == [None if fails else "[]"]
+    details = service.activity_details(frame(spark, "guid string", [("g",), ("unknown",)]))
+    assert values(details, "payload", "error") == [(None, "gave up") if fails else ("{}", None)]
+
+
 def test_live_sync_holds_a_report_until_its_requisition_is_polled(spark, service, tmp_path):
     world = World()
     for table in (FEED, PAYLOADS, LOCATIONS, LIST_RESPONSES):

@@ -7,10 +7,16 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
+from fieldwright.operators.narrowing import KeyFilter
 from fieldwright.scratch import materialize, scratch_path, scratch_scope
-from fieldwright.sources import store as store_module
 from fieldwright.sources.archive import archive_payloads, read_archive
-from fieldwright.sources.changes import append_rows, delete_rows, replace_rows, upsert_rows
+from fieldwright.sources.changes import (
+    append_rows,
+    delete_rows,
+    replace_rows,
+    update_rows,
+    upsert_rows,
+)
 from fieldwright.sources.store import ConcurrentCommit, Store
 from fieldwright.tables import FEED, PAYLOADS, Table
 from tests.support.compare import values
@@ -34,8 +40,7 @@ def content(store):
     return values(store.read(STOCK), "id", "amount")
 
 
-def test_changes_apply_in_order_through_merges(spark, stock, input_dir, target_dir, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_PARTS", 4)
+def test_changes_apply_in_order_through_rewrites(spark, stock, input_dir, target_dir):
     rng, expected = random.Random(3), dict.fromkeys(range(4), 0)
     for step in range(1, 9):
         gone, changed = (dict.fromkeys(rng.sample(range(9), 2), step) for _ in range(2))
@@ -47,20 +52,49 @@ def test_changes_apply_in_order_through_merges(spark, stock, input_dir, target_d
         if step == 5:
             changes, expected = [replace_rows(STOCK, stock({1: 1}))], {1: 1}
         Store(spark, target_dir, base=input_dir).commit(changes)
+        if step % 3 == 0:
+            Store(spark, target_dir).rewrite([STOCK])
         assert content(Store(spark, target_dir)) == sorted(expected.items())
     assert content(Store(spark, input_dir)) == [(n, 0) for n in range(4)]
 
 
-def test_merging_small_commits_leaves_a_large_one_alone(spark, stock, target_dir, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_PARTS", 3)
+def test_no_answer_depends_on_the_number_of_commits_or_on_a_rewrite(spark, stock, target_dir):
     store = Store(spark, target_dir)
-    store.commit([append_rows(STOCK, spark.range(100_000).withColumn("amount", F.lit(0)))])
-    large_files = set(store.read(STOCK).inputFiles())
-    for step in range(8):
-        store.commit([upsert_rows(STOCK, stock({step: 1}))])
-    assert large_files < set(store.read(STOCK).inputFiles())
-    assert len(store.read(STOCK).inputFiles()) <= len(large_files) + 5
-    assert values(store.read(STOCK).groupBy("amount").count(), "count") == [8, 99_992]
+    store.commit([append_rows(STOCK, stock({100: 0})), delete_rows(STOCK, stock({100: 0}))])
+    for step in range(50):
+        store.commit([append_rows(STOCK, stock({step: step}))])
+    for files in (50, 1, 1):
+        store = Store(spark, target_dir)
+        assert store.highest_id("id", STOCK) == 100
+        assert values(store.read_all_versions(STOCK), "id") == [*range(50), 100]
+        assert values(store.read_appended(STOCK, after_version=11), "id") == [*range(10, 50)]
+        assert content(store) == [(step, step) for step in range(50)]
+        assert files <= len(store.read(STOCK).inputFiles()) < 2 * files
+        store.rewrite([STOCK])
+
+
+def test_the_recorded_highest_id_follows_later_commits_and_a_growing_base(spark, stock, tmp_path):
+    lower, upper = f"{tmp_path}/lower", f"{tmp_path}/upper"
+    Store(spark, lower).commit([append_rows(STOCK, stock({3: 0}))])
+    store = Store(spark, upper, base=lower)
+    assert store.highest_id("id", STOCK) == 3
+    store.commit([append_rows(STOCK, stock({7: 0}))])
+    assert Store(spark, upper).highest_id("id", STOCK) == 7
+    Store(spark, lower).commit([append_rows(STOCK, stock({9: 0}))])
+    store = Store(spark, upper)
+    assert store.highest_id("id", STOCK) == 9
+    store.commit([append_rows(STOCK, stock({12: 0})), delete_rows(STOCK, stock({12: 0}))])
+    store.rewrite([STOCK])
+    assert Store(spark, upper).highest_id("id", STOCK) == 12
+
+
+def test_matching_rows_are_current_whichever_column_changed(spark, stock, input_dir, target_dir):
+    store = Store(spark, target_dir, base=input_dir)
+    store.commit([update_rows(STOCK, stock({0: 5}), ["amount"]), delete_rows(STOCK, stock({1: 0}))])
+    keys = KeyFilter(spark.range(2))
+    assert values(store.read_matching(STOCK, "id", keys), "id", "amount") == [(0, 5)]
+    assert values(store.read_matching(STOCK, "amount", keys), "id") == [2, 3]
+    assert values(store.read_matching(STOCK, "amount", keys, all_versions=True), "id") == [0, 1, 2, 3]
 
 
 def test_a_failing_change_leaves_all_tables_as_they_were(spark, stock, input_dir, target_dir):

@@ -1,5 +1,6 @@
 """Restarts, repeated batches, side outputs and late rows of the continuous jobs."""
 
+from dataclasses import replace
 from datetime import timedelta
 from functools import partial
 from pathlib import Path
@@ -14,7 +15,7 @@ from fieldwright.plans.sync import LEDGER, UNMATCHED_REPORTS
 from fieldwright.sources.store import Store
 from fieldwright.streaming import feed, staging, stamps, usage, waits
 from fieldwright.streaming.runner import History, StreamJob, replay, watch_folder
-from fieldwright.streaming.sync import start_sync
+from fieldwright.streaming.sync import NO_DELIVERY, start_sync
 from fieldwright.tables import DOCUMENTS, FEED, ITEMS, LIST_RESPONSES, PAYLOADS
 from tests.support.compare import assert_same_rows, run_sql, values
 from tests.support.world import World, at, line, report, requisition, write_table
@@ -68,6 +69,35 @@ def test_reports_wait_in_the_ledger_across_restarts(feeder, early_reports):
     assert values(erp.read(ITEMS), "document_id", "qty_used") == [(1, None), (2, 2)]
 
 
+def test_the_sync_stamps_a_delivery_that_comes_within_the_lookback(spark, feeder, tmp_path):
+    world = World()
+    for parent, minute in [(1, 5), (2, 10), (3, 11)]:
+        world.add_document(parent, str(parent), items=[("A", 9)])
+        world.add_document(10 + parent, source_document_id=parent, created_on=at(minute))
+        world.submit(f"use {parent}", report(str(parent), line("A", "2")))
+    write_table(DOCUMENTS, [], tmp_path / "booked" / "1.parquet")
+    deliveries = watch_folder(spark, f"{tmp_path}/booked", DOCUMENTS.ddl)
+    stream = feeder(world, start=partial(start_sync, deliveries=deliveries))
+
+    erp = stream.send(3)
+    assert values(erp.read(ITEMS), "qty_used") == [2, 2, 2]
+    assert values(erp.read(LEDGER), "status", "reason") == [("applied", NO_DELIVERY)] * 3
+
+    write_table(DOCUMENTS, world.rows[DOCUMENTS], tmp_path / "booked" / "2.parquet")
+    erp = stream.send(0)
+    stamped = erp.read(DOCUMENTS).where("activity_guid IS NOT NULL")
+    assert values(stamped, "document_id", "activity_guid") == [(11, "use 1"), (12, "use 2")]
+    assert values(erp.read(LEDGER).where("reason IS NOT NULL"), "guid") == ["use 3"]
+
+
+def test_a_job_can_compact_its_tables_between_batches(spark, feeder):
+    stream = feeder(World().add_listing("a").add_listing("b"), start=feed.start_first_listings)
+    stream.job = replace(stream.job, compact_every=2)
+    stream.send(1)
+    listings = stream.send(1).read(feed.FIRST_LISTINGS)
+    assert values(listings, "guid") == ["a", "b"] and len(listings.inputFiles()) == 1
+
+
 def test_expired_reports_get_an_output_of_their_own(feeder, early_reports):
     stream = feeder(early_reports, start=waits.start_report_waits)
     assert stream.send(3).read(waits.EXPIRED_REPORTS).isEmpty()

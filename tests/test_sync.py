@@ -226,3 +226,27 @@ def test_bad_settings_are_refused_before_writing(spark, tmp_path, input_dir, tar
     with pytest.raises(SettingsError):
         run_sync_with_settings(spark, path, NOW)
     assert not os.path.exists(target_dir)
+
+
+def test_payloads_are_judged_as_they_were_written(spark, tmp_path, target_dir):
+    sound = json.dumps(requisition(line("A", "QUANTITY")))
+    world = World()
+    for guid, text in {
+        "decimal": sound.replace('"QUANTITY"', "2.50"),
+        "exponent": sound.replace('"QUANTITY"', "1e3"),
+        "five places": sound.replace('"QUANTITY"', "0.75000"),
+        "key after": sound.replace("QUANTITY", "1") + ',"x":1',
+        "markup after": sound.replace("QUANTITY", "1") + ',"closed":true}<html>',
+        "repeated key": sound.replace("QUANTITY", "1").replace('"q0"', '"q0","k":1,"k":2'),
+    }.items():
+        world.submit(guid, text)
+    erp = run_sync(spark, world.save(tmp_path / "in"), target_dir, NOW, kinds=[REQUISITION])
+    assert values(erp.read(LEDGER), "guid", "reason") == [
+        ("decimal", None),
+        ("exponent", "bad_quantity"),
+        ("five places", "bad_quantity"),
+        ("key after", "malformed_json"),
+        ("markup after", "malformed_json"),
+        ("repeated key", None),
+    ]
+    assert values(erp.read(ITEMS), "quantity") == [1, 2.5]
