@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import cache, wraps
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -30,3 +31,9 @@ def evaluated_once(expression: Column) -> Column:
 def bind(value: Column, use: Callable[[Column], Column]) -> Column:
     """The expression that `use` builds from a value, which is computed once however often used."""
     return F.transform(F.array(value), use)[0]
+
+
+def built_once(build: Callable[[ColumnOrName], Column]) -> Callable[[ColumnOrName], Column]:
+    """Keep a large expression per column name; building it takes hundreds of calls to the JVM."""
+    by_name = cache(build)
+    return wraps(build)(lambda column: (by_name if isinstance(column, str) else build)(column))

@@ -18,9 +18,11 @@ from fieldwright.functions.columns import ColumnOrName, as_column, bind
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
-_STRING_BODY = r'(?:[^"\\]++|\\.)*+'
+_STRING_BODY = r'(?>[^"\\]*)(?:\\.[^"\\]*)*+'
 _AMBIGUOUS_START = r"[\[{]|\\u00(?:00|[57][bB])"
-_UNAMBIGUOUS = rf'(?:"(?!{_AMBIGUOUS_START}){_STRING_BODY}"|[^"0-9-]++)*+'
+# Punctuation, white space and the letters of true, false and null.
+_BETWEEN = r"(?>[\[\]{}:, \t\r\ntruefalsn]*)"
+_UNAMBIGUOUS = rf'{_BETWEEN}(?:"(?!{_AMBIGUOUS_START}){_STRING_BODY}"{_BETWEEN})*+'
 _NEXT_TO_MARK = rf'\G({_UNAMBIGUOUS})(?:({_NUMBER})(?=\s*+[,\]}}])|"({_STRING_BODY})")'
 _MARKED = r'(?<=[\[{,:])(?:"\\u0000([0-9-][^"]*)"|(")\\u0000)'
 

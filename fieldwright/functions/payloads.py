@@ -12,7 +12,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from fieldwright.functions.columns import ColumnOrName, as_column, bind
+from fieldwright.functions.columns import ColumnOrName, as_column, bind, built_once
 from fieldwright.functions.json_text import list_objects, parse_object, parse_value, value_text
 from fieldwright.functions.text import cast_number
 
@@ -34,6 +34,7 @@ UNIT_CELL = 4
 EMERGENCY = "Emergencia"
 
 
+@built_once
 def parse_payload(text: ColumnOrName) -> Column:
     """An activity's text fields and `answers`, or null unless the text is a complete JSON object.
 
@@ -55,6 +56,7 @@ def parse_payload(text: ColumnOrName) -> Column:
     return bind(body, lambda parsed: F.when(parsed.isNotNull(), name_fields(parsed)))
 
 
+@built_once
 def list_entries(body: ColumnOrName) -> Column:
     """The entries of a list response, or null unless the body is a complete JSON array."""
 
@@ -65,6 +67,7 @@ def list_entries(body: ColumnOrName) -> Column:
     return F.transform(entries, read_entry)
 
 
+@built_once
 def location_cost_center(payload: ColumnOrName) -> Column:
     """The cost centre in a location response, which is its first answer."""
     answers = bind(parse_object(payload, ["Values"])["Values"], _inner_values)
@@ -87,6 +90,7 @@ def slot_texts(answers: ColumnOrName, slots: Sequence[int]) -> Column:
     return F.transform(positions, lambda slot: value_text(slot_value(answers, slot)))
 
 
+@built_once
 def product_lines(value: ColumnOrName) -> Column:
     """A raw list of lines as (product_name, quantity_text, quantity, unit); null if no list."""
 

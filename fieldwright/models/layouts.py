@@ -10,8 +10,7 @@ from fieldwright.functions.payloads import product_lines
 from fieldwright.operators.forms import REQUISITION_SLOTS, explode_answers, first_activities
 from fieldwright.operators.keyed import lookup, union_by_name
 from fieldwright.scratch import materialize
-from fieldwright.settings import REQUISITION, USAGE
-from fieldwright.sources.erp import requisition_items
+from fieldwright.settings import USAGE
 from fieldwright.sources.store import Store
 from fieldwright.tables import CONTACTS, DOCUMENTS, FORMS, PAYLOADS, PRODUCTS
 
@@ -29,30 +28,23 @@ def infer_form_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
     the catalogued forms whose fourth answer is a technician, or a folio, about as often. A form
     without product lines, such as a checklist, gets no proposal. The shares are the evidence.
 
-    Nothing in a form tells whether its pay type is to be stored. So that is read from the items
-    which the ERP already holds for the form, and is null if there are none. Reports never have one.
+    Usage reports never store a pay type. Whether a requisition's is to be stored is a choice that
+    neither the forms nor the ERP's items reveal, so it is left null for the user to make.
     """
     tables = Store(spark, data_dir)
     forms = tables.read(FORMS)
-    activities = first_activities(tables.read(PAYLOADS)).where("form_guid IS NOT NULL")
-    activities = materialize(activities.select("guid", "form_guid", "answers"))
-    profiles = materialize(_profile_forms(activities, tables))
+    profiles = materialize(_profile_forms(tables))
     catalogued = profiles.join(forms.select("form_guid", "kind"), "form_guid")
     kinds = catalogued.groupBy("kind").agg(*(F.avg(f).alias(f) for f in _FEATURES)).collect()
-    return (
-        profiles.join(forms, "form_guid", "left_anti")
-        .join(_stored_pay_types(activities, tables), "form_guid", "left")
-        .withColumn("kind", F.when(F.col("items_slot").isNotNull(), _nearest(kinds)))
-        .selectExpr(
-            "form_guid",
-            "activities",
-            "kind",
-            "items_slot",
-            f"""CASE kind WHEN '{USAGE}' THEN false WHEN '{REQUISITION}' THEN pay_type_share >= 0.5
-                END AS has_pay_type""",
-            "catalog_share",
-            *_FEATURES,
-        )
+    kind = F.when(F.col("items_slot").isNotNull(), _nearest(kinds))
+    return profiles.join(forms, "form_guid", "left_anti").select(
+        "form_guid",
+        "activities",
+        kind.alias("kind"),
+        "items_slot",
+        F.when(kind == USAGE, False).alias("has_pay_type"),
+        "catalog_share",
+        *_FEATURES,
     )
 
 
@@ -67,18 +59,9 @@ def _nearest(kinds: list[Row]) -> Column:
     return F.array_min(F.array(*choices))["kind"]
 
 
-def _stored_pay_types(activities: DataFrame, tables: Store) -> DataFrame:
-    """Per form that was ever loaded: the share of its items that have a pay type."""
-    items = requisition_items(tables, "activity_guid").withColumnRenamed("activity_guid", "guid")
-    return (
-        lookup(items, activities.select("guid", "form_guid"), ["guid"], "inner")
-        .groupBy("form_guid")
-        .agg(F.expr("count(pay_type) / count(*) AS pay_type_share"))
-    )
-
-
-def _profile_forms(activities: DataFrame, tables: Store) -> DataFrame:
+def _profile_forms(tables: Store) -> DataFrame:
     """Per form: its likely lines slot, and how often its fourth answer is a contact or a folio."""
+    activities = first_activities(tables.read(PAYLOADS)).where("form_guid IS NOT NULL")
     is_subject = F.col("slot") == _SUBJECT_SLOT
     texts = F.when(is_subject, F.array(value_text("value"))).otherwise(
         product_lines("value")["product_name"]

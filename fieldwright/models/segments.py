@@ -57,8 +57,8 @@ def _cluster(shares: DataFrame) -> DataFrame:
     if not dimensions:
         return shares.select("cost_center", F.lit(0).alias("segment"))
     # No function builds a sparse vector, but `from_json` reads one from the fields it is stored as.
-    stored = f"0 AS type, {dimensions} AS size, entries.dimension AS indices, entries.share AS values"
-    as_json = F.expr(f"to_json(struct(struct({stored}) AS vector))")
+    filled = "entries.dimension AS indices, entries.share AS values"
+    as_json = F.expr(f"to_json(struct(struct(0 AS type, {dimensions} AS size, {filled}) vector))")
     vector = F.from_json(as_json, StructType().add("vector", VectorUDT()))["vector"]
     profiles = materialize(
         lookup(shares, types, ["product_type_id"])

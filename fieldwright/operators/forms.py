@@ -83,8 +83,9 @@ def route_forms(activities: DataFrame, forms: DataFrame) -> DataFrame:
 
     `kind` is null for a form outside the catalog.
     """
-    lines = evaluated_once(product_lines(slot_value("answers", "items_slot")))
-    return lookup(activities, forms, ["form_guid"]).select("*", lines.alias("lines"))
+    routed = lookup(activities, forms, ["form_guid"])
+    raw = routed.withColumn("_lines", slot_value("answers", "items_slot"))
+    return raw.select("*", evaluated_once(product_lines("_lines")).alias("lines")).drop("_lines")
 
 
 def lookup_cost_center(activities: DataFrame, locations: DataFrame) -> DataFrame:

@@ -27,7 +27,7 @@ class KeyFilter:
         self._maybe_few = maybe_few
 
     def leading_to(self, keys: DataFrame) -> KeyFilter:
-        """A filter on keys that follow from these. If these are many, those are not even counted."""
+        """A filter on keys that follow from these. If these are many, those are not listed."""
         return KeyFilter(keys, maybe_few=self._listed is not None)
 
     def condition(self, column: str) -> Column:

@@ -87,7 +87,8 @@ def _spread(names: DataFrame) -> DataFrame:
 def _two_gap_patterns(names: DataFrame, key: str, growths: list[tuple[int, int]]) -> DataFrame:
     """A `pattern` per pair of left-out segments, and per way the two edits changed the length.
 
-    `gap_a` and `gap_b` hold what the name has in place of those segments.
+    `gap_a` and `gap_b` hold what the name has in place of those segments. Neighbours form one gap,
+    since they also stand for two insertions or deletions in the same segment.
     """
     variants = ", ".join(
         f"struct({first}, {second}, {grew_first}, {grew_first + grew_second})"
@@ -111,8 +112,8 @@ def _two_gap_patterns(names: DataFrame, key: str, growths: list[tuple[int, int]]
         .selectExpr(
             key,
             f"xxhash64(size, a, b, {before}, {between}, {after}) AS pattern",
-            f"{gap_a} AS gap_a",
-            f"{gap_b} AS gap_b",
+            f"{gap_a} || if(b = a + 1, {gap_b}, '') AS gap_a",
+            f"if(b = a + 1, '', {gap_b}) AS gap_b",
         )
     )
 
@@ -121,8 +122,8 @@ def _candidate_pairs(probes: DataFrame, entries: DataFrame) -> DataFrame:
     """The (digest, id) of typed and catalog names to compare, among them each name's nearest."""
 
     def meet(typed: DataFrame, known: DataFrame) -> DataFrame:
-        known = known.select("pattern", "id").hint("merge")
-        return lookup(typed.select("pattern", "digest"), known, ["pattern"], "inner").drop("pattern")
+        typed, known = typed.select("pattern", "digest"), known.select("pattern", "id")
+        return lookup(typed, known.hint("merge"), ["pattern"], "inner").drop("pattern")
 
     counted = entries.groupBy("pattern").count()
     crowded = materialize(counted.where(F.col("count") > CROWDED_PATTERN).select("pattern"))
@@ -161,12 +162,14 @@ def _worth_splitting(members: DataFrame) -> DataFrame:
 
 
 def _wildcard_keys(members: DataFrame) -> DataFrame:
-    """A finer `pattern` for each way to put one or two wildcards into the varying parts of the gaps.
+    """A finer `pattern` for each way to put one or two wildcards where the gaps vary.
 
     As in `single_edit_links`, an odd step replaces a character and an even one falls between two.
     Step -2 is no wildcard, and the character at `seam` parts the two gaps.
     """
-    core_a, core_b = (f"substr({g}, {g}_head + 1, length({g}) - {g}_head - {g}_tail)" for g in _GAPS)
+    core_a, core_b = (
+        f"substr({gap}, {gap}_head + 1, length({gap}) - {gap}_head - {gap}_tail)" for gap in _GAPS
+    )
 
     def without(text: str, step: str) -> str:
         return f"concat(left({text}, {step} div 2), substr({text}, {step} div 2 + {step} % 2 + 1))"
@@ -174,13 +177,13 @@ def _wildcard_keys(members: DataFrame) -> DataFrame:
     places = "first div 2, second div 2 - first % 2"
     seam = "seam - if(first < 2 * seam, first % 2, 0) - if(second < 2 * seam, second % 2, 0)"
     rest = without(without("name", "second"), "first")
-    cores = members.selectExpr(
-        "pattern", "digest", "id", f"{core_a} || ' ' || {core_b} AS name", f"length({core_a}) AS seam"
-    )
+    joined = (f"{core_a} || ' ' || {core_b} AS name", f"length({core_a}) AS seam")
+    cores = members.selectExpr("pattern", "digest", "id", *joined)
+    later_steps = "sequence(greatest(first + first % 2, 0), 2 * length(name))"
     return (
         _spread(cores)
         .selectExpr("*", "explode(array_prepend(sequence(0, 2 * length(name)), -2)) AS first")
-        .selectExpr("*", "explode(sequence(greatest(first + first % 2, 0), 2 * length(name))) second")
+        .selectExpr("*", f"explode({later_steps}) AS second")
         .where("2 * seam + 1 NOT IN (first, second)")
         .selectExpr("digest", "id", f"xxhash64(pattern, {places}, {seam}, {rest}) AS pattern")
     )

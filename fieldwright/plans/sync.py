@@ -158,11 +158,13 @@ class SyncRun:
 
     @shared_property
     def listings(self) -> DataFrame:
-        """The first listings that are not settled yet, with the document each is `registered_as`."""
+        """The first listings that are not settled yet, with any document `registered_as`."""
         recorded = self.erp.read_matching(LEDGER, "guid", self.listed)
         settled = recorded.where(~F.col("status").isin(*self.revisit))
         # A stamp overwrites a delivery's guid, which must still count as registered afterwards.
-        carriers = self.erp.read_matching(DOCUMENTS, "activity_guid", self.listed, all_versions=True)
+        carriers = self.erp.read_matching(
+            DOCUMENTS, "activity_guid", self.listed, all_versions=True
+        )
         registered = carriers.groupBy(F.col("activity_guid").alias("guid")).agg(
             F.min("document_id").alias("registered_as")
         )

@@ -73,11 +73,8 @@ def sync_live_service(spark: SparkSession, data_dir: str) -> DataFrame:
     erp = _replay_polls(
         spark, data_dir, start_live_sync, deliveries=booked_documents(spark, data_dir)
     )
-    totals = (
-        erp.read(ITEMS)
-        .groupBy("document_id")
-        .agg(F.count("*").alias("item_rows"), *(F.sum(q).alias(q) for q in ("quantity", "qty_used")))
-    )
+    sums = (F.sum(name).alias(name) for name in ("quantity", "qty_used"))
+    totals = erp.read(ITEMS).groupBy("document_id").agg(F.count("*").alias("item_rows"), *sums)
     return (
         erp.read(DOCUMENTS)
         .join(erp.read(DOCUMENT_EXT), "document_id", "left")

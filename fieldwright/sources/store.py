@@ -65,7 +65,8 @@ class Part:
 
     def preserves(self, table: Table, column: str) -> bool:
         """Whether its rows have the same value in a column as the older rows that they hide."""
-        return column in table.key or (self.action == "update" and column not in self.updated_columns)
+        is_untouched = self.action == "update" and column not in self.updated_columns
+        return is_untouched or column in table.key
 
 
 class Store:
@@ -145,7 +146,7 @@ class Store:
         unread = [rows for table in held for rows in self._versions_after(table, read_up_to)]
         ids = [known["id"]]
         if unread:
-            ids += union_by_name([rows.select(column) for rows in unread]).agg(F.max(column)).first()
+            ids += union_by_name(unread).agg(F.max(column)).first()
         highest = max((value for value in ids if value is not None), default=None)
         self._highest_ids[name] = state | {"id": highest}
         return highest or 0

@@ -35,7 +35,7 @@ def start_landing(
 ) -> StreamingQuery:
     """Land a stream of list responses, with the detail and site of every new activity.
 
-    Response ids must be positive and rise from poll to poll; the pages of one poll share its window.
+    Response ids must be positive and rise from poll to poll; a poll's pages share its window.
     An activity's detail is requested once, however much later it is listed again.
 
     If a call fails, the polls before the one that needs it land and the job stops. Its checkpoint
@@ -146,7 +146,7 @@ class _Polls:
         return changes
 
     def _stop_before(self, failed_entries: DataFrame, call: str) -> None:
-        """Leave out all pages of the first poll that has one of these entries, and all later ones."""
+        """Leave out all pages of the first poll with one of these entries, and all later ones."""
         (first,) = failed_entries.agg(F.min(F.struct("response_id", "window_to"))).first()
         if first is None:
             return
@@ -160,6 +160,6 @@ class _Polls:
 
 def _describe(listings: DataFrame, forms: DataFrame, listed_before: DataFrame) -> DataFrame:
     """Add to each listing what its form says, and when its activity was first listed."""
-    sightings = listings.select("guid", "polled_at").union(listed_before.select("guid", "polled_at"))
+    sightings = listings.union(listed_before.select(*listings.columns))
     first_seen = sightings.groupBy("guid").agg(F.min("polled_at").alias("visible_at"))
     return lookup(listings, first_seen.join(forms, "guid", "left"), ["guid"])

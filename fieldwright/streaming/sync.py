@@ -138,8 +138,8 @@ def start_sync(
     `lookback`, and then expires.
 
     `deliveries` is a stream of the ERP's documents as they are booked, old ones included. With it,
-    a report also waits until its requisition has a child, for `lookback` from its arrival. It stamps
-    the children that exist at that moment, however the two streams interleave.
+    a report also waits until its requisition has a child, for `lookback` from its arrival. It
+    stamps the children that exist at that moment, however the two streams interleave.
     """
 
     def sync_batch(batch: DataFrame, target: Store) -> Sequence[Change]:

@@ -73,8 +73,8 @@ def _track_batch(batch: DataFrame, target: Store, lookback: timedelta) -> list[C
 
     folios = KeyFilter(reports.select("parent_folio"))
     documents = target.read_matching(DOCUMENTS, "folio", folios)
-    requisitions = target.read_matching(REQUISITION_ARRIVALS, "parent_folio", folios).union(arrivals)
-    waits = materialize(_judge_waits(reports, documents, requisitions, now, lookback))
+    earlier = target.read_matching(REQUISITION_ARRIVALS, "parent_folio", folios)
+    waits = materialize(_judge_waits(reports, documents, earlier.union(arrivals), now, lookback))
     return [
         replace_rows(FEED_CLOCK, clock),
         append_rows(REQUISITION_ARRIVALS, arrivals),
@@ -87,7 +87,8 @@ def _track_batch(batch: DataFrame, target: Store, lookback: timedelta) -> list[C
 
 def _valid_activities(listings: DataFrame, target: Store) -> DataFrame:
     listed = KeyFilter(listings.select("guid"))
-    unregistered = drop_registered(listings, target.read_matching(DOCUMENTS, "activity_guid", listed))
+    carriers = target.read_matching(DOCUMENTS, "activity_guid", listed)
+    unregistered = drop_registered(listings, carriers)
     payloads = first_payloads(target.read_matching(PAYLOADS, "guid", listed))
     checked = materialize(
         check_payloads(attach_details(unregistered, payloads), target.read(FORMS)).select(

@@ -54,15 +54,16 @@ def _record_polls(world, rng):
     """The feed as pages of a live service, with failing calls and one page that is cut off."""
     feed = sorted(world.rows[tables.FEED], key=itemgetter("polled_at", "seq"))
     pages = [
-        (polled_at, json.dumps([{"GUID": r["guid"], "Consecutive": r["consecutive"]} for r in page]))
-        for polled_at, listings in groupby(feed, itemgetter("polled_at"))
+        (poll, json.dumps([{"GUID": r["guid"], "Consecutive": r["consecutive"]} for r in page]))
+        for poll, listings in groupby(feed, itemgetter("polled_at"))
         for page in batched(listings, 3)
     ]
     pages[-20] = (pages[-20][0], pages[-20][1][:-1])
     for response_id, (polled_at, body) in zip(rng.sample(range(9999), len(pages)), pages):
         world.add(tables.POLL_RESPONSES, response_id=response_id, polled_at=polled_at, body=body)
     calls = [("login", pages[40][0], None), ("list", pages[40][0], "g1"), ("detail", None, "g90")]
-    for fault_id, (endpoint, polled_at, subject) in enumerate([*calls, ("location", None, None)] * 2):
+    calls.append(("location", None, None))
+    for fault_id, (endpoint, polled_at, subject) in enumerate(calls * 2):
         named = {"endpoint": endpoint, "polled_at": polled_at, "subject": subject}
         world.add(tables.SERVICE_FAULTS, fault_id=fault_id, **named, body="[]")
 

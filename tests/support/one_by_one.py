@@ -145,7 +145,8 @@ class OneByOneSync:
                 if item["description"] == name and self._product(name):
                     item.update(quantity=quantity, qty_used=quantity)
         if activity["lines"]:
-            self._stamp(activity, [d for d in self.documents if d["source_document_id"] == parents[0]])
+            children = [d for d in self.documents if d["source_document_id"] == parents[0]]
+            self._stamp(activity, children)
         return True
 
     def _stamp(self, report, children):
@@ -159,13 +160,14 @@ class OneByOneLiveSync(OneByOneSync):
     def __init__(self, world):
         super().__init__(world)
         self.feed = []
-        pages = sorted(world.rows[tables.POLL_RESPONSES], key=itemgetter("polled_at", "response_id"))
+        in_order = itemgetter("polled_at", "response_id")
+        pages = sorted(world.rows[tables.POLL_RESPONSES], key=in_order)
         with suppress(ValueError):
-            for polled_at, poll in groupby(pages, itemgetter("polled_at")):
+            for _, poll in groupby(pages, itemgetter("polled_at")):
                 self.feed += [
-                    {"polled_at": polled_at, "guid": e.get("GUID"), "consecutive": e.get("Consecutive")}
+                    page | {"guid": entry.get("GUID"), "consecutive": entry.get("Consecutive")}
                     for page in poll
-                    for e in json.loads(page["body"])
+                    for entry in json.loads(page["body"])
                 ]
 
     def _stamp(self, report, children):

@@ -17,10 +17,11 @@ from tests.support.world import NOW, World, frame, line, report, requisition
 
 
 def all_rows(erp):
-    return [values(erp.read(table), *table.columns) for table in (*DOCUMENT_TABLES, PRODUCTS, LEDGER)]
+    tables = (*DOCUMENT_TABLES, PRODUCTS, LEDGER)
+    return [values(erp.read(table), *table.columns) for table in tables]
 
 
-def test_a_rewrite_changes_nothing_for_readers_or_later_runs(spark, tmp_path, target_dir, monkeypatch):
+def test_readers_and_later_runs_notice_no_rewrite(spark, tmp_path, target_dir, monkeypatch):
     world = World().add_document(1, "100", [("A", 5)], activity_guid="twice", comments="")
     world.add_document(2, document_type_id=41, source_document_id=1, activity_guid="overwritten")
     world.add_document(9, "100", [("A", 5)], activity_guid="twice")
@@ -46,7 +47,8 @@ def test_a_rewrite_changes_nothing_for_readers_or_later_runs(spark, tmp_path, ta
     assert all_rows(erp) == before
     assert all(len(erp.read(table).inputFiles()) == 1 for table in DOCUMENT_TABLES)
     assert run_sync(spark, input_dir, target_dir, NOW, feed=first_poll).version == erp.version
-    outcomes = values(run_sync(spark, input_dir, target_dir, NOW).read(LEDGER), "status", "document_id")
+    ledger = run_sync(spark, input_dir, target_dir, NOW).read(LEDGER)
+    outcomes = values(ledger, "status", "document_id")
     assert outcomes == [("applied", 1), ("applied", 10), ("registered", 2)]
 
 
@@ -54,8 +56,8 @@ def test_the_trial_run_returns_loaded_repriced_and_kept_items(spark, tmp_path):
     world = World().add_product("A", Decimal(2)).submit("g", requisition(line("B", "3")), folio="9")
     for document_id in (1, 2):
         world.add_document(document_id, "7", activity_guid="twice")
-    for document_id in (1, 2, 3):
-        world.add(ITEMS, document_id=document_id, line_number=1, catalog_product_id=1, description="")
+    for owner in (1, 2, 3):
+        world.add(ITEMS, document_id=owner, line_number=1, catalog_product_id=1, description="")
     items = compact_sync_target(spark, world.save(tmp_path))
     assert values(items, *items.columns) == [
         (1, 1, "", None, 2, 1, "7", None, None, "A"),

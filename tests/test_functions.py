@@ -27,7 +27,8 @@ def test_only_one_complete_object_is_a_payload(check):
     complete = ["{}", ' {"GUID":"a"}\n', '{"Values":"text"}', '{"closed":false}']
     others = [None, "", "null", "[]", '[{"GUID":"a"}]', '{"GUID":"a"', '{"GUID":"a"} x', "{}{}"]
     others += ["{}}", "{'GUID':'a'}", '{"GUID":NaN}', '{"GUID":"a",}', "<html></html>"]
-    others += ['{},"x":1', '{},"closed":true}<html>', "{},{}", '{},{"_seal":""}]', '""', "7", '"{}"']
+    others += ['{},"x":1', '{},"closed":true}<html>', "{},{}", '{},{"_seal":""}]']
+    others += ['""', "7", '"{}"']
     others += ["{1:2}", '{"a":01}', '{"a":1.}', '{"a":-}', '{"a":1 2}', '{"a":+1}', '{"a":"\x00"}']
     check(
         lambda x: payloads.parse_payload(x).isNotNull(),

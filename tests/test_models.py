@@ -194,8 +194,8 @@ def test_layouts_of_forms_held_out_of_the_catalog_are_recovered(spark, tables_at
     world.rows[FORMS] = [row for row in world.rows[FORMS] if row["form_guid"] not in held_out]
     assert values(infer_form_layouts(spark, world.save(tmp_path)), *FORMS.columns) == [
         *((f"frm-chk-0{n}", None, None, None) for n in (1, 2, 3)),
-        ("frm-req-02", "requisition", 12, False),
-        ("frm-req-03", "requisition", 17, True),
+        ("frm-req-02", "requisition", 12, None),
+        ("frm-req-03", "requisition", 17, None),
         ("frm-req-10", "requisition", 17, None),
         ("frm-use-02", "usage", 6, False),
     ]

@@ -220,7 +220,8 @@ def test_the_names_of_a_family_are_not_all_compared(spark, rng, monkeypatch):
         frame(spark, "name string", zip(family[400:])),
         frame(spark, "id bigint, name string", enumerate(family[:400])),
     )
-    near = [[(edit_distance(a, b, 2), n) for n, b in enumerate(numbers[:400])] for a in numbers[400:]]
+    known = list(enumerate(numbers[:400]))
+    near = [[(edit_distance(a, b, 2), n) for n, b in known] for a in numbers[400:]]
     expected = [(name, *min(each)) for name, each in zip(family[400:], near) if min(each)[0] <= 2]
     assert values(nearest, "name", "distance", "id") == sorted(expected)
     assert compared[0].distinct().count() <= sum(d <= 2 for each in near for d, _ in each)

@@ -149,11 +149,13 @@ def test_an_activity_listed_again_days_later_keeps_its_first_payload(spark, tmp_
 
 @pytest.mark.parametrize("attempts, fails", [(2, True), (3, False), (None, False)])
 def test_a_recorded_call_fails_until_its_faults_are_used_up(spark, tmp_path, attempts, fails):
-    world = World().add_fetch("g", "{}").add(POLL_RESPONSES, response_id=9, polled_at=at(0), body="[]")
+    world = World().add_fetch("g", "{}")
+    world.add(POLL_RESPONSES, response_id=9, polled_at=at(0), body="[]")
     for endpoint in ["login", "list", "detail", "detail"]:
         world.add(SERVICE_FAULTS, endpoint=endpoint, polled_at=at(0), subject="g", body="[]")
     service = RecordedService(Store(spark, world.save(tmp_path)), attempts)
-    assert values(service.lists(recorded_pages(service.recording)), "body") == [None if fails else "[]"]
+    lists = service.lists(recorded_pages(service.recording))
+    assert values(lists, "body") == [None if fails else "[]"]
     details = service.activity_details(frame(spark, "guid string", [("g",), ("unknown",)]))
     assert values(details, "payload", "error") == [(None, "gave up") if fails else ("{}", None)]
 

@@ -94,7 +94,8 @@ def test_matching_rows_are_current_whichever_column_changed(spark, stock, input_
     keys = KeyFilter(spark.range(2))
     assert values(store.read_matching(STOCK, "id", keys), "id", "amount") == [(0, 5)]
     assert values(store.read_matching(STOCK, "amount", keys), "id") == [2, 3]
-    assert values(store.read_matching(STOCK, "amount", keys, all_versions=True), "id") == [0, 1, 2, 3]
+    versions = store.read_matching(STOCK, "amount", keys, all_versions=True)
+    assert values(versions, "id") == [0, 1, 2, 3]
 
 
 def test_a_failing_change_leaves_all_tables_as_they_were(spark, stock, input_dir, target_dir):
