@@ -1,13 +1,18 @@
 """From raw documents to a sharded training mix.
 
 Every stage takes (spark, docs, data_dir) and works on all that the stage before it kept. Its result
-is written to the shared checkpoint folder and read back, so a lost executor costs at most one stage.
+is written to a shared folder as Parquet and read back, so no lost executor can undo a stage.
 """
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 
+from fieldwright import files
 from fieldwright.llm.decontamination import drop_contaminated
 from fieldwright.llm.mixing import cycle_weights, mix_sources, word_count
 from fieldwright.llm.quality_rules import drop_low_quality, fit_line_model
@@ -19,9 +24,10 @@ from fieldwright.llm.queries import (
     WINDOW_WORDS,
     read_table,
 )
-from fieldwright.llm.sharding import assign_shards
+from fieldwright.llm.sharding import assign_shards, write_shards
 from fieldwright.llm.simhash import drop_near_duplicates
-from fieldwright.scratch import materialize
+from fieldwright.scratch import scratch_path, scratch_scope
+from fieldwright.session import build_session
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -58,13 +64,38 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, data_dir: str) -> DataFrame:
+def run(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Apply all stages to the folder's `documents`.
 
+    Each stage's result appears whole or not at all in `work_dir`, by default a fresh folder in the
+    shared checkpoint folder. Given the `work_dir` of a stopped run, it goes on where that one was.
+
     Null and empty texts go in the first stage, and repeated rows in the second. Nulls in any other
     column and extra columns of any name pass through. No documents in give none out.
     """
+    work_dir = work_dir or scratch_path(spark, "pipeline")
     docs = read_table(spark, data_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, data_dir))
+    for name, stage in STAGES:
+        result = f"{work_dir}/{name}"
+        if not files.exists(spark, result):
+            draft = f"{work_dir}/draft-{uuid4().hex}"
+            with scratch_scope(spark):
+                stage(spark, docs, data_dir).write.parquet(draft)
+            files.move(spark, draft, result)
+        docs = spark.read.parquet(result)
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("--input", required=True, help="the folder with documents and benchmark")
+    parser.add_argument("--output", required=True, help="a new folder for the shards")
+    parser.add_argument("--work", help="where to keep each stage's result, to resume from")
+    args = parser.parse_args(argv)
+    spark = SparkSession.getActiveSession() or build_session("corpus-pipeline")
+    with scratch_scope(spark):
+        write_shards(run(spark, args.input, args.work), args.output)
+
+
+if __name__ == "__main__":
+    main()

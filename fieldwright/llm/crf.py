@@ -28,7 +28,8 @@ class ChainModel:
         first, *emissions = (features @ np.array(self.weights)).tolist()
         zero, one, came_from = 0.0, first, []
         for emission in emissions:
-            into_zero, into_one = (zero + zero_zero, one + one_zero), (zero + zero_one, one + one_one)
+            into_zero = (zero + zero_zero, one + one_zero)
+            into_one = (zero + zero_one, one + one_one)
             came_from.append((into_zero[1] >= into_zero[0], into_one[1] >= into_one[0]))
             zero, one = max(into_zero), max(into_one) + emission
         labels = [one >= zero]

@@ -95,7 +95,7 @@ def cut_contaminated(
 
 
 def replace_spans(text: ColumnOrName, spans: ColumnOrName, filler: str) -> Column:
-    """A text with `filler` in place of its spans, which have a start and an end and are in order."""
+    """A text with `filler` in place of its ordered spans, which have a start and an end."""
 
     def replace(whole: str, cuts: list[dict]) -> str:
         starts, ends = [cut["start"] for cut in cuts], [cut["end"] for cut in cuts]

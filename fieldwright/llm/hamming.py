@@ -81,7 +81,8 @@ def _split_buckets(members: DataFrame, parts: int) -> DataFrame:
     """Deal the bits outside each mask into `parts`. Close members agree on one part entirely."""
     free = "filter(transform(sequence(0, 63), i -> shiftleft(1L, i)), bit -> mask & bit = 0)"
     dealt = f"filter({free}, (bit, i) -> i % {parts} = part)"
-    wider = f"transform(sequence(0, {parts - 1}), part -> aggregate({dealt}, mask, (m, b) -> m | b))"
+    widened = f"aggregate({dealt}, mask, (so_far, bit) -> so_far | bit)"
+    wider = f"transform(sequence(0, {parts - 1}), part -> {widened})"
     return members.selectExpr("bits", f"explode({wider}) AS wider").toDF("bits", "mask").distinct()
 
 
@@ -93,7 +94,7 @@ def _with_bucket_sizes(members: DataFrame) -> DataFrame:
 
 
 def _verify(max_distance: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Check the distances inside buckets, and link each member to the leader of those it reaches."""
+    """Check the distances inside buckets, and link each member to its group's leader."""
     for batch in batches:
         for start in range(0, len(batch), _BUCKETS_PER_STEP):
             buckets = batch.column(0)[start : start + _BUCKETS_PER_STEP]

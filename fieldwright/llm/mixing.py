@@ -59,7 +59,10 @@ def plan_mix(
     """
     length = F.greatest(as_column(size).cast("bigint"), F.lit(0))
     rows = docs.select(
-        _source_key(source), length.alias("size"), F.col(key).alias("key"), F.struct("*").alias("row")
+        _source_key(source),
+        length.alias("size"),
+        F.col(key).alias("key"),
+        F.struct("*").alias("row"),
     ).withColumn("draw", F.xxhash64(F.lit(seed), "key", "size"))
     units = materialize(rows.groupBy("source", "draw").agg(F.sum("size").alias("length")))
     histogram = materialize(units.groupBy("source", "length").count())

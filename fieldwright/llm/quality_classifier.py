@@ -56,7 +56,7 @@ class FourierMap:
 
 @dataclass(frozen=True)
 class QualityModel:
-    """Ridge `weights` on Fourier features, and the rising curve from ridge `levels` to `chances`."""
+    """Ridge `weights` on Fourier features, and the rising curve from `levels` to `chances`."""
 
     fourier: FourierMap
     weights: np.ndarray

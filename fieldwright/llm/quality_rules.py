@@ -14,13 +14,7 @@ from pyspark.sql import functions as F
 from fieldwright.functions.columns import ColumnOrName
 from fieldwright.llm.crf import UNLABELLED, ChainModel, fit_chain_model
 from fieldwright.llm.line_counts import count_lines, share
-from fieldwright.llm.texts import (
-    lists_of,
-    map_texts,
-    running_total,
-    struct_of,
-    sums_between,
-)
+from fieldwright.llm.texts import lists_of, map_texts, running_total, struct_of, sums_between
 from fieldwright.llm.training import bounded_sample
 
 # The features of a line, and how much each speaks for content before anything is learned.
@@ -103,8 +97,8 @@ def apply_quality_rules(
         for start, end in pairwise(np.searchsorted(filled, first_line)):
             content[filled[start:end]] = model.decode(features[filled[start:end]])
         totals = {name: sums_between(counts[of], first_line) for name, of in _COUNT_NAMES.items()}
-        too_repetitive = 100 * totals["n_repeat_words"] > limits.max_repeat_percent * totals["n_words"]
-        failed = (totals["n_words"] < limits.min_words) | too_repetitive
+        words, repeats = totals["n_words"], totals["n_repeat_words"]
+        failed = (words < limits.min_words) | (100 * repeats > limits.max_repeat_percent * words)
         content_chars = sums_between(counts["chars"] * content, first_line)
         content_share = share(content_chars, totals["word_chars"])
         return struct_of(
@@ -169,8 +163,9 @@ def fit_line_model(
     sample = bounded_sample(texts, max_documents)
     runs = sample.select(F.inline(map_texts(cut_runs, _RUNS, "text", F.col("marks"))))
     chosen = runs.orderBy(F.xxhash64("features", "labels")).limit(max_runs).collect()
+    features = np.array([value for run in chosen for value in run.features])
     return fit_chain_model(
-        np.array([value for run in chosen for value in run.features]).reshape(-1, len(_PRIOR_WEIGHTS)),
+        features.reshape(-1, len(_PRIOR_WEIGHTS)),
         np.array([label for run in chosen for label in run.labels]),
         [len(run.labels) for run in chosen],
         UNTRAINED_LINE_MODEL,

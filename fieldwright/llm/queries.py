@@ -81,7 +81,7 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How likely each document is of good quality, learned from the labels that are not held out."""
+    """How likely each document is good, learned from the labels that are not held out."""
     docs = read_table(spark, data_dir, "documents")
     measured = materialize(docs.select("doc_id", document_statistics("text").alias("statistics")))
     labels = _training_labels(spark, data_dir).select("doc_id", "quality")
@@ -90,7 +90,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's secrets as kind:start:end, with counts and a digest of the pattern matches."""
+    """Each document's secrets as kind:start:end, with counts and a digest of the base kinds."""
     docs = read_table(spark, data_dir, "documents")
     scanned = scan_secrets(docs, fit_randomness_model(samples_from_corpus(docs)))
     kinds = [rule.kind for rule in PATTERN_RULES]

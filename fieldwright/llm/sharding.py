@@ -24,7 +24,7 @@ MAX_SLOTS = 2_000_003
 def fill_lookup_table(
     shards: Iterable[int], slots: int = DEFAULT_SLOTS, seed: int = 0
 ) -> list[int]:
-    """The shard of each slot. Shards take turns, each claiming its favourite among the free ones."""
+    """The shard of each slot. Shards take turns, each claiming its favourite free one."""
     names = sorted(set(shards))
     if not 1 <= len(names) <= slots <= MAX_SLOTS:
         raise ValueError(f"need 1 <= shards <= slots <= {MAX_SLOTS}")

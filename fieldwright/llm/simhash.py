@@ -103,7 +103,7 @@ def _smallest_keys(prints: DataFrame, max_distance: int) -> DataFrame:
 def _majority_bits(hashes: np.ndarray, text_of: np.ndarray, texts: int) -> np.ndarray:
     """Counts how often each text has each value in each byte, and derives the bits from that."""
     by_byte = hashes.view(np.uint8).reshape(-1, 8).T
-    tallies = [np.bincount(text_of * 256 + byte, minlength=texts * 256) for byte in by_byte]
+    tallies = (np.bincount(text_of * 256 + byte, minlength=texts * 256) for byte in by_byte)
     ones = np.hstack([tally.reshape(texts, 256) @ _BITS_OF_BYTE for tally in tallies])
     majority = 2 * ones > np.bincount(text_of, minlength=texts)[:, None]
     return np.packbits(majority, axis=1, bitorder="little").view("<i8").ravel()

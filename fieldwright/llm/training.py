@@ -13,7 +13,7 @@ from fieldwright.scratch import materialize
 
 
 def is_held_out(key: ColumnOrName, folds: int = 5) -> Column:
-    """Whether a row is in the one fold of `folds` that is kept for evaluation; null keys are not."""
+    """Whether a row is in the one of `folds` that is kept for evaluation; null keys are not."""
     return F.coalesce(F.crc32(as_column(key).cast("string")) % folds == 0, F.lit(False))
 
 

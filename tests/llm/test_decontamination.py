@@ -33,7 +33,8 @@ def overlap_by_hand(text, items, size):
 
 
 def assert_overlaps(spark, texts, items, size, **options):
-    found = find_benchmark_overlap(documents(spark, texts), benchmark_of(spark, items), size, **options)
+    docs, benchmark = documents(spark, texts), benchmark_of(spark, items)
+    found = find_benchmark_overlap(docs, benchmark, size, **options)
     for text, overlap in zip(texts, in_order(found, "overlap"), strict=True):
         hit = [word for s in overlap["spans"] for word in range(s["first_word"], s["end_word"])]
         assert (overlap["n_words"], hit, overlap["item_ids"]) == overlap_by_hand(text, items, size)

@@ -61,7 +61,8 @@ def test_labels_and_restrictions(spark):
 def test_matches_equal_a_word_by_word_search(spark):
     random = Random(1)
     parts = [*NOTICES, "cc by", "the", "é", "Under THE mit-License", "2.0"]
-    texts = [random.choice(" ,\n_é").join(random.choices(parts, k=9)) for _ in range(60)] + ODD_TEXTS
+    texts = [random.choice(" ,\n_é").join(random.choices(parts, k=9)) for _ in range(60)]
+    texts += ODD_TEXTS
     for text, found in zip(texts, in_order(scan_licenses(documents(spark, texts)), "licenses")):
         words = alphanumeric_words(text)
         expected = [

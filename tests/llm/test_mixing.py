@@ -31,7 +31,7 @@ def test_small_budgets_are_met_as_well_as_by_any_choice():
         taken = fit_budget(lengths, counts, budget)
         totals = (sumprod(lengths, choice) for choice in product(*(range(n + 1) for n in counts)))
         assert all(0 <= took <= count for took, count in zip(taken, counts))
-        assert sumprod(lengths, taken) == min(totals, key=lambda total: (abs(total - budget), total))
+        assert sumprod(lengths, taken) == min(totals, key=lambda n: (abs(n - budget), n))
 
 
 def test_a_huge_budget_is_met_exactly_and_favours_no_length():

@@ -57,12 +57,13 @@ def test_counts_equal_counting_by_hand(spark):
     random = Random(6)
     parts = ["a", "b", "A", "é#", "<|>", " ", " ", " ", "\n", "\r\n"]
     texts = ["".join(random.choices(parts, k=random.randrange(400))) for _ in range(80)] + ODD_TEXTS
-    for text, found in zip(texts, in_order(apply_quality_rules(documents(spark, texts)), "quality")):
+    judged = apply_quality_rules(documents(spark, texts))
+    for text, found in zip(texts, in_order(judged, "quality")):
         words, lines = whitespace_words(text), (text or "").split("\n")
         filled = [line for line in lines if whitespace_words(line)]
         triples = list(zip(words, words[1:], words[2:]))
         seen = Counter(triples)
-        repeated = {at + n for at, triple in enumerate(triples) if seen[triple] > 1 for n in range(3)}
+        repeated = {at + n for at, run in enumerate(triples) if seen[run] > 1 for n in range(3)}
         expected = {
             "n_words": len(words),
             "word_chars": len("".join(words)),

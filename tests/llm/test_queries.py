@@ -1,5 +1,6 @@
 """The queries and the pipeline, on the sample tables and on odd input."""
 
+from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from hashlib import sha256
 from random import Random
@@ -12,7 +13,7 @@ import corpus_pipeline
 from fieldwright.duckdb_sql import sql_for
 from fieldwright.llm import queries
 from fieldwright.scratch import materialize
-from tests.llm.corpus import DOCUMENT_SCHEMA, ODD_TEXTS, prose, save_corpus
+from tests.llm.corpus import DOCUMENT_SCHEMA, ODD_TEXTS, documents, prose, save_corpus
 from tests.support.compare import assert_same_rows, records, values
 
 QUERIES = [
@@ -28,8 +29,9 @@ QUERIES = [
     queries.source_mix,
 ]
 # Names that the operators use for their outputs or on the way.
-CLASHING = """bits copies count draw fingerprint key labels length licenses marks mix overlap quality
-    rank row score secrets shard size statistics target tokens toxic toxicity weight words""".split()
+CLASHING = """bits copies count draw fingerprint key labels length licenses marks mix overlap
+    quality rank row score secrets shard size statistics target tokens toxic toxicity weight
+    words""".split()
 
 
 def run_all(spark, folder, functions):
@@ -39,7 +41,10 @@ def run_all(spark, folder, functions):
 
 @pytest.mark.parametrize(
     "query, sql",
-    [(queries.benchmark_overlap, "benchmark_overlap"), (queries.license_report, "base_notice_places")],
+    [
+        (queries.benchmark_overlap, "benchmark_overlap"),
+        (queries.license_report, "base_notice_places"),
+    ],
 )
 def test_query_equals_its_sql(spark, tables_at, query, sql):
     folder = tables_at("sf0.01")
@@ -68,7 +73,8 @@ def test_held_out_labels_change_no_score(spark, tables_at, tmp_path, query):
     docs, labels = (records(queries.read_table(spark, folder, t)) for t in ("documents", "labels"))
     scores = records(query(spark, folder))
     held_out = {row["doc_id"] for row in scores if row["held_out"]}
-    flipped = [row | {"quality": 0, "toxic": 1} if row["doc_id"] in held_out else row for row in labels]
+    wrong = {"quality": 0, "toxic": 1}
+    flipped = [row | wrong if row["doc_id"] in held_out else row for row in labels]
     assert_same_rows(query(spark, save_corpus(tmp_path, docs, flipped)), scores)
 
 
@@ -100,7 +106,7 @@ def test_nulls_repeats_and_clashing_columns_give_a_row_per_document(spark, tmp_p
 
     nullable = {"doc_id", "first_word", "last_word", "component_id"}
     for rows in run_all(spark, f"{folder}/wide", QUERIES):
-        assert sorted(str(row["doc_id"]) for row in rows) == sorted(str(d.get("doc_id")) for d in docs)
+        assert Counter(row["doc_id"] for row in rows) == Counter(doc.get("doc_id") for doc in docs)
         assert all(row[c] not in (None, "extra") for row in rows for c in row.keys() - nullable)
 
 
@@ -134,3 +140,13 @@ def test_every_stage_takes_effect_and_carries_other_columns_through(spark, tmp_p
         assert row.pop("shard") in queries.SHARDS
         assert {row[name] for name in row.keys() & CLASHING} == {"extra"}
     assert values(corpus_pipeline.run(spark, folder), "doc_id") == kept[4]
+
+
+def test_the_command_resumes_after_the_finished_stages(spark, tmp_path):
+    *finished, _ = corpus_pipeline.STAGES
+    for name, _ in finished:
+        documents(spark, ["mixed"] * 5).write.parquet(f"{tmp_path}/work/{name}")
+    folders = f"--input {save_corpus(tmp_path)} --work {tmp_path}/work --output {tmp_path}/shards"
+    corpus_pipeline.main(folders.split())
+    shards = spark.read.parquet(f"{tmp_path}/shards")
+    assert shards.columns == ["doc_id", "text", "shard"] and values(shards, "doc_id") == [*range(5)]

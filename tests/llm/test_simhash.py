@@ -43,7 +43,9 @@ def test_fingerprints(spark, size):
     assert in_order(prints, "bits") == [fingerprint_by_hand(text, size) for text in texts]
 
 
-@pytest.mark.parametrize("distance, bucket_size", [(0, 1024), (1, 1024), (3, 1024), (3, 16), (4, 32)])
+@pytest.mark.parametrize(
+    "distance, bucket_size", [(0, 1024), (1, 1024), (3, 1024), (3, 16), (4, 32)]
+)
 def test_links_connect_exactly_the_close_fingerprints(spark, distance, bucket_size):
     random = Random(distance)
     prints = {0, -1, 1 << 62, -(1 << 63)}
@@ -83,5 +85,6 @@ def test_exactly_one_row_of_each_group_stays(spark):
         (2, None, None),
         (3, " ", "blank"),
     ]
-    kept = drop_near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string, key string"))
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, key string")
+    kept = drop_near_duplicates(docs)
     assert values(kept, "doc_id", "text", "key") == [rows[4], rows[6], rows[0], rows[5]]

@@ -72,7 +72,8 @@ def test_insults_of_an_unknown_language_are_learned(spark):
         return " ".join(words)
 
     training = documents(spark, [document(n % 5 == 0, "abcdefgh") for n in range(200)] + [None])
-    labels = spark.range(205).selectExpr("id AS doc_id", "if(id = 1, NULL, int(id % 5 = 0)) AS toxic")
+    label = "if(id = 1, NULL, int(id % 5 = 0)) AS toxic"
+    labels = spark.range(205).selectExpr("id AS doc_id", label)
     model = fit_toxicity_model(training, labels)
     assert {"xork ", "wumpf ", "grakh"} <= set(model.insults)
 
