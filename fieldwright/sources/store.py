@@ -109,6 +109,10 @@ class Store:
         """Like `read`, for the jobs that land a supplied table and may find none yet."""
         return self.read(table) if self.holds(table) else table.empty(self.spark)
 
+    def read_where(self, table: Table, column: str, wanted: Column) -> DataFrame:
+        """The current rows that meet a condition on one column, which reaches all scans it can."""
+        return self._current(table, column, wanted).where(wanted)
+
     def read_matching(
         self, table: Table, column: str, keys: KeyFilter, all_versions: bool = False
     ) -> DataFrame:

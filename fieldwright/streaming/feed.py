@@ -97,6 +97,9 @@ def start_window_counts(
     """
 
     def count_batch(batch: DataFrame, target: Store) -> list[Change]:
+        earliest = batch.agg(F.min("created_on")).first()[0]
+        if earliest is None:
+            return []
         window = F.window("created_on", duration_text(lookback), duration_text(period))
         counts = (
             batch.select(window.alias("poll"), "visible_at")
@@ -107,7 +110,9 @@ def start_window_counts(
                 F.count_if(F.col("visible_at") <= F.col("window_end")).alias("visible"),
             )
         )
-        totals = add_to_totals(counts, target.read(WINDOW_COUNTS), WINDOW_COUNTS.key)
+        in_reach = F.col("window_end") > wall_clock(earliest)
+        stored = target.read_where(WINDOW_COUNTS, "window_end", in_reach)
+        totals = add_to_totals(counts, stored, WINDOW_COUNTS.key)
         return [upsert_rows(WINDOW_COUNTS, totals)]
 
     return job.start(new_activities(feed, "created_on", "visible_at"), count_batch)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from fieldwright.functions.times import wall_clock
 from fieldwright.operators.feed import explode_entries, listed_guids, parse_lists
 from fieldwright.operators.forms import attach_details, first_payloads
 from fieldwright.operators.keyed import add_to_totals, having_key_in, lookup, without_key_in
@@ -77,12 +78,17 @@ def start_window_coverage(responses: DataFrame, job: StreamJob) -> StreamingQuer
     window = WINDOW_COVERAGE.key
 
     def count_batch(facts: DataFrame, target: Store) -> list[Change]:
+        earliest = facts.agg(F.min("window_from")).first()[0]
+        if earliest is None:
+            return []
         counts = facts.groupBy(*window).agg(
             F.count("response_id").alias("responses"),
             F.count_if("failed").alias("failed"),
             F.count("guid").alias("activities"),
         )
-        totals = add_to_totals(counts, target.read(WINDOW_COVERAGE), window)
+        in_reach = F.col("window_from") >= wall_clock(earliest)
+        stored = target.read_where(WINDOW_COVERAGE, "window_from", in_reach)
+        totals = add_to_totals(counts, stored, window)
         flagged = totals.withColumn("needs_repoll", F.col("failed") == F.col("responses"))
         return [upsert_rows(WINDOW_COVERAGE, flagged)]
 
