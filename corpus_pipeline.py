@@ -2,6 +2,9 @@
 
 Every stage takes (spark, docs, data_dir) and works on all that the stage before it kept. Its result
 is written to a shared folder as Parquet and read back, so no lost executor can undo a stage.
+
+All stages read texts of any length whole, keep extra columns of any name, and leave an empty table
+empty.
 """
 
 from __future__ import annotations
@@ -31,27 +34,39 @@ from fieldwright.session import build_session
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that are too short, too repetitive or mostly boilerplate."""
+    """Drop documents that are too short, too repetitive or mostly boilerplate.
+
+    Null and empty texts are too short. Repeated rows stay or go together.
+    """
     return drop_low_quality(docs, fit_line_model(docs))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one row of each group of near duplicates: the one with the smallest id."""
+    """Keep one row of each group of near duplicates: the one with the smallest id.
+
+    Null ids come last. Null and empty texts form one group, and of repeated rows one stays.
+    """
     return drop_near_duplicates(docs, SHINGLE_WORDS, MAX_BIT_DISTANCE)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that share a window of words with the folder's benchmark."""
+    """Drop documents that share a window of words with the folder's benchmark.
+
+    Null and empty texts stay. Repeated rows stay or go together.
+    """
     return drop_contaminated(docs, read_table(spark, data_dir, "benchmark"), WINDOW_WORDS)
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Leave out or repeat documents, up to three times, until the sources have their weights."""
+    """Leave out or repeat documents, up to three times, until the sources have their weights.
+
+    Null is a source of its own. Null and empty texts go, and repeated rows are taken equally often.
+    """
     return mix_sources(docs, cycle_weights(docs, SOURCE_WEIGHTS), word_count("text"))
 
 
 def shard(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Add the column `shard`, replacing one of that name. Copies of a document stay together."""
+    """Add the column `shard`, replacing one of that name. Equal or null ids stay together."""
     return assign_shards(docs, SHARDS)
 
 

@@ -56,7 +56,9 @@ def find_benchmark_overlap(
     same result.
 
     Null and empty texts, of documents or items, have no words. An item without an id counts in the
-    spans only. Texts of any length are read whole, and repeated rows get equal results.
+    spans only. Texts of any length are read whole, and repeated rows get equal results. A window
+    that several items share counts for each, and a repeated item once. An empty table stays empty,
+    and an empty benchmark hits nothing. Other columns are kept; one named `output` is replaced.
     """
     *earlier_parts, last_part = _split_benchmark(benchmark, max_broadcast_bytes)
     if not earlier_parts:

@@ -92,7 +92,9 @@ def scan_licenses(
     restriction: from 0 to 1; all tags and notices apply together, except notices joined by "or"
 
     A null or empty text, like any text without a match, has no labels and restriction 0. Texts of
-    any length are read whole, and repeated rows get equal findings.
+    any length are read whole, and repeated rows get equal findings. Of matches that start together
+    the longer comes first. An empty table stays empty. Other columns are kept; one named `output`
+    is replaced.
     """
     automaton = _build_automaton({**notices, IDENTIFIER_TAG: None})
 

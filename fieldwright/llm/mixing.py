@@ -55,7 +55,9 @@ def plan_mix(
     Null is a source like any other, and one without a positive weight gets nothing. A null or
     negative size counts as 0, and such a document is not taken. Rows that are equal in source, key
     and size, null keys included, are taken or left together. The result depends on `seed` but not
-    on the order or partitioning of the rows.
+    on the order or partitioning of the rows. A document is never cut, so a very long one can make
+    its source miss the target by half its size. An empty table stays empty. Other columns are kept;
+    one named `output` is replaced.
     """
     length = F.greatest(as_column(size).cast("bigint"), F.lit(0))
     rows = docs.select(

@@ -65,9 +65,10 @@ class QualityModel:
 
 
 def document_statistics(text: ColumnOrName) -> Column:
-    """What the classifier sees of a whole text: the logarithms of sizes and the roots of shares.
+    """What the classifier sees of a text: the logarithms of sizes and the roots of shares.
 
-    They describe its lengths, kinds of characters and repetition, and are all 0 without words.
+    They describe the lengths, kinds of characters and repetition of the whole text, however long,
+    and are all 0 for a null or empty one.
     """
 
     def compute(texts: pa.Array) -> pa.Array:
@@ -120,7 +121,8 @@ def score_quality(
     """Add the chance, from 0 to 1, that a document with these `document_statistics` is good.
 
     Nothing is shuffled. A null or empty text scores like any other without words, equal statistics
-    get equal scores, and null statistics count as all 0.
+    and so repeated rows get equal scores, and null statistics count as all 0. An empty table stays
+    empty. Other columns are kept; one named `output` is replaced.
     """
     ship_code_with_tasks()
 

@@ -86,7 +86,8 @@ def apply_quality_rules(
     kept:                whether the document is within all `limits`; one exactly at a limit is
 
     A null or empty text is one blank line, with all counts and its share at 0. Texts of any length
-    are read whole, and repeated rows get equal verdicts.
+    are read whole, and repeated rows get equal verdicts. A tie between labels goes to content. An
+    empty table stays empty. Other columns are kept; one named `output` is replaced.
     """
 
     def judge(texts: pa.Array) -> pa.Array:

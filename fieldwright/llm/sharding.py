@@ -48,7 +48,9 @@ def assign_shards(
     """Add the shard of each row: a hash of its `keys` picks a slot of the broadcast table.
 
     Nothing is shuffled and only the keys are read, so texts and their lengths play no role. Rows
-    with equal keys, repeated rows among them, share a shard, and a null is a key like any other.
+    with equal keys, repeated rows among them, share a shard, and a null is a key like any other. An
+    empty table stays empty. Other columns are kept; one named `output` is replaced.
+
     Keep `slots` at 100 times the number of shards or more, and unchanged between runs.
     """
     slot, owner = (f"{name}_{uuid4().hex}" for name in ("slot", "owner"))

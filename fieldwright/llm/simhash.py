@@ -54,7 +54,8 @@ def group_near_duplicates(
     Fingerprints that differ in at most `max_distance` bits are linked, and a group is whatever
     links connect. It is named after its smallest key, or null if all its keys are. Null, empty and
     blank texts have fingerprint 0 and so form one group. Texts of any length are read whole,
-    repeated rows are repeated in the result, and other columns are not read.
+    repeated rows are repeated in the result, and an empty table gives no rows. Other columns are
+    not read, whatever they are called.
     """
     prints = docs.select(F.col(key).alias("key"), fingerprint(text, shingle_words).alias("bits"))
     prints = materialize(prints)
@@ -72,7 +73,7 @@ def drop_near_duplicates(
     """Keep exactly one row of each group of `group_near_duplicates`, with all its columns.
 
     It is the row with the smallest key. Null keys come last, ties go by a hash of the text, and of
-    rows that repeat both key and text one stays.
+    rows that repeat both key and text one stays. An empty table stays empty.
     """
     identity = F.struct(F.isnull(key), F.col(key), F.xxhash64(text)).alias("key")
     prints = materialize(docs.select(identity, fingerprint(text, shingle_words).alias("bits")))

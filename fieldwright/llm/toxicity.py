@@ -42,12 +42,14 @@ _VERDICT = pa.struct(
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Further insults, and the logistic curve from evidence to score. The defaults need no labels.
+    """Changes to the lexicon, and the curve from evidence to score. The defaults need no labels.
 
-    An insult is a whole word if it ends in a space, and otherwise the stem of longer words.
+    A further insult is a whole word if it ends in a space, and otherwise the stem of longer words.
+    `harmless` are the grammar's own insults that mean something else in this corpus.
     """
 
     insults: tuple[str, ...] = ()
+    harmless: frozenset[str] = frozenset()
     intercept: float = -4.0
     slope: float = 3.5
 
@@ -70,13 +72,14 @@ def score_toxicity(
     score:            from 0 to 1, rising with the evidence
 
     Null and empty texts have no evidence and the lowest score. Texts of any length are read whole,
-    and repeated rows get equal scores.
+    and repeated rows get equal scores. An empty table stays empty. Other columns are kept; one
+    named `output` is replaced.
     """
     grammar = clause_grammar()
 
     def score(texts: pa.Array) -> pa.Array:
         words = _plain_words(texts)
-        classes = _word_classes(words, model.insults)
+        classes = _word_classes(words, model)
         ends = np.flatnonzero(np.frombuffer(words.raw.translate(_CLAUSE_ENDS), bool))
         bounds = np.append(0, np.searchsorted(words.starts, ends))
         triggers = np.flatnonzero((classes == INSULT) | (classes == VIOLENCE))
@@ -117,7 +120,13 @@ def fit_toxicity_model(
     chosen = bounded_sample(known.dropna(), max_labels)
     texts = docs.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text"))
     examples = materialize(texts.join(F.broadcast(chosen), "key").drop("key").distinct())
-    return _calibrate(ToxicityModel(_learn_insults(examples, max_insults)), examples)
+    words = F.explode(map_texts(_distinct_words, pa.list_(pa.string()), "text")).alias("word")
+    uses = examples.select("toxic", "text", F.xxhash64("text").alias("document"))
+    uses = uses.select("toxic", "document", words)
+    counts = uses.groupBy("word").agg(F.count_if("toxic"), F.count("*"))
+    counts = materialize(counts.toDF("word", "toxic_uses", "uses"))
+    insults = _learn_insults(uses.where("toxic"), counts, max_insults)
+    return _calibrate(ToxicityModel(insults, _find_harmless(counts)), examples)
 
 
 def _plain_words(texts: pa.Array) -> Words:
@@ -126,20 +135,21 @@ def _plain_words(texts: pa.Array) -> Words:
     return Words(pc.utf8_lower(parted), FOLDED_ALPHANUMERIC)
 
 
-def _word_classes(words: Words, insults: Collection[str]) -> np.ndarray:
+def _word_classes(words: Words, model: ToxicityModel) -> np.ndarray:
     vocabulary, ids = words.vocabulary()
     classes = np.full(len(vocabulary), OTHER)
 
     def among(candidates: pa.Array, terms: Collection[str]) -> np.ndarray:
         return np.asarray(pc.is_in(candidates, pa.array(terms, vocabulary.type)))
 
-    stems = [term for term in insults if not term.endswith(" ")]
+    stems = [term for term in model.insults if not term.endswith(" ")]
     without_ending = pc.utf8_slice_codeunits(vocabulary, 0, -2)
     for length in set(map(len, stems)):
         classes[among(pc.utf8_slice_codeunits(without_ending, 0, length), stems)] = INSULT
-    classes[among(vocabulary, insults)] = INSULT
+    classes[among(vocabulary, model.insults)] = INSULT
     for word_class, members in CLASS_WORDS.items():
-        classes[among(vocabulary, [f"{word} " for word in members])] = word_class
+        listed = [f"{word} " for word in members if word not in model.harmless]
+        classes[among(vocabulary, listed)] = word_class
     return classes[ids]
 
 
@@ -151,13 +161,8 @@ def _distinct_words(texts: pa.Array) -> pa.Array:
     return lists_of(vocabulary.take(distinct), np.searchsorted(text_of, np.arange(len(texts) + 1)))
 
 
-def _learn_insults(examples: DataFrame, limit: int) -> tuple[str, ...]:
-    words = F.explode(map_texts(_distinct_words, pa.list_(pa.string()), "text")).alias("word")
-    counts = materialize(
-        examples.select("toxic", words)
-        .groupBy("word")
-        .agg(F.count_if("toxic").alias("toxic_uses"), F.count("*").alias("uses"))
-    )
+def _learn_insults(toxic_words: DataFrame, counts: DataFrame, limit: int) -> tuple[str, ...]:
+    """The terms that toxic documents nominate, given each word's uses in those and in all."""
     letters = F.length("word") - 1
     stems = (F.when(letters > length, F.left("word", F.lit(length))) for length in _STEM_LENGTHS)
     terms = counts.withColumn("term", F.explode(F.array_compact(F.array("word", *stems))))
@@ -173,7 +178,6 @@ def _learn_insults(examples: DataFrame, limit: int) -> tuple[str, ...]:
         .groupBy("word")
         .agg(F.max(F.struct("strength", "term")).alias("best"))
     )
-    toxic_words = examples.where("toxic").select(F.xxhash64("text").alias("document"), words)
     by_strength = Window.partitionBy("document").orderBy(F.desc("best"))
     nominated = (
         lookup(toxic_words, best_terms, ["word"], "inner")
@@ -187,6 +191,12 @@ def _learn_insults(examples: DataFrame, limit: int) -> tuple[str, ...]:
     return tuple(row.term for row in best.collect())
 
 
+def _find_harmless(counts: DataFrame) -> frozenset[str]:
+    own_insults = counts.where(F.rtrim("word").isin(CLASS_WORDS[INSULT]))
+    mostly_clean = own_insults.where(f"uses >= {_MIN_USES} AND 2 * toxic_uses < uses")
+    return frozenset(row.word.strip() for row in mostly_clean.collect())
+
+
 def _calibrate(model: ToxicityModel, examples: DataFrame) -> ToxicityModel:
     """Logistic regression on a histogram of the evidence, drawn towards the model's own curve."""
     level = F.round(F.least("toxicity.evidence", F.lit(_CERTAIN_EVIDENCE)), 2)

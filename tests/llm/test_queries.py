@@ -142,6 +142,19 @@ def test_every_stage_takes_effect_and_carries_other_columns_through(spark, tmp_p
     assert values(corpus_pipeline.run(spark, folder), "doc_id") == kept[4]
 
 
+def test_each_stage_on_its_own_copes_with_odd_rows(spark, tmp_path):
+    clean, long = prose(Random(17), 60), ODD_TEXTS[-1]
+    docs = [{"doc_id": n, "text": text} for n, text in enumerate([None, "", clean, long])]
+    folder = save_corpus(tmp_path, [*docs, docs[2], {}], benchmark=[{"text": long[-200:]}])
+    extras = {"a.b c": F.create_map(F.lit(1), F.lit(2)), "KEY": F.lit(1), "row": F.lit(None)}
+    frame = queries.read_table(spark, folder, "documents").withColumns(extras)
+    with ThreadPoolExecutor(max_workers=5) as pool:
+        results = pool.map(lambda stage: stage[1](spark, frame, folder), corpus_pipeline.STAGES)
+        kept = [values(result, "doc_id") for result in results]
+    all_ids = [None, 0, 1, 2, 2, 3]
+    assert kept == [[2, 2, 3], [0, 2, 3], all_ids[:-1], [2, 2, 3], all_ids]
+
+
 def test_the_command_resumes_after_the_finished_stages(spark, tmp_path):
     *finished, _ = corpus_pipeline.STAGES
     for name, _ in finished:

@@ -65,7 +65,7 @@ def test_insults_of_an_unknown_language_are_learned(spark):
     random = Random(3)
 
     def document(toxic, endings):
-        words = prose(random, 100).split(" ")
+        words = f"{prose(random, 100)} Ein loser Knopf.".split(" ")
         for _ in range(3 * toxic):
             insult = random.choice(["xork", "wumpf", f"grakh{random.choice(endings)}"])
             words.insert(random.randrange(len(words)), insult)
@@ -75,7 +75,7 @@ def test_insults_of_an_unknown_language_are_learned(spark):
     label = "if(id = 1, NULL, int(id % 5 = 0)) AS toxic"
     labels = spark.range(205).selectExpr("id AS doc_id", label)
     model = fit_toxicity_model(training, labels)
-    assert {"xork ", "wumpf ", "grakh"} <= set(model.insults)
+    assert {"xork ", "wumpf ", "grakh"} <= set(model.insults) and model.harmless == {"loser"}
 
     unseen = documents(spark, [document(n % 2, "xyz") for n in range(100)])
     scores = in_order(score_toxicity(unseen, model), "toxicity.score")
