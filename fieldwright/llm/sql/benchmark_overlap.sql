@@ -6,7 +6,7 @@ WITH item_words AS (
     FROM benchmark
 ), item_windows AS (
     SELECT item_id, size, unnest(list_transform(
-        range(len(words) - size + 1), i -> array_to_string(words[i + 1:i + size], ' ')
+        range(len(words) - size + 1), lambda i: array_to_string(words[i + 1:i + size], ' ')
     )) AS phrase
     FROM item_words
     WHERE len(words) > 0
