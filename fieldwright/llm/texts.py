@@ -16,8 +16,6 @@ from pyspark.sql.pandas.types import from_arrow_type
 from fieldwright.functions.columns import ColumnOrName, as_column
 from fieldwright.session import ship_code_with_tasks
 
-# A task works on about this much text at a time, or on one longer text, which bounds its memory.
-_SLICE_BYTES = 1 << 20
 _SPACE = ord(" ")
 
 
@@ -35,17 +33,22 @@ FOLDED_ALPHANUMERIC = _word_rule(
 
 
 def map_texts(
-    compute: Callable[..., pa.Array], returns: pa.DataType, text: ColumnOrName, *more: Column
+    compute: Callable[..., pa.Array],
+    returns: pa.DataType,
+    text: ColumnOrName,
+    *more: Column,
+    slice_bytes: int = 1 << 20,
 ) -> Column:
     """The column that `compute` makes from slices of whole texts and of any further columns.
 
-    It never sees a null text or invalid UTF-8: those arrive empty and with replacement characters.
+    A slice holds about `slice_bytes`, or one longer text, which bounds a task's memory. Null texts
+    arrive empty, and invalid UTF-8 with replacement characters.
     """
     ship_code_with_tasks()
 
     def by_slice(*columns: pa.Array) -> pa.Array:
         texts = columns[0].cast(pa.string()).fill_null("")
-        slice_of = np.cumsum(pc.binary_length(texts).to_numpy()) // _SLICE_BYTES
+        slice_of = np.cumsum(pc.binary_length(texts).to_numpy()) // slice_bytes
         cuts = [0, *(np.flatnonzero(np.diff(slice_of)) + 1), len(texts)]
         inputs = (texts, *columns[1:])
         results = [compute(*(column[a:b] for column in inputs)) for a, b in pairwise(cuts)]
@@ -66,9 +69,7 @@ class Words:
     """
 
     def __init__(self, texts: pa.Array, rule: bytes) -> None:
-        closed = pc.binary_join_element_wise(texts, "", "\n")
-        self.offsets = running_total(pc.binary_length(closed).to_numpy())
-        self.raw = closed.buffers()[2][: self.offsets[-1]].to_pybytes()
+        self.raw, self.offsets = flat_bytes(texts, closed_by="\n")
         translated = np.frombuffer(self.raw.translate(rule), np.uint8)
         kept = translated != _SPACE
         edges = np.flatnonzero(np.diff(kept, prepend=False))
@@ -92,6 +93,13 @@ class Words:
         return position[opens], np.minimum(position + length, text_end)[opens]
 
 
+def flat_bytes(texts: pa.Array, closed_by: str = "") -> tuple[bytes, np.ndarray]:
+    """All texts in a row as UTF-8, and the offsets at which they start and the last one ends."""
+    closed = pc.binary_join_element_wise(texts, "", closed_by)
+    offsets = running_total(pc.binary_length(closed).to_numpy())
+    return closed.buffers()[2][: offsets[-1]].to_pybytes(), offsets
+
+
 def distinct_pieces(data: bytes, bounds: np.ndarray) -> tuple[pa.Array, np.ndarray]:
     """Cut UTF-8 at `bounds`: the distinct pieces, and every piece's index among them."""
     pieces = pa.LargeStringArray.from_buffers(

@@ -8,12 +8,15 @@ from dataclasses import dataclass
 from math import log
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
-from fieldwright.llm.texts import map_texts
+from fieldwright.llm.texts import distinct_pieces, flat_bytes, map_texts, struct_of, sums_between
+from fieldwright.llm.unigram_trie import COST_UNIT, PretokenTrie, piece_table
 
 # The pre-tokens of byte-level rank files, and those of SentencePiece models.
 BYTE_LEVEL_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -21,20 +24,15 @@ SPACE_SPLIT = r" *[^ ]+| +"
 # The vocabulary is broadcast, so its size is limited. It does not depend on the data.
 MAX_PIECES = 2_000_000
 
-# A tally is one integer: a cost in millionths of a nat above, a number of tokens in the low bits.
-# Tallies add up exactly, and the smaller one is the likelier cut or, in a tie, the shorter one.
-_COST_UNIT = 1e-6
-_COUNT_BITS = 32
-_NOT_A_PIECE = 0
-# How much less likely than the rarest piece a byte is that the vocabulary lacks, in nats.
-_FALLBACK_PENALTY = 10.0
-
 _COUNTS = pa.struct({"n_pretokens": pa.int64(), "n_tokens": pa.int64(), "log_prob": pa.float64()})
 
 
 @dataclass(frozen=True)
 class UnigramVocabulary:
-    """Pieces with their log probabilities, the pattern of pre-tokens, and a prefix for each text."""
+    """Pieces with their log probabilities, the pattern of pre-tokens, and a prefix for each text.
+
+    As in both patterns above, a single space next to a word must end the pre-token before it.
+    """
 
     log_probs: Mapping[bytes, float]
     split: str = BYTE_LEVEL_SPLIT
@@ -65,7 +63,7 @@ def load_vocabulary(path: str) -> UnigramVocabulary:
 def count_tokens(
     docs: DataFrame,
     vocabulary: UnigramVocabulary,
-    max_trie_nodes: int = 500_000,
+    bytes_per_trie: int = 4 << 20,
     text: str = "text",
     output: str = "tokens",
 ) -> DataFrame:
@@ -73,83 +71,50 @@ def count_tokens(
 
     Every pre-token is cut into its likeliest pieces, and into the fewest of equally likely ones. A
     byte that the vocabulary lacks is a token of its own. The new struct holds `n_pretokens`,
-    `n_tokens` and the `log_prob` of those tokens. A task starts a fresh trie once it has more than
-    `max_trie_nodes` nodes, which bounds its memory and changes no count.
+    `n_tokens` and the `log_prob` of those tokens. The distinct pre-tokens of about `bytes_per_trie`
+    of text share one trie, which bounds a task's memory and changes no count.
 
-    Null and empty texts have no tokens. Texts and pre-tokens of any length are read whole, in time
-    that is linear in their length, and repeated rows get equal counts.
+    Null and empty texts have no tokens. Texts and pre-tokens of any length are read whole, and
+    repeated rows get equal counts.
     """
     if len(vocabulary.log_probs) > MAX_PIECES:
         raise ValueError(f"a vocabulary may have {MAX_PIECES} pieces at most")
-    endings = docs.sparkSession.sparkContext.broadcast(piece_endings(vocabulary.log_probs))
-    split, prefix, trie = regex.compile(vocabulary.split), vocabulary.prefix, None
+    pieces = docs.sparkSession.sparkContext.broadcast(piece_table(vocabulary.log_probs))
+    split, prefix = regex.compile(vocabulary.split), vocabulary.prefix
 
-    def count(whole: str) -> tuple[int, int, float]:
-        nonlocal trie
-        if trie is None or trie.nodes > max_trie_nodes:
-            trie = PretokenTrie(endings.value)
-        pretokens = split.findall(prefix + whole) if whole else []
-        cost, tokens = divmod(sum(map(trie.__getitem__, pretokens)), 1 << _COUNT_BITS)
-        return len(pretokens), tokens, -cost * _COST_UNIT
+    def count(texts: pa.Array) -> pa.Array:
+        opened = pc.if_else(pc.equal(texts, ""), "", pc.binary_join_element_wise(prefix, texts, ""))
+        words, word_ids, first_word = _distinct_words(opened)
+        parts = pa.array(map(split.findall, words.to_numpy(False)), pa.list_(pa.string()))
+        pretokens = parts.flatten().dictionary_encode()
+        tallies = PretokenTrie(pretokens.dictionary).best_tallies(pieces.value)
 
-    def count_all(texts: pa.Array) -> pa.Array:
-        return pa.array(map(count, texts.to_pylist()), _COUNTS)
+        def per_text(values: np.ndarray) -> np.ndarray:
+            per_word = sums_between(values.astype(np.int64)[pretokens.indices], parts.offsets)
+            return sums_between(per_word[word_ids], first_word)
 
-    return docs.withColumn(output, map_texts(count_all, _COUNTS, text))
+        return struct_of(
+            n_pretokens=per_text(np.ones(len(tallies))),
+            n_tokens=per_text(tallies.imag),
+            log_prob=-per_text(tallies.real) * COST_UNIT,
+        )
 
+    return docs.withColumn(output, map_texts(count, _COUNTS, text, slice_bytes=bytes_per_trie))
 
-def piece_endings(log_probs: Mapping[bytes, float]) -> dict[bytes, int]:
-    """The tally of every piece, and a mark for every other ending of a piece.
 
-    A search backwards from some place can stop at the first string that is not here.
-    """
-    fallback = min(log_probs.values(), default=0.0) - _FALLBACK_PENALTY
-    pieces = {bytes([byte]): fallback for byte in range(256)} | dict(log_probs)
-    endings = {piece[at:]: _NOT_A_PIECE for piece in pieces for at in range(1, len(piece))}
-    for piece, log_prob in pieces.items():
-        endings[piece] = (round(-log_prob / _COST_UNIT) << _COUNT_BITS) + 1
-    return endings
+def _distinct_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """Cut texts before spaces that surely start a pre-token, so that each word is split only once.
 
-
-class PretokenTrie(dict):
-    """Maps pre-tokens to their tallies, inserting each one into a byte trie when first asked.
-
-    A node holds the forward score of its prefix: the tally of its best cut. That is computed once,
-    from the scores of its ancestors, however many pre-tokens start with the prefix.
+    Returns the distinct words, every word's index among them, and each text's first word.
     """
-
-    def __init__(self, endings: Mapping[bytes, int]) -> None:
-        super().__init__()
-        self._endings = endings
-        self._children: dict[int, int] = {}
-        self._forward = [0]
-
-    @property
-    def nodes(self) -> int:
-        return len(self._forward)
-
-    def __missing__(self, pretoken: str) -> int:
-        spelled, node, path = pretoken.encode(), 0, [0]
-        for byte in spelled:
-            edge = node << 8 | byte
-            if (node := self._children.get(edge)) is None:
-                node = self._children[edge] = len(self._forward)
-                self._forward.append(self._best_cut(spelled, path))
-            path.append(self._forward[node])
-        self[pretoken] = path[-1]
-        return path[-1]
-
-    def _best_cut(self, spelled: bytes, path: list[int]) -> int:
-        """The forward score of the prefix that is one byte longer than those scored in `path`."""
-        end = len(path)
-        best = path[-1] + self._endings[spelled[end - 1 : end]]
-        for start in range(end - 2, -1, -1):
-            tally = self._endings.get(spelled[start:end])
-            if tally is None:
-                break
-            if tally != _NOT_A_PIECE and path[start] + tally < best:
-                best = path[start] + tally
-        return best
+    spelled, offsets = flat_bytes(texts)
+    data = np.frombuffer(spelled, np.uint8)
+    visible = (data > ord(" ")) & (data < 0x7F)
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[1:-2] = (data[1:-1] == ord(" ")) & (data[:-2] != ord(" ")) & (visible[:-2] | visible[2:])
+    is_cut[offsets] = True
+    bounds = np.flatnonzero(is_cut)
+    return *distinct_pieces(spelled, bounds), np.searchsorted(bounds, offsets)
 
 
 def _zipf(pieces: list[bytes]) -> dict[bytes, float]:

@@ -3,18 +3,14 @@
 import os
 from random import Random
 
+import pyarrow as pa
 import pytest
 import regex
 from sentencepiece import SentencePieceProcessor
 from tokenizers.models import Unigram
 
-from fieldwright.llm.token_counts import (
-    PretokenTrie,
-    UnigramVocabulary,
-    count_tokens,
-    load_vocabulary,
-    piece_endings,
-)
+from fieldwright.llm.token_counts import UnigramVocabulary, count_tokens, load_vocabulary
+from fieldwright.llm.unigram_trie import PretokenTrie, piece_table
 from tests.llm.corpus import ODD_TEXTS, documents, in_order, prose
 
 PIECES = {b"a": -2.0, b"b": -3.0, b"ab": -5.0, b"ba": -4.0, b"aab": -6.0, b"abba": -3.0}
@@ -37,11 +33,12 @@ def all_cuts(word):
     ]
 
 
-@pytest.mark.parametrize("max_nodes", [5, 100_000])
-def test_counts_are_those_of_the_best_cut(spark, max_nodes):
+@pytest.mark.parametrize("bytes_per_trie", [5, 100_000])
+def test_counts_are_those_of_the_best_cut(spark, bytes_per_trie):
     random = Random(14)
     texts = ["".join(random.choices("aaabbé ", k=random.randrange(18))) for _ in range(200)]
-    counted = count_tokens(documents(spark, texts), UnigramVocabulary(PIECES, r"\S+"), max_nodes)
+    vocabulary = UnigramVocabulary(PIECES, r"\S+")
+    counted = count_tokens(documents(spark, texts), vocabulary, bytes_per_trie)
     for text, found in zip(texts, in_order(counted, "tokens")):
         best = [min(all_cuts(word.encode())) for word in text.split()]
         assert (found["n_pretokens"], found["n_tokens"]) == (len(best), sum(n for _, n in best))
@@ -49,18 +46,20 @@ def test_counts_are_those_of_the_best_cut(spark, max_nodes):
 
 
 def test_a_shared_prefix_is_scored_once():
-    trie = PretokenTrie(piece_endings(PIECES))
-    tallies = [trie[word] for word in ["abba", "abb", "abbab", "abba"]]
-    assert trie.nodes == 1 + len("abbab") and tallies[0] == tallies[3]
+    trie = PretokenTrie(pa.array(["abba", "b", "abb", "abbab"]))
+    assert trie.depth.tolist() == [0, 1, 1, 2, 3, 4, 5]
+    assert trie.best_tallies(piece_table(PIECES)).imag.tolist() == [1, 1, 2, 2]
 
 
 def test_a_public_vocabulary_counts_as_the_tokenizers_library_does(spark):
     vocabulary = load_vocabulary(tokenizer_file("byte_bpe_50k.tiktoken"))
     other = Unigram([(p.decode("latin-1"), score) for p, score in vocabulary.log_probs.items()])
     texts = [ENGLISH, *(prose(Random(seed), 200) for seed in range(20)), *ODD_TEXTS]
+    texts += ["".join(Random(seed).choices("  \n\t\xa0\u2003aé's1.", k=300)) for seed in range(50)]
     pretokens = [regex.findall(vocabulary.split, text or "") for text in texts]
-    expected = [sum(len(other.tokenize(p.encode().decode("latin-1"))) for p in t) for t in pretokens]
-    assert in_order(count_tokens(documents(spark, texts), vocabulary), "tokens.n_tokens") == expected
+    assert in_order(count_tokens(documents(spark, texts), vocabulary), "tokens.n_tokens") == [
+        sum(len(other.tokenize(p.encode().decode("latin-1"))) for p in each) for each in pretokens
+    ]
 
 
 def test_a_sentencepiece_vocabulary_comes_near_its_own_tokenizer(spark):
