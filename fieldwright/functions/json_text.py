@@ -27,19 +27,44 @@ _NEXT_TO_MARK = rf'\G({_UNAMBIGUOUS})(?:({_NUMBER})(?=\s*+[,\]}}])|"({_STRING_BO
 _MARKED = r'(?<=[\[{,:])(?:"\\u0000([0-9-][^"]*)"|(")\\u0000)'
 
 
-def parse_object(text: ColumnOrName, fields: Sequence[str]) -> Column:
-    """The raw values of some fields, or null unless the text is one complete JSON object."""
-    schema = f"ARRAY<{_struct_of([*fields, '_seal'])}>"
-    sealed = F.concat(F.lit("["), _marked(text), F.lit(',{"_seal":"'), F.md5(text), F.lit('"}]'))
+def parse_object(text: ColumnOrName, fields: Sequence[str], entry: Sequence[str]) -> Column:
+    """The raw values of some fields, or null unless the text is one complete JSON object.
+
+    The last field should be a list. It is read as `list_objects` with the fields of an `entry`, and
+    `has_list_field` tells whether it has any value.
+    """
+    *plain, listed = fields
+
+    def parse(marked: Column, list_type: str) -> Column:
+        seal = F.concat(F.lit(',{"_seal":"'), _digest(text), F.lit('"}]'))
+        schema = f"ARRAY<STRUCT<{_as_text([*plain, '_seal'])}, `{listed}`: {list_type}>>"
+        pair = F.from_json(F.concat(F.lit("["), marked, seal), schema, _STRICT)
+        return bind(pair, lambda parsed: F.when(_is_sealed(parsed["_seal"], text), parsed[0]))
+
+    def result(body: Column, entries: Column) -> Column:
+        values = (body[field].alias(field) for field in plain)
+        has_value = body[listed].isNotNull().alias("has_list_field")
+        return F.struct(*values, entries.alias(listed), has_value)
+
+    def regular(body: Column) -> Column:
+        return F.when(body[listed].isNotNull(), result(body, body[listed]))
+
+    def irregular(body: Column) -> Column:
+        return F.when(body.isNotNull(), result(body, _one_by_one(body[listed], entry)))
+
+    # One pass reads a list of nothing but objects. Any other text is parsed a second time.
     return bind(
-        F.from_json(sealed, schema, _STRICT),
-        lambda pair: F.when(_is_sealed(pair["_seal"], text), pair[0]),
+        _marked(text),
+        lambda marked: F.coalesce(
+            bind(parse(marked, f"ARRAY<STRUCT<{_as_text(entry)}>>"), regular),
+            bind(parse(marked, "STRING"), irregular),
+        ),
     )
 
 
 def parse_value(text: ColumnOrName) -> Column:
     """The raw value of a text that is one complete JSON value, and otherwise null."""
-    sealed = F.concat(F.lit("["), _marked(text), F.lit(',"'), F.md5(text), F.lit('"]'))
+    sealed = F.concat(F.lit("["), _marked(text), F.lit(',"'), _digest(text), F.lit('"]'))
     return bind(
         F.from_json(sealed, "ARRAY<STRING>", _STRICT),
         lambda pair: F.when(_is_sealed(pair, text), pair[0]),
@@ -51,12 +76,8 @@ def list_objects(value: ColumnOrName, fields: Sequence[str]) -> Column:
 
     An entry that is no object is null.
     """
-    entry = _struct_of(fields)
-    one_by_one = F.transform(
-        F.from_json(value, "ARRAY<STRING>"),
-        lambda raw: F.when(raw.startswith("{"), F.from_json(raw, entry)),
-    )
-    return F.when(is_list(value), F.coalesce(F.from_json(value, f"ARRAY<{entry}>"), one_by_one))
+    at_once = F.from_json(value, f"ARRAY<STRUCT<{_as_text(fields)}>>")
+    return F.coalesce(F.when(is_list(value), at_once), _one_by_one(value, fields))
 
 
 def is_list(value: ColumnOrName) -> Column:
@@ -88,8 +109,18 @@ def _restored(json: Column) -> Column:
 def _is_sealed(seals: Column, text: ColumnOrName) -> Column:
     """`from_json` keeps the start of a cut-off text and ignores what trails a complete one. But the
     text's digest is the second and last entry only if the text is exactly one well-formed value."""
-    return (F.size(seals) == 2) & (F.get(seals, 1) == F.md5(text))
+    return (F.size(seals) == 2) & (F.get(seals, 1) == _digest(text))
+
+
+def _digest(text: ColumnOrName) -> Column:
+    return F.xxhash64(text, text).cast("string")
+
+
+def _one_by_one(value: ColumnOrName, fields: Sequence[str]) -> Column:
+    entries = F.when(is_list(value), F.from_json(value, "ARRAY<STRING>"))
+    schema = f"STRUCT<{_as_text(fields)}>"
+    return F.transform(entries, lambda raw: F.when(raw.startswith("{"), F.from_json(raw, schema)))
 
 
-def _struct_of(fields: Sequence[str]) -> str:
-    return f"STRUCT<{', '.join(f'`{field}`: STRING' for field in fields)}>"
+def _as_text(fields: Sequence[str]) -> str:
+    return ", ".join(f"`{field}`: STRING" for field in fields)

@@ -47,12 +47,12 @@ def parse_payload(text: ColumnOrName) -> Column:
             [body[field] for field in _ACTIVITY_FIELDS.values()],
             lambda texts: F.struct(
                 *(texts[index].alias(name) for index, name in enumerate(_ACTIVITY_FIELDS)),
-                body["Values"].isNotNull().alias("has_answers"),
-                list_objects(body["Values"], ["apiId", "Value"]).alias("answers"),
+                body["has_list_field"].alias("has_answers"),
+                body["Values"].alias("answers"),
             ),
         )
 
-    body = parse_object(text, [*_ACTIVITY_FIELDS.values(), "Values"])
+    body = parse_object(text, [*_ACTIVITY_FIELDS.values(), "Values"], ["apiId", "Value"])
     return bind(body, lambda parsed: F.when(parsed.isNotNull(), name_fields(parsed)))
 
 
@@ -70,8 +70,7 @@ def list_entries(body: ColumnOrName) -> Column:
 @built_once
 def location_cost_center(payload: ColumnOrName) -> Column:
     """The cost centre in a location response, which is its first answer."""
-    answers = bind(parse_object(payload, ["Values"])["Values"], _inner_values)
-    return bind(F.get(answers, 0), value_text)
+    return bind(slot_value(parse_object(payload, ["Values"], ["Value"])["Values"], 0), value_text)
 
 
 def slot_value(answers: ColumnOrName, slot: ColumnOrName | int) -> Column:

@@ -2,15 +2,23 @@
 
 from __future__ import annotations
 
+from itertools import accumulate
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fieldwright import files
 from fieldwright.operators.keyed import having_key_in
 from fieldwright.session import shared_property
 
-# Session setting: how many keys may be listed in a scan's filter. It changes plans, never results.
+# Session settings that change plans, never results: how many keys a scan's filter may list, and
+# from what size on a table is worth a semi-join with more keys than that.
 MAX_LISTED_SETTING = "spark.fieldwright.maxListedKeys"
-MAX_LISTED_KEYS = 1000
+NARROW_FROM_SETTING = "spark.fieldwright.narrowFromBytes"
+_DEFAULTS = {MAX_LISTED_SETTING: 1000, NARROW_FROM_SETTING: 32 * 1024**2}
+# Opening a file costs about as much as reading this many bytes.
+_FILE_COST = 128 * 1024
 
 
 class KeyFilter:
@@ -36,18 +44,28 @@ class KeyFilter:
             return F.expr(f"`{column}` IN ({', '.join(self._listed)})" if self._listed else "false")
         return F.lit(True) if self._type == "string" else F.col(column).between(*self._range)
 
+    def pays_off_on(self, table: DataFrame) -> bool:
+        return self._listed is not None or _is_large(table)
+
+    def narrow(self, table: DataFrame, column: str | None = None) -> DataFrame:
+        """At least the rows that have one of the keys in `column`, by default the keys' own."""
+        if not self.pays_off_on(table):
+            return table
+        return self.select(table.where(self.condition(column or self.column)), column)
+
     def select(self, table: DataFrame, column: str | None = None) -> DataFrame:
-        """Exactly the rows that have one of the keys in `column`, by default the keys' own."""
+        """Exactly the rows that have one of the keys."""
         column = column or self.column
-        scanned = table.where(self.condition(column))
-        return having_key_in(scanned, self.keys.toDF(column)) if self._listed is None else scanned
+        if self._listed is None:
+            return having_key_in(table, self.keys.toDF(column))
+        return table.where(self.condition(column))
 
     @shared_property
     def _listed(self) -> list[str] | None:
         """The keys as SQL literals, or None if they are too many."""
         if not self._maybe_few:
             return None
-        limit = int(self.keys.sparkSession.conf.get(MAX_LISTED_SETTING, str(MAX_LISTED_KEYS)))
+        limit = _setting(self.keys, MAX_LISTED_SETTING)
         keys = [key for (key,) in self.keys.take(limit + 1)]
         if len(keys) > limit:
             return None
@@ -61,5 +79,16 @@ class KeyFilter:
 
 
 def narrow_to(table: DataFrame, keys: DataFrame) -> DataFrame:
-    """`KeyFilter.select` for keys that only one table is narrowed to."""
-    return KeyFilter(keys).select(table)
+    """`KeyFilter.narrow` for a job that runs once: with a small table, the keys stay unread."""
+    return KeyFilter(keys).narrow(table) if _is_large(table) else table
+
+
+def _is_large(table: DataFrame) -> bool:
+    threshold = _setting(table, NARROW_FROM_SETTING)
+    paths = map(unquote, table.inputFiles())
+    costs = (files.size_of(table.sparkSession, path) + _FILE_COST for path in paths)
+    return any(cost > threshold for cost in accumulate(costs))
+
+
+def _setting(rows: DataFrame, name: str) -> int:
+    return int(rows.sparkSession.conf.get(name, str(_DEFAULTS[name])))

@@ -153,46 +153,58 @@ class SyncRun:
         return KeyFilter(self.feed.select("guid"))
 
     def stored(self, table: Table, keys: DataFrame) -> DataFrame:
-        """The rows of an ERP table that have one of this run's keys in the column of that name."""
+        """At least the rows of an ERP table with one of these keys in the column of that name."""
         return self.erp.read_matching(table, *keys.columns, self.listed.leading_to(keys))
 
     @shared_property
-    def listings(self) -> DataFrame:
-        """The first listings that are not settled yet, with any document `registered_as`."""
-        recorded = self.erp.read_matching(LEDGER, "guid", self.listed)
-        settled = recorded.where(~F.col("status").isin(*self.revisit))
-        # A stamp overwrites a delivery's guid, which must still count as registered afterwards.
+    def registered(self) -> DataFrame:
+        """Guids with the first document that they are, or before a stamp were, `registered_as`."""
         carriers = self.erp.read_matching(
             DOCUMENTS, "activity_guid", self.listed, all_versions=True
         )
-        registered = carriers.groupBy(F.col("activity_guid").alias("guid")).agg(
+        return carriers.groupBy(F.col("activity_guid").alias("guid")).agg(
             F.min("document_id").alias("registered_as")
         )
-        return materialize(
+
+    @shared_property
+    def listings(self) -> DataFrame:
+        """The first listings of the activities that the ledger has not settled."""
+        recorded = self.erp.read_matching(LEDGER, "guid", self.listed)
+        settled = recorded.where(~F.col("status").isin(*self.revisit))
+        return (
             first_listings(self.feed, "polled_at", "consecutive")
             .join(settled.select("guid"), "guid", "left_anti")
-            .join(registered, "guid", "left")
+            .join(self.registered, "guid", "left")
             .withColumnRenamed("polled_at", "arrived_at")
         )
 
     @shared_property
     def activities(self) -> DataFrame:
         """The activities this run handles, each parsed and judged once."""
-        unregistered = self.listings.where("registered_as IS NULL").select("guid")
-        payloads = first_payloads(self.listed.leading_to(unregistered).select(self.payloads))
-        checked = materialize(
-            check_payloads(attach_details(self.listings, payloads), self.forms)
+        checked = (
+            check_payloads(self._with_payloads(self.listings), self.forms)
             .where(F.col("kind").isNull() | F.col("kind").isin(*self.kinds))
             .select(*self.listings.columns, *_CONTENT_COLUMNS)
         )
-        sites = checked.where(F.col("kind") == REQUISITION).select("location_guid")
-        judged = check_locations(checked, self.listed.leading_to(sites).select(self.locations))
+        sites = self.locations if REQUISITION in self.kinds else LOCATIONS.empty(self.spark)
+        if self.listed.pays_off_on(sites):
+            checked = materialize(checked)
+            sites = self.listed.leading_to(checked.select("location_guid")).select(sites)
         outcome = {
             "status": F.expr("if(registered_as IS NULL, status, 'registered')"),
             "reason": F.expr("if(registered_as IS NULL, reason, NULL)"),
             "payload": F.expr("if(status = 'rejected', payload, NULL)"),
         }
-        return materialize(judged.withColumns(outcome))
+        return materialize(check_locations(checked, sites).withColumns(outcome))
+
+    def _with_payloads(self, listings: DataFrame) -> DataFrame:
+        """Add first payloads. Those of registered activities are dropped before the shuffle."""
+        if self.listed.pays_off_on(self.payloads):
+            listings = materialize(listings)
+            wanted = self.listed.leading_to(listings.where("registered_as IS NULL").select("guid"))
+            return attach_details(listings, first_payloads(wanted.select(self.payloads)))
+        unregistered = lookup(self.payloads, self.registered, ["guid"], "left_anti")
+        return attach_details(listings, first_payloads(unregistered))
 
     def valid(self, kind: str) -> DataFrame:
         return self.activities.where(f"status = 'valid' AND kind = '{kind}'")

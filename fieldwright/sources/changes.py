@@ -29,7 +29,7 @@ class Target(Protocol):
     def read_matching(
         self, table: Table, column: str, keys: KeyFilter, all_versions: bool = False
     ) -> DataFrame:
-        """The current rows with one of the keys in `column`, read without the others.
+        """At least the current rows with one of the keys in `column`, without reading many more.
 
         `all_versions` adds the replaced or deleted rows that the target still has.
         """

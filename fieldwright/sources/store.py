@@ -116,10 +116,15 @@ class Store:
     def read_matching(
         self, table: Table, column: str, keys: KeyFilter, all_versions: bool = False
     ) -> DataFrame:
-        """The current rows, or all versions, with one of the keys in `column`."""
+        """At least the current rows, or all versions, with one of the keys in `column`."""
+        versions = self.read_all_versions(table)
+        if not self.holds(table):
+            return versions
         if all_versions:
-            return keys.select(self.read_all_versions(table), column)
-        return keys.select(self._current(table, column, keys.condition(column)), column)
+            return keys.narrow(versions, column)
+        if not keys.pays_off_on(versions):
+            return self.read(table)
+        return keys.select(self.read_where(table, column, keys.condition(column)), column)
 
     def read_all_versions(self, table: Table) -> DataFrame:
         """The current rows and the older ones that they hide. This needs no join."""

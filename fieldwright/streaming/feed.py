@@ -145,8 +145,11 @@ def start_fetch_matching(
     def match_batch(batch: DataFrame, target: Store) -> list[Change]:
         touched = KeyFilter(batch.select("guid"))
         new_fetches = FETCH_TIMES.conform(batch.where("fetch_id IS NOT NULL"))
-        fetches = target.read_matching(FETCH_TIMES, "guid", touched).union(new_fetches)
-        listed_before = target.read_matching(FETCH_MATCHES, "guid", touched)
+        fetched_before, listed_before = (
+            touched.select(target.read_matching(table, "guid", touched))
+            for table in (FETCH_TIMES, FETCH_MATCHES)
+        )
+        fetches = fetched_before.union(new_fetches)
         listings = listed_before.select("guid", "listed_at").union(
             batch.where("seq IS NOT NULL").select("guid", "polled_at")
         )

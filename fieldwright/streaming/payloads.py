@@ -18,7 +18,7 @@ from fieldwright.operators.forms import (
     route_forms,
 )
 from fieldwright.operators.keyed import lookup
-from fieldwright.operators.narrowing import narrow_to
+from fieldwright.operators.narrowing import KeyFilter
 from fieldwright.operators.windows import count_trailing
 from fieldwright.scratch import materialize
 from fieldwright.settings import REQUISITION
@@ -70,7 +70,7 @@ def start_emergency_alerts(
     def alert_batch(urgent: DataFrame, target: Store) -> list[Change]:
         forms = target.read(FORMS).where(F.col("kind") == REQUISITION)
         requisitions = lookup(urgent, forms, ["form_guid"], "left_semi")
-        sites = narrow_to(target.read(LOCATIONS), urgent.select("location_guid"))
+        sites = KeyFilter(urgent.select("location_guid")).narrow(target.read(LOCATIONS))
         emergencies = materialize(lookup_cost_center(requisitions, sites))
         earliest = emergencies.agg(F.min("fetched_at")).first()[0]
         if earliest is None:

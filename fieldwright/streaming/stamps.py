@@ -85,10 +85,12 @@ def restamp(
     it acted, null if it has not.
     """
     touched = KeyFilter(new_reports.select(_PARENT).union(new_children.select(_PARENT)))
-    reports = target.read_matching(STAMPING_REPORTS, _PARENT, touched).union(new_reports)
-    known_children = target.read_matching(CHILD_STAMPS, _PARENT, touched).select(*_CHILD)
-    children = materialize(known_children.union(new_children).distinct())
-    acts = materialize(_moments_of_action(reports, children, lookback))
+    known_reports, known_children = (
+        touched.select(target.read_matching(table, _PARENT, touched))
+        for table in (STAMPING_REPORTS, CHILD_STAMPS)
+    )
+    children = materialize(known_children.select(*_CHILD).union(new_children).distinct())
+    acts = materialize(_moments_of_action(known_reports.union(new_reports), children, lookback))
     stamps = materialize(_last_stamps(children, acts.where("moment IS NOT NULL")))
 
     guids = stamps.selectExpr("document_id", "coalesce(report_guid, activity_guid) AS stamp")

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fieldwright.operators.forms import valid_reports
 from fieldwright.operators.keyed import last_per_key
-from fieldwright.operators.narrowing import narrow_to
+from fieldwright.operators.narrowing import KeyFilter
 from fieldwright.operators.usage import reported_quantities
 from fieldwright.scratch import materialize
 from fieldwright.sources.changes import Change, append_rows, delete_rows
@@ -36,7 +36,7 @@ def start_current_usage(feed: DataFrame, job: StreamJob) -> StreamingQuery:
 
 
 def _replace_folios(listings: DataFrame, target: Store) -> list[Change]:
-    payloads = narrow_to(target.read(PAYLOADS), listings.select("guid"))
+    payloads = target.read_matching(PAYLOADS, "guid", KeyFilter(listings.select("guid")))
     reports = valid_reports(listings, payloads, target.read(FORMS))
     latest = materialize(last_per_key(reports, ["parent_folio"], "seq"))
     quantities = reported_quantities(latest, "parent_folio", "guid", "seq")

@@ -6,7 +6,7 @@ from contextlib import contextmanager
 import pytest
 from pyspark.sql import SparkSession
 
-from fieldwright.operators.narrowing import MAX_LISTED_SETTING
+from fieldwright.operators.narrowing import MAX_LISTED_SETTING, NARROW_FROM_SETTING
 from fieldwright.session import SESSION_SETTINGS
 from tests.support.messy import messy_world
 
@@ -61,11 +61,12 @@ def configured(spark, settings):
             spark.conf.unset(name) if value is None else spark.conf.set(name, value)
 
 
-# Makes small inputs take the paths of large ones: many partitions and shuffled joins.
+# Makes small inputs take the paths of large ones: many partitions, shuffled joins, narrowed scans.
 AS_IF_LARGE = {
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     MAX_LISTED_SETTING: "0",
+    NARROW_FROM_SETTING: "0",
 }
 
 
