@@ -45,13 +45,14 @@ PATTERN_RULES = (
     SecretRule(
         "assign",
         value="[A-Za-z0-9+/_.=-]+",
-        lead=r"""(?i:password|passwd|secret|token|api_?key)["']? *[:=] *["']?""",
+        lead=r"""(?=[pPsStTaA])(?i:password|passwd|secret|token|api_?key)["']? *[:=] *["']?""",
         min_length=8,
     ),
     SecretRule("access", value="AKIA[A-Z0-9]{12,}"),
-    SecretRule("hex", value="[0-9a-f]{32,}"),
+    SecretRule("hex", value="[0123456789abcdef]{32,}"),
 )
-_CANDIDATES = SecretRule("random", value="[a-zA-Z0-9+/_-]{16,}")
+# Java tests a class of listed characters in one lookup, but a class of ranges range by range.
+_CANDIDATES = SecretRule("random", value=f"[{_ALPHABET}]{{16,}}")
 
 
 @dataclass(frozen=True)
