@@ -16,7 +16,7 @@ from math import log
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldwright.functions.columns import bind
+from fieldwright.functions.columns import bind, or_zero
 from fieldwright.llm.training import bounded_sample
 
 # The characters that the models tell apart, by class. State 0 is the start, and any other one.
@@ -26,6 +26,7 @@ _CLASS_OF_STATE = (0, *(number for number, members in enumerate(_CLASSES, 1) for
 _STATES = len(_CLASS_OF_STATE)
 # The least share of a transition's chance that comes from the classes of its two characters.
 _CLASS_SHARE = 0.25
+_SAMPLE_LENGTH = 24
 
 
 @dataclass(frozen=True)
@@ -65,7 +66,7 @@ class RandomnessModel:
         """The mean log-likelihood ratio of a string; above 0 it looks more random than ordinary."""
         ratios = ",".join(f"{ratio:.4f}" for ratio in self.log_ratios)
         table = F.split(F.lit(ratios), ",").cast("array<double>")
-        total = F.aggregate(_steps(value), F.lit(0.0), lambda sum, step: sum + F.get(table, step))
+        total = F.aggregate(_steps(value), F.lit(0.0), lambda acc, step: acc + F.get(table, step))
         return total / F.greatest(F.length(value), F.lit(1))
 
 
@@ -86,7 +87,7 @@ def scan_secrets(
     start, and ties as the rules are listed.
 
     Null and empty texts have no spans. Texts of any length are read whole, and repeated rows get
-    equal spans.
+    equal spans. An empty table stays empty. Other columns are kept; one named `output` is replaced.
     """
     whole = F.coalesce(F.col(text).cast("string"), F.lit(""))
     *matched, candidates = (
@@ -113,7 +114,7 @@ def fit_randomness_model(
     steps = known.select(F.col(label).cast("boolean"), F.explode(_steps(F.col(sample))))
     counts = steps.toDF("random", "step").groupBy("random", "step").count().collect()
     random, ordinary = (
-        _log_chances({divmod(step, _STATES): n for is_random, step, n in counts if is_random == side})
+        _log_chances({divmod(step, _STATES): n for chain, step, n in counts if chain == side})
         for side in (True, False)
     )
     return RandomnessModel(tuple(a - b for a, b in zip(random, ordinary)))
@@ -142,11 +143,13 @@ def samples_from_corpus(docs: DataFrame, max_documents: int = 300, text: str = "
         F.translate(F.upper("words"), " ", "_"),
         F.concat_ws("-", F.substring_index("words", " ", 1), number, F.reverse(number)),
     ]
-    random = [digest, base64, F.translate(base64, "+/", "-_"), F.upper(F.translate(base64, "+/", ""))]
+    url_safe, capitals = F.translate(base64, "+/", "-_"), F.upper(F.translate(base64, "+/", ""))
+    random = [digest, base64, url_safe, capitals]
 
     def one_of(styles: Sequence[Column], is_random: bool) -> Column:
         style = F.get(F.array(*styles), F.pmod(F.hash("words"), F.lit(len(styles))))
-        return F.struct(F.left(style, F.lit(24)).alias("sample"), F.lit(is_random).alias("is_random"))
+        sample = F.left(style, F.lit(_SAMPLE_LENGTH))
+        return F.struct(sample.alias("sample"), F.lit(is_random).alias("is_random"))
 
     return phrases.select(F.inline(F.array(one_of(ordinary, False), one_of(random, True))))
 
@@ -179,7 +182,7 @@ def _running_sums(numbers: Column) -> Column:
 
     def add_shifted(sums: Column, power: Column) -> Column:
         shift = F.pow(F.lit(2), power).cast("int")
-        return F.transform(sums, lambda own, at: own + F.coalesce(F.get(sums, at - shift), F.lit(0)))
+        return F.transform(sums, lambda own, at: own + or_zero(F.get(sums, at - shift)))
 
     powers = F.sequence(F.lit(0), F.log2(F.size(numbers) + 1).cast("int"))
     return F.aggregate(powers, numbers, add_shifted)
@@ -189,9 +192,7 @@ def _steps(value: Column) -> Column:
     """For each character, the number of the step from the state before it to its own."""
 
     def pair_up(states: Column) -> Column:
-        return F.transform(
-            states, lambda state, at: F.coalesce(F.get(states, at - 1), F.lit(0)) * _STATES + state
-        )
+        return F.transform(states, lambda own, at: or_zero(F.get(states, at - 1)) * _STATES + own)
 
     characters = F.split(value, "")
     return bind(F.transform(characters, lambda char: F.instr(F.lit(_ALPHABET), char)), pair_up)
@@ -208,8 +209,8 @@ def _log_chances(counts: Mapping[tuple[int, int], int]) -> list[float]:
 
     def chance(before: int, after: int) -> float:
         source, target = _CLASS_OF_STATE[before], _CLASS_OF_STATE[after]
-        to_class = (between_classes[source, target] + 1) / (leaving_class[source] + len(class_sizes))
-        by_class = to_class / class_sizes[target]
+        from_class = leaving_class[source] + len(class_sizes)
+        by_class = (between_classes[source, target] + 1) / from_class / class_sizes[target]
         seen = (counts.get((before, after), 0) + _STATES * by_class) / (leaving[before] + _STATES)
         return _CLASS_SHARE * by_class + (1 - _CLASS_SHARE) * seen
 

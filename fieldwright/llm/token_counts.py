@@ -75,7 +75,8 @@ def count_tokens(
     of text share one trie, which bounds a task's memory and changes no count.
 
     Null and empty texts have no tokens. Texts and pre-tokens of any length are read whole, and
-    repeated rows get equal counts.
+    repeated rows get equal counts. An empty table stays empty. Other columns are kept; one named
+    `output` is replaced.
     """
     if len(vocabulary.log_probs) > MAX_PIECES:
         raise ValueError(f"a vocabulary may have {MAX_PIECES} pieces at most")

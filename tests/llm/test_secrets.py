@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from fieldwright.llm.secrets import fit_randomness_model, samples_from_corpus, scan_secrets
 from tests.llm.corpus import LONG_TEXT, ODD_TEXTS, documents, in_order, plan_of, prose
 
-ASSIGNMENT = r"""(?ai)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Z0-9+/_.=-]+)"""
+NAMES = "(?:password|passwd|secret|token|api_?key)"
+ASSIGNMENT = rf"""(?ai){NAMES}["']? *[:=] *["']?([A-Z0-9+/_.=-]+)"""
 RULES = [("assign", ASSIGNMENT, 8), ("access", "(AKIA[A-Z0-9]+)", 16), ("hex", "([0-9a-f]+)", 32)]
 
 
@@ -33,14 +34,15 @@ def spans_by_hand(text):
 
 def test_pattern_spans_equal_those_of_python(spark, model):
     random = Random(11)
-    parts = ["token", "API_KEY", "ſecret", "toKen", "=", "=", ": ", '"', "AKIA", "EXAMPLE7", "😀", "\n"]
-    parts += ["0123456789abcdef", "ab12", " "]
+    parts = ["token", "API_KEY", "ſecret", "toKen", "=", "=", ": ", '"']
+    parts += ["AKIA", "EXAMPLE7", "😀", "\n", "0123456789abcdef", "ab12", " "]
     texts = ["".join(random.choices(parts, k=120)) for _ in range(150)] + ODD_TEXTS[:-1]
     texts += ["token=token: abcdefghij", f"{LONG_TEXT} passwd='12345678'", f"{'a' * 32} é" * 3000]
     found = in_order(scan_secrets(documents(spark, texts), model), "secrets")
-    matched = [[(s["kind"], s["start"], s["end"]) for s in f if s["kind"] != "random"] for f in found]
+    spans = [[(s["kind"], s["start"], s["end"]) for s in each] for each in found]
+    matched = [[span for span in each if span[0] != "random"] for each in spans]
     assert matched == [spans_by_hand(text) for text in texts]
-    assert {kind for spans in matched for kind, _, _ in spans} == {"assign", "access", "hex"}
+    assert {kind for each in matched for kind, _, _ in each} == {"assign", "access", "hex"}
 
 
 def test_random_strings_are_found_and_identifiers_are_not(spark, model):
@@ -58,7 +60,8 @@ def test_the_ratio_comes_from_the_labelled_samples(spark):
     rows = [("abab", True), ("aabb", False)] * 50 + [(None, True), ("", False), ("b", None)]
     samples = spark.createDataFrame(rows, "sample string, is_random boolean")
     model = fit_randomness_model(samples)
-    scored = documents(spark, ["abab", "aabb", "a"]).withColumn("r", model.per_character(F.col("text")))
+    docs = documents(spark, ["abab", "aabb", "a"])
+    scored = docs.withColumn("r", model.per_character(F.col("text")))
     alternating, doubled, start = in_order(scored, "r")
     assert alternating > 0 > doubled and start == pytest.approx(model.log_ratios[1], abs=1e-4)
     assert fsum(abs(exp(r) - 1) for r in fit_randomness_model(samples.limit(0)).log_ratios) == 0
