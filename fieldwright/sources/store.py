@@ -33,8 +33,10 @@ _PARQUET_LAYOUT = {
     "parquet.block.row.count.limit": 100_000,
     "parquet.page.row.count.limit": 1_000,
     "parquet.bloom.filter.adaptive.enabled": True,
+    "parquet.bloom.filter.max.bytes": 512 * 1024,
 }
-_BLOOM_FILTER_ERROR = 0.0001
+# For each lookup column: the writer picks the smallest of ten sizes that has this rate of errors.
+_BLOOM_FILTER = {"enabled": True, "fpp": 0.0001, "candidates.number": 10}
 
 
 class ConcurrentCommit(RuntimeError):
@@ -202,10 +204,11 @@ class Store:
     def write_part(self, change: Change, number: int) -> Part:
         """Write a change's rows, which stay invisible until a commit lists them."""
         path = f"{change.table.name}/part={number}/attempt={uuid4().hex[:12]}"
-        layout = dict(_PARQUET_LAYOUT)
-        for column in change.table.lookup_columns:
-            layout[f"parquet.bloom.filter.enabled#{column}"] = True
-            layout[f"parquet.bloom.filter.fpp#{column}"] = _BLOOM_FILTER_ERROR
+        layout = _PARQUET_LAYOUT | {
+            f"parquet.bloom.filter.{option}#{column}": value
+            for column in change.table.lookup_columns
+            for option, value in _BLOOM_FILTER.items()
+        }
         change.rows.write.options(**layout).parquet(f"{self.folder}/{path}")
         return Part(change.action, path, number, self.version + 1, change.updated_columns)
 
