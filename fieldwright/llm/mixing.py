@@ -16,8 +16,11 @@ from fieldwright.scratch import materialize
 from fieldwright.session import ship_code_with_tasks
 
 _QUOTAS = (
-    "source string, length bigint, source_size bigint, target double, epochs bigint, quota bigint"
+    "source string, size bigint, source_size bigint, target double, epochs bigint, quota bigint"
 )
+_LENGTH_CLASS = ["source", "size"]
+# What a rule takes in memory besides the name of its source.
+_RULE_BYTES = 100
 
 
 def word_count(text: ColumnOrName) -> Column:
@@ -40,6 +43,7 @@ def plan_mix(
     share: float = 1.0,
     max_epochs: int = 3,
     seed: int = 0,
+    max_broadcast_bytes: int = 64 << 20,
     key: str = "doc_id",
     source: str = "source",
     output: str = "mix",
@@ -52,33 +56,32 @@ def plan_mix(
     length, and a seeded hash picks that many documents of the length. The new struct holds the
     document's `size`, its `source_size`, the source's `target` and the document's `copies`.
 
+    The choice comes down to one rule per source and length. Up to `max_broadcast_bytes` of rules
+    are broadcast, so that no document is shuffled; more are joined, with the same result.
+
     Null is a source like any other, and one without a positive weight gets nothing. A null or
-    negative size counts as 0, and such a document is not taken. Rows that are equal in source, key
-    and size, null keys included, are taken or left together. The result depends on `seed` but not
-    on the order or partitioning of the rows. A document is never cut, so a very long one can make
-    its source miss the target by half its size. An empty table stays empty. Other columns are kept;
-    one named `output` is replaced.
+    negative size counts as 0, and such a document is not taken. Rows that tie in source, size and
+    key, null keys included, are taken or left together, whichever comes nearer to the quota. A
+    document is never cut, so a very long one can make its source miss the target by half its size.
+    The result depends on `seed` but not on the order or partitioning of the rows. An empty table
+    stays empty. Other columns are kept; one named `output` is replaced.
     """
-    length = F.greatest(as_column(size).cast("bigint"), F.lit(0))
-    rows = docs.select(
-        _source_key(source),
-        length.alias("size"),
-        F.col(key).alias("key"),
-        F.struct("*").alias("row"),
-    ).withColumn("draw", F.xxhash64(F.lit(seed), "key", "size"))
-    units = materialize(rows.groupBy("source", "draw").agg(F.sum("size").alias("length")))
-    histogram = materialize(units.groupBy("source", "length").count())
+    size = F.greatest(as_column(size).cast("bigint"), F.lit(0)).alias("size")
+    draw = F.xxhash64(F.lit(seed), key).alias("draw")
+    rows = docs.select(_source_key(source), size, draw, F.struct("*").alias("row"))
+    draws = materialize(rows.groupBy(*_LENGTH_CLASS, "draw").count())
+    histogram = materialize(draws.groupBy(*_LENGTH_CLASS).agg(F.sum("count").alias("count")))
     targets = _source_targets(histogram, weights, share, max_epochs)
-    quotas = _length_quotas(lookup(histogram, targets, ["source"]), seed)
+    rules = _selection_rules(draws, _length_quotas(lookup(histogram, targets, ["source"]), seed))
 
-    ranked = with_preceding(units, ["source", "length"], ["draw"], sums={"rank": F.lit(1)})
-    plan = lookup(ranked, quotas, ["source", "length"]).selectExpr(
-        "source", "draw", "source_size", "target", "epochs + CAST(rank < quota AS INT) AS copies"
-    )
-    planned = lookup(rows, materialize(plan), ["source", "draw"])
+    (rule_bytes,) = rules.agg(F.sum(F.octet_length("source") + _RULE_BYTES)).first()
+    strategy = "broadcast" if (rule_bytes or 0) <= max_broadcast_bytes else "shuffle_hash"
+    copies = F.expr("epochs + if(draw <= last_draw, 1, 0) AS copies")
     fields = f"mix_{uuid4().hex}"
-    mix = F.struct("size", "source_size", "target", "copies").alias(fields)
-    return planned.select("row.*", mix).withColumn(output, F.col(fields)).drop(fields)
+    planned = lookup(rows, rules.hint(strategy), _LENGTH_CLASS).select(
+        "row.*", F.struct("size", "source_size", "target", copies).alias(fields)
+    )
+    return planned.withColumn(output, F.col(fields)).drop(fields)
 
 
 def mix_sources(docs: DataFrame, weights: DataFrame, size: ColumnOrName, **options) -> DataFrame:
@@ -99,7 +102,7 @@ def _source_targets(
     histogram: DataFrame, weights: DataFrame, share: float, max_epochs: int
 ) -> DataFrame:
     """Raises the size per unit of weight until no further source reaches its cap."""
-    sizes = histogram.groupBy("source").agg(F.expr("sum(length * count) AS source_size"))
+    sizes = histogram.groupBy("source").agg(F.expr("sum(size * count) AS source_size"))
     given = weights.groupBy(_source_key("source")).agg(F.sum("weight").alias("weight"))
     sources = materialize(
         sizes.join(given, "source", "left").withColumn("weight", F.greatest("weight", F.lit(0.0)))
@@ -124,14 +127,22 @@ def _length_quotas(histogram: DataFrame, seed: int) -> DataFrame:
 
     def fit(table: pa.Table) -> pa.Table:
         rows = table.to_pylist()
-        filled, first = [row for row in rows if row["length"]], rows[0]
+        filled, first = [row for row in rows if row["size"]], rows[0]
         epochs, budget = divmod(round(first["target"]), max(first["source_size"], 1))
-        lengths, counts = ([row[name] for row in filled] for name in ("length", "count"))
+        lengths, counts = ([row[name] for row in filled] for name in ("size", "count"))
         quotas = dict(zip(lengths, fit_budget(lengths, counts, budget, f"{seed}{first['source']}")))
         return (
-            table.select(["source", "length", "source_size", "target"])
-            .append_column("epochs", [[epochs if row["length"] else 0 for row in rows]])
-            .append_column("quota", [[quotas.get(row["length"], 0) for row in rows]])
+            table.select([*_LENGTH_CLASS, "source_size", "target"])
+            .append_column("epochs", [[epochs if row["size"] else 0 for row in rows]])
+            .append_column("quota", [[quotas.get(row["size"], 0) for row in rows]])
         )
 
     return histogram.groupBy("source").applyInArrow(fit, _QUOTAS)
+
+
+def _selection_rules(draws: DataFrame, quotas: DataFrame) -> DataFrame:
+    """Turn each quota into the `last_draw` that it reaches. A large class is ranked in ranges."""
+    ranked = with_preceding(draws, _LENGTH_CLASS, ["draw"], sums={"before": "count"})
+    last_draw = F.expr("max(if(2 * before + count <= 2 * quota, draw, NULL)) AS last_draw")
+    rule = [column for column in quotas.columns if column != "quota"]
+    return materialize(lookup(ranked, quotas, _LENGTH_CLASS).groupBy(*rule).agg(last_draw))

@@ -79,7 +79,9 @@ def drop_near_duplicates(
     prints = materialize(docs.select(identity, fingerprint(text, shingle_words).alias("bits")))
     winners = _smallest_keys(prints, max_distance).selectExpr("smallest AS key").distinct()
     counted = materialize(prints.groupBy("key").count().join(winners, "key"))
-    kept = lookup(docs.select(identity, F.struct("*").alias("row")), counted, ["key"], "inner")
+    # The winners grow with the corpus, so they are not broadcast; hashing spares sorting the texts.
+    rows = docs.select(identity, F.struct("*").alias("row"))
+    kept = lookup(rows, counted.hint("shuffle_hash"), ["key"], "inner")
     # Only repeated winners need a second shuffle of their texts.
     if not counted.where("count > 1").isEmpty():
         kept = kept.where("count = 1").union(kept.where("count > 1").dropDuplicates(["key"]))

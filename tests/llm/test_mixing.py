@@ -10,7 +10,7 @@ import pytest
 
 from fieldwright.llm.knapsack import fit_budget
 from fieldwright.llm.mixing import cycle_weights, mix_sources, plan_mix, word_count
-from tests.llm.corpus import ODD_TEXTS, documents, in_order, whitespace_words
+from tests.llm.corpus import ODD_TEXTS, documents, in_order, plan_of, whitespace_words
 from tests.support.compare import records, values
 
 
@@ -78,12 +78,19 @@ def test_capped_sources_pass_their_excess_on(spark, as_if_large):
     assert +taken == {source: round(target) for source, target in targets.items()}
 
     copies = sorted((row["doc_id"], row["copies"]) for row in rows)
-    assert values(plan_mix(docs.repartition(5), weights, "words"), "doc_id", "mix.copies") == copies
+    joined = plan_mix(docs.repartition(5), weights, "words", max_broadcast_bytes=0)
+    assert values(joined, "doc_id", "mix.copies") == copies
     assert values(plan_mix(docs, weights, "words", seed=1), "doc_id", "mix.copies") != copies
 
 
-def test_rows_are_repeated_or_left_out_and_equal_rows_go_together(spark):
-    rows = [(1, "a", 4), (1, "a", 4), (2, "a", 3), (None, "a", 5), (None, "b", 2), (3, "b", 0)]
+def test_rows_are_repeated_or_left_out_without_a_shuffle(spark, capsys):
+    rows = [(1, "a", 5), (1, "a", 5), (None, "a", 4), (None, "b", 2), (3, "b", 0)]
     mixed = mix_sources(sized(spark, rows), weights_of(spark, {"a": 1, "b": 1}), "words")
-    expected = [(None, "b", 2)] * 3 + [(1, "a", 4)] * 2 + [(2, "a", 3)]
-    assert values(mixed, *mixed.columns) == expected
+    assert values(mixed, *mixed.columns) == [(None, "b", 2)] * 3 + [(1, "a", 5)] * 2
+    assert "hashpartitioning" not in plan_of(mixed, capsys)
+
+
+def test_equal_rows_go_together_whichever_way_is_nearer_to_their_quota(spark):
+    docs = sized(spark, [(1, "one of three", 1)] * 3 + [(None, "two of three", 1)] * 3)
+    weights = weights_of(spark, {"one of three": 1, "two of three": 2})
+    assert values(mix_sources(docs, weights, "words", share=0.5), "source") == ["two of three"] * 3
