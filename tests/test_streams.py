@@ -70,7 +70,7 @@ def test_reports_wait_in_the_ledger_across_restarts(feeder, early_reports):
 
 
 def test_the_sync_stamps_a_delivery_that_comes_within_the_lookback(spark, feeder, tmp_path):
-    world = World()
+    world = World().add_product("A")
     for parent, minute in [(1, 5), (2, 10), (3, 11)]:
         world.add_document(parent, str(parent), items=[("A", 9)])
         world.add_document(10 + parent, source_document_id=parent, created_on=at(minute))
