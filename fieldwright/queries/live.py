@@ -102,7 +102,7 @@ def _replay_polls(
         options = dict(zip(others, streams), clock=lambda: PROCESSING_TIME)
         return start(service.lists(pages), job, service, **options)
 
-    return replay(start_run, inputs.folder, _poll_history(recording), *others.values())
+    return replay(start_run, inputs.folder, _poll_history(recording), *others.values(), batches=2)
 
 
 def _poll_history(recording: Store) -> History:
