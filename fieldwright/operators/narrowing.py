@@ -34,18 +34,23 @@ class KeyFilter:
         self.keys = keys.dropna().distinct()
         self._maybe_few = maybe_few
 
+    @property
+    def is_short(self) -> bool:
+        """Whether the keys are few enough to be listed."""
+        return self._listed is not None
+
     def leading_to(self, keys: DataFrame) -> KeyFilter:
         """A filter on keys that follow from these. If these are many, those are not listed."""
-        return KeyFilter(keys, maybe_few=self._listed is not None)
+        return KeyFilter(keys, maybe_few=self.is_short)
 
     def condition(self, column: str) -> Column:
         """A condition for the scan, which at least the rows with one of the keys meet."""
-        if self._listed is not None:
+        if self.is_short:
             return F.expr(f"`{column}` IN ({', '.join(self._listed)})" if self._listed else "false")
         return F.lit(True) if self._type == "string" else F.col(column).between(*self._range)
 
     def pays_off_on(self, table: DataFrame) -> bool:
-        return self._listed is not None or _is_large(table)
+        return self.is_short or _is_large(table)
 
     def narrow(self, table: DataFrame, column: str | None = None) -> DataFrame:
         """At least the rows that have one of the keys in `column`, by default the keys' own."""
@@ -56,7 +61,7 @@ class KeyFilter:
     def select(self, table: DataFrame, column: str | None = None) -> DataFrame:
         """Exactly the rows that have one of the keys."""
         column = column or self.column
-        if self._listed is None:
+        if not self.is_short:
             return having_key_in(table, self.keys.toDF(column))
         return table.where(self.condition(column))
 

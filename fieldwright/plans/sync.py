@@ -221,7 +221,8 @@ class SyncRun:
     @shared_property
     def stored_products(self) -> DataFrame:
         """The stored catalog, as far as the forms of this run name it."""
-        return self.stored(PRODUCTS, self.product_names())
+        named = self.stored(PRODUCTS, self.product_names())
+        return materialize(named) if self.listed.is_short else named
 
     def product_names(self) -> DataFrame:
         return explode_lines(self.activities).select("product_name")
