@@ -18,14 +18,20 @@ def is_held_out(key: ColumnOrName, folds: int = 5) -> Column:
 
 
 def bounded_sample(rows: DataFrame, bound: int, seed: int = 0) -> DataFrame:
-    """At most `bound` distinct rows, chosen by a hash of their content and stored for reuse.
+    """The `bound` distinct rows whose content hashes lowest, or all if fewer, stored for reuse.
 
-    The choice does not depend on partitioning, and no task sees more than its share of the rows.
+    The choice depends neither on partitioning nor on how often a row repeats. One pass keeps about
+    twice as many rows as are wanted; only if most rows are copies does a wider pass follow.
     """
-    draw = F.xxhash64(F.lit(seed), F.struct(*rows.columns))
-    likely = materialize(rows.where(F.pmod(draw, F.lit(max(rows.count(), 1))) < bound).distinct())
-    lowest = likely.select(draw.alias("draw")).orderBy("draw").limit(bound)
-    return likely.where(draw <= F.lit(lowest.agg(F.max("draw")).first()[0]))
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.struct(*rows.columns)), 1)
+    share = 2 * bound / max(rows.count(), 1)
+    while True:
+        likely = materialize(rows.where(draw <= share * 2.0**63).distinct())
+        lowest = likely.select(draw.alias("draw")).orderBy("draw").limit(bound)
+        found, last_draw = lowest.agg(F.count("*"), F.max("draw")).first()
+        if found == bound or share >= 1:
+            return likely.where(draw <= F.lit(last_draw))
+        share *= 2 * bound / max(found, 1)
 
 
 def minimize(

@@ -47,10 +47,17 @@ def test_held_out_rows_follow_the_checksum_of_their_id(spark):
 def test_a_sample_is_bounded_and_independent_of_partitioning(spark):
     rows = spark.range(5000)
     first, second = (values(bounded_sample(rows.repartition(n), 100), "id") for n in (1, 7))
-    assert first == second and 70 <= len(first) <= 100
+    assert first == second and len(first) == 100
     assert values(bounded_sample(spark.range(3).union(spark.range(3)), 100), "id") == [0, 1, 2]
 
 
+def test_copies_neither_shrink_nor_change_a_sample(spark):
+    copied = spark.range(200_000).selectExpr("if(id % 3 = 0, 0, id % 400) AS id")
+    sample = values(bounded_sample(copied, 50), "id")
+    assert len(sample) == 50 and sample == values(bounded_sample(spark.range(400), 50), "id")
+    assert bounded_sample(copied, 0).isEmpty() and bounded_sample(copied.limit(0), 50).isEmpty()
+
+
 def test_minimize_finds_the_bottom_of_a_narrow_valley():
     scales, bottom = np.array([1.0, 500.0]), np.array([3.0, -2.0])
     found = minimize(lambda x: (scales @ (x - bottom) ** 2, 2 * scales * (x - bottom)), np.zeros(2))
