@@ -25,6 +25,9 @@ from fieldwright.scratch import materialize
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE_BASE = pow(_BASE, -1, 1 << 64)
 
+# Stands in for a removed passage. It counts as a word, so no window forms across the gap.
+ELLIPSIS = "[…]"
+
 _SPAN = pa.struct(dict.fromkeys(("first_word", "end_word", "start", "end"), pa.int64()))
 _OVERLAP = pa.struct(
     {"n_words": pa.int64(), "spans": pa.list_(_SPAN), "item_ids": pa.list_(pa.string())}
@@ -90,10 +93,13 @@ def drop_contaminated(
 def cut_contaminated(
     docs: DataFrame, benchmark: DataFrame, window_words: int = 10, text: str = "text"
 ) -> DataFrame:
-    """All rows, with a line break in place of each span that `find_benchmark_overlap` finds."""
+    """All rows, with `ELLIPSIS` in place of each span that `find_benchmark_overlap` finds.
+
+    Texts without a span, null and empty ones among them, stay as they are.
+    """
     overlap = f"overlap_{uuid4().hex}"
     found = find_benchmark_overlap(docs, benchmark, window_words, text=text, output=overlap)
-    return found.withColumn(text, replace_spans(text, f"{overlap}.spans", "\n")).drop(overlap)
+    return found.withColumn(text, replace_spans(text, f"{overlap}.spans", ELLIPSIS)).drop(overlap)
 
 
 def replace_spans(text: ColumnOrName, spans: ColumnOrName, filler: str) -> Column:

@@ -67,5 +67,11 @@ def test_documents_or_spans_are_removed(spark):
     benchmark = benchmark_of(spark, [(1, "What is two plus two")])
     assert in_order(drop_contaminated(docs, benchmark, 4), "text") == ["what is three", None]
     cut = in_order(cut_contaminated(docs, benchmark, 4), "text")
-    assert cut == ["😀 So: \n? Four.", "what is three", None]
+    assert cut == ["😀 So: […]? Four.", "what is three", None]
     assert drop_contaminated(docs, benchmark.limit(0)).count() == 3
+
+
+def test_a_cut_does_not_join_its_two_sides_into_a_new_hit(spark):
+    benchmark = benchmark_of(spark, [(1, "one two three four")])
+    cut = cut_contaminated(documents(spark, ["one two one two three four three four"]), benchmark)
+    assert in_order(drop_contaminated(cut, benchmark), "text") == ["one two […] three four"]
