@@ -44,6 +44,9 @@ def run_all(spark, folder, functions):
     [
         (queries.benchmark_overlap, "benchmark_overlap"),
         (queries.license_report, "base_notice_places"),
+        (queries.quality_verdicts, "repetition_counts"),
+        (queries.secret_report, "secret_pattern_counts"),
+        (queries.source_mix, "source_targets"),
     ],
 )
 def test_query_equals_its_sql(spark, tables_at, query, sql):
