@@ -37,6 +37,8 @@ _PARQUET_LAYOUT = {
 }
 # For each lookup column: the writer picks the smallest of ten sizes that has this rate of errors.
 _BLOOM_FILTER = {"enabled": True, "fpp": 0.0001, "candidates.number": 10}
+# A part without rows is only a footer, so one of more bytes than this needs no look.
+_FOOTER_BYTES = 8 * 1024
 
 
 class ConcurrentCommit(RuntimeError):
@@ -165,11 +167,12 @@ class Store:
     def commit(self, changes: Sequence[Change], progress: Mapping[str, int] | None = None) -> None:
         """Apply the changes in order, all or none, and record a stream's `progress` with them."""
         numbers = count(max((parts[-1].number for parts in self._parts.values()), default=0) + 1)
-        writes = [partial(self.write_part, change, next(numbers)) for change in changes]
+        writes = [partial(self._part_to_list, change, next(numbers)) for change in changes]
         parts = dict(self._parts)
         for change, part in zip(changes, run_together(self.spark, writes)):
-            earlier = [] if part.is_whole_table else parts.get(change.table.name, [])
-            parts[change.table.name] = [*earlier, part]
+            if part is not None:
+                earlier = [] if part.is_whole_table else parts.get(change.table.name, [])
+                parts[change.table.name] = [*earlier, part]
 
         progress = {**self.progress, **(progress or {})}
         commit = {
@@ -212,6 +215,17 @@ class Store:
         change.rows.write.options(**layout).parquet(f"{self.folder}/{path}")
         return Part(change.action, path, number, self.version + 1, change.updated_columns)
 
+    def _part_to_list(self, change: Change, number: int) -> Part | None:
+        """The written change, or None if it turns out to change nothing.
+
+        A poll has no rows for most tables, and every later batch would open each listed part.
+        """
+        part = self.write_part(change, number)
+        if part.is_whole_table or not self.has_written(change.table):
+            return part
+        is_small = files.size_of(self.spark, f"{self.folder}/{part.path}") <= _FOOTER_BYTES
+        return None if is_small and self._scan(change.table, [part]).isEmpty() else part
+
     def _input(self, table: Table) -> DataFrame | None:
         if table not in self._inputs:
             path = f"{self.folder}/{table.name}.parquet"

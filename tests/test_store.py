@@ -58,6 +58,21 @@ def test_changes_apply_in_order_through_rewrites(spark, stock, input_dir, target
     assert content(Store(spark, input_dir)) == [(n, 0) for n in range(4)]
 
 
+def test_changes_without_rows_add_nothing_to_later_reads(spark, stock, input_dir, target_dir):
+    store = Store(spark, target_dir, base=input_dir)
+    store.commit([append_rows(STOCK, stock({7: 1}))])
+    before, nothing = sorted(store.read(STOCK).inputFiles()), stock({7: 2}).where("id < 0")
+    changes = [make(STOCK, nothing) for make in (append_rows, upsert_rows, delete_rows)]
+    store.commit(changes, {"q": 3})
+    store = Store(spark, target_dir)
+    assert sorted(store.read(STOCK).inputFiles()) == before and store.progress == {"q": 3}
+
+    store.commit([delete_rows(STOCK, nothing), upsert_rows(STOCK, stock({7: 5}))])
+    assert content(store) == [*((n, 0) for n in range(4)), (7, 5)]
+    store.commit([replace_rows(STOCK, nothing)])
+    assert content(store) == []
+
+
 def test_no_answer_depends_on_the_number_of_commits_or_on_a_rewrite(spark, stock, target_dir):
     store = Store(spark, target_dir)
     store.commit([append_rows(STOCK, stock({100: 0})), delete_rows(STOCK, stock({100: 0}))])
