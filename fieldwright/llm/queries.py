@@ -1,18 +1,22 @@
 """Each corpus operator applied, with its production settings, to the tables of an input folder.
 
-The tables are `documents` (doc_id, text, source, ...), `labels` (doc_id, quality, toxic) and
-`benchmark` (item_id, text). Every query returns one row per document.
+The tables are `documents` (doc_id, text, source, ...), `labels` (doc_id, quality, toxic),
+`benchmark` (item_id, text) and `embeddings` (vec_id, embedding, label). Every query returns one row
+per document or vector.
 """
 
 from __future__ import annotations
 
 import os
+from hashlib import sha256
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldwright.llm.alignment import align_tokens, count_links, weigh_links
 from fieldwright.llm.decontamination import find_benchmark_overlap
 from fieldwright.llm.licenses import scan_licenses
+from fieldwright.llm.line_dedup import build_line_index, drop_common_lines
 from fieldwright.llm.mixing import cycle_weights, plan_mix, word_count
 from fieldwright.llm.quality_classifier import document_statistics, fit_quality_model, score_quality
 from fieldwright.llm.quality_rules import apply_quality_rules, fit_line_model
@@ -27,6 +31,7 @@ from fieldwright.llm.simhash import group_near_duplicates
 from fieldwright.llm.token_counts import count_tokens, load_vocabulary
 from fieldwright.llm.toxicity import fit_toxicity_model, score_toxicity
 from fieldwright.llm.training import is_held_out
+from fieldwright.llm.vector_codes import encode_vectors, fit_codebooks
 from fieldwright.operators.keyed import lookup
 from fieldwright.scratch import materialize
 
@@ -38,6 +43,8 @@ WINDOW_WORDS = 10
 TOXIC_FROM, GOOD_FROM = 0.5, 0.3
 SOURCE_WEIGHTS = (1, 2, 3)
 VOCABULARY_FILE = "byte_bpe_50k.tiktoken"
+ALIGNED_FILES = ("byte_bpe_50k.json", "piece_bpe_32k.model")
+COMMON_LINE_DOCUMENTS = 10
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -136,8 +143,7 @@ def document_tokens(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Each document's number of unigram tokens. The tokenizer folder defaults to TOKENIZER_DIR."""
-    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
-    vocabulary = load_vocabulary(os.path.join(folder, VOCABULARY_FILE))
+    vocabulary = load_vocabulary(_tokenizer_file(VOCABULARY_FILE, tokenizer_dir))
     counted = count_tokens(read_table(spark, data_dir, "documents"), vocabulary)
     return counted.select("doc_id", "tokens.*")
 
@@ -152,6 +158,63 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def tokenizer_alignment(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """How two tokenizers' cuts of each document line up, and how usual its links are in the corpus.
+
+    The tokenizer folder defaults to TOKENIZER_DIR.
+    """
+    files = (_tokenizer_file(name, tokenizer_dir) for name in ALIGNED_FILES)
+    aligned = align_tokens(read_table(spark, data_dir, "documents"), *files)
+    digested = materialize(
+        aligned.select("doc_id", "alignment.*").selectExpr(
+            "doc_id",
+            "bigint(size(a_ids)) AS n_a",
+            "bigint(size(b_ids)) AS n_b",
+            "n_groups",
+            "bigint(size(links)) AS n_links",
+            "if(groups = '', '', sha2(groups, 256)) AS groups_sha256",
+            "links",
+        )
+    )
+    weighed = weigh_links(digested, count_links(digested, "links"), links="links")
+    sizes = ("n_a", "n_b", "n_groups", "n_links")
+    return weighed.select("doc_id", *sizes, "support.*", "groups_sha256")
+
+
+def common_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many lines each document loses for being in ten documents, and a digest of the rest."""
+    docs = read_table(spark, data_dir, "documents")
+    index = build_line_index(docs, COMMON_LINE_DOCUMENTS)
+    return drop_common_lines(docs, index, COMMON_LINE_DOCUMENTS).selectExpr(
+        "doc_id", "deduped.n_lines", "deduped.n_dropped", "sha2(deduped.text, 256) AS kept_sha256"
+    )
+
+
+def compressed_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's four-byte code in hex, its error and its label's, and the codebooks' digest."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    codebooks = fit_codebooks(vectors)
+    encoded = encode_vectors(vectors, codebooks)
+    # Inside a struct, the null label is a key like any other.
+    encoded = materialize(encoded.select("vec_id", F.struct("label").alias("label"), "encoded.*"))
+    totals = encoded.groupBy("label").agg(F.sum("error").alias("label_error"))
+    components = ",".join(map(str, codebooks.entries.ravel().tolist()))
+    in_hex = F.transform("codes", lambda code: F.lpad(F.lower(F.hex(code)), 2, "0"))
+    return lookup(encoded, totals, ["label"]).select(
+        "vec_id",
+        F.array_join(in_hex, "").alias("code"),
+        "error",
+        "label_error",
+        F.lit(sha256(components.encode()).hexdigest()).alias("codebooks_sha256"),
+    )
+
+
+def _tokenizer_file(name: str, folder: str | None) -> str:
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
 def _training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "labels").where(~is_held_out("doc_id"))
 

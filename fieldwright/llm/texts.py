@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import string
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -48,14 +48,44 @@ def map_texts(
 
     def by_slice(*columns: pa.Array) -> pa.Array:
         texts = columns[0].cast(pa.string()).fill_null("")
-        slice_of = np.cumsum(pc.binary_length(texts).to_numpy()) // slice_bytes
-        cuts = [0, *(np.flatnonzero(np.diff(slice_of)) + 1), len(texts)]
         inputs = (texts, *columns[1:])
-        results = [compute(*(column[a:b] for column in inputs)) for a, b in pairwise(cuts)]
+        slices = slices_of(pc.binary_length(texts).to_numpy(), slice_bytes)
+        results = [compute(*(column[rows] for column in inputs)) for rows in slices]
         return pa.concat_arrays([result.cast(returns) for result in results])
 
-    function = F.arrow_udf(by_slice, from_arrow_type(returns))
-    return function(F.make_valid_utf8(as_column(text).cast("string")), *more)
+    return F.arrow_udf(by_slice, from_arrow_type(returns))(_valid_text(text), *more)
+
+
+def stream_texts(
+    start_task: Callable[[], Callable[[pa.Array], pa.Array]],
+    returns: pa.DataType,
+    text: ColumnOrName,
+    slice_bytes: int = 1 << 20,
+) -> Column:
+    """Like `map_texts`, for results much larger than their texts: each slice is handed on at once.
+
+    Every task calls `start_task` for a `compute` of its own, which may remember earlier slices.
+    """
+    ship_code_with_tasks()
+
+    def by_slice(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        compute = start_task()
+        for batch in batches:
+            texts = batch.cast(pa.string()).fill_null("")
+            for rows in slices_of(pc.binary_length(texts).to_numpy(), slice_bytes):
+                yield compute(texts[rows]).cast(returns)
+
+    return F.arrow_udf(by_slice, from_arrow_type(returns))(_valid_text(text))
+
+
+def slices_of(sizes: np.ndarray, limit: int) -> list[slice]:
+    """Consecutive stretches of items whose sizes, without that of the first, stay below `limit`."""
+    cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // limit)) + 1
+    return [slice(a, b) for a, b in pairwise([0, *cuts.tolist(), len(sizes)])]
+
+
+def _valid_text(text: ColumnOrName) -> Column:
+    return F.make_valid_utf8(as_column(text).cast("string"))
 
 
 class Words:

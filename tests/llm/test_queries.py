@@ -27,11 +27,13 @@ QUERIES = [
     queries.benchmark_overlap,
     queries.document_tokens,
     queries.source_mix,
+    queries.tokenizer_alignment,
+    queries.common_line_removal,
 ]
 # Names that the operators use for their outputs or on the way.
-CLASHING = """bits copies count draw fingerprint key labels length licenses marks mix overlap
-    quality rank row score secrets shard size statistics target tokens toxic toxicity weight
-    words""".split()
+CLASHING = """alignment bits copies count deduped draw fingerprint groups key labels length licenses
+    links marks mix overlap quality rank row score secrets shard size statistics support target
+    tokens toxic toxicity weight words""".split()
 
 
 def run_all(spark, folder, functions):
@@ -43,6 +45,7 @@ def run_all(spark, folder, functions):
     "query, sql",
     [
         (queries.benchmark_overlap, "benchmark_overlap"),
+        (queries.common_line_removal, "common_line_removal"),
         (queries.license_report, "base_notice_places"),
         (queries.quality_verdicts, "repetition_counts"),
         (queries.secret_report, "secret_pattern_counts"),
