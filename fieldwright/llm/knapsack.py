@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections.abc import Iterator, Sequence
+from math import gcd, sumprod
 from random import Random
 
 import numpy as np
 
-# So much of a budget is left to dynamic programming, whose table grows with it.
-EXACT_BUDGET = 20_000
+_UNREACHED = np.iinfo(np.int64).max
 
 
 def fit_budget(
@@ -16,25 +17,33 @@ def fit_budget(
 ) -> list[int]:
     """For distinct positive `lengths` with `counts` documents each, how many of them to take.
 
-    All but the last `EXACT_BUDGET` of the budget is spread over the lengths in proportion, so that
-    the choice favours neither short nor long documents. A bounded knapsack over the documents that
-    are left then comes as near to the rest as they allow, from below in a tie. Unless the budget
-    exceeds all documents, it is missed by half of the longest one at most.
+    No other choice comes nearer to the budget, and a tie goes to the smaller total. The budget is
+    first spread over the lengths in proportion, which favours neither short nor long documents. A
+    bounded knapsack then adds and removes documents, trying the lengths in a seeded order.
     """
-    taken = _take_in_proportion(lengths, counts, max(budget - EXACT_BUDGET, 0))
-    remaining = budget - sum(length * count for length, count in zip(lengths, taken))
+    if not lengths:
+        return []
+    budget = min(budget, sumprod(lengths, counts))
+    taken = _take_in_proportion(lengths, counts, budget)
+    # All totals are multiples of the lengths' common divisor, so the table counts in that unit.
+    unit, missing = gcd(*lengths), budget - sumprod(lengths, taken)
+    gap = (missing + (unit - 1) // 2) // unit
     order = sorted(range(len(lengths)), key=lengths.__getitem__)
     Random(seed).shuffle(order)
-    bundles = [(at, size) for at in order for size in _bundle_sizes(counts[at] - taken[at])]
-    for bundle in _nearest_subset([lengths[at] * size for at, size in bundles], remaining):
-        at, size = bundles[bundle]
-        taken[at] += size
+    places = {lengths[at] // unit: at for at in order}
+
+    table = _Exchanges(max(places), gap, {size: taken[at] for size, at in places.items()})
+    for size, at in places.items():
+        table.offer(size, counts[at] - taken[at])
+    changes = table.changes()
+    for step in table.steps_to(changes[np.abs(changes * unit - missing).argmin()]):
+        taken[places[abs(step)]] += 1 if step > 0 else -1
     return taken
 
 
 def _take_in_proportion(lengths: Sequence[int], counts: Sequence[int], budget: int) -> list[int]:
     """What one length cannot spend of its share passes on to the next shorter one."""
-    total = sum(length * count for length, count in zip(lengths, counts))
+    total = sumprod(lengths, counts)
     taken, credit = [0] * len(lengths), 0
     for at in sorted(range(len(lengths)), key=lengths.__getitem__, reverse=True):
         credit += lengths[at] * counts[at] * budget
@@ -43,28 +52,73 @@ def _take_in_proportion(lengths: Sequence[int], counts: Sequence[int], budget: i
     return taken
 
 
-def _bundle_sizes(count: int) -> Iterator[int]:
-    """1, 2, 4, ... and a rest, which combine to every number up to `count`."""
-    size = 1
-    while count > 0:
-        yield min(size, count)
-        count, size = count - size, 2 * size
-
-
-def _nearest_subset(weights: Sequence[int], goal: int) -> list[int]:
-    """The indices of the weights whose sum is nearest to `goal`."""
-    goal = min(goal, sum(weights))
-    reached = np.zeros(2 * goal + 1, bool)
-    reached[0] = True
-    reached_by = np.zeros(len(reached), np.int32)
-    for index, weight in enumerate(weights):
-        if reached[goal]:
-            break
-        new = np.flatnonzero(reached[:-weight] & ~reached[weight:]) + weight
-        reached[new], reached_by[new] = True, index
-    sums = np.flatnonzero(reached)
-    total, chosen = sums[np.abs(sums - goal).argmin()], []
-    while total:
-        chosen.append(int(reached_by[total]))
-        total -= weights[chosen[-1]]
-    return chosen
+class _Exchanges:
+    """Subset sums by balancing (Pisinger, J. Algorithms 1999), for a choice `gap` below its goal.
+
+    Any best choice is reached by adding a document while below the goal and removing one while
+    above it. So the table needs only the totals within the `longest` length of the goal, however
+    large the budget is. The `removable` documents stand in a row, and each total remembers how many
+    of them its best path has `passed`; only later ones can still be removed.
+    """
+
+    def __init__(self, longest: int, gap: int, removable: dict[int, int]) -> None:
+        self._goal, self._start = longest, longest - gap
+        self._removable = {size: count for size, count in removable.items() if count}
+        self._passed = np.full(2 * longest + 1, _UNREACHED)
+        self._passed[self._start] = 0
+        # Paths are numbered from 1. A move extends several by one step: (first number, step, paths).
+        self._paths = np.zeros(len(self._passed), np.int64)
+        self._moves: list[tuple[int, int, np.ndarray]] = []
+        self._next_path = 1
+
+    def offer(self, size: int, count: int) -> None:
+        """Allow adding up to `count` documents of a size."""
+        if self._is_solved:
+            return
+        below = np.flatnonzero(self._passed[: self._goal] != _UNREACHED)
+        while count and len(below) and not self._is_solved:
+            below = self._remove_from(self._move(below, size, self._passed[below]))
+            count -= 1
+
+    def changes(self) -> np.ndarray:
+        """The changes of the total that were reached, in ascending order."""
+        return np.flatnonzero(self._passed != _UNREACHED) - self._start
+
+    def steps_to(self, change: int) -> Iterator[int]:
+        """The sizes to add, and as negative numbers those to remove."""
+        path = self._paths[self._start + change]
+        while path:
+            move = bisect_right(self._moves, path, key=lambda move: move[0]) - 1
+            first, step, extended = self._moves[move]
+            path = extended[path - first]
+            yield step
+
+    @property
+    def _is_solved(self) -> bool:
+        return self._passed[self._goal] != _UNREACHED
+
+    def _remove_from(self, totals: np.ndarray) -> np.ndarray:
+        """Remove documents in all ways while above the goal, and return the new totals below it."""
+        first = 0
+        for size, count in self._removable.items():
+            moving = totals[totals > self._goal]
+            if self._is_solved or not len(moving):
+                break
+            while len(moving):
+                passed = np.maximum(self._passed[moving], first) + 1
+                is_left = passed <= first + count
+                moved = self._move(moving[is_left], -size, passed[is_left])
+                totals, moving = np.append(totals, moved), moved[moved > self._goal]
+            first += count
+        return np.unique(totals[totals < self._goal])
+
+    def _move(self, totals: np.ndarray, step: int, passed: np.ndarray) -> np.ndarray:
+        """Take a step from each total, and return those to which it is the best path so far."""
+        is_better = passed < self._passed[totals + step]
+        sources = totals[is_better]
+        if len(sources):
+            self._moves.append((self._next_path, step, self._paths[sources]))
+            self._passed[sources + step] = passed[is_better]
+            self._paths[sources + step] = self._next_path + np.arange(len(sources))
+            self._next_path += len(sources)
+        return sources + step

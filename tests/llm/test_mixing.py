@@ -23,17 +23,25 @@ def weights_of(spark, weights):
     return spark.createDataFrame(pa.table({"source": [*weights], "weight": [*weights.values()]}))
 
 
-def test_small_budgets_are_met_as_well_as_by_any_choice():
+@pytest.mark.parametrize("longest, unit", [(40, 1), (40, 6), (30_000, 1)])
+def test_budgets_are_met_as_well_as_by_any_choice(longest, unit):
     random = Random(15)
-    for _ in range(300):
-        lengths = random.sample(range(1, 40), random.randrange(5))
-        counts, budget = [random.randint(1, 5) for _ in lengths], random.randrange(200)
+    for _ in range(600):
+        lengths = random.sample(range(unit, longest * unit, unit), random.randrange(6))
+        counts = [random.randint(1, 5) for _ in lengths]
+        budget = random.randrange(6 * longest * unit)
         taken = fit_budget(lengths, counts, budget)
         totals = (sumprod(lengths, choice) for choice in product(*(range(n + 1) for n in counts)))
         assert all(0 <= took <= count for took, count in zip(taken, counts))
         assert sumprod(lengths, taken) == min(totals, key=lambda n: (abs(n - budget), n))
 
 
+def test_documents_taken_in_proportion_are_given_back_where_that_fits_better():
+    assert fit_budget([20_000, 19_000], [10, 10], 200_000) == [10, 0]
+    lengths, budget = [20_000, 19_001], 10**10 + 7
+    assert sumprod(lengths, fit_budget(lengths, [10**6, 10**6], budget)) == budget
+
+
 def test_a_huge_budget_is_met_exactly_and_favours_no_length():
     lengths = list(range(20, 6000, 3))
     counts = [10**13 // length**2 for length in lengths]
