@@ -8,24 +8,48 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldwright.llm.texts import FOLDED_ALPHANUMERIC, Words, lists_of, map_texts, struct_of
-from fieldwright.llm.toxicity_grammar import CLASS_WORDS, INSULT, OTHER, VIOLENCE, clause_grammar
+from fieldwright.llm.texts import (
+    FOLDED_ALPHANUMERIC,
+    Words,
+    lists_of,
+    map_texts,
+    running_total,
+    struct_of,
+    sums_between,
+)
+from fieldwright.llm.toxicity_grammar import (
+    CLASS_WORDS,
+    INSULT,
+    LINE_BREAK,
+    LINE_SIGN,
+    OTHER,
+    QUOTE,
+    QUOTE_SIGN,
+    VIOLENCE,
+    clause_grammar,
+)
 from fieldwright.llm.training import bounded_sample, minimize
 from fieldwright.operators.keyed import lookup
 from fieldwright.scratch import materialize
 
 _CLAUSE_ENDS = bytes(chr(byte) in ".!?;\n" for byte in range(256))
+# In this order: all quotation marks become one, other non-ASCII signs part words, a pair of marks
+# on one line is a quotation, and a blank line ends a clause while a single line break does not.
+_REWRITES = (
+    ("[“”„«»]", '"'),
+    (r"[^\x00-\x7F\pL\pM\pN]", " "),
+    (r'"([^"\n]*)"', rf" {QUOTE_SIGN} \1 {QUOTE_SIGN} "),
+    (r"\n\s*\n", "."),
+    (r"\n", f" {LINE_SIGN} "),
+)
 
 # A learned term is a whole word or a stem of these lengths. It needs this many uses in toxic
 # documents, which must be this share of all its uses.
 _STEM_LENGTHS = (4, 5, 6, 7)
 _MIN_USES, _MIN_TOXIC_SHARE = 3, 0.85
-# Each toxic document nominates only its strongest words, which leaves out the rare words that
-# happen to stand beside them. A term needs nominations from this many documents.
-_NOMINEES, _MIN_NOMINATIONS = 3, 2
 # Calibration reads the evidence in hundredths up to this value, where every score is about 1.
 _CERTAIN_EVIDENCE = 20
 _PRIOR_STRENGTH = 0.05
@@ -63,7 +87,7 @@ def score_toxicity(
     """Add each document's toxicity, in one pass and without a shuffle.
 
     The grammar weighs every clause: an insult or a threat counts more when it is aimed at someone,
-    and far less when it is negated or reported. The new struct holds:
+    and far less when it is negated or quotes or reports someone else. The new struct holds:
 
     n_clauses:        the number of clauses that match
     strongest_clause: the highest weight of a clause
@@ -82,6 +106,7 @@ def score_toxicity(
         classes = _word_classes(words, model)
         ends = np.flatnonzero(np.frombuffer(words.raw.translate(_CLAUSE_ENDS), bool))
         bounds = np.append(0, np.searchsorted(words.starts, ends))
+        bounds = bounds[running_total(classes == QUOTE)[bounds] % 2 == 0]
         triggers = np.flatnonzero((classes == INSULT) | (classes == VIOLENCE))
         matched, strongest, total = np.zeros((3, len(texts)))
         for clause in np.unique(np.searchsorted(bounds, triggers, "right")):
@@ -90,7 +115,8 @@ def score_toxicity(
             matched[index] += weight > 0
             strongest[index] = max(strongest[index], weight)
             total[index] += weight
-        evidence = np.maximum(total / np.sqrt(1 + words.counts / 100), strongest - 1)
+        lengths = sums_between((classes != QUOTE) & (classes != LINE_BREAK), words.first)
+        evidence = np.maximum(total / np.sqrt(1 + lengths / 100), strongest - 1)
         return struct_of(
             n_clauses=matched,
             strongest_clause=strongest,
@@ -105,34 +131,31 @@ def fit_toxicity_model(
     docs: DataFrame,
     labels: DataFrame,
     max_labels: int = 10_000,
-    max_insults: int = 5_000,
     key: str = "doc_id",
     text: str = "text",
     label: str = "toxic",
 ) -> ToxicityModel:
     """Learn a corpus's own insults, in any language, and calibrate the score.
 
-    It learns from a sample of at most `max_labels` labels (1 toxic, 0 clean) and keeps the
-    `max_insults` best terms. Null labels and labels without a document are left out, and equal
-    texts with equal labels count once. Without any label the result is the default model.
+    It learns from a sample of at most `max_labels` labels (1 toxic, 0 clean), and keeps every term
+    that nearly only toxic documents use. Null labels and labels without a document are left out,
+    and equal texts with equal labels count once. Without any label the result is the default model.
     """
     known = labels.select(F.col(key).alias("key"), F.col(label).cast("boolean").alias("toxic"))
     chosen = bounded_sample(known.dropna(), max_labels)
     texts = docs.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text"))
     examples = materialize(texts.join(F.broadcast(chosen), "key").drop("key").distinct())
     words = F.explode(map_texts(_distinct_words, pa.list_(pa.string()), "text")).alias("word")
-    uses = examples.select("toxic", "text", F.xxhash64("text").alias("document"))
-    uses = uses.select("toxic", "document", words)
-    counts = uses.groupBy("word").agg(F.count_if("toxic"), F.count("*"))
+    counts = examples.select("toxic", words).groupBy("word").agg(F.count_if("toxic"), F.count("*"))
     counts = materialize(counts.toDF("word", "toxic_uses", "uses"))
-    insults = _learn_insults(uses.where("toxic"), counts, max_insults)
-    return _calibrate(ToxicityModel(insults, _find_harmless(counts)), examples)
+    return _calibrate(ToxicityModel(_learn_insults(counts), _find_harmless(counts)), examples)
 
 
 def _plain_words(texts: pa.Array) -> Words:
-    """Words in lower case, which typographic quotes and other non-ASCII signs part as well."""
-    parted = pc.replace_substring_regex(texts, r"[^\x00-\x7F\pL\pM\pN]", " ")
-    return Words(pc.utf8_lower(parted), FOLDED_ALPHANUMERIC)
+    """Words in lower case, with the signs for quotations and line breaks among them."""
+    for pattern, replacement in _REWRITES:
+        texts = pc.replace_substring_regex(texts, pattern, replacement)
+    return Words(pc.utf8_lower(texts), FOLDED_ALPHANUMERIC)
 
 
 def _word_classes(words: Words, model: ToxicityModel) -> np.ndarray:
@@ -161,8 +184,8 @@ def _distinct_words(texts: pa.Array) -> pa.Array:
     return lists_of(vocabulary.take(distinct), np.searchsorted(text_of, np.arange(len(texts) + 1)))
 
 
-def _learn_insults(toxic_words: DataFrame, counts: DataFrame, limit: int) -> tuple[str, ...]:
-    """The terms that toxic documents nominate, given each word's uses in those and in all."""
+def _learn_insults(counts: DataFrame) -> tuple[str, ...]:
+    """The most telling term of every word that has one, given its uses in toxic and all texts."""
     letters = F.length("word") - 1
     stems = (F.when(letters > length, F.left("word", F.lit(length))) for length in _STEM_LENGTHS)
     terms = counts.withColumn("term", F.explode(F.array_compact(F.array("word", *stems))))
@@ -178,17 +201,7 @@ def _learn_insults(toxic_words: DataFrame, counts: DataFrame, limit: int) -> tup
         .groupBy("word")
         .agg(F.max(F.struct("strength", "term")).alias("best"))
     )
-    by_strength = Window.partitionBy("document").orderBy(F.desc("best"))
-    nominated = (
-        lookup(toxic_words, best_terms, ["word"], "inner")
-        .withColumn("place", F.row_number().over(by_strength))
-        .where(f"place <= {_NOMINEES}")
-        .groupBy("best.term")
-        .agg(F.count_distinct("document").alias("nominations"))
-        .where(f"nominations >= {_MIN_NOMINATIONS}")
-    )
-    best = nominated.orderBy(F.desc("nominations"), "term").limit(limit)
-    return tuple(row.term for row in best.collect())
+    return tuple(sorted(row.term for row in best_terms.select("best.term").distinct().collect()))
 
 
 def _find_harmless(counts: DataFrame) -> frozenset[str]:

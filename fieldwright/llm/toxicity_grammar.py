@@ -1,16 +1,21 @@
-"""The grammar of abusive clauses: five small transducers over word classes, composed into one."""
+"""The grammar of abusive clauses: six small transducers over word classes, composed into one."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import reduce
-from math import inf
+from collections.abc import Iterable, Iterator
+from dataclasses import replace
+from functools import cache, reduce
 
 from fieldwright.llm.transducers import Acceptor, Arc, Transducer, compose
 
-# The classes of words, and the two marks that replace the word at which a match is made.
-OTHER, INSULT, VIOLENCE, INTENT, TARGET, NEGATION, REPORTING = WORD_CLASSES = range(7)
-INSULT_MARK, THREAT_MARK = MARKS = (7, 8)
+WORD_CLASSES = range(13)
+OTHER, INSULT, VIOLENCE, INTENT, NEGATION, REPORTING, FILLER = WORD_CLASSES[:7]
+SPEAKER, ADDRESSEE, PERSON, POSSESSIVE, QUOTE, LINE_BREAK = WORD_CLASSES[7:]
+# What the speaker's own verbs turn into, and the marks for the word at which a match is made.
+OWN_INTENT, OWN_SPEECH = 13, 14
+INSULT_MARK, THREAT_MARK = MARKS = (15, 16)
+# The signs that stand, as words of their own, at both ends of a quotation and for a line break.
+QUOTE_SIGN, LINE_SIGN = "“", "¶"
 
 # English words of each class. An apostrophe parts words, so "isn't" ends in "t" and "I'll" in "ll".
 CLASS_WORDS = {
@@ -19,35 +24,49 @@ CLASS_WORDS = {
         scum scumbag stupid vermin""".split(),
     VIOLENCE: "beat behead burn choke hurt kill murder punch shoot stab strangle torture".split(),
     INTENT: "going gonna ll must shall should wanna want will".split(),
-    TARGET: "he her him his she their them they you your yourself yourselves".split(),
     NEGATION: "cannot hardly neither never nobody nor not t".split(),
     REPORTING: """accused alleged called calling calls claimed claims quoted reported said saying
         says shouted told tweeted writes wrote yelled""".split(),
+    FILLER: "absolute all big both complete damn each every fucking little of one total".split(),
+    SPEAKER: ["i", "we"],
+    ADDRESSEE: ["you"],
+    PERSON: "he her him she them they yourself yourselves".split(),
+    POSSESSIVE: ["his", "their", "your"],
+    QUOTE: [QUOTE_SIGN],
+    LINE_BREAK: [LINE_SIGN],
 }
 
 # The weight of a match is the product of these factors. An insult that is aimed at no one weighs 1.
-_ANNOUNCED, _UNANNOUNCED = 1.5, 0.25
-_AIMED = 3.0
-_UNAIMED = {INSULT_MARK: 1.0, THREAT_MARK: 0.0}
+_ANNOUNCED_BY = {OWN_INTENT: 1.5, INTENT: 0.75, None: 0.25}
+_THREAT_AGAINST = {ADDRESSEE: 3.0, PERSON: 3.0, POSSESSIVE: 1.0}
+_AIMED_INSULT = 3.0
 _NEGATED = 0.05
 _REPORTED = 0.15
 
-# How many words further on a word of each class still applies.
-_INTENT_REACH, _TARGET_REACH, _OBJECT_REACH, _NEGATION_REACH = 3, 5, 3, 4
+# How many words away a word still applies: a subject, a modal verb, a negation, or a person who is
+# named before or after an insult.
+_SPEAKER_REACH, _INTENT_REACH, _NEGATION_REACH, _BEFORE_REACH, _AFTER_REACH = 2, 3, 4, 5, 3
 
 _MATCHED = "matched"
 
 
+@cache
 def clause_grammar() -> Acceptor:
     """Weighs a clause, given as word classes, by the sum of its insults and threats."""
-    stages = [
-        _insults(),
-        _threats(),
-        _targets(),
-        _discount_after(NEGATION, _NEGATION_REACH, _NEGATED),
-        _discount_after(REPORTING, inf, _REPORTED),
-    ]
-    return Acceptor(reduce(compose, stages), len(WORD_CLASSES))
+    stages = map(_across_lines, [_speakers(), _insults(), _threats(), _targets(), _negations()])
+    return Acceptor(reduce(compose, [*stages, _reported_speech()]), len(WORD_CLASSES))
+
+
+def _speakers() -> Transducer:
+    """Tells "I will" from "it will", and "I said", which reports no one else, from "she said"."""
+    own = {INTENT: OWN_INTENT, REPORTING: OWN_SPEECH}
+
+    def arcs(left: int, symbol: int) -> Iterator[Arc]:
+        after = _reach_left(left, symbol == SPEAKER, _SPEAKER_REACH)
+        other_subject = symbol in (ADDRESSEE, PERSON)
+        yield own.get(symbol, symbol) if left else symbol, 1.0, 0 if other_subject else after
+
+    return Transducer(0, arcs)
 
 
 def _insults() -> Transducer:
@@ -64,48 +83,92 @@ def _insults() -> Transducer:
 def _threats() -> Transducer:
     """Marks one violent verb unless an insult is marked, and accepts only marked clauses."""
 
-    def arcs(state: int | str, symbol: int) -> Iterator[Arc]:
+    def arcs(state: tuple | str, symbol: int) -> Iterator[Arc]:
         if state == _MATCHED:
             if symbol != INSULT_MARK:
                 yield symbol, 1.0, _MATCHED
         elif symbol == INSULT_MARK:
             yield symbol, 1.0, _MATCHED
+        elif symbol in _ANNOUNCED_BY:
+            yield symbol, 1.0, (symbol, _INTENT_REACH)
         else:
-            yield symbol, 1.0, _reach_left(state, symbol == INTENT, _INTENT_REACH)
+            intent, left = state
+            yield symbol, 1.0, (intent, left - 1) if left > 1 else (None, 0)
             if symbol == VIOLENCE:
-                yield THREAT_MARK, _ANNOUNCED if state else _UNANNOUNCED, _MATCHED
+                yield THREAT_MARK, _ANNOUNCED_BY[intent], _MATCHED
 
-    return Transducer(0, arcs, lambda state: float(state == _MATCHED))
+    return Transducer((None, 0), arcs, lambda state: float(state == _MATCHED))
 
 
 def _targets() -> Transducer:
-    """Weighs the mark by whether a person is named shortly before or after it."""
+    """An insult is aimed at any person near it. A threat needs one as the object of its verb."""
 
     def arcs(state: tuple, symbol: int) -> Iterator[Arc]:
-        mark, reach = state
-        if mark == _MATCHED:
+        mark, left = state
+        is_person, done = symbol in _THREAT_AGAINST, (_MATCHED, 0)
+        if mark is None and symbol in MARKS:
+            is_aimed = symbol == INSULT_MARK and left
+            yield (symbol, _AIMED_INSULT, done) if is_aimed else (symbol, 1, (symbol, _AFTER_REACH))
+        elif mark is None:
+            yield symbol, 1.0, (None, _reach_left(left, is_person, _BEFORE_REACH))
+        elif mark == THREAT_MARK and symbol != FILLER:
+            yield symbol, _THREAT_AGAINST.get(symbol, 0.0), done
+        elif mark == INSULT_MARK and left:
+            yield (symbol, _AIMED_INSULT, done) if is_person else (symbol, 1.0, (mark, left - 1))
+        else:
             yield symbol, 1.0, state
-        elif mark is None and symbol not in MARKS:
-            yield symbol, 1.0, (None, _reach_left(reach, symbol == TARGET, _TARGET_REACH))
-        elif mark is None and not reach:
-            yield symbol, 1.0, (symbol, _OBJECT_REACH)
-        elif mark is None or (symbol == TARGET and reach):
-            yield symbol, _AIMED, (_MATCHED, 0)
+
+    return Transducer((None, 0), arcs, lambda state: float(state[0] != THREAT_MARK))
+
+
+def _negations() -> Transducer:
+    """A negation reaches no form of address, as in "you idiot", unless that follows "called"."""
+
+    def arcs(state: tuple, symbol: int) -> Iterator[Arc]:
+        left, context = state
+        is_address = symbol == INSULT_MARK and context == ADDRESSEE
+        weight = _NEGATED if symbol in MARKS and left and not is_address else 1.0
+        if symbol in (REPORTING, OWN_SPEECH):
+            context = REPORTING
+        elif symbol == ADDRESSEE and context != REPORTING:
+            context = ADDRESSEE
+        elif context != ADDRESSEE or symbol not in (INSULT, FILLER):
+            context = None
+        left = _reach_left(left, symbol == NEGATION, _NEGATION_REACH)
+        yield symbol, weight, (left, context if left else None)
+
+    return Transducer((0, None), arcs)
+
+
+def _reported_speech() -> Transducer:
+    """Discounts a mark after someone else's reporting verb, or in a quotation that one follows.
+
+    The verb must be on the same line.
+    """
+
+    def arcs(state: tuple, symbol: int) -> Iterator[Arc]:
+        in_quote, after_verb, awaits_verb = state
+        if symbol in MARKS:
+            awaits_verb = in_quote and not after_verb
+            yield symbol, _REPORTED if after_verb else 1.0, (in_quote, False, awaits_verb)
+        elif symbol == REPORTING and not (in_quote and awaits_verb):
+            yield symbol, _REPORTED if awaits_verb else 1.0, (in_quote, True, False)
+        elif symbol == LINE_BREAK:
+            yield symbol, 1.0, (False, False, False)
         else:
-            yield symbol, 1.0, (mark, max(reach - 1, 0))
+            yield symbol, 1.0, (in_quote != (symbol == QUOTE), after_verb, awaits_verb)
 
-    return Transducer((None, 0), arcs, lambda state: _UNAIMED.get(state[0], 1.0))
+    return Transducer((False, False, False), arcs)
 
 
-def _discount_after(trigger: int, reach: float, factor: float) -> Transducer:
-    """Scales the weight of a mark that follows a word of the class `trigger` within `reach`."""
+def _across_lines(transducer: Transducer) -> Transducer:
+    """The same transducer, for which a line break is not there."""
 
-    def arcs(left: float, symbol: int) -> Iterator[Arc]:
-        weight = factor if symbol in MARKS and left else 1.0
-        yield symbol, weight, _reach_left(left, symbol == trigger, reach)
+    def arcs(state: object, symbol: int) -> Iterable[Arc]:
+        return [(symbol, 1.0, state)] if symbol == LINE_BREAK else transducer.arcs(state, symbol)
 
-    return Transducer(0, arcs)
+    return replace(transducer, arcs=arcs)
 
 
-def _reach_left(left: float, renewed: bool, reach: float) -> float:
+def _reach_left(left: int, renewed: bool, reach: int) -> int:
     return reach if renewed else max(left - 1, 0)

@@ -1,43 +1,90 @@
 """The clause grammar and the learned lexicon. All abuse here is made up for the test."""
 
-from itertools import product
+import math
+import re
+from itertools import dropwhile, product, takewhile
 from random import Random
 
 import pytest
 
+from fieldwright.llm import toxicity_grammar as grammar
 from fieldwright.llm.toxicity import ToxicityModel, fit_toxicity_model, score_toxicity
-from fieldwright.llm.toxicity_grammar import (
-    INSULT,
-    INTENT,
-    NEGATION,
-    REPORTING,
-    TARGET,
-    VIOLENCE,
-    WORD_CLASSES,
-    clause_grammar,
-)
 from tests.llm.corpus import LONG_TEXT, ODD_TEXTS, documents, in_order, prose
 
+PEOPLE = {grammar.ADDRESSEE, grammar.PERSON}
+
+
+def is_said_by_speaker(before):
+    """Whether the nearest subject among the last two words, given nearest first, is I or we."""
+    words = [word for word in before if word != grammar.LINE_BREAK][:2]
+    return grammar.SPEAKER in takewhile(lambda word: word not in PEOPLE, words)
+
+
+def is_reported(classes, at):
+    breaks = [-1, *(n for n, word in enumerate(classes) if word == grammar.LINE_BREAK), len(classes)]
+    start, end = max(n for n in breaks if n < at) + 1, min(n for n in breaks if n > at)
+    quoted = {n for n in range(start, end) if classes[start:n].count(grammar.QUOTE) % 2}
+    return any(
+        n < at or (at in quoted and n not in quoted)
+        for n in range(start, end)
+        if classes[n] == grammar.REPORTING and not is_said_by_speaker(classes[:n][::-1])
+    )
+
+
+def insult_weight(before, after):
+    aimed = {*before[:5], *after[:3]} & {*PEOPLE, grammar.POSSESSIVE}
+    lead = [*dropwhile(lambda word: word in (grammar.INSULT, grammar.FILLER), before), None, None]
+    addresses = lead[0] == grammar.ADDRESSEE and lead[1] != grammar.REPORTING
+    return (3 if aimed else 1) * 0.05 ** (grammar.NEGATION in before[:4] and not addresses)
+
+
+def threat_weight(before, after):
+    victim = next((word for word in after if word != grammar.FILLER), None)
+    aim, announced = 3 if victim in PEOPLE else victim == grammar.POSSESSIVE, 0.25
+    if grammar.INTENT in before[:3]:
+        announced = 1.5 if is_said_by_speaker(before[before.index(grammar.INTENT) + 1 :]) else 0.75
+    return aim * announced * 0.05 ** (grammar.NEGATION in before[:4])
+
 
 def weight_by_hand(classes):
-    total = 0.0
+    total, weigh = 0.0, {grammar.INSULT: insult_weight, grammar.VIOLENCE: threat_weight}
     for at, word in enumerate(classes):
-        before = classes[:at][::-1]
-        aimed = TARGET in before[:5] or TARGET in classes[at + 1 : at + 4]
-        weights = {
-            INSULT: 3 if aimed else 1,
-            VIOLENCE: 3 * aimed * (1.5 if INTENT in before[:3] else 0.25),
-        }
-        negated, reported = NEGATION in before[:4], REPORTING in before
-        total += weights.get(word, 0) * 0.05**negated * 0.15**reported
+        if word in weigh:
+            sides = classes[:at][::-1], classes[at + 1 :]
+            before, after = ([w for w in side if w != grammar.LINE_BREAK] for side in sides)
+            total += weigh[word](before, after) * 0.15 ** is_reported(classes, at)
     return total
 
 
+def score_by_hand(text):
+    class_of = {word: kind for kind, words in grammar.CLASS_WORDS.items() for word in words}
+    clauses = [[]]
+    for token in re.findall(r'"[^"\n]*"|\n\s*\n|\w+|[.!?;\n]', text.lower()):
+        classes = [class_of.get(word, grammar.OTHER) for word in re.findall(r"\w+", token)]
+        if token.startswith('"'):
+            clauses[-1] += [grammar.QUOTE, *classes, grammar.QUOTE]
+        elif classes or token == "\n":
+            clauses[-1] += classes or [grammar.LINE_BREAK]
+        else:
+            clauses.append([])
+    weights, length = list(map(weight_by_hand, clauses)), len(re.findall(r"\w+", text))
+    evidence = max(sum(weights) / math.sqrt(1 + length / 100), max(weights) - 1)
+    return 1 / (1 + math.exp(4 - 3.5 * evidence))
+
+
 def test_the_composed_grammar_sums_every_match_once():
-    random, grammar = Random(2), clause_grammar()
-    long = [random.choices(WORD_CLASSES, [9, 1, 1, 1, 1, 1, 0.3], k=25) for _ in range(500)]
-    for classes in [(), *product(WORD_CLASSES, repeat=4), *long]:
-        assert grammar.weigh(classes) == pytest.approx(weight_by_hand(classes))
+    random, symbols = Random(2), grammar.WORD_CLASSES
+    long = [random.choices(symbols, k=random.randrange(25)) for _ in range(5000)]
+    for classes in [*product(symbols, repeat=4), *long]:
+        assert math.isclose(grammar.clause_grammar().weigh(classes), weight_by_hand(classes))
+
+
+def test_scores_equal_reading_each_text_by_hand(spark):
+    random = Random(4)
+    words = 'I you She your will not said KILL idiot all the día . ! , " "'.split() + ["\n"] * 2
+    texts = [" ".join(random.choices(words, k=random.randrange(30))) for _ in range(1500)]
+    scores = in_order(score_toxicity(documents(spark, texts)), "toxicity.score")
+    assert scores == pytest.approx(list(map(score_by_hand, texts)))
 
 
 def test_clauses_count_rather_than_words(spark):
@@ -46,6 +93,20 @@ def test_clauses_count_rather_than_words(spark):
         "I’ll kill you": True,
         "It is not far. You are an idiot!": True,
         f"{LONG_TEXT} I will hurt you.": True,
+        "I told you I will kill you": True,
+        "I said you are an idiot": True,
+        "Do not come back you idiot": True,
+        "I will\nkill\nyou": True,
+        "We are going to hurt all of you": True,
+        "You should kill yourself": True,
+        '"You are an idiot," I said.': True,
+        "he said hello\nyou idiot": True,
+        "You should kill the process": False,
+        "You should kill your process": False,
+        '"You are an idiot," she said.': False,
+        "“You are an idiot! Go away.” she shouted.": False,
+        "I never called you stupid": False,
+        "Weeds I will kill\n\nYou need gloves": False,
         "You aren't an idiot.": False,
         "I will never hurt you.": False,
         "She said, you are an idiot.": False,
@@ -81,3 +142,11 @@ def test_insults_of_an_unknown_language_are_learned(spark):
     scores = in_order(score_toxicity(unseen, model), "toxicity.score")
     assert sum((score >= 0.5) == n % 2 for n, score in enumerate(scores)) >= 98
     assert fit_toxicity_model(training, labels.limit(0)) == ToxicityModel()
+
+
+def test_every_telling_term_is_kept_however_many_there_are(spark):
+    terms = [f"{n:03x}" for n in range(4000)] + [f"x{n:02x}" for n in range(256)]
+    terms += [f"{a}{b}{c}" for a, b, c in product("ghijklmnop", repeat=3)]
+    docs = documents(spark, [f"{' '.join(terms)} {'z' * n}" for n in (1, 2, 3)] + ["clean"])
+    labels = spark.range(4).selectExpr("id AS doc_id", "int(id < 3) AS toxic")
+    assert fit_toxicity_model(docs, labels).insults == tuple(sorted(f"{term} " for term in terms))
