@@ -26,7 +26,6 @@ _CLASS_OF_STATE = (0, *(number for number, members in enumerate(_CLASSES, 1) for
 _STATES = len(_CLASS_OF_STATE)
 # The least share of a transition's chance that comes from the classes of its two characters.
 _CLASS_SHARE = 0.25
-_SAMPLE_LENGTH = 24
 
 
 @dataclass(frozen=True)
@@ -133,7 +132,7 @@ def samples_from_corpus(docs: DataFrame, max_documents: int = 300, text: str = "
         F.regexp_replace("found", r"\W+", " ").alias("words")
     )
     digest = F.sha2("words", 256)
-    base64 = F.base64(F.unhex(digest))
+    base64 = F.translate(F.base64(F.unhex(digest)), "=", "")
     number = F.crc32("words").cast("string")
     camel_case = F.translate(F.initcap("words"), " ", "")
     ordinary = [
@@ -147,8 +146,7 @@ def samples_from_corpus(docs: DataFrame, max_documents: int = 300, text: str = "
     random = [digest, base64, url_safe, capitals]
 
     def one_of(styles: Sequence[Column], is_random: bool) -> Column:
-        style = F.get(F.array(*styles), F.pmod(F.hash("words"), F.lit(len(styles))))
-        sample = F.left(style, F.lit(_SAMPLE_LENGTH))
+        sample = F.get(F.array(*styles), F.pmod(F.hash("words"), F.lit(len(styles))))
         return F.struct(sample.alias("sample"), F.lit(is_random).alias("is_random"))
 
     return phrases.select(F.inline(F.array(one_of(ordinary, False), one_of(random, True))))

@@ -2,7 +2,8 @@
 
 import re
 import string
-from math import exp, fsum
+from itertools import pairwise
+from math import exp, fsum, log
 from random import Random
 
 import pytest
@@ -67,6 +68,41 @@ def test_the_ratio_comes_from_the_labelled_samples(spark):
     assert fsum(abs(exp(r) - 1) for r in fit_randomness_model(samples.limit(0)).log_ratios) == 0
 
 
+def chance_by_hand(samples, before, after):
+    """A step's smoothed chance in the chain of some samples. "^" is the start, or any odd sign."""
+    classes = ["^", string.ascii_lowercase, string.ascii_uppercase, string.digits, "+/_-"]
+    source, target = (next(c for c in classes if char in c) for char in (before, after))
+    steps = [step for sample in samples for step in pairwise(f"^{sample}")]
+    from_class = [b for a, b in steps if a in source]
+    by_class = (sum(b in target for b in from_class) + 1) / (len(from_class) + 5) / len(target)
+    from_char = [b for a, b in steps if a == before]
+    return by_class / 4 + 0.75 * (from_char.count(after) + 67 * by_class) / (len(from_char) + 67)
+
+
+def test_the_ratio_equals_two_chains_counted_by_hand(spark):
+    random = Random(6)
+    keys, names, probes = (
+        ["".join(random.choices(letters, k=random.randint(1, 60))) for _ in range(30)]
+        for letters in ("abXY01+", "aaabc_^", "abcXZ09_^")
+    )
+    rows = [(key, True) for key in keys] + [(name, False) for name in names]
+    model = fit_randomness_model(spark.createDataFrame(rows, "sample string, is_random boolean"))
+
+    def ratio_by_hand(text):
+        steps = pairwise(f"^{text}")
+        return fsum(log(chance_by_hand(keys, *s) / chance_by_hand(names, *s)) for s in steps)
+
+    scored = documents(spark, probes).withColumn("r", model.per_character(F.col("text")))
+    expected = [ratio_by_hand(probe) / len(probe) for probe in probes]
+    assert in_order(scored, "r") == pytest.approx(expected, abs=1e-4)
+
+
+def test_samples_are_whole(spark):
+    samples = samples_from_corpus(documents(spark, [f"{'a' * 30} {'b' * 30} {'c' * 30}"]))
+    lengths = {row.is_random: len(row.sample) for row in samples.collect()}
+    assert lengths[True] >= 40 and lengths[False] >= 50
+
+
 def test_the_scan_is_one_native_pass(spark, model, capsys):
     docs = spark.range(3).selectExpr("string(id) AS text")
     plan = plan_of(scan_secrets(docs, model), capsys)
