@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Container, Iterable, Iterator, Mapping, Sequence
+from itertools import chain, pairwise
 
 UNKNOWN = "unknown"
 
@@ -33,6 +34,16 @@ def label_of(identifier: str) -> str:
     return re.sub(r"-[\d.]+$", "", label) if label.startswith("cc") else label
 
 
+def before_prose(tokens: Iterable[str], known: Container[str] = RESTRICTIONS) -> Iterator[str]:
+    """The tokens before an "and", "or" or "with" that leads to a plain word and not to a licence."""
+    for token, following in pairwise(chain(tokens, [""])):
+        is_conjunction = token.upper() in _PRECEDENCE and not token.isupper()
+        is_identifier = label_of(following) in known or re.search(r"[-(\d]", following)
+        if is_conjunction and not is_identifier:
+            return
+        yield token
+
+
 def to_postfix(tokens: Iterable[str]) -> list[str]:
     """Reorder tokens by the shunting-yard method, with labels in place of the identifiers.
 

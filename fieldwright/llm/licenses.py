@@ -5,15 +5,47 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
+from itertools import product
 from typing import NamedTuple
 
 import ahocorasick
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from fieldwright.llm.license_expressions import RESTRICTIONS, UNKNOWN, evaluate, to_postfix
+from fieldwright.llm.license_expressions import (
+    RESTRICTIONS,
+    UNKNOWN,
+    before_prose,
+    evaluate,
+    to_postfix,
+)
 from fieldwright.llm.texts import FOLDED_ALPHANUMERIC, Words, map_texts
 
+# The parts of a Creative Commons name: its start, the spellings of its conditions, and its version.
+_CC_STARTS = ("cc by", "creative commons by", "creative commons attribution")
+_CC_CONDITIONS = {
+    "nc": ("nc", "noncommercial", "non commercial"),
+    "nd": ("nd", "noderivs", "no derivs", "noderivatives", "no derivatives", "no derivative"),
+    "sa": ("sa", "sharealike", "share alike"),
+}
+_CC_COMBINATIONS = ("", "nc", "nd", "sa", "nc nd", "nd nc", "nc sa", "sa nc")
+_CC_VERSIONS = ("1 0", "2 0", "2 5", "3 0", "4 0")
+
+
+def _creative_commons_notices() -> dict[str, str]:
+    """An en dash counts as a letter, so it is spelled out. A bare "cc by" needs a version."""
+    notices = {
+        joint.join(parts): "-".join(["cc-by", *sorted(conditions)])
+        for conditions in map(str.split, _CC_COMBINATIONS)
+        for parts in product(_CC_STARTS, *(_CC_CONDITIONS[name] for name in conditions))
+        for joint in (" ", "–", " – ")
+    }
+    plain = notices.pop("cc by")
+    return notices | {f"cc by {version}": plain for version in _CC_VERSIONS}
+
+
+# A copyright line often has these words, even if a licence follows that grants some of the rights.
+RESERVATION = "all rights reserved"
 # The wording of common licence notices, and the licence that each one names.
 NOTICES = {
     "under the mit license": "mit",
@@ -35,19 +67,9 @@ NOTICES = {
     "gnu affero general public license": "agpl",
     "gnu free documentation license": "gfdl",
     "cc0 1 0": "cc0",
-    "cc by 3 0": "cc-by",
-    "cc by 4 0": "cc-by",
-    "cc by sa": "cc-by-sa",
-    "cc by nd 4 0": "cc-by-nd",
-    "cc by nc": "cc-by-nc",
-    "cc by nc sa": "cc-by-nc-sa",
-    "cc by nc nd": "cc-by-nc-nd",
-    "creative commons attribution": "cc-by",
-    "creative commons attribution sharealike": "cc-by-sa",
-    "creative commons attribution noderivatives": "cc-by-nd",
-    "creative commons attribution noncommercial": "cc-by-nc",
+    **_creative_commons_notices(),
     "released into the public domain": "public-domain",
-    "all rights reserved": "proprietary",
+    RESERVATION: "proprietary",
 }
 IDENTIFIER_TAG = "spdx license identifier"
 
@@ -87,8 +109,8 @@ def scan_licenses(
     n_words:     the number of runs of digits, letters and non-ASCII characters
     matches:     every occurrence, overlapping ones too, as (word from 0, phrase, label); a tag has
                  no label of its own
-    labels:      the licences named, sorted; a notice inside a longer one does not count, and a tag
-                 with a malformed expression names `unknown`
+    labels:      the licences named, sorted; a notice inside a longer one does not count, nor does
+                 "all rights reserved" beside a known licence, and a malformed tag names `unknown`
     restriction: from 0 to 1; all tags and notices apply together, except notices joined by "or"
 
     A null or empty text, like any text without a match, has no labels and restriction 0. Texts of
@@ -130,9 +152,12 @@ def _find_hits(automaton: ahocorasick.Automaton, words: Words) -> dict[int, list
 
 def _judge(words: Words, index: int, hits: list[_Hit], restrictions: Mapping[str, float]) -> dict:
     hits.sort(key=lambda hit: (hit.first, -hit.end))
-    tags = [_read_tag(words.raw, words.ends[hit.end - 1]) for hit in hits if hit.label is None]
-    notices = _read_notices(words, [hit for hit in hits if hit.label is not None])
-    terms = [evaluate(postfix, restrictions) for postfix in tags + notices]
+    tags = [_read_tag(words, hit, restrictions) for hit in hits if hit.label is None]
+    notices = [hit for hit in hits if hit.label is not None]
+    grants = [hit for hit in notices if hit.phrase != RESERVATION]
+    if grants or any(token in restrictions for tag in tags for token in tag):
+        notices = grants
+    terms = [evaluate(postfix, restrictions) for postfix in tags + _read_notices(words, notices)]
     return {
         "n_words": words.counts[index],
         "matches": [(hit.first - words.first[index], hit.phrase, hit.label) for hit in hits],
@@ -141,9 +166,10 @@ def _judge(words: Words, index: int, hits: list[_Hit], restrictions: Mapping[str
     }
 
 
-def _read_tag(raw: bytes, position: int) -> list[str]:
+def _read_tag(words: Words, tag: _Hit, restrictions: Mapping[str, float]) -> list[str]:
+    tokens = _tag_tokens(words.raw, words.ends[tag.end - 1])
     try:
-        return to_postfix(_tag_tokens(raw, position))
+        return to_postfix(before_prose(tokens, restrictions))
     except ValueError:
         return [UNKNOWN]
 

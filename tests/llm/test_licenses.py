@@ -49,6 +49,17 @@ def test_labels_and_restrictions(spark):
         "Under the MIT License. Pictures: CC BY-NC-SA 4.0": (["cc-by-nc-sa", "mit"], 0.9),
         "the GNU General Public\nLicense, version 3": (["gpl-3"], 0.6),
         "© 2020. ALL RIGHTS RESERVED": (["proprietary"], 1.0),
+        "Creative Commons Attribution Non-Commercial 4.0": (["cc-by-nc"], 0.9),
+        "Creative Commons Attribution-NoDerivs 3.0": (["cc-by-nd"], 0.9),
+        "Creative Commons Attribution-Share Alike 3.0": (["cc-by-sa"], 0.6),
+        "Creative Commons Attribution – NoDerivs – NonCommercial": (["cc-by-nc-nd"], 0.9),
+        "CC BY-ND 3.0": (["cc-by-nd"], 0.9),
+        "CC BY 2.5, sent with cc by mail": (["cc-by"], 0.1),
+        "All rights reserved.\nRedistribution and use in source and binary forms": (["bsd"], 0.1),
+        "All rights reserved.\nSPDX-License-Identifier: MIT": (["mit"], 0.1),
+        "All rights reserved. SPDX-License-Identifier: Mine": (["mine", "proprietary"], 1.0),
+        "SPDX-License-Identifier: MIT and is maintained by us": (["mit"], 0.1),
+        "SPDX-License-Identifier: MIT and isc and Odd-1.0 or": (["isc", "mit", "odd-1"], 0.7),
         "thunder the mit licensee, acc by nc": ([], 0.0),
         "This text ends in all rights": ([], 0.0),
         "reserved, and the next one starts so": ([], 0.0),
@@ -60,15 +71,16 @@ def test_labels_and_restrictions(spark):
 
 def test_matches_equal_a_word_by_word_search(spark):
     random = Random(1)
-    parts = [*NOTICES, "cc by", "the", "é", "Under THE mit-License", "2.0"]
-    texts = [random.choice(" ,\n_é").join(random.choices(parts, k=9)) for _ in range(60)]
+    parts = [*NOTICES, *["cc by", "the", "é", "Under THE mit-License", "2.0"] * 15]
+    texts = [random.choice(" ,\n_é").join(random.choices(parts, k=9)) for _ in range(900)]
     texts += ODD_TEXTS
     for text, found in zip(texts, in_order(scan_licenses(documents(spark, texts)), "licenses")):
         words = alphanumeric_words(text)
+        joined = " ".join(words)
         expected = [
             (place, phrase)
             for phrase in NOTICES
-            if phrase in " ".join(words)
+            if phrase in joined
             for place in range(len(words))
             if words[place : place + len(phrase.split())] == phrase.split()
         ]
