@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
-from functools import reduce
 from types import SimpleNamespace
 from uuid import uuid4
 
@@ -13,22 +12,34 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 from xxhash import xxh3_64_intdigest
 
 from fieldwright.functions.columns import ColumnOrName, as_column
-from fieldwright.llm.texts import FOLDED_ALPHANUMERIC, Words, map_texts
-from fieldwright.operators.keyed import lookup
-from fieldwright.operators.ordered import with_preceding
+from fieldwright.llm.texts import (
+    FOLDED_ALPHANUMERIC,
+    Words,
+    lists_of,
+    map_texts,
+    running_total,
+    struct_of,
+)
+from fieldwright.operators.keyed import having_key_in, lookup
 from fieldwright.scratch import materialize
 
 # The base of the polynomial hash of a window's words, and its inverse modulo 2**64.
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE_BASE = pow(_BASE, -1, 1 << 64)
+# A benchmark's hash set is about this many times as large as its text.
+_SET_BYTES_PER_BYTE = 10
+# In the filter of a larger benchmark, a window sets the bits that these parts of its hash name.
+_BIT_SHIFTS = (40, 46, 52, 58)
 
 # Stands in for a removed passage. It counts as a word, so no window forms across the gap.
 ELLIPSIS = "[…]"
 
 _SPAN = pa.struct(dict.fromkeys(("first_word", "end_word", "start", "end"), pa.int64()))
+_WINDOW = pa.struct({"hash": pa.int64(), "words": pa.binary(), "span": _SPAN})
 _OVERLAP = pa.struct(
     {"n_words": pa.int64(), "spans": pa.list_(_SPAN), "item_ids": pa.list_(pa.string())}
 )
@@ -55,50 +66,43 @@ def find_benchmark_overlap(
     item_ids: the items that have an occurring window, as distinct sorted strings
 
     A benchmark of up to `max_broadcast_bytes` takes one pass and no shuffle; its hash set is about
-    ten times as large. A larger one is cut into parts of that size, with one pass for each and the
-    same result.
+    ten times as large. Of a larger one, only a filter of that size is broadcast. The corpus is still
+    read once, and a join verifies the windows that pass the filter, with the same result.
 
     Null and empty texts, of documents or items, have no words. An item without an id counts in the
     spans only. Texts of any length are read whole, and repeated rows get equal results. A window
     that several items share counts for each, and a repeated item once. An empty table stays empty,
     and an empty benchmark hits nothing. Other columns are kept; one named `output` is replaced.
     """
-    *earlier_parts, last_part = _split_benchmark(benchmark, max_broadcast_bytes)
-    if not earlier_parts:
-        return docs.withColumn(output, _overlap(_broadcast_windows(last_part, window_words), text))
-
-    digest, earlier = (f"{name}_{uuid4().hex}" for name in ("digest", "earlier"))
-    keyed = docs.withColumn(digest, F.sha2(F.coalesce(text, F.lit("")), 256))
-    found = []
-    for part in earlier_parts:
-        windows = _broadcast_windows(part, window_words)
-        hits = F.filter(F.array(_overlap(windows, text)), lambda hit: F.size(hit["spans"]) > 0)
-        found.append(materialize(keyed.select(digest, F.explode(hits).alias("hit")).distinct()))
-        windows.destroy()
-    by_text = reduce(DataFrame.union, found).groupBy(digest)
-    joined = lookup(keyed, by_text.agg(F.collect_list("hit").alias(earlier)), [digest])
-    overlap = _overlap(_broadcast_windows(last_part, window_words), text, F.col(earlier))
-    return joined.withColumn(output, overlap).drop(digest, earlier)
+    items = benchmark.selectExpr("CAST(item_id AS STRING)", "CAST(text AS STRING)")
+    items = items.where("text != ''").withColumn("text", F.make_valid_utf8("text"))
+    (size,) = items.agg(F.sum(F.octet_length(F.concat_ws(" ", "item_id", "text")))).first()
+    if (size or 0) <= max_broadcast_bytes:
+        return docs.withColumn(output, _overlap(_broadcast_windows(items, window_words), text))
+    windows = materialize(items.select("item_id", F.inline(_all_windows(window_words))))
+    hash_filter = _broadcast_filter(windows, _SET_BYTES_PER_BYTE * max_broadcast_bytes)
+    return _verify_by_join(docs, _candidates(hash_filter, text), windows, output)
 
 
 def drop_contaminated(
-    docs: DataFrame, benchmark: DataFrame, window_words: int = 10, text: str = "text"
+    docs: DataFrame, benchmark: DataFrame, window_words: int = 10, **options
 ) -> DataFrame:
     """The rows in which `find_benchmark_overlap` finds nothing, null and empty texts among them."""
     overlap = f"overlap_{uuid4().hex}"
-    found = find_benchmark_overlap(docs, benchmark, window_words, text=text, output=overlap)
+    found = find_benchmark_overlap(docs, benchmark, window_words, output=overlap, **options)
     return found.where(F.size(f"{overlap}.spans") == 0).drop(overlap)
 
 
 def cut_contaminated(
-    docs: DataFrame, benchmark: DataFrame, window_words: int = 10, text: str = "text"
+    docs: DataFrame, benchmark: DataFrame, window_words: int = 10, text: str = "text", **options
 ) -> DataFrame:
     """All rows, with `ELLIPSIS` in place of each span that `find_benchmark_overlap` finds.
 
     Texts without a span, null and empty ones among them, stay as they are.
     """
     overlap = f"overlap_{uuid4().hex}"
-    found = find_benchmark_overlap(docs, benchmark, window_words, text=text, output=overlap)
+    options |= {"text": text, "output": overlap}
+    found = find_benchmark_overlap(docs, benchmark, window_words, **options)
     return found.withColumn(text, replace_spans(text, f"{overlap}.spans", ELLIPSIS)).drop(overlap)
 
 
@@ -116,19 +120,6 @@ def replace_spans(text: ColumnOrName, spans: ColumnOrName, filler: str) -> Colum
     return F.when(as_column(text).isNotNull(), replaced)
 
 
-def _split_benchmark(benchmark: DataFrame, max_bytes: int) -> list[DataFrame]:
-    """Parts that exceed `max_bytes` by less than their last item."""
-    items = benchmark.selectExpr("CAST(item_id AS STRING)", "CAST(text AS STRING)")
-    items = items.where("text != ''").withColumn("text", F.make_valid_utf8("text"))
-    size = F.octet_length(F.concat_ws(" ", "item_id", "text")).cast("bigint")
-    if (items.agg(F.sum(size)).first()[0] or 0) <= max_bytes:
-        return [items]
-    placed = with_preceding(items.distinct(), [], ["text", "item_id"], sums={"before": size})
-    placed = materialize(placed.selectExpr("item_id", "text", f"before DIV {max_bytes} AS part"))
-    parts = sorted(row.part for row in placed.select("part").distinct().collect())
-    return [placed.where(F.col("part") == part).drop("part") for part in parts]
-
-
 def _broadcast_windows(items: DataFrame, window_words: int) -> Broadcast:
     """A static hash set: windows sorted by hash, and a table of the leading bits that occur."""
     table = items.toArrow()
@@ -163,27 +154,21 @@ def _hash_prefixes(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return np.append(np.uint64(0), np.cumsum(hashes * powers)), scales
 
 
-def _overlap(windows: Broadcast, text: str, *earlier: Column) -> Column:
-    """The overlap with these windows, united with a list of `earlier` overlaps if there is one."""
-
-    def scan(texts: pa.Array, known: pa.Array | None = None) -> pa.Array:
+def _overlap(windows: Broadcast, text: str) -> Column:
+    def scan(texts: pa.Array) -> pa.Array:
         words = Words(texts, FOLDED_ALPHANUMERIC)
         ranges, items = defaultdict(list), defaultdict(set)
         for first, end, item_ids in _occurrences(windows.value, words):
             index = words.text_of[first]
             ranges[index].append((first - words.first[index], end - words.first[index]))
             items[index] |= item_ids
-        for index, overlaps in enumerate([] if known is None else known.to_pylist()):
-            for overlap in overlaps or ():
-                ranges[index] += [(s["first_word"], s["end_word"]) for s in overlap["spans"]]
-                items[index].update(overlap["item_ids"])
         rows = [
             (count, _locate(words, index, _unite(ranges[index])), sorted(items[index] - {None}))
             for index, count in enumerate(words.counts.tolist())
         ]
         return pa.array(rows, _OVERLAP)
 
-    return map_texts(scan, _OVERLAP, text, *earlier)
+    return map_texts(scan, _OVERLAP, text)
 
 
 def _occurrences(windows: SimpleNamespace, words: Words) -> Iterator[tuple[int, int, set]]:
@@ -208,6 +193,94 @@ def _occurrences(windows: SimpleNamespace, words: Words) -> Iterator[tuple[int,
                 yield first, first + length, items_with[spelled]
 
 
+def _all_windows(window_words: int) -> Column:
+    def cut(texts: pa.Array) -> pa.Array:
+        words = Words(texts, FOLDED_ALPHANUMERIC)
+        return _describe(words, *words.windows(window_words), *_hash_prefixes(words))
+
+    return map_texts(cut, pa.list_(_WINDOW), "text")
+
+
+def _broadcast_filter(windows: DataFrame, max_bytes: int) -> Broadcast:
+    """A Bloom filter of the windows' hashes in 64-bit cells, and the lengths that windows have."""
+    length = F.expr("span.end_word - span.first_word")
+    count, lengths = windows.agg(F.count("*"), F.collect_set(length)).first()
+    cells = np.zeros(min(count, max_bytes // 8) + 1, np.int64)
+    bits = " | ".join(f"shiftleft(1L, int(shiftright(hash, {by}) & 63))" for by in _BIT_SHIFTS)
+    filled = windows.groupBy(F.pmod("hash", F.lit(len(cells)))).agg(F.bit_or(F.expr(bits)))
+    places, values = filled.toArrow().columns
+    cells[places.to_numpy()] = values.to_numpy()
+    return windows.sparkSession.sparkContext.broadcast((cells, lengths))
+
+
+def _candidates(hash_filter: Broadcast, text: str) -> Column:
+    """A text's `n_words`, and those of its `windows` that pass the filter."""
+
+    def scan(texts: pa.Array) -> pa.Array:
+        (cells, lengths), words = hash_filter.value, Words(texts, FOLDED_ALPHANUMERIC)
+        sums, scales = _hash_prefixes(words)
+        passes = np.zeros((len(scales), len(lengths)), bool)
+        for column, length in enumerate(lengths):
+            first = np.flatnonzero(np.arange(len(scales)) + length <= words.first[words.text_of + 1])
+            hashes = ((sums[first + length] - sums[first]) * scales[first]).view(np.int64)
+            bits = np.bitwise_or.reduce([1 << (hashes >> by & 63) for by in _BIT_SHIFTS])
+            passes[first, column] = cells[hashes % len(cells)] & bits == bits
+        first, column = np.nonzero(passes)
+        end = first + np.array(lengths, np.int64)[column]
+        return struct_of(n_words=words.counts, windows=_describe(words, first, end, sums, scales))
+
+    return map_texts(scan, pa.struct({"n_words": pa.int64(), "windows": pa.list_(_WINDOW)}), text)
+
+
+def _describe(
+    words: Words, first: np.ndarray, end: np.ndarray, sums: np.ndarray, scales: np.ndarray
+) -> pa.Array:
+    """For each text, the hash, the words and the span of the windows from `first` to `end`."""
+    text_of = words.text_of[first]
+    points = running_total(np.frombuffer(words.raw, np.uint8) & 0xC0 != 0x80)
+    span = struct_of(
+        first_word=first - words.first[text_of],
+        end_word=end - words.first[text_of],
+        start=points[words.starts[first]] - points[words.offsets[text_of]],
+        end=points[words.ends[end - 1]] - points[words.offsets[text_of]],
+    )
+    hashes = ((sums[end] - sums[first]) * scales[first]).view(np.int64)
+    spelled = [words.joined[a:b] for a, b in zip(words.bounds[first], words.bounds[end])]
+    windows = struct_of(hash=hashes, words=pa.array(spelled, pa.binary()), span=span)
+    return lists_of(windows, first.searchsorted(words.first))
+
+
+def _verify_by_join(
+    docs: DataFrame, candidates: Column, windows: DataFrame, output: str
+) -> DataFrame:
+    row, scan, hits, items = (f"{name}_{uuid4().hex}" for name in ("row", "scan", "hits", "items"))
+    scanned = materialize(docs.withColumns({scan: candidates, row: F.monotonically_increasing_id()}))
+    found = scanned.select(row, F.inline(f"{scan}.windows"))
+    found = materialize(having_key_in(found, windows.select("words")))
+    owners = windows.select("words", "item_id").distinct()
+    owned = lookup(found.select(row, "words").distinct(), owners, ["words"], "inner")
+
+    def unite_spans(spans: list[dict]) -> list[tuple[int, ...]]:
+        starts = {span["first_word"]: span["start"] for span in spans}
+        ends = {span["end_word"]: span["end"] for span in spans}
+        ranges = _unite((span["first_word"], span["end_word"]) for span in spans)
+        return [(first, end, starts[first], ends[end]) for first, end in ranges]
+
+    def unite(lists: pa.Array) -> pa.Array:
+        return pa.array((unite_spans(spans.as_py()) for spans in lists), pa.list_(_SPAN))
+
+    spans = found.groupBy(row).agg(F.collect_list("span").alias(hits))
+    spans = spans.withColumn(hits, F.arrow_udf(unite, from_arrow_type(pa.list_(_SPAN)))(hits))
+    item_ids = owned.groupBy(row).agg(F.sort_array(F.collect_set("item_id")).alias(items))
+    overlap = F.struct(
+        F.col(f"{scan}.n_words").alias("n_words"),
+        F.coalesce(hits, F.array()).alias("spans"),
+        F.coalesce(items, F.array()).alias("item_ids"),
+    )
+    joined = scanned.join(materialize(spans.join(item_ids, row)), row, "left")
+    return joined.withColumn(output, overlap).drop(row, scan, hits, items)
+
+
 def _unite(ranges: Iterable[tuple[int, int]]) -> list[list[int]]:
     united: list[list[int]] = []
     for first, end in sorted(ranges):

@@ -11,6 +11,7 @@ from fieldwright.llm.decontamination import (
     find_benchmark_overlap,
 )
 from tests.llm.corpus import LONG_TEXT, ODD_TEXTS, alphanumeric_words, documents, in_order
+from tests.support.compare import values
 
 
 def benchmark_of(spark, items):
@@ -47,8 +48,8 @@ def babble(random, words):
     return "".join(random.choice("aAbcé😀") + random.choice([" ", ", ", "\n"]) for _ in range(words))
 
 
-@pytest.mark.parametrize("max_bytes", [1 << 20, 150])
-def test_overlap_is_exact_in_one_part_or_several(spark, max_bytes):
+@pytest.mark.parametrize("max_bytes", [1 << 20, 20])
+def test_overlap_is_exact_by_hash_set_and_by_filter_and_join(spark, max_bytes):
     random = Random(13)
     items = [(n, babble(random, random.randint(3, 9))) for n in range(8, 20)]
     items += [(20, None), (21, "..."), (None, "c c c"), (9, "b é b"), items[0], (22, items[1][1])]
@@ -57,9 +58,27 @@ def test_overlap_is_exact_in_one_part_or_several(spark, max_bytes):
     assert_overlaps(spark, texts, items, 5, max_broadcast_bytes=max_bytes)
 
 
-def test_hits_are_verified_when_all_hashes_collide(spark, monkeypatch):
+@pytest.mark.parametrize("max_bytes", [1 << 20, 0])
+def test_hits_are_verified_when_all_hashes_collide(spark, monkeypatch, max_bytes):
     monkeypatch.setattr(decontamination, "xxh3_64_intdigest", bool)
-    assert_overlaps(spark, ["a b c", "c b a", "x y z a"], [(1, "a b c"), (2, "y z a")], 3)
+    texts, items = ["a b c", "c b a", "x y z a"], [(1, "a b c"), (2, "y z a")]
+    assert_overlaps(spark, texts, items, 3, max_broadcast_bytes=max_bytes)
+
+
+def test_a_benchmark_far_beyond_the_limit_takes_one_pass_over_the_corpus(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    docs = documents(spark, [f"so item {n} asks" for n in range(0, 200, 10)])
+    docs = docs.mapInArrow(counted, docs.schema).selectExpr("*", "1 AS words", "2 AS span")
+    benchmark = benchmark_of(spark, [(n, f"Item {n} asks this") for n in range(100)])
+    kept = drop_contaminated(docs, benchmark, 3, max_broadcast_bytes=100)
+    assert kept.columns == docs.columns
+    assert values(kept, "doc_id") == [*range(10, 20)] and read.value == 20
 
 
 def test_documents_or_spans_are_removed(spark):
