@@ -1,5 +1,9 @@
 """The kernel approximation, the distributed fit and the calibration."""
 
+import re
+import string
+from collections import Counter
+from itertools import pairwise
 from random import Random
 
 import numpy as np
@@ -15,7 +19,7 @@ from fieldwright.llm.quality_classifier import (
     score_quality,
 )
 from fieldwright.llm.texts import rows_of
-from tests.llm.corpus import ODD_TEXTS, documents, in_order, prose
+from tests.llm.corpus import ODD_TEXTS, documents, in_order, prose, whitespace_words
 
 
 def test_fourier_features_approximate_the_gaussian_kernel():
@@ -47,6 +51,65 @@ def test_partition_sums_give_the_ridge_fit_of_all_rows_and_learn_a_ring(spark):
     assert abs(scores[700:].mean() - inside[700:].mean()) < 0.05
 
 
+def statistics_by_hand(text):
+    words = whitespace_words(text)
+    lines = [line for line in (text or "").split("\n") if whitespace_words(line)]
+    letters, triples = "".join(words), list(zip(words, words[1:], words[2:]))
+    counts = Counter(triples)
+    repeated = {at + n for at, triple in enumerate(triples) if counts[triple] > 1 for n in range(3)}
+    kinds = ("[A-Z]", "[0-9]", "[.?]", "[-,;:'\"()]", "!", "[#*$%&|<>]")
+    sizes = [(len(words), [text]), (len(letters), words), (len(words), lines)]
+    shares = [
+        *((len(re.findall(kind, letters)), letters) for kind in kinds),
+        (len(set(words)), words),
+        (sum(a == b for a, b in pairwise(words)), words),
+        (len(repeated), words),
+        (sum(word.strip(string.punctuation).lower() in ("home", "login") for word in words), words),
+        (len(lines) - len(set(lines)), lines),
+        (sum(line.rstrip().rstrip(')"').endswith(tuple(".?!")) for line in lines), lines),
+    ]
+    sizes, shares = ([n / max(len(whole), 1) for n, whole in ratios] for ratios in (sizes, shares))
+    return [*np.log1p(sizes), *np.sqrt(shares)]
+
+
+def test_statistics_equal_counting_by_hand(spark):
+    random = Random(8)
+    words = 'a a b Éa, 42 (end.) "Why?" NO! #|> [Home] login ~'.split() + ["\n"] * 4
+    texts = [" ".join(random.choices(words, k=random.randrange(80))) for _ in range(100)]
+    docs = documents(spark, texts + ODD_TEXTS).withColumn("statistics", document_statistics("text"))
+    expected = list(map(statistics_by_hand, texts + ODD_TEXTS))
+    assert np.allclose(in_order(docs, "statistics"), expected)
+
+
+def test_calibration_equals_refitting_without_each_row_and_the_min_max_formula(spark):
+    random = np.random.default_rng(2)
+    points = random.normal(size=(60, STATISTICS))
+    labels = (points[:, 0] + random.normal(size=60) > 0).astype(int)
+    examples = spark.createDataFrame(pa.table({"statistics": rows_of(points), "quality": labels}))
+    model = fit_quality_model(examples, features=16, ridge=0.1)
+
+    def left_out(row):
+        waves = model.fourier(rows_of(points))
+        others, known = np.delete(waves, row, axis=0), np.delete(labels, row)
+        inverse = np.linalg.pinv(others.T @ others + 0.1 * np.eye(17), hermitian=True)
+        return (waves[row] @ inverse @ others.T @ known).round(3)
+
+    scores = np.array([left_out(row) for row in range(60)])
+
+    def mean_label(low, high):
+        return labels[(scores >= low) & (scores <= high)].mean()
+
+    def isotonic(score):
+        highs = scores[scores >= score]
+        return max(min(mean_label(low, high) for high in highs) for low in scores[scores <= score])
+
+    fitted = np.array([isotonic(score) for score in scores])
+    assert sorted(set(model.chances)) == pytest.approx(sorted(set(fitted)))
+    for level, chance in zip(model.levels, model.chances):
+        pooled = scores[np.isclose(fitted, chance)]
+        assert pooled.min() <= level.round(6) <= pooled.max()
+
+
 def test_junk_scores_low_and_odd_texts_get_a_score(spark):
     random = Random(5)
     spoilers = [str.upper, lambda t: t.replace(" ", " | "), lambda t: f"{t[:6]} " * 90]

@@ -8,6 +8,7 @@ from random import Random
 import duckdb
 import pytest
 from pyspark.sql import functions as F
+from xxhash import xxh64_hexdigest
 
 import corpus_pipeline
 from fieldwright.duckdb_sql import sql_for
@@ -94,6 +95,15 @@ def test_the_secret_report_lists_and_digests_the_spans(spark, tmp_path):
     assert ",".join(span for span in row["spans"].split(",") if "random" not in span) == base
 
 
+def test_fingerprints_are_sixteen_hex_digits(spark, tmp_path):
+    words = [f"word{number}" for number in range(60)]
+    docs = [{"doc_id": n, "text": text} for n, text in enumerate([None, *map(str.upper, words)])]
+    groups = queries.near_duplicate_groups(spark, save_corpus(tmp_path, docs))
+    expected = ["0" * 16, *(xxh64_hexdigest(word.encode(), seed=42) for word in words)]
+    assert {digits[0] for digits in expected[1:]} >= {"0", "f"}
+    assert values(groups, "doc_id", "fingerprint") == list(enumerate(expected))
+
+
 def test_empty_tables_give_no_rows(spark, tmp_path):
     functions = [*QUERIES, corpus_pipeline.run]
     assert run_all(spark, save_corpus(tmp_path), functions) == [[]] * len(functions)

@@ -1,6 +1,7 @@
 """The lookup table and the placement of documents."""
 
 from collections import Counter
+from hashlib import sha256
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,6 +11,25 @@ from tests.llm.corpus import plan_of
 from tests.support.compare import values
 
 
+def table_by_hand(shards, slots, seed):
+    wishes = {}
+    for shard in sorted(shards):
+        digest = sha256(f"{seed}:{shard}".encode()).hexdigest()
+        first, step = int(digest[:16], 16), int(digest[16:32], 16) % (slots - 1) + 1
+        wishes[shard] = [(first + rank * step) % slots for rank in range(slots)]
+    table = [None] * slots
+    while None in table:
+        for shard, wanted in wishes.items():
+            for slot in [slot for slot in wanted if table[slot] is None][:1]:
+                table[slot] = shard
+    return table
+
+
+@pytest.mark.parametrize("shards, slots, seed", [([5], 2, 0), ([9, 2, 4], 7, 0), (range(9), 211, 3)])
+def test_shards_claim_their_first_free_wish_in_turn(shards, slots, seed):
+    assert fill_lookup_table(shards, slots, seed) == table_by_hand(shards, slots, seed)
+
+
 @pytest.mark.parametrize("shards, slots", [(1, 2), (7, 7), (10, 1009), (64, 65_537)])
 def test_shards_own_equal_numbers_of_slots(shards, slots):
     owned = Counter(fill_lookup_table(range(shards), slots))
