@@ -24,6 +24,20 @@ def size_of(spark: SparkSession, folder: str) -> int:
     return fs.getContentSummary(located).getLength()
 
 
+def fingerprint(spark: SparkSession, path: str) -> str:
+    """A text that changes when a file is replaced or a folder gains files; empty if it is absent."""
+    fs, located = _locate(spark, path)
+    if not fs.exists(located):
+        return ""
+    modified = fs.getFileStatus(located).getModificationTime()
+    return f"{fs.getContentSummary(located).getLength()} bytes at {modified}"
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, located = _locate(spark, path)
+    return fs.getFileStatus(located).isDirectory()
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     fs, located = _locate(spark, path)
     fs.mkdirs(located)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,6 +13,9 @@ from fieldwright.tables import DECIMAL
 PLAIN_DECIMAL = r"\A *[+-]?[0-9]+(\.[0-9]{1,4})? *\z"
 RUNNING_NUMBER = r"\A[0-9]{1,18}\z"
 
+# A rule for comparing names and folios: two match if it makes the same text of them.
+Matching = Callable[[ColumnOrName], Column]
+
 
 def cast_number(text: ColumnOrName, sql_type: str = DECIMAL, shape: str = PLAIN_DECIMAL) -> Column:
     """Read text of the given shape as a number; other text and numbers that overflow are null.
@@ -33,6 +36,11 @@ def format_line(columns: Sequence[ColumnOrName], separator: str) -> Column:
     return F.array_join(F.array(*(as_column(c).cast("string") for c in columns)), separator, "null")
 
 
+def exact_name(name: ColumnOrName) -> Column:
+    """A name as it is spelled."""
+    return as_column(name)
+
+
 def collated_name(name: ColumnOrName) -> Column:
     """A name as a database compares it when it ignores case and trailing spaces."""
     return F.lower(F.rtrim(name))

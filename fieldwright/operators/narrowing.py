@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldwright import files
+from fieldwright.functions.text import Matching, exact_name
 from fieldwright.operators.keyed import having_key_in
 from fieldwright.session import shared_property
 
@@ -26,28 +27,56 @@ class KeyFilter:
 
     The few keys of a poll are listed in the scan's filter, so that Parquet's own statistics and
     Bloom filters skip all other data unread. More keys are matched by a semi-join; ids grow with
-    time, so their range still spares the scan most files.
+    time, so their range still spares the scan most files. Text is compared by `matching`.
     """
 
-    def __init__(self, keys: DataFrame, maybe_few: bool = True) -> None:
+    def __init__(
+        self, keys: DataFrame, maybe_few: bool = True, matching: Matching = exact_name
+    ) -> None:
         ((self.column, self._type),) = keys.dtypes
-        self.keys = keys.dropna().distinct()
-        self._maybe_few = maybe_few
+        self.keys = keys.select(matching(self.column).alias(self.column)).dropna().distinct()
+        self.matching = matching
+        self._maybe_few = maybe_few and self._type in ("string", "int", "bigint")
 
     @property
     def is_short(self) -> bool:
         """Whether the keys are few enough to be listed."""
-        return self._listed is not None
+        return self.listed is not None
 
-    def leading_to(self, keys: DataFrame) -> KeyFilter:
+    @shared_property
+    def listed(self) -> list | None:
+        """The keys, or None if they are too many."""
+        if not self._maybe_few:
+            return None
+        limit = _setting(self.keys, MAX_LISTED_SETTING)
+        keys = [key for (key,) in self.keys.take(limit + 1)]
+        return keys if len(keys) <= limit else None
+
+    @property
+    def values(self) -> list | None:
+        """All stored values that match, if they can be listed."""
+        return self.listed if self.matching is exact_name else None
+
+    @shared_property
+    def range(self) -> tuple[int | None, int | None]:
+        """The lowest and the highest of many integer keys."""
+        if self.is_short or self._type not in ("int", "bigint"):
+            return None, None
+        return tuple(self.keys.agg(F.min(self.column), F.max(self.column)).first())
+
+    def leading_to(self, keys: DataFrame, matching: Matching = exact_name) -> KeyFilter:
         """A filter on keys that follow from these. If these are many, those are not listed."""
-        return KeyFilter(keys, maybe_few=self.is_short)
+        return KeyFilter(keys, self.is_short, matching)
 
     def condition(self, column: str) -> Column:
         """A condition for the scan, which at least the rows with one of the keys meet."""
-        if self.is_short:
-            return F.expr(f"`{column}` IN ({', '.join(self._listed)})" if self._listed else "false")
-        return F.lit(True) if self._type == "string" else F.col(column).between(*self._range)
+        if not self.is_short:
+            return F.lit(True) if None in self.range else F.col(column).between(*self.range)
+        if self.values is None:
+            return self.matching(column).isin(self.listed)
+        as_literal = _text_literal if self._type == "string" else str
+        literals = ", ".join(map(as_literal, self.listed))
+        return F.expr(f"`{column}` IN ({literals})" if literals else "false")
 
     def pays_off_on(self, table: DataFrame) -> bool:
         return self.is_short or _is_large(table)
@@ -61,26 +90,10 @@ class KeyFilter:
     def select(self, table: DataFrame, column: str | None = None) -> DataFrame:
         """Exactly the rows that have one of the keys."""
         column = column or self.column
-        if not self.is_short:
-            return having_key_in(table, self.keys.toDF(column))
-        return table.where(self.condition(column))
-
-    @shared_property
-    def _listed(self) -> list[str] | None:
-        """The keys as SQL literals, or None if they are too many."""
-        if not self._maybe_few:
-            return None
-        limit = _setting(self.keys, MAX_LISTED_SETTING)
-        keys = [key for (key,) in self.keys.take(limit + 1)]
-        if len(keys) > limit:
-            return None
-        if self._type == "string":
-            return [f"string(X'{key.encode().hex()}')" for key in keys]
-        return [str(key) for key in keys]
-
-    @shared_property
-    def _range(self) -> tuple[int | None, int | None]:
-        return tuple(self.keys.agg(F.min(self.column), F.max(self.column)).first())
+        if self.is_short:
+            return table.where(self.condition(column))
+        keyed = table.withColumn("_key", self.matching(column))
+        return having_key_in(keyed, self.keys.toDF("_key")).drop("_key")
 
 
 def narrow_to(table: DataFrame, keys: DataFrame) -> DataFrame:
@@ -88,6 +101,10 @@ def narrow_to(table: DataFrame, keys: DataFrame) -> DataFrame:
     return KeyFilter(keys).narrow(table) if _is_large(table) else table
 
 
+def _text_literal(text: str) -> str:
+    return f"string(X'{text.encode().hex()}')"
+
+
 def _is_large(table: DataFrame) -> bool:
     threshold = _setting(table, NARROW_FROM_SETTING)
     paths = map(unquote, table.inputFiles())

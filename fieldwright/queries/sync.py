@@ -30,7 +30,8 @@ from fieldwright.settings import ERP_CODES, REQUISITION, USAGE, Form
 from fieldwright.sources.changes import Change, Target, replace_rows
 from fieldwright.sources.database_target import DatabaseTarget
 from fieldwright.sources.embedded import copy_tables, embedded_database
-from fieldwright.sources.store import Part, Store
+from fieldwright.sources.parts import Part
+from fieldwright.sources.store import Store
 from fieldwright.tables import DOCUMENT_EXT, DOCUMENT_FISCAL, DOCUMENTS, ERP_TABLES, ITEMS, PRODUCTS
 
 SMALL_CATALOG = (Form("frm-req-01", REQUISITION, 17), Form("frm-use-01", USAGE, 6))

@@ -11,91 +11,63 @@ from __future__ import annotations
 import json
 import logging
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import asdict, dataclass, replace
-from functools import partial
-from itertools import count
-from uuid import uuid4
+from dataclasses import asdict, replace
+from datetime import datetime
+from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldwright import files
+from fieldwright.functions.times import wall_clock
 from fieldwright.operators.keyed import union_by_name
 from fieldwright.operators.narrowing import KeyFilter
 from fieldwright.session import run_together
-from fieldwright.sources.changes import Change, describe, replace_rows
+from fieldwright.sources.changes import Change, describe
+from fieldwright.sources.parts import HIDING_ACTIONS, Part, TableFiles, Wanted, tagged, untagged
 from fieldwright.tables import Table
 
 logger = logging.getLogger(__name__)
 
-# Small row groups and pages are the units that a lookup by key can skip.
-_PARQUET_LAYOUT = {
-    "parquet.block.row.count.limit": 100_000,
-    "parquet.page.row.count.limit": 1_000,
-    "parquet.bloom.filter.adaptive.enabled": True,
-    "parquet.bloom.filter.max.bytes": 512 * 1024,
-}
-# For each lookup column: the writer picks the smallest of ten sizes that has this rate of errors.
-_BLOOM_FILTER = {"enabled": True, "fpp": 0.0001, "candidates.number": 10}
+# How far a table had come: its last change here and in each base, then its input's fingerprint.
+Mark = list[int | str]
+
+# A change's number is its commit's version, followed by this many bits for its place in the commit.
+_PLACE_BITS = 16
 # A part without rows is only a footer, so one of more bytes than this needs no look.
 _FOOTER_BYTES = 8 * 1024
+# The rows beneath a folder's own count as change 0.
+_ROWS_BELOW = Part("change", 0, {}, ["copy"], [])
 
 
 class ConcurrentCommit(RuntimeError):
     """Another job committed to the folder after this one read it."""
 
 
-@dataclass(frozen=True)
-class Part:
-    """One written change. Parts apply in the order of their `number`."""
-
-    action: str
-    path: str
-    number: int
-    version: int
-    updated_columns: Sequence[str] = ()
-
-    @property
-    def adds_rows(self) -> bool:
-        return self.action != "delete"
-
-    @property
-    def hides_older_rows(self) -> bool:
-        return self.action in ("upsert", "update", "delete")
-
-    @property
-    def is_whole_table(self) -> bool:
-        return self.action in ("replace", "rewrite")
-
-    def preserves(self, table: Table, column: str) -> bool:
-        """Whether its rows have the same value in a column as the older rows that they hide."""
-        is_untouched = self.action == "update" and column not in self.updated_columns
-        return is_untouched or column in table.key
-
-
 class Store:
     """The tables of a folder as of its latest commit, on top of those of a `base` folder.
 
-    The base is remembered from the first commit on, and may itself be a job's target.
+    The base is remembered from the first commit on, and may itself be a job's target. A continuous
+    job opens its target under its own name as `writer`, to tell its changes from those of others.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, base: str | None = None) -> None:
-        self.spark = spark
+    def __init__(
+        self, spark: SparkSession, folder: str, base: str | None = None, writer: str = ""
+    ) -> None:
+        self.spark, self.writer = spark, writer
         self.folder = files.full_path(spark, folder)
         self.version = self._latest_version()
         base = base and files.full_path(spark, base)
-        commit = {"base": base, "parts": {}, "progress": {}}
-        if self.version:
-            commit = self._read_commit(self.version)
+        commit = self._read_commit(self.version) if self.version else {"base": base}
         if base == self.folder:
             raise ValueError(f"{folder} cannot be both input and target")
         if base and base != commit["base"]:
             raise ValueError(f"{folder} was built on {commit['base']}, not on {base}")
         self._base = Store(spark, commit["base"]) if commit["base"] else None
-        self._parts = {name: [Part(**p) for p in parts] for name, parts in commit["parts"].items()}
-        self._inputs: dict[Table, DataFrame | None] = {}
+        self._inputs: dict[Table, DataFrame] = {}
+        self._fingerprints: dict[Table, str] = {}
         self._highest_ids: dict[str, dict] = commit.get("highest_ids", {})
-        self.progress: Mapping[str, int] = commit["progress"]
+        self._follow(commit)
 
     def has_written(self, table: Table) -> bool:
         return table.name in self._parts
@@ -103,214 +75,303 @@ class Store:
     def holds(self, table: Table) -> bool:
         if self.has_written(table):
             return True
-        return self._base.holds(table) if self._base else self._input(table) is not None
+        return self._base.holds(table) if self._base else bool(self._fingerprint(table))
+
+    def input_path(self, table: Table) -> str | None:
+        """The input file or folder of a table to which no job has written."""
+        if self.has_written(table) or not self.holds(table):
+            return None
+        return self._base.input_path(table) if self._base else self._input_path(table)
 
     def read(self, table: Table) -> DataFrame:
         """The table's current rows."""
-        return self._current(table)
+        return untagged(self._current(table))
 
     def read_or_empty(self, table: Table) -> DataFrame:
         """Like `read`, for the jobs that land a supplied table and may find none yet."""
         return self.read(table) if self.holds(table) else table.empty(self.spark)
 
-    def read_where(self, table: Table, column: str, wanted: Column) -> DataFrame:
-        """The current rows that meet a condition on one column, which reaches all scans it can."""
-        return self._current(table, column, wanted).where(wanted)
+    def read_from(self, table: Table, column: str, start: datetime) -> DataFrame:
+        """The current rows whose time in `column` is `start` or later."""
+        wanted = Wanted(column, F.col(column) >= wall_clock(start), low=start)
+        return untagged(self._current(table, wanted))
 
     def read_matching(
         self, table: Table, column: str, keys: KeyFilter, all_versions: bool = False
     ) -> DataFrame:
         """At least the current rows, or all versions, with one of the keys in `column`."""
-        versions = self.read_all_versions(table)
-        if not self.holds(table):
-            return versions
-        if all_versions:
-            return keys.narrow(versions, column)
-        if not keys.pays_off_on(versions):
-            return self.read(table)
-        return keys.select(self.read_where(table, column, keys.condition(column)), column)
+        if not self.holds(table) or keys.values == []:
+            return table.empty(self.spark)
+        read = self._all_versions if all_versions else self._current
+        if not keys.is_short and not keys.pays_off_on(self._all_versions(table)):
+            return untagged(read(table))
+        return keys.select(untagged(read(table, _wanted(column, keys))), column)
 
     def read_all_versions(self, table: Table) -> DataFrame:
         """The current rows and the older ones that they hide. This needs no join."""
-        parts = self._parts.get(table.name, [])
-        if parts and parts[0].action == "rewrite":
-            return self._stack(table, self.read(_superseded(table)), parts)
-        return self._stack(table, self._rows_below(table, Store.read_all_versions), parts)
+        return untagged(self._all_versions(table))
 
     def read_appended(self, table: Table, after_version: int = 0) -> DataFrame:
         """The rows that the commits after a version appended, as they were written."""
-        parts = self._parts.get(table.name, [])
-        while parts and parts[0].action == "rewrite" and parts[0].version > after_version + 1:
-            before = self._read_commit(parts[0].version - 1)["parts"].get(table.name, [])
-            parts = [Part(**part) for part in before] + parts[1:]
-        appended = [p for p in parts if p.action == "append" and p.version > after_version]
-        return self._stack(table, None, appended)
+        first = after_version + 1 << _PLACE_BITS
+        parts = [p for p in self._parts_of(table) if "append" in p.actions and p.last_change >= first]
+        return untagged(self._scan(table, parts).where(f"_action = 'append' AND _change >= {first}"))
+
+    def mark(self, table: Table) -> Mark:
+        """A value that changes whenever the table's rows do, and not when they are only moved."""
+        last_change = max((part.last_change for part in self._parts_of(table)), default=0)
+        return [last_change, *self._mark_below(table)]
+
+    def read_foreign(self, table: Table, since: Mark, column: str, keys: KeyFilter) -> DataFrame:
+        """At least the row versions with one of the keys that other writers added after a mark."""
+        added = self._added_since(table, since, _wanted(column, keys), ignoring=self.writer)
+        return keys.select(union_by_name(added), column) if added else table.empty(self.spark)
 
     def highest_id(self, column: str, *tables: Table) -> int:
         """The highest value that an id column has had in any of the tables, 0 if none.
 
         The next commit records the answer, so that later calls read only what was added since.
         """
-        held = [table for table in tables if self.holds(table)]
         name = " ".join([column, *(table.name for table in tables)])
-        state = {"version": self.version, "below": [self._state_below(table) for table in held]}
-        known = self._highest_ids.get(name, {"id": None, "below": None})
-        read_up_to = known["version"] if known["below"] == state["below"] else None
-        unread = [rows for table in held for rows in self._versions_after(table, read_up_to)]
+        known = self._highest_ids.get(name, {"id": None, "marks": [[]] * len(tables)})
+        unread = [rows for since in zip(tables, known["marks"]) for rows in self._added_since(*since)]
         ids = [known["id"]]
         if unread:
-            ids += union_by_name(unread).agg(F.max(column)).first()
+            ids += union_by_name([rows.select(column) for rows in unread]).agg(F.max(column)).first()
         highest = max((value for value in ids if value is not None), default=None)
-        self._highest_ids[name] = state | {"id": highest}
+        self._highest_ids[name] = {"id": highest, "marks": list(map(self.mark, tables))}
         return highest or 0
 
     def commit(self, changes: Sequence[Change], progress: Mapping[str, int] | None = None) -> None:
-        """Apply the changes in order, all or none, and record a stream's `progress` with them."""
-        numbers = count(max((parts[-1].number for parts in self._parts.values()), default=0) + 1)
-        writes = [partial(self._part_to_list, change, next(numbers)) for change in changes]
-        parts = dict(self._parts)
-        for change, part in zip(changes, run_together(self.spark, writes)):
-            if part is not None:
-                earlier = [] if part.is_whole_table else parts.get(change.table.name, [])
-                parts[change.table.name] = [*earlier, part]
+        """Apply the changes in order, all or none, and record a stream's `progress` with them.
 
-        progress = {**self.progress, **(progress or {})}
-        commit = {
-            "base": self._base and self._base.folder,
-            "parts": {name: [asdict(part) for part in listed] for name, listed in parts.items()},
-            "highest_ids": self._highest_ids,
-            "progress": progress,
-        }
-        try:
-            files.publish_text(self.spark, self._commit_file(self.version + 1), json.dumps(commit))
-        except FileExistsError as error:
-            raise ConcurrentCommit(f"{self.folder} has moved past commit {self.version}") from error
-        self.version, self._parts, self.progress = self.version + 1, parts, progress
+        Beside writing them, it merges the small parts that earlier commits left in their tables.
+        """
+        tables = list({change.table.name: change.table for change in changes}.values())
+        numbered = enumerate(changes, start=self.version + 1 << _PLACE_BITS)
+        writes = [partial(self._part_to_list, change, number) for number, change in numbered]
+        merges = [partial(self._files(table).tidy, self._parts_of(table)) for table in tables]
+        done = run_together(self.spark, [*writes, *merges])
+
+        parts = {table.name: kept for table, kept in zip(tables, done[len(writes) :])}
+        below = {}
+        for change, part in zip(changes, done):
+            if change.action == "replace":
+                parts[change.table.name], below[change.table.name] = [], None
+            if part is not None:
+                parts[change.table.name].append(part)
+        self._publish(parts, below, progress or {})
         logger.info("Commit %d to %s: %s", self.version, self.folder, describe(changes))
 
     def rewrite(self, tables: Sequence[Table]) -> None:
-        """Store each table anew, as its current rows in lookup order, in one commit.
+        """Store each table anew, with the base's rows, partitioned for lookups, in one commit.
 
-        No method answers differently afterwards: replaced and deleted rows move to a side table,
-        which only `read_all_versions` reads. But rows that the base gains later stay out of sight.
+        No method answers differently afterwards: replaced and deleted rows move to a part of their
+        own. If the base's table changes later, its copied rows are disregarded and it is read again.
         """
-        changes = []
-        for table in tables:
-            current, superseded = self.read(table), table.empty(self.spark)
-            if self._may_hide_rows(table):
-                superseded = self.read_all_versions(table).exceptAll(current)
-            order = table.lookup_columns or list(table.columns)[:1]
-            changes.append(Change(table, "rewrite", current.orderBy(*order)))
-            changes.append(replace_rows(_superseded(table), superseded.orderBy(*order)))
-        self.commit(changes)
+        below = {t.name: self._mark_below(t) for t in tables if not self._is_replaced(t)}
+        written = run_together(self.spark, [partial(self._rewritten, table) for table in tables])
+        self._publish({table.name: parts for table, parts in zip(tables, written)}, below, {})
+        logger.info("Commit %d to %s: %d tables rewritten", self.version, self.folder, len(tables))
 
     def write_part(self, change: Change, number: int) -> Part:
         """Write a change's rows, which stay invisible until a commit lists them."""
-        path = f"{change.table.name}/part={number}/attempt={uuid4().hex[:12]}"
-        layout = _PARQUET_LAYOUT | {
-            f"parquet.bloom.filter.{option}#{column}": value
-            for column in change.table.lookup_columns
-            for option, value in _BLOOM_FILTER.items()
-        }
-        change.rows.write.options(**layout).parquet(f"{self.folder}/{path}")
-        return Part(change.action, path, number, self.version + 1, change.updated_columns)
+        table, altered = change.table, change.updated_columns
+        if change.action in ("upsert", "delete"):
+            altered = [column for column in table.columns if column not in table.key]
+        part = Part("change", number, {self.writer: number}, [change.action], altered)
+        return self._files(table).write(tagged(change.rows, number, change.action), part)
 
     def _part_to_list(self, change: Change, number: int) -> Part | None:
         """The written change, or None if it turns out to change nothing.
 
-        A poll has no rows for most tables, and every later batch would open each listed part.
+        A large one never waits for a merge. A continuous job partitions it for its later lookups.
         """
-        part = self.write_part(change, number)
-        if part.is_whole_table or not self.has_written(change.table):
+        part, stored = self.write_part(change, number), self._files(change.table)
+        if part.size > stored.partition_bytes:
+            part = replace(part, role="merged")
+            return stored.merge([part]) if self.writer else stored.measure(part)
+        if change.action == "replace" or not self.has_written(change.table):
             return part
-        is_small = files.size_of(self.spark, f"{self.folder}/{part.path}") <= _FOOTER_BYTES
-        return None if is_small and self._scan(change.table, [part]).isEmpty() else part
+        return None if part.size <= _FOOTER_BYTES and stored.scan([part]).isEmpty() else part
+
+    def _rewritten(self, table: Table) -> list[Part]:
+        stored, size, current = self._files(table), self._size(table), self._current(table)
+        whole = Part.covering([_ROWS_BELOW, *self._parts_of(table)])
+        halves = {"current": current}
+        if self._may_hide_rows(table):
+            halves["superseded"] = self._all_versions(table, with_deletes=True).exceptAll(current)
+        return [
+            stored.write_partitioned(rows, replace(whole, role=role), size)
+            for role, rows in halves.items()
+        ]
+
+    def _current(self, table: Table, wanted: Wanted | None = None) -> DataFrame:
+        """Stack the parts on the base, leaving out each row whose key a later change hides."""
+        parts, below = self._parts_of(table), self._below(table, Store._current, wanted)
+        live = [p for p in parts if p.adds_rows and p.role != "superseded" and p.may_hold(wanted)]
+        oldest = 0 if below else min((part.first_change for part in live), default=float("inf"))
+        hiding = [
+            part
+            for part in parts
+            if part.hides_older_rows and part.last_change > oldest
+            if below or not part.is_rewritten
+            if part.may_hold(wanted) or wanted.column in part.altered
+        ]
+        if not hiding:
+            return self._stack(table, below, live, wanted)
+        newest = max(part.last_change for part in hiding)
+        older = self._stack(table, below, [p for p in live if p.first_change < newest], wanted)
+        same_key = " AND ".join(f"older.`{name}` <=> later.`{name}`" for name in table.key)
+        kept = older.alias("older").join(
+            self._hiding_rows(table, hiding, wanted, older).alias("later"),
+            F.expr(f"{same_key} AND older._change < later._change"),
+            "left_anti",
+        )
+        return self._stack(table, [kept], [p for p in live if p.first_change >= newest], wanted)
+
+    def _hiding_rows(
+        self, table: Table, parts: list[Part], wanted: Wanted | None, older: DataFrame
+    ) -> DataFrame:
+        """At least the rows that hide one of the wanted `older` ones.
 
-    def _input(self, table: Table) -> DataFrame | None:
-        if table not in self._inputs:
-            path = f"{self.folder}/{table.name}.parquet"
-            present = files.exists(self.spark, path)
-            reader = self.spark.read.schema(table.ddl)
-            self._inputs[table] = reader.parquet(path) if present else None
-        return self._inputs[table]
-
-    def _versions_after(self, table: Table, version: int | None) -> list[DataFrame]:
-        """At least the rows that were written after a commit, or ever; no frame if none were."""
-        later = [part for part in self._parts.get(table.name, []) if part.version > (version or 0)]
-        if version is not None and later and later[0].action == "rewrite":
-            version, later = (version if later[0].version == version + 1 else None), later[1:]
-        if version is None:
-            return [self.read_all_versions(table)]
-        return [self._stack(table, None, later)] if later else []
-
-    def _state_below(self, table: Table) -> list[int]:
-        """Numbers that change whenever the table changes beneath this folder's own parts."""
+        Where they may differ from those in the wanted column, many are searched by key instead.
+        """
+        altering = [part for part in parts if wanted and wanted.column in part.altered]
+        rows = self._scan(table, [part for part in parts if part not in altering], wanted)
+        if sum(part.size for part in altering) > self._files(table).partition_bytes:
+            key = table.key[0]
+            is_keyed = older.where(F.col(key).isNull()).isEmpty()
+            by_key = _wanted(key, KeyFilter(older.select(key))) if is_keyed else None
+            rows = rows.union(self._scan(table, altering, by_key))
+        elif altering:
+            rows = rows.union(self._scan(table, altering))
+        return rows.where(F.col("_action").isin(*HIDING_ACTIONS))
+
+    def _all_versions(
+        self, table: Table, wanted: Wanted | None = None, with_deletes: bool = False
+    ) -> DataFrame:
+        parts, below = self._parts_of(table), self._below(table, Store._all_versions, wanted)
+        if with_deletes:
+            return reduce(DataFrame.union, below, self._scan(table, parts))
+        return self._stack(table, below, [part for part in parts if part.adds_rows], wanted)
+
+    def _added_since(
+        self, table: Table, mark: Mark, wanted: Wanted | None = None, ignoring: str | None = None
+    ) -> list[DataFrame]:
+        """At least the rows written after a mark, or ever for an empty one; no frame if none."""
+        seen, *mark_below = mark or [0]
+        later = [
+            part
+            for part in self._parts_of(table)
+            if any(n > seen for writer, n in part.last_changes.items() if writer != ignoring)
+        ]
+        added = []
+        if later:
+            added.append(untagged(self._stack(table, [], later, wanted).where(f"_change > {seen}")))
+        if self._is_replaced(table) or mark_below == self._mark_below(table):
+            return added
         if self._base is not None:
-            return [self._base.version, *self._base._state_below(table)]
-        path = f"{self.folder}/{table.name}.parquet"
-        return [files.size_of(self.spark, path) if files.exists(self.spark, path) else 0]
-
-    def _may_hide_rows(self, table: Table) -> bool:
-        parts = self._parts.get(table.name, [])
-        if any(part.hides_older_rows for part in parts):
-            return True
-        if parts and parts[0].is_whole_table:
-            return parts[0].action == "rewrite" and not self.read(_superseded(table)).isEmpty()
-        return self._base is not None and self._base._may_hide_rows(table)
-
-    def _rows_below(
-        self, table: Table, read: Callable[[Store, Table], DataFrame]
-    ) -> DataFrame | None:
-        """What lies beneath this folder's own parts, taken from the base with `read`."""
-        if self.has_written(table) and self._parts[table.name][0].is_whole_table:
-            return None
+            return added + self._base._added_since(table, mark_below, wanted)
+        return added + self._input(table)
+
+    def _below(
+        self, table: Table, read: Callable[..., DataFrame], wanted: Wanted | None
+    ) -> list[DataFrame]:
+        """The frame, if any, beneath this folder's own parts, taken from the base with `read`."""
+        if self._is_replaced(table) or self._has_fresh_copy(table):
+            return []
         if table.supplied and not self.holds(table):
             raise FileNotFoundError(f"no table {table.name} in {(self._base or self).folder}")
         if self._base is None:
-            return self._input(table)
-        return read(self._base, table) if self._base.holds(table) else None
+            found = [rows.where(wanted.condition) if wanted else rows for rows in self._input(table)]
+        else:
+            found = [untagged(read(self._base, table, wanted))] if self._base.holds(table) else []
+        return [tagged(rows, 0, *_ROWS_BELOW.actions) for rows in found]
 
-    def _current(
-        self, table: Table, column: str | None = None, wanted: Column | None = None
+    def _stack(
+        self, table: Table, below: list[DataFrame], parts: list[Part], wanted: Wanted | None
     ) -> DataFrame:
-        """Stack the parts on the base, leaving out each row whose key a later part hides.
+        if below and not parts:
+            return below[0]
+        added = self._scan(table, parts, wanted)
+        if any("delete" in part.actions for part in parts):
+            added = added.where("_action != 'delete'")
+        return reduce(DataFrame.union, [*below, added])
 
-        Given a condition on a column, the result is right only for the rows that meet it.
-        """
-        parts = self._parts.get(table.name, [])
-        below = self._rows_below(table, partial(Store._current, column=column, wanted=wanted))
-        hiding = [part for part in parts if part.hides_older_rows]
-        cut = parts.index(hiding[-1]) if hiding else 0
-        exposed = [part for part in parts[:cut] if part.adds_rows]
-        if not hiding or (below is None and not exposed):
-            return self._stack(table, below, parts)
-        older = self._scan(table, exposed)
-        if below is not None:
-            older = below.selectExpr("*", "0L AS part").union(older)
-        preserving = [part for part in hiding if column and part.preserves(table, column)]
-        later = self._scan(table, [part for part in hiding if part not in preserving])
-        if preserving:
-            later = later.union(self._scan(table, preserving).where(wanted))
-        same_key = " AND ".join(f"older.`{name}` <=> later.`{name}`" for name in table.key)
-        is_hidden = F.expr(f"{same_key} AND older.part < later.part")
-        kept = older.alias("older").join(later.alias("later"), is_hidden, "left_anti").drop("part")
-        return self._stack(table, kept, parts[cut:])
-
-    def _stack(self, table: Table, below: DataFrame | None, parts: list[Part]) -> DataFrame:
-        adding = [part for part in parts if part.adds_rows]
-        if below is not None and not adding:
-            return below
-        added = self._scan(table, adding).drop("part")
-        return added if below is None else below.union(added)
-
-    def _scan(self, table: Table, parts: list[Part]) -> DataFrame:
-        """The rows of the parts, each with the number of its `part`."""
-        if not parts:
-            return table.empty(self.spark).selectExpr("*", "0L AS part")
-        reader = self.spark.read.schema(f"{table.ddl}, part bigint, attempt string")
-        paths = [f"{self.folder}/{part.path}" for part in parts]
-        rows = reader.option("basePath", f"{self.folder}/{table.name}").parquet(*paths)
-        return rows.drop("attempt")
+    def _scan(self, table: Table, parts: list[Part], wanted: Wanted | None = None) -> DataFrame:
+        rows = self._files(table).scan(parts, wanted)
+        has_stale_copy = any(p.is_rewritten for p in parts) and not self._has_fresh_copy(table)
+        return rows.where("_change > 0") if has_stale_copy else rows
+
+    def _is_replaced(self, table: Table) -> bool:
+        return self._taken_from_below.get(table.name, []) is None
+
+    def _has_fresh_copy(self, table: Table) -> bool:
+        copied = self._taken_from_below.get(table.name)
+        return copied is not None and copied == self._mark_below(table)
+
+    def _may_hide_rows(self, table: Table) -> bool:
+        hides = any(part.hides_older_rows for part in self._parts_of(table))
+        return hides or (self._base is not None and self._base._may_hide_rows(table))
+
+    def _size(self, table: Table) -> int:
+        own = sum(part.size for part in self._parts_of(table))
+        if self._is_replaced(table) or self._has_fresh_copy(table):
+            return own
+        if self._base is not None:
+            return own + self._base._size(table)
+        if not self._fingerprint(table):
+            return own
+        return own + files.size_of(self.spark, self._input_path(table))
+
+    def _mark_below(self, table: Table) -> Mark:
+        return self._base.mark(table) if self._base else [self._fingerprint(table)]
+
+    def _fingerprint(self, table: Table) -> str:
+        if table not in self._fingerprints:
+            self._fingerprints[table] = files.fingerprint(self.spark, self._input_path(table))
+        return self._fingerprints[table]
+
+    def _input(self, table: Table) -> list[DataFrame]:
+        if not self._fingerprint(table):
+            return []
+        if table not in self._inputs:
+            self._inputs[table] = self.spark.read.schema(table.ddl).parquet(self._input_path(table))
+        return [self._inputs[table]]
+
+    def _input_path(self, table: Table) -> str:
+        return f"{self.folder}/{table.name}.parquet"
+
+    def _parts_of(self, table: Table) -> list[Part]:
+        return self._parts.get(table.name, [])
+
+    def _files(self, table: Table) -> TableFiles:
+        return TableFiles(self.spark, self.folder, table)
+
+    def _publish(
+        self, parts: dict[str, list[Part]], below: dict[str, Mark | None], progress: Mapping
+    ) -> None:
+        commit = {
+            "base": self._base and self._base.folder,
+            "parts": {name: list(map(asdict, own)) for name, own in (self._parts | parts).items()},
+            "taken_from_below": self._taken_from_below | below,
+            "highest_ids": self._highest_ids,
+            "progress": {**self.progress, **progress},
+        }
+        try:
+            files.publish_text(self.spark, self._commit_file(self.version + 1), json.dumps(commit))
+        except FileExistsError as error:
+            raise ConcurrentCommit(f"{self.folder} has moved past commit {self.version}") from error
+        self.version += 1
+        self._follow(commit)
+
+    def _follow(self, commit: dict) -> None:
+        listed = commit.get("parts", {})
+        self._parts = {name: [Part(**part) for part in parts] for name, parts in listed.items()}
+        # For a rewritten table the mark of the rows that it copied, and for a replaced one None.
+        self._taken_from_below: dict[str, Mark | None] = commit.get("taken_from_below", {})
+        self.progress: Mapping[str, int] = commit.get("progress", {})
 
     def _latest_version(self) -> int:
         """Commits are numbered without gaps, so a few probes find the last without a listing."""
@@ -329,5 +390,5 @@ class Store:
         return f"{self.folder}/_commits/{version:08d}.json"
 
 
-def _superseded(table: Table) -> Table:
-    return replace(table, name=f"{table.name}_superseded", supplied=False)
+def _wanted(column: str, keys: KeyFilter) -> Wanted:
+    return Wanted(column, keys.condition(column), keys.values, *keys.range)

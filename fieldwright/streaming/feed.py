@@ -43,6 +43,7 @@ FIRST_LISTINGS = Table(
 WINDOW_COUNTS = Table(
     "poll_window_counts",
     key=("window_start", "window_end"),
+    looked_up_by=("window_end",),
     columns={"window_start": TIME, "window_end": TIME, "activities": "bigint", "visible": "bigint"},
 )
 
@@ -110,8 +111,7 @@ def start_window_counts(
                 F.count_if(F.col("visible_at") <= F.col("window_end")).alias("visible"),
             )
         )
-        in_reach = F.col("window_end") > wall_clock(earliest)
-        stored = target.read_where(WINDOW_COUNTS, "window_end", in_reach)
+        stored = target.read_from(WINDOW_COUNTS, "window_end", earliest)
         totals = add_to_totals(counts, stored, WINDOW_COUNTS.key)
         return [upsert_rows(WINDOW_COUNTS, totals)]
 

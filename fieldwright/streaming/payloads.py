@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fieldwright.functions.payloads import flag_emergency, slot_text
-from fieldwright.functions.times import wall_clock
 from fieldwright.operators.forms import (
     REQUISITION_SLOTS,
     lookup_cost_center,
@@ -31,6 +30,7 @@ from fieldwright.tables import FORMS, LOCATIONS, TIME, Table
 EMERGENCY_ALERTS = Table(
     "emergency_alerts",
     key=("guid",),
+    looked_up_by=("fetched_at",),
     columns={
         "guid": "string",
         "fetched_at": TIME,
@@ -76,8 +76,7 @@ def start_emergency_alerts(
         if earliest is None:
             return []
         columns = ["cost_center", "fetched_at", "fetch_id"]
-        in_reach = F.col("fetched_at") >= wall_clock(earliest - within)
-        earlier = target.read(EMERGENCY_ALERTS).where(in_reach)
+        earlier = target.read_from(EMERGENCY_ALERTS, "fetched_at", earliest - within)
         located = emergencies.select(columns).union(earlier.select(columns)).dropna()
         counts = count_trailing(located, *columns, within).withColumnRenamed("count", "recent")
         alerts = (

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fieldwright.functions.times import wall_clock
 from fieldwright.operators.feed import explode_entries, listed_guids, parse_lists
 from fieldwright.operators.forms import attach_details, first_payloads
 from fieldwright.operators.keyed import add_to_totals, having_key_in, lookup, without_key_in
@@ -86,8 +85,7 @@ def start_window_coverage(responses: DataFrame, job: StreamJob) -> StreamingQuer
             F.count_if("failed").alias("failed"),
             F.count("guid").alias("activities"),
         )
-        in_reach = F.col("window_from") >= wall_clock(earliest)
-        stored = target.read_where(WINDOW_COVERAGE, "window_from", in_reach)
+        stored = target.read_from(WINDOW_COVERAGE, "window_from", earliest)
         totals = add_to_totals(counts, stored, window)
         flagged = totals.withColumn("needs_repoll", F.col("failed") == F.col("responses"))
         return [upsert_rows(WINDOW_COVERAGE, flagged)]

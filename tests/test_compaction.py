@@ -10,6 +10,7 @@ from fieldwright.plans.compaction import compact_target
 from fieldwright.plans.repairs import remove_surplus_requisitions
 from fieldwright.plans.sync import LEDGER, run_sync
 from fieldwright.queries.sync import compact_sync_target
+from fieldwright.sources.parts import TableFiles
 from fieldwright.sources.store import Store
 from fieldwright.tables import DOCUMENT_TABLES, DOCUMENTS, FEED, ITEMS, PAYLOADS, PRODUCTS
 from tests.support.compare import values
@@ -31,15 +32,15 @@ def test_readers_and_later_runs_notice_no_rewrite(spark, tmp_path, target_dir, m
     first_poll = Store(spark, input_dir).read(FEED).where("seq = 1")
     erp = run_sync(spark, input_dir, target_dir, NOW, feed=first_poll, kinds=["usage"])
     remove_surplus_requisitions(erp)
-    before, write_part = all_rows(erp), Store.write_part
+    before, write = all_rows(erp), TableFiles.write
 
-    def fail_on_items(store, change, number):
-        if change.table is ITEMS:
+    def fail_on_items(stored, *arguments):
+        if stored.table is ITEMS:
             raise OSError("lost")
-        return write_part(store, change, number)
+        return write(stored, *arguments)
 
     with monkeypatch.context() as patch, pytest.raises(OSError, match="lost"):
-        patch.setattr(Store, "write_part", fail_on_items)
+        patch.setattr(TableFiles, "write", fail_on_items)
         compact_target(spark, target_dir)
     assert Store(spark, target_dir).version == erp.version
 

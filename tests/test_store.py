@@ -17,6 +17,7 @@ from fieldwright.sources.changes import (
     update_rows,
     upsert_rows,
 )
+from fieldwright.sources.parts import MERGE_FROM
 from fieldwright.sources.store import ConcurrentCommit, Store
 from fieldwright.tables import FEED, PAYLOADS, Table
 from tests.support.compare import values
@@ -78,13 +79,13 @@ def test_no_answer_depends_on_the_number_of_commits_or_on_a_rewrite(spark, stock
     store.commit([append_rows(STOCK, stock({100: 0})), delete_rows(STOCK, stock({100: 0}))])
     for step in range(50):
         store.commit([append_rows(STOCK, stock({step: step}))])
-    for files in (50, 1, 1):
+    for most_files in (2 * MERGE_FROM, 1, 1):
         store = Store(spark, target_dir)
         assert store.highest_id("id", STOCK) == 100
         assert values(store.read_all_versions(STOCK), "id") == [*range(50), 100]
         assert values(store.read_appended(STOCK, after_version=11), "id") == [*range(10, 50)]
         assert content(store) == [(step, step) for step in range(50)]
-        assert files <= len(store.read(STOCK).inputFiles()) < 2 * files
+        assert len(store.read(STOCK).inputFiles()) <= most_files
         store.rewrite([STOCK])
 
 
