@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fieldwright import files
 from fieldwright.catalog import all_queries
-from fieldwright.functions.times import day_of
+from fieldwright.functions.times import HOUR, day_of
 from fieldwright.plans import repairs
+from fieldwright.plans.backfill import FAILED_WINDOWS, backfill
 from fieldwright.plans.compaction import compact_target
 from fieldwright.plans.event_report import write_event_report
 from fieldwright.plans.increments import load_range
@@ -23,16 +24,16 @@ from fieldwright.plans.staging import clear_staging, stage_into
 from fieldwright.plans.sync import LEDGER, onboard_form, run_sync, run_sync_with_settings, sync_into
 from fieldwright.scratch import scratch_scope
 from fieldwright.session import build_session
-from fieldwright.settings import LOOKBACK, POLL_PERIOD, REQUISITION, USAGE, Form
+from fieldwright.settings import LOOKBACK, MATCHINGS, POLL_PERIOD, REQUISITION, USAGE, Form
 from fieldwright.sources.archive import archive_payloads
 from fieldwright.sources.changes import Target
 from fieldwright.sources.database import extract_by_month
 from fieldwright.sources.database_target import DatabaseTarget
-from fieldwright.sources.polling import PollSchedule, poll_lists
+from fieldwright.sources.polling import PollSchedule
 from fieldwright.sources.responses import LiveResponses
-from fieldwright.sources.service import HttpFormService
+from fieldwright.sources.service import ServiceClient
 from fieldwright.sources.store import Store
-from fieldwright.streaming.landing import start_landing, start_live_staging, start_live_sync
+from fieldwright.streaming.landing import follow_service, start_live_staging, start_live_sync
 from fieldwright.streaming.runner import StreamJob, watch_folder
 from fieldwright.streaming.staging import start_staging
 from fieldwright.streaming.sync import start_sync
@@ -76,7 +77,9 @@ def build_parser() -> argparse.ArgumentParser:
     sync.add_argument("--revisit", nargs="+", choices=["ignored", "orphan", "expired"], default=[])
     add(_sync_with_settings, "settings", times=["now"])
     add(_sync_range, "input", "target", times=["start", "end", "now"])
-    add(_sync_database, "input", "connection", times=["now"])
+    sync_database = add(_sync_database, "input", "connection", times=["now"])
+    refill = add(_backfill, "service", "input", "target", times=["start", "end", "now"])
+    refill.add_argument("--request-length", type=_seconds, default=HOUR, metavar="SECONDS")
     retry = add(_retry_rejected, "input", "target", times=["now"])
     retry.add_argument("--service", metavar="PATH", help="fetch the activities again first")
 
@@ -105,7 +108,9 @@ def build_parser() -> argparse.ArgumentParser:
 
     follow = add(_follow_feed, "source", "input", "target", "checkpoint")
     poll = add(_poll, "service", "target", "checkpoint", times=["start"])
-    poll.add_argument("--zone", required=True, help="the service's, such as America/Mexico_City")
+    for command in (poll, refill):
+        command.add_argument("--zone", required=True, help="the service's, such as Europe/Madrid")
+    poll.add_argument("--polls-per-batch", type=int, default=PollSchedule.polls_per_batch)
     poll.add_argument("--then", choices=["sync", "stage"], help="what to do with each landed batch")
     poll.add_argument("--input", metavar="PATH", help="the form catalog and ERP tables, to sync")
     lists = add(_follow_lists, "source", "input", "target", "checkpoint")
@@ -116,7 +121,9 @@ def build_parser() -> argparse.ArgumentParser:
     for stream in (follow, poll):
         stream.add_argument("--lookback", type=_seconds, default=LOOKBACK, metavar="SECONDS")
         stream.add_argument("--deliveries", metavar="PATH", help="where booked documents arrive")
-    for command in (stage, follow, poll, lists):
+    for command in (sync, sync_database, refill, follow, poll):
+        command.add_argument("--matching", choices=MATCHINGS, default="exact", help="of names")
+    for command in (stage, refill, follow, poll, lists):
         command.add_argument("--connection", metavar="PATH", help="write to this database instead")
 
     query = add(_query, "input")
@@ -128,7 +135,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 def _sync(spark: SparkSession, args: Arguments) -> None:
     """Load new requisitions and apply usage reports."""
-    options = {"kinds": args.kinds, "revisit": args.revisit}
+    options = {"kinds": args.kinds, "revisit": args.revisit, "matching": MATCHINGS[args.matching]}
     _show_ledger(run_sync(spark, args.input, args.target, args.now, **options))
 
 
@@ -145,10 +152,20 @@ def _sync_range(spark: SparkSession, args: Arguments) -> None:
 def _sync_database(spark: SparkSession, args: Arguments) -> None:
     """Sync into the database whose JDBC url and properties are in a JSON file."""
     erp = _database(spark, args)
-    sync_into(Store(spark, args.input), erp, args.now)
+    sync_into(Store(spark, args.input), erp, args.now, matching=MATCHINGS[args.matching])
     _show_ledger(erp)
 
 
+def _backfill(spark: SparkSession, args: Arguments) -> None:
+    """Ask the service for the activities from the start until before the end, and sync them."""
+    target = Store(spark, args.target, base=args.input)
+    erp = _database(spark, args) or target
+    times = (args.start, args.end, args.now, args.request_length, args.zone)
+    backfill(_service(spark, args), target, *times, erp=erp, matching=MATCHINGS[args.matching])
+    _show_ledger(erp)
+    erp.read(FAILED_WINDOWS).orderBy("window_from").show()
+
+
 def _retry_rejected(spark: SparkSession, args: Arguments) -> None:
     """Check quarantined activities on their newest payload, and sync the sound ones."""
     target = Store(spark, args.target, base=args.input)
@@ -207,8 +224,7 @@ def _report_events(spark: SparkSession, args: Arguments) -> None:
 def _follow_feed(spark: SparkSession, args: Arguments) -> None:
     """Sync continuously from feed files that arrive in the source folder."""
     feed = watch_folder(spark, args.source, FEED.ddl)
-    options = {"erp": _database(spark, args), "deliveries": _deliveries(spark, args)}
-    start_sync(feed, _stream_job(args), args.lookback, **options).awaitTermination()
+    start_sync(feed, _stream_job(args), **_sync_options(spark, args)).awaitTermination()
 
 
 def _follow_lists(spark: SparkSession, args: Arguments) -> None:
@@ -219,17 +235,14 @@ def _follow_lists(spark: SparkSession, args: Arguments) -> None:
 
 def _poll(spark: SparkSession, args: Arguments) -> None:
     """Poll the service whose addresses and login are in a JSON file, and land what it returns."""
-    service = _service(spark, args)
-    schedule = PollSchedule(args.start, period=args.period, lookback=args.lookback, zone=args.zone)
-    lists, source = poll_lists(spark, service, schedule), LiveResponses(service)
-    job = _stream_job(args)
+    timing = (args.period, args.lookback, args.zone)
+    schedule = PollSchedule(args.start, None, *timing, polls_per_batch=args.polls_per_batch)
+    then = {}
     if args.then == "sync":
-        options = {"erp": _database(spark, args), "deliveries": _deliveries(spark, args)}
-        query = start_live_sync(lists, job, source, args.lookback, **options)
+        then = {"start": start_live_sync, **_sync_options(spark, args)}
     elif args.then == "stage":
-        query = start_live_staging(lists, job, source, _database(spark, args))
-    else:
-        query = start_landing(lists, job, source)
+        then = {"start": start_live_staging, "database": _database(spark, args)}
+    query = follow_service(spark, _service(spark, args), schedule, _stream_job(args), **then)
     query.awaitTermination()
 
 
@@ -249,8 +262,8 @@ def _queries(spark: SparkSession, args: Arguments) -> None:
         print(f"{name}: {inspect.getdoc(function).splitlines()[0]}")
 
 
-def _service(spark: SparkSession, args: Arguments) -> HttpFormService:
-    return HttpFormService(**json.loads(files.read_text(spark, args.service)))
+def _service(spark: SparkSession, args: Arguments) -> ServiceClient:
+    return ServiceClient.from_json(files.read_text(spark, args.service))
 
 
 def _database(spark: SparkSession, args: Arguments) -> DatabaseTarget | None:
@@ -259,8 +272,13 @@ def _database(spark: SparkSession, args: Arguments) -> DatabaseTarget | None:
     return DatabaseTarget.from_json(spark, files.read_text(spark, args.connection))
 
 
-def _deliveries(spark: SparkSession, args: Arguments) -> DataFrame | None:
-    return None if args.deliveries is None else watch_folder(spark, args.deliveries, DOCUMENTS.ddl)
+def _sync_options(spark: SparkSession, args: Arguments) -> dict:
+    return {
+        "lookback": args.lookback,
+        "erp": _database(spark, args),
+        "deliveries": args.deliveries and watch_folder(spark, args.deliveries, DOCUMENTS.ddl),
+        "matching": MATCHINGS[args.matching],
+    }
 
 
 def _stream_job(args: Arguments) -> StreamJob:

@@ -66,7 +66,7 @@ def parse_lists(responses: DataFrame) -> DataFrame:
     return responses.select("*", evaluated_once(list_entries("body")).alias("entries"))
 
 
-def explode_entries(lists: DataFrame) -> DataFrame:
+def explode_entries(lists: DataFrame, *columns: str) -> DataFrame:
     """One row per entry of parsed lists, and one at position 0 for an empty or failed list."""
     status = F.when(F.col("entries").isNull(), "failed").when(F.size("entries") == 0, "empty")
     return (
@@ -80,6 +80,7 @@ def explode_entries(lists: DataFrame) -> DataFrame:
             "status",
             "entry.GUID AS guid",
             "entry.Consecutive AS consecutive",
+            *columns,
         )
     )
 

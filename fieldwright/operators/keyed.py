@@ -8,6 +8,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fieldwright.functions.text import Matching, exact_name
+
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: str, *totals: Column) -> DataFrame:
     """Each key's row with the lowest `order`, plus any named aggregates over all its rows.
@@ -44,6 +46,16 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return rows.join(table, same_key, how).selectExpr(*own, *added)
 
 
+def lookup_name(
+    rows: DataFrame, table: DataFrame, name: str, matching: Matching, keys: Sequence[str] = ()
+) -> DataFrame:
+    """`lookup` by `keys` and a name, which the table holds in the form that `matching` gives it."""
+    if matching is exact_name:
+        return lookup(rows, table, [*keys, name])
+    named = rows.withColumn("_name", matching(name))
+    return lookup(named, table.withColumnRenamed(name, "_name"), [*keys, "_name"]).drop("_name")
+
+
 def having_key_in(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows whose values in the columns of `keys` occur there."""
     return lookup(rows, keys.distinct(), keys.columns, "left_semi")

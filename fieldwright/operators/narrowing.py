@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from itertools import accumulate
 from urllib.parse import unquote
 
@@ -96,6 +97,10 @@ class KeyFilter:
         return having_key_in(keyed, self.keys.toDF("_key")).drop("_key")
 
 
+# Finds at least the rows of a table that have one of the keys.
+Lookup = Callable[[KeyFilter], DataFrame]
+
+
 def narrow_to(table: DataFrame, keys: DataFrame) -> DataFrame:
     """`KeyFilter.narrow` for a job that runs once: with a small table, the keys stay unread."""
     return KeyFilter(keys).narrow(table) if _is_large(table) else table

@@ -10,26 +10,31 @@ from pyspark.sql import functions as F
 
 from fieldwright.functions.columns import or_zero
 from fieldwright.functions.payloads import flag_emergency
+from fieldwright.functions.text import Matching, exact_name
 from fieldwright.functions.times import wall_clock
-from fieldwright.operators.keyed import lookup, without_key_in
+from fieldwright.operators.keyed import lookup_name, without_key_in
 from fieldwright.operators.ordered import assign_ids
 from fieldwright.settings import ERP_CODES, ErpCodes
 from fieldwright.tables import DOCUMENT_EXT, DOCUMENT_FISCAL, DOCUMENTS, ITEMS, PRODUCTS, Table
 
 
-def lookup_contact(requisitions: DataFrame, contacts: DataFrame) -> DataFrame:
+def lookup_contact(
+    requisitions: DataFrame, contacts: DataFrame, matching: Matching = exact_name
+) -> DataFrame:
     """Add the lowest `contact_id` that has the technician's name, 0 if there is none."""
-    lowest = contacts.groupBy(F.col("contact_name").alias("technician")).agg(
+    lowest = contacts.groupBy(matching("contact_name").alias("technician")).agg(
         F.min("contact_id").alias("contact_id")
     )
-    return lookup(requisitions, lowest, ["technician"]).fillna({"contact_id": 0})
+    return lookup_name(requisitions, lowest, "technician", matching).fillna({"contact_id": 0})
 
 
-def find_new_products(lines: DataFrame, products: DataFrame, order: Sequence[str]) -> DataFrame:
-    """The names that the catalog lacks, each with the `order` and unit of its first line."""
-    firsts = lines.groupBy("product_name").agg(F.min(F.struct(*order, "unit")).alias("first"))
-    unknown = without_key_in(firsts, products.select("product_name"))
-    return unknown.select("product_name", "first.*")
+def find_new_products(
+    lines: DataFrame, products: DataFrame, order: Sequence[str], matching: Matching = exact_name
+) -> DataFrame:
+    """The names that the catalog lacks, each with its first line's `order`, unit and spelling."""
+    name = matching("product_name").alias("name")
+    first = F.min(F.struct(*order, "unit", "product_name")).alias("first")
+    return without_key_in(lines.groupBy(name).agg(first), products.select(name)).select("first.*")
 
 
 def build_products(
@@ -38,30 +43,37 @@ def build_products(
     order: Sequence[str],
     start_after: int,
     codes: ErpCodes = ERP_CODES,
+    matching: Matching = exact_name,
 ) -> DataFrame:
     """Unpriced catalog rows for the unknown names, with and numbered by their first `order`."""
-    unknown = find_new_products(lines, products, order)
+    unknown = find_new_products(lines, products, order, matching)
     numbered = assign_ids(unknown, order, "product_id", start_after)
     unpriced = {"unit_sale": F.col("unit"), "price_list": F.lit(None)}
     return numbered.withColumns(_fixed_values(PRODUCTS, codes) | unpriced)
 
 
-def lookup_product(lines: DataFrame, products: DataFrame) -> DataFrame:
+def lookup_product(
+    lines: DataFrame, products: DataFrame, matching: Matching = exact_name
+) -> DataFrame:
     """Add the lowest `catalog_product_id` that has the line's name, and that `price_list`."""
-    lowest = products.groupBy("product_name").agg(
+    lowest = products.groupBy(matching("product_name").alias("product_name")).agg(
         F.min("product_id").alias("catalog_product_id"),
         F.min_by("price_list", "product_id").alias("price_list"),
     )
-    return lookup(lines, lowest, ["product_name"])
+    return lookup_name(lines, lowest, "product_name", matching)
 
 
 def build_documents(
-    requisitions: DataFrame, contacts: DataFrame, now: datetime, codes: ErpCodes = ERP_CODES
+    requisitions: DataFrame,
+    contacts: DataFrame,
+    now: datetime,
+    codes: ErpCodes = ERP_CODES,
+    matching: Matching = exact_name,
 ) -> DataFrame:
     """One header per requisition, dated at the processing time."""
     return _fill(
         DOCUMENTS,
-        lookup_contact(requisitions, contacts),
+        lookup_contact(requisitions, contacts, matching),
         codes,
         folio=F.col("consecutive"),
         activity_guid=F.col("guid"),
@@ -81,11 +93,16 @@ def build_document_fiscal(requisitions: DataFrame, codes: ErpCodes = ERP_CODES)
     return _fill(DOCUMENT_FISCAL, requisitions, codes)
 
 
-def build_items(lines: DataFrame, products: DataFrame, codes: ErpCodes = ERP_CODES) -> DataFrame:
+def build_items(
+    lines: DataFrame,
+    products: DataFrame,
+    codes: ErpCodes = ERP_CODES,
+    matching: Matching = exact_name,
+) -> DataFrame:
     """One item per line, at its product's list price. `products` must hold every line's name."""
     return _fill(
         ITEMS,
-        lookup_product(lines, products),
+        lookup_product(lines, products, matching),
         codes,
         description=F.col("product_name"),
         qty_requested=F.col("quantity"),

@@ -12,20 +12,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldwright.functions.columns import or_zero
+from fieldwright.functions.text import Matching, exact_name
 from fieldwright.functions.times import interval, wall_clock
 from fieldwright.operators.forms import explode_lines
-from fieldwright.operators.keyed import having_key_in, last_per_key, lookup
+from fieldwright.operators.keyed import having_key_in, last_per_key, lookup, lookup_name
 
 
-def lookup_parent(reports: DataFrame, documents: DataFrame) -> DataFrame:
+def lookup_parent(
+    reports: DataFrame, documents: DataFrame, matching: Matching = exact_name
+) -> DataFrame:
     """Add each report's parent: the lowest `document_id`, of any type, that has its folio.
 
     `candidates` counts the documents with that folio. An orphan has none, and a null parent.
     """
-    parents = documents.groupBy(F.col("folio").alias("parent_folio")).agg(
+    parents = documents.groupBy(matching("folio").alias("parent_folio")).agg(
         F.min("document_id").alias("document_id"), F.count("*").alias("candidates")
     )
-    return lookup(reports, parents, ["parent_folio"]).fillna({"candidates": 0})
+    return lookup_name(reports, parents, "parent_folio", matching).fillna({"candidates": 0})
 
 
 def mark_current(reports: DataFrame) -> DataFrame:
@@ -46,25 +49,34 @@ def latest_reports(reports: DataFrame, applied_before: DataFrame) -> DataFrame:
     return last_per_key(contenders, ["document_id"], "seq").where(F.col("guid").isNotNull())
 
 
-def reported_quantities(reports: DataFrame, *columns: str) -> DataFrame:
-    """Per report, which `columns` identify, and product: the `quantity` of its last line."""
+def reported_quantities(
+    reports: DataFrame, *columns: str, matching: Matching = exact_name
+) -> DataFrame:
+    """Per report, which `columns` identify, and product: the `quantity` of its last line.
+
+    The `product_name` is in the form that `matching` gives it.
+    """
     return (
         explode_lines(reports, *columns)
-        .groupBy(*columns, "product_name")
+        .groupBy(*columns, matching("product_name").alias("product_name"))
         .agg(F.max_by("quantity", "line_number").alias("quantity"))
     )
 
 
-def keep_catalog_lines(lines: DataFrame, products: DataFrame) -> DataFrame:
+def keep_catalog_lines(
+    lines: DataFrame, products: DataFrame, matching: Matching = exact_name
+) -> DataFrame:
     """Leave out the lines whose product is not in the catalog; a report never registers one."""
-    return having_key_in(lines, products.select("product_name"))
+    return having_key_in(lines, products.select(matching("product_name").alias("product_name")))
 
 
-def apply_used_quantities(items: DataFrame, quantities: DataFrame, report_key: str) -> DataFrame:
+def apply_used_quantities(
+    items: DataFrame, quantities: DataFrame, report_key: str, matching: Matching = exact_name
+) -> DataFrame:
     """Set `quantity` and `qty_used` of reported items: to what their report says, else to 0."""
     used = quantities.selectExpr(report_key, "product_name AS description", "quantity AS _used")
     return (
-        lookup(items, used, [report_key, "description"])
+        lookup_name(items, used, "description", matching, [report_key])
         .withColumns({"quantity": or_zero("_used"), "qty_used": or_zero("_used")})
         .drop("_used")
     )

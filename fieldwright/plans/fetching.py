@@ -73,7 +73,7 @@ def request_details(guids: DataFrame, source: ResponseSource, landed: DataFrame)
 def as_fetches(responses: DataFrame, landing: Store, now: datetime) -> DataFrame:
     """The answered requests as payload rows whose ids, with gaps, follow the landed ones."""
     last_id = landing.highest_id("fetch_id", PAYLOADS)
-    return responses.where(F.col("error").isNull()).withColumns(
+    return responses.where("found").withColumns(
         {"fetch_id": F.monotonically_increasing_id() + (last_id + 1), "fetched_at": wall_clock(now)}
     )
 
@@ -120,7 +120,8 @@ def refresh_cost_centers(payloads: DataFrame, source: ResponseSource, target: St
             .groupBy("location_guid")
             .agg(F.count("*").alias("activities"))
         )
-        answers = source.locations(sites.select("location_guid")).select(
+        responses = source.locations(sites.select("location_guid"))
+        answers = responses.where("found OR error IS NOT NULL").select(
             "location_guid",
             F.col("error").isNull().alias("answered"),
             location_cost_center("payload").alias("cost_center"),

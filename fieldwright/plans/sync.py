@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime
+from functools import partial
 from itertools import chain
 from typing import Any, Self
 
@@ -12,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldwright import files
+from fieldwright.functions.text import Matching, exact_name
 from fieldwright.operators import usage
 from fieldwright.operators import requisitions as build
 from fieldwright.operators.feed import first_listings
@@ -25,12 +27,13 @@ from fieldwright.operators.forms import (
     first_payloads,
 )
 from fieldwright.operators.keyed import lookup
-from fieldwright.operators.narrowing import KeyFilter
+from fieldwright.operators.narrowing import KeyFilter, Lookup
 from fieldwright.operators.ordered import assign_ids
 from fieldwright.scratch import materialize, scratch_scope
 from fieldwright.session import run_together, shared_property
 from fieldwright.settings import (
     ERP_CODES,
+    MATCHINGS,
     REQUISITION,
     USAGE,
     ErpCodes,
@@ -110,18 +113,24 @@ class SyncRun:
 
     The result is that of handling the activities one by one in arrival order, except that a report
     also finds a parent listed after it. Activities in the ledger are skipped unless their status
-    is one to `revisit`. Forms of a kind outside `kinds` are left for another run.
+    is one to `revisit`. Forms of a kind outside `kinds` are left for another run. Names and folios
+    are compared by `matching`; guids always match exactly, and stored text keeps its spelling.
+
+    `payloads` and `locations` may be functions that fetch just the needed ones. `recorded` replaces
+    the ERP's own search for the listed guids.
     """
 
     feed: DataFrame
-    payloads: DataFrame
-    locations: DataFrame
+    payloads: DataFrame | Lookup
+    locations: DataFrame | Lookup
     forms: DataFrame
     erp: Target
     now: datetime
     kinds: Sequence[str] = (REQUISITION, USAGE)
     revisit: Sequence[str] = ()
     codes: ErpCodes = field(default_factory=lambda: ERP_CODES)
+    matching: Matching = exact_name
+    recorded: Callable[[Table, str, KeyFilter], DataFrame] | None = None
 
     @classmethod
     def over(cls, inputs: Store, erp: Target, now: datetime, **options: Any) -> Self:
@@ -152,16 +161,16 @@ class SyncRun:
     def listed(self) -> KeyFilter:
         return KeyFilter(self.feed.select("guid"))
 
-    def stored(self, table: Table, keys: DataFrame) -> DataFrame:
-        """At least the rows of an ERP table with one of these keys in the column of that name."""
-        return self.erp.read_matching(table, *keys.columns, self.listed.leading_to(keys))
+    def stored(self, table: Table, names: DataFrame) -> DataFrame:
+        """At least the rows of an ERP table that match one of the names in the same column."""
+        keys = self.listed.leading_to(names, self.matching)
+        return self.erp.read_matching(table, *names.columns, keys)
 
     @shared_property
     def registered(self) -> DataFrame:
         """Guids with the first document that they are, or before a stamp were, `registered_as`."""
-        carriers = self.erp.read_matching(
-            DOCUMENTS, "activity_guid", self.listed, all_versions=True
-        )
+        find = self.recorded or partial(self.erp.read_matching, all_versions=True)
+        carriers = find(DOCUMENTS, "activity_guid", self.listed)
         return carriers.groupBy(F.col("activity_guid").alias("guid")).agg(
             F.min("document_id").alias("registered_as")
         )
@@ -169,7 +178,7 @@ class SyncRun:
     @shared_property
     def listings(self) -> DataFrame:
         """The first listings of the activities that the ledger has not settled."""
-        recorded = self.erp.read_matching(LEDGER, "guid", self.listed)
+        recorded = (self.recorded or self.erp.read_matching)(LEDGER, "guid", self.listed)
         settled = recorded.where(~F.col("status").isin(*self.revisit))
         return (
             first_listings(self.feed, "polled_at", "consecutive")
@@ -187,9 +196,10 @@ class SyncRun:
             .select(*self.listings.columns, *_CONTENT_COLUMNS)
         )
         sites = self.locations if REQUISITION in self.kinds else LOCATIONS.empty(self.spark)
-        if self.listed.pays_off_on(sites):
+        if callable(sites) or self.listed.pays_off_on(sites):
             checked = materialize(checked)
-            sites = self.listed.leading_to(checked.select("location_guid")).select(sites)
+            sound = checked.where(f"kind = '{REQUISITION}' AND reason IS NULL")
+            sites = self._only(sites, sound.select("location_guid"))
         outcome = {
             "status": F.expr("if(registered_as IS NULL, status, 'registered')"),
             "reason": F.expr("if(registered_as IS NULL, reason, NULL)"),
@@ -199,13 +209,17 @@ class SyncRun:
 
     def _with_payloads(self, listings: DataFrame) -> DataFrame:
         """Add first payloads. Those of registered activities are dropped before the shuffle."""
-        if self.listed.pays_off_on(self.payloads):
+        if callable(self.payloads) or self.listed.pays_off_on(self.payloads):
             listings = materialize(listings)
-            wanted = self.listed.leading_to(listings.where("registered_as IS NULL").select("guid"))
-            return attach_details(listings, first_payloads(wanted.select(self.payloads)))
+            wanted = listings.where("registered_as IS NULL").select("guid")
+            return attach_details(listings, first_payloads(self._only(self.payloads, wanted)))
         unregistered = lookup(self.payloads, self.registered, ["guid"], "left_anti")
         return attach_details(listings, first_payloads(unregistered))
 
+    def _only(self, rows: DataFrame | Lookup, keys: DataFrame) -> DataFrame:
+        wanted = self.listed.leading_to(keys)
+        return wanted.select(rows(wanted) if callable(rows) else rows)
+
     def valid(self, kind: str) -> DataFrame:
         return self.activities.where(f"status = 'valid' AND kind = '{kind}'")
 
@@ -232,7 +246,8 @@ class SyncRun:
         """The catalog rows to add, each with the `seq` of the requisition that names it first."""
         last_id = self.erp.highest_id("product_id", PRODUCTS)
         lines, order = explode_lines(self.valid(REQUISITION), "seq"), ["seq", "line_number"]
-        return build.build_products(lines, self.stored_products, order, last_id, self.codes)
+        catalog = self.stored_products
+        return build.build_products(lines, catalog, order, last_id, self.codes, self.matching)
 
     @shared_property
     def products(self) -> DataFrame:
@@ -244,15 +259,15 @@ class SyncRun:
     @shared_property
     def new_items(self) -> DataFrame:
         lines = explode_lines(self.requisitions, "document_id", "has_pay_type")
-        return build.build_items(lines, self.products, self.codes)
+        return build.build_items(lines, self.products, self.codes, self.matching)
 
     def header_changes(self) -> list[Change]:
         """The header, extension and fiscal row of each requisition."""
         technicians = self.valid(REQUISITION).selectExpr("technician AS contact_name")
         contacts, requisitions = self.stored(CONTACTS, technicians), self.requisitions
-        documents = build.build_documents(requisitions, contacts, self.now, self.codes)
+        headers = build.build_documents(requisitions, contacts, self.now, self.codes, self.matching)
         return [
-            append_rows(DOCUMENTS, documents),
+            append_rows(DOCUMENTS, headers),
             append_rows(DOCUMENT_EXT, build.build_document_ext(requisitions)),
             append_rows(DOCUMENT_FISCAL, build.build_document_fiscal(requisitions, self.codes)),
         ]
@@ -269,7 +284,7 @@ class SyncRun:
         folios = stored.select("folio", "document_id")
         if REQUISITION in self.kinds:
             folios = folios.union(self.requisitions.select("consecutive", "document_id"))
-        return usage.lookup_parent(reports, folios)
+        return usage.lookup_parent(reports, folios, self.matching)
 
     @shared_property
     def reports(self) -> DataFrame:
@@ -294,8 +309,8 @@ class SyncRun:
 
     def used_quantities(self, reports: DataFrame) -> DataFrame:
         """The quantities that count, from one report per document."""
-        quantities = usage.reported_quantities(reports, "document_id")
-        return usage.keep_catalog_lines(quantities, self.products)
+        quantities = usage.reported_quantities(reports, "document_id", matching=self.matching)
+        return usage.keep_catalog_lines(quantities, self.products, self.matching)
 
     def quantity_changes(self) -> list[Change]:
         """The used quantities of every reported document."""
@@ -305,7 +320,7 @@ class SyncRun:
         counting = usage.latest_reports(self.applied_reports, self.reports_applied_before)
         reported = lookup(items, counting, ["document_id"], "left_semi")
         quantities = self.used_quantities(counting)
-        corrected = usage.apply_used_quantities(reported, quantities, "document_id")
+        corrected = usage.apply_used_quantities(reported, quantities, "document_id", self.matching)
         return [update_rows(ITEMS, corrected, ["quantity", "qty_used"])]
 
     def stamp_changes(self) -> list[Change]:
@@ -364,10 +379,11 @@ def run_sync(
 
 
 def run_sync_with_settings(spark: SparkSession, settings_file: str, now: datetime) -> Store:
-    """Run the sync with the folders, forms and ERP codes of a JSON settings file."""
+    """Run the sync with the folders, forms, ERP codes and matching rule of a JSON file."""
     settings = SyncSettings.from_json(files.read_text(spark, settings_file))
     forms = form_catalog(spark, settings.forms)
-    return run_sync(spark, settings.input, settings.target, now, forms=forms, codes=settings.codes)
+    options = {"forms": forms, "codes": settings.codes, "matching": MATCHINGS[settings.matching]}
+    return run_sync(spark, settings.input, settings.target, now, **options)
 
 
 def onboard_form(

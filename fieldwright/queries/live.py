@@ -1,30 +1,35 @@
-"""The live jobs, run on a recording of the service's answers and failures.
+"""The jobs that call the service, run on a recording of its answers and failures.
 
-The first run gives up on a call as early as the HTTP client does, so it stops at the first stubborn
-one. The runs that resume from its checkpoint wait until each call gets through.
+The continuous ones work off the recorded time as a backlog, stopping once to resume from their
+checkpoint.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
-from itertools import chain, repeat
+from dataclasses import replace
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fieldwright.functions.times import epoch_second
-from fieldwright.operators.feed import first_listings, parse_lists
-from fieldwright.operators.forms import first_activities, lookup_cost_center
+from fieldwright.operators.forms import first_payloads, lookup_cost_center
+from fieldwright.operators.keyed import lookup
+from fieldwright.plans.backfill import BACKFILLED, backfill
 from fieldwright.plans.staging import STAGING
+from fieldwright.plans.sync import LEDGER
 from fieldwright.queries.streams import booked_documents
 from fieldwright.queries.trial import PROCESSING_TIME, trial_target
+from fieldwright.settings import POLL_PERIOD
 from fieldwright.sources.changes import replace_rows
-from fieldwright.sources.recording import RecordedService, recorded_pages
-from fieldwright.sources.service import HttpFormService
+from fieldwright.sources.polling import PollSchedule
+from fieldwright.sources.recording import RecordedCalls, recorded_polls, recorded_windows
+from fieldwright.sources.responses import RecordedResponses
+from fieldwright.sources.service import DETAIL, LOCATION
 from fieldwright.sources.store import Store
-from fieldwright.streaming.landing import start_landing, start_live_staging, start_live_sync
-from fieldwright.streaming.runner import History, replay
+from fieldwright.streaming import landing
+from fieldwright.streaming.runner import History, QueryGroup, replay
 from fieldwright.streaming.stamps import CHILD_STAMPS
 from fieldwright.tables import (
     DOCUMENT_EXT,
@@ -34,35 +39,44 @@ from fieldwright.tables import (
     LANDED_TABLES,
     LOCATIONS,
     PAYLOADS,
+    POLL_RESPONSES,
+    POSITION_BITS,
 )
 
+OUTAGE = (datetime(2019, 9, 5), datetime(2019, 9, 26))
+_BATCHES = 3
+
 
 def poll_live_service(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land lists, details and locations, and return what was landed for each listed activity.
+    """Land lists, details and locations, and return every landed entry with its failed attempts.
 
-    Polling ends before the first poll whose list never comes complete.
+    Polling halts before the first poll whose list does not come complete.
     """
-    landed = _replay_polls(spark, data_dir, start_landing)
-    described = ("polled_at", "consecutive", "created_on", "location_guid")
-    listings = first_listings(landed.read(FEED), *described)
-    forms = first_activities(landed.read(PAYLOADS)).select("guid", "fetch_id", "form_guid")
-    activities = lookup_cost_center(listings.join(forms, "guid", "left"), landed.read(LOCATIONS))
-    return activities.selectExpr(
-        "guid",
-        "consecutive",
-        "polled_at AS first_listed_at",
-        "listings",
-        "fetch_id IS NOT NULL AS has_detail",
-        "form_guid",
-        "created_on",
-        "location_guid",
-        "cost_center",
+    landed = _replay_polls(spark, data_dir, landing.start_landing)
+    details = landed.read(PAYLOADS).withColumn("payload_bytes", F.octet_length("payload"))
+    sizes = first_payloads(details.select("guid", "fetch_id", "payload_bytes"))
+    entries = lookup_cost_center(lookup(landed.read(FEED), sizes, ["guid"]), landed.read(LOCATIONS))
+
+    attempts, endpoint = landed.read(landing.FAILED_ATTEMPTS), F.col("endpoint")
+    calls = {
+        "poll_failures": ("polled_at", F.col("polled_at")),
+        "detail_failures": ("guid", F.when(endpoint == DETAIL, F.col("subject"))),
+        "location_failures": ("location_guid", F.when(endpoint == LOCATION, F.col("subject"))),
+    }
+    for name, (key, call) in calls.items():
+        counts = attempts.groupBy(call.alias(key)).agg(F.count_distinct("attempt").alias(name))
+        entries = lookup(entries, counts, [key])
+    return entries.fillna(0, list(calls)).selectExpr(
+        "polled_at",
+        f"int(pmod(seq, {1 << POSITION_BITS})) AS position",
+        *("guid", "consecutive", "payload_bytes", "location_guid", "cost_center"),
+        *calls,
     )
 
 
 def stage_live_service(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage from sliding polls, which also catch the late uploads that back-to-back ones miss."""
-    return _replay_polls(spark, data_dir, start_live_staging).read(STAGING)
+    return _replay_polls(spark, data_dir, landing.start_live_staging).read(STAGING)
 
 
 def sync_live_service(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,43 +84,49 @@ def sync_live_service(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Deliveries appear as they were booked, so a report may stamp one that came minutes after it.
     """
-    erp = _replay_polls(
-        spark, data_dir, start_live_sync, deliveries=booked_documents(spark, data_dir)
-    )
-    sums = (F.sum(name).alias(name) for name in ("quantity", "qty_used"))
-    totals = erp.read(ITEMS).groupBy("document_id").agg(F.count("*").alias("item_rows"), *sums)
-    return (
+    deliveries = booked_documents(spark, data_dir)
+    erp = _replay_polls(spark, data_dir, landing.start_live_sync, deliveries=deliveries)
+    documents = (
         erp.read(DOCUMENTS)
         .join(erp.read(DOCUMENT_EXT), "document_id", "left")
         .join(erp.read(CHILD_STAMPS).select("document_id", "stamped_at"), "document_id", "left")
-        .join(totals, "document_id", "left")
-        .fillna({"item_rows": 0})
-        .select(
-            *("document_id", "folio", "contact_id", "cost_center", "activity_guid", "stamped_at"),
-            *("item_rows", "quantity", "qty_used"),
-        )
+        .select("document_id", "folio", "contact_id", "cost_center", "activity_guid", "stamped_at")
     )
+    return _with_item_totals(documents, erp)
 
 
-def _replay_polls(
-    spark: SparkSession, data_dir: str, start: Callable[..., StreamingQuery], **others: History
-) -> Store:
+def backfill_from_service(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ask the service for three past weeks, load what the ERP lacks, and list each guid's fate."""
+    recording, erp = Store(spark, data_dir), trial_target(spark, data_dir)
+    service, source = recorded_windows(recording), RecordedResponses(recording)
+    backfill(service, erp, *OUTAGE, PROCESSING_TIME, source=source)
+    outcomes = erp.read(LEDGER).select("guid", "status", "reason", "document_id")
+    return _with_item_totals(erp.read(BACKFILLED).join(outcomes, "guid"), erp)
+
+
+def _with_item_totals(rows: DataFrame, erp: Store) -> DataFrame:
+    sums = (F.sum(name).alias(name) for name in ("quantity", "qty_used"))
+    totals = erp.read(ITEMS).groupBy("document_id").agg(F.count("*").alias("item_rows"), *sums)
+    return lookup(rows, totals, ["document_id"]).fillna({"item_rows": 0})
+
+
+def _replay_polls(spark: SparkSession, data_dir: str, start: Callable, **others: History) -> Store:
     """Run a live job on the folder's ERP, with nothing landed yet, and return its target."""
     recording, inputs = Store(spark, data_dir), trial_target(spark, data_dir)
     inputs.commit([replace_rows(table, table.empty(spark)) for table in LANDED_TABLES])
-    attempts = chain([HttpFormService.attempts], repeat(None))
-
-    def start_run(pages: DataFrame, *rest: DataFrame) -> StreamingQuery:
-        *streams, job = rest
-        service = RecordedService(recording, next(attempts))
+    service = recorded_polls(recording)
+
+    times = recording.read(POLL_RESPONSES).agg(F.min("polled_at"), F.max("polled_at")).first()
+    first, last = (time or PROCESSING_TIME for time in times)
+    per_batch = (last - first) // POLL_PERIOD // _BATCHES + 1
+    whole = PollSchedule(first - POLL_PERIOD, last, polls_per_batch=per_batch)
+    stop = min(whole.start + (_BATCHES - 1) * per_batch * POLL_PERIOD, last)
+    schedules = iter([replace(whole, end=stop), whole])
+    source = RecordedCalls(service, whole.connections, recording=recording)
+
+    def start_run(*arguments: DataFrame) -> StreamingQuery | QueryGroup:
+        *streams, job = arguments
         options = dict(zip(others, streams), clock=lambda: PROCESSING_TIME)
-        return start(service.lists(pages), job, service, **options)
-
-    return replay(start_run, inputs.folder, _poll_history(recording), *others.values(), batches=2)
-
+        return landing.follow_service(spark, service, next(schedules), job, start, source, **options)
 
-def _poll_history(recording: Store) -> History:
-    """A page that never comes complete halts the job for good, so it falls into the last batch."""
-    pages, second = recorded_pages(recording), epoch_second("window_to")
-    (halt,) = parse_lists(pages).where("entries IS NULL").agg(F.min(second)).first()
-    return History(pages, F.least(second, F.lit(halt)))
+    return replay(start_run, inputs.folder, *others.values(), batches=2, spark=spark)

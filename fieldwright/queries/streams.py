@@ -20,7 +20,7 @@ from fieldwright.tables import DOCUMENTS, FEED, LIST_RESPONSES, PAYLOADS, Table
 
 def sync_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the continuous sync over the feed, and return all items in the final state."""
-    listings = _feed(spark, data_dir, "polled_at", "consecutive")
+    listings = _feed(spark, data_dir, "consecutive")
     start = partial(start_sync, clock=lambda: PROCESSING_TIME)
     return synced_items(replay(start, data_dir, listings))
 
@@ -39,7 +39,7 @@ def stream_window_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_first_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each activity's first listing, passed on exactly once."""
-    listings = _feed(spark, data_dir, "polled_at", "consecutive", "created_on")
+    listings = _feed(spark, data_dir, "consecutive", "created_on")
     return replay(feed.start_first_listings, data_dir, listings).read(feed.FIRST_LISTINGS)
 
 
@@ -58,7 +58,7 @@ def stream_late_activities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_listing_fetch_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listed activity with its first timely fetch, or flagged as overdue."""
-    listings = _feed(spark, data_dir, "polled_at")
+    listings = _feed(spark, data_dir)
     fetches = _history(spark, data_dir, PAYLOADS, *feed.FETCH_TIMES.columns)
     return replay(feed.start_fetch_matching, data_dir, listings, fetches).read(feed.FETCH_MATCHES)
 
@@ -71,13 +71,13 @@ def stream_site_visits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_pending_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each usage report as ready, retried, pending or expired, by when its parent arrived."""
-    listings = _feed(spark, data_dir, "polled_at", "consecutive")
+    listings = _feed(spark, data_dir, "consecutive")
     return replay(waits.start_report_waits, data_dir, listings).read(waits.REPORT_WAITS).drop("seq")
 
 
 def stream_late_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each child of a reported document, with the report that stamped it and when."""
-    listings, documents = _feed(spark, data_dir, "polled_at"), booked_documents(spark, data_dir)
+    listings, documents = _feed(spark, data_dir), booked_documents(spark, data_dir)
     target = replay(stamps.start_delivery_stamps, data_dir, listings, documents)
     parents = target.read(stamps.STAMPING_REPORTS).select("source_document_id")
     children = having_key_in(target.read(stamps.CHILD_STAMPS), parents)
@@ -121,4 +121,4 @@ def _payloads(spark: SparkSession, data_dir: str) -> History:
 
 
 def _feed(spark: SparkSession, data_dir: str, *columns: str) -> History:
-    return _history(spark, data_dir, FEED, "seq", "guid", *columns)
+    return _history(spark, data_dir, FEED, "seq", "guid", "polled_at", *columns)

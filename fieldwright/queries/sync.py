@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldwright import files
+from fieldwright.functions.text import collated_name
 from fieldwright.operators.keyed import lookup, union_by_name
 from fieldwright.plans.compaction import compact_target
 from fieldwright.plans.history import ITEM_HISTORY, write_item_history
@@ -29,7 +30,7 @@ from fieldwright.scratch import materialize, scratch_path, scratch_scope
 from fieldwright.settings import ERP_CODES, REQUISITION, USAGE, Form
 from fieldwright.sources.changes import Change, Target, replace_rows
 from fieldwright.sources.database_target import DatabaseTarget
-from fieldwright.sources.embedded import copy_tables, embedded_database
+from fieldwright.sources.embedded import copy_tables, embedded_database, names_fit_an_index
 from fieldwright.sources.parts import Part
 from fieldwright.sources.store import Store
 from fieldwright.tables import DOCUMENT_EXT, DOCUMENT_FISCAL, DOCUMENTS, ERP_TABLES, ITEMS, PRODUCTS
@@ -62,6 +63,20 @@ def sync_all_forms(spark: SparkSession, data_dir: str) -> DataFrame:
     return synced_items(run_sync(spark, data_dir, trial_folder(spark), PROCESSING_TIME))
 
 
+def sync_collated_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sync as for a database that ignores case and trailing spaces, and return all items."""
+    erp = run_sync(spark, data_dir, trial_folder(spark), PROCESSING_TIME, matching=collated_name)
+    contacts = erp.read(DOCUMENTS).select("document_id", "contact_id")
+    names = erp.read(PRODUCTS).selectExpr("product_id AS catalog_product_id", "product_name")
+    items = lookup(_traced_items(erp), contacts, ["document_id"])
+    return lookup(items, names, ["catalog_product_id"]).select(
+        *ITEMS.key,
+        *("contact_id", "description", "catalog_product_id", "product_name", "cost_price"),
+        *_QUANTITIES,
+        "is_new",
+    )
+
+
 def sync_from_settings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run a sync of only two forms from a settings file, and return the items it touched."""
     settings_file = f"{scratch_path(spark, 'settings')}/sync.json"
@@ -123,7 +138,7 @@ def sync_into_database(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     inputs = Store(spark, data_dir)
     with embedded_database(spark) as database:
-        copy_tables(inputs, database, ERP_TABLES)
+        copy_tables(inputs, database, ERP_TABLES, index_text=names_fit_an_index(inputs, ERP_TABLES))
         erp = DatabaseTarget(database)
         sync_into(inputs, erp, PROCESSING_TIME)
 

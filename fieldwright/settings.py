@@ -11,6 +11,7 @@ from datetime import timedelta
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from fieldwright.functions.text import collated_name, exact_name
 from fieldwright.tables import DOCUMENT_FISCAL, DOCUMENTS, FORMS, ITEMS, PRODUCTS, REQUISITION_TYPE
 
 REQUISITION = "requisition"
@@ -19,6 +20,9 @@ USAGE = "usage"
 POLL_PERIOD = timedelta(seconds=30)
 LOOKBACK = timedelta(minutes=10)
 
+# How names and folios are compared. Many databases ignore case and trailing spaces.
+MATCHINGS = {"exact": exact_name, "collated": collated_name}
+
 ErpCodes = Mapping[str, Mapping[str, object]]
 
 # The fixed values that the ERP expects on every row the sync adds, by table.
@@ -85,13 +89,16 @@ class SyncSettings:
     target: str
     forms: tuple[Form, ...]
     codes: ErpCodes = field(default_factory=lambda: ERP_CODES)
+    matching: str = "exact"
 
     def __post_init__(self) -> None:
+        if self.matching not in MATCHINGS:
+            raise SettingsError(f"matching must be one of {', '.join(MATCHINGS)}")
         _require_distinct(self.forms)
 
     @classmethod
     def from_json(cls, text: str) -> SyncSettings:
-        """Read `input`, `target`, `forms` and, optionally, `codes` that replace the defaults."""
+        """Read `input`, `target`, `forms` and, optionally, `matching` and overriding `codes`."""
         try:
             values = json.loads(text)
             forms = tuple(Form(**form) for form in values.pop("forms"))

@@ -147,6 +147,10 @@ class TableFiles:
         rows.write.options(**layout).parquet(f"{self.folder}/{path}", partitionBy=partitioned_by)
         return replace(part, path=path, size=files.size_of(self.spark, f"{self.folder}/{path}"))
 
+    def write_as_it_comes(self, rows: DataFrame, part: Part) -> Part:
+        """Like `write`, as a single partition, so that no rows leave no file and a size of 0."""
+        return self.write(rows.withColumn("key_hash", F.lit(0)), part, "key_hash")
+
     def write_partitioned(self, rows: DataFrame, part: Part, size: int) -> Part:
         """Like `write`, laying about `size` bytes out for lookups."""
         order = self.table.lookup_columns or list(self.table.columns)[:1]

@@ -1,7 +1,7 @@
-"""The service's activity list as a Spark source, one raw response per poll.
+"""The service's activity list as a Spark source, one row per raw page of each poll.
 
-The offset is the time of the last poll. After a stop, the source makes up for every poll it
-missed, spread over several tasks, so that no time range is skipped.
+Polls are identified by their time in seconds since 1970, which is also their `response_id`. A poll
+that got no answer is one row with an `error`. Its first row has the attempts that failed.
 """
 
 from __future__ import annotations
@@ -9,31 +9,44 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from datetime import datetime, timedelta
+from itertools import pairwise
 from uuid import uuid4
 from zoneinfo import ZoneInfo
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.datasource import (
-    DataSource,
-    DataSourceReader,
-    DataSourceStreamReader,
-    InputPartition,
-)
+from pyspark.sql import DataFrame, SparkSession, datasource
+from pyspark.sql.datasource import Filter, InputPartition
 from pyspark.sql.types import StructType
 
-from fieldwright.functions.times import SECOND
+from fieldwright.functions.times import HOUR, MICROSECOND, SECOND
 from fieldwright.session import ship_code_with_tasks
 from fieldwright.settings import LOOKBACK, POLL_PERIOD
-from fieldwright.sources.service import FormService
+from fieldwright.sources.service import FAILURES, FormService, Page, ServiceError
 from fieldwright.tables import LIST_RESPONSES
 
+_SCHEMA = f"{LIST_RESPONSES.ddl}, page int, error string, failures {FAILURES}"
+
+# What to add to a compared time for the first time that passes, and for the first that no more does.
+_FIRST_PASSING = {
+    datasource.GreaterThan: MICROSECOND,
+    datasource.GreaterThanOrEqual: timedelta(),
+    datasource.EqualTo: timedelta(),
+}
+_FIRST_FAILING = {
+    datasource.LessThan: timedelta(),
+    datasource.LessThanOrEqual: MICROSECOND,
+    datasource.EqualTo: MICROSECOND,
+}
+
+Window = tuple[datetime, datetime]
+
 
 @dataclass(frozen=True)
 class PollSchedule:
     """A poll at every multiple of `period` after `start`, until `end` or forever.
 
     Each asks for the last `lookback`, so that an activity uploaded late is still listed. Times are
-    wall-clock times in the service's `zone`.
+    wall-clock times in the service's `zone`. A stream works off a backlog in batches of at most
+    `polls_per_batch`, each spread over as many tasks as there are `connections`.
     """
 
     start: datetime
@@ -42,12 +55,15 @@ class PollSchedule:
     lookback: timedelta = LOOKBACK
     zone: str = "UTC"
     connections: int = 8
+    polls_per_batch: int = 720
 
     def __post_init__(self) -> None:
         if self.period < SECOND or self.period % SECOND:
             raise ValueError("the poll period must be a whole number of seconds")
         if self.lookback < self.period:
             raise ValueError("a lookback shorter than the poll period would skip activities")
+        if min(self.connections, self.polls_per_batch) < 1:
+            raise ValueError("connections and polls_per_batch must be positive")
 
     def back_to_back(self) -> PollSchedule:
         """The same polls, with each window starting where the last one ended."""
@@ -56,7 +72,15 @@ class PollSchedule:
     def second_of(self, time: datetime) -> int:
         return int(time.replace(tzinfo=ZoneInfo(self.zone)).timestamp())
 
-    def window_at(self, second: int) -> tuple[datetime, datetime]:
+    def polls(self, after: int = 0, until: int | None = None) -> range:
+        """The schedule's polls after one second and up to another, by default the present one."""
+        step = self.period // SECOND
+        until = int(datetime.now().timestamp()) if until is None else until
+        if self.end is not None:
+            until = min(until, self.second_of(self.end))
+        return range((max(after, self.second_of(self.start)) // step + 1) * step, until + 1, step)
+
+    def window_at(self, second: int) -> Window:
         """The range that a poll asks for. It also spans an hour that the clocks skipped."""
         start, end = (
             datetime.fromtimestamp(second - back, ZoneInfo(self.zone)).replace(tzinfo=None)
@@ -66,73 +90,139 @@ class PollSchedule:
 
 
 def read_lists(spark: SparkSession, service: FormService, schedule: PollSchedule) -> DataFrame:
-    """The responses to all polls of the schedule that are due by now, as a batch."""
+    """The responses to all polls of the schedule that are due by now, as a batch.
+
+    Comparisons of `window_from` or `window_to` with a time reach the source, which then makes only
+    the calls that they leave. A back-to-back window is cut where it crosses a limit on
+    `window_from`, so that exactly that range is asked for. Every action calls the service again,
+    and Spark keeps the filters of the last one; so filter the result once, and write it down.
+    """
+    spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
     return spark.read.format(_register(spark, service, schedule)).load()
 
 
-def poll_lists(spark: SparkSession, service: FormService, schedule: PollSchedule) -> DataFrame:
-    """The responses to the polls of the schedule, as a stream."""
-    return spark.readStream.format(_register(spark, service, schedule)).load()
+def poll_lists(
+    spark: SparkSession, service: FormService, schedule: PollSchedule, after: int = 0
+) -> DataFrame:
+    """The responses to the polls of the schedule, as a stream that skips none however late it is.
+
+    Every start goes on `after` the given poll, whatever the checkpoint says: only the sink knows
+    which polls were good enough to land. `streaming.landing.follow_service` asks it.
+    """
+    return spark.readStream.format(_register(spark, service, schedule, after)).load()
 
 
-class _ListPoller(DataSourceStreamReader):
-    """Polls are identified by their time in seconds since 1970, which is also the response id."""
+class _ListPoller(datasource.DataSourceStreamReader):
+    """An offset names all polls of its batch, so that a repeated batch makes the same calls."""
 
-    def __init__(self, service: FormService, schedule: PollSchedule) -> None:
+    def __init__(self, service: FormService, schedule: PollSchedule, after: int) -> None:
         self.service, self.schedule = service, schedule
+        self._first = self._planned = {"run": uuid4().hex, "after": after, "until": after}
 
     def initialOffset(self) -> dict:
-        return {"second": self.schedule.second_of(self.schedule.start)}
+        return self._first
 
     def latestOffset(self) -> dict:
-        due = int(datetime.now().timestamp())
-        if self.schedule.end is not None:
-            due = min(due, self.schedule.second_of(self.schedule.end))
-        last_poll = due - due % (self.schedule.period // SECOND)
-        return {"second": max(last_poll, self.initialOffset()["second"])}
+        after = self._planned["until"]
+        admitted = self.schedule.polls(after)[: self.schedule.polls_per_batch]
+        return self._planned | ({"after": after, "until": admitted[-1]} if admitted else {})
 
     def partitions(self, start: dict, end: dict) -> list[InputPartition]:
-        step = self.schedule.period // SECOND
-        polls = range((start["second"] // step + 1) * step, end["second"] + 1, step)
-        tasks = max(min(self.schedule.connections, len(polls)), 1)
-        cuts = [len(polls) * task // tasks for task in range(tasks + 1)]
-        return [InputPartition(polls[low:high]) for low, high in zip(cuts, cuts[1:])]
+        if end["run"] == self._planned["run"]:
+            self._planned = end
+        return _share_out(self.schedule.polls(end["after"], end["until"]), self.schedule.connections)
 
     def read(self, partition: InputPartition) -> Iterator[tuple]:
         for second in partition.value:
-            start, end = self.schedule.window_at(second)
-            yield second, start, end, self.service.list_activities(start, end)
+            rows, is_answered = _poll(self.service, second, self.schedule.window_at(second))
+            yield from rows
+            if not is_answered:
+                # No later poll can land before this one has.
+                return
 
 
-class _ListReader(DataSourceReader):
-    def __init__(self, poller: _ListPoller) -> None:
-        self.poller = poller
+class _ListReader(datasource.DataSourceReader):
+    def __init__(self, service: FormService, schedule: PollSchedule) -> None:
+        self.service, self.schedule = service, schedule
+        self._lows = dict.fromkeys(["window_from", "window_to"], datetime.min)
+        self._highs = dict.fromkeys(self._lows, datetime.max)
+
+    def pushFilters(self, filters: list[Filter]) -> list[Filter]:
+        for pushed in filters:
+            for limits, shifts, tighter in [
+                (self._lows, _FIRST_PASSING, max),
+                (self._highs, _FIRST_FAILING, min),
+            ]:
+                if type(pushed) in shifts and (column := pushed.attribute[0]) in limits:
+                    limits[column] = tighter(limits[column], pushed.value + shifts[type(pushed)])
+        return filters
 
     def partitions(self) -> list[InputPartition]:
-        return self.poller.partitions(self.poller.initialOffset(), self.poller.latestOffset())
+        """Narrows the polls to within an hour, by which clocks may jump, and then exactly."""
+        schedule, low, high = self.schedule, max(self._lows.values()), min(self._highs.values())
+        after = schedule.second_of(max(low, schedule.start) - HOUR)
+        until = None if high == datetime.max else schedule.second_of(high + schedule.lookback + HOUR)
+        polls = schedule.polls(after, until)
+        while polls and not self._window_at(polls[0]):
+            polls = polls[1:]
+        while polls and not self._window_at(polls[-1]):
+            polls = polls[:-1]
+        return _share_out(polls, schedule.connections)
 
     def read(self, partition: InputPartition) -> Iterator[tuple]:
-        return self.poller.read(partition)
-
-
-def _register(spark: SparkSession, service: FormService, schedule: PollSchedule) -> str:
+        for second in partition.value:
+            if window := self._window_at(second):
+                yield from _poll(self.service, second, window)[0]
+
+    def _window_at(self, second: int) -> Window | None:
+        """What the filters leave of a poll's window, if that is over by now."""
+        start, end = self.schedule.window_at(second)
+        if self.schedule.lookback == self.schedule.period:
+            start, end = max(start, self._lows["window_from"]), min(end, self._highs["window_from"])
+        limits = zip(self._lows.values(), (start, end), self._highs.values())
+        is_wanted = start < end and all(low <= time < high for low, time, high in limits)
+        is_due = self.schedule.second_of(end) <= datetime.now().timestamp()
+        return (start, end) if is_wanted and is_due else None
+
+
+def _poll(service: FormService, second: int, window: Window) -> tuple[list[tuple], bool]:
+    """The rows of one poll, and whether the service answered it."""
+    try:
+        pages, error = service.list_activities(*window) or [Page("[]")], None
+    except ServiceError as failure:
+        pages, error = [Page(None)], str(failure)
+    rows = [
+        (second, *(page.window or window), page.body, number, error, service.take_failures())
+        for number, page in enumerate(pages)
+    ]
+    return rows, error is None
+
+
+def _share_out(polls: range, connections: int) -> list[InputPartition]:
+    tasks = max(min(connections, len(polls)), 1)
+    cuts = [len(polls) * task // tasks for task in range(tasks + 1)]
+    return [InputPartition(polls[low:high]) for low, high in pairwise(cuts)]
+
+
+def _register(
+    spark: SparkSession, service: FormService, schedule: PollSchedule, after: int = 0
+) -> str:
     """Register a source bound to one client, which keeps credentials out of options and plans."""
     source_name = f"form_lists_{uuid4().hex}"
-    ddl = LIST_RESPONSES.ddl
 
-    class FormLists(DataSource):
+    class FormLists(datasource.DataSource):
         @classmethod
         def name(cls) -> str:
             return source_name
 
         def schema(self) -> str:
-            return ddl
+            return _SCHEMA
 
         def reader(self, schema: StructType) -> _ListReader:
-            return _ListReader(_ListPoller(service, schedule))
+            return _ListReader(service, schedule)
 
         def streamReader(self, schema: StructType) -> _ListPoller:
-            return _ListPoller(service, schedule)
+            return _ListPoller(service, schedule, after)
 
     ship_code_with_tasks()
     spark.dataSource.register(FormLists)

@@ -1,67 +1,139 @@
-"""A recording of the live service, with its failed calls, to replay through the pollers."""
+"""A recording of the live service, with its failed attempts, for the real pollers to call.
+
+Only the transport is replaced, so logins, retries and the sources run as they do in production.
+"""
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-from datetime import timedelta
+from bisect import bisect_left
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
+from datetime import date, datetime, timedelta
+from math import inf
+from operator import itemgetter
 
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldwright.functions.times import interval
-from fieldwright.operators.keyed import having_key_in, without_key_in
-from fieldwright.operators.ordered import assign_ids
-from fieldwright.scratch import materialize
-from fieldwright.settings import LOOKBACK
-from fieldwright.sources.responses import RecordedResponses
+from fieldwright import files
+from fieldwright.functions.times import MICROSECOND, day_of
+from fieldwright.operators.keyed import union_by_name
+from fieldwright.scratch import materialize, scratch_path
+from fieldwright.sources.responses import LiveResponses, RecordedResponses
+from fieldwright.sources.service import (
+    DETAIL,
+    LIST,
+    LOGIN,
+    AttemptFailed,
+    Pacing,
+    Page,
+    ServiceClient,
+)
 from fieldwright.sources.store import Store
 from fieldwright.tables import LIST_RESPONSES, POLL_RESPONSES, SERVICE_FAULTS
 
+# A recording needs no sparing, and answers every call in the end.
+_UNPACED = Pacing(calls_per_second=inf, attempts=None, first_wait=0)
+
+
+@dataclass
+class Playback:
+    """The transport for one recorded call: it fails with each of the `faults`, then answers."""
 
-def recorded_pages(recording: Store, lookback: timedelta = LOOKBACK) -> DataFrame:
-    """The recorded answers to the sliding polls as list responses, numbered in the polls' order."""
-    pages = assign_ids(recording.read(POLL_RESPONSES), ["polled_at", "response_id"], "number")
-    window = (F.col("polled_at") - interval(lookback), "polled_at")
-    return pages.select("number", *window, "body").toDF(*LIST_RESPONSES.columns)
+    faults: list[Mapping] = field(default_factory=list)
+    pages: Sequence[Page] = ()
 
+    def send(self, endpoint: str, fields: Mapping[str, str]) -> Sequence[Page]:
+        for fault in self.faults:
+            if fault["endpoint"] == endpoint:
+                self.faults.remove(fault)
+                raise AttemptFailed(endpoint, fault["http_status"], fault["body"])
+        return [Page('{"AccessToken": "recorded"}')] if endpoint == LOGIN else self.pages
 
-@dataclass(frozen=True)
-class RecordedService:
-    """Answers as a client found it that tries each call `attempts` times, or with None until done.
 
-    A call fails if at least that many of its attempts are recorded as failed. The failed logins of
-    a poll use up attempts of its list call.
+@dataclass(kw_only=True)
+class RecordedLists(ServiceClient):
+    """A client whose list calls are answered from a `folder` with the recorded rows of each day.
+
+    A call gets the rows whose `time` is the end of its range, or with `by_range` lies in it. A task
+    makes its calls in time order, so it holds one day at a time.
     """
 
+    folder: str
+    days: frozenset[date]
+    by_range: bool
+    _loaded: tuple[date | None, Sequence[dict]] = field(default=(None, ()), init=False, repr=False)
+
+    def list_activities(self, start: datetime, end: datetime) -> Sequence[Page]:
+        rows = self._between(start, end) if self.by_range else self._between(end, end + MICROSECOND)
+        pages = [
+            Page(row["body"], (row["time"], row["window_to"]) if self.by_range else None)
+            for row in rows
+            if row.get("endpoint") is None
+        ]
+        self.transport = Playback([row for row in rows if row.get("endpoint")], pages)
+        return super().list_activities(start, end)
+
+    def _between(self, start: datetime, end: datetime) -> list[dict]:
+        found = []
+        for later in range((end.date() - start.date()).days + 1):
+            rows = self._rows_of(start.date() + timedelta(days=later))
+            first, last = (bisect_left(rows, time, key=itemgetter("time")) for time in (start, end))
+            found += rows[first:last]
+        return found
+
+    def _rows_of(self, day: date) -> Sequence[dict]:
+        if day not in self.days:
+            return ()
+        if self._loaded[0] != day:
+            rows = pq.read_table(f"{self.folder}/day={day}", partitioning=None).to_pylist()
+            self._loaded = day, sorted(rows, key=itemgetter("time", "id"))
+        return self._loaded[1]
+
+
+def recorded_polls(recording: Store, pacing: Pacing = _UNPACED) -> RecordedLists:
+    """Answers sliding polls with `poll_responses`, after the failures in `service_faults`."""
+    pages = recording.read(POLL_RESPONSES).withColumnRenamed("response_id", "id")
+    faults = recording.read(SERVICE_FAULTS).where(F.col("endpoint").isin(LOGIN, LIST))
+    rows = union_by_name([pages, faults.withColumnRenamed("fault_id", "id")])
+    return _lay_out(rows.withColumnRenamed("polled_at", "time"), pacing, by_range=False)
+
+
+def recorded_windows(recording: Store) -> RecordedLists:
+    """Answers a time range with the `list_responses` whose window starts in it."""
+    rows = recording.read(LIST_RESPONSES).selectExpr(
+        "window_from AS time", "response_id AS id", "window_to", "body"
+    )
+    return _lay_out(rows, _UNPACED, by_range=True)
+
+
+def _lay_out(rows: DataFrame, pacing: Pacing, by_range: bool) -> RecordedLists:
+    folder = scratch_path(rows.sparkSession, "recording")
+    daily = rows.dropna(subset="time").withColumn("day", day_of("time"))
+    daily.hint("rebalance", "day").write.parquet(folder, partitionBy="day")
+    names = files.list_names(rows.sparkSession, folder)
+    days = frozenset(date.fromisoformat(name[4:]) for name in names if name.startswith("day="))
+    return RecordedLists(Playback(), "", "", pacing, folder=folder, days=days, by_range=by_range)
+
+
+@dataclass(frozen=True, kw_only=True)
+class RecordedCalls(LiveResponses):
+    """Requests details and sites through a `ServiceClient`; a join brings each call's recording."""
+
     recording: Store
-    attempts: int | None = None
-
-    def lists(self, pages: DataFrame) -> DataFrame:
-        """A batch or stream of `recorded_pages`, without a body where the poll's call fails."""
-        if self.attempts is None:
-            return pages
-        failing = self._failing("polled_at", "login", "list")
-        marked = pages.join(failing, F.col("window_to") == F.col("polled_at"), "left")
-        body = F.expr("if(polled_at IS NULL, body, NULL)")
-        return marked.withColumn("body", body).drop("polled_at")
-
-    def activity_details(self, guids: DataFrame) -> DataFrame:
-        guids = materialize(guids)
-        answers = RecordedResponses(self.recording).activity_details(guids)
-        return self._unless_failing(answers, guids, "detail")
-
-    def locations(self, location_guids: DataFrame) -> DataFrame:
-        location_guids = materialize(location_guids)
-        answers = RecordedResponses(self.recording).locations(location_guids)
-        return self._unless_failing(answers, location_guids, "location")
-
-    def _unless_failing(self, answers: DataFrame, keys: DataFrame, endpoint: str) -> DataFrame:
-        if self.attempts is None:
-            return answers
-        failing = self._failing("subject", endpoint).toDF(*keys.columns)
-        errors = having_key_in(keys, failing).selectExpr("*", "NULL", "'gave up'")
-        return without_key_in(answers, failing).union(errors)
-
-    def _failing(self, name: str, *endpoints: str) -> DataFrame:
-        faults = self.recording.read(SERVICE_FAULTS).where(F.col("endpoint").isin(*endpoints))
-        return faults.groupBy(name).count().where(F.col("count") >= self.attempts).select(name)
+
+    def request_each(self, requests: DataFrame, endpoint: str) -> DataFrame:
+        requests, recorded = materialize(requests), RecordedResponses(self.recording)
+        (key,) = requests.columns
+        answer = recorded.activity_details if endpoint == DETAIL else recorded.locations
+        in_order = F.sort_array(F.collect_list(F.struct(*SERVICE_FAULTS.columns)))
+        faults = self.recording.read(SERVICE_FAULTS).where(F.col("endpoint") == endpoint)
+        scripts = requests.join(answer(requests).select(key, "payload"), key, "left").join(
+            faults.groupBy(F.col("subject").alias(key)).agg(in_order.alias("faults")), key, "left"
+        )
+        return super().request_each(scripts, endpoint)
+
+    @staticmethod
+    def prepare(service: ServiceClient, request: Mapping) -> None:
+        service.transport = Playback(request["faults"] or [], [Page(request["payload"])])

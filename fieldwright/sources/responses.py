@@ -2,24 +2,29 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from typing import Protocol
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import DataType
 
 from fieldwright.operators.forms import first_payloads
 from fieldwright.operators.narrowing import narrow_to
 from fieldwright.session import ship_code_with_tasks
-from fieldwright.sources.service import FormService, ServiceError
+from fieldwright.sources.service import DETAIL, FAILURES, LOCATION, FormService, ServiceError
 from fieldwright.sources.store import Store
 from fieldwright.tables import LOCATIONS, PAYLOADS
 
 
 class ResponseSource(Protocol):
-    """Takes distinct keys and gives (key, `payload`, `error`) rows; an unknown key gives none."""
+    """Takes distinct keys and gives at most one row for each.
+
+    A row has the key, whether the service `found` it, its `payload`, an `error` if the call was
+    given up, and the `failures` on the way.
+    """
 
     def activity_details(self, guids: DataFrame) -> DataFrame:
         """One request per `guid`."""
@@ -49,35 +54,44 @@ class LiveResponses:
     connections: int = 16
 
     def activity_details(self, guids: DataFrame) -> DataFrame:
-        return _request_each(guids, self.service.activity, self.connections)
+        return self.request_each(guids, DETAIL)
 
     def locations(self, location_guids: DataFrame) -> DataFrame:
-        return _request_each(location_guids, self.service.location, self.connections)
+        return self.request_each(location_guids, LOCATION)
+
+    def request_each(self, requests: DataFrame, endpoint: str) -> DataFrame:
+        """Make one call per row, for the key in its first column."""
+        key, service, prepare = requests.columns[0], self.service, self.prepare
+        columns = f"{key} string, found boolean, payload string, error string, failures {FAILURES}"
+        schema = to_arrow_schema(DataType.fromDDL(columns))
+
+        def respond(request: dict) -> dict:
+            prepare(service, request)
+            call = service.activity if endpoint == DETAIL else service.location
+            try:
+                outcome = {"payload": call(request[key])}
+            except ServiceError as error:
+                outcome = {"payload": None, "error": str(error)}
+            found = outcome["payload"] is not None
+            return outcome | {key: request[key], "found": found, "failures": service.take_failures()}
+
+        def request_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield pa.RecordBatch.from_pylist(list(map(respond, batch.to_pylist())), schema)
+
+        ship_code_with_tasks()
+        return requests.repartition(self.connections, key).mapInArrow(request_batches, columns)
+
+    @staticmethod
+    def prepare(service: FormService, request: Mapping) -> None:
+        """Runs in the task before each call, for subclasses whose requests have more columns."""
 
 
 def _answer(keys: DataFrame, responses: DataFrame) -> DataFrame:
-    answered = responses.join(keys, keys.columns, "left_semi")
-    return answered.select(*keys.columns, "payload", F.lit(None).cast("string").alias("error"))
-
-
-def _request_each(
-    keys: DataFrame, request: Callable[[str], str | None], connections: int
-) -> DataFrame:
-    (key,) = keys.columns
-    schema = pa.schema([(name, pa.string()) for name in (key, "payload", "error")])
-
-    def request_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            responses = []
-            for value in batch.column(0).to_pylist():
-                try:
-                    if (payload := request(value)) is not None:
-                        responses.append({key: value, "payload": payload})
-                except ServiceError as error:
-                    responses.append({key: value, "error": str(error)})
-            yield pa.RecordBatch.from_pylist(responses, schema)
-
-    ship_code_with_tasks()
-    return keys.repartition(connections, key).mapInArrow(
-        request_batches, f"{key} string, payload string, error string"
+    return responses.join(keys, keys.columns, "left_semi").selectExpr(
+        *keys.columns,
+        "true AS found",
+        "payload",
+        "string(NULL) AS error",
+        f"CAST(array() AS {FAILURES}) AS failures",
     )

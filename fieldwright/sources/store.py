@@ -34,8 +34,6 @@ Mark = list[int | str]
 
 # A change's number is its commit's version, followed by this many bits for its place in the commit.
 _PLACE_BITS = 16
-# A part without rows is only a footer, so one of more bytes than this needs no look.
-_FOOTER_BYTES = 8 * 1024
 # The rows beneath a folder's own count as change 0.
 _ROWS_BELOW = Part("change", 0, {}, ["copy"], [])
 
@@ -93,6 +91,8 @@ class Store:
 
     def read_from(self, table: Table, column: str, start: datetime) -> DataFrame:
         """The current rows whose time in `column` is `start` or later."""
+        if not self.holds(table):
+            return table.empty(self.spark)
         wanted = Wanted(column, F.col(column) >= wall_clock(start), low=start)
         return untagged(self._current(table, wanted))
 
@@ -180,7 +180,7 @@ class Store:
         if change.action in ("upsert", "delete"):
             altered = [column for column in table.columns if column not in table.key]
         part = Part("change", number, {self.writer: number}, [change.action], altered)
-        return self._files(table).write(tagged(change.rows, number, change.action), part)
+        return self._files(table).write_as_it_comes(tagged(change.rows, number, change.action), part)
 
     def _part_to_list(self, change: Change, number: int) -> Part | None:
         """The written change, or None if it turns out to change nothing.
@@ -191,9 +191,7 @@ class Store:
         if part.size > stored.partition_bytes:
             part = replace(part, role="merged")
             return stored.merge([part]) if self.writer else stored.measure(part)
-        if change.action == "replace" or not self.has_written(change.table):
-            return part
-        return None if part.size <= _FOOTER_BYTES and stored.scan([part]).isEmpty() else part
+        return part if part.size else None
 
     def _rewritten(self, table: Table) -> list[Part]:
         stored, size, current = self._files(table), self._size(table), self._current(table)

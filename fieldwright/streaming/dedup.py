@@ -1,34 +1,76 @@
-"""Passing on the first row of each key of a stream, however late its repeats come.
+"""Passing on the first row of each guid of a stream, however late its repeats come.
 
-`dropDuplicates` keeps an arbitrary row of a batch and sends every repeat to one task, and a
-watermark would let a repeat through days later. A streaming aggregate has none of these problems:
-it picks the earliest row, combines repeats before the shuffle, and keeps one state row per key.
+Nearly all repeats follow within minutes. Keyed state recognises those, and a watermark empties it
+again. Whatever the state does not know, because it is new, forgotten or behind the watermark, is
+looked up in a table of the guids passed on so far. So the state only ever saves work.
+
+The state is a streaming aggregate. `dropDuplicatesWithinWatermark` would keep an arbitrary row,
+lose rows behind the watermark, and send every repeat of a hot guid to one task.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from fieldwright.functions.times import duration_text, epoch_second
+from fieldwright.operators.keyed import first_per_key, without_key_in
+from fieldwright.operators.narrowing import KeyFilter
+from fieldwright.scratch import materialize
+from fieldwright.sources.changes import Change, append_rows
+from fieldwright.sources.store import Store
+from fieldwright.streaming.runner import StreamJob
+from fieldwright.tables import Table
+
+
+def passed_guids(output: Table) -> Table:
+    """The table in which the job that writes `output` notes the guids that it has passed on."""
+    return Table(f"{output.name}_guids", key=("guid",), columns={"guid": "string"})
+
+
+def dedup_stream(
+    stream: DataFrame,
+    job: StreamJob,
+    passed: Table,
+    changes_for: Callable[..., Sequence[Change]] = lambda firsts, target: [],
+    order: str = "seq",
+    time: str = "polled_at",
+    **others: DataFrame,
+) -> StreamingQuery:
+    """Append each guid's row of lowest `order` to `passed`, once, and commit `changes_for` it.
 
-from fieldwright.operators.keyed import first_per_key
+    The state holds the guids of the last one or two `job.horizon`s of `time`. Rows without a guid
+    are dropped. `changes_for` and the `others` are as in `StreamJob.start`.
+    """
+    horizon = duration_text(job.horizon)
+    repeats = (
+        stream.select("guid", F.timestamp_seconds(epoch_second(time)).alias("time"), batch_stamp())
+        .withWatermark("time", horizon)
+        .groupBy("guid", F.window("time", horizon))
+        .agg(is_repeat())
+        .where("is_repeat")
+        .select("guid")
+    )
 
+    def pass_on(batch: DataFrame, target: Store, repeats: DataFrame, **rest: DataFrame) -> list:
+        firsts = first_per_key(batch.where(F.col("guid").isNotNull()), ["guid"], order)
+        firsts = materialize(without_key_in(firsts, repeats))
+        if target.holds(passed):
+            earlier = target.read_matching(passed, "guid", KeyFilter(firsts.select("guid")))
+            firsts = materialize(without_key_in(firsts, earlier.select("guid")))
+        return [append_rows(passed, firsts), *changes_for(firsts, target, **rest)]
 
-def track_firsts(stream: DataFrame, keys: Sequence[str], order: str, *totals: Column) -> DataFrame:
-    """For each key that a batch touches: its first row ever, and whether that row `is_new`."""
-    # In a stream the current timestamp is the batch's own, and the same when a batch is repeated.
-    stamped = stream.withColumn("_batch", F.current_timestamp())
-    is_new = (F.min("_batch") == F.max("_batch")).alias("is_new")
-    return first_per_key(stamped, keys, order, is_new, *totals).drop("_batch")
+    return job.start(stream, pass_on, repeats=repeats, **others)
 
 
-def dedup_stream(stream: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
-    """Each key's first row, in the batch that brings it and never again."""
-    return track_firsts(stream, keys, order).where("is_new").drop("is_new")
+def batch_stamp() -> Column:
+    """In a stream the current timestamp is the batch's own, and the same when it is repeated."""
+    return F.current_timestamp().alias("batch")
 
 
-def new_activities(feed: DataFrame, *columns: str) -> DataFrame:
-    """The `guid`, `seq` and given columns of each activity's first listing."""
-    listed = feed.where(F.col("guid").isNotNull()).select("guid", "seq", *columns)
-    return dedup_stream(listed, ["guid"], "seq")
+def is_repeat() -> Column:
+    """An aggregate over `batch_stamp`: whether a key has come in more than one batch."""
+    return (F.min("batch") != F.max("batch")).alias("is_repeat")

@@ -22,7 +22,7 @@ from fieldwright.operators.windows import merge_sessions
 from fieldwright.settings import LOOKBACK, POLL_PERIOD
 from fieldwright.sources.changes import Change, append_rows, delete_rows, upsert_rows
 from fieldwright.sources.store import Store
-from fieldwright.streaming.dedup import new_activities
+from fieldwright.streaming.dedup import dedup_stream, passed_guids
 from fieldwright.streaming.runner import StreamJob
 from fieldwright.tables import TIME, Table
 
@@ -85,8 +85,7 @@ SITE_VISITS = Table(
 
 def start_first_listings(feed: DataFrame, job: StreamJob) -> StreamingQuery:
     """Append each activity's first listing once, suppressing the repeats of overlapping polls."""
-    firsts = new_activities(feed, "polled_at", "consecutive", "created_on")
-    return job.start(firsts, lambda batch, _: [append_rows(FIRST_LISTINGS, batch)])
+    return dedup_stream(_listings(feed, "consecutive", "created_on"), job, FIRST_LISTINGS)
 
 
 def start_window_counts(
@@ -115,7 +114,8 @@ def start_window_counts(
         totals = add_to_totals(counts, stored, WINDOW_COUNTS.key)
         return [upsert_rows(WINDOW_COUNTS, totals)]
 
-    return job.start(new_activities(feed, "created_on", "visible_at"), count_batch)
+    listings = _listings(feed, "created_on", "visible_at")
+    return dedup_stream(listings, job, passed_guids(WINDOW_COUNTS), count_batch)
 
 
 def start_late_split(
@@ -123,14 +123,15 @@ def start_late_split(
 ) -> StreamingQuery:
     """Split off the activities that were uploaded too late for any poll's lookback."""
 
-    def split_batch(batch: DataFrame, _: Store) -> list[Change]:
+    def split_batch(firsts: DataFrame, _: Store) -> list[Change]:
+        batch = judge_lateness(firsts, period, lookback)
         return [
             append_rows(LATE_ACTIVITIES, batch.where("status = 'late'")),
             append_rows(OTHER_ACTIVITIES, batch.where("status != 'late'")),
         ]
 
-    activities = new_activities(feed, "created_on", "visible_at")
-    return job.start(judge_lateness(activities, period, lookback), split_batch)
+    listings = _listings(feed, "created_on", "visible_at")
+    return dedup_stream(listings, job, passed_guids(LATE_ACTIVITIES), split_batch)
 
 
 def start_fetch_matching(
@@ -142,17 +143,14 @@ def start_fetch_matching(
     fetch shows up, and is judged again whenever its guid is fetched.
     """
 
-    def match_batch(batch: DataFrame, target: Store) -> list[Change]:
-        touched = KeyFilter(batch.select("guid"))
-        new_fetches = FETCH_TIMES.conform(batch.where("fetch_id IS NOT NULL"))
+    def match_batch(firsts: DataFrame, target: Store, new_fetches: DataFrame) -> list[Change]:
+        touched = KeyFilter(firsts.select("guid").union(new_fetches.select("guid")))
         fetched_before, listed_before = (
             touched.select(target.read_matching(table, "guid", touched))
             for table in (FETCH_TIMES, FETCH_MATCHES)
         )
         fetches = fetched_before.union(new_fetches)
-        listings = listed_before.select("guid", "listed_at").union(
-            batch.where("seq IS NOT NULL").select("guid", "polled_at")
-        )
+        listings = listed_before.select("guid", "listed_at").union(firsts.drop("seq"))
         listed_at = F.col("listed_at")
         timely = (
             lookup(fetches, listings, ["guid"], "inner")
@@ -173,10 +171,8 @@ def start_fetch_matching(
         )
         return [append_rows(FETCH_TIMES, new_fetches), upsert_rows(FETCH_MATCHES, matches)]
 
-    events = new_activities(feed, "polled_at").unionByName(
-        FETCH_TIMES.conform(payloads), allowMissingColumns=True
-    )
-    return job.start(events, match_batch)
+    passed, fetched = passed_guids(FETCH_MATCHES), FETCH_TIMES.conform(payloads)
+    return dedup_stream(_listings(feed), job, passed, match_batch, new_fetches=fetched)
 
 
 def start_site_visits(
@@ -212,4 +208,9 @@ def start_site_visits(
         visits = merge_sessions(nearby.union(arrivals), *SITE_VISITS.columns, gap)
         return [delete_rows(SITE_VISITS, nearby), append_rows(SITE_VISITS, visits)]
 
-    return job.start(new_activities(feed, "location_guid", "created_on"), merge_batch)
+    listings = _listings(feed, "location_guid", "created_on")
+    return dedup_stream(listings, job, passed_guids(SITE_VISITS), merge_batch)
+
+
+def _listings(feed: DataFrame, *columns: str) -> DataFrame:
+    return feed.select("guid", "seq", "polled_at", *columns)

@@ -2,32 +2,73 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import logging
+from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta
+from threading import Event
+from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fieldwright.functions.times import parse_created_on, wall_clock
 from fieldwright.operators.feed import explode_entries, parse_lists
 from fieldwright.operators.forms import first_activities
-from fieldwright.operators.keyed import having_key_in, lookup, without_key_in
+from fieldwright.operators.keyed import having_key_in, lookup, union_by_name, without_key_in
 from fieldwright.operators.narrowing import KeyFilter
 from fieldwright.plans.fetching import as_fetches
 from fieldwright.scratch import materialize
 from fieldwright.settings import LOOKBACK
-from fieldwright.sources.changes import Change, Target, append_rows
-from fieldwright.sources.responses import ResponseSource
+from fieldwright.sources.changes import Change, Target, append_rows, replace_rows
+from fieldwright.sources.polling import PollSchedule, poll_lists
+from fieldwright.sources.responses import LiveResponses, ResponseSource
+from fieldwright.sources.service import FAILURES, FormService
 from fieldwright.sources.store import Store
-from fieldwright.streaming.runner import BatchStopped, Clock, StreamJob, divert
+from fieldwright.streaming.runner import BatchStopped, Clock, QueryGroup, StreamJob, divert
 from fieldwright.streaming.staging import stage_listed
-from fieldwright.streaming.stamps import split_children, with_children
-from fieldwright.streaming.sync import SyncBatch
-from fieldwright.tables import FEED, LIST_RESPONSES, LOCATIONS, PAYLOADS
+from fieldwright.streaming.stamps import children_of
+from fieldwright.streaming.sync import SyncBatch, stamp_late_children
+from fieldwright.tables import (
+    DOCUMENTS,
+    FEED,
+    LIST_RESPONSES,
+    LOCATIONS,
+    PAYLOADS,
+    POSITION_BITS,
+    TIME,
+    Table,
+)
 
-# `seq` is the response id followed by this many bits for the place in the list, which is an int.
-_POSITION_BITS = 31
+logger = logging.getLogger(__name__)
+
+# One row per failed attempt. A login or list call has its poll, and any other the guid asked for.
+FAILED_ATTEMPTS = Table(
+    "failed_attempts",
+    key=(),
+    looked_up_by=("noted_at",),
+    columns={
+        "noted_at": TIME,
+        "polled_at": TIME,
+        "subject": "string",
+        "attempt": "int",
+        "endpoint": "string",
+        "http_status": "int",
+        "body": "string",
+    },
+)
+
+# The poll at which polling stands, with the pages that it came with. Empty while polling goes on.
+POLLING_HALT = Table(
+    "polling_halt",
+    key=(),
+    columns={"response_id": "bigint", "window_to": TIME, "reason": "string", "body": "string"},
+)
+INCOMPLETE_LIST = "a page is no complete list"
+
+# A landed response's id is its poll's, followed by this many bits for the page.
+_PAGE_BITS = 20
+_OPTIONAL_COLUMNS = {"page": "0", "error": "string(NULL)", "failures": f"CAST(NULL AS {FAILURES})"}
 
 
 def start_landing(
@@ -35,17 +76,18 @@ def start_landing(
 ) -> StreamingQuery:
     """Land a stream of list responses, with the detail and site of every new activity.
 
-    Response ids must be positive and rise from poll to poll; a poll's pages share its window.
-    An activity's detail is requested once, however much later it is listed again.
+    Response ids must be positive and rise from poll to poll; a poll's pages share its id and are
+    numbered by `page`. An activity's detail lands once, however much later it is listed again.
 
-    If a call fails, the polls before the one that needs it land and the job stops. Its checkpoint
-    has not advanced, so the restarted job goes on with that poll.
+    Polling halts at the first poll with a page that is no complete list, and the job goes on
+    without it. If a call is given up, the job fails. Either way the polls before have landed, and
+    none after will until that poll has been delivered again, as `follow_service` does on a restart.
 
     The target can serve as the input folder of every other job. In its feed, `created_on` and
     `location_guid` come from an activity's first payload, and `visible_at` is the time of the first
     poll that listed it, by which it had reached the service.
     """
-    return job.start(lists, lambda batch, target: _Polls(batch, source, target, clock()).land())
+    return _start(lists, job, source, clock, lambda polls: [])
 
 
 def start_live_sync(
@@ -56,18 +98,38 @@ def start_live_sync(
     erp: Target | None = None,
     clock: Clock = datetime.now,
     deliveries: DataFrame | None = None,
-) -> StreamingQuery:
-    """Land each batch of polls as `start_landing` does, and sync it as `start_sync` does."""
+    **options: Any,
+) -> QueryGroup:
+    """Land each batch of polls as `start_landing` does, and sync it as `start_sync` does.
+
+    Empty polls advance the time by which reports expire. The `deliveries` keep their own place, so
+    they are read to their end also while polling is halted.
+    """
+
+    def sync(polls: _Polls) -> Sequence[Change]:
+        # The children come in batches of their own.
+        children = None if deliveries is None else children_of(DOCUMENTS.empty(lists.sparkSession))
+        run = SyncBatch.over(
+            polls.target,
+            erp or polls.target,
+            polls.now,
+            feed=polls.news,
+            polls=polls.times,
+            payloads=polls.payloads,
+            locations=polls.locations,
+            children=children,
+            lookback=lookback,
+            **options,
+        )
+        return divert(run.changes(), erp)
 
-    def land_and_sync(batch: DataFrame, target: Store) -> list[Change]:
-        (responses, children), now = split_children(batch), clock()
-        polls = _Polls(responses, source, target, now)
-        landed = {"feed": polls.feed, "payloads": polls.payloads, "locations": polls.locations}
-        options = {"children": children, "lookback": lookback}
-        run = SyncBatch.over(target, erp or target, now, **landed, **options)
-        return polls.land(divert(run.changes(), erp))
+    def stamp(children: DataFrame, target: Store) -> Sequence[Change]:
+        return divert(stamp_late_children(children, erp or target, lookback), erp)
 
-    return job.start(with_children(lists, deliveries), land_and_sync)
+    queries = [_start(lists, job, source, clock, sync)]
+    if deliveries is not None:
+        queries.append(job.beside("deliveries").start(children_of(deliveries), stamp))
+    return QueryGroup(queries)
 
 
 def start_live_staging(
@@ -79,87 +141,165 @@ def start_live_staging(
 ) -> StreamingQuery:
     """Land each batch of polls as `start_landing` does, and stage it as `start_staging` does."""
 
-    def land_and_stage(batch: DataFrame, target: Store) -> list[Change]:
-        polls = _Polls(batch, source, target, clock())
-        staged = stage_listed(polls.entries, polls.payloads, database or target)
-        return polls.land(divert(staged, database))
+    def stage(polls: _Polls) -> Sequence[Change]:
+        recorded = (database or polls.target).read_matching
+        changes, _ = stage_listed(polls.entries, polls.payloads_of, recorded)
+        return divert(changes, database)
 
-    return job.start(lists, land_and_stage)
+    return _start(lists, job, source, clock, stage)
+
+
+def follow_service(
+    spark: SparkSession,
+    service: FormService,
+    schedule: PollSchedule,
+    job: StreamJob,
+    start: Callable[..., StreamingQuery | QueryGroup] = start_landing,
+    source: ResponseSource | None = None,
+    **options: Any,
+) -> StreamingQuery | QueryGroup:
+    """Poll the service from the first poll that has not landed, into one of the jobs above."""
+    lists = poll_lists(spark, service, schedule, after=last_landed_poll(job.open_target(spark)))
+    return start(lists, job, source or LiveResponses(service, schedule.connections), **options)
+
+
+def last_landed_poll(target: Store) -> int:
+    return target.highest_id("response_id", LIST_RESPONSES) >> _PAGE_BITS
+
+
+def _start(
+    lists: DataFrame,
+    job: StreamJob,
+    source: ResponseSource,
+    clock: Clock,
+    further_changes: Callable[[_Polls], Sequence[Change]],
+) -> StreamingQuery:
+    halted = Event()
+
+    def land_batch(responses: DataFrame, target: Store) -> list[Change]:
+        pages = responses.where(F.col("response_id") > last_landed_poll(target))
+        earliest = F.min(F.least("window_from", "window_to"))
+        first, since = pages.agg(F.min("response_id"), earliest).first()
+        halt = target.has_written(POLLING_HALT) and target.read(POLLING_HALT).drop("body").first()
+        if first is None or (halt and first > halt.response_id):
+            return []
+        polls = _Polls(pages, since, source, target, clock())
+        changes = [*polls.changes(), *further_changes(polls)]
+        if halt or polls.halt:
+            changes.append(replace_rows(POLLING_HALT, polls.halted_pages))
+        if polls.halt is None:
+            return changes
+        message = f"{polls.halt.reason} in the poll of {polls.halt.window_to}"
+        if polls.halt.reason != INCOMPLETE_LIST:
+            raise BatchStopped(message, changes)
+        logger.warning("Polling halts: %s", message)
+        halted.set()
+        return changes
+
+    absent = [f"{sql} AS {c}" for c, sql in _OPTIONAL_COLUMNS.items() if c not in lists.columns]
+    return job.start(lists.selectExpr("*", *absent), land_batch, paused=halted, is_paced=True)
 
 
 class _Polls:
-    """Makes the requests that a batch of list responses calls for.
+    """Makes the requests that a batch of list responses calls for, the earliest `since` a time.
 
-    `entries` and `feed` are those of the polls that have not landed yet and precede any failed
-    call. `payloads` and `locations` are the landed and the new ones that these polls refer to.
+    `entries` and `times` are those of the polls before any `halt`. `news` are the listings of the
+    activities that the last landed polls did not have, with their `payloads` and `locations`.
     """
 
     def __init__(
-        self, responses: DataFrame, source: ResponseSource, target: Store, now: datetime
+        self, pages: DataFrame, since: datetime, source: ResponseSource, target: Store, now: datetime
     ) -> None:
-        self._failure: str | None = None
-        last_landed = target.highest_id("response_id", LIST_RESPONSES)
-        self._responses = responses.where(F.col("response_id") > last_landed)
-        self.entries = materialize(explode_entries(parse_lists(self._responses)))
-        self._stop_before(self.entries.where("status = 'failed'"), "list")
-
-        listed = KeyFilter(self.entries.select("guid"))
-        known = listed.select(target.read_or_empty(PAYLOADS))
-        wanted = without_key_in(listed.keys, known.select("guid"))
-        details = materialize(source.activity_details(wanted))
-        self._fetches = PAYLOADS.conform(as_fetches(details, target, now))
+        self.target, self.now = target, now
+        self.halt: Row | None = None
+        self.halted_pages = POLLING_HALT.empty(target.spark)
+        self._pages = self._tried = materialize(parse_lists(pages))
+        self.entries = materialize(_number_entries(self._pages))
+        reason = F.expr(f"if(error IS NULL, '{INCOMPLETE_LIST}', 'a list call ' || error)")
+        self._stop_before(self._pages.where("entries IS NULL").withColumn("reason", reason))
+
+        # Nearly all entries repeat those of the last lookback, which lie in the newest partitions.
+        recent = _sightings(target.read_from(FEED, "polled_at", since))
+        guids = self.entries.select("guid").distinct()
+        unseen = KeyFilter(materialize(without_key_in(guids, recent.select("guid"))))
+
+        known = unseen.select(target.read_matching(PAYLOADS, "guid", unseen))
+        wanted = without_key_in(unseen.keys, known.select("guid"))
+        self._details = materialize(source.activity_details(wanted))
+        self._fetches = PAYLOADS.conform(as_fetches(self._details, target, now))
         self.payloads = known.union(self._fetches)
 
         created_on = parse_created_on("created_on_text").alias("created_on")
         forms = first_activities(self.payloads).select("guid", "location_guid", created_on)
         forms = materialize(forms)
-        sites = listed.leading_to(forms.select("location_guid"))
-        known = sites.select(target.read_or_empty(LOCATIONS))
+        sites = unseen.leading_to(forms.select("location_guid"))
+        known = sites.select(target.read_matching(LOCATIONS, "location_guid", sites))
         wanted = without_key_in(sites.keys, known.select("location_guid"))
-        located = materialize(source.locations(wanted))
-        self._new_sites = LOCATIONS.conform(located.where("error IS NULL"))
-        self.locations = known.union(self._new_sites)
+        self._sites = materialize(source.locations(wanted))
+        self.locations = known.union(LOCATIONS.conform(self._sites.where("found")))
 
-        unlocated = having_key_in(forms, located.where("error IS NOT NULL").select("location_guid"))
-        failed = details.where("error IS NOT NULL").select("guid").union(unlocated.select("guid"))
-        self._stop_before(having_key_in(self.entries, failed), "detail or location")
+        given_up = F.col("error").isNotNull()
+        unlocated = having_key_in(forms, self._sites.where(given_up).select("location_guid"))
+        failed = self._details.where(given_up).select("guid").union(unlocated.select("guid"))
+        reason = F.lit("a detail or location call failed")
+        self._stop_before(having_key_in(self.entries, failed).withColumn("reason", reason))
 
-        self.feed = self.entries.where("status = 'entry'").selectExpr(
-            f"shiftleft(response_id, {_POSITION_BITS}) + position AS seq",
+        self.times = self._pages.selectExpr("window_to AS polled_at")
+        listings = self.entries.where("status = 'entry'").selectExpr(
+            f"shiftleft(response_id, {POSITION_BITS}) + position AS seq",
             "window_to AS polled_at",
             "guid",
             "consecutive",
         )
-        self._landed_feed = _describe(self.feed, forms, listed.select(target.read_or_empty(FEED)))
+        self.news = unseen.select(listings)
+        long_ago = unseen.select(target.read_matching(FEED, "guid", unseen))
+        first_seen = listings.selectExpr("guid", "polled_at AS visible_at")
+        described = _sightings(union_by_name([recent, long_ago, first_seen, forms]))
+        self._feed = lookup(listings, described, ["guid"])
 
-    def land(self, further: Sequence[Change] = ()) -> list[Change]:
-        """The changes that land the polls, with `further` ones. After a failed call it stops."""
-        changes = [
-            append_rows(LIST_RESPONSES, self._responses),
-            append_rows(FEED, self._landed_feed),
+    def payloads_of(self, guids: KeyFilter) -> DataFrame:
+        return self.target.read_matching(PAYLOADS, "guid", guids).union(self._fetches)
+
+    def changes(self) -> list[Change]:
+        """The changes that land the polls, and the failed attempts on the way."""
+        calls = [
+            self._tried.selectExpr("window_to AS polled_at", "failures"),
+            self._details.selectExpr("guid AS subject", "failures"),
+            self._sites.selectExpr("location_guid AS subject", "failures"),
+        ]
+        attempts = union_by_name(calls).select("*", F.posexplode("failures").alias("at", "failure"))
+        attempts = attempts.selectExpr("polled_at", "subject", "at + 1 AS attempt", "failure.*")
+        page_id = F.shiftleft("response_id", _PAGE_BITS) + F.col("page")
+        return [
+            append_rows(LIST_RESPONSES, self._pages.withColumn("response_id", page_id)),
+            append_rows(FEED, self._feed),
             append_rows(PAYLOADS, self._fetches),
-            append_rows(LOCATIONS, self._new_sites),
-            *further,
+            append_rows(LOCATIONS, self._sites.where("found")),
+            append_rows(FAILED_ATTEMPTS, attempts.withColumn("noted_at", wall_clock(self.now))),
         ]
-        if self._failure:
-            raise BatchStopped(self._failure, changes)
-        return changes
 
-    def _stop_before(self, failed_entries: DataFrame, call: str) -> None:
-        """Leave out all pages of the first poll with one of these entries, and all later ones."""
-        (first,) = failed_entries.agg(F.min(F.struct("response_id", "window_to"))).first()
+    def _stop_before(self, failed: DataFrame) -> None:
+        """Leave out all pages of the first poll with one of these rows, and all later polls."""
+        (first,) = failed.agg(F.min(F.struct("response_id", "window_to", "reason"))).first()
         if first is None:
             return
-        earlier = self.entries.where(F.col("response_id") < first.response_id)
-        other_polls = earlier.where(F.col("window_to") != wall_clock(first.window_to))
-        (last,) = other_polls.agg(F.max("response_id")).first()
-        is_kept = F.col("response_id") <= (last or 0)
-        self._responses, self.entries = self._responses.where(is_kept), self.entries.where(is_kept)
-        self._failure = f"a {call} call failed in the poll of {first.window_to}"
-
-
-def _describe(listings: DataFrame, forms: DataFrame, listed_before: DataFrame) -> DataFrame:
-    """Add to each listing what its form says, and when its activity was first listed."""
-    sightings = listings.union(listed_before.select(*listings.columns))
-    first_seen = sightings.groupBy("guid").agg(F.min("polled_at").alias("visible_at"))
-    return lookup(listings, first_seen.join(forms, "guid", "left"), ["guid"])
+        poll, self.halt = F.col("response_id"), first
+        own_pages = self._pages.where(poll == first.response_id)
+        self.halted_pages = own_pages.withColumn("reason", F.lit(first.reason))
+        self._tried = self._pages.where(poll <= first.response_id)
+        self._pages = self._pages.where(poll < first.response_id)
+        self.entries = self.entries.where(poll < first.response_id)
+
+
+def _number_entries(pages: DataFrame) -> DataFrame:
+    """The entries of parsed pages, with a `position` that counts on through the pages of a poll."""
+    earlier = Window.partitionBy("response_id").orderBy("page")
+    before = F.sum(F.array_size("entries")).over(earlier) - F.array_size("entries")
+    entries = explode_entries(pages.withColumn("before", before), "before")
+    return entries.withColumn("position", F.col("before") + F.col("position")).drop("before")
+
+
+def _sightings(listings: DataFrame) -> DataFrame:
+    """What its form says of each listed activity, and when it was first listed."""
+    described = ("location_guid", "created_on", "visible_at")
+    return listings.groupBy("guid").agg(*(F.min(column).alias(column) for column in described))

@@ -23,7 +23,7 @@ from fieldwright.scratch import materialize
 from fieldwright.settings import REQUISITION
 from fieldwright.sources.changes import Change, append_rows, replace_rows
 from fieldwright.sources.store import Store
-from fieldwright.streaming.dedup import dedup_stream
+from fieldwright.streaming.dedup import dedup_stream, passed_guids
 from fieldwright.streaming.runner import StreamJob
 from fieldwright.tables import FORMS, LOCATIONS, TIME, Table
 
@@ -67,7 +67,8 @@ def start_emergency_alerts(
 ) -> StreamingQuery:
     """Raise one alert per emergency requisition, escalating when its cost centre has several."""
 
-    def alert_batch(urgent: DataFrame, target: Store) -> list[Change]:
+    def alert_batch(firsts: DataFrame, target: Store) -> list[Change]:
+        urgent = firsts.where("is_emergency = 1")
         forms = target.read(FORMS).where(F.col("kind") == REQUISITION)
         requisitions = lookup(urgent, forms, ["form_guid"], "left_semi")
         sites = KeyFilter(urgent.select("location_guid")).narrow(target.read(LOCATIONS))
@@ -95,8 +96,8 @@ def start_emergency_alerts(
         "location_guid",
         flag_emergency(service_type).alias("is_emergency"),
     )
-    firsts = dedup_stream(fetches, ["guid"], "fetch_id")
-    return job.start(firsts.where("is_emergency = 1"), alert_batch)
+    passed = passed_guids(EMERGENCY_ALERTS)
+    return dedup_stream(fetches, job, passed, alert_batch, order="fetch_id", time="fetched_at")
 
 
 def start_frequent_products(

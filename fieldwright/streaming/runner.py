@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
-from dataclasses import dataclass
+from contextlib import contextmanager, suppress
+from dataclasses import dataclass, field, replace
 from datetime import datetime, timedelta
 from functools import partial
+from threading import Event, Lock, Thread
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
@@ -17,21 +18,24 @@ from pyspark.sql.types import StructType
 
 from fieldwright import files
 from fieldwright.functions.columns import ColumnOrName, as_column
-from fieldwright.functions.times import duration_text
+from fieldwright.functions.times import HOUR, duration_text
+from fieldwright.operators.keyed import union_by_name
 from fieldwright.scratch import materialize, scratch_path, scratch_scope
 from fieldwright.session import run_together
 from fieldwright.settings import POLL_PERIOD
 from fieldwright.sources.changes import Change, Target
 from fieldwright.sources.store import Store
+from fieldwright.tables import Table
 
 Clock = Callable[[], datetime]
 
-# State that must remember every activity belongs on disk, with only its changes uploaded.
+# State belongs on disk, with only its changes uploaded. Evicting it can wait for the next rows.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
 
@@ -48,7 +52,9 @@ class StreamJob:
     """Where a stream finds its other tables, writes its own and keeps its place.
 
     It looks for new rows every `period` until stopped, or with None stops once it has caught up.
-    Every `compact_every` batches it rewrites the tables that it writes to into few files.
+    It recognises repeats from state for a `horizon`, and from its tables after that. Every
+    `compact_every` batches it rewrites the tables that it writes to, which drops replaced rows from
+    later reads; small files are merged without that.
     """
 
     input_dir: str | None
@@ -56,51 +62,98 @@ class StreamJob:
     checkpoint_dir: str
     period: timedelta | None = POLL_PERIOD
     compact_every: int | None = None
+    horizon: timedelta = HOUR
+    turn: Lock = field(default_factory=Lock, repr=False, compare=False)
 
-    def open_target(self, spark: SparkSession) -> Store:
-        return Store(spark, self.target_dir, base=self.input_dir)
+    def open_target(self, spark: SparkSession, writer: str = "") -> Store:
+        return Store(spark, self.target_dir, self.input_dir, writer)
+
+    def beside(self, name: str) -> StreamJob:
+        """A job that keeps a place of its own, and takes turns with this one at the target."""
+        return replace(self, checkpoint_dir=f"{self.checkpoint_dir}/{name}", compact_every=None)
 
     def start(
         self,
         stream: DataFrame,
-        changes_for: Callable[[DataFrame, Store], Sequence[Change]],
+        changes_for: Callable[..., Sequence[Change]],
+        paused: Event | None = None,
+        is_paced: bool = False,
+        **others: DataFrame,
     ) -> StreamingQuery:
-        """Commit `changes_for(batch, target)` for each batch of the stream, exactly once.
+        """Commit `changes_for(batch, target, **others)` for each batch of the streams, exactly once.
 
         The batch number is committed with the changes, so a batch that Spark repeats after a
-        failure is recognised and skipped.
+        failure is recognised and skipped. Once `paused` is set, batches pass unread. A source that
+        `is_paced` limits its batches itself.
         """
-        spark = stream.sparkSession
+        spark, streams = stream.sparkSession, {"rows": stream, **others}
+        uncompacted: dict[Table, None] = {}
 
         def commit_batch(batch: DataFrame, batch_id: int) -> None:
+            if paused is not None and paused.is_set():
+                return
             with scratch_scope(spark):
                 # A skipped batch is still read in full, because that is what advances its state.
-                rows = materialize(batch, spark)
-                target = self.open_target(spark)
-                metadata = files.read_text(spark, f"{self.checkpoint_dir}/metadata")
-                query_id = json.loads(metadata)["id"]
-                if batch_id <= target.progress.get(query_id, -1):
-                    return
-                try:
-                    changes, stopped = changes_for(rows, target), None
-                except BatchStopped as stop:
-                    changes, stopped = stop.changes, stop
-                if stopped:
-                    target.commit(changes)
-                    raise stopped
-                target.commit(changes, {query_id: batch_id})
-                if self.compact_every and (batch_id + 1) % self.compact_every == 0:
-                    target.rewrite(list(dict.fromkeys(change.table for change in changes)))
-
-        writer = stream.writeStream.outputMode("update").foreachBatch(commit_batch)
-        if self.period is None:
-            writer = writer.trigger(availableNow=True)
-        else:
+                bundle = materialize(batch, spark)
+                rows, *rest = (bundle.where(f"stream = '{s}'").select(f"{s}.*") for s in streams)
+                with self.turn:
+                    commit(partial(changes_for, rows, **dict(zip(others, rest))), batch_id)
+
+        def commit(changes_to: Callable[[Store], Sequence[Change]], batch_id: int) -> None:
+            query_id = json.loads(files.read_text(spark, f"{self.checkpoint_dir}/metadata"))["id"]
+            target = self.open_target(spark, writer=query_id)
+            if batch_id <= target.progress.get(query_id, -1):
+                return
+            try:
+                changes = changes_to(target)
+            except BatchStopped as stop:
+                target.commit(stop.changes)
+                raise
+            target.commit(changes, {query_id: batch_id})
+            uncompacted.update(dict.fromkeys(change.table for change in changes))
+            if self.compact_every and (batch_id + 1) % self.compact_every == 0 and uncompacted:
+                target.rewrite(list(uncompacted))
+                uncompacted.clear()
+
+        named = [s.selectExpr(f"'{n}' AS stream", f"struct(*) AS {n}") for n, s in streams.items()]
+        writer = union_by_name(named).writeStream.outputMode("update").foreachBatch(commit_batch)
+        if self.period is not None:
             writer = writer.trigger(processingTime=duration_text(self.period))
+        elif not is_paced:
+            writer = writer.trigger(availableNow=True)
         # State keeps its first number of partitions for good, so that should fit the cluster.
         partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
         with _unless_configured(spark, _STATE_SETTINGS | partitions):
-            return writer.option("checkpointLocation", self.checkpoint_dir).start()
+            query = writer.option("checkpointLocation", self.checkpoint_dir).start()
+        if self.period is None and is_paced:
+            # With `availableNow`, Spark would stop a Python source after its first batch.
+            Thread(target=_stop_when_caught_up, args=[query], daemon=True).start()
+        return query
+
+
+@dataclass(frozen=True)
+class QueryGroup:
+    """Streaming queries that make up one job, behind the methods of a single one."""
+
+    queries: Sequence[StreamingQuery]
+
+    def awaitTermination(self) -> None:
+        """Wait for all. If one fails, the others catch up and stop before its error is raised."""
+        try:
+            while not all([query.awaitTermination(1) for query in self.queries]):
+                continue
+        except StreamingQueryException:
+            for query in self.queries:
+                _stop_when_caught_up(query)
+            raise
+
+    def processAllAvailable(self) -> None:
+        for query in self.queries:
+            query.processAllAvailable()
+
+    def stop(self) -> None:
+        for query in self.queries:
+            query.stop()
 
 
 def divert(changes: Sequence[Change], elsewhere: Target | None) -> Sequence[Change]:
@@ -115,8 +168,15 @@ def divert(changes: Sequence[Change], elsewhere: Target | None) -> Sequence[Chan
 
 
 def watch_folder(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
-    """The rows of the Parquet files that arrive anywhere below a folder."""
-    return spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(folder)
+    """The rows of the Parquet files that arrive anywhere below a folder, however old they are.
+
+    A single file may stand in for the folder.
+    """
+    if files.exists(spark, folder) and not files.is_folder(spark, folder):
+        # Spark streams no single file, but it streams a pattern that only this file matches.
+        folder = f"{folder[:-1]}[{folder[-1]}]"
+    reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d")
+    return reader.schema(schema).parquet(folder)
 
 
 @dataclass(frozen=True)
@@ -128,14 +188,18 @@ class History:
 
 
 def replay(
-    start: Callable[..., StreamingQuery], input_dir: str, *histories: History, batches: int = 3
+    start: Callable[..., StreamingQuery | QueryGroup],
+    input_dir: str,
+    *histories: History,
+    batches: int = 3,
+    spark: SparkSession | None = None,
 ) -> Store:
     """Feed history through `start(*streams, job)` in several batches and return the target.
 
-    The job stops after each batch and resumes from its checkpoint for the next. It also resumes
-    after a `BatchStopped`; if that happens in the last batch, the target holds what came before.
+    The job stops after each batch and resumes from its checkpoint for the next. One that has a
+    source of its own needs no history, but the `spark` session.
     """
-    spark = histories[0].rows.sparkSession
+    spark = spark or histories[0].rows.sparkSession
     folder = scratch_path(spark, "replay")
     job = StreamJob(input_dir, f"{folder}/target", f"{folder}/checkpoint", period=None)
     sources = {f"{folder}/source-{n}": history for n, history in enumerate(histories)}
@@ -145,14 +209,17 @@ def replay(
         for path in sources:
             if files.exists(spark, waiting := f"{path}/slices/batch={batch}"):
                 files.move(spark, waiting, f"{path}/inbox/{batch}")
-        try:
-            start(*streams, job).awaitTermination()
-        except StreamingQueryException as error:
-            if f"{BatchStopped.__name__}: " not in str(error):
-                raise
+        start(*streams, job).awaitTermination()
     return job.open_target(spark)
 
 
+def _stop_when_caught_up(query: StreamingQuery) -> None:
+    """A failure is left to whoever awaits the query."""
+    with suppress(StreamingQueryException):
+        query.processAllAvailable()
+    query.stop()
+
+
 def _slice(history: History, folder: str, batches: int) -> None:
     order = as_column(history.order)
     low, high = (bound or 0 for bound in history.rows.agg(F.min(order), F.max(order)).first())

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,14 +11,16 @@ from pyspark.sql.streaming import StreamingQuery
 from fieldwright.operators.feed import explode_entries, listed_guids, parse_lists
 from fieldwright.operators.forms import attach_details, first_payloads
 from fieldwright.operators.keyed import add_to_totals, having_key_in, lookup, without_key_in
-from fieldwright.operators.narrowing import KeyFilter
+from fieldwright.operators.narrowing import KeyFilter, Lookup
 from fieldwright.operators.staging import judge_for_staging
-from fieldwright.plans.staging import STAGING, STAGING_QUARANTINE, append_new, split_rejects
+from fieldwright.plans.staging import STAGING, STAGING_QUARANTINE, split_rejects
+from fieldwright.scratch import materialize
 from fieldwright.sources.changes import Change, Target, append_rows, upsert_rows
 from fieldwright.sources.store import Store
-from fieldwright.streaming.dedup import dedup_stream
+from fieldwright.streaming.dedup import dedup_stream, passed_guids
+from fieldwright.streaming.intake import Arrivals, start_intake
 from fieldwright.streaming.runner import StreamJob, divert
-from fieldwright.tables import PAYLOADS, TIME, Table
+from fieldwright.tables import TIME, Table
 
 FAILED_POLLS = Table(
     "failed_polls",
@@ -45,31 +47,42 @@ def start_staging(
 ) -> StreamingQuery:
     """Stage the activities of a stream of list responses, in `database` or the job's target."""
 
-    def stage_batch(entries: DataFrame, target: Store) -> Sequence[Change]:
-        return divert(stage_listed(entries, target.read(PAYLOADS), database or target), database)
+    def stage_batch(batch: Arrivals) -> list[Change]:
+        changes, staged = stage_listed(batch.rows, batch.payloads_of, batch.recorded)
+        return [*divert(changes, database), *batch.keep_early_payloads(staged)]
 
-    return job.start(explode_entries(parse_lists(responses)), stage_batch)
+    entries = explode_entries(parse_lists(responses))
+    stored = dict.fromkeys([STAGING, STAGING_QUARANTINE], "guid")
+    return start_intake(entries, job, stored, stage_batch, database)
 
 
-def stage_listed(entries: DataFrame, payloads: DataFrame, target: Target) -> list[Change]:
-    """The changes that stage each listed activity once, from the window it was created in.
+def stage_listed(
+    entries: DataFrame, payloads_of: Lookup, recorded: Callable[[Table, str, KeyFilter], DataFrame]
+) -> tuple[list[Change], DataFrame]:
+    """The changes that stage each listed activity once, and the activities that they stage.
 
-    A window includes its start and not its end. Failed polls are recorded for another try, and
-    missing or bad payloads are quarantined.
+    An activity is staged from the window it was created in, which includes its start and not its
+    end. Failed polls are recorded for another try, and missing or bad payloads are quarantined.
+    `recorded` finds the stored rows of a table that have one of some keys in a column.
     """
     listed = KeyFilter(entries.select("guid"))
-    staged = target.read_matching(STAGING, "guid", listed).select("guid")
-    unstaged = without_key_in(listed_guids(entries), staged)
-    judged = judge_for_staging(attach_details(unstaged, first_payloads(listed.narrow(payloads))))
+    staged, quarantined = (
+        recorded(table, "guid", listed).select("guid") for table in (STAGING, STAGING_QUARANTINE)
+    )
+    unstaged = materialize(without_key_in(listed_guids(entries), staged))
+    wanted = listed.leading_to(unstaged)
+    payloads = first_payloads(wanted.narrow(payloads_of(wanted)))
+    judged = judge_for_staging(attach_details(unstaged, payloads))
     sound, rejected = split_rejects(judged, F.lit(True))
     in_window = lookup(entries, sound.select("guid", "created_on"), ["guid"], "inner").where(
         "created_on >= window_from AND created_on < window_to"
     )
-    return [
+    changes = [
         append_rows(STAGING, having_key_in(sound, in_window.select("guid"))),
-        append_new(target, STAGING_QUARANTINE, rejected),
+        append_rows(STAGING_QUARANTINE, without_key_in(rejected, quarantined)),
         upsert_rows(FAILED_POLLS, entries.where("status = 'failed'")),
     ]
+    return changes, in_window
 
 
 def start_window_coverage(responses: DataFrame, job: StreamJob) -> StreamingQuery:
@@ -83,7 +96,7 @@ def start_window_coverage(responses: DataFrame, job: StreamJob) -> StreamingQuer
         counts = facts.groupBy(*window).agg(
             F.count("response_id").alias("responses"),
             F.count_if("failed").alias("failed"),
-            F.count("guid").alias("activities"),
+            F.count("listed").alias("activities"),
         )
         stored = target.read_from(WINDOW_COVERAGE, "window_from", earliest)
         totals = add_to_totals(counts, stored, window)
@@ -94,7 +107,10 @@ def start_window_coverage(responses: DataFrame, job: StreamJob) -> StreamingQuer
     facts = (
         parse_lists(responses)
         .withColumn("failed", F.col("entries").isNull())
-        .selectExpr("*", "explode(array_append(coalesce(entries.GUID, array()), NULL)) AS guid")
-        .selectExpr(*window, "guid", "if(guid IS NULL, response_id, NULL) AS response_id", "failed")
+        .selectExpr("*", "explode(array_append(coalesce(entries.GUID, array()), NULL)) AS listed")
+        .withColumn("response_id", F.expr("if(listed IS NULL, response_id, NULL)"))
+        .select(*window, "listed", "response_id", "failed")
+        .withColumn("guid", F.to_json(F.struct(F.concat_ws("/", *window), "listed", "response_id")))
     )
-    return job.start(dedup_stream(facts, [*window, "guid", "response_id"], "failed"), count_batch)
+    passed = passed_guids(WINDOW_COVERAGE)
+    return dedup_stream(facts, job, passed, count_batch, order="failed", time="window_to")

@@ -20,7 +20,7 @@ from fieldwright.scratch import materialize
 from fieldwright.settings import LOOKBACK
 from fieldwright.sources.changes import Change, Target, append_rows, update_rows, upsert_rows
 from fieldwright.sources.store import Store
-from fieldwright.streaming.dedup import new_activities
+from fieldwright.streaming.dedup import dedup_stream, passed_guids
 from fieldwright.streaming.runner import StreamJob
 from fieldwright.tables import DOCUMENTS, FORMS, PAYLOADS, TIME, Table
 
@@ -56,24 +56,14 @@ def start_delivery_stamps(
     Whenever either stream touches a parent, its stamps are worked out again from all that has
     arrived, so it does not matter how the two interleave.
     """
-    listings = new_activities(feed, "polled_at")
-    return job.start(with_children(listings, documents), partial(_stamp_batch, lookback=lookback))
+    listings, passed = feed.select("guid", "seq", "polled_at"), passed_guids(CHILD_STAMPS)
+    stamp_batch = partial(_stamp_batch, lookback=lookback)
+    return dedup_stream(listings, job, passed, stamp_batch, children=children_of(documents))
 
 
-def with_children(stream: DataFrame, documents: DataFrame | None) -> DataFrame:
-    """One stream of the given rows and of the documents, if any, that follow another."""
-    if documents is None:
-        return stream
-    children = documents.where(F.col(_PARENT).isNotNull()).select(F.struct(*_CHILD).alias("child"))
-    return stream.unionByName(children, allowMissingColumns=True)
-
-
-def split_children(batch: DataFrame) -> tuple[DataFrame, DataFrame | None]:
-    """Part a batch of `with_children` again."""
-    if "child" not in batch.columns:
-        return batch, None
-    children = batch.where("child IS NOT NULL").select("child.*")
-    return batch.where("child IS NULL").drop("child"), children
+def children_of(documents: DataFrame) -> DataFrame:
+    """The documents that follow another, with the columns that stamping needs."""
+    return documents.where(F.col(_PARENT).isNotNull()).select(*_CHILD)
 
 
 def restamp(
@@ -108,8 +98,9 @@ def restamp(
     return changes, acts.select("guid", "moment")
 
 
-def _stamp_batch(batch: DataFrame, target: Store, lookback: timedelta) -> list[Change]:
-    listings, children = split_children(batch)
+def _stamp_batch(
+    listings: DataFrame, target: Store, children: DataFrame, lookback: timedelta
+) -> list[Change]:
     changes, _ = restamp(_stamping_reports(listings, target), children, target, lookback)
     return changes
 

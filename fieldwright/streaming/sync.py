@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,9 +19,10 @@ from fieldwright.scratch import materialize
 from fieldwright.session import shared_property
 from fieldwright.settings import LOOKBACK, USAGE
 from fieldwright.sources.changes import Change, Target, delete_rows, update_rows
-from fieldwright.sources.store import Store
+from fieldwright.streaming.intake import Arrivals, start_intake
 from fieldwright.streaming.runner import Clock, StreamJob, divert
-from fieldwright.streaming.stamps import STAMPING_REPORTS, restamp, split_children, with_children
+from fieldwright.streaming.stamps import STAMPING_REPORTS, children_of, restamp
+from fieldwright.tables import DOCUMENTS
 
 # The ledger's reason on an applied report that is waiting, or has waited in vain, for a child.
 NO_DELIVERY = "no_delivery"
@@ -35,22 +36,25 @@ class SyncBatch(SyncRun):
     share a batch, so the result is the same wherever the batches are cut.
 
     `children` are the documents that appeared in this batch and follow another. With None, reports
-    stamp whatever children the ERP holds when they are applied.
+    stamp whatever children the ERP holds when they are applied. `polls` has the `polled_at` of all
+    the batch's polls, if the feed lacks those that listed nothing new.
     """
 
     lookback: timedelta = LOOKBACK
     children: DataFrame | None = None
+    polls: DataFrame | None = None
 
     def changes(self) -> list[Change]:
         changes = super().changes()
         if changes or self.children is None or self.children.isEmpty():
             return changes
-        return self._timed_stamps(STAMPING_REPORTS.empty(self.spark), LEDGER.empty(self.spark))
+        return stamp_late_children(self.children, self.erp, self.lookback)
 
     @shared_property
     def poll_times(self) -> tuple[datetime | None, datetime | None]:
         """The times of the batch's first and last poll."""
-        return tuple(self.feed.agg(F.min("polled_at"), F.max("polled_at")).first())
+        polls = self.feed if self.polls is None else self.polls
+        return tuple(polls.agg(F.min("polled_at"), F.max("polled_at")).first())
 
     @shared_property
     def waiting(self) -> DataFrame:
@@ -89,8 +93,10 @@ class SyncBatch(SyncRun):
     def used_quantities(self, reports: DataFrame) -> DataFrame:
         """A product counts only if it was registered by the time the report took effect."""
         timed = reports.withColumn("effective_seq", F.greatest("seq", "parent_seq"))
-        quantities = usage.reported_quantities(timed, "document_id", "effective_seq")
-        registrations = self.products.groupBy("product_name").agg(F.min("seq").alias("known_from"))
+        report = ("document_id", "effective_seq")
+        quantities = usage.reported_quantities(timed, *report, matching=self.matching)
+        by_name = self.products.groupBy(self.matching("product_name").alias("product_name"))
+        registrations = by_name.agg(F.min("seq").alias("known_from"))
         return lookup(quantities, registrations, ["product_name"], "inner").where(
             "known_from IS NULL OR known_from <= effective_seq"
         )
@@ -109,19 +115,28 @@ class SyncBatch(SyncRun):
             "arrived_at AS polled_at",
             "greatest(arrived_at, if(parent_seq > seq, parent_arrived_at, NULL)) AS ready_at",
         )
-        return self._timed_stamps(stamping, self.outcomes)
-
-    def _timed_stamps(self, new_reports: DataFrame, new_outcomes: DataFrame) -> list[Change]:
-        """Stamp children as they appear, and note in the ledger which reports have found none."""
-        changes, acts = restamp(new_reports, self.children, self.erp, self.lookback)
-        recorded = self.erp.read_matching(LEDGER, "guid", KeyFilter(acts.select("guid")))
-        reason = F.when(F.col("moment").isNull(), NO_DELIVERY)
-        noted = (
-            recorded.union(new_outcomes)
-            .join(acts, "guid")
-            .where((F.col("status") == "applied") & ~reason.eqNullSafe(F.col("reason")))
-        )
-        return [*changes, update_rows(LEDGER, noted.withColumn("reason", reason), ["reason"])]
+        return stamp_late_children(self.children, self.erp, self.lookback, stamping, self.outcomes)
+
+
+def stamp_late_children(
+    children: DataFrame,
+    erp: Target,
+    lookback: timedelta,
+    new_reports: DataFrame | None = None,
+    new_outcomes: DataFrame | None = None,
+) -> list[Change]:
+    """Stamp children as they appear, and note in the ledger which reports have found none."""
+    if new_reports is None:
+        new_reports = STAMPING_REPORTS.empty(children.sparkSession)
+    changes, acts = restamp(new_reports, children, erp, lookback)
+    recorded = erp.read_matching(LEDGER, "guid", KeyFilter(acts.select("guid")))
+    reason = F.when(F.col("moment").isNull(), NO_DELIVERY)
+    noted = (
+        (recorded if new_outcomes is None else recorded.union(new_outcomes))
+        .join(acts, "guid")
+        .where((F.col("status") == "applied") & ~reason.eqNullSafe(F.col("reason")))
+    )
+    return [*changes, update_rows(LEDGER, noted.withColumn("reason", reason), ["reason"])]
 
 
 def start_sync(
@@ -131,21 +146,34 @@ def start_sync(
     erp: Target | None = None,
     clock: Clock = datetime.now,
     deliveries: DataFrame | None = None,
+    **options: Any,
 ) -> StreamingQuery:
     """Keep the ERP tables, in `erp` or else the job's target, in step with a stream of feed rows.
 
     Batches must come in `seq` order. A report whose requisition has not arrived waits for
-    `lookback`, and then expires.
+    `lookback`, and then expires. `options` are further fields of `SyncRun`.
 
     `deliveries` is a stream of the ERP's documents as they are booked, old ones included. With it,
     a report also waits until its requisition has a child, for `lookback` from its arrival. It
     stamps the children that exist at that moment, however the two streams interleave.
     """
 
-    def sync_batch(batch: DataFrame, target: Store) -> Sequence[Change]:
-        listings, children = split_children(batch)
-        options = {"feed": listings, "children": children, "lookback": lookback}
-        return divert(SyncBatch.over(target, erp or target, clock(), **options).changes(), erp)
+    def sync_batch(batch: Arrivals, children: DataFrame | None = None) -> list[Change]:
+        run = SyncBatch.over(
+            batch.target,
+            erp or batch.target,
+            clock(),
+            feed=materialize(batch.unrepeated),
+            polls=batch.rows,
+            payloads=batch.payloads_of,
+            recorded=batch.recorded,
+            children=children,
+            lookback=lookback,
+            **options,
+        )
+        return [*divert(run.changes(), erp), *batch.keep_early_payloads(batch.rows)]
 
     listings = feed.select("seq", "polled_at", "guid", "consecutive")
-    return job.start(with_children(listings, deliveries), sync_batch)
+    stored = {LEDGER: "guid", DOCUMENTS: "activity_guid"}
+    others = {} if deliveries is None else {"children": children_of(deliveries)}
+    return start_intake(listings, job, stored, sync_batch, erp, **others)

@@ -12,7 +12,7 @@ from fieldwright.operators.usage import reported_quantities
 from fieldwright.scratch import materialize
 from fieldwright.sources.changes import Change, append_rows, delete_rows
 from fieldwright.sources.store import Store
-from fieldwright.streaming.dedup import new_activities
+from fieldwright.streaming.dedup import dedup_stream, passed_guids
 from fieldwright.streaming.runner import StreamJob
 from fieldwright.tables import DECIMAL, FORMS, PAYLOADS, Table
 
@@ -32,7 +32,8 @@ CURRENT_USAGE = Table(
 
 def start_current_usage(feed: DataFrame, job: StreamJob) -> StreamingQuery:
     """Keep the used quantities per folio; each new report replaces all rows of its folio."""
-    return job.start(new_activities(feed), _replace_folios)
+    listings = feed.select("guid", "seq", "polled_at")
+    return dedup_stream(listings, job, passed_guids(CURRENT_USAGE), _replace_folios)
 
 
 def _replace_folios(listings: DataFrame, target: Store) -> list[Change]:

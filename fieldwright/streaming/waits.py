@@ -17,13 +17,13 @@ from fieldwright.operators.forms import (
     check_payloads,
     first_payloads,
 )
-from fieldwright.operators.keyed import first_per_key, lookup
+from fieldwright.operators.keyed import first_per_key, lookup, union_by_name
 from fieldwright.operators.narrowing import KeyFilter
 from fieldwright.scratch import materialize
 from fieldwright.settings import LOOKBACK, REQUISITION, USAGE
 from fieldwright.sources.changes import Change, append_rows, delete_rows, replace_rows
 from fieldwright.sources.store import Store
-from fieldwright.streaming.dedup import track_firsts
+from fieldwright.streaming.dedup import dedup_stream, passed_guids
 from fieldwright.streaming.runner import StreamJob
 from fieldwright.tables import DOCUMENTS, FORMS, LOCATIONS, PAYLOADS, TIME, Table
 
@@ -50,21 +50,23 @@ def start_report_waits(
     Time is that of the feed's latest poll, so replaying history gives the result of a live run.
     """
     listed = feed.selectExpr("guid", "seq", "polled_at AS arrived_at", "consecutive")
-    last_poll = F.max("arrived_at").alias("last_polled_at")
-    touched = track_firsts(listed, ["guid"], "seq", last_poll)
-    return job.start(touched, partial(_track_batch, lookback=lookback))
+    track, polls = partial(_track_batch, lookback=lookback), feed.select("polled_at")
+    passed = passed_guids(REPORT_WAITS)
+    return dedup_stream(listed, job, passed, track, time="arrived_at", polls=polls)
 
 
-def _track_batch(batch: DataFrame, target: Store, lookback: timedelta) -> list[Change]:
-    times = batch.selectExpr("if(is_new, arrived_at, NULL) AS arrived_at", "last_polled_at")
-    clock = times.unionByName(target.read(FEED_CLOCK), allowMissingColumns=True).selectExpr(
+def _track_batch(
+    firsts: DataFrame, target: Store, polls: DataFrame, lookback: timedelta
+) -> list[Change]:
+    times = [firsts.select("arrived_at"), polls.toDF("last_polled_at"), target.read(FEED_CLOCK)]
+    clock = union_by_name(times).selectExpr(
         "min(arrived_at)", "max(last_polled_at) AS last_polled_at"
     )
     first_arrival, now = clock.first()
     if now is None:
         return []
 
-    valid = _valid_activities(batch.where("is_new AND guid IS NOT NULL"), target)
+    valid = _valid_activities(firsts, target)
     arrivals = valid.where(F.col("kind") == REQUISITION).selectExpr(
         "consecutive AS parent_folio", "seq AS parent_seq", "arrived_at AS parent_arrived_at"
     )

@@ -52,12 +52,15 @@ class Table:
         return spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0")
 
 
+# In a landed feed, `seq` is the poll's id followed by this many bits for the place in its list.
+POSITION_BITS = 31
+
 # One row per entry of each list that the sliding poll received; `seq` is the arrival order.
 FEED = Table(
     "activity_feed",
     key=("seq",),
     supplied=True,
-    looked_up_by=("guid",),
+    looked_up_by=("guid", "polled_at"),
     columns={
         "seq": "bigint",
         "polled_at": TIME,

@@ -7,7 +7,7 @@ from contextlib import suppress
 from datetime import datetime, timedelta
 from decimal import Decimal
 from itertools import groupby
-from operator import itemgetter
+from operator import eq, itemgetter
 
 from fieldwright import tables
 
@@ -34,7 +34,8 @@ def _quantity(text):
 
 
 class OneByOneSync:
-    def __init__(self, world, forms=None):
+    def __init__(self, world, forms=None, same=eq):
+        self.same = same
         rows = copy.deepcopy({table.name: rows for table, rows in world.rows.items()})
         self.feed = sorted(rows[tables.FEED.name], key=lambda row: row["seq"])
         fetches = sorted(rows[tables.PAYLOADS.name], key=lambda row: -row["fetch_id"])
@@ -43,6 +44,7 @@ class OneByOneSync:
         self.forms = {row["form_guid"]: row for row in forms or rows[tables.FORMS.name]}
         self.documents = sorted(rows[tables.DOCUMENTS.name], key=lambda row: row["document_id"])
         self.products = sorted(rows[tables.PRODUCTS.name], key=lambda row: row["product_id"])
+        self.contacts = rows[tables.CONTACTS.name]
         folios = {row["document_id"]: row["folio"] for row in self.documents}
         self.items = [
             item | {"folio": folios.get(item["document_id"]), "is_new": False, "touched": False}
@@ -104,15 +106,17 @@ class OneByOneSync:
         return None if None in needed else form | {"subject": needed[0], "lines": lines}
 
     def _product(self, name):
-        return next((row for row in self.products if row["product_name"] == name), None)
+        return next((row for row in self.products if self.same(row["product_name"], name)), None)
 
     def _load(self, activity):
         self.last_document_id += 1
+        namesakes = [c for c in self.contacts if self.same(c["contact_name"], activity["subject"])]
         header = {
             "document_id": self.last_document_id,
             "folio": activity["consecutive"],
             "activity_guid": activity["guid"],
             "source_document_id": None,
+            "contact_id": min((contact["contact_id"] for contact in namesakes), default=0),
         }
         self.documents.append(header)
         for number, (name, quantity, unit) in enumerate(activity["lines"], start=1):
@@ -134,7 +138,8 @@ class OneByOneSync:
 
     def _apply(self, activity):
         """Apply a usage report and tell whether it had a parent."""
-        parents = [d["document_id"] for d in self.documents if d["folio"] == activity["subject"]]
+        folio = activity["subject"]
+        parents = [d["document_id"] for d in self.documents if self.same(d["folio"], folio)]
         if not parents:
             return False
         items = [item for item in self.items if item["document_id"] == parents[0]]
@@ -142,7 +147,7 @@ class OneByOneSync:
             item.update(quantity=0, qty_used=0, touched=True)
         for name, quantity, _ in activity["lines"]:
             for item in items:
-                if item["description"] == name and self._product(name):
+                if self.same(item["description"], name) and self._product(name):
                     item.update(quantity=quantity, qty_used=quantity)
         if activity["lines"]:
             children = [d for d in self.documents if d["source_document_id"] == parents[0]]

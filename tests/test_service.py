@@ -1,30 +1,32 @@
 """Polling and fetching. The service, its addresses and the login are made up for the tests."""
 
-import io
 import json
-from dataclasses import dataclass
 from datetime import datetime, timedelta
 from functools import partial
-from urllib.error import HTTPError
-from urllib.parse import parse_qsl
 
 import pytest
-from pyspark import cloudpickle
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
-import tests
+from fieldwright.functions.times import in_range, wall_clock
 from fieldwright.plans.fetching import COST_CENTERS, fetch_unregistered, refresh_cost_centers
 from fieldwright.plans.quarantine import recheck_quarantine, refetch_quarantine, validate_feed
 from fieldwright.plans.staging import STAGING
 from fieldwright.plans.sync import LEDGER
 from fieldwright.queries.ingestion import list_activity_window
-from fieldwright.sources import service as service_module
 from fieldwright.sources.polling import PollSchedule, poll_lists, read_lists
-from fieldwright.sources.recording import RecordedService, recorded_pages
+from fieldwright.sources.recording import RecordedCalls, recorded_polls
 from fieldwright.sources.responses import LiveResponses, RecordedResponses
-from fieldwright.sources.service import HttpFormService, ServiceError
+from fieldwright.sources.service import Pacing
 from fieldwright.sources.store import Store
-from fieldwright.streaming.landing import start_landing, start_live_staging, start_live_sync
+from fieldwright.streaming.landing import (
+    FAILED_ATTEMPTS,
+    POLLING_HALT,
+    follow_service,
+    start_landing,
+    start_live_staging,
+    start_live_sync,
+)
 from fieldwright.streaming.runner import StreamJob, watch_folder
 from fieldwright.tables import (
     DOCUMENTS,
@@ -37,52 +39,36 @@ from fieldwright.tables import (
     SERVICE_FAULTS,
 )
 from tests.support.compare import values
+from tests.support.service import ACTIVITIES, FakeService
 from tests.support.world import NOW, World, at, frame, line, report, requisition, write_table
 
-cloudpickle.register_pickle_by_value(tests)
-
-# Each activity's minute of creation and payload.
-ACTIVITIES = {
-    "use": (1, report("req", line("A", "2"), CreatedOn=at(1).isoformat())),
-    "req": (6, requisition(line("A", "5"), CreatedOn=at(6).isoformat())),
-}
-
-
-@dataclass
-class FakeService:
-    """Notes each request for a detail or site in a file, and fails for the `broken` ones."""
-
-    log: str
-    broken: tuple = ()
 
-    def list_activities(self, start, end):
-        if end in self.broken:
-            return '{"Fault":"session closed"}'
-        listed = [guid for guid, (minute, _) in ACTIVITIES.items() if start <= at(minute) <= end]
-        return json.dumps([{"GUID": guid, "Consecutive": guid} for guid in listed])
+@pytest.fixture
+def service(tmp_path):
+    return FakeService(str(tmp_path / "requests.log"))
 
-    def activity(self, guid):
-        return self._answer(guid, ACTIVITIES.get(guid, (None, None))[1])
 
-    def location(self, location_guid):
-        known = location_guid == "site"
-        return self._answer(location_guid, known and {"Values": [{"Value": "CC-7"}]})
+@pytest.fixture
+def job(tmp_path):
+    """A job on an empty ERP, whose input has nothing of the service yet."""
+    world = World()
+    for table in (FEED, PAYLOADS, LOCATIONS, LIST_RESPONSES):
+        del world.rows[table]
+    input_dir = world.save(tmp_path / "erp")
+    return StreamJob(input_dir, f"{tmp_path}/target", f"{tmp_path}/checkpoint", period=None)
 
-    def requests(self):
-        with open(self.log) as log:
-            return sorted(log.read().split())
 
-    def _answer(self, key, body):
-        with open(self.log, "a") as log:
-            log.write(f"{key}\n")
-        if key in self.broken:
-            raise ServiceError("timed out")
-        return json.dumps(body) if body else None
+def test_a_time_filter_cuts_the_list_calls(spark, service):
+    lists = read_lists(spark, service, PollSchedule(at(-10**6)))
+    wanted = lists.where(F.col("window_to").between(wall_clock(at(5)), wall_clock(at(6))))
+    expected = [(at(minute - 10), at(minute)) for minute in (5, 5.5, 6)]
+    assert values(wanted, "window_from", "window_to") == service.windows() == expected
 
 
-@pytest.fixture
-def service(tmp_path):
-    return FakeService(str(tmp_path / "requests.log"))
+def test_back_to_back_windows_are_cut_to_a_filter(spark, service):
+    lists = read_lists(spark, service, PollSchedule(at(-10**6)).back_to_back())
+    lists.where(in_range("window_from", at(0.25), at(1.25))).collect()
+    assert service.windows() == [(at(0.25), at(0.5)), (at(0.5), at(1)), (at(1), at(1.25))]
 
 
 def test_back_to_back_windows_tile_the_range(spark, service):
@@ -104,13 +90,11 @@ def test_a_schedule_with_holes_is_refused():
         PollSchedule(at(0), period=timedelta(minutes=11))
 
 
-@pytest.mark.parametrize("broken, minute", [(at(7), 7), ("req", 6)])
-def test_polling_never_advances_past_a_failed_call(spark, service, tmp_path, broken, minute):
-    job = StreamJob(None, f"{tmp_path}/target", f"{tmp_path}/checkpoint", period=None)
-
+@pytest.mark.parametrize("broken, minute", [(("down", at(7)), 7), ("req", 6)])
+def test_polling_never_advances_past_a_failed_call(spark, service, job, tmp_path, broken, minute):
     def poll_until(minute):
-        lists = poll_lists(spark, service, PollSchedule(at(0), at(minute), connections=2))
-        start_landing(lists, job, LiveResponses(service, connections=2)).awaitTermination()
+        schedule = PollSchedule(at(0), at(minute), connections=2)
+        follow_service(spark, service, schedule, job).awaitTermination()
 
     poll_until(5)
     service.broken = (broken,)
@@ -128,6 +112,48 @@ def test_polling_never_advances_past_a_failed_call(spark, service, tmp_path, bro
     assert values(landed.read(PAYLOADS), "guid") == ["req", "use"]
     assert values(landed.read(LOCATIONS), "location_guid") == ["site"]
     assert [key for key in service.requests() if key != "req"] == ["site", "use"]
+    assert landed.read(POLLING_HALT).isEmpty()
+
+
+def test_a_backlog_lands_in_batches_halts_at_a_broken_page_and_resumes(spark, service, job):
+    day = PollSchedule(at(0), at(1440), connections=2, polls_per_batch=1000)
+    service.broken = (at(600),)
+    follow_service(spark, service, day, job).awaitTermination()
+    landed = job.open_target(spark)
+    assert landed.version == 2 and landed.read(LIST_RESPONSES).count() == 1199
+    assert values(landed.read(POLLING_HALT), "window_to") == [at(600)] * 2
+    assert len(service.windows()) == 2000
+
+    service.broken = ()
+    follow_service(spark, service, day, job).awaitTermination()
+    landed = job.open_target(spark)
+    assert values(landed.read(LIST_RESPONSES), "window_to") == [at(n / 2) for n in range(1, 2881)]
+    assert landed.version == 4 and landed.read(POLLING_HALT).isEmpty()
+    assert service.requests() == ["req", "site", "use"]
+
+
+def test_deliveries_are_read_to_their_end_while_polling_is_halted(spark, service, job, tmp_path):
+    world = World().add_document(1, "req").add_document(2, source_document_id=1, created_on=at(5))
+    write_table(DOCUMENTS, world.rows[DOCUMENTS], f"{job.input_dir}/{DOCUMENTS.name}.parquet")
+    service.broken = (at(2),)
+    for number, (booked, stamp) in enumerate([([], None), (world.rows[DOCUMENTS], "use")]):
+        write_table(DOCUMENTS, booked, tmp_path / "booked" / f"{number}.parquet")
+        deliveries = watch_folder(spark, f"{tmp_path}/booked", DOCUMENTS.ddl)
+        run = (spark, service, PollSchedule(at(0), at(9), connections=2), job, start_live_sync)
+        follow_service(*run, deliveries=deliveries).awaitTermination()
+        erp = job.open_target(spark)
+        assert values(erp.read(DOCUMENTS), "document_id", "activity_guid") == [(1, None), (2, stamp)]
+        assert set(values(erp.read(POLLING_HALT), "window_to")) == {at(2)}
+
+
+def test_a_report_expires_while_the_polls_are_empty(spark, service, job, tmp_path):
+    polls = [(1, 0, '[{"GUID":"use"}]', "pending"), (2, 60, "[]", "expired")]
+    for poll, minute, body, status in polls:
+        page = {"response_id": poll, "window_to": at(minute), "body": body}
+        write_table(LIST_RESPONSES, [page], tmp_path / "inbox" / f"{poll}.parquet")
+        lists = watch_folder(spark, f"{tmp_path}/inbox", LIST_RESPONSES.ddl)
+        start_live_sync(lists, job, LiveResponses(service, connections=1)).awaitTermination()
+        assert values(job.open_target(spark).read(LEDGER), "status") == [status]
 
 
 def test_an_activity_listed_again_days_later_keeps_its_first_payload(spark, tmp_path, target_dir):
@@ -151,21 +177,38 @@ def test_an_activity_listed_again_days_later_keeps_its_first_payload(spark, tmp_
 def test_a_recorded_call_fails_until_its_faults_are_used_up(spark, tmp_path, attempts, fails):
     world = World().add_fetch("g", "{}")
     world.add(POLL_RESPONSES, response_id=9, polled_at=at(0), body="[]")
-    for endpoint in ["login", "list", "detail", "detail"]:
-        world.add(SERVICE_FAULTS, endpoint=endpoint, polled_at=at(0), subject="g", body="[]")
-    service = RecordedService(Store(spark, world.save(tmp_path)), attempts)
-    lists = service.lists(recorded_pages(service.recording))
-    assert values(lists, "body") == [None if fails else "[]"]
-    details = service.activity_details(frame(spark, "guid string", [("g",), ("unknown",)]))
-    assert values(details, "payload", "error") == [(None, "gave up") if fails else ("{}", None)]
+    for fault_id, endpoint in enumerate(["login", "list", "detail", "detail"]):
+        named = {"endpoint": endpoint, "polled_at": at(0), "subject": "g"}
+        world.add(SERVICE_FAULTS, fault_id=fault_id, **named, body="[]")
+    recording = Store(spark, world.save(tmp_path))
+    service = recorded_polls(recording, Pacing(attempts=attempts, first_wait=0))
+    lists = read_lists(spark, service, PollSchedule(at(-0.5), at(0)))
+    polls = values(lists, "body", "failures.endpoint")
+    assert polls == [(None if fails else "[]", ["login", "list"])]
+    guids = frame(spark, "guid string", [("g",), ("unknown",)])
+    details = RecordedCalls(service, 1, recording=recording).activity_details(guids)
+    outcomes = values(details, "guid", "payload", F.isnotnull("error"), F.size("failures"))
+    assert outcomes == [("g", None if fails else "{}", fails, 2), ("unknown", None, False, 0)]
+
+
+def test_a_dozen_failures_need_no_restart_and_are_recorded(spark, job, tmp_path):
+    world = World().add_fetch("g", requisition())
+    world.add(POLL_RESPONSES, response_id=1, polled_at=at(0), body='[{"GUID":"g"}]')
+    calls = [("login", None), ("list", None), ("detail", "g"), ("location", "site")]
+    for fault_id, (endpoint, subject) in enumerate(calls * 12):
+        named = {"endpoint": endpoint, "polled_at": at(0 if endpoint == "list" else 0.5)}
+        world.add(SERVICE_FAULTS, fault_id=fault_id, **named, subject=subject, body="[]")
+    recording = Store(spark, world.save(tmp_path / "recording"))
+    service = recorded_polls(recording, Pacing(calls_per_second=1000, first_wait=0))
+    source, schedule = RecordedCalls(service, 1, recording=recording), PollSchedule(at(-1), at(1))
+    follow_service(spark, service, schedule, job, source=source).awaitTermination()
+    landed = job.open_target(spark)
+    assert values(landed.read(FEED), "guid", "location_guid") == [("g", "site")]
+    attempts = landed.read(FAILED_ATTEMPTS).groupBy("endpoint", "subject").count()
+    assert values(attempts, *attempts.columns) == sorted((*call, 12) for call in calls)
 
 
-def test_live_sync_holds_a_report_until_its_requisition_is_polled(spark, service, tmp_path):
-    world = World()
-    for table in (FEED, PAYLOADS, LOCATIONS, LIST_RESPONSES):
-        del world.rows[table]
-    input_dir = world.save(tmp_path / "in")
-    job = StreamJob(input_dir, f"{tmp_path}/target", f"{tmp_path}/checkpoint", period=None)
+def test_live_sync_holds_a_report_until_its_requisition_is_polled(spark, service, job):
     for minute, statuses in [(5, ["pending"]), (8, ["applied", "applied"])]:
         lists = poll_lists(spark, service, PollSchedule(at(0), at(minute), connections=2))
         start_live_sync(lists, job, LiveResponses(service, connections=2)).awaitTermination()
@@ -221,40 +264,3 @@ def test_each_site_is_requested_once(spark, service, tmp_path, target_dir):
         ("site", 2, "ok", "CC-7"),
     ]
     assert service.requests() == ["down", "nowhere", "site"]
-
-
-@pytest.fixture
-def http(monkeypatch):
-    """A client whose requests are noted in `sent` and answered from `replies`."""
-    client = HttpFormService("login", "list", "detail", "site", "ana", "a&b", backoff_seconds=0)
-    client.sent, client.replies = [], []
-
-    def urlopen(url, data, timeout):
-        client.sent.append((url, dict(parse_qsl(data.decode()))))
-        reply = client.replies.pop(0)
-        if isinstance(reply, int):
-            raise HTTPError(url, reply, "", None, None)
-        return io.BytesIO(reply.encode("utf-8"))
-
-    monkeypatch.setattr(service_module, "urlopen", urlopen)
-    return client
-
-
-def test_the_client_logs_in_again_when_its_token_is_refused(http):
-    http.replies = ['{"AccessToken":"t1"}', 401, '{"AccessToken":"t2"}', "[]", '{"GUID":"ñ"}', 404]
-    assert http.list_activities(at(0), at(10)) == "[]"
-    assert http.activity("g") == '{"GUID":"ñ"}'
-    assert http.location("l") is None
-    assert http.sent[2:] == [
-        ("login", {"Login": "ana", "Password": "a&b"}),
-        ("list", {"AccessToken": "t2", "From": "2019-09-05 12:00:00", "To": "2019-09-05 12:10:00"}),
-        ("detail", {"AccessToken": "t2", "GUID": "g", "ListValues": "false"}),
-        ("site", {"tkn": "t2", "LocationGUID": "l"}),
-    ]
-    assert "a&b" not in repr(http) and "t2" not in repr(http)
-
-
-def test_the_client_gives_up_after_its_attempts(http):
-    http.replies = [404, "<html></html>", "{}"]
-    with pytest.raises(ServiceError, match="3 times"):
-        http.activity("g")
