@@ -3,21 +3,18 @@
 from __future__ import annotations
 
 from pathlib import Path
-from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fieldwright.functions.columns import or_zero
 from fieldwright.llm.texts import (
     distinct_pieces,
     flat_bytes,
     lists_of,
     running_total,
-    slices_of,
     stream_texts,
     struct_of,
     sums_between,
@@ -25,7 +22,6 @@ from fieldwright.llm.texts import (
 from fieldwright.llm.token_spans import ByteLevelSpans, PieceSpans, Tokens
 from fieldwright.operators.keyed import lookup
 from fieldwright.scratch import materialize
-from fieldwright.session import ship_code_with_tasks
 
 # A link is the id of its A token, followed by this many bits for the id of its B token.
 B_BITS = 32
@@ -35,11 +31,9 @@ MAX_TOKENIZER_BYTES = 64 << 20
 _LISTS = dict.fromkeys(("a_ids", "a_ends", "b_ids", "b_ends"), pa.list_(pa.int32()))
 _LISTS["links"] = pa.list_(pa.int64())
 _ALIGNMENT = pa.struct(_LISTS | {"n_groups": pa.int64(), "groups": pa.string()})
-_SUPPORT = "n_best bigint, count_sum bigint"
 
-_REMEMBERED_BYTES = 96 << 20
+_SLICE_BYTES, _REMEMBERED_BYTES = 512 << 10, 96 << 20
 _WORDS_PER_CALL = 64
-_LINKS_PER_SLICE = 1 << 20
 # Opens every text given to the tokenizers, so that a word may start with any white space.
 _OPENING = " a"
 
@@ -53,7 +47,7 @@ def align_tokens(
 ) -> DataFrame:
     """Add how a byte-level tokenizer (A) and a SentencePiece one (B) cut a space and the text.
 
-    The names of special tokens are plain text. It takes one pass and no shuffle. The new struct has:
+    Names of special tokens are plain text. It takes one pass and no shuffle. The new struct holds:
 
     a_ids, b_ids:   the tokens in order
     a_ends, b_ends: the byte of the space and the text before which each token ends
@@ -69,12 +63,12 @@ def align_tokens(
     if any(path.stat().st_size > MAX_TOKENIZER_BYTES for path in paths):
         raise ValueError(f"a tokenizer file may have {MAX_TOKENIZER_BYTES} bytes at most")
     contents = docs.sparkSession.sparkContext.broadcast([path.read_bytes() for path in paths])
-    aligned = stream_texts(lambda: _Aligner(*contents.value).align, _ALIGNMENT, text)
+    aligned = stream_texts(lambda: _Aligner(*contents.value).align, _ALIGNMENT, text, _SLICE_BYTES)
     return docs.withColumn(output, aligned)
 
 
 def count_links(aligned: DataFrame, links: str = "alignment.links") -> DataFrame:
-    """Each `link` of the corpus with its `a_id`, `b_id` and `count`, a map between the vocabularies.
+    """Each `link` of the corpus with its `a_id`, `b_id` and `count`: a map between vocabularies.
 
     A link `is_best` if no other of its B token is more frequent, so ties are all best. Repeated
     rows count each time, and null or empty lists not at all.
@@ -89,54 +83,33 @@ def count_links(aligned: DataFrame, links: str = "alignment.links") -> DataFrame
 def weigh_links(
     aligned: DataFrame,
     counts: DataFrame,
-    max_broadcast_links: int = 4_000_000,
+    key: str = "doc_id",
+    max_broadcast_links: int = 2_000_000,
     links: str = "alignment.links",
-    output: str = "support",
 ) -> DataFrame:
-    """Add how many of a row's links are best, `n_best`, and the `count_sum` of all of them.
+    """Per `key`: how many of its links are best, `n_best`, and the `count_sum` of all of them.
 
-    Up to `max_broadcast_links` rows of `count_links` are broadcast, at 17 bytes each, so that no
-    row is shuffled. More are joined, with the same result. A link that is not among the counts
-    adds nothing, and a null or empty list gives zeros. An empty table stays empty. Other columns
-    are kept; one named `output` is replaced.
+    Up to `max_broadcast_links` rows of `count_links` are broadcast, so that only the sums are
+    shuffled. More are joined with each key's distinct links, with the same result.
+
+    Rows with equal keys are summed together, as are those with null ones. A link that is not among
+    the counts adds nothing, and a null or empty list gives zeros. An empty table gives no rows, and
+    other columns play no part.
     """
+    uses = aligned.select(F.col(key).alias("key"), F.explode_outer(links).alias("link"))
+    counts = counts.select("link", "count", "is_best")
     if counts.count() <= max_broadcast_links:
-        return aligned.withColumn(output, _probe_counts(counts, links))
-
-    row, support = (f"{name}_{uuid4().hex}" for name in ("row", "support"))
-    numbered = materialize(aligned.withColumn(row, F.monotonically_increasing_id()))
-    uses = numbered.select(row, F.explode(links).alias("link")).groupBy(row, "link")
-    uses = lookup(uses.agg(F.count("*").alias("uses")), counts, ["link"], "inner")
-    sums = "struct(sum(if(is_best, uses, 0)) AS n_best, sum(uses * count) AS count_sum)"
-    weighed = numbered.join(uses.groupBy(row).agg(F.expr(sums).alias(support)), row, "left")
-    fields = (or_zero(f"{support}.{name}").alias(name) for name in ("n_best", "count_sum"))
-    return weighed.withColumn(output, F.struct(*fields)).drop(row, support)
-
-
-def _probe_counts(counts: DataFrame, links: str) -> Column:
-    table = counts.select("link", "is_best", "count").toArrow().sort_by("link")
-    closing = (np.iinfo(np.int64).max, False, 0)
-    arrays = [np.append(column.to_numpy(), last) for column, last in zip(table.columns, closing)]
-    shared = counts.sparkSession.sparkContext.broadcast(arrays)
-    ship_code_with_tasks()
-
-    def weigh_slice(lists: pa.Array, sizes: np.ndarray) -> pa.Array:
-        known, is_best, count = shared.value
-        used = lists.flatten().dictionary_encode()
-        places = known.searchsorted(used.dictionary)
-        places = np.where(known[places] == used.dictionary, places, -1)[used.indices.to_numpy()]
-        bounds = running_total(sizes)
-        return struct_of(
-            n_best=sums_between(is_best[places], bounds),
-            count_sum=sums_between(count[places], bounds),
+        uses, counts = uses.withColumn("uses", F.lit(1)), F.broadcast(counts)
+    else:
+        uses = uses.groupBy("key", "link").agg(F.count("*").alias("uses"))
+    return (
+        lookup(uses, counts, ["link"])
+        .groupBy(F.col("key").alias(key))
+        .agg(
+            F.expr("sum(if(is_best, uses, 0)) AS n_best"),
+            F.expr("sum(uses * coalesce(count, 0)) AS count_sum"),
         )
-
-    def weigh(lists: pa.Array) -> pa.Array:
-        sizes = pc.list_value_length(lists).fill_null(0).to_numpy()
-        slices = slices_of(sizes, _LINKS_PER_SLICE)
-        return pa.concat_arrays([weigh_slice(lists[rows], sizes[rows]) for rows in slices])
-
-    return F.arrow_udf(weigh, _SUPPORT)(links)
+    )
 
 
 class _Aligner:

@@ -169,6 +169,7 @@ def tokenizer_alignment(
     aligned = align_tokens(read_table(spark, data_dir, "documents"), *files)
     digested = materialize(
         aligned.select("doc_id", "alignment.*").selectExpr(
+            "monotonically_increasing_id() AS row",
             "doc_id",
             "bigint(size(a_ids)) AS n_a",
             "bigint(size(b_ids)) AS n_b",
@@ -178,9 +179,9 @@ def tokenizer_alignment(
             "links",
         )
     )
-    weighed = weigh_links(digested, count_links(digested, "links"), links="links")
-    sizes = ("n_a", "n_b", "n_groups", "n_links")
-    return weighed.select("doc_id", *sizes, "support.*", "groups_sha256")
+    weights = weigh_links(digested, count_links(digested, "links"), key="row", links="links")
+    numbers = ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum")
+    return digested.join(weights.hint("merge"), "row").select("doc_id", *numbers, "groups_sha256")
 
 
 def common_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:

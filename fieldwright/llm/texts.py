@@ -74,6 +74,9 @@ def stream_texts(
             texts = batch.cast(pa.string()).fill_null("")
             for rows in slices_of(pc.binary_length(texts).to_numpy(), slice_bytes):
                 yield compute(texts[rows]).cast(returns)
+        # The worker lives on beside later stages, so it gives back what the task has used.
+        del compute
+        pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(by_slice, from_arrow_type(returns))(_valid_text(text))
 

@@ -40,8 +40,8 @@ class ByteLevelSpans:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._tokenizer.post_processor = None
-        splitter = self._tokenizer.pre_tokenizer
-        if self._tokenizer.normalizer or not isinstance(splitter, ByteLevel) or not splitter.use_regex:
+        split = self._tokenizer.pre_tokenizer
+        if self._tokenizer.normalizer or not (isinstance(split, ByteLevel) and split.use_regex):
             raise ValueError("expected a tokenizer with the byte-level split and no normalizer")
         # Printable Latin-1 bytes stand for themselves, and the others for U+0100 onwards.
         shifted = [byte for byte in range(256) if byte == 32 or not chr(byte).isprintable()]

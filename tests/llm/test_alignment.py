@@ -21,8 +21,8 @@ from tests.support.compare import assert_same_rows, records, values
 
 FRAGMENTS = [
     *(" ", "  ", " " * 20, "\n", "\n\n", "\t", "\r\n", "\x0b", "\x1c", "\x00", "\x7f", "\x85"),
-    *("\xa0", " ", " ", " ", "　", "﻿", "�", "©", "…", "。", "ạ"),
-    *("the", "Straße", "é", "é", "'s", "'", "12", ";", ".", "日本語", "😀", "𝔘", "ࠀ"),
+    *("\xa0", "\u1680", "\u2003", "\u2028", "\u3000", "\ufeff", "\ufffd", "©", "…", "。", "ạ"),
+    *("the", "Straße", "é", "e\u0301", "'s", "'", "12", ";", ".", "日本語", "😀", "𝔘", "ࠀ"),
     *("<s>", "</s>", "<unk>", "<0x41>", "<|endoftext|>", "Ġ", " a"),
 ]
 
@@ -117,10 +117,9 @@ def test_ties_are_all_best_and_unknown_links_add_nothing(spark, max_broadcast_li
     assert values(counts, "a_id", "b_id", "count", "is_best") == expected
 
     rows = spark.createDataFrame([*corpus, (3, []), (None, [5, rare, rare, 2**40])], ddl)
-    weighed = weigh_links(rows, counts, max_broadcast_links, links="link")
-    sums = [(None, 0, 2), (0, 2, 7), (1, 3, 8), (1, 3, 8), (2, 0, 0), (3, 0, 0)]
-    assert weighed.columns == ["doc_id", "link", "support"]
-    assert values(weighed, "doc_id", "support.n_best", "support.count_sum") == sums
+    weighed = weigh_links(rows, counts, "doc_id", max_broadcast_links, links="link")
+    sums = [(None, 0, 2), (0, 2, 7), (1, 6, 16), (2, 0, 0), (3, 0, 0)]
+    assert values(weighed, "doc_id", "n_best", "count_sum") == sums
 
 
 def test_the_query_equals_counting_by_hand(spark, tables_at):
