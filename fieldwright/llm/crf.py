@@ -22,20 +22,28 @@ class ChainModel:
 
     def decode(self, features: np.ndarray) -> list[bool]:
         """The best labelling of one sequence, by Viterbi's method. A tie goes to label 1."""
-        if not len(features):
-            return []
-        (zero_zero, zero_one), (one_zero, one_one) = self.transitions
-        first, *emissions = (features @ np.array(self.weights)).tolist()
-        zero, one, came_from = 0.0, first, []
-        for emission in emissions:
+        return self.decode_scores(self.score(features)).tolist()
+
+    def score(self, features: np.ndarray) -> np.ndarray:
+        """What each item adds to a labelling if it is labelled 1."""
+        return features @ np.array(self.weights)
+
+    def decode_scores(self, scores: np.ndarray) -> np.ndarray:
+        """`decode` for items that are scored already. It needs three bytes an item."""
+        if not len(scores):
+            return np.zeros(0, bool)
+        (zero_zero, zero_one), (one_zero, one_one) = np.array(self.transitions).tolist()
+        zero, one, came_from = 0.0, float(scores[0]), (bytearray(), bytearray())
+        for emission in memoryview(scores[1:]):
             into_zero = (zero + zero_zero, one + one_zero)
             into_one = (zero + zero_one, one + one_one)
-            came_from.append((into_zero[1] >= into_zero[0], into_one[1] >= into_one[0]))
+            came_from[0].append(into_zero[1] >= into_zero[0])
+            came_from[1].append(into_one[1] >= into_one[0])
             zero, one = max(into_zero), max(into_one) + emission
-        labels = [one >= zero]
-        for step in reversed(came_from):
-            labels.append(step[labels[-1]])
-        return labels[::-1]
+        labels = bytearray([one >= zero])
+        for step in reversed(range(len(scores) - 1)):
+            labels.append(came_from[labels[-1]][step])
+        return np.frombuffer(labels, bool)[::-1]
 
 
 def fit_chain_model(

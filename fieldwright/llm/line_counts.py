@@ -9,7 +9,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from fieldwright.llm.texts import BY_WHITESPACE, Words, distinct_pieces, sums_between
+from fieldwright.llm.texts import BY_WHITESPACE, Words, distinct_pieces, flat_bytes, sums_between
 
 # The characters of each class. `other` takes the rest of ASCII.
 _CHARACTERS = {
@@ -32,6 +32,8 @@ _CLASS_OF_BYTE = bytes(
 _NAVIGATION_WORDS = """advertisement cart checkout click contact cookie cookies copyright faq home
     javascript login logout menu newsletter policy privacy register reserved rights rss search share
     signup sitemap subscribe terms unsubscribe""".split()
+# Whatever takes many numbers per line is worked out for this many lines at a time.
+BLOCK_LINES = 1 << 16
 _SENTENCE_END = r"""[.?!…。？！]["'”’»)]* $"""
 
 
@@ -49,24 +51,14 @@ def count_lines(texts: pa.Array) -> tuple[dict[str, np.ndarray], np.ndarray]:
     duplicate:      1 if it has a word and equals an earlier line of its text
     sentence_ended: 1 if it ends as a sentence does
     """
-    words = Words(texts, BY_WHITESPACE)
-    bounds = np.append(0, np.flatnonzero(np.frombuffer(words.raw, np.uint8) == ord("\n")) + 1)
-    first_line = np.searchsorted(bounds, words.offsets)
-    first_word = np.searchsorted(words.starts, bounds)
-    vocabulary, ids = words.vocabulary()
-
-    counts = _count_characters(words.raw, bounds)
-    for name, flags in _flag_words(words, vocabulary, ids).items():
-        counts[name] = sums_between(flags, first_word)
-    counts["words"] = np.diff(first_word)
-    counts["filled"] = filled = counts["words"] > 0
+    raw, offsets = flat_bytes(texts, closed_by="\n")
+    bounds = np.append(0, np.flatnonzero(np.frombuffer(raw, np.uint8) == ord("\n")) + 1)
+    first_line = np.searchsorted(bounds, offsets)
+    counts = _count_words(Words(texts, BY_WHITESPACE), bounds)
     text_of_line = np.repeat(np.arange(len(texts)), np.diff(first_line))
-    line_ids = _number_pairs(text_of_line, distinct_pieces(words.raw, bounds)[1])
-    counts["duplicate"] = filled & ~_is_first(line_ids)
-    last_words = vocabulary.take(ids[first_word[1:][filled] - 1])
-    counts["sentence_ended"] = np.zeros_like(filled)
-    counts["sentence_ended"][filled] = pc.match_substring_regex(last_words, _SENTENCE_END)
-    return counts, first_line
+    is_first = _is_first(_number_pairs(text_of_line, distinct_pieces(raw, bounds)[1]))
+    counts["duplicate"] = counts["filled"] & ~is_first
+    return counts | _count_characters(raw, bounds), first_line
 
 
 def share(part: np.ndarray, whole: np.ndarray) -> np.ndarray:
@@ -74,13 +66,32 @@ def share(part: np.ndarray, whole: np.ndarray) -> np.ndarray:
     return part / np.maximum(whole, 1)
 
 
+def _count_words(words: Words, bounds: np.ndarray) -> dict[str, np.ndarray]:
+    first_word = np.searchsorted(words.starts, bounds)
+    vocabulary, ids = words.vocabulary()
+
+    counts = {
+        name: sums_between(flags, first_word).astype(np.int32)
+        for name, flags in _flag_words(words, vocabulary, ids).items()
+    }
+    counts["words"] = np.diff(first_word).astype(np.int32)
+    counts["filled"] = filled = counts["words"] > 0
+    ends_sentence = np.asarray(pc.match_substring_regex(vocabulary, _SENTENCE_END))
+    counts["sentence_ended"] = np.zeros_like(filled)
+    counts["sentence_ended"][filled] = ends_sentence[ids[first_word[1:][filled] - 1]]
+    return counts
+
+
 def _count_characters(raw: bytes, bounds: np.ndarray) -> dict[str, np.ndarray]:
-    lines, classes = len(bounds) - 1, len(_CHARACTERS)
-    cells = np.repeat(np.arange(lines) * classes, np.diff(bounds))
-    cells += np.frombuffer(raw.translate(_CLASS_OF_BYTE), np.uint8)
-    table = np.bincount(cells, minlength=lines * classes).reshape(lines, classes)
+    classes = np.frombuffer(raw.translate(_CLASS_OF_BYTE), np.uint8)
+    table = np.zeros((len(bounds) - 1, len(_CHARACTERS)), np.int32)
+    for first in range(0, len(table), BLOCK_LINES):
+        block, cuts = table[first : first + BLOCK_LINES], bounds[first : first + BLOCK_LINES + 1]
+        cells = np.repeat(np.arange(0, block.size, len(_CHARACTERS)), np.diff(cuts))
+        cells += classes[cuts[0] : cuts[-1]]
+        block.flat = np.bincount(cells, minlength=block.size)
     counts = dict(zip(_CHARACTERS, table.T))
-    counts["chars"] = np.diff(bounds) - counts.pop("uncounted")
+    counts["chars"] = np.diff(bounds).astype(np.int32) - counts.pop("uncounted")
     return counts
 
 
@@ -89,7 +100,9 @@ def _flag_words(words: Words, vocabulary: pa.Array, ids: np.ndarray) -> dict[str
     starts = np.flatnonzero(words.text_of[:-2] == words.text_of[2:])
     triples = _number_pairs(_number_pairs(in_text[starts], ids[starts + 1]), ids[starts + 2])
     repeated = np.zeros(len(ids), bool)
-    repeated[starts[np.bincount(triples)[triples] > 1, None] + np.arange(3)] = True
+    starts = starts[(np.bincount(triples) > 1)[triples]]
+    for place in range(3):
+        repeated[place:][starts] = True
     plain = pc.ascii_lower(pc.ascii_trim(vocabulary, f"{string.punctuation} "))
     navigation = pc.is_in(plain, pa.array(_NAVIGATION_WORDS, plain.type))
     return {
@@ -102,7 +115,7 @@ def _flag_words(words: Words, vocabulary: pa.Array, ids: np.ndarray) -> dict[str
 
 def _number_pairs(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Number the distinct pairs from 0, in the order in which they first appear."""
-    return pd.factorize(left * (right.max(initial=0) + 1) + right)[0]
+    return pd.factorize(left * (right.max(initial=0) + 1) + right, size_hint=BLOCK_LINES)[0]
 
 
 def _is_first(numbers: np.ndarray) -> np.ndarray:

@@ -2,20 +2,24 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
 from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldwright.functions.columns import ColumnOrName
 from fieldwright.llm.crf import UNLABELLED, ChainModel, fit_chain_model
-from fieldwright.llm.line_counts import count_lines, share
-from fieldwright.llm.texts import lists_of, map_texts, running_total, struct_of, sums_between
+from fieldwright.llm.line_counts import BLOCK_LINES, count_lines, share
+from fieldwright.llm.texts import lists_of, map_texts, slices_of, struct_of, sums_between
 from fieldwright.llm.training import bounded_sample
+from fieldwright.session import ship_code_with_tasks
 
 # The features of a line, and how much each speaks for content before anything is learned.
 _PRIOR_WEIGHTS = {
@@ -52,7 +56,7 @@ _VERDICT = pa.struct(
         "kept": pa.bool_(),
     }
 )
-_RUNS = pa.list_(pa.struct({"features": pa.list_(pa.float64()), "labels": pa.list_(pa.int64())}))
+_RUN = "features array<double>, labels array<bigint>"
 
 
 @dataclass(frozen=True)
@@ -89,28 +93,31 @@ def apply_quality_rules(
     are read whole, and repeated rows get equal verdicts. A tie between labels goes to content. An
     empty table stays empty. Other columns are kept; one named `output` is replaced.
     """
+    judge = partial(judge_texts, model=model, limits=limits)
+    return docs.withColumn(output, map_texts(judge, _VERDICT, text))
 
-    def judge(texts: pa.Array) -> pa.Array:
-        counts, first_line = count_lines(texts)
-        filled = np.flatnonzero(counts["filled"])
-        features = _as_matrix(_line_features(counts))
-        content = np.zeros(len(features), bool)
-        for start, end in pairwise(np.searchsorted(filled, first_line)):
-            content[filled[start:end]] = model.decode(features[filled[start:end]])
-        totals = {name: sums_between(counts[of], first_line) for name, of in _COUNT_NAMES.items()}
-        words, repeats = totals["n_words"], totals["n_repeat_words"]
-        failed = (words < limits.min_words) | (100 * repeats > limits.max_repeat_percent * words)
-        content_chars = sums_between(counts["chars"] * content, first_line)
-        content_share = share(content_chars, totals["word_chars"])
-        return struct_of(
-            **totals,
-            base_failed=failed,
-            content_lines=lists_of(content, first_line),
-            content_share=content_share,
-            kept=~failed & (content_share >= limits.min_content_share),
-        )
 
-    return docs.withColumn(output, map_texts(judge, _VERDICT, text))
+def judge_texts(texts: pa.Array, model: ChainModel, limits: QualityLimits) -> pa.Array:
+    """The verdicts of `apply_quality_rules` on some texts, inside a task."""
+    counts, first_line = count_lines(texts)
+    filled = np.flatnonzero(counts["filled"])
+    blocks = np.split(filled, range(BLOCK_LINES, len(filled), BLOCK_LINES))
+    scores = np.concatenate([model.score(_as_matrix(_line_features(counts, b))) for b in blocks])
+    content = np.zeros(first_line[-1], bool)
+    for start, end in pairwise(np.searchsorted(filled, first_line)):
+        content[filled[start:end]] = model.decode_scores(scores[start:end])
+    totals = {name: sums_between(counts[of], first_line) for name, of in _COUNT_NAMES.items()}
+    words, repeats = totals["n_words"], totals["n_repeat_words"]
+    failed = (words < limits.min_words) | (100 * repeats > limits.max_repeat_percent * words)
+    content_chars = sums_between(counts["chars"] * content, first_line)
+    content_share = share(content_chars, totals["word_chars"])
+    return struct_of(
+        **totals,
+        base_failed=failed,
+        content_lines=lists_of(content, first_line),
+        content_share=content_share,
+        kept=~failed & (content_share >= limits.min_content_share),
+    )
 
 
 def drop_low_quality(
@@ -148,21 +155,29 @@ def fit_line_model(
     given = (F.col(marks) if marks else F.lit(None)).cast("array<boolean>").alias("marks")
     texts = docs.select(F.col(text).cast("string").alias("text"), given)
 
-    def cut_runs(texts: pa.Array, line_marks: pa.Array) -> pa.Array:
+    def cut_runs(texts: pa.Array, line_marks: pa.Array) -> Iterator[pa.RecordBatch]:
         counts, first_line = count_lines(texts)
-        features, filled = _line_features(counts), np.flatnonzero(counts["filled"])
-        labels = _given_labels(line_marks, first_line) if marks else _plain_labels(features)
+        filled, given = np.flatnonzero(counts["filled"]), _given_labels(line_marks, first_line)
         first_filled = np.searchsorted(filled, first_line)
         starts = [np.arange(start, end, RUN_LINES) for start, end in pairwise(first_filled)]
-        bounds = np.concatenate([*starts, [len(filled)]])
-        runs = struct_of(
-            features=lists_of(_as_matrix(features)[filled].ravel(), bounds * len(features)),
-            labels=lists_of(labels[filled], bounds),
-        )
-        return lists_of(runs, running_total(np.array([len(each) for each in starts])))
-
-    sample = bounded_sample(texts, max_documents)
-    runs = sample.select(F.inline(map_texts(cut_runs, _RUNS, "text", F.col("marks"))))
+        bounds, runs_per_block = np.concatenate([*starts, [len(filled)]]), BLOCK_LINES // RUN_LINES
+        for first in range(0, len(bounds) - 1, runs_per_block):
+            cuts = bounds[first : first + runs_per_block + 1]
+            lines, cuts = filled[cuts[0] : cuts[-1]], cuts - cuts[0]
+            features = _line_features(counts, lines)
+            labels = lists_of(given[lines] if marks else _plain_labels(features), cuts)
+            values = lists_of(_as_matrix(features).ravel(), cuts * len(features))
+            yield pa.record_batch({"features": values, "labels": labels})
+
+    def cut_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = batch["text"].cast(pa.string()).fill_null("")
+            for rows in slices_of(pc.binary_length(texts).to_numpy(), 1 << 20):
+                yield from cut_runs(texts[rows], batch["marks"][rows])
+
+    ship_code_with_tasks()
+    sample = bounded_sample(texts, max_documents).withColumn("text", F.make_valid_utf8("text"))
+    runs = sample.mapInArrow(cut_batches, _RUN)
     chosen = runs.orderBy(F.xxhash64("features", "labels")).limit(max_runs).collect()
     features = np.array([value for run in chosen for value in run.features])
     return fit_chain_model(
@@ -173,7 +188,8 @@ def fit_line_model(
     )
 
 
-def _line_features(counts: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
+def _line_features(counts: dict[str, np.ndarray], lines: np.ndarray) -> dict[str, np.ndarray]:
+    counts = {name: values[lines] for name, values in counts.items()}
     words, chars = counts["words"], counts["chars"]
     letters = counts["lower"] + counts["upper"] + counts["non_ascii"]
     return {

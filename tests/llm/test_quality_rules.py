@@ -1,18 +1,22 @@
 """The chain model, the exact counts and the verdicts."""
 
+import tracemalloc
 from collections import Counter
 from itertools import pairwise, product
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from fieldwright.llm.crf import UNLABELLED, ChainModel, fit_chain_model
 from fieldwright.llm.quality_rules import (
     UNTRAINED_LINE_MODEL,
+    QualityLimits,
     apply_quality_rules,
     content_of,
     fit_line_model,
+    judge_texts,
 )
 from tests.llm.corpus import ODD_TEXTS, documents, in_order, prose, whitespace_words
 
@@ -115,3 +119,14 @@ def test_given_marks_overrule_the_prior(spark):
 @pytest.mark.parametrize("texts", [[], [None, " \n"]])
 def test_nothing_to_learn_from(spark, texts):
     assert fit_line_model(documents(spark, texts)) == UNTRAINED_LINE_MODEL
+
+
+def test_a_long_list_of_short_lines_takes_bounded_memory():
+    text = "".join(f"{number % 4000:x}\n" for number in range(400_000))
+    tracemalloc.start()
+    try:
+        (verdict,) = judge_texts(pa.array([text]), UNTRAINED_LINE_MODEL, QualityLimits())
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert verdict["n_dup_lines"].as_py() == 396_000 and peak < 40 * len(text)
