@@ -66,8 +66,8 @@ def find_benchmark_overlap(
     item_ids: the items that have an occurring window, as distinct sorted strings
 
     A benchmark of up to `max_broadcast_bytes` takes one pass and no shuffle; its hash set is about
-    ten times as large. Of a larger one, only a filter of that size is broadcast. The corpus is still
-    read once, and a join verifies the windows that pass the filter, with the same result.
+    ten times as large. Of a larger one, only a filter of that size is broadcast. The corpus is
+    still read once, and a join verifies the windows that pass the filter, with the same result.
 
     Null and empty texts, of documents or items, have no words. An item without an id counts in the
     spans only. Texts of any length are read whole, and repeated rows get equal results. A window
@@ -220,8 +220,9 @@ def _candidates(hash_filter: Broadcast, text: str) -> Column:
         (cells, lengths), words = hash_filter.value, Words(texts, FOLDED_ALPHANUMERIC)
         sums, scales = _hash_prefixes(words)
         passes = np.zeros((len(scales), len(lengths)), bool)
+        words_left = words.first[words.text_of + 1] - np.arange(len(scales))
         for column, length in enumerate(lengths):
-            first = np.flatnonzero(np.arange(len(scales)) + length <= words.first[words.text_of + 1])
+            first = np.flatnonzero(words_left >= length)
             hashes = ((sums[first + length] - sums[first]) * scales[first]).view(np.int64)
             bits = np.bitwise_or.reduce([1 << (hashes >> by & 63) for by in _BIT_SHIFTS])
             passes[first, column] = cells[hashes % len(cells)] & bits == bits
@@ -254,7 +255,8 @@ def _verify_by_join(
     docs: DataFrame, candidates: Column, windows: DataFrame, output: str
 ) -> DataFrame:
     row, scan, hits, items = (f"{name}_{uuid4().hex}" for name in ("row", "scan", "hits", "items"))
-    scanned = materialize(docs.withColumns({scan: candidates, row: F.monotonically_increasing_id()}))
+    numbered = docs.withColumn(row, F.monotonically_increasing_id())
+    scanned = materialize(numbered.withColumn(scan, candidates))
     found = scanned.select(row, F.inline(f"{scan}.windows"))
     found = materialize(having_key_in(found, windows.select("words")))
     owners = windows.select("words", "item_id").distinct()

@@ -66,7 +66,7 @@ class _Exchanges:
         self._removable = {size: count for size, count in removable.items() if count}
         self._passed = np.full(2 * longest + 1, _UNREACHED)
         self._passed[self._start] = 0
-        # Paths are numbered from 1. A move extends several by one step: (first number, step, paths).
+        # Paths are numbered from 1. A move extends some by a step: (first number, step, paths).
         self._paths = np.zeros(len(self._passed), np.int64)
         self._moves: list[tuple[int, int, np.ndarray]] = []
         self._next_path = 1

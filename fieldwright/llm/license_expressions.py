@@ -35,7 +35,7 @@ def label_of(identifier: str) -> str:
 
 
 def before_prose(tokens: Iterable[str], known: Container[str] = RESTRICTIONS) -> Iterator[str]:
-    """The tokens before an "and", "or" or "with" that leads to a plain word and not to a licence."""
+    """The tokens before an "and", "or" or "with" that leads to a plain word, not to a licence."""
     for token, following in pairwise(chain(tokens, [""])):
         is_conjunction = token.upper() in _PRECEDENCE and not token.isupper()
         is_identifier = label_of(following) in known or re.search(r"[-(\d]", following)

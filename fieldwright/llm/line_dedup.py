@@ -27,7 +27,9 @@ from fieldwright.scratch import materialize
 
 _MIN_SHARDS = 8
 
-_KEY = pa.struct({"line": pa.int64(), "is_first": pa.bool_(), "high": pa.int64(), "low": pa.int64()})
+_KEY = pa.struct(
+    {"line": pa.int64(), "is_first": pa.bool_(), "high": pa.int64(), "low": pa.int64()}
+)
 _SHARD = pa.schema(
     {
         "shard": pa.int64(),
@@ -125,7 +127,7 @@ class _Lines:
         self.lines, self.first = lists.flatten(), lists.offsets.to_numpy()
 
     def keys(self, min_length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The lines whose key is long enough, the number of each one's key, and the keys' hashes."""
+        """The lines whose key is long enough, each one's key as a number, and the keys' hashes."""
         keys = pc.ascii_lower(pc.ascii_trim(self.lines, string.whitespace))
         places = np.flatnonzero(pc.utf8_length(keys).to_numpy() >= min_length)
         numbered = keys.take(places).cast(pa.binary()).dictionary_encode()
@@ -180,7 +182,7 @@ def _hashes_in(keys: pa.Table) -> np.ndarray:
 
 
 def _keys_of(text: str, min_length: int) -> Column:
-    """For each line with a key: its number, whether it is the text's first with it, and the hash."""
+    """Per line with a key: its number, whether it is the text's first with it, and the hash."""
 
     def compute(texts: pa.Array) -> pa.Array:
         lines = _Lines(texts)

@@ -1,4 +1,4 @@
-"""A minimal perfect hash of 128-bit keys, as a cascade of bit arrays (Limasset et al., SEA 2017)."""
+"""A minimal perfect hash of 128-bit keys: a cascade of bit arrays (Limasset et al., SEA 2017)."""
 
 from __future__ import annotations
 

@@ -25,7 +25,7 @@ def table_by_hand(shards, slots, seed):
     return table
 
 
-@pytest.mark.parametrize("shards, slots, seed", [([5], 2, 0), ([9, 2, 4], 7, 0), (range(9), 211, 3)])
+@pytest.mark.parametrize("shards, slots, seed", [([5], 2, 0), ([9, 2, 4], 7, 0), (range(9), 97, 3)])
 def test_shards_claim_their_first_free_wish_in_turn(shards, slots, seed):
     assert fill_lookup_table(shards, slots, seed) == table_by_hand(shards, slots, seed)
 

@@ -21,7 +21,8 @@ def is_said_by_speaker(before):
 
 
 def is_reported(classes, at):
-    breaks = [-1, *(n for n, word in enumerate(classes) if word == grammar.LINE_BREAK), len(classes)]
+    breaks = [n for n, word in enumerate(classes) if word == grammar.LINE_BREAK]
+    breaks += [-1, len(classes)]
     start, end = max(n for n in breaks if n < at) + 1, min(n for n in breaks if n > at)
     quoted = {n for n in range(start, end) if classes[start:n].count(grammar.QUOTE) % 2}
     return any(
