@@ -25,7 +25,7 @@ def size_of(spark: SparkSession, folder: str) -> int:
 
 
 def fingerprint(spark: SparkSession, path: str) -> str:
-    """A text that changes when a file is replaced or a folder gains files; empty if it is absent."""
+    """A text that changes when a file is replaced or a folder gains files; empty if absent."""
     fs, located = _locate(spark, path)
     if not fs.exists(located):
         return ""

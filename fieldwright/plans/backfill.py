@@ -1,4 +1,4 @@
-"""Recovering from an outage: asking the service for a past time range, and loading what is missing."""
+"""Recovering from an outage: asking the service for a past range, and loading what is missing."""
 
 from __future__ import annotations
 

@@ -126,7 +126,7 @@ def _replay_polls(spark: SparkSession, data_dir: str, start: Callable, **others:
 
     def start_run(*arguments: DataFrame) -> StreamingQuery | QueryGroup:
         *streams, job = arguments
-        options = dict(zip(others, streams), clock=lambda: PROCESSING_TIME)
-        return landing.follow_service(spark, service, next(schedules), job, start, source, **options)
+        options = dict(zip(others, streams), source=source, clock=lambda: PROCESSING_TIME)
+        return landing.follow_service(spark, service, next(schedules), job, start, **options)
 
     return replay(start_run, inputs.folder, *others.values(), batches=2, spark=spark)

@@ -2,8 +2,8 @@
 
 Every stored row says which change wrote it and what that change did. Rows can therefore move
 between folders without any reader noticing, which is how the small files of many polls are merged.
-A merged part covers a stretch of time, and so a range of ids. Inside, it is partitioned by a hash of
-the table's first lookup column. A lookup opens only the partitions that its keys can lie in.
+A merged part covers a stretch of time, and so a range of ids. Inside, it is partitioned by a hash
+of the table's first lookup column. A lookup opens only the partitions that its keys can lie in.
 """
 
 from __future__ import annotations
@@ -129,7 +129,7 @@ class TableFiles:
 
     def scan(self, parts: Sequence[Part], wanted: Wanted | None = None) -> DataFrame:
         """The wanted rows of the parts with their `TAGS`, from the partitions that can hold any."""
-        paths = [path for part in parts if part.may_hold(wanted) for path in self._paths(part, wanted)]
+        paths = [path for p in parts if p.may_hold(wanted) for path in self._paths(p, wanted)]
         if not paths:
             return tagged(self.table.empty(self.spark), 0, "")
         reader = self.spark.read.schema(f"{self.table.ddl}, {TAGS}")
@@ -171,7 +171,7 @@ class TableFiles:
             else f"left(string(`{column}`), {_BOUND_LENGTH})"
             for column in self.table.lookup_columns
         }
-        ranges = [f"array(min({bound}), max({bound})) AS `{name}`" for name, bound in bounds.items()]
+        ranges = [f"array(min({sql}), max({sql})) AS `{name}`" for name, sql in bounds.items()]
         if not ranges:
             return part
         return replace(part, bounds=self.scan([part]).selectExpr(*ranges).first().asDict())
@@ -188,9 +188,10 @@ class TableFiles:
         """
         if sum(part.role == "change" for part in parts) < MERGE_FROM:
             return list(parts)
-        chosen, size, tiny = [], 0, self.partition_bytes // 64
+        tiny, most = self.partition_bytes // 64, self._setting(MAX_MERGE_SETTING)
+        chosen, size = [], 0
         for part in sorted(parts, key=lambda part: (part.role != "change", part.size)):
-            is_small = part.size <= min(max(2 * size, tiny), self._setting(MAX_MERGE_SETTING) - size)
+            is_small = part.size <= max(2 * size, tiny) and size + part.size <= most
             if part.role == "change" or (part.role == "merged" and is_small):
                 chosen.append(part)
                 size += part.size
@@ -198,8 +199,8 @@ class TableFiles:
 
     def _paths(self, part: Part, wanted: Wanted | None) -> list[str]:
         path = f"{self.folder}/{part.path}"
-        has_keys = wanted and wanted.values is not None
-        if part.partitions == 1 or not (has_keys and wanted.column in self.table.lookup_columns[:1]):
+        is_hashed = wanted and wanted.column in self.table.lookup_columns[:1]
+        if part.partitions == 1 or not is_hashed or wanted.values is None:
             return [path]
         hashes = {crc32(str(value).encode()) % part.partitions for value in wanted.values}
         folders = (f"{path}/key_hash={key_hash}" for key_hash in sorted(hashes))

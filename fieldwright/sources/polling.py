@@ -25,7 +25,7 @@ from fieldwright.tables import LIST_RESPONSES
 
 _SCHEMA = f"{LIST_RESPONSES.ddl}, page int, error string, failures {FAILURES}"
 
-# What to add to a compared time for the first time that passes, and for the first that no more does.
+# What to add to a compared time for the first time that passes, and for the first that fails.
 _FIRST_PASSING = {
     datasource.GreaterThan: MICROSECOND,
     datasource.GreaterThanOrEqual: timedelta(),
@@ -130,7 +130,8 @@ class _ListPoller(datasource.DataSourceStreamReader):
     def partitions(self, start: dict, end: dict) -> list[InputPartition]:
         if end["run"] == self._planned["run"]:
             self._planned = end
-        return _share_out(self.schedule.polls(end["after"], end["until"]), self.schedule.connections)
+        polls = self.schedule.polls(end["after"], end["until"])
+        return _share_out(polls, self.schedule.connections)
 
     def read(self, partition: InputPartition) -> Iterator[tuple]:
         for second in partition.value:
@@ -161,7 +162,8 @@ class _ListReader(datasource.DataSourceReader):
         """Narrows the polls to within an hour, by which clocks may jump, and then exactly."""
         schedule, low, high = self.schedule, max(self._lows.values()), min(self._highs.values())
         after = schedule.second_of(max(low, schedule.start) - HOUR)
-        until = None if high == datetime.max else schedule.second_of(high + schedule.lookback + HOUR)
+        reach = schedule.lookback + HOUR
+        until = None if high == datetime.max else schedule.second_of(high + reach)
         polls = schedule.polls(after, until)
         while polls and not self._window_at(polls[0]):
             polls = polls[1:]

@@ -72,8 +72,8 @@ class LiveResponses:
                 outcome = {"payload": call(request[key])}
             except ServiceError as error:
                 outcome = {"payload": None, "error": str(error)}
-            found = outcome["payload"] is not None
-            return outcome | {key: request[key], "found": found, "failures": service.take_failures()}
+            outcome["found"] = outcome["payload"] is not None
+            return outcome | {key: request[key], "failures": service.take_failures()}
 
         def request_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:

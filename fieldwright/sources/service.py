@@ -67,7 +67,7 @@ class FormService(Protocol):
 
 @dataclass(frozen=True)
 class Pacing:
-    """How fast one task may call, and how it repeats a call: `attempts` times, or with None forever.
+    """How fast one task may call, and how many `attempts` it gives a call; None has no limit.
 
     Waits double from `first_wait` up to `longest_wait` seconds, unless the service asks for more.
     """

@@ -113,9 +113,10 @@ class Store:
 
     def read_appended(self, table: Table, after_version: int = 0) -> DataFrame:
         """The rows that the commits after a version appended, as they were written."""
-        first = after_version + 1 << _PLACE_BITS
-        parts = [p for p in self._parts_of(table) if "append" in p.actions and p.last_change >= first]
-        return untagged(self._scan(table, parts).where(f"_action = 'append' AND _change >= {first}"))
+        first = (after_version + 1) << _PLACE_BITS
+        later = [part for part in self._parts_of(table) if part.last_change >= first]
+        rows = self._scan(table, [part for part in later if "append" in part.actions])
+        return untagged(rows.where(f"_action = 'append' AND _change >= {first}"))
 
     def mark(self, table: Table) -> Mark:
         """A value that changes whenever the table's rows do, and not when they are only moved."""
@@ -134,10 +135,14 @@ class Store:
         """
         name = " ".join([column, *(table.name for table in tables)])
         known = self._highest_ids.get(name, {"id": None, "marks": [[]] * len(tables)})
-        unread = [rows for since in zip(tables, known["marks"]) for rows in self._added_since(*since)]
+        unread = [
+            rows.select(column)
+            for table, mark in zip(tables, known["marks"])
+            for rows in self._added_since(table, mark)
+        ]
         ids = [known["id"]]
         if unread:
-            ids += union_by_name([rows.select(column) for rows in unread]).agg(F.max(column)).first()
+            ids += union_by_name(unread).agg(F.max(column)).first()
         highest = max((value for value in ids if value is not None), default=None)
         self._highest_ids[name] = {"id": highest, "marks": list(map(self.mark, tables))}
         return highest or 0
@@ -148,7 +153,7 @@ class Store:
         Beside writing them, it merges the small parts that earlier commits left in their tables.
         """
         tables = list({change.table.name: change.table for change in changes}.values())
-        numbered = enumerate(changes, start=self.version + 1 << _PLACE_BITS)
+        numbered = enumerate(changes, start=(self.version + 1) << _PLACE_BITS)
         writes = [partial(self._part_to_list, change, number) for number, change in numbered]
         merges = [partial(self._files(table).tidy, self._parts_of(table)) for table in tables]
         done = run_together(self.spark, [*writes, *merges])
@@ -167,7 +172,7 @@ class Store:
         """Store each table anew, with the base's rows, partitioned for lookups, in one commit.
 
         No method answers differently afterwards: replaced and deleted rows move to a part of their
-        own. If the base's table changes later, its copied rows are disregarded and it is read again.
+        own. If the base's table changes later, the copy is disregarded and the base read again.
         """
         below = {t.name: self._mark_below(t) for t in tables if not self._is_replaced(t)}
         written = run_together(self.spark, [partial(self._rewritten, table) for table in tables])
@@ -180,7 +185,8 @@ class Store:
         if change.action in ("upsert", "delete"):
             altered = [column for column in table.columns if column not in table.key]
         part = Part("change", number, {self.writer: number}, [change.action], altered)
-        return self._files(table).write_as_it_comes(tagged(change.rows, number, change.action), part)
+        rows = tagged(change.rows, number, change.action)
+        return self._files(table).write_as_it_comes(rows, part)
 
     def _part_to_list(self, change: Change, number: int) -> Part | None:
         """The written change, or None if it turns out to change nothing.
@@ -282,7 +288,8 @@ class Store:
         if table.supplied and not self.holds(table):
             raise FileNotFoundError(f"no table {table.name} in {(self._base or self).folder}")
         if self._base is None:
-            found = [rows.where(wanted.condition) if wanted else rows for rows in self._input(table)]
+            condition = wanted.condition if wanted else F.lit(True)
+            found = [rows.where(condition) for rows in self._input(table)]
         else:
             found = [untagged(read(self._base, table, wanted))] if self._base.holds(table) else []
         return [tagged(rows, 0, *_ROWS_BELOW.actions) for rows in found]

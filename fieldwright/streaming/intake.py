@@ -73,7 +73,7 @@ class Arrivals:
         return self.payloads.union(early).union(added)
 
     def keep_early_payloads(self, handled: DataFrame) -> list[Change]:
-        """Keep the payloads that came, unless their guid was stored at the start or is `handled`."""
+        """Keep the new payloads, unless their guid was stored at the start or is `handled`."""
         if self.payloads.isEmpty():
             return []
         done = self.seen.where("is_stored").select("guid").union(handled.select("guid")).distinct()

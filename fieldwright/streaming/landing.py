@@ -208,7 +208,12 @@ class _Polls:
     """
 
     def __init__(
-        self, pages: DataFrame, since: datetime, source: ResponseSource, target: Store, now: datetime
+        self,
+        pages: DataFrame,
+        since: datetime,
+        source: ResponseSource,
+        target: Store,
+        now: datetime,
     ) -> None:
         self.target, self.now = target, now
         self.halt: Row | None = None

@@ -80,7 +80,7 @@ class StreamJob:
         is_paced: bool = False,
         **others: DataFrame,
     ) -> StreamingQuery:
-        """Commit `changes_for(batch, target, **others)` for each batch of the streams, exactly once.
+        """Commit `changes_for(batch, target, **others)` exactly once per batch of the streams.
 
         The batch number is committed with the changes, so a batch that Spark repeats after a
         failure is recognised and skipped. Once `paused` is set, batches pass unread. A source that

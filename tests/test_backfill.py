@@ -53,5 +53,6 @@ def test_a_backfilled_report_does_not_undo_a_later_live_one(spark, service, tmp_
     world.rows[FEED][0]["seq"] = (poll << POSITION_BITS) + 1
     target = run_sync(spark, world.save(tmp_path / "in"), target_dir, NOW)
     backfill(service, target, at(0), at(2), NOW, zone="Asia/Tokyo")
-    assert values(target.read(LEDGER), "guid", "status") == [("later", "applied"), ("use", "applied")]
+    outcomes = values(target.read(LEDGER), "guid", "status")
+    assert outcomes == [("later", "applied"), ("use", "applied")]
     assert values(target.read(ITEMS), "qty_used") == [3]

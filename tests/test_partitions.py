@@ -1,6 +1,7 @@
 """Merging a target's small changes, pruning its partitions, and rewriting it on a changing base."""
 
 import random
+from collections import Counter
 
 import pytest
 
@@ -42,7 +43,8 @@ def test_merges_change_no_answer(spark, bins, tmp_path, target_dir, monkeypatch,
         for step in range(1, 7):
             gone, upserted = rng.sample([None, *range(5)], 2)
             expected.pop(gone, None)
-            new = [{key: rng.choice("abc")} for key in (rng.choice([*expected]), upserted, 9 + step)]
+            updated = rng.choice([*expected])
+            new = [{key: rng.choice("abc")} for key in (updated, upserted, 9 + step)]
             changes = [update_rows(BINS, bins(new[0]), ["label"]), upsert_rows(BINS, bins(new[1]))]
             changes += [append_rows(BINS, bins(new[2])), delete_rows(BINS, bins({gone: None}))]
             Store(spark, target_dir, base=f"{tmp_path}/in").commit(changes)
@@ -55,7 +57,7 @@ def test_merges_change_no_answer(spark, bins, tmp_path, target_dir, monkeypatch,
                 (matching(store, BINS, "label", "a"), lambda row: row[1] == "a"),
             ]:
                 found = values(rows, "id", "label")
-                assert sorted(found, key=str) == sorted(filter(is_wanted, expected.items()), key=str)
+                assert Counter(found) == Counter(filter(is_wanted, expected.items()))
         assert values(store.read_appended(BINS, after_version=2), "id") == [12, 13, 14, 15]
         assert store.read_all_versions(BINS).count() == 4 + 3 * 6
 
@@ -117,7 +119,8 @@ def test_a_rewritten_target_follows_its_base_like_a_plain_one(spark, bins, tmp_p
 
     def answers(name):
         store = Store(spark, f"{tmp_path}/{name}")
-        frames = store.read(BINS), store.read_all_versions(BINS), matching(store, BINS, "label", "b")
+        labelled = matching(store, BINS, "label", "b")
+        frames = store.read(BINS), store.read_all_versions(BINS), labelled
         return store.highest_id("id", BINS), [values(rows, "id", "label") for rows in frames]
 
     grow({1: "a", 2: "b", 3: "b"})

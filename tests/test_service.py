@@ -40,7 +40,7 @@ from fieldwright.tables import (
 )
 from tests.support.compare import values
 from tests.support.service import ACTIVITIES, FakeService
-from tests.support.world import NOW, World, at, frame, line, report, requisition, write_table
+from tests.support.world import NOW, World, at, frame, requisition, write_table
 
 
 @pytest.fixture
@@ -142,7 +142,8 @@ def test_deliveries_are_read_to_their_end_while_polling_is_halted(spark, service
         run = (spark, service, PollSchedule(at(0), at(9), connections=2), job, start_live_sync)
         follow_service(*run, deliveries=deliveries).awaitTermination()
         erp = job.open_target(spark)
-        assert values(erp.read(DOCUMENTS), "document_id", "activity_guid") == [(1, None), (2, stamp)]
+        guids = values(erp.read(DOCUMENTS), "document_id", "activity_guid")
+        assert guids == [(1, None), (2, stamp)]
         assert set(values(erp.read(POLLING_HALT), "window_to")) == {at(2)}
 
 

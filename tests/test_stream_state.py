@@ -84,7 +84,8 @@ def test_staging_follows_a_growing_payload_folder_without_reopening_it(spark, tm
 
 def test_a_stream_matches_collated_names_across_batches(spark, tmp_path):
     world = World().submit("first", requisition(line("Tubo ", "9")), folio="f-1")
-    world.submit("second", requisition(line("TUBO"))).submit("use", report("F-1 ", line("tubo", "2")))
+    world.submit("second", requisition(line("TUBO")))
+    world.submit("use", report("F-1 ", line("tubo", "2")))
     stream = Feeder(spark, world, tmp_path, partial(start_sync, matching=collated_name))
     stream.send(1)
     erp = stream.send(2)
