@@ -33,7 +33,12 @@ from fieldwright.sources.polling import PollSchedule
 from fieldwright.sources.responses import LiveResponses
 from fieldwright.sources.service import ServiceClient
 from fieldwright.sources.store import Store
-from fieldwright.streaming.landing import follow_service, start_live_staging, start_live_sync
+from fieldwright.streaming.landing import (
+    follow_service,
+    skip_halted_poll,
+    start_live_staging,
+    start_live_sync,
+)
 from fieldwright.streaming.runner import StreamJob, watch_folder
 from fieldwright.streaming.staging import start_staging
 from fieldwright.streaming.sync import start_sync
@@ -111,6 +116,7 @@ def build_parser() -> argparse.ArgumentParser:
     for command in (poll, refill):
         command.add_argument("--zone", required=True, help="the service's, such as Europe/Madrid")
     poll.add_argument("--polls-per-batch", type=int, default=PollSchedule.polls_per_batch)
+    poll.add_argument("--skip-halted", action="store_true", help="go past a poll that stays broken")
     poll.add_argument("--then", choices=["sync", "stage"], help="what to do with each landed batch")
     poll.add_argument("--input", metavar="PATH", help="the form catalog and ERP tables, to sync")
     lists = add(_follow_lists, "source", "input", "target", "checkpoint")
@@ -242,8 +248,10 @@ def _poll(spark: SparkSession, args: Arguments) -> None:
         then = {"start": start_live_sync, **_sync_options(spark, args)}
     elif args.then == "stage":
         then = {"start": start_live_staging, "database": _database(spark, args)}
-    query = follow_service(spark, _service(spark, args), schedule, _stream_job(args), **then)
-    query.awaitTermination()
+    job = _stream_job(args)
+    if args.skip_halted:
+        skip_halted_poll(job.open_target(spark))
+    follow_service(spark, _service(spark, args), schedule, job, **then).awaitTermination()
 
 
 def _query(spark: SparkSession, args: Arguments) -> None:

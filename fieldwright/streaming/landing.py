@@ -62,7 +62,7 @@ FAILED_ATTEMPTS = Table(
 POLLING_HALT = Table(
     "polling_halt",
     key=(),
-    columns={"response_id": "bigint", "window_to": TIME, "reason": "string", "body": "string"},
+    columns={**LIST_RESPONSES.columns, "page": "int", "reason": "string"},
 )
 INCOMPLETE_LIST = "a page is no complete list"
 
@@ -167,6 +167,16 @@ def last_landed_poll(target: Store) -> int:
     return target.highest_id("response_id", LIST_RESPONSES) >> _PAGE_BITS
 
 
+def skip_halted_poll(target: Store) -> None:
+    """Give up on the poll at which polling stands, if any, so that the next start goes past it.
+
+    Its pages land as they came, without entries. The next poll overlaps nearly all of its window.
+    """
+    pages = target.read(POLLING_HALT)
+    if not pages.isEmpty():
+        target.commit([_land_pages(pages), replace_rows(POLLING_HALT, pages.limit(0))])
+
+
 def _start(
     lists: DataFrame,
     job: StreamJob,
@@ -274,9 +284,8 @@ class _Polls:
         ]
         attempts = union_by_name(calls).select("*", F.posexplode("failures").alias("at", "failure"))
         attempts = attempts.selectExpr("polled_at", "subject", "at + 1 AS attempt", "failure.*")
-        page_id = F.shiftleft("response_id", _PAGE_BITS) + F.col("page")
         return [
-            append_rows(LIST_RESPONSES, self._pages.withColumn("response_id", page_id)),
+            _land_pages(self._pages),
             append_rows(FEED, self._feed),
             append_rows(PAYLOADS, self._fetches),
             append_rows(LOCATIONS, self._sites.where("found")),
@@ -296,6 +305,11 @@ class _Polls:
         self.entries = self.entries.where(poll < first.response_id)
 
 
+def _land_pages(pages: DataFrame) -> Change:
+    page_id = F.shiftleft("response_id", _PAGE_BITS) + F.col("page")
+    return append_rows(LIST_RESPONSES, pages.withColumn("response_id", page_id))
+
+
 def _number_entries(pages: DataFrame) -> DataFrame:
     """The entries of parsed pages, with a `position` that counts on through the pages of a poll."""
     earlier = Window.partitionBy("response_id").orderBy("page")

@@ -23,6 +23,7 @@ from fieldwright.streaming.landing import (
     FAILED_ATTEMPTS,
     POLLING_HALT,
     follow_service,
+    skip_halted_poll,
     start_landing,
     start_live_staging,
     start_live_sync,
@@ -132,6 +133,14 @@ def test_a_backlog_lands_in_batches_halts_at_a_broken_page_and_resumes(spark, se
     assert service.requests() == ["req", "site", "use"]
 
 
+def test_a_poll_that_stays_broken_can_be_skipped(spark, service, job):
+    service.broken, schedule = (at(0.5),), PollSchedule(at(0), at(1), connections=1)
+    for listed in ([], ["use"]):
+        skip_halted_poll(job.open_target(spark))
+        follow_service(spark, service, schedule, job).awaitTermination()
+        assert values(job.open_target(spark).read(FEED), "guid") == listed
+
+
 def test_deliveries_are_read_to_their_end_while_polling_is_halted(spark, service, job, tmp_path):
     world = World().add_document(1, "req").add_document(2, source_document_id=1, created_on=at(5))
     write_table(DOCUMENTS, world.rows[DOCUMENTS], f"{job.input_dir}/{DOCUMENTS.name}.parquet")
