@@ -94,11 +94,13 @@ def read_lists(spark: SparkSession, service: FormService, schedule: PollSchedule
 
     Comparisons of `window_from` or `window_to` with a time reach the source, which then makes only
     the calls that they leave. A back-to-back window is cut where it crosses a limit on
-    `window_from`, so that exactly that range is asked for. Every action calls the service again,
-    and Spark keeps the filters of the last one; so filter the result once, and write it down.
+    `window_from`, so that exactly that range is asked for. Every action calls the service again.
+    One query can filter the result in only one way, so call this once for each of its ranges.
     """
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
-    return spark.read.format(_register(spark, service, schedule)).load()
+    lists = spark.read.format(_register(spark, service, schedule)).load()
+    # An action without any filter would get the polls that Spark planned for the action before it.
+    return lists.where("response_id IS NOT NULL")
 
 
 def poll_lists(

@@ -66,6 +66,12 @@ def test_a_time_filter_cuts_the_list_calls(spark, service):
     assert values(wanted, "window_from", "window_to") == service.windows() == expected
 
 
+def test_the_filter_of_one_action_does_not_narrow_the_next(spark, service):
+    lists = read_lists(spark, service, PollSchedule(at(0), at(10), connections=1))
+    assert lists.where(in_range("window_to", at(1), at(2))).count() == 2
+    assert lists.count() == 20
+
+
 def test_back_to_back_windows_are_cut_to_a_filter(spark, service):
     lists = read_lists(spark, service, PollSchedule(at(-10**6)).back_to_back())
     lists.where(in_range("window_from", at(0.25), at(1.25))).collect()
