@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 
 from fieldwright.functions.columns import ColumnOrName, as_column, bind
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# By default the parser gives up on a text of over 20 million characters, such as an inlined photo.
+_ANY_LENGTH = {"maxStringLen": str(2**31 - 1)}
+_STRICT = _ANY_LENGTH | {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
 _STRING_BODY = r'(?>[^"\\]*)(?:\\.[^"\\]*)*+'
@@ -76,7 +78,7 @@ def list_objects(value: ColumnOrName, fields: Sequence[str]) -> Column:
 
     An entry that is no object is null.
     """
-    at_once = F.from_json(value, f"ARRAY<STRUCT<{_as_text(fields)}>>")
+    at_once = F.from_json(value, f"ARRAY<STRUCT<{_as_text(fields)}>>", _ANY_LENGTH)
     return F.coalesce(F.when(is_list(value), at_once), _one_by_one(value, fields))
 
 
@@ -103,7 +105,8 @@ def _marked(text: ColumnOrName) -> Column:
 def _restored(json: Column) -> Column:
     """Without marks, and with the characters that the parser wrote as two escapes spelled out."""
     quoted = F.to_json(F.array(F.regexp_replace(json, _MARKED, "$1$2")))
-    return F.get_json_object(F.regexp_replace(quoted, r"(\\{4})|\\(\\uD[89A-F])", "$1$2"), "$[0]")
+    spelled_out = F.regexp_replace(quoted, r"(\\{4})|\\(\\uD[89A-F])", "$1$2")
+    return F.from_json(spelled_out, "ARRAY<STRING>", _ANY_LENGTH)[0]
 
 
 def _is_sealed(seals: Column, text: ColumnOrName) -> Column:
@@ -117,9 +120,12 @@ def _digest(text: ColumnOrName) -> Column:
 
 
 def _one_by_one(value: ColumnOrName, fields: Sequence[str]) -> Column:
-    entries = F.when(is_list(value), F.from_json(value, "ARRAY<STRING>"))
-    schema = f"STRUCT<{_as_text(fields)}>"
-    return F.transform(entries, lambda raw: F.when(raw.startswith("{"), F.from_json(raw, schema)))
+    def read_entry(raw: Column) -> Column:
+        parsed = F.from_json(raw, f"STRUCT<{_as_text(fields)}>", _ANY_LENGTH)
+        return F.when(raw.startswith("{"), parsed)
+
+    entries = F.when(is_list(value), F.from_json(value, "ARRAY<STRING>", _ANY_LENGTH))
+    return F.transform(entries, read_entry)
 
 
 def _as_text(fields: Sequence[str]) -> str:

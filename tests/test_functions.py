@@ -4,6 +4,7 @@ from datetime import date, datetime, timedelta, timezone
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from fieldwright.functions import payloads, text, times
 from tests.support.fixtures import configured
@@ -50,6 +51,16 @@ def test_slot_text(check):
     )
 
 
+def test_an_answer_of_over_twenty_million_characters_is_read_whole(spark):
+    length, around = 21_000_000, '[{"Value":[{"Value":"%s"}]}]'
+    body = '{"Values":[7,{"Value":' + around + "}]}"
+    payload = F.format_string(body, F.repeat(F.col("id").cast("string"), length))
+    parsed = spark.range(1).select(answers(payload).alias("answers"))
+    name = payloads.product_lines(payloads.slot_value("answers", 1))[0]["product_name"]
+    (found,) = parsed.select(F.length(name), F.length(payloads.slot_text("answers", 1))).collect()
+    assert tuple(found) == (length, length + len(around % ""))
+
+
 def test_text_that_looks_like_a_list_is_no_list(check):
     texts = ['{"Values":"[]"}', '{"Values":" []"}', '{"Values":"\\u005b]"}', '{"Values":{}}']
     check(lambda x: answers(x).isNotNull(), {'{"Values":[]}': True} | dict.fromkeys(texts, False))
