@@ -87,6 +87,7 @@ QUARANTINE = Table(
 UNMATCHED_REPORTS = Table(
     "unmatched_reports",
     key=("guid",),
+    looked_up_by=("guid", "arrived_at"),
     columns={
         "guid": "string",
         "seq": "bigint",

@@ -71,7 +71,8 @@ def start_emergency_alerts(
         urgent = firsts.where("is_emergency = 1")
         forms = target.read(FORMS).where(F.col("kind") == REQUISITION)
         requisitions = lookup(urgent, forms, ["form_guid"], "left_semi")
-        sites = KeyFilter(urgent.select("location_guid")).narrow(target.read(LOCATIONS))
+        named = KeyFilter(urgent.select("location_guid"))
+        sites = target.read_matching(LOCATIONS, "location_guid", named)
         emergencies = materialize(lookup_cost_center(requisitions, sites))
         earliest = emergencies.agg(F.min("fetched_at")).first()[0]
         if earliest is None:

@@ -18,15 +18,19 @@ from fieldwright.plans.sync import LEDGER, REPORT_COLUMNS, UNMATCHED_REPORTS, Sy
 from fieldwright.scratch import materialize
 from fieldwright.session import shared_property
 from fieldwright.settings import LOOKBACK, USAGE
-from fieldwright.sources.changes import Change, Target, delete_rows, update_rows
+from fieldwright.sources.changes import Change, Target, delete_rows, replace_rows, update_rows
+from fieldwright.sources.store import Store
 from fieldwright.streaming.intake import Arrivals, start_intake
 from fieldwright.streaming.runner import Clock, StreamJob, divert
 from fieldwright.streaming.stamps import STAMPING_REPORTS, children_of, restamp
-from fieldwright.tables import DOCUMENTS
+from fieldwright.tables import DOCUMENTS, TIME, Table
 
 # The ledger's reason on an applied report that is waiting, or has waited in vain, for a child.
 NO_DELIVERY = "no_delivery"
 
+# One row with the arrival of the oldest pending report, null if none is pending.
+OLDEST_PENDING = Table("oldest_pending_report", key=(), columns={"arrived_at": TIME})
+
 
 @dataclass
 class SyncBatch(SyncRun):
@@ -60,9 +64,18 @@ class SyncBatch(SyncRun):
     def waiting(self) -> DataFrame:
         """The reports that earlier batches could not match and that may still be."""
         lines = F.from_json("lines_json", self.activities.schema["lines"].dataType)
-        held = self.erp.read(UNMATCHED_REPORTS).withColumn("lines", lines)
+        held = self._recently_held().withColumn("lines", lines)
         return materialize(usage.retry_pending(held, self.poll_times[0], self.lookback))
 
+    def _recently_held(self) -> DataFrame:
+        """At least the reports that may be waiting. A folder's long expired ones stay unread."""
+        is_noted = isinstance(self.erp, Store) and self.erp.has_written(OLDEST_PENDING)
+        if not is_noted:
+            return self.erp.read(UNMATCHED_REPORTS)
+        (oldest,) = self.erp.read(OLDEST_PENDING).first()
+        since = min(oldest or datetime.max, self.poll_times[0] - self.lookback)
+        return self.erp.read_from(UNMATCHED_REPORTS, "arrived_at", since)
+
     def is_idle(self) -> bool:
         return self.poll_times[0] is None or (super().is_idle() and self.waiting.isEmpty())
 
@@ -103,7 +116,12 @@ class SyncBatch(SyncRun):
 
     def bookkeeping_changes(self) -> list[Change]:
         outdated = () if self.waiting.isEmpty() else (LEDGER, UNMATCHED_REPORTS)
-        return [*(delete_rows(t, self.waiting) for t in outdated), *super().bookkeeping_changes()]
+        changes = [delete_rows(table, self.waiting) for table in outdated]
+        if isinstance(self.erp, Store):
+            pending = self.reports.where("status = 'pending'")
+            oldest = pending.selectExpr("min(arrived_at) AS arrived_at")
+            changes.append(replace_rows(OLDEST_PENDING, oldest))
+        return [*changes, *super().bookkeeping_changes()]
 
     def stamp_changes(self) -> list[Change]:
         if self.children is None:

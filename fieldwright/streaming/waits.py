@@ -29,7 +29,9 @@ from fieldwright.tables import DOCUMENTS, FORMS, LOCATIONS, PAYLOADS, TIME, Tabl
 
 _REPORT = {"guid": "string", "seq": "bigint", "parent_folio": "string", "arrived_at": TIME}
 _WAIT = _REPORT | {"status": "string", "matched_at": TIME}
-REPORT_WAITS = Table("report_waits", key=("guid",), columns=_WAIT)
+# A report's arrival never changes. As part of the key, it lets a batch skip old deletions too.
+_KEY = ("guid", "arrived_at")
+REPORT_WAITS = Table("report_waits", key=_KEY, looked_up_by=_KEY, columns=_WAIT)
 EXPIRED_REPORTS = Table("expired_reports", key=("guid",), columns=_WAIT)
 
 REQUISITION_ARRIVALS = Table(
@@ -58,11 +60,11 @@ def start_report_waits(
 def _track_batch(
     firsts: DataFrame, target: Store, polls: DataFrame, lookback: timedelta
 ) -> list[Change]:
-    times = [firsts.select("arrived_at"), polls.toDF("last_polled_at"), target.read(FEED_CLOCK)]
+    times = [firsts.select("arrived_at"), polls, target.read(FEED_CLOCK).toDF("before")]
     clock = union_by_name(times).selectExpr(
-        "min(arrived_at)", "max(last_polled_at) AS last_polled_at"
+        "min(arrived_at)", "max(before)", "max(greatest(polled_at, before)) AS last_polled_at"
     )
-    first_arrival, now = clock.first()
+    first_arrival, before, now = clock.first()
     if now is None:
         return []
 
@@ -70,7 +72,10 @@ def _track_batch(
     arrivals = valid.where(F.col("kind") == REQUISITION).selectExpr(
         "consecutive AS parent_folio", "seq AS parent_seq", "arrived_at AS parent_arrived_at"
     )
-    waiting = usage.retry_pending(target.read(REPORT_WAITS), first_arrival or now, lookback)
+    # The batch before this one left no report pending that was older than its lookback.
+    start = first_arrival or now
+    recent = target.read_from(REPORT_WAITS, "arrived_at", min(start, before or start) - lookback)
+    waiting = usage.retry_pending(recent, start, lookback)
     reports = valid.where(F.col("kind") == USAGE).select(*_REPORT).union(waiting.select(*_REPORT))
 
     folios = KeyFilter(reports.select("parent_folio"))

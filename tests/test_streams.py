@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from fieldwright.duckdb_sql import sql_for
 from fieldwright.plans.staging import STAGING, STAGING_QUARANTINE
 from fieldwright.plans.sync import LEDGER, UNMATCHED_REPORTS
+from fieldwright.sources.parts import TableFiles
 from fieldwright.sources.store import Store
 from fieldwright.streaming import feed, staging, stamps, usage, waits
 from fieldwright.streaming.runner import History, StreamJob, replay, watch_folder
@@ -89,6 +90,30 @@ def test_expired_reports_get_an_output_of_their_own(feeder, early_reports):
     assert values(stream.send(1).read(waits.EXPIRED_REPORTS), "guid") == ["alone", "too early"]
 
 
+@pytest.mark.parametrize(
+    "start, table",
+    [(start_sync, UNMATCHED_REPORTS), (waits.start_report_waits, waits.REPORT_WAITS)],
+)
+def test_a_batch_reads_back_only_to_reports_that_may_wait(feeder, monkeypatch, start, table):
+    world = World().submit("old", report("1")).submit("before a gap", report("2"), minute=500)
+    stream = feeder(world.submit("new", report("3"), minute=900), start=start)
+    scan, scanned = TableFiles.scan, set()
+
+    def watched(stored, parts, wanted=None):
+        rows = scan(stored, parts, wanted)
+        if stored.table is table:
+            scanned.update(values(rows, "guid"))
+        return rows
+
+    stream.send(2)
+    with monkeypatch.context() as patch:
+        patch.setattr(TableFiles, "scan", watched)
+        target = stream.send(1)
+    assert scanned == {"before a gap"}
+    statuses = dict(values(target.read(table), "guid", "status"))
+    assert statuses == {"old": "expired", "before a gap": "expired", "new": "pending"}
+
+
 @pytest.mark.parametrize("dies", ["before its commit", "after its commit"])
 def test_a_batch_that_dies_is_counted_once(feeder, monkeypatch, dies):
     world = World()
