@@ -16,14 +16,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fieldwright.llm.texts import running_total, slices_of
 from fieldwright.operators.graphs import merge_links
 from fieldwright.operators.keyed import lookup
 from fieldwright.scratch import materialize
 from fieldwright.session import ship_code_with_tasks
 
 MAX_DISTANCE = 10
-# How many buckets a task verifies at a time, which bounds its memory.
-_BUCKETS_PER_STEP = 500
+# How many members of buckets a task verifies at a time, which bounds its memory.
+_MEMBERS_PER_STEP = 250_000
 _BUCKET = ["mask", "masked"]
 
 
@@ -94,18 +95,37 @@ def _with_bucket_sizes(members: DataFrame) -> DataFrame:
 
 
 def _verify(max_distance: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Check the distances inside buckets, and link each member to its group's leader."""
+    """Check the distances inside buckets, and link each member to a leader once per step."""
     for batch in batches:
-        for start in range(0, len(batch), _BUCKETS_PER_STEP):
-            buckets = batch.column(0)[start : start + _BUCKETS_PER_STEP]
-            bits = buckets.flatten().to_numpy()
-            sizes = buckets.value_lengths().to_numpy()
-            bucket_end = np.repeat(np.cumsum(sizes), sizes)
-            leader, left = np.arange(len(bits)), np.arange(len(bits))
-            for gap in range(1, sizes.max()):
-                left = left[left + gap < bucket_end[left]]
-                differing = np.bitwise_count((bits[left] ^ bits[left + gap]).view(np.uint64))
-                close = left[differing <= max_distance]
-                leader = merge_links(leader, close, close + gap)
-            led = leader != np.arange(len(bits))
-            yield pa.record_batch({"a": bits[led], "b": bits[leader[led]]})
+        sizes = batch.column(0).value_lengths().to_numpy()
+        for step in slices_of(sizes, _MEMBERS_PER_STEP):
+            bits = batch.column(0)[step].flatten().to_numpy()
+            founders = bits[_grow_groups(bits.view(np.uint64), sizes[step], max_distance)]
+            led = founders != bits
+            nodes, ends = np.unique(np.append(bits[led], founders[led]), return_inverse=True)
+            leaders = nodes[merge_links(np.arange(len(nodes)), *np.split(ends, 2))]
+            yield pa.record_batch({"a": nodes, "b": leaders}).filter(nodes != leaders)
+
+
+def _grow_groups(bits: np.ndarray, sizes: np.ndarray, max_distance: int) -> np.ndarray:
+    """For the members of buckets that stand in a row: the first member that each is connected to.
+
+    This is a breadth-first search in all buckets at once. In each turn, a bucket's next reached
+    member is compared with the unreached ones alone, so connected members are never compared.
+    """
+    first = running_total(sizes)[:-1]
+    founder, unreached = np.arange(len(bits)), np.arange(len(bits))
+    bucket = np.repeat(np.arange(len(sizes)), sizes)
+    # A bucket's queue lies in its own stretch of the array, from `head` to `tail`.
+    queue, head, tail = np.zeros(len(bits), np.int64), first.copy(), first.copy()
+    while len(unreached):
+        starts_group = (head == tail) & (head < first + sizes)
+        queue[head[starts_group]] = unreached[unreached.searchsorted(first[starts_group])]
+        visited = queue.take(head, mode="clip")
+        close = np.bitwise_count(bits[unreached] ^ bits[visited][bucket]) <= max_distance
+        found, found_in = unreached[close], bucket[close]
+        founder[found] = founder[visited[found_in]]
+        queue[tail[found_in] + np.arange(len(found)) - found_in.searchsorted(found_in)] = found
+        head, tail = head + 1, tail + np.bincount(found_in, minlength=len(sizes))
+        unreached, bucket = unreached[~close], bucket[~close]
+    return founder

@@ -74,6 +74,14 @@ def test_groups_with_a_third_of_the_rows_as_copies(spark, as_if_large):
     assert values(found, "doc_id", "fingerprint", "component_id") == expected
 
 
+def test_a_dense_cluster_is_connected_by_few_links(spark):
+    prints = sorted({signed(1 << a | 1 << b) for a in range(64) for b in range(64)})
+    frame = spark.createDataFrame(pa.table({"bits": prints}))
+    links = values(link_fingerprints(frame, 3), "a", "b")
+    assert set(groups_of(prints, links).values()) == {frozenset(prints)}
+    assert len(links) < 9 * len(prints)
+
+
 def test_exactly_one_row_of_each_group_stays(spark):
     rows = [
         (7, "a b c", "repeated"),
