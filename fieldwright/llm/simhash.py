@@ -18,6 +18,8 @@ from fieldwright.operators.keyed import lookup
 from fieldwright.scratch import materialize
 
 _HASH_SEED = 42
+# What a broadcast key takes in memory besides its value.
+_KEY_BYTES = 100
 # Row v holds the eight bits of the byte v, lowest first.
 _BITS_OF_BYTE = (np.arange(256)[:, None] >> np.arange(8)) & 1
 
@@ -69,22 +71,33 @@ def drop_near_duplicates(
     max_distance: int = 3,
     key: str = "doc_id",
     text: str = "text",
+    max_broadcast_bytes: int = 64 << 20,
 ) -> DataFrame:
     """Keep exactly one row of each group of `group_near_duplicates`, with all its columns.
 
     It is the row with the smallest key. Null keys come last, ties go by a hash of the text, and of
     rows that repeat both key and text one stays. An empty table stays empty.
+
+    Only the keys of the rows that go are looked up. Up to `max_broadcast_bytes` of them are
+    broadcast, so that no text is shuffled; more are joined, with the same result.
     """
     identity = F.struct(F.isnull(key), F.col(key), F.xxhash64(text)).alias("key")
     prints = materialize(docs.select(identity, fingerprint(text, shingle_words).alias("bits")))
     winners = _smallest_keys(prints, max_distance).selectExpr("smallest AS key").distinct()
-    counted = materialize(prints.groupBy("key").count().join(winners, "key"))
-    # The winners grow with the corpus, so they are not broadcast; hashing spares sorting the texts.
+    counted = prints.groupBy("key").count()
+    judged = counted.join(winners.withColumn("wins", F.lit(True)), "key", "left")
+    surplus = materialize(
+        judged.where("wins IS NULL OR count > 1").selectExpr("key", "wins IS NOT NULL AS one_stays")
+    )
+    key_bytes = F.octet_length(F.col("key").cast("string")) + _KEY_BYTES
+    size, has_repeated_winners = surplus.agg(F.sum(key_bytes), F.bool_or("one_stays")).first()
+    strategy = "broadcast" if (size or 0) <= max_broadcast_bytes else "shuffle_hash"
+
     rows = docs.select(identity, F.struct("*").alias("row"))
-    kept = lookup(rows, counted.hint("shuffle_hash"), ["key"], "inner")
-    # Only repeated winners need a second shuffle of their texts.
-    if not counted.where("count > 1").isEmpty():
-        kept = kept.where("count = 1").union(kept.where("count > 1").dropDuplicates(["key"]))
+    rows = lookup(rows, surplus.hint(strategy), ["key"])
+    kept = rows.where("one_stays IS NULL")
+    if has_repeated_winners:
+        kept = kept.union(rows.where("one_stays").dropDuplicates(["key"]))
     return kept.select("row.*")
 
 

@@ -82,7 +82,14 @@ def test_a_dense_cluster_is_connected_by_few_links(spark):
     assert len(links) < 9 * len(prints)
 
 
-def test_exactly_one_row_of_each_group_stays(spark):
+def test_dropping_few_copies_shuffles_no_text(spark, as_if_large):
+    kept = drop_near_duplicates(spark.range(9).selectExpr("id AS doc_id", "string(id % 7) AS text"))
+    assert sorted(row.doc_id for row in kept.collect()) == list(range(7))
+    assert "hashpartitioning" not in kept._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize("max_broadcast_bytes", [0, 1 << 20])
+def test_exactly_one_row_of_each_group_stays(spark, max_broadcast_bytes):
     rows = [
         (7, "a b c", "repeated"),
         (7, "a b c", "repeated"),
@@ -94,5 +101,5 @@ def test_exactly_one_row_of_each_group_stays(spark):
         (3, " ", "blank"),
     ]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, key string")
-    kept = drop_near_duplicates(docs)
+    kept = drop_near_duplicates(docs, max_broadcast_bytes=max_broadcast_bytes)
     assert values(kept, "doc_id", "text", "key") == [rows[4], rows[6], rows[0], rows[5]]
