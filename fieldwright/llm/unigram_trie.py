@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from itertools import pairwise
+from math import inf
 
 import numpy as np
 import pandas as pd
@@ -22,6 +23,10 @@ COST_UNIT = 1e-6
 _FALLBACK_PENALTY = 10.0
 # How many nodes are matched with pieces at a time, which bounds the memory for the matches.
 _NODES_PER_STEP = 100_000
+# Levels with fewer matches than this, as along a very long pre-token, are too narrow for arrays.
+_NARROW_LEVEL = 16
+# As one integer, a tally is its cost followed by this many bits for its tokens.
+_TOKEN_BITS = 32
 
 PieceTable = tuple[np.ndarray, np.ndarray]
 
@@ -86,8 +91,11 @@ class PretokenTrie:
         for low in range(1, len(forward), _NODES_PER_STEP):
             nodes = np.arange(low, min(low + _NODES_PER_STEP, len(forward)))
             ends, ancestors, states = self._match(nodes, edges, tallies != 0)
-            first = np.searchsorted(ends, np.append(nodes, len(forward)))
             levels = np.flatnonzero(np.diff(self.depth[nodes], prepend=0, append=0))
+            if len(ends) < _NARROW_LEVEL * len(levels):
+                _score_in_turn(forward, ends, ancestors, tallies[states])
+                continue
+            first = np.searchsorted(ends, np.append(nodes, len(forward)))
             for a, b in pairwise(levels.tolist()):
                 matches = slice(first[a], first[b])
                 sums = forward[ancestors[matches]] + tallies[states[matches]]
@@ -105,3 +113,26 @@ class PretokenTrie:
             walks = walks.compress(walks[1] > 0, axis=1)
         matches = np.hstack(found)
         return matches.take(np.argsort(matches[0], kind="stable"), axis=1)
+
+
+def _score_in_turn(
+    forward: np.ndarray, ends: np.ndarray, ancestors: np.ndarray, tallies: np.ndarray
+) -> None:
+    """Set the forward scores of consecutive nodes match by match, instead of level by level."""
+    low, high = ends[0], ends[-1] + 1
+    earlier = np.unique(ancestors[ancestors < low])
+    shift = len(earlier) - low
+    starts = np.where(ancestors < low, np.searchsorted(earlier, ancestors), ancestors + shift)
+    scores = _as_integers(forward[earlier]) + [inf] * int(high - low)
+    for end, start, tally in zip((ends + shift).tolist(), starts.tolist(), _as_integers(tallies)):
+        score = scores[start] + tally
+        if score < scores[end]:
+            scores[end] = score
+    best = np.array(scores[len(earlier) :], object)
+    forward.real[low:high] = best >> _TOKEN_BITS
+    forward.imag[low:high] = best & ((1 << _TOKEN_BITS) - 1)
+
+
+def _as_integers(tallies: np.ndarray) -> list[int]:
+    costs, tokens = (part.astype(np.int64).astype(object) for part in (tallies.real, tallies.imag))
+    return ((costs << _TOKEN_BITS) + tokens).tolist()

@@ -9,8 +9,9 @@ import regex
 from sentencepiece import SentencePieceProcessor
 from tokenizers.models import Unigram
 
+from fieldwright.llm import unigram_trie
 from fieldwright.llm.token_counts import UnigramVocabulary, count_tokens, load_vocabulary
-from fieldwright.llm.unigram_trie import PretokenTrie, piece_table
+from fieldwright.llm.unigram_trie import COST_UNIT, PretokenTrie, piece_table
 from tests.llm.corpus import ODD_TEXTS, documents, in_order, prose
 
 PIECES = {b"a": -2.0, b"b": -3.0, b"ab": -5.0, b"ba": -4.0, b"aab": -6.0, b"abba": -3.0}
@@ -33,6 +34,16 @@ def all_cuts(word):
     ]
 
 
+def best_cut(word):
+    """The least of `all_cuts`, prefix by prefix, for words that are too long to try them all."""
+    best = [(0.0, 0)]
+    for end in range(1, len(word) + 1):
+        lasts = [word[end - 1 : end], *(piece for piece in PIECES if word.endswith(piece, 0, end))]
+        cuts = [(*best[-len(last)], PIECES.get(last, -16.0)) for last in lasts]
+        best.append(min((cost - log_prob, tokens + 1) for cost, tokens, log_prob in cuts))
+    return best[-1]
+
+
 @pytest.mark.parametrize("bytes_per_trie", [5, 100_000])
 def test_counts_are_those_of_the_best_cut(spark, bytes_per_trie):
     random = Random(14)
@@ -51,6 +62,17 @@ def test_a_shared_prefix_is_scored_once():
     assert trie.best_tallies(piece_table(PIECES)).imag.tolist() == [1, 1, 2, 2]
 
 
+@pytest.mark.parametrize("narrow_level", [0, 10**6], ids=["by level", "by match"])
+def test_long_pretokens_get_their_best_cut_in_either_order_of_work(monkeypatch, narrow_level):
+    monkeypatch.setattr(unigram_trie, "_NARROW_LEVEL", narrow_level)
+    monkeypatch.setattr(unigram_trie, "_NODES_PER_STEP", 997)
+    stem, *tails = ("".join(Random(seed).choices("aaabbé", k=4000)) for seed in range(3))
+    words = ["ab", stem, *(stem + tail for tail in tails)]
+    tallies = PretokenTrie(pa.array(words)).best_tallies(piece_table(PIECES))
+    found = [(round(tally.real * COST_UNIT), tally.imag) for tally in tallies]
+    assert found == [best_cut(word.encode()) for word in words]
+
+
 def test_a_public_vocabulary_counts_as_the_tokenizers_library_does(spark):
     vocabulary = load_vocabulary(tokenizer_file("byte_bpe_50k.tiktoken"))
     other = Unigram([(p.decode("latin-1"), score) for p, score in vocabulary.log_probs.items()])
