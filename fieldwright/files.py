@@ -2,12 +2,21 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
+class DataFile(NamedTuple):
+    """A file with the time of its last change, in milliseconds."""
+
+    modified: int
+    path: str
+    size: int
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     fs, located = _locate(spark, path)
     return fs.exists(located)
@@ -24,13 +33,15 @@ def size_of(spark: SparkSession, folder: str) -> int:
     return fs.getContentSummary(located).getLength()
 
 
-def fingerprint(spark: SparkSession, path: str) -> str:
-    """A text that changes when a file is replaced or a folder gains files; empty if absent."""
+def data_files(spark: SparkSession, path: str) -> list[DataFile]:
+    """The files that Spark would read at a path, oldest first. None of them is opened."""
     fs, located = _locate(spark, path)
-    if not fs.exists(located):
-        return ""
-    modified = fs.getFileStatus(located).getModificationTime()
-    return f"{fs.getContentSummary(located).getLength()} bytes at {modified}"
+    status = fs.getFileStatus(located)
+    if status.isFile():
+        return [DataFile(status.getModificationTime(), path, status.getLen())]
+    found = spark.read.load(path, "binaryFile").coalesce(spark.sparkContext.defaultParallelism)
+    described = found.selectExpr("unix_millis(modificationTime)", "path", "length")
+    return sorted(map(DataFile._make, described.collect()))
 
 
 def is_folder(spark: SparkSession, path: str) -> bool:

@@ -30,6 +30,8 @@ MERGE_FROM = 8
 
 TAGS = "_change bigint, _action string"
 HIDING_ACTIONS = ("upsert", "update", "delete")
+# The action of rows that were copied from the base or the input.
+COPY = "copy"
 
 # Small row groups and pages are the units that a lookup by key can skip inside a file.
 _PARQUET_LAYOUT = {
@@ -102,6 +104,10 @@ class Part:
     def is_rewritten(self) -> bool:
         return self.role in ("current", "superseded")
 
+    @property
+    def has_copies(self) -> bool:
+        return COPY in self.actions
+
     @property
     def adds_rows(self) -> bool:
         return any(action != "delete" for action in self.actions)

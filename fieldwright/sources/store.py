@@ -1,9 +1,9 @@
 """A folder of Parquet tables that several tables can be committed to at once.
 
-An input folder holds one `NAME.parquet` per table. A target folder never copies or alters its
-input: a job writes only new and changed rows, each change into a folder of its own, and then
-publishes one small commit file that lists those folders. Readers follow the latest commit file,
-so a job that stops halfway has changed nothing.
+An input folder holds one `NAME.parquet` per table. A target folder never alters its input: a job
+writes only new and changed rows, each change into a folder of its own, and then publishes one
+small commit file that lists those folders. Readers follow the latest commit file, so a job that
+stops halfway has changed nothing.
 """
 
 from __future__ import annotations
@@ -19,23 +19,34 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldwright import files
+from fieldwright.files import DataFile
 from fieldwright.functions.times import wall_clock
 from fieldwright.operators.keyed import union_by_name
 from fieldwright.operators.narrowing import KeyFilter
 from fieldwright.session import run_together
 from fieldwright.sources.changes import Change, describe
-from fieldwright.sources.parts import HIDING_ACTIONS, Part, TableFiles, Wanted, tagged, untagged
+from fieldwright.sources.inputs import InputTable
+from fieldwright.sources.parts import (
+    COPY,
+    HIDING_ACTIONS,
+    MERGE_FROM,
+    Part,
+    TableFiles,
+    Wanted,
+    tagged,
+    untagged,
+)
 from fieldwright.tables import Table
 
 logger = logging.getLogger(__name__)
 
-# How far a table had come: its last change here and in each base, then its input's fingerprint.
+# How far a table had come: its last change here and in each base, then its input's mark.
 Mark = list[int | str]
 
 # A change's number is its commit's version, followed by this many bits for its place in the commit.
 _PLACE_BITS = 16
 # The rows beneath a folder's own count as change 0.
-_ROWS_BELOW = Part("change", 0, {}, ["copy"], [])
+_ROWS_BELOW = Part("change", 0, {}, [COPY], [])
 
 
 class ConcurrentCommit(RuntimeError):
@@ -62,8 +73,7 @@ class Store:
         if base and base != commit["base"]:
             raise ValueError(f"{folder} was built on {commit['base']}, not on {base}")
         self._base = Store(spark, commit["base"]) if commit["base"] else None
-        self._inputs: dict[Table, DataFrame] = {}
-        self._fingerprints: dict[Table, str] = {}
+        self._inputs: dict[Table, InputTable] = {}
         self._highest_ids: dict[str, dict] = commit.get("highest_ids", {})
         self._follow(commit)
 
@@ -73,13 +83,13 @@ class Store:
     def holds(self, table: Table) -> bool:
         if self.has_written(table):
             return True
-        return self._base.holds(table) if self._base else bool(self._fingerprint(table))
+        return self._base.holds(table) if self._base else self._input(table).exists
 
     def input_path(self, table: Table) -> str | None:
         """The input file or folder of a table to which no job has written."""
         if self.has_written(table) or not self.holds(table):
             return None
-        return self._base.input_path(table) if self._base else self._input_path(table)
+        return self._base.input_path(table) if self._base else self._input(table).path
 
     def read(self, table: Table) -> DataFrame:
         """The table's current rows."""
@@ -172,13 +182,31 @@ class Store:
         """Store each table anew, with the base's rows, partitioned for lookups, in one commit.
 
         No method answers differently afterwards: replaced and deleted rows move to a part of their
-        own. If the base's table changes later, the copy is disregarded and the base read again.
+        own. Files that the input gains later are read beside the copy. If the base's table changes
+        in any other way, the copy is disregarded and the base read again.
         """
-        below = {t.name: self._mark_below(t) for t in tables if not self._is_replaced(t)}
+        copied = [table for table in tables if not self._is_replaced(table)]
+        for table in copied:
+            self._input(table).freeze()
+        below = {table.name: self._mark_below(table) for table in copied}
         written = run_together(self.spark, [partial(self._rewritten, table) for table in tables])
         self._publish({table.name: parts for table, parts in zip(tables, written)}, below, {})
         logger.info("Commit %d to %s: %d tables rewritten", self.version, self.folder, len(tables))
 
+    def take_in(self, tables: Sequence[Table]) -> None:
+        """Copy input files into partitions, if they are too many or too large for every lookup.
+
+        A file is copied once, and no method answers differently afterwards. As with `rewrite`, the
+        copy counts for as long as the input only gains files.
+        """
+        due = {table: arrived for table in tables if (arrived := self._worth_copying(table))}
+        if not due:
+            return
+        copies = run_together(self.spark, [partial(self._with_copy, *each) for each in due.items()])
+        parts = {table.name: own for table, own in zip(due, copies)}
+        self._publish(parts, {table.name: self._mark_below(table) for table in due}, {})
+        logger.info("Commit %d to %s: took in %s", self.version, self.folder, ", ".join(parts))
+
     def write_part(self, change: Change, number: int) -> Part:
         """Write a change's rows, which stay invisible until a commit lists them."""
         table, altered = change.table, change.updated_columns
@@ -199,6 +227,22 @@ class Store:
             return stored.merge([part]) if self.writer else stored.measure(part)
         return part if part.size else None
 
+    def _worth_copying(self, table: Table) -> list[DataFile]:
+        if table.name in self._taken_from_below:
+            arrived = self._uncopied(table) or []
+        else:
+            arrived = self._input(table).listing if self._lies_on_input(table) else []
+        is_large = _bytes_in(arrived) > self._files(table).partition_bytes
+        return arrived if is_large or len(arrived) >= MERGE_FROM else []
+
+    def _with_copy(self, table: Table, arrived: list[DataFile]) -> list[Part]:
+        """The table's parts and one with the files' rows. If small, it merges like a change."""
+        stored, size = self._files(table), _bytes_in(arrived)
+        (rows,) = self._input(table).read(arrived)
+        part = replace(_ROWS_BELOW, role="merged" if size > stored.partition_bytes else "change")
+        copy = stored.write_partitioned(tagged(rows, 0, COPY), part, size)
+        return stored.tidy([*self._parts_of(table), copy])
+
     def _rewritten(self, table: Table) -> list[Part]:
         stored, size, current = self._files(table), self._size(table), self._current(table)
         whole = Part.covering([_ROWS_BELOW, *self._parts_of(table)])
@@ -215,11 +259,13 @@ class Store:
         parts, below = self._parts_of(table), self._below(table, Store._current, wanted)
         live = [p for p in parts if p.adds_rows and p.role != "superseded" and p.may_hold(wanted)]
         oldest = 0 if below else min((part.first_change for part in live), default=float("inf"))
+        # A rewrite has settled what its own rows hide, except in rows from below that it lacked.
+        has_new_below = below or any(part.has_copies and not part.is_rewritten for part in live)
         hiding = [
             part
             for part in parts
             if part.hides_older_rows and part.last_change > oldest
-            if below or not part.is_rewritten
+            if has_new_below or not part.is_rewritten
             if part.may_hold(wanted) or wanted.column in part.altered
         ]
         if not hiding:
@@ -275,24 +321,28 @@ class Store:
             added.append(untagged(self._stack(table, [], later, wanted).where(f"_change > {seen}")))
         if self._is_replaced(table) or mark_below == self._mark_below(table):
             return added
+        if wanted and self._has_fresh_copy(table):
+            # The files since an old mark grow in number, whereas the copy's partitions are pruned.
+            return [*added, untagged(self._all_versions(table, wanted).where("_change = 0"))]
         if self._base is not None:
             return added + self._base._added_since(table, mark_below, wanted)
-        return added + self._input(table)
+        source = self._input(table)
+        return added + source.read(source.added_since(*mark_below) if mark_below else None)
 
     def _below(
         self, table: Table, read: Callable[..., DataFrame], wanted: Wanted | None
     ) -> list[DataFrame]:
         """The frame, if any, beneath this folder's own parts, taken from the base with `read`."""
-        if self._is_replaced(table) or self._has_fresh_copy(table):
+        if self._is_replaced(table):
             return []
         if table.supplied and not self.holds(table):
             raise FileNotFoundError(f"no table {table.name} in {(self._base or self).folder}")
-        if self._base is None:
-            condition = wanted.condition if wanted else F.lit(True)
-            found = [rows.where(condition) for rows in self._input(table)]
+        if self._base is None or self._has_fresh_copy(table):
+            found = self._input(table).read(self._uncopied(table))
+            found = [rows.where(wanted.condition) if wanted else rows for rows in found]
         else:
             found = [untagged(read(self._base, table, wanted))] if self._base.holds(table) else []
-        return [tagged(rows, 0, *_ROWS_BELOW.actions) for rows in found]
+        return [tagged(rows, 0, COPY) for rows in found]
 
     def _stack(
         self, table: Table, below: list[DataFrame], parts: list[Part], wanted: Wanted | None
@@ -306,15 +356,27 @@ class Store:
 
     def _scan(self, table: Table, parts: list[Part], wanted: Wanted | None = None) -> DataFrame:
         rows = self._files(table).scan(parts, wanted)
-        has_stale_copy = any(p.is_rewritten for p in parts) and not self._has_fresh_copy(table)
+        has_stale_copy = any(p.has_copies for p in parts) and not self._has_fresh_copy(table)
         return rows.where("_change > 0") if has_stale_copy else rows
 
     def _is_replaced(self, table: Table) -> bool:
         return self._taken_from_below.get(table.name, []) is None
 
     def _has_fresh_copy(self, table: Table) -> bool:
+        return self._uncopied(table) is not None
+
+    def _uncopied(self, table: Table) -> list[DataFile] | None:
+        """The input files that came after this folder's copy; None without a copy that counts."""
         copied = self._taken_from_below.get(table.name)
-        return copied is not None and copied == self._mark_below(table)
+        if copied is None:
+            return None
+        if copied == self._mark_below(table):
+            return []
+        return self._input(table).added_since(copied[-1]) if self._lies_on_input(table) else None
+
+    def _lies_on_input(self, table: Table) -> bool:
+        """Whether no base in between has written to the table."""
+        return self._base is None or self._base.input_path(table) is not None
 
     def _may_hide_rows(self, table: Table) -> bool:
         hides = any(part.hides_older_rows for part in self._parts_of(table))
@@ -322,31 +384,24 @@ class Store:
 
     def _size(self, table: Table) -> int:
         own = sum(part.size for part in self._parts_of(table))
-        if self._is_replaced(table) or self._has_fresh_copy(table):
+        if self._is_replaced(table):
             return own
+        if self._has_fresh_copy(table):
+            return own + _bytes_in(self._uncopied(table))
         if self._base is not None:
             return own + self._base._size(table)
-        if not self._fingerprint(table):
-            return own
-        return own + files.size_of(self.spark, self._input_path(table))
+        return own + _bytes_in(self._input(table).listing)
 
     def _mark_below(self, table: Table) -> Mark:
-        return self._base.mark(table) if self._base else [self._fingerprint(table)]
+        return self._base.mark(table) if self._base else [self._input(table).mark]
 
-    def _fingerprint(self, table: Table) -> str:
-        if table not in self._fingerprints:
-            self._fingerprints[table] = files.fingerprint(self.spark, self._input_path(table))
-        return self._fingerprints[table]
-
-    def _input(self, table: Table) -> list[DataFrame]:
-        if not self._fingerprint(table):
-            return []
+    def _input(self, table: Table) -> InputTable:
+        """The table in the input folder beneath all bases."""
+        if self._base is not None:
+            return self._base._input(table)
         if table not in self._inputs:
-            self._inputs[table] = self.spark.read.schema(table.ddl).parquet(self._input_path(table))
-        return [self._inputs[table]]
-
-    def _input_path(self, table: Table) -> str:
-        return f"{self.folder}/{table.name}.parquet"
+            self._inputs.setdefault(table, InputTable(self.spark, self.folder, table))
+        return self._inputs[table]
 
     def _parts_of(self, table: Table) -> list[Part]:
         return self._parts.get(table.name, [])
@@ -395,5 +450,9 @@ class Store:
         return f"{self.folder}/_commits/{version:08d}.json"
 
 
+def _bytes_in(listing: Sequence[DataFile]) -> int:
+    return sum(file.size for file in listing)
+
+
 def _wanted(column: str, keys: KeyFilter) -> Wanted:
     return Wanted(column, keys.condition(column), keys.values, *keys.range)

@@ -28,7 +28,7 @@ from fieldwright.sources.store import Store
 from fieldwright.streaming.runner import BatchStopped, Clock, QueryGroup, StreamJob, divert
 from fieldwright.streaming.staging import stage_listed
 from fieldwright.streaming.stamps import children_of
-from fieldwright.streaming.sync import SyncBatch, stamp_late_children
+from fieldwright.streaming.sync import SyncBatch, prepare_lookups, stamp_late_children
 from fieldwright.tables import (
     DOCUMENTS,
     FEED,
@@ -107,6 +107,7 @@ def start_live_sync(
     """
 
     def sync(polls: _Polls) -> Sequence[Change]:
+        prepare_lookups(polls.target, erp)
         # The children come in batches of their own.
         children = None if deliveries is None else children_of(DOCUMENTS.empty(lists.sparkSession))
         run = SyncBatch.over(
@@ -124,6 +125,7 @@ def start_live_sync(
         return divert(run.changes(), erp)
 
     def stamp(children: DataFrame, target: Store) -> Sequence[Change]:
+        prepare_lookups(target, erp)
         return divert(stamp_late_children(children, erp or target, lookback), erp)
 
     queries = [_start(lists, job, source, clock, sync)]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import datetime, timedelta
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -13,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from fieldwright.operators import usage
 from fieldwright.operators.forms import explode_lines
 from fieldwright.operators.keyed import lookup
-from fieldwright.operators.narrowing import KeyFilter
+from fieldwright.operators.narrowing import KeyFilter, Lookup
 from fieldwright.plans.sync import LEDGER, REPORT_COLUMNS, UNMATCHED_REPORTS, SyncRun
 from fieldwright.scratch import materialize
 from fieldwright.session import shared_property
@@ -23,7 +24,7 @@ from fieldwright.sources.store import Store
 from fieldwright.streaming.intake import Arrivals, start_intake
 from fieldwright.streaming.runner import Clock, StreamJob, divert
 from fieldwright.streaming.stamps import STAMPING_REPORTS, children_of, restamp
-from fieldwright.tables import DOCUMENTS, TIME, Table
+from fieldwright.tables import DOCUMENTS, ERP_TABLES, LOCATIONS, TIME, Table
 
 # The ledger's reason on an applied report that is waiting, or has waited in vain, for a child.
 NO_DELIVERY = "no_delivery"
@@ -157,6 +158,11 @@ def stamp_late_children(
     return [*changes, update_rows(LEDGER, noted.withColumn("reason", reason), ["reason"])]
 
 
+def prepare_lookups(target: Store, erp: Target | None) -> None:
+    """Partition the input files that each batch would otherwise scan for its few keys."""
+    target.take_in([LOCATIONS, *ERP_TABLES] if erp is None else [LOCATIONS])
+
+
 def start_sync(
     feed: DataFrame,
     job: StreamJob,
@@ -177,6 +183,7 @@ def start_sync(
     """
 
     def sync_batch(batch: Arrivals, children: DataFrame | None = None) -> list[Change]:
+        prepare_lookups(batch.target, erp)
         run = SyncBatch.over(
             batch.target,
             erp or batch.target,
@@ -184,6 +191,7 @@ def start_sync(
             feed=materialize(batch.unrepeated),
             polls=batch.rows,
             payloads=batch.payloads_of,
+            locations=_sites(batch.target),
             recorded=batch.recorded,
             children=children,
             lookback=lookback,
@@ -195,3 +203,10 @@ def start_sync(
     stored = {LEDGER: "guid", DOCUMENTS: "activity_guid"}
     others = {} if deliveries is None else {"children": children_of(deliveries)}
     return start_intake(listings, job, stored, sync_batch, erp, **others)
+
+
+def _sites(target: Store) -> DataFrame | Lookup:
+    """The locations, as a lookup if the target holds them in partitions."""
+    if target.has_written(LOCATIONS):
+        return partial(target.read_matching, LOCATIONS, "location_guid")
+    return target.read(LOCATIONS)

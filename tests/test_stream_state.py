@@ -10,13 +10,14 @@ import pytest
 from fieldwright.functions.text import collated_name
 from fieldwright.plans.staging import STAGING
 from fieldwright.plans.sync import LEDGER, run_sync
+from fieldwright.sources.parts import MERGE_FROM
 from fieldwright.sources.store import Store
 from fieldwright.streaming.feed import FIRST_LISTINGS, start_first_listings
 from fieldwright.streaming.intake import EARLY_PAYLOADS
 from fieldwright.streaming.runner import StreamJob, watch_folder
 from fieldwright.streaming.staging import start_staging
 from fieldwright.streaming.sync import start_sync
-from fieldwright.tables import DOCUMENTS, FEED, ITEMS, LIST_RESPONSES, PAYLOADS, PRODUCTS
+from fieldwright.tables import DOCUMENTS, FEED, ITEMS, LIST_RESPONSES, LOCATIONS, PAYLOADS, PRODUCTS
 from tests.support.compare import values
 from tests.support.feeder import Feeder
 from tests.support.world import NOW, World, at, line, report, requisition, write_table
@@ -67,6 +68,35 @@ def test_what_others_store_after_the_first_start_is_not_loaded_again(spark, tmp_
     assert guids == [(1, "first"), (2, "by batch"), (7, "by hand"), (8, "fetched later")]
 
 
+def test_a_sync_batch_opens_only_the_new_files_of_a_growing_erp(spark, tmp_path, opened):
+    world = World().add_product("A")
+    for number in range(1, MERGE_FROM + 1):
+        world.add_document(number, f"F{number}", [("A", "5")]).add_site(f"site {number}", "CC-2")
+    world.submit("first", requisition(line("A"))).submit("use", report("F3", line("A", "2")))
+    world.submit("by hand", requisition()).submit("last", requisition(line("A")))
+    folders = {table: world.rows.pop(table) for table in (DOCUMENTS, ITEMS, LOCATIONS)}
+    stream = Feeder(spark, world, tmp_path, start_sync)
+    for table, rows in folders.items():
+        for number, row in enumerate(rows):
+            write_table(table, [row], f"{tmp_path}/in/{table.name}.parquet/{number}.parquet")
+    stream.send(1)
+
+    booked = f"{tmp_path}/in/{DOCUMENTS.name}.parquet/booked.parquet"
+    write_table(DOCUMENTS, [{"document_id": 50, "activity_guid": "by hand"}], booked)
+    opened.clear()
+    erp = stream.send(3)
+    from_input = [path for path in opened if "/in/" in path and tables_among([path], *folders)]
+    assert set(from_input) == {f"file:{booked}"}
+    assert values(erp.read(LEDGER), "seq", "status", "document_id") == [
+        (1, "applied", MERGE_FROM + 1),
+        (2, "applied", 3),
+        (3, "registered", 50),
+        (4, "applied", 51),
+    ]
+    assert values(erp.read(ITEMS).where("document_id = 3"), "quantity") == [2]
+    assert erp.read(DOCUMENTS).count() == MERGE_FROM + 3
+
+
 def test_staging_follows_a_growing_payload_folder_without_reopening_it(spark, tmp_path, opened):
     job = StreamJob(f"{tmp_path}/in", f"{tmp_path}/target", f"{tmp_path}/checkpoint", period=None)
     fetches = World().add_fetch("a", requisition()).add_fetch("b", requisition()).rows[PAYLOADS]
