@@ -24,8 +24,8 @@ def compact_target(
     runs see the same rows and ids as before, also if the rewrite stops halfway.
 
     `with_inputs` also copies the service's tables and the contacts from the input folder, so that
-    a batch finds its few rows in them without a scan. An input table that changes afterwards is
-    read from the input folder again, until the next rewrite.
+    a batch finds its few rows in them without a scan. Files that an input table gains afterwards
+    are read beside the copy; after any other change it is read whole, until the next rewrite.
     """
     target = Store(spark, target_dir, base=input_dir)
     copied = (*_SYNCED_TABLES, *_INPUT_TABLES) if with_inputs else _SYNCED_TABLES

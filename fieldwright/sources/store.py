@@ -41,7 +41,8 @@ from fieldwright.tables import Table
 logger = logging.getLogger(__name__)
 
 # How far a table had come: its last change here and in each base, then its input's mark.
-Mark = list[int | str]
+# A reader that follows the input itself puts None in that last place.
+Mark = list[int | str | None]
 
 # A change's number is its commit's version, followed by this many bits for its place in the commit.
 _PLACE_BITS = 16
@@ -199,6 +200,9 @@ class Store:
         A file is copied once, and no method answers differently afterwards. As with `rewrite`, the
         copy counts for as long as the input only gains files.
         """
+        for table in tables:
+            if self._taken_from_below.get(table.name) and not self._has_fresh_copy(table):
+                logger.warning("The base's %s has changed; compact to copy it again", table.name)
         due = {table: arrived for table in tables if (arrived := self._worth_copying(table))}
         if not due:
             return
@@ -319,15 +323,18 @@ class Store:
         added = []
         if later:
             added.append(untagged(self._stack(table, [], later, wanted).where(f"_change > {seen}")))
-        if self._is_replaced(table) or mark_below == self._mark_below(table):
+        with_input = None not in mark_below
+        if self._is_replaced(table) or (with_input and mark_below == self._mark_below(table)):
             return added
-        if wanted and self._has_fresh_copy(table):
+        if with_input and wanted and self._has_fresh_copy(table):
             # The files since an old mark grow in number, whereas the copy's partitions are pruned.
             return [*added, untagged(self._all_versions(table, wanted).where("_change = 0"))]
         if self._base is not None:
             return added + self._base._added_since(table, mark_below, wanted)
-        source = self._input(table)
-        return added + source.read(source.added_since(*mark_below) if mark_below else None)
+        if with_input:
+            source = self._input(table)
+            added += source.read(source.added_since(*mark_below) if mark_below else None)
+        return added
 
     def _below(
         self, table: Table, read: Callable[..., DataFrame], wanted: Wanted | None

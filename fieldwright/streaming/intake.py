@@ -99,15 +99,15 @@ def start_intake(
     facts = [stream.select("guid", batch_stamp()), stored.withColumn("is_stored", F.lit(True))]
     state = union_by_name(facts).groupBy("guid")
     state = state.agg(is_repeat(), F.bool_or("is_stored").alias("is_stored"))
-    is_growing = bool(start["payloads"]) and files.is_folder(spark, start["payloads"])
+    marks = start["marks"]
     if start["payloads"]:
         others["payloads"] = watch_folder(spark, start["payloads"], PAYLOADS.ddl)
+        if files.is_folder(spark, start["payloads"]):
+            # The stream follows a folder's new files, whereas a single file can only be replaced.
+            marks[PAYLOADS.name][-1] = None
 
     def take_in(rows: DataFrame, target: Store, seen: DataFrame, **rest: DataFrame) -> Sequence:
-        marks, payloads = dict(start["marks"]), rest.pop("payloads", PAYLOADS.empty(spark))
-        if is_growing:
-            # The stream follows a folder's new files, whereas a single file can only be replaced.
-            marks[PAYLOADS.name] = [*marks[PAYLOADS.name][:-1], target.mark(PAYLOADS)[-1]]
+        payloads = rest.pop("payloads", PAYLOADS.empty(spark))
         return changes_for(Arrivals(rows, seen, payloads, target, elsewhere, marks), **rest)
 
     return job.start(stream, take_in, seen=state.where("is_repeat OR is_stored"), **others)

@@ -6,9 +6,10 @@ from collections import Counter
 
 import pytest
 
+from fieldwright import files
 from fieldwright.operators.narrowing import KeyFilter
 from fieldwright.sources import parts
-from fieldwright.sources.changes import delete_rows, replace_rows, update_rows
+from fieldwright.sources.changes import append_rows, delete_rows, replace_rows, update_rows
 from fieldwright.sources.parts import MERGE_FROM, PARTITION_SETTING
 from fieldwright.sources.store import Store
 from fieldwright.tables import Table
@@ -112,17 +113,21 @@ def test_a_rewritten_delete_still_hides_a_row_that_is_copied_later(bins):
 
 
 @pytest.mark.parametrize("event", ["replaced", "removed", "backdated"])
-def test_after_any_other_change_the_input_counts_and_not_the_copy(bins, event):
+def test_after_any_other_change_the_input_counts_and_not_the_copy(bins, event, caplog):
     bins.add(*range(MERGE_FROM))
     target = bins.target()
     target.highest_id("id", BINS)
     target.take_in([BINS])
     if event == "replaced":
         write_table(BINS, [{"id": 99, "label": "new"}], bins.files[0])
+    elif event == "removed":
+        bins.add(99)
+        os.remove(bins.files[0])
     else:
         bins.add(99)
-        os.remove(bins.files[0]) if event == "removed" else os.utime(bins.files[-1], (0, 0))
+        os.utime(bins.files[-1], (0, 0))
     bins.target().take_in([BINS])
+    assert "compact to copy it again" in caplog.text
     first = 0 if event == "backdated" else 1
     assert values(bins.target().read(BINS), "id") == [*range(first, MERGE_FROM), 99]
     assert bins.target().highest_id("id", BINS) == 99
@@ -155,6 +160,17 @@ def test_rows_added_since_a_mark_are_found_without_the_older_files(bins):
     assert values(found, "id") == [50, 51] and input_files(found) == 1
 
 
+def test_an_input_that_the_reader_follows_itself_is_not_even_listed(bins, monkeypatch):
+    bins.add(1)
+    mark = [*bins.target().mark(BINS)[:-1], None]
+    bins.add(2)
+    bins.target().commit([append_rows(BINS, bins.rows((3, "by a job")))])
+    monkeypatch.delattr(files, "data_files")
+    stream = Store(bins.spark, bins.target().folder, writer="stream")
+    found = stream.read_foreign(BINS, mark, "id", KeyFilter(bins.spark.range(9)))
+    assert values(found, "id") == [3]
+
+
 def test_an_input_may_start_empty_and_be_partitioned_by_a_column(bins, tmp_path):
     folder = tmp_path / "in" / "bins.parquet"
     folder.mkdir(parents=True)
