@@ -4,6 +4,9 @@ Cut a fingerprint into d // 2 + 1 segments. If two fingerprints differ in at mos
 their segments differs in at most one: it is equal, or equal once that bit is a wildcard. So they
 meet in a *bucket*, the set of fingerprints that agree on all the bits of a `mask`, where the mask
 is a segment or a one-wildcard variant of it.
+
+Every join here is a merge join. Spark estimates exploded rows at the size of the compressed
+fingerprints they come from, and would otherwise broadcast many millions of them.
 """
 
 from __future__ import annotations
@@ -71,10 +74,10 @@ def _signature_buckets(prints: DataFrame, segments: int) -> DataFrame:
         .selectExpr("wildcard", f"masked & ~{bit} AS variant", f"masked & {bit} != 0 AS has_one")
     )
     zeros, ones = (variants.where(side).drop("has_one") for side in ("NOT has_one", "has_one"))
-    shared = zeros.join(ones, ["wildcard", "variant"]).selectExpr(
+    shared = zeros.join(ones.hint("merge"), ["wildcard", "variant"]).selectExpr(
         "wildcard", f"{segment} AS mask", f"explode(array(variant, variant | {bit})) AS masked"
     )
-    in_variants = lookup(in_segments, materialize(shared), _BUCKET, "inner")
+    in_variants = lookup(in_segments, materialize(shared).hint("merge"), _BUCKET, "inner")
     return in_segments.select("bits", "mask").union(in_variants.selectExpr("bits", f"mask ^ {bit}"))
 
 
@@ -91,7 +94,7 @@ def _with_bucket_sizes(members: DataFrame) -> DataFrame:
     """The members of the buckets that hold more than one, with the `size` of their bucket."""
     keyed = members.selectExpr("bits", "mask", "bits & mask AS masked")
     sizes = keyed.groupBy(*_BUCKET).agg(F.count("*").alias("size")).where("size > 1")
-    return materialize(lookup(keyed, sizes, _BUCKET, "inner"))
+    return materialize(lookup(keyed, sizes.hint("merge"), _BUCKET, "inner"))
 
 
 def _verify(max_distance: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

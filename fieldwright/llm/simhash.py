@@ -108,7 +108,7 @@ def _smallest_keys(prints: DataFrame, max_distance: int) -> DataFrame:
     """
     distinct = materialize(prints.groupBy("bits").agg(F.min("key").alias("own")))
     components = connected_components(link_fingerprints(distinct.select("bits"), max_distance))
-    linked = materialize(components.toDF("bits", "component").join(distinct, "bits"))
+    linked = materialize(components.toDF("bits", "component").join(distinct.hint("merge"), "bits"))
     smallest = linked.groupBy("component").agg(F.min("own").alias("shared"))
     shared = lookup(linked, smallest, ["component"]).select("bits", "shared")
     return distinct.join(shared, "bits", "left").select(

@@ -9,7 +9,8 @@ from xxhash import xxh64_intdigest
 
 from fieldwright.llm.hamming import link_fingerprints
 from fieldwright.llm.simhash import drop_near_duplicates, fingerprint, group_near_duplicates
-from tests.llm.corpus import ODD_TEXTS, documents, fold, in_order, prose, whitespace_words
+from fieldwright.scratch import materialize
+from tests.llm.corpus import ODD_TEXTS, documents, fold, in_order, plan_of, prose, whitespace_words
 from tests.support.compare import values
 
 
@@ -82,6 +83,19 @@ def test_a_dense_cluster_is_connected_by_few_links(spark):
     assert len(links) < 9 * len(prints)
 
 
+def test_no_signatures_are_broadcast(spark, monkeypatch, capsys):
+    plans = []
+
+    def noting_the_plan(rows):
+        plans.append(plan_of(rows, capsys))
+        return materialize(rows)
+
+    monkeypatch.setattr("fieldwright.llm.hamming.materialize", noting_the_plan)
+    links = link_fingerprints(materialize(spark.range(32)), 3, bucket_size=16)
+    assert set(groups_of(range(32), values(links, "a", "b")).values()) == {frozenset(range(32))}
+    assert len(plans) > 2 and not any("Broadcast" in plan for plan in plans)
+
+
 def test_dropping_few_copies_shuffles_no_text(spark, as_if_large):
     kept = drop_near_duplicates(spark.range(9).selectExpr("id AS doc_id", "string(id % 7) AS text"))
     assert sorted(row.doc_id for row in kept.collect()) == list(range(7))
