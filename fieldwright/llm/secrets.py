@@ -83,7 +83,8 @@ def scan_secrets(
     left out. Each rule gives the values of its leftmost matches that do not overlap. The kind
     `random` covers every run of 16 or more letters, digits and +/_- whose log-likelihood ratio per
     character reaches `min_log_ratio`. Spans of different kinds may overlap; they are ordered by
-    start, and ties as the rules are listed.
+    start, and ties as the rules are listed. A further field, `match_start`, is where the whole
+    match begins, which lies before the value if the rule has a lead.
 
     Null and empty texts have no spans. Texts of any length are read whole, and repeated rows get
     equal spans. An empty table stays empty. Other columns are kept; one named `output` is replaced.
@@ -93,7 +94,7 @@ def scan_secrets(
         _find_spans(whole, rule, rank, model) for rank, rule in enumerate([*rules, _CANDIDATES])
     )
     random = F.filter(candidates, lambda span: span["log_ratio"] >= min_log_ratio)
-    fields = ("kind", "start", "end", "log_ratio")
+    fields = ("kind", "start", "end", "log_ratio", "match_start")
     spans = F.transform(
         F.sort_array(F.concat(*matched, random)),
         lambda span: F.struct(*(span[field].alias(field) for field in fields)),
@@ -155,23 +156,27 @@ def samples_from_corpus(docs: DataFrame, max_documents: int = 300, text: str = "
 def _find_spans(text: Column, rule: SecretRule, rank: int, model: RandomnessModel) -> Column:
     """SQL gives matches but not their places. Those are the running lengths of the stretches of
     text that end with each match."""
-    pattern = f"{rule.lead}({rule.value})"
+    pattern = f"({rule.lead})({rule.value})"
     stretches = F.regexp_extract_all(text, F.lit(rf"\G(?s:.*?){pattern}"), 0)
 
-    def span(value: Column, end: Column) -> Column:
+    def span(match: Column, end: Column) -> Column:
+        lead, value = match["lead"], match["value"]
         return F.struct(
             (end - F.length(value)).alias("start"),
             F.lit(rank).alias("rank"),
             end.alias("end"),
             F.lit(rule.kind).alias("kind"),
             model.per_character(value).alias("log_ratio"),
+            (end - F.length(value) - F.length(lead)).alias("match_start"),
         )
 
     def located(values: Column) -> Column:
         ends = bind(F.transform(stretches, lambda stretch: F.length(stretch)), _running_sums)
-        return F.zip_with(values, F.when(F.size(values) > 0, ends).otherwise(F.array()), span)
+        leads = F.regexp_extract_all(text, F.lit(pattern), 1)
+        matches = F.arrays_zip(leads.alias("lead"), values.alias("value"))
+        return F.when(F.size(values) > 0, F.zip_with(matches, ends, span)).otherwise(F.array())
 
-    spans = bind(F.regexp_extract_all(text, F.lit(pattern), 1), located)
+    spans = bind(F.regexp_extract_all(text, F.lit(pattern), 2), located)
     return F.filter(spans, lambda found: found["end"] - found["start"] >= rule.min_length)
 
 

@@ -89,12 +89,28 @@ def test_the_secret_report_lists_and_digests_the_spans(spark, tmp_path):
     # These credentials are made up for the test.
     text = f'😀 Token = "{"0a" * 16}" AKIAAAAAAAAAAAAA secret: short'
     (row,) = records(queries.secret_report(spark, save_corpus(tmp_path, [{"text": text}])))
-    base = "assign:11:43,hex:11:43,access:45:61"
+    base = "assign:2:43,hex:11:43,access:45:61"
     assert (row["n_assign"], row["n_access"], row["n_hex"]) == (1, 1, 1)
     assert row["base_sha256"] == sha256(base.encode()).hexdigest()
     assert ",".join(span for span in row["spans"].split(",") if "random" not in span) == base
 
 
+def test_an_assignment_is_placed_and_ordered_by_its_name(spark, tmp_path):
+    # These credentials are made up for the test.
+    expected = {
+        "é api_key: 'abcdefgh'": "assign:2:20",
+        "token=AKIAAAAAAAAAAAAA": "assign:0:22,access:6:22",
+        "AKIAAAAAAAAATOKEN=abcdefgh secret=short passwd=12345678": (
+            "access:0:17,assign:12:26,assign:40:55"
+        ),
+        "token=token: abcdefgh": "",
+    }
+    docs = [{"doc_id": number, "text": text} for number, text in enumerate(expected)]
+    report = queries.secret_report(spark, save_corpus(tmp_path, docs))
+    digests = [sha256(base.encode()).hexdigest() for base in expected.values()]
+    assert values(report, "doc_id", "base_sha256") == list(enumerate(digests))
+
+
 def test_fingerprints_are_sixteen_hex_digits(spark, tmp_path):
     words = [f"word{number}" for number in range(60)]
     docs = [{"doc_id": n, "text": text} for n, text in enumerate([None, *map(str.upper, words)])]
