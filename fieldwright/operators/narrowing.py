@@ -21,6 +21,8 @@ NARROW_FROM_SETTING = "spark.fieldwright.narrowFromBytes"
 _DEFAULTS = {MAX_LISTED_SETTING: 1000, NARROW_FROM_SETTING: 32 * 1024**2}
 # Opening a file costs about as much as reading this many bytes.
 _FILE_COST = 128 * 1024
+# The most 64-bit words in a Bloom filter. With 3 million keys, under a tenth of all others pass.
+_FILTER_WORDS = 1 << 18
 
 
 class KeyFilter:
@@ -88,6 +90,19 @@ class KeyFilter:
             return table
         return self.select(table.where(self.condition(column or self.column)), column)
 
+    def sift(self, table: DataFrame, column: str | None = None) -> DataFrame:
+        """At least the rows that have one of the keys, without shuffling the table.
+
+        Many keys are broadcast as a Bloom filter, whose size is bounded however many they are.
+        """
+        if self.is_short:
+            return self.select(table, column)
+        word, bits = _filter_bits(F.col(self.column))
+        words = self.keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+        word, bits = _filter_bits(self.matching(column or self.column))
+        may_match = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
+        return table.join(F.broadcast(words), may_match, "left_semi")
+
     def select(self, table: DataFrame, column: str | None = None) -> DataFrame:
         """Exactly the rows that have one of the keys."""
         column = column or self.column
@@ -106,6 +121,16 @@ def narrow_to(table: DataFrame, keys: DataFrame) -> DataFrame:
     return KeyFilter(keys).narrow(table) if _is_large(table) else table
 
 
+def _filter_bits(key: Column) -> tuple[Column, Column]:
+    """A key's word in a Bloom filter, and the three bits that it sets there."""
+    hashed = F.xxhash64(key.cast("string"))
+    first, second, third = (
+        F.call_function("shiftleft", F.lit(1).cast("bigint"), place.bitwiseAND(63).cast("int"))
+        for place in (F.shiftright(hashed, shift) for shift in (40, 46, 52))
+    )
+    return hashed.bitwiseAND(_FILTER_WORDS - 1), first.bitwiseOR(second).bitwiseOR(third)
+
+
 def _text_literal(text: str) -> str:
     return f"string(X'{text.encode().hex()}')"
 

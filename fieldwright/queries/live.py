@@ -21,6 +21,7 @@ from fieldwright.plans.staging import STAGING
 from fieldwright.plans.sync import LEDGER
 from fieldwright.queries.streams import booked_documents
 from fieldwright.queries.trial import PROCESSING_TIME, trial_target
+from fieldwright.scratch import materialize
 from fieldwright.settings import POLL_PERIOD
 from fieldwright.sources.changes import replace_rows
 from fieldwright.sources.polling import PollSchedule
@@ -55,7 +56,6 @@ def poll_live_service(spark: SparkSession, data_dir: str) -> DataFrame:
     landed = _replay_polls(spark, data_dir, landing.start_landing)
     details = landed.read(PAYLOADS).withColumn("payload_bytes", F.octet_length("payload"))
     sizes = first_payloads(details.select("guid", "fetch_id", "payload_bytes"))
-    entries = lookup_cost_center(lookup(landed.read(FEED), sizes, ["guid"]), landed.read(LOCATIONS))
 
     attempts, endpoint = landed.read(landing.FAILED_ATTEMPTS), F.col("endpoint")
     calls = {
@@ -63,9 +63,20 @@ def poll_live_service(spark: SparkSession, data_dir: str) -> DataFrame:
         "detail_failures": ("guid", F.when(endpoint == DETAIL, F.col("subject"))),
         "location_failures": ("location_guid", F.when(endpoint == LOCATION, F.col("subject"))),
     }
-    for name, (key, call) in calls.items():
+
+    def with_count(rows: DataFrame, name: str) -> DataFrame:
+        key, call = calls[name]
         counts = attempts.groupBy(call.alias(key)).agg(F.count_distinct("attempt").alias(name))
-        entries = lookup(entries, counts, [key])
+        return lookup(rows, materialize(counts), [key])
+
+    # Some twenty polls list each activity, so it is described once and its entries joined once.
+    feed = landed.read(FEED).withColumn("activity", F.struct("guid", "location_guid"))
+    activities = feed.select("guid", "location_guid").distinct()
+    activities = lookup_cost_center(lookup(activities, sizes, ["guid"]), landed.read(LOCATIONS))
+    activities = with_count(with_count(activities, "detail_failures"), "location_failures")
+    described = activities.withColumn("activity", F.struct("guid", "location_guid"))
+    listings = with_count(feed.drop("guid", "location_guid"), "poll_failures")
+    entries = lookup(listings, described.hint("shuffle_hash"), ["activity"])
     return entries.fillna(0, list(calls)).selectExpr(
         "polled_at",
         f"int(pmod(seq, {1 << POSITION_BITS})) AS position",

@@ -37,7 +37,9 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
-def materialize(rows: DataFrame, session: SparkSession | None = None) -> DataFrame:
+def materialize(
+    rows: DataFrame, session: SparkSession | None = None, compression: str | None = None
+) -> DataFrame:
     """Compute rows once into a scratch table and read them from there, optionally in `session`.
 
     Unlike a checkpoint, a Parquet table lets each consumer read only its own columns and tells
@@ -45,7 +47,7 @@ def materialize(rows: DataFrame, session: SparkSession | None = None) -> DataFra
     """
     spark = session or rows.sparkSession
     path = scratch_path(spark, "rows")
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -150,7 +150,9 @@ class TableFiles:
             for column in self.table.lookup_columns
             for option, value in _BLOOM_FILTER.items()
         }
-        rows.write.options(**layout).parquet(f"{self.folder}/{path}", partitionBy=partitioned_by)
+        rows.write.options(**layout).parquet(
+            f"{self.folder}/{path}", partitionBy=partitioned_by, compression=self.table.compression
+        )
         return replace(part, path=path, size=files.size_of(self.spark, f"{self.folder}/{path}"))
 
     def write_as_it_comes(self, rows: DataFrame, part: Part) -> Part:

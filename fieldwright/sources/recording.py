@@ -31,7 +31,7 @@ from fieldwright.sources.service import (
     ServiceClient,
 )
 from fieldwright.sources.store import Store
-from fieldwright.tables import LIST_RESPONSES, POLL_RESPONSES, SERVICE_FAULTS
+from fieldwright.tables import LIST_RESPONSES, POLL_RESPONSES, RESPONSE_CODEC, SERVICE_FAULTS
 
 # A recording needs no sparing, and answers every call in the end.
 _UNPACED = Pacing(calls_per_second=inf, attempts=None, first_wait=0)
@@ -111,7 +111,7 @@ def recorded_windows(recording: Store) -> RecordedLists:
 def _lay_out(rows: DataFrame, pacing: Pacing, by_range: bool) -> RecordedLists:
     folder = scratch_path(rows.sparkSession, "recording")
     daily = rows.dropna(subset="time").withColumn("day", day_of("time"))
-    daily.hint("rebalance", "day").write.parquet(folder, partitionBy="day")
+    daily.write.parquet(folder, partitionBy="day", compression=RESPONSE_CODEC)
     names = files.list_names(rows.sparkSession, folder)
     days = frozenset(date.fromisoformat(name[4:]) for name in names if name.startswith("day="))
     return RecordedLists(Playback(), "", "", pacing, folder=folder, days=days, by_range=by_range)
@@ -124,15 +124,17 @@ class RecordedCalls(LiveResponses):
     recording: Store
 
     def request_each(self, requests: DataFrame, endpoint: str) -> DataFrame:
-        requests, recorded = materialize(requests), RecordedResponses(self.recording)
+        requests = materialize(requests)
+        recorded = RecordedResponses(self.recording, self.connections)
         (key,) = requests.columns
         answer = recorded.activity_details if endpoint == DETAIL else recorded.locations
         in_order = F.sort_array(F.collect_list(F.struct(*SERVICE_FAULTS.columns)))
         faults = self.recording.read(SERVICE_FAULTS).where(F.col("endpoint") == endpoint)
-        scripts = requests.join(answer(requests).select(key, "payload"), key, "left").join(
-            faults.groupBy(F.col("subject").alias(key)).agg(in_order.alias("faults")), key, "left"
-        )
-        return super().request_each(scripts, endpoint)
+        faults = faults.groupBy(F.col("subject").alias(key)).agg(in_order.alias("faults"))
+        # The payloads join last, so that they stay in the partitions in which the calls are made.
+        answers = answer(requests).select(key, "payload").hint("merge")
+        calls = requests.join(faults, key, "left").repartition(self.connections, key)
+        return super().request_each(calls.join(answers, key, "left"), endpoint)
 
     @staticmethod
     def prepare(service: ServiceClient, request: Mapping) -> None:

@@ -12,7 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType
 
 from fieldwright.operators.forms import first_payloads
-from fieldwright.operators.narrowing import narrow_to
+from fieldwright.operators.narrowing import KeyFilter, narrow_to
 from fieldwright.session import ship_code_with_tasks
 from fieldwright.sources.service import DETAIL, FAILURES, LOCATION, FormService, ServiceError
 from fieldwright.sources.store import Store
@@ -35,12 +35,19 @@ class ResponseSource(Protocol):
 
 @dataclass(frozen=True)
 class RecordedResponses:
-    """Answers each request with the first response that was landed for it."""
+    """Answers each request with the first response that was landed for it.
+
+    A caller that goes on to spread the details by guid saves a shuffle by naming its `partitions`.
+    """
 
     recording: Store
+    partitions: int | None = None
 
     def activity_details(self, guids: DataFrame) -> DataFrame:
-        return _answer(guids, first_payloads(narrow_to(self.recording.read(PAYLOADS), guids)))
+        payloads = KeyFilter(guids).sift(self.recording.read(PAYLOADS))
+        if self.partitions:
+            payloads = payloads.repartition(self.partitions, "guid")
+        return _answer(guids, first_payloads(payloads))
 
     def locations(self, location_guids: DataFrame) -> DataFrame:
         return _answer(location_guids, narrow_to(self.recording.read(LOCATIONS), location_guids))

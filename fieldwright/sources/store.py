@@ -228,7 +228,8 @@ class Store:
         part, stored = self.write_part(change, number), self._files(change.table)
         if part.size > stored.partition_bytes:
             part = replace(part, role="merged")
-            return stored.merge([part]) if self.writer else stored.measure(part)
+            is_searched = self.writer and not change.table.is_log
+            return stored.merge([part]) if is_searched else stored.measure(part)
         return part if part.size else None
 
     def _worth_copying(self, table: Table) -> list[DataFile]:

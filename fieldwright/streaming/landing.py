@@ -3,22 +3,26 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from datetime import datetime, timedelta
 from threading import Event
 from typing import Any
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from fieldwright.functions.columns import or_zero
 from fieldwright.functions.times import parse_created_on, wall_clock
 from fieldwright.operators.feed import explode_entries, parse_lists
-from fieldwright.operators.forms import first_activities
+from fieldwright.operators.forms import first_payloads, parse_activities
 from fieldwright.operators.keyed import having_key_in, lookup, union_by_name, without_key_in
 from fieldwright.operators.narrowing import KeyFilter
 from fieldwright.plans.fetching import as_fetches
 from fieldwright.scratch import materialize
+from fieldwright.session import ship_code_with_tasks
 from fieldwright.settings import LOOKBACK
 from fieldwright.sources.changes import Change, Target, append_rows, replace_rows
 from fieldwright.sources.polling import PollSchedule, poll_lists
@@ -36,6 +40,7 @@ from fieldwright.tables import (
     LOCATIONS,
     PAYLOADS,
     POSITION_BITS,
+    RESPONSE_CODEC,
     TIME,
     Table,
 )
@@ -209,7 +214,8 @@ def _start(
         return changes
 
     absent = [f"{sql} AS {c}" for c, sql in _OPTIONAL_COLUMNS.items() if c not in lists.columns]
-    return job.start(lists.selectExpr("*", *absent), land_batch, paused=halted, is_paced=True)
+    complete = lists.selectExpr("*", *absent)
+    return job.start(complete, land_batch, paused=halted, is_paced=True, compression=RESPONSE_CODEC)
 
 
 class _Polls:
@@ -230,27 +236,28 @@ class _Polls:
         self.target, self.now = target, now
         self.halt: Row | None = None
         self.halted_pages = POLLING_HALT.empty(target.spark)
-        self._pages = self._tried = materialize(parse_lists(pages))
-        self.entries = materialize(_number_entries(self._pages))
+        self._pages = self._tried = pages
+        self.entries = _number_entries(pages)
         reason = F.expr(f"if(error IS NULL, '{INCOMPLETE_LIST}', 'a list call ' || error)")
-        self._stop_before(self._pages.where("entries IS NULL").withColumn("reason", reason))
+        self._stop_before(self.entries.where("status = 'failed'").withColumn("reason", reason))
 
         # Nearly all entries repeat those of the last lookback, which lie in the newest partitions.
-        recent = _sightings(target.read_from(FEED, "polled_at", since))
+        recent = materialize(_sightings(target.read_from(FEED, "polled_at", since)))
         guids = self.entries.select("guid").distinct()
         unseen = KeyFilter(materialize(without_key_in(guids, recent.select("guid"))))
 
-        known = unseen.select(target.read_matching(PAYLOADS, "guid", unseen))
+        known = _landed(target, PAYLOADS, unseen)
         wanted = without_key_in(unseen.keys, known.select("guid"))
-        self._details = materialize(source.activity_details(wanted))
+        self._details = materialize(source.activity_details(wanted), compression=RESPONSE_CODEC)
         self._fetches = PAYLOADS.conform(as_fetches(self._details, target, now))
         self.payloads = known.union(self._fetches)
 
         created_on = parse_created_on("created_on_text").alias("created_on")
-        forms = first_activities(self.payloads).select("guid", "location_guid", created_on)
-        forms = materialize(forms)
+        parsed = parse_activities(self.payloads)
+        forms = first_payloads(parsed.select("guid", "fetch_id", "location_guid", created_on))
+        forms = materialize(forms.drop("fetch_id"))
         sites = unseen.leading_to(forms.select("location_guid"))
-        known = sites.select(target.read_matching(LOCATIONS, "location_guid", sites))
+        known = _landed(target, LOCATIONS, sites)
         wanted = without_key_in(sites.keys, known.select("location_guid"))
         self._sites = materialize(source.locations(wanted))
         self.locations = known.union(LOCATIONS.conform(self._sites.where("found")))
@@ -259,7 +266,8 @@ class _Polls:
         unlocated = having_key_in(forms, self._sites.where(given_up).select("location_guid"))
         failed = self._details.where(given_up).select("guid").union(unlocated.select("guid"))
         reason = F.lit("a detail or location call failed")
-        self._stop_before(having_key_in(self.entries, failed).withColumn("reason", reason))
+        if not failed.isEmpty():
+            self._stop_before(having_key_in(self.entries, failed).withColumn("reason", reason))
 
         self.times = self._pages.selectExpr("window_to AS polled_at")
         listings = self.entries.where("status = 'entry'").selectExpr(
@@ -269,10 +277,10 @@ class _Polls:
             "consecutive",
         )
         self.news = unseen.select(listings)
-        long_ago = unseen.select(target.read_matching(FEED, "guid", unseen))
-        first_seen = listings.selectExpr("guid", "polled_at AS visible_at")
+        long_ago = _landed(target, FEED, unseen)
+        first_seen = listings.groupBy("guid").agg(F.min("polled_at").alias("visible_at"))
         described = _sightings(union_by_name([recent, long_ago, first_seen, forms]))
-        self._feed = lookup(listings, described, ["guid"])
+        self._feed = lookup(listings, described.hint("shuffle_hash"), ["guid"])
 
     def payloads_of(self, guids: KeyFilter) -> DataFrame:
         return self.target.read_matching(PAYLOADS, "guid", guids).union(self._fetches)
@@ -312,12 +320,48 @@ def _land_pages(pages: DataFrame) -> Change:
     return append_rows(LIST_RESPONSES, pages.withColumn("response_id", page_id))
 
 
+def _landed(target: Store, table: Table, keys: KeyFilter) -> DataFrame:
+    """The landed rows with one of the keys. Hardly any of the others are shuffled to find them."""
+    if keys.is_short:
+        return target.read_matching(table, keys.column, keys)
+    return materialize(keys.select(keys.sift(target.read_or_empty(table))))
+
+
 def _number_entries(pages: DataFrame) -> DataFrame:
-    """The entries of parsed pages, with a `position` that counts on through the pages of a poll."""
-    earlier = Window.partitionBy("response_id").orderBy("page")
-    before = F.sum(F.array_size("entries")).over(earlier) - F.array_size("entries")
-    entries = explode_entries(pages.withColumn("before", before), "before")
-    return entries.withColumn("position", F.col("before") + F.col("position")).drop("before")
+    """The entries of pages, with a `position` that counts on through the pages of a poll.
+
+    Each task counts through the runs of consecutive pages that it holds. Only the runs' totals are
+    shuffled, to find where those start that continue a poll.
+    """
+    sized = parse_lists(pages).selectExpr(
+        *("response_id", "window_from", "window_to", "error", "entries"),
+        "coalesce(page, -1) AS page",
+        "coalesce(array_size(entries), 0) AS size",
+    )
+    ship_code_with_tasks()
+    counted = sized.mapInArrow(_count_in_runs, f"{sized.schema.toDDL()}, run bigint, before bigint")
+    entries = explode_entries(counted, "error", "run", "before")
+    entries = entries.withColumn("position", F.col("before") + F.col("position")).drop("before")
+    entries = materialize(entries, compression=RESPONSE_CODEC)
+
+    run = ["response_id", "run"]
+    totals = entries.groupBy(*run).agg(F.max("position").alias("total"))
+    before = F.sum("total").over(Window.partitionBy("response_id").orderBy("run")) - F.col("total")
+    starts = materialize(totals.select(*run, before.alias("before")).where("before > 0"))
+    position = or_zero("before") + F.col("position")
+    return lookup(entries, starts, run).withColumn("position", position).drop("run", "before")
+
+
+def _count_in_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add the first page of each page's `run`, and how many of the run's entries come `before`."""
+    for batch in batches:
+        poll, page, size = (batch[name].to_numpy() for name in ("response_id", "page", "size"))
+        opens = np.ones(len(batch), bool)
+        opens[1:] = (np.diff(poll) != 0) | (np.diff(page) != 1)
+        first = np.flatnonzero(opens)[np.cumsum(opens) - 1]
+        before = np.cumsum(size, dtype=np.int64) - size
+        batch = batch.append_column("run", pa.array(page[first], pa.int64()))
+        yield batch.append_column("before", pa.array(before - before[first]))
 
 
 def _sightings(listings: DataFrame) -> DataFrame:

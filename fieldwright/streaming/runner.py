@@ -78,13 +78,14 @@ class StreamJob:
         changes_for: Callable[..., Sequence[Change]],
         paused: Event | None = None,
         is_paced: bool = False,
+        compression: str | None = None,
         **others: DataFrame,
     ) -> StreamingQuery:
         """Commit `changes_for(batch, target, **others)` exactly once per batch of the streams.
 
         The batch number is committed with the changes, so a batch that Spark repeats after a
         failure is recognised and skipped. Once `paused` is set, batches pass unread. A source that
-        `is_paced` limits its batches itself.
+        `is_paced` limits its batches itself. `compression` is that of a batch's scratch copy.
         """
         spark, streams = stream.sparkSession, {"rows": stream, **others}
         uncompacted: dict[Table, None] = {}
@@ -94,7 +95,7 @@ class StreamJob:
                 return
             with scratch_scope(spark):
                 # A skipped batch is still read in full, because that is what advances its state.
-                bundle = materialize(batch, spark)
+                bundle = materialize(batch, spark, compression)
                 rows, *rest = (bundle.where(f"stream = '{s}'").select(f"{s}.*") for s in streams)
                 with self.turn:
                     commit(partial(changes_for, rows, **dict(zip(others, rest))), batch_id)
