@@ -283,7 +283,7 @@ class _Polls:
         self._feed = lookup(listings, described.hint("shuffle_hash"), ["guid"])
 
     def payloads_of(self, guids: KeyFilter) -> DataFrame:
-        return self.target.read_matching(PAYLOADS, "guid", guids).union(self._fetches)
+        return _landed(self.target, PAYLOADS, guids).union(self._fetches)
 
     def changes(self) -> list[Change]:
         """The changes that land the polls, and the failed attempts on the way."""

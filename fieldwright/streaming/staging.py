@@ -71,10 +71,12 @@ def stage_listed(
     )
     unstaged = materialize(without_key_in(listed_guids(entries), staged))
     wanted = listed.leading_to(unstaged)
-    payloads = first_payloads(wanted.narrow(payloads_of(wanted)))
+    payloads = first_payloads(wanted.sift(payloads_of(wanted)))
     judged = judge_for_staging(attach_details(unstaged, payloads))
     sound, rejected = split_rejects(judged, F.lit(True))
-    in_window = lookup(entries, sound.select("guid", "created_on"), ["guid"], "inner").where(
+    # Repeated entries compress so well that Spark would take them for the side to broadcast.
+    created = sound.select("guid", "created_on").hint("shuffle_hash")
+    in_window = lookup(entries, created, ["guid"], "inner").where(
         "created_on >= window_from AND created_on < window_to"
     )
     changes = [

@@ -6,11 +6,13 @@ from random import Random
 import pytest
 
 from fieldwright.operators.narrowing import KeyFilter
+from fieldwright.plans.staging import STAGING_QUARANTINE
 from fieldwright.sources.changes import append_rows
 from fieldwright.sources.parts import PARTITION_SETTING
 from fieldwright.sources.recording import RecordedCalls, recorded_polls
 from fieldwright.sources.store import Store
 from fieldwright.streaming import landing
+from fieldwright.streaming.staging import stage_listed
 from fieldwright.tables import LIST_RESPONSES, PAYLOADS, POLL_RESPONSES, SERVICE_FAULTS
 from tests.support.compare import values
 from tests.support.fixtures import configured
@@ -69,3 +71,14 @@ def test_a_large_batch_of_lists_is_written_once(spark, tmp_path):
         store.commit([append_rows(LIST_RESPONSES, pages)])
     assert len(list((tmp_path / LIST_RESPONSES.name).iterdir())) == 1
     assert values(store.read(LIST_RESPONSES), "response_id") == list(range(1, 9))
+
+
+def test_staging_shuffles_only_the_first_payloads(spark, monkeypatch, as_if_large):
+    columns = f"{PAGE}, status string, guid string"
+    entries = frame(spark, columns, [(1, at(0), at(1), None, "entry", guid) for guid in "aab"])
+    shuffled = watch_shuffles(monkeypatch, "fieldwright.plans.staging")
+    payloads = frame(spark, FETCH, FETCHES)
+    changes, _ = stage_listed(entries, lambda _: payloads, lambda table, *_: table.empty(spark))
+    (rejected,) = (change.rows for change in changes if change.table is STAGING_QUARANTINE)
+    assert values(rejected, "guid", "payload") == [("a", "first"), ("b", None)]
+    assert "guid" in shuffled and "payload" not in shuffled
