@@ -55,6 +55,7 @@ from fieldwright.tables import (
     LOCATIONS,
     PAYLOADS,
     PRODUCTS,
+    RESPONSE_CODEC,
     TIME,
     Table,
 )
@@ -198,7 +199,9 @@ class SyncRun:
         )
         sites = self.locations if REQUISITION in self.kinds else LOCATIONS.empty(self.spark)
         if callable(sites) or self.listed.pays_off_on(sites):
-            checked = materialize(checked)
+            # Only a rejected activity keeps its payload, and only a requisition can still fail.
+            raw = F.expr(f"if(reason IS NOT NULL OR kind = '{REQUISITION}', payload, NULL)")
+            checked = materialize(checked.withColumn("payload", raw), compression=RESPONSE_CODEC)
             sound = checked.where(f"kind = '{REQUISITION}' AND reason IS NULL")
             sites = self._only(sites, sound.select("location_guid"))
         outcome = {
@@ -212,8 +215,9 @@ class SyncRun:
         """Add first payloads. Those of registered activities are dropped before the shuffle."""
         if callable(self.payloads) or self.listed.pays_off_on(self.payloads):
             listings = materialize(listings)
-            wanted = listings.where("registered_as IS NULL").select("guid")
-            return attach_details(listings, first_payloads(self._only(self.payloads, wanted)))
+            wanted = self.listed.leading_to(listings.where("registered_as IS NULL").select("guid"))
+            payloads = self.payloads(wanted) if callable(self.payloads) else self.payloads
+            return attach_details(listings, first_payloads(wanted.sift(payloads)))
         unregistered = lookup(self.payloads, self.registered, ["guid"], "left_anti")
         return attach_details(listings, first_payloads(unregistered))
 

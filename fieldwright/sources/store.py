@@ -116,7 +116,7 @@ class Store:
         read = self._all_versions if all_versions else self._current
         if not keys.is_short and not keys.pays_off_on(self._all_versions(table)):
             return untagged(read(table))
-        return keys.select(untagged(read(table, _wanted(column, keys))), column)
+        return keys.sift(untagged(read(table, _wanted(column, keys))), column)
 
     def read_all_versions(self, table: Table) -> DataFrame:
         """The current rows and the older ones that they hide. This needs no join."""

@@ -276,7 +276,7 @@ class _Polls:
             "guid",
             "consecutive",
         )
-        self.news = unseen.select(listings)
+        self.news = lookup(listings.dropna(subset="guid"), recent, ["guid"], "left_anti")
         long_ago = _landed(target, FEED, unseen)
         first_seen = listings.groupBy("guid").agg(F.min("polled_at").alias("visible_at"))
         described = _sightings(union_by_name([recent, long_ago, first_seen, forms]))

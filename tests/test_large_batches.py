@@ -7,6 +7,7 @@ import pytest
 
 from fieldwright.operators.narrowing import KeyFilter
 from fieldwright.plans.staging import STAGING_QUARANTINE
+from fieldwright.plans.sync import SyncRun
 from fieldwright.sources.changes import append_rows
 from fieldwright.sources.parts import PARTITION_SETTING
 from fieldwright.sources.recording import RecordedCalls, recorded_polls
@@ -82,3 +83,13 @@ def test_staging_shuffles_only_the_first_payloads(spark, monkeypatch, as_if_larg
     (rejected,) = (change.rows for change in changes if change.table is STAGING_QUARANTINE)
     assert values(rejected, "guid", "payload") == [("a", "first"), ("b", None)]
     assert "guid" in shuffled and "payload" not in shuffled
+
+
+def test_the_sync_does_not_shuffle_stored_rows_to_narrow_them(spark, messy_dir, as_if_large):
+    inputs = Store(spark, messy_dir)
+    run = SyncRun.over(inputs, inputs, NOW)
+    matching = inputs.read_matching(PAYLOADS, "guid", run.listed)
+    assert "payload" not in shuffled_columns(matching)
+    assert "payload" not in shuffled_columns(run._with_payloads(run.listings))
+    listed = run.listed.select(inputs.read(PAYLOADS))
+    assert set(values(matching, "fetch_id")) >= set(values(listed, "fetch_id")) != set()
