@@ -39,6 +39,18 @@ def listed_guids(feed: DataFrame) -> DataFrame:
     return feed.select("guid").where(F.col("guid").isNotNull()).distinct()
 
 
+def listing_spans(feed: DataFrame) -> DataFrame:
+    """One row per guid, null included, with the times of its `first_poll` and its `last_poll`."""
+    return feed.groupBy("guid").agg(
+        F.min("polled_at").alias("first_poll"), F.max("polled_at").alias("last_poll")
+    )
+
+
+def bounding_polls(spans: DataFrame) -> DataFrame:
+    """The `polled_at` of the polls at either end of each of the `listing_spans`."""
+    return spans.select(F.explode(F.array("first_poll", "last_poll")).alias("polled_at"))
+
+
 def drop_registered(activities: DataFrame, documents: DataFrame) -> DataFrame:
     """Leave out the activities whose guid is already on some document."""
     return without_key_in(activities, documents.selectExpr("activity_guid AS guid"))

@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fieldwright.functions.columns import or_zero
 from fieldwright.functions.times import parse_created_on, wall_clock
-from fieldwright.operators.feed import explode_entries, parse_lists
+from fieldwright.operators.feed import bounding_polls, explode_entries, listing_spans, parse_lists
 from fieldwright.operators.forms import first_payloads, parse_activities
 from fieldwright.operators.keyed import having_key_in, lookup, union_by_name, without_key_in
 from fieldwright.operators.narrowing import KeyFilter
@@ -121,7 +121,8 @@ def start_live_sync(
             polls.now,
             feed=polls.news,
             polls=polls.times,
-            payloads=polls.payloads,
+            guids=polls.unseen,
+            payloads=lambda guids: polls.payloads,
             locations=polls.locations,
             children=children,
             lookback=lookback,
@@ -221,8 +222,9 @@ def _start(
 class _Polls:
     """Makes the requests that a batch of list responses calls for, the earliest `since` a time.
 
-    `entries` and `times` are those of the polls before any `halt`. `news` are the listings of the
-    activities that the last landed polls did not have, with their `payloads` and `locations`.
+    `entries` are those of the polls before any `halt`, and `times` has the first and last of these
+    polls. `news` are the listings of the activities that are `unseen` in the last landed polls,
+    with their `payloads` and `locations`.
     """
 
     def __init__(
@@ -243,8 +245,8 @@ class _Polls:
 
         # Nearly all entries repeat those of the last lookback, which lie in the newest partitions.
         recent = materialize(_sightings(target.read_from(FEED, "polled_at", since)))
-        guids = self.entries.select("guid").distinct()
-        unseen = KeyFilter(materialize(without_key_in(guids, recent.select("guid"))))
+        spans = self._spans(recent)
+        self.unseen = unseen = KeyFilter(spans.where("is_recent IS NULL").select("guid"))
 
         known = _landed(target, PAYLOADS, unseen)
         wanted = without_key_in(unseen.keys, known.select("guid"))
@@ -268,8 +270,9 @@ class _Polls:
         reason = F.lit("a detail or location call failed")
         if not failed.isEmpty():
             self._stop_before(having_key_in(self.entries, failed).withColumn("reason", reason))
+            spans = self._spans(recent)
 
-        self.times = self._pages.selectExpr("window_to AS polled_at")
+        self.times = bounding_polls(spans)
         listings = self.entries.where("status = 'entry'").selectExpr(
             f"shiftleft(response_id, {POSITION_BITS}) + position AS seq",
             "window_to AS polled_at",
@@ -278,7 +281,7 @@ class _Polls:
         )
         self.news = lookup(listings.dropna(subset="guid"), recent, ["guid"], "left_anti")
         long_ago = _landed(target, FEED, unseen)
-        first_seen = listings.groupBy("guid").agg(F.min("polled_at").alias("visible_at"))
+        first_seen = spans.selectExpr("guid", "first_poll AS visible_at")
         described = _sightings(union_by_name([recent, long_ago, first_seen, forms]))
         self._feed = lookup(listings, described.hint("shuffle_hash"), ["guid"])
 
@@ -302,6 +305,12 @@ class _Polls:
             append_rows(FAILED_ATTEMPTS, attempts.withColumn("noted_at", wall_clock(self.now))),
         ]
 
+    def _spans(self, recent: DataFrame) -> DataFrame:
+        """The entries in one row per guid, for all the steps that need no single listings."""
+        spans = listing_spans(self.entries.selectExpr("guid", "window_to AS polled_at"))
+        repeats = recent.selectExpr("guid", "true AS is_recent")
+        return materialize(spans.join(repeats, "guid", "left"))
+
     def _stop_before(self, failed: DataFrame) -> None:
         """Leave out all pages of the first poll with one of these rows, and all later polls."""
         (first,) = failed.agg(F.min(F.struct("response_id", "window_to", "reason"))).first()

@@ -41,13 +41,15 @@ class SyncBatch(SyncRun):
     share a batch, so the result is the same wherever the batches are cut.
 
     `children` are the documents that appeared in this batch and follow another. With None, reports
-    stamp whatever children the ERP holds when they are applied. `polls` has the `polled_at` of all
-    the batch's polls, if the feed lacks those that listed nothing new.
+    stamp whatever children the ERP holds when they are applied. `polls` has the `polled_at` of at
+    least the batch's first and last poll, if the feed lacks those that listed nothing new. `guids`
+    are at least those of the feed, from a caller that has collected them already.
     """
 
     lookback: timedelta = LOOKBACK
     children: DataFrame | None = None
     polls: DataFrame | None = None
+    guids: KeyFilter | None = None
 
     def changes(self) -> list[Change]:
         changes = super().changes()
@@ -55,6 +57,10 @@ class SyncBatch(SyncRun):
             return changes
         return stamp_late_children(self.children, self.erp, self.lookback)
 
+    @property
+    def listed(self) -> KeyFilter:
+        return self.guids or super().listed
+
     @shared_property
     def poll_times(self) -> tuple[datetime | None, datetime | None]:
         """The times of the batch's first and last poll."""
