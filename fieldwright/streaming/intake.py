@@ -24,6 +24,8 @@ from pyspark.sql.streaming import StreamingQuery
 from fieldwright import files
 from fieldwright.operators.keyed import having_key_in, lookup, union_by_name
 from fieldwright.operators.narrowing import KeyFilter
+from fieldwright.scratch import materialize
+from fieldwright.session import shared_property
 from fieldwright.sources.changes import Change, Target, append_rows
 from fieldwright.sources.store import Mark, Store
 from fieldwright.streaming.dedup import batch_stamp, is_repeat
@@ -52,10 +54,15 @@ class Arrivals:
             lambda guids: guids.leading_to(having_key_in(guids.keys, self.seen.select("guid")))
         )
 
+    @shared_property
+    def repeats(self) -> DataFrame:
+        """The guids that an earlier batch has had, stored apart so that their size is known."""
+        return materialize(self.seen.where("is_repeat").select("guid", "is_repeat"))
+
     @property
     def unrepeated(self) -> DataFrame:
         """The rows whose guid no earlier batch has had."""
-        return lookup(self.rows, self.seen.where("is_repeat"), ["guid"], "left_anti")
+        return lookup(self.rows, self.repeats, ["guid"], "left_anti")
 
     def recorded(self, table: Table, column: str, guids: KeyFilter) -> DataFrame:
         """At least the stored rows, in all versions, with one of the batch's guids in a column."""

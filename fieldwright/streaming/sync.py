@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fieldwright.operators import usage
+from fieldwright.operators.feed import bounding_polls, listing_spans
 from fieldwright.operators.forms import explode_lines
 from fieldwright.operators.keyed import lookup
 from fieldwright.operators.narrowing import KeyFilter, Lookup
@@ -190,12 +191,14 @@ def start_sync(
 
     def sync_batch(batch: Arrivals, children: DataFrame | None = None) -> list[Change]:
         prepare_lookups(batch.target, erp)
+        spans = materialize(listing_spans(batch.rows).join(batch.repeats, "guid", "left"))
         run = SyncBatch.over(
             batch.target,
             erp or batch.target,
             clock(),
-            feed=materialize(batch.unrepeated),
-            polls=batch.rows,
+            feed=batch.unrepeated,
+            polls=bounding_polls(spans),
+            guids=KeyFilter(spans.where("is_repeat IS NULL").select("guid")),
             payloads=batch.payloads_of,
             locations=_sites(batch.target),
             recorded=batch.recorded,
@@ -203,7 +206,7 @@ def start_sync(
             lookback=lookback,
             **options,
         )
-        return [*divert(run.changes(), erp), *batch.keep_early_payloads(batch.rows)]
+        return [*divert(run.changes(), erp), *batch.keep_early_payloads(spans)]
 
     listings = feed.select("seq", "polled_at", "guid", "consecutive")
     stored = {LEDGER: "guid", DOCUMENTS: "activity_guid"}

@@ -11,7 +11,7 @@ from fieldwright.sources.responses import RecordedResponses
 from fieldwright.sources.store import Store
 from fieldwright.streaming import landing
 from fieldwright.streaming.runner import History, replay
-from fieldwright.streaming.sync import SyncBatch
+from fieldwright.streaming.sync import SyncBatch, start_sync
 from fieldwright.tables import FEED, LIST_RESPONSES
 from tests.support.compare import values
 from tests.support.world import NOW, World, at, frame, requisition
@@ -69,3 +69,16 @@ def test_polls_after_a_failed_call_leave_no_times_behind(spark, tmp_path, target
     (feed,) = (change.rows for change in polls.changes() if change.table is FEED)
     assert values(feed, "guid", "visible_at") == [("a", at(3))]
     assert set(values(polls.times, "polled_at")) == {at(3)}
+
+
+def test_a_streamed_batch_finds_its_guids_and_times_in_one_pass(spark, tmp_path, batches):
+    world = World().add_listing(None, 0).submit("a", requisition(), 1).add_listing("a", 2)
+    world.submit("b", requisition(), 3).add_listing("b", 4).add_listing("a", 5)
+    world.rows[FEED].append(world.rows[FEED][3])
+    input_dir = world.save(tmp_path)
+    feed = History(Store(spark, input_dir).read(FEED), "seq")
+    erp = replay(start_sync, input_dir, feed, batches=2)
+
+    outcomes = values(erp.read(LEDGER), "guid", "seq", "listings", "status")
+    assert outcomes == [("a", 2, 2, "applied"), ("b", 4, 3, "applied")]
+    assert batches == [(["a"], (at(0), at(2)), False), (["b"], (at(3), at(5)), False)]
