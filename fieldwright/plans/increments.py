compact_sync_target: reuse rows instead of computing them again

Symptom: Every weekly run scanned the whole feed three times, and surplus rows and each rewritten table's current rows were computed twice.
Evidence: The week's time filter skips nothing in Parquet, so each of those scans returned all feed rows. A rewrite shuffled all columns of two whole tables to find the few replaced rows.
Fix: Copy the listings once with a week date that Parquet can filter on, and keep each run's guids and the surplus rows. Find replaced rows by a semi-join with the changed keys.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2022 -> 1646 s, shuffle 5.93 -> 4.20 GB, spill 0.00 -> 0.00 GB, read 6.39 -> 5.24 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 347 -> 347 MB; at 6 GB of input CPU 6433 -> 5055 s, shuffle 40.98 -> 30.16 GB, spill 0.11 -> 0.06 GB, read 41.11 -> 33.68 GB, longest task 21 -> 18 s, peak JVM execution memory of a task 839 -> 806 MB; with hot keys, at 1 GB of input CPU 1990 -> 1740 s, shuffle 5.88 -> 4.18 GB, spill 0.00 -> 0.00 GB, read 6.61 -> 5.27 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 347 -> 347 MB.

@@ -7,12 +7,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldwright.functions.times import in_range, wall_clock
+from fieldwright.functions.times import in_range, wall_clock, week_of
 from fieldwright.operators.feed import listed_guids, weeks_of
 from fieldwright.operators.keyed import union_by_name
-from fieldwright.operators.narrowing import narrow_to
+from fieldwright.operators.narrowing import KeyFilter, narrow_to
 from fieldwright.plans.sync import SyncRun
-from fieldwright.scratch import scratch_scope
+from fieldwright.scratch import materialize, scratch_scope
+from fieldwright.session import shared_property
 from fieldwright.settings import REQUISITION
 from fieldwright.sources.changes import append_rows
 from fieldwright.sources.store import Store
@@ -35,6 +36,14 @@ RUN_LOG = Table(
 )
 
 
+class _RangeRun(SyncRun):
+    """A run that collects its guids once, for all its lookups and for its log row."""
+
+    @shared_property
+    def listed(self) -> KeyFilter:
+        return KeyFilter(materialize(listed_guids(self.feed)))
+
+
 def load_range(
     spark: SparkSession,
     input_dir: str,
@@ -42,16 +51,20 @@ def load_range(
     start: datetime,
     end: datetime,
     now: datetime,
+    feed: DataFrame | None = None,
 ) -> Store:
     """Load the requisitions polled from `start` until before `end`, and log what the run added.
 
-    Replaying a logged range writes nothing, unless feed rows have landed in it since.
+    Replaying a logged range writes nothing, unless feed rows have landed in it since. A caller that
+    has at least the range's `feed` rows at hand saves the scans of the whole feed.
     """
     target = Store(spark, target_dir, base=input_dir)
     bounds = {"range_start": wall_clock(start), "range_end": wall_clock(end)}
-    feed = target.read(FEED).where(in_range("polled_at", start, end))
+    if feed is None:
+        feed = target.read(FEED)
+    feed = feed.where(in_range("polled_at", start, end))
     with scratch_scope(spark):
-        run = SyncRun.over(target, target, now, feed=feed, kinds=[REQUISITION])
+        run = _RangeRun.over(target, target, now, feed=feed, kinds=[REQUISITION])
         changes = run.changes()
         if changes or not _is_logged(target, start, end):
             target.commit([*changes, append_rows(RUN_LOG, _summarize(run).withColumns(bounds))])
@@ -60,11 +73,24 @@ def load_range(
 
 def catch_up_weekly(spark: SparkSession, input_dir: str, target_dir: str, now: datetime) -> Store:
     """Work off the whole feed with one run per Monday-to-Sunday week, oldest first."""
-    for start, end in weeks_of(Store(spark, input_dir).read(FEED), "polled_at"):
-        load_range(spark, input_dir, target_dir, start, end, now)
+    with scratch_scope(spark):
+        weekly = _by_week(Store(spark, target_dir, base=input_dir).read(FEED))
+        for start, end in weeks_of(Store(spark, input_dir).read(FEED), "polled_at"):
+            feed = weekly.where(F.col("week") == start.date())
+            load_range(spark, input_dir, target_dir, start, end, now, feed)
     return Store(spark, target_dir, base=input_dir)
 
 
+def _by_week(feed: DataFrame) -> DataFrame:
+    """A copy of the listings with the date of their `week`.
+
+    Spark passes a filter on a date down to Parquet, but none on a wall-clock time. As far as the
+    feed lies in arrival order, a run therefore skips the other weeks unread.
+    """
+    listings = feed.select("seq", "polled_at", "guid", "consecutive")
+    return materialize(listings.withColumn("week", week_of("polled_at")))
+
+
 def _is_logged(target: Store, start: datetime, end: datetime) -> bool:
     same_start = target.read(RUN_LOG).where(F.col("range_start") == wall_clock(start))
     return not same_start.where(F.col("range_end") == wall_clock(end)).isEmpty()
@@ -72,7 +98,7 @@ def _is_logged(target: Store, start: datetime, end: datetime) -> bool:
 
 def _summarize(run: SyncRun) -> DataFrame:
     documents = run.erp.read(DOCUMENTS)
-    listed = listed_guids(run.feed)
+    listed = run.listed.keys
     loaded = narrow_to(documents.selectExpr("activity_guid AS guid"), listed).distinct()
     facts = [
         listed.join(loaded.withColumn("loaded", F.lit(True)), "guid", "left"),

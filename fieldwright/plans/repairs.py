@@ -42,7 +42,7 @@ def remove_surplus_requisitions(target: Store) -> DataFrame:
     )
     changes = [update_rows(DOCUMENTS, relinked, ["source_document_id"])]
     for table in DOCUMENT_TABLES:
-        rows = lookup(target.read(table), surplus, ["document_id"], "left_semi")
+        rows = materialize(lookup(target.read(table), surplus, ["document_id"], "left_semi"))
         changes += [append_rows(removed_from(table), rows), delete_rows(table, rows)]
     target.commit(changes)
     return compared

@@ -253,12 +253,26 @@ class Store:
         whole = Part.covering([_ROWS_BELOW, *self._parts_of(table)])
         halves = {"current": current}
         if self._may_hide_rows(table):
-            halves["superseded"] = self._all_versions(table, with_deletes=True).exceptAll(current)
+            halves["superseded"] = self._superseded(table, current)
         return [
             stored.write_partitioned(rows, replace(whole, role=role), size)
             for role, rows in halves.items()
         ]
 
+    def _superseded(self, table: Table, current: DataFrame) -> DataFrame:
+        """All stored rows but the `current` ones: the deletes, and what a later change hides."""
+        versions = self._all_versions(table, with_deletes=True)
+        if self._base is not None and self._base._may_hide_rows(table):
+            # A base's rows all count as change 0, so only their values tell them apart.
+            return versions.exceptAll(current)
+        hiding = [part for part in self._parts_of(table) if part.hides_older_rows]
+        is_gone = "older._change < later._change OR older._action = 'delete'"
+        return versions.alias("older").join(
+            self._hiding_rows(table, hiding, None, versions).alias("later"),
+            F.expr(f"{_same_key(table)} AND ({is_gone})"),
+            "left_semi",
+        )
+
     def _current(self, table: Table, wanted: Wanted | None = None) -> DataFrame:
         """Stack the parts on the base, leaving out each row whose key a later change hides."""
         parts, below = self._parts_of(table), self._below(table, Store._current, wanted)
@@ -277,10 +291,9 @@ class Store:
             return self._stack(table, below, live, wanted)
         newest = max(part.last_change for part in hiding)
         older = self._stack(table, below, [p for p in live if p.first_change < newest], wanted)
-        same_key = " AND ".join(f"older.`{name}` <=> later.`{name}`" for name in table.key)
         kept = older.alias("older").join(
             self._hiding_rows(table, hiding, wanted, older).alias("later"),
-            F.expr(f"{same_key} AND older._change < later._change"),
+            F.expr(f"{_same_key(table)} AND older._change < later._change"),
             "left_anti",
         )
         return self._stack(table, [kept], [p for p in live if p.first_change >= newest], wanted)
@@ -462,5 +475,9 @@ def _bytes_in(listing: Sequence[DataFile]) -> int:
     return sum(file.size for file in listing)
 
 
+def _same_key(table: Table) -> str:
+    return " AND ".join(f"older.`{name}` <=> later.`{name}`" for name in table.key)
+
+
 def _wanted(column: str, keys: KeyFilter) -> Wanted:
     return Wanted(column, keys.condition(column), keys.values, *keys.range)
